@@ -11,7 +11,6 @@ import pyarrow as pa
 from passagelab.clients.endpoint import JsonEndpoint
 from passagelab.clients.sentence_model import SentenceModel
 from passagelab.functions.matrices import unit_rows
-from passagelab.functions.text import tokenize
 from passagelab.operators.calls import RetryPolicy
 from passagelab.operators.embedding import Model, ModelEmbedder, hashed_counts
 
@@ -27,7 +26,7 @@ class UnknownModelError(LookupError):
 
 def unit_hashed_vectors(texts: list[str], dimension: int) -> np.ndarray:
     """A model that needs no weights: hashed token counts scaled to unit length."""
-    return unit_rows(hashed_counts(pa.array([tokenize(text) for text in texts], pa.list_(pa.string())), dimension))
+    return unit_rows(hashed_counts(pa.array(texts, pa.string()), dimension))
 
 
 class HostedModel:

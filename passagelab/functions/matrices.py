@@ -26,6 +26,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
+def usable_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Which of some non-empty vectors are finite and not all zero. A null element counts as NaN."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    magnitudes = np.abs(pc.list_flatten(vectors).to_numpy(zero_copy_only=False))
+    largest = np.maximum.reduceat(magnitudes, np.cumsum(lengths) - lengths)
+    return np.isfinite(largest) & (largest > 0)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a new run of equal values begins."""
     is_start = np.ones(len(values), dtype=bool)

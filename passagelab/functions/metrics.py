@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import array_total, as_column, let, or_empty, ratio_or_zero
-from passagelab.functions.text import sentence_count, sentence_tokens, tokens
+from passagelab.functions.text import has_only_tokens, sentence_count, sentence_tokens, tokenize, tokens
 
 METRICS = ("context_relevancy", "context_precision")
 
@@ -72,7 +72,7 @@ def context_sentence_count(chunks: Column | str) -> Column:
 
 def extracted_sentence_count(reply: Column | str) -> Column:
     """The number of sentences in a chat model's reply: 0 for the refusal, null for no reply."""
-    is_refusal = F.array_join(tokens(reply), " ") == REFUSAL.lower()
+    is_refusal = has_only_tokens(reply, tokenize(REFUSAL))
     return F.when(is_refusal, 0).when(as_column(reply).isNotNull(), sentence_count(reply))
 
 

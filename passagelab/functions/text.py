@@ -30,10 +30,16 @@ def tokens(text: Column | str) -> Column:
 
 
 def tokenize(text: str) -> list[str]:
-    """:func:`tokens` for plug-ins that are handed Python strings."""
+    """:func:`tokens` for code that runs inside a task."""
     return _PYTHON_TOKEN.findall(text.lower())
 
 
+def has_only_tokens(text: Column | str, words: list[str]) -> Column:
+    """Whether the text's tokens are exactly ``words``, which is decided at the first one that differs."""
+    gap = r"[^\p{L}\p{N}]"
+    return F.lower(text).rlike(rf"\A{gap}*+" + f"{gap}++".join(words) + rf"{gap}*+\z")
+
+
 def sentence_tokens(text: Column | str) -> Column:
     """The tokens of each sentence. A stretch without a token is not a sentence; null has none."""
     stretches = F.transform(F.split(text, SENTENCE_END_PATTERN), tokens)

@@ -19,6 +19,7 @@ from passagelab.functions.vectors import cosine_distance
 from passagelab.operators.embedding import Embedder
 from passagelab.operators.grouping import ordered_list
 from passagelab.operators.judging import Judge
+from passagelab.operators.search import STORE_TOP_K
 from passagelab.sources.collections import EmbedderMismatchError
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.scratch import cached, materialize
@@ -80,22 +81,30 @@ class UsefulnessModel:
         return cls(terms.pop("intercept"), terms)
 
 
+def fit_usefulness(examples: DataFrame, features: Sequence[str]) -> UsefulnessModel:
+    """The model of all labelled examples."""
+    with cached(_training_rows(examples, features)) as labelled:
+        return _fit(labelled, features)
+
+
 def cross_fit(examples: DataFrame, features: Sequence[str], n_folds: int = 3) -> tuple[UsefulnessModel, DataFrame]:
     """The model of all labels, and the examples with a ``probability`` that is free of their own labels.
 
     Contexts are hashed into folds, and each fold is scored by a model of the other folds.
     """
     fold = F.pmod(F.xxhash64("context_id"), F.lit(n_folds))
-    labelled = examples.where(F.isnotnull("label")).select(
-        fold.alias("fold"), F.col("label").cast("double"), array_to_vector(F.array(*features)).alias("features")
-    )
-    with cached(labelled), ThreadPoolExecutor(n_folds + 1) as pool:
-        training_sets = [labelled, *(labelled.where(F.col("fold") != held_out) for held_out in range(n_folds))]
+    with cached(_training_rows(examples, features)) as labelled, ThreadPoolExecutor(n_folds + 1) as pool:
+        training_sets = [labelled, *(labelled.where(fold != held_out) for held_out in range(n_folds))]
         overall, *per_fold = pool.map(lambda rows: _fit(rows, features), training_sets)
     probabilities = F.array(*(model.probability() for model in per_fold))
     return overall, examples.withColumn("probability", F.get(probabilities, fold.cast("int")))
 
 
+def _training_rows(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    vector = array_to_vector(F.array(*features)).alias("features")
+    return examples.where(F.isnotnull("label")).select("context_id", F.col("label").cast("double"), vector)
+
+
 def _fit(labelled: DataFrame, features: Sequence[str]) -> UsefulnessModel:
     n_useful, n_other = labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not (n_useful and n_other):
@@ -137,12 +146,23 @@ class LearnedJudge(Judge):
         )
 
 
-def rerank_contexts(contexts: DataFrame, model: UsefulnessModel, embedder: Embedder) -> DataFrame:
-    """Reorder ``retrieved_chunks``: the most probably useful first, null chunks last."""
+@dataclass(frozen=True)
+class Reranker:
+    """Reorders retrieved chunks by a model. Retrieval should hand it ``n_candidates`` of them to choose from."""
+
+    model: UsefulnessModel
+    embedder: Embedder
+    n_candidates: int = STORE_TOP_K
+
+    def rerank(self, contexts: DataFrame, top_k: int, lists: Sequence[str] = ("retrieved_chunks",)) -> DataFrame:
+        """Cut the parallel ``lists`` to the ``top_k`` most probably useful chunks, null chunks last."""
+
+        def sort_key(chunk: Column, index: Column) -> Column:
+            return F.struct(chunk.isNull(), -F.get("probabilities", index), index.alias("index"))
 
-    def sort_key(chunk: Column, index: Column) -> Column:
-        return F.struct(chunk.isNull(), -F.get("probabilities", index), index.alias("index"), chunk.alias("chunk"))
+        def reordered(name: str) -> Column:
+            return F.transform("_order", lambda index: F.get(name, index))
 
-    reordered = F.sort_array(F.transform("retrieved_chunks", sort_key))["chunk"]
-    scored = with_chunk_probabilities(contexts, model, embedder)
-    return scored.withColumn("retrieved_chunks", reordered).drop("probabilities")
+        order = F.slice(F.sort_array(F.transform("retrieved_chunks", sort_key))["index"], 1, top_k)
+        ordered = with_chunk_probabilities(contexts, self.model, self.embedder).withColumn("_order", order)
+        return ordered.withColumns({name: reordered(name) for name in lists}).drop("probabilities", "_order")

@@ -7,12 +7,14 @@ or a join, so the vocabulary never has to fit on one machine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import let
 from passagelab.functions.text import tokens
-from passagelab.functions.vectors import DEFAULT_DIMENSION, dot, is_usable_vector, weighted_vector_sum
+from passagelab.functions.vectors import DEFAULT_DIMENSION, dot, is_usable_vector
 from passagelab.sources.scratch import materialize
 
 # Flattening the distribution of neighbours keeps rare ones from dominating the mutual information.
@@ -27,26 +29,27 @@ def fit_word_vectors(
     Two words are neighbours if at most ``window`` tokens apart in a document's ``text``. A word needs
     ``min_occurrences`` and at least one telling neighbour to get an entry.
     """
-    texts = documents.select(tokens("text").alias("words"))
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-    vocabulary = materialize(counts.where(F.col("occurrences") >= min_occurrences), "vocabulary")
+    counts = documents.select(F.explode(tokens("text")).alias("word")).groupBy("word").count()
+    frequent = counts.where(F.col("count") >= min_occurrences).withColumnRenamed("count", "occurrences")
+    vocabulary = materialize(frequent.withColumn("code", F.xxhash64("word")), "vocabulary")
 
     smoothed = F.pow("occurrences", _NEIGHBOUR_SMOOTHING)
     neighbours = vocabulary.select(
-        F.col("word").alias("neighbour"),
+        F.col("code").alias("neighbour"),
         (smoothed / vocabulary.agg(F.sum(smoothed)).scalar()).alias("chance"),
-        _signature("word", dimension).alias("signature"),
     )
     expected = 2 * window * F.col("occurrences") * F.col("chance")
-    associations = (
-        _neighbour_counts(texts, window)
-        .join(vocabulary, "word")
-        .join(materialize(neighbours, "signatures"), "neighbour")
-        .withColumn("information", F.log(F.col("together") / expected))
+    # The signs with which a neighbour counts in each position are the bits of hashes of its code.
+    signs = {f"signs_{block}": F.xxhash64("neighbour", F.lit(block)) for block in range(math.ceil(dimension / 64))}
+    signed_sums = ", ".join(f"sum(information * (2 * getbit(signs_{i // 64}, {i % 64}) - 1))" for i in range(dimension))
+    sums = (
+        _neighbour_counts(documents, window)
+        .join(vocabulary, "code")
+        .join(neighbours, "neighbour")
+        .withColumns({"information": F.log(F.col("together") / expected), **signs})
         .where(F.col("information") > 0)
-    )
-    sums = associations.groupBy("word", "occurrences").agg(
-        weighted_vector_sum("signature", "information", dimension).cast("array<float>").alias("total")
+        .groupBy("word", "occurrences")
+        .agg(F.expr(f"array({signed_sums})").cast("array<float>").alias("total"))
     )
     unit = let(F.sqrt(dot("total", "total")), lambda length: F.transform("total", lambda value: value / length))
     return sums.where(is_usable_vector("total")).select(
@@ -54,22 +57,21 @@ def fit_word_vectors(
     )
 
 
-def _neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
-    """How often each ``word`` and ``neighbour`` are ``together``: at most ``window`` pairs per token."""
-    stretches = F.transform("words", lambda _, index: F.slice("words", index + 1, window + 1))
-    pairs = texts.select(F.explode(stretches).alias("stretch")).select(
-        F.col("stretch")[0].alias("first"), F.explode(F.slice("stretch", 2, window)).alias("second")
+def _neighbour_counts(documents: DataFrame, window: int) -> DataFrame:
+    """How often each word's ``code`` and ``neighbour`` are ``together``, from ``window`` pairs per token."""
+    coded = documents.select(F.transform(tokens("text"), lambda word: F.xxhash64(word)).alias("codes"))
+    shifts = [f"shift_{gap}" for gap in range(window + 1)]
+    shifted = (F.slice("codes", gap + 1, F.array_size("codes")).alias(name) for gap, name in enumerate(shifts))
+    counted = (
+        coded.select(F.inline(F.arrays_zip(*shifted)))
+        .select(F.col(shifts[0]).alias("first"), F.explode(F.array(*shifts[1:])).alias("second"))
+        .where(F.isnotnull("second"))
+        .groupBy(F.least("first", "second").alias("low"), F.greatest("first", "second").alias("high"))
+        .count()
     )
-    unordered = pairs.groupBy(F.least("first", "second").alias("low"), F.greatest("first", "second").alias("high"))
-    counted = unordered.agg(F.count("*").alias("together"))
-    return counted.withColumn("word", F.explode(F.array_distinct(F.array("low", "high")))).select(
-        "word",
-        F.when(F.col("word") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("neighbour"),
-        (F.col("together") * F.when(F.col("low") == F.col("high"), 2).otherwise(1)).alias("together"),
+    low, high = F.col("low"), F.col("high")
+    return counted.withColumn("code", F.explode(F.array_distinct(F.array(low, high)))).select(
+        "code",
+        F.when(F.col("code") == low, high).otherwise(low).alias("neighbour"),
+        (F.col("count") * F.when(low == high, 2).otherwise(1)).alias("together"),
     )
-
-
-def _signature(word: str, dimension: int) -> Column:
-    """A repeatable vector of +1 and -1."""
-    positions = F.sequence(F.lit(1), F.lit(dimension))
-    return F.transform(positions, lambda i: F.when(F.xxhash64(word, i) < 0, -1).otherwise(1).cast("tinyint"))

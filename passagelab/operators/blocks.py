@@ -83,16 +83,16 @@ def compare_blocks(left: MeasuredSide, right: DataFrame, comparison: BlockCompar
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size of a row of scalars, strings and numeric vectors in Arrow form."""
-    return sum((_field_bytes(field) for field in rows.schema), F.lit(0).cast("bigint"))
+    return F.expr(" + ".join(map(_field_bytes, rows.schema)))
 
 
-def _field_bytes(field: StructField) -> Column:
+def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return or_zero(F.octet_length(field.name)) + 4
+        return f"4L + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, ArrayType):
         element_bytes = 4 if isinstance(field.dataType.elementType, FloatType) else 8
-        return or_zero(F.array_size(field.name)) * element_bytes + 4
-    return F.lit(8)
+        return f"4L + {element_bytes}L * coalesce(array_size(`{field.name}`), 0)"
+    return "8L"
 
 
 def _compare_with_broadcast(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,10 @@ class Chunking:
         if not 0 <= self.chunk_overlap < self.chunk_size:
             raise ValueError(f"The overlap must be from 0 to {self.chunk_size - 1}, not {self.chunk_overlap}")
 
+    def split(self, text: Column | str) -> Column:
+        """The chunks of a text column as an array."""
+        return split_text(text, F.lit(self.chunk_size), F.lit(self.chunk_overlap))
+
 
 def is_valid_chunking() -> Column:
     """Whether a row's ``chunk_size`` and ``chunk_overlap`` make a :class:`Chunking`; null if either is."""
@@ -47,8 +51,7 @@ def split_documents(documents: DataFrame, chunking: Chunking = Chunking()) -> Da
     The result has ``id`` (``<document>_<position>``), ``original_document_id``, ``chunk_index``, ``text``
     and any further columns of the document.
     """
-    pieces = split_text("text", F.lit(chunking.chunk_size), F.lit(chunking.chunk_overlap))
-    return _one_row_per_chunk(documents, pieces)
+    return _one_row_per_chunk(documents, chunking.split("text"))
 
 
 def split_documents_each_way(documents: DataFrame, chunkings: Sequence[Chunking]) -> DataFrame:
@@ -96,9 +99,12 @@ def _split(text: str, size: int, overlap: int, separators: Sequence[str]) -> Ite
     if not separators:
         yield from _pack(text, range(len(text) + 1), size, overlap)
         return
-    cuts = [0, *(start for match in re.finditer(separators[0], text) if (start := match.start())), len(text)]
+    first, *others = text.split(separators[0])
+    width = len(separators[0])
+    lengths = ([len(first)] if first else []) + [len(part) + width for part in others]
+    cuts = [0, *accumulate(lengths)]
     run_start = 0
-    for piece in [piece for piece in range(len(cuts) - 1) if cuts[piece + 1] - cuts[piece] >= size]:
+    for piece in [piece for piece, length in enumerate(lengths) if length >= size]:
         yield from _pack(text, cuts[run_start : piece + 1], size, overlap)
         yield from _split(text[cuts[piece] : cuts[piece + 1]], size, overlap, separators[1:])
         run_start = piece + 1

@@ -31,9 +31,8 @@ def project(rows: DataFrame, schema: str, bind: Mapping[str, str] | None = None)
     fields = StructType.fromDDL(schema).fields
     sources = [(bind or {}).get(field.name, field.name) for field in fields]
     require_columns(rows, sources)
-    return rows.select(
-        *(F.col(f"`{source}`").cast(field.dataType).alias(field.name) for source, field in zip(sources, fields))
-    )
+    typed = (f"CAST(`{source}` AS {field.dataType.simpleString()})" for source, field in zip(sources, fields))
+    return rows.selectExpr(*(f"{value} AS `{field.name}`" for value, field in zip(typed, fields)))
 
 
 def as_documents(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from passagelab.functions.matrices import run_starts, to_matrix, to_vectors
 from passagelab.functions.scalars import let, or_zero
 from passagelab.functions.text import text_digest, tokens
+from passagelab.functions.token_batches import TokenBatch, tokenize_batch
 from passagelab.functions.vectors import DEFAULT_DIMENSION, is_finite_vector, weighted_vector_sum
 from passagelab.operators.blocks import SizeLimits, row_bytes
 from passagelab.operators.embedding import Embedder, hashed_position, hashed_sign
@@ -75,27 +76,22 @@ class DictionaryEmbedder(Embedder):
 
     def _look_up(self, rows: DataFrame, text: str) -> DataFrame:
         if self._measures.size <= self.limits.broadcast_bytes:
-            return rows.withColumn("_found", self._look_up_in_task(tokens(text)))
+            return rows.withColumn("_found", self._look_up_in_task(text))
         return self._look_up_by_join(rows, text)
 
-    def _look_up_in_task(self, token_column: Column) -> Column:
+    def _look_up_in_task(self, text: str) -> Column:
         shared, combine, dimension = self._shared_entries, self._combine_in_task, self.dimension
 
         @F.arrow_udf(f"n_tokens int, n_known int, embedding array<{self.element_type}>")
-        def look_up_tokens(token_lists: pa.Array) -> pa.Array:
-            entries, text_of, entry_of, counts = _count_entries(token_lists, shared.value)
-            vectors = combine(entries, text_of, entry_of, counts, (len(token_lists), dimension))
-            n_known = np.bincount(text_of, counts, len(token_lists)).astype(np.int32)
-            return pa.StructArray.from_arrays(
-                [
-                    pc.list_value_length(token_lists).fill_null(0),
-                    pa.array(n_known),
-                    to_vectors(vectors, token_lists.is_null()),
-                ],
-                ["n_tokens", "n_known", "embedding"],
-            )
-
-        return look_up_tokens(token_column)
+        def look_up_tokens(texts: pa.Array) -> pa.Array:
+            batch = tokenize_batch(texts)
+            entries, text_of, entry_of, counts = _count_entries(batch, shared.value)
+            vectors = to_vectors(combine(entries, text_of, entry_of, counts, (len(texts), dimension)), texts.is_null())
+            n_tokens = np.bincount(batch.text_of, minlength=len(texts)).astype(np.int32)
+            n_known = np.bincount(text_of, counts, len(texts)).astype(np.int32)
+            return pa.StructArray.from_arrays([n_tokens, n_known, vectors], ["n_tokens", "n_known", "embedding"])
+
+        return look_up_tokens(text)
 
     def _look_up_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.withColumn("_digest", text_digest(text))
@@ -112,15 +108,13 @@ class DictionaryEmbedder(Embedder):
         return joined.select(*rows.columns, found.alias("_found"))
 
 
-def _count_entries(
-    token_lists: pa.Array, entries: pa.Table
-) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def _count_entries(batch: TokenBatch, entries: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """The entries that a batch uses, and how often each text holds each of them.
 
     The counts come in dictionary order, so sums depend neither on word order nor on the batch.
     """
-    found = pc.index_in(pc.list_flatten(token_lists), entries["word"].combine_chunks()).fill_null(-1).to_numpy()
-    text_of, found = pc.list_parent_indices(token_lists).to_numpy()[found >= 0], found[found >= 0]
+    found = pc.index_in(batch.words, entries["word"].combine_chunks()).fill_null(-1).to_numpy()[batch.word_of]
+    text_of, found = batch.text_of[found >= 0], found[found >= 0]
     is_used = np.bincount(found, minlength=entries.num_rows) > 0
     pairs, counts = np.unique((text_of << 32) | (np.cumsum(is_used) - 1)[found], return_counts=True)
     return entries.filter(is_used), pairs >> 32, pairs & 0xFFFFFFFF, counts

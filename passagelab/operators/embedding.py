@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from passagelab.functions.matrices import to_vectors
-from passagelab.functions.text import text_digest, tokens
+from passagelab.functions.text import text_digest
+from passagelab.functions.token_batches import tokenize_batch
 from passagelab.functions.vectors import DEFAULT_DIMENSION
 from passagelab.sources.scratch import materialize
 
@@ -48,22 +49,21 @@ class HashedEmbedder(Embedder):
         dimension = self.dimension
 
         @F.arrow_udf(VECTOR_TYPE)
-        def hash_tokens(token_lists: pa.Array) -> pa.Array:
-            return to_vectors(hashed_counts(token_lists, dimension).astype(np.float32), token_lists.is_null())
+        def hash_tokens(texts: pa.Array) -> pa.Array:
+            return to_vectors(hashed_counts(texts, dimension).astype(np.float32), texts.is_null())
 
-        return rows.withColumn(output, hash_tokens(tokens(text)))
+        return rows.withColumn(output, hash_tokens(text))
 
 
-def hashed_counts(token_lists: pa.Array, dimension: int) -> np.ndarray:
-    """One row of signed counts per list of tokens. Each distinct token of the batch is hashed once."""
-    encoded = pc.list_flatten(token_lists).dictionary_encode()
-    words = encoded.dictionary.cast(pa.binary()).to_pylist()
-    digests = np.frombuffer(b"".join(hashlib.md5(word, usedforsecurity=False).digest() for word in words), ">u4")
+def hashed_counts(texts: pa.Array, dimension: int) -> np.ndarray:
+    """One row of signed token counts per text. Each distinct token of the batch is hashed once."""
+    words, text_of, word_of = tokenize_batch(texts)
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    digests = np.frombuffer(b"".join(hashlib.md5(word, usedforsecurity=False).digest() for word in encoded), ">u4")
     positions = digests[0::4].astype(np.int64) % dimension
     signs = np.where(digests[1::4] < 1 << 31, 1.0, -1.0)
-    word_of = encoded.indices.to_numpy()
-    cells = pc.list_parent_indices(token_lists).to_numpy() * dimension + positions[word_of]
-    return np.bincount(cells, signs[word_of], len(token_lists) * dimension).reshape(-1, dimension)
+    cells = text_of * dimension + positions[word_of]
+    return np.bincount(cells, signs[word_of], len(texts) * dimension).reshape(-1, dimension)
 
 
 def hashed_position(token: Column | str, dimension: int) -> Column:
@@ -83,7 +83,7 @@ class ModelEmbedder(Embedder):
     name: str
     dimension: int
     load: Callable[[], Model]
-    batch_size: int = 256
+    batch_size: int = 1024
 
     def embed(self, rows: DataFrame, text: str = "text", output: str = "embedding") -> DataFrame:
         @F.arrow_udf(VECTOR_TYPE)

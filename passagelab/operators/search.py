@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from passagelab.functions.scalars import or_empty
-from passagelab.functions.vectors import is_usable_vector
 from passagelab.operators.blocks import GROUP, BlockComparison, MeasuredSide, SizeLimits, compare_blocks, measure
 from passagelab.operators.grouping import earliest_per_key, ordered_list
 from passagelab.operators.vector_blocks import VectorBlock, nearest_in_block
@@ -65,20 +64,25 @@ def nearest_neighbours(
     """
     asked = measure(searchable_queries(queries, top_k, columns), limits)
     is_inline = asked.local is not None and (pc.sum(asked.local["top_k"]).as_py() or 0) <= limits.inline_hits
-    objects = searchable(index.dropna(subset=columns.tie_break), columns.within).select(
+    eligible = index.where(F.isnotnull(columns.one_per)) if columns.one_per else index
+    objects = searchable(eligible, columns.within).select(
         GROUP, "embedding", *columns.tie_break, *(columns.carry if is_inline else ())
     )
     return attach_carried(search_groups(asked, objects, top_k, columns), index, columns)
 
 
 def searchable(rows: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The rows that can match anything, each with the group in which it looks for matches."""
-    group = F.to_json(F.array(*(F.col(c).cast("string") for c in within), F.size("embedding").cast("string")))
-    return rows.where(is_usable_vector("embedding")).dropna(subset=list(within)).withColumn(GROUP, group)
+    """The rows with a vector, each with the group in which it looks for matches.
+
+    Vectors that are zero or not finite are dropped later, by the task that has them as a matrix.
+    """
+    parts = ", ".join(f"string({part})" for part in [*(f"`{column}`" for column in within), "size(embedding)"])
+    is_complete = " AND ".join([*(f"`{column}` IS NOT NULL" for column in within), "size(embedding) > 0"])
+    return rows.where(is_complete).withColumn(GROUP, F.expr(f"to_json(array({parts}))"))
 
 
 def searchable_queries(queries: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
-    """The queries that can have hits, reduced to their key, group, ``embedding`` and ``top_k``."""
+    """The queries that ask for hits, reduced to their key, group, ``embedding`` and ``top_k``."""
     wanted = F.lit(top_k).cast("int").alias("top_k")
     return searchable(queries, columns.within).select(GROUP, *columns.query, "embedding", wanted).where("top_k > 0")
 
@@ -97,6 +101,11 @@ def search_groups(queries: MeasuredSide, objects: DataFrame, top_k: int | Column
     hits = compare_blocks(queries, objects, comparison)
     if columns.one_per:
         hits = earliest_per_key(hits, [*columns.query, columns.one_per], ["distance", columns.object_id])
+    return rank_hits(hits, top_k, columns)
+
+
+def rank_hits(hits: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
+    """Each query's ``top_k`` nearest of some candidate hits, with their ``hit_rank``."""
     ranking = Window.partitionBy(*columns.query).orderBy("distance", *columns.tie_break)
     # A constant bound lets Spark merge the blocks of a task before the shuffle.
     bound = top_k if isinstance(top_k, int) else F.col("top_k")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
-from typing import Any, ClassVar
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import Any
 
 import pandas as pd
 import pyarrow as pa
@@ -26,9 +26,9 @@ class BatchStep(ABC):
             stay. Otherwise it may return any number of rows under ids of its own.
     """
 
-    consumes: ClassVar[str]
-    produces: ClassVar[str]
-    keeps_rows: ClassVar[bool] = False
+    consumes: str
+    produces: str
+    keeps_rows: bool = False
 
     def setup(self) -> None:
         """Runs on the executor before a task's first batch: load models and open clients here."""
@@ -41,10 +41,24 @@ class BatchStep(ABC):
         """Runs after a task's last batch, also after an error."""
 
 
+class DerivedColumn(BatchStep):
+    """Adds the one column of ``produces``, computed by ``function`` from the one of ``consumes``."""
+
+    keeps_rows = True
+
+    def __init__(self, function: Callable[[pd.Series], pd.Series], consumes: str, produces: str) -> None:
+        self.function = function
+        self.consumes = consumes
+        self.produces = produces
+
+    def transform(self, batch: pd.DataFrame) -> pd.DataFrame:
+        return self.function(batch.iloc[:, 0]).to_frame(self.produces.split()[0])
+
+
 class TableWriter(ABC):
     """A last step that sees the whole table, as a DataFrame with the columns of ``consumes``."""
 
-    consumes: ClassVar[str]
+    consumes: str
 
     @abstractmethod
     def write(self, table: DataFrame) -> Any:

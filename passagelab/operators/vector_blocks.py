@@ -6,8 +6,9 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from passagelab.functions.matrices import run_starts, to_matrix, unit_rows
+from passagelab.functions.matrices import run_starts, to_matrix, unit_rows, usable_rows
 from passagelab.functions.scalars import COMPARED_DECIMALS
 from passagelab.operators.blocks import GROUP
 
@@ -16,11 +17,12 @@ _DISTANCE_UNITS = 10**COMPARED_DECIMALS
 
 
 class VectorBlock:
-    """Rows with a usable ``embedding``, sorted by group and ``order``. A group has one vector length."""
+    """The rows of a block whose ``embedding`` is usable, by group and ``order``. A group has one vector length."""
 
     def __init__(self, rows: pa.Table, order: Sequence[str]) -> None:
-        self.rows = rows.sort_by([(column, "ascending") for column in (GROUP, *order)])
-        bounds = [*run_starts(self.codes(GROUP)).tolist(), rows.num_rows]
+        positions = pc.sort_indices(rows, [(column, "ascending") for column in (GROUP, *order)]).to_numpy()
+        self.rows = rows.take(positions[usable_rows(rows["embedding"])[positions]])
+        bounds = [*run_starts(self.codes(GROUP)).tolist(), self.rows.num_rows]
         self.groups = {self.rows[GROUP][start].as_py(): slice(start, end) for start, end in zip(bounds, bounds[1:])}
 
     def codes(self, column: str) -> np.ndarray:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import METRICS
 from passagelab.functions.scalars import rounded
+from passagelab.learning.relevance import Reranker
 from passagelab.operators.chunking import Chunking, document_of
 from passagelab.operators.columns import as_documents
 from passagelab.operators.embedding import Embedder, HashedEmbedder
@@ -25,11 +26,12 @@ from passagelab.sources.versioned import VersionedTable, keep, keep_with_quarant
 
 @dataclass(frozen=True)
 class Evaluation:
-    """How questions are embedded, how many chunks each retrieves and who judges them."""
+    """How questions are embedded, how many chunks each keeps, who reorders and who judges them."""
 
     embedder: Embedder = HashedEmbedder()
     top_k: int = EVALUATION_TOP_K
     judge: Judge = LexicalJudge()
+    reranker: Reranker | None = None
 
     def __post_init__(self) -> None:
         if self.top_k < 1:
@@ -43,13 +45,18 @@ def score_questions(
     evaluation: Evaluation = Evaluation(),
     columns: SearchColumns = SearchColumns(),
 ) -> DataFrame:
-    """Every question with its retrieved chunks and scores. Keeps the stages embed, retrieve and judge.
+    """Every question with its retrieved chunks and scores. Keeps the output of each step in ``stages``.
 
     Fails before any work is done if the collection is missing or was built with another embedder.
     """
     index = collection.read(evaluation.embedder)
     embedded = stages.keep("embed", evaluation.embedder.embed(questions, text="question"))
-    retrieved = stages.keep("retrieve", retrieve_contexts(embedded, index, evaluation.top_k, columns))
+    top_k, reranker = evaluation.top_k, evaluation.reranker
+    depth = max(top_k, reranker.n_candidates) if reranker else top_k
+    retrieved = stages.keep("retrieve", retrieve_contexts(embedded, index, depth, columns))
+    if reranker:
+        lists = ["retrieved_chunks", "chunk_ids", "distances"]
+        retrieved = stages.keep("rerank", reranker.rerank(retrieved, top_k, lists))
     return stages.keep("judge", evaluation.judge.score(retrieved))
 
 

@@ -56,7 +56,9 @@ class Trials:
         missing = {index: k for index, k in wanted.items() if k > self._depths.get(index, 0)}
         if missing:
             self._search(sorted(missing), max(depth, *missing.values()))
-        contexts = self._retrieved.join(settings, INDEX_PARAMETERS)
+        # Judging costs far more per byte than Spark assumes when it sizes tasks.
+        n_cores = configs.sparkSession.sparkContext.defaultParallelism
+        contexts = self._retrieved.repartition(n_cores).join(settings, INDEX_PARAMETERS)
         return contexts.withColumn("retrieved_chunks", F.slice("retrieved_chunks", 1, F.col("top_k")))
 
     def score(self, configs: DataFrame, depth: int = 1) -> DataFrame:

@@ -1,13 +1,27 @@
-"""Fit a model on stored vectors, apply it to all of them and keep both."""
+"""Fit a model on stored vectors, keep both, and search what was kept."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from passagelab.functions.vectors import cosine_distance
-from passagelab.learning.cells import fit_cells
-from passagelab.learning.codes import fit_codebook
+from passagelab.learning.cells import Cells, fit_cells
+from passagelab.learning.codes import Codebook, fit_codebook
 from passagelab.learning.projection import fit_projection
+from passagelab.operators.blocks import GROUP, SizeLimits, measure
+from passagelab.operators.search import (
+    SearchColumns,
+    attach_carried,
+    nearest_neighbours,
+    rank_hits,
+    search_groups,
+    searchable,
+    searchable_queries,
+)
+from passagelab.sources.scratch import materialize
 from passagelab.sources.versioned import VersionedTable, keep
 
 
@@ -20,6 +34,26 @@ def write_cell_index(vectors: DataFrame, output_dir: str, n_cells: int = 64) ->
     return VersionedTable(spark, f"{output_dir}/members").replace(members, partition_by=["cell"])
 
 
+def search_cells(
+    queries: DataFrame, index_dir: str, top_k: int, columns: SearchColumns, n_probes: int = 8
+) -> DataFrame:
+    """Each query's nearest members among the ``n_probes`` nearest cells of a written cell index.
+
+    Only the folders of cells that some query probes are read.
+    """
+    spark = queries.sparkSession
+    cells = Cells.from_frame(VersionedTable(spark, f"{index_dir}/centroids").read())
+    ordered = cells.with_probe_order(queries.select(*columns.query, "embedding"))
+    probes = ordered.withColumn("cell", F.explode(F.slice("probe_order", 1, n_probes)))
+    probed = [row.cell for row in probes.select("cell").distinct().collect()]
+    members = VersionedTable(spark, f"{index_dir}/members").read().where(F.col("cell").isin(probed))
+
+    per_cell = replace(columns, within=[*columns.within, "cell"])
+    objects = searchable(members, per_cell.within).select(GROUP, "embedding", *columns.tie_break, *columns.carry)
+    hits = search_groups(measure(searchable_queries(probes, top_k, per_cell), SizeLimits()), objects, top_k, columns)
+    return attach_carried(hits, members, columns)
+
+
 def write_codes(vectors: DataFrame, output_dir: str, code_bytes: int = 16) -> DataFrame:
     """Write a ``codebook``, and ``codes`` with each vector's ``distortion``. Returns the codes, decoded."""
     codebook = fit_codebook(vectors, code_bytes)
@@ -28,6 +62,23 @@ def write_codes(vectors: DataFrame, output_dir: str, code_bytes: int = 16) -> Da
     return codebook.decode(keep(coded.drop("embedding", "decoded"), f"{output_dir}/codes"))
 
 
+def search_codes(
+    queries: DataFrame, index_dir: str, vectors: DataFrame, top_k: int, columns: SearchColumns, surplus: int = 5
+) -> DataFrame:
+    """Shortlist ``surplus`` times ``top_k`` objects by their written codes, then rank those by their true vectors."""
+    spark, key = queries.sparkSession, [*columns.within, columns.object_id]
+    codebook = Codebook.from_frame(VersionedTable(spark, f"{index_dir}/codebook").read())
+    decoded = codebook.decode(VersionedTable(spark, f"{index_dir}/codes").read(), "embedding")
+    shortlist = nearest_neighbours(queries, decoded, surplus * top_k, columns)
+    remeasured = (
+        materialize(shortlist, "shortlist")
+        .join(vectors.select(*key, F.col("embedding").alias("stored")), key)
+        .join(queries.select(*columns.query, "embedding"), columns.query)
+        .withColumn("distance", cosine_distance("embedding", "stored"))
+    )
+    return rank_hits(remeasured, top_k, columns).select(*shortlist.columns)
+
+
 def write_reduced_vectors(vectors: DataFrame, output_dir: str, n_components: int = 16) -> DataFrame:
     """Write the ``projection`` and the ``reduced`` vectors. Returns the latter as stored."""
     projection = fit_projection(vectors, n_components)

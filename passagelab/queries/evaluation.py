@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passagelab.functions.metrics import METRICS
+from passagelab.learning.relevance import RANKING_FEATURES, Reranker, chunk_examples, fit_usefulness
 from passagelab.operators.chunking import Chunking
+from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.plans.evaluation import (
+    Evaluation,
     compare_chunkings,
     evaluate_collection,
     evaluate_request_log,
@@ -61,6 +65,18 @@ def trace_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None
     return trace_hits(scored, tables.read("corpus"))
 
 
+def evaluate_with_reranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each question's scores when a model trained on human labels picks its 2 chunks out of the nearest 25."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    embedder = CentroidEmbedder(tables.read("word_vectors"))
+    labelled = tables.read("retrieved_contexts", spread=True).where("human_labels IS NOT NULL")
+    model = fit_usefulness(chunk_examples(labelled, embedder), RANKING_FEATURES)
+    collection, evaluation = Collection(spark, folder), Evaluation(reranker=Reranker(model, embedder))
+    build_collection(tables.documents(), collection)
+    scored = score_questions(tables.read("eval_questions"), collection, Stages(spark, folder, "evaluation"), evaluation)
+    return scored.select("question_id", "chunk_ids", *METRICS)
+
+
 def resume_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge all contexts in two sittings; the second judges only what the first did not keep."""
     contexts, folder = Tables(spark, data_dir).read("retrieved_contexts", spread=True), output_folder(spark, output_dir)

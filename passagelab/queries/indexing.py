@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from passagelab.operators.chunking import split_documents
+from passagelab.operators.chunking import Chunking, split_documents
 from passagelab.operators.sentence_chunker import SentenceChunker
 from passagelab.operators.steps import apply_step
 from passagelab.plans.indexing import (
@@ -15,12 +16,17 @@ from passagelab.plans.indexing import (
     refresh_collection,
 )
 from passagelab.reports.corpus import document_footprints, embedding_load, profile_chunkings, profile_stages
-from passagelab.sources.collections import Collection
+from passagelab.sources.collections import DEFAULT_COLLECTION, Collection
 from passagelab.sources.scratch import output_folder
 from passagelab.sources.stages import Stages
 from passagelab.sources.tables import Tables
 
 
+def chunk_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the list of its chunks, which shows the documents that give none."""
+    return Tables(spark, data_dir).documents().select("id", Chunking().split("text").alias("chunks"))
+
+
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in overlapping chunks of at most 512 characters, cut at natural boundaries."""
     return split_documents(Tables(spark, data_dir).documents())
@@ -47,12 +53,19 @@ def index_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return build_collection(Tables(spark, data_dir).documents(), Collection(spark, output_folder(spark, output_dir)))
 
 
+def index_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The passages of the collection, found by name in any case, with the embedder that it records."""
+    collection = _existing_collection(spark, data_dir, output_dir, "Index")
+    recorded = collection.properties
+    return collection.read().select(
+        "id", F.col("text").alias("passage"), *(F.lit(recorded[key]).alias(key) for key in ("embedder", "dimension"))
+    )
+
+
 def refresh_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change log into the corpus's collection, which is built first if it is not there yet."""
-    tables, collection = Tables(spark, data_dir), Collection(spark, output_folder(spark, output_dir))
-    if not collection.exists():
-        build_collection(tables.documents(), collection)
-    return refresh_collection(collection, tables.read("corpus_changes"))
+    collection = _existing_collection(spark, data_dir, output_dir, DEFAULT_COLLECTION)
+    return refresh_collection(collection, Tables(spark, data_dir).read("corpus_changes"))
 
 
 def resume_indexing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,3 +83,10 @@ def profile_index_stages(spark: SparkSession, data_dir: str, output_dir: str | N
     source, stages = DocumentSource(Tables(spark, data_dir).path("corpus")), Stages(spark, folder, "indexing")
     build_collection_in_stages(source, stages, Collection(spark, folder))
     return profile_stages({stage: stages.read(stage) for stage in INDEX_STAGES})
+
+
+def _existing_collection(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> Collection:
+    collection = Collection(spark, output_folder(spark, output_dir), name)
+    if not collection.exists():
+        index_corpus(spark, data_dir, collection.root)
+    return collection

@@ -2,6 +2,11 @@
 
 from passagelab.queries.sql_parts import CHANGED_CORPUS, CORPUS_INDEX, VALID_CHUNKING, chunks, hashed, stripped
 
+CHUNK_SPLIT = f"""
+SELECT doc_id::VARCHAR AS id, coalesce(texts, []) AS chunks
+FROM corpus LEFT JOIN (SELECT doc_id, list(text ORDER BY chunk_index) AS texts FROM {chunks()} GROUP BY 1) USING (doc_id)
+"""
+
 CHUNK_DOCUMENTS = f"SELECT id, original_document_id, chunk_index, text FROM {chunks()}"
 
 CUSTOM_CHUNK_COMPONENT = rf"""
@@ -31,6 +36,8 @@ GROUP BY ALL
 
 INDEX_CORPUS = f"SELECT id, original_document_id, text, embedding FROM {CORPUS_INDEX}"
 
+INDEX_SCAN = f"SELECT id, text AS passage, 'hashed' AS embedder, 64 AS dimension FROM {chunks()}"
+
 REFRESH_INDEX = f"""
 SELECT id, original_document_id, text, embedding, text IN (SELECT text FROM {chunks()}) AS reused
 FROM {hashed(chunks(CHANGED_CORPUS))}

@@ -15,7 +15,7 @@ from passagelab.functions.metrics import METRICS
 from passagelab.operators.calls import RetryPolicy
 from passagelab.operators.chat_judging import DEFAULT_PROMPT, ChatJudge, score_logged_replies
 from passagelab.operators.dictionaries import CentroidEmbedder
-from passagelab.operators.judging import LexicalJudge
+from passagelab.operators.judging import LexicalJudge, summarize_scores
 from passagelab.plans.training import train_judge, train_ranker
 from passagelab.reports.judges import (
     agreement,
@@ -45,6 +45,11 @@ def context_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("context_id", "n_chunks", "n_useful", "context_precision")
 
 
+def mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with the mean of both metrics over all contexts, and how many of them had no hits."""
+    return summarize_scores(LexicalJudge().score(_contexts(spark, data_dir)))
+
+
 def judge_with_chat_model(spark: SparkSession, data_dir: str, prompt: str = DEFAULT_PROMPT) -> DataFrame:
     """Have the hosted chat model that the session names pick the needed sentences of every context.
 
@@ -57,8 +62,9 @@ def judge_with_chat_model(spark: SparkSession, data_dir: str, prompt: str = DEFA
     else:
         url, model = split_hosted_name(name)
         judge = ChatJudge(partial(HostedChatClient, url, model), prompt, concurrency=8)
-    return judge.score(_contexts(spark, data_dir).select("context_id", "question", "retrieved_chunks")).select(
-        "context_id", F.lit(model).alias("judge"), "n_calls", "reply", "n_extracted", "n_sentences", *METRICS, "error_text"
+    scored = judge.score(_contexts(spark, data_dir).select("context_id", "question", "retrieved_chunks"))
+    return scored.withColumn("judge", F.lit(model)).select(
+        "context_id", "judge", "n_calls", "reply", "n_extracted", "n_sentences", *METRICS, "error_text"
     )
 
 
@@ -78,13 +84,14 @@ def judge_with_retries(spark: SparkSession, data_dir: str, model: str = "arbiter
 
 def score_judge_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """A relevancy score per context and chat model, from the models' logged replies."""
-    scored = score_logged_replies(_contexts(spark, data_dir), Tables(spark, data_dir).read("judge_replies"))
+    replies = Tables(spark, data_dir).read("judge_replies", spread=True)
+    scored = score_logged_replies(_contexts(spark, data_dir), replies)
     return scored.select("context_id", "judge", "reply_id", "n_extracted", "n_sentences", "context_relevancy")
 
 
 def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the free lexical judge follows each chat model."""
-    return agreement(_contexts(spark, data_dir), Tables(spark, data_dir).read("judge_replies"))
+    return agreement(_contexts(spark, data_dir), Tables(spark, data_dir).read("judge_replies", spread=True))
 
 
 def judge_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the judging jobs return, in DuckDB SQL."""
 
-from passagelab.queries.sql_parts import average_precision, judged, sentences, tokens
+from passagelab.queries.sql_parts import METRIC_MEANS, average_precision, judged, sentences, tokens
 
 _JUDGED = judged("retrieved_contexts")
 _SUCCEEDED = "coalesce(http_status = 200 AND reply IS NOT NULL, false)"
@@ -16,6 +16,11 @@ CONTEXT_RELEVANCY = f"SELECT context_id, n_sentences, n_relevant, context_releva
 
 CONTEXT_PRECISION = f"SELECT context_id, n_chunks, n_useful, context_precision FROM {_JUDGED}"
 
+MEAN_METRICS = f"""
+SELECT count(*) AS n_questions, count(*) FILTER (n_chunks = 0) AS n_without_hits, count(*) AS n_scored, {METRIC_MEANS}
+FROM {_JUDGED}
+"""
+
 # All columns of judge_with_retries but the wording of its errors.
 RETRIED_JUDGEMENTS = f"""
 SELECT context_id, coalesce(n, 3)::INT AS n_calls, {_REPLY_SCORE} AS context_relevancy

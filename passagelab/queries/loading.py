@@ -5,15 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagelab.operators.columns import as_documents, with_row_ids
+from passagelab.operators.columns import as_documents, project, with_row_ids
 from passagelab.operators.responses import parse_responses, response_passages
+from passagelab.operators.steps import DerivedColumn, apply_step
 from passagelab.sources.datasets import export_datasets, read_all_datasets
-from passagelab.sources.questions import parse_question_files
+from passagelab.sources.parquet import read_documents
+from passagelab.sources.questions import parse_question_files, read_questions, write_questions
 from passagelab.sources.scratch import output_folder, scratch_folder
 from passagelab.sources.tables import Tables
 from passagelab.sources.versioned import keep_with_quarantine
 
 
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as documents: a string id that is never null, and the text."""
+    return Tables(spark, data_dir).documents()
+
+
+def limit_rows(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """The documents with the lowest ids, for a trial run that does not depend on the file layout."""
+    return read_documents(spark, Tables(spark, data_dir).path("corpus"), limit=limit)
+
+
+def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the logged search questions into question files and load these, as an evaluation would."""
+    asked = Tables(spark, data_dir).read("search_requests").select(F.col("request_id").alias("question_id"), "question")
+    path = f"{scratch_folder(spark, 'questions')}/questions"
+    write_questions(asked.distinct(), path)
+    return read_questions(spark, path).select("id", "question")
+
+
+def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's objects reduced to the columns, and cast to the types, that a collection declares."""
+    schema = "object_id string, original_document_id string, text string, embedding array<float>"
+    return project(Tables(spark, data_dir).read("stored_chunks"), schema)
+
+
+def column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retrieved contexts under the column names that outside evaluation tools expect."""
+    bind = {"id": "context_id", "contexts": "retrieved_chunks"}
+    contexts = Tables(spark, data_dir).read("retrieved_contexts")
+    return project(contexts, "id string, question string, contexts array<string>", bind)
+
+
+def append_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with a column from a pandas function: the text with its accents composed."""
+    step = DerivedColumn(lambda texts: texts.str.normalize("NFC"), "text string", "composed_text string")
+    return apply_step(Tables(spark, data_dir).read("corpus", spread=True), step, id_column="doc_id")
+
+
 def load_dataset_rows(spark: SparkSession, data_dir: str, limit: int | None = 100) -> DataFrame:
     """Export the corpus by dataset and load the first ``limit`` documents of each, for a trial run."""
     root = f"{scratch_folder(spark, 'exports')}/datasets"
@@ -36,7 +75,7 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_response_passages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ranked passages and distances in the store's raw responses. Bad bodies are quarantined."""
-    responses = Tables(spark, data_dir).read("store_responses").dropDuplicates(["response_id"])
-    parsed = parse_responses(responses).withColumn("body", F.when(F.isnotnull("fault"), F.col("body")))
+    responses = parse_responses(Tables(spark, data_dir).read("store_responses", spread=True))
+    parsed = responses.withColumn("body", F.when(F.isnotnull("fault"), F.col("body"))).dropDuplicates(["response_id"])
     good, _ = keep_with_quarantine(parsed, f"{output_folder(spark, output_dir)}/responses", "fault")
     return response_passages(good)

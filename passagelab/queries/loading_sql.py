@@ -2,6 +2,26 @@
 
 from passagelab.queries.sql_parts import GOOD_RESPONSES
 
+SCAN_PARQUET = "SELECT doc_id::VARCHAR AS id, text FROM corpus"
+
+LIMIT_ROWS = f"{SCAN_PARQUET} ORDER BY doc_id LIMIT 100"
+
+SCAN_CSV = "SELECT DISTINCT request_id::VARCHAR AS id, question FROM search_requests"
+
+TYPED_PROJECTION = """
+SELECT object_id::VARCHAR AS object_id, original_document_id::VARCHAR AS original_document_id, text, embedding
+FROM stored_chunks
+"""
+
+COLUMN_MAPPING = "SELECT context_id::VARCHAR AS id, question, retrieved_chunks AS contexts FROM retrieved_contexts"
+
+APPEND_COLUMN = "SELECT *, nfc_normalize(text) AS composed_text FROM corpus"
+
+LOAD_DATASET_ROWS = """
+SELECT doc_id::VARCHAR AS id, dataset, text FROM corpus
+QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY doc_id) <= 100
+"""
+
 # Walks each file one field at a time and counts line ends, where the Spark job cuts whole records first.
 LOAD_QUESTION_FILES = r"""
 WITH lexed AS (

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagelab.operators.chunking import split_documents
+from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.operators.embedding import HashedEmbedder
 from passagelab.operators.parameters import offline_embedders
 from passagelab.operators.search import EVALUATION_TOP_K, nearest_neighbours, retrieve_contexts
 from passagelab.operators.stored import search_stored, search_stored_documents
 from passagelab.plans.indexing import build_rarity_weighted_collection, embedded_chunks
-from passagelab.queries.embedding import embed_questions
-from passagelab.reports.retrieval import compare_two_embedders, find_known_passages, relevance_by_distance, sweep_top_k
+from passagelab.queries.embedding import embed_questions, train_word_vectors
+from passagelab.reports.retrieval import (
+    compare_two_embedders,
+    context_distances,
+    find_known_passages,
+    relevance_by_distance,
+    sweep_top_k,
+)
 from passagelab.sources.collections import Collection
 from passagelab.sources.scratch import output_folder
 from passagelab.sources.tables import Tables
@@ -37,6 +44,11 @@ def retrieve_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("request_id", "hit_rank", "original_document_id", "object_id", "distance")
 
 
+def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each chunk of the retrieved contexts lies from its question under the default embedder."""
+    return context_distances(Tables(spark, data_dir).read("retrieved_contexts", spread=True), HashedEmbedder())
+
+
 def idf_weighted_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each question's two nearest chunks when rare words count for more than common ones."""
     tables, collection = Tables(spark, data_dir), Collection(spark, output_folder(spark, output_dir))
@@ -72,3 +84,13 @@ def compare_embedders(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     embedders = offline_embedders(tables.read("word_vectors"))
     return compare_two_embedders(split_documents(tables.documents()), tables.read("eval_questions"), embedders)
+
+
+def compare_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether word vectors learned from the corpus serve each question better than the supplied ones."""
+    tables = Tables(spark, data_dir)
+    embedders = {
+        "supplied": CentroidEmbedder(tables.read("word_vectors")),
+        "learned": CentroidEmbedder(train_word_vectors(spark, data_dir, output_dir)),
+    }
+    return compare_two_embedders(split_documents(tables.documents()), tables.read("eval_questions"), embedders)

@@ -9,11 +9,13 @@ from passagelab.queries.sql_parts import (
     centroid,
     chunks,
     contexts,
+    distance,
     hashed,
     judged,
     request_contexts,
     request_hits,
     tokens,
+    usable,
 )
 
 RETRIEVE_CHUNKS = f"""
@@ -34,6 +36,17 @@ FROM (
 QUALIFY hit_rank <= top_k
 """
 
+VECTOR_DISTANCE = f"""
+WITH pairs AS (
+    SELECT context_id, embedding AS asked, generate_subscripts(retrieved_chunks, 1)::INT AS hit_rank,
+           unnest(retrieved_chunks) AS text
+    FROM {hashed("retrieved_contexts", "question")}
+)
+SELECT context_id, hit_rank,
+       CASE WHEN {usable("asked")} AND {usable("embedding")} THEN {distance("asked", "embedding")} END AS distance
+FROM {hashed("pairs")}
+"""
+
 IDF_WEIGHTED_RETRIEVAL = f"""
 WITH all_chunks AS MATERIALIZED {chunks()},
 weights AS MATERIALIZED (

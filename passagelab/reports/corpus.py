@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructField
 from passagelab.functions.scalars import or_zero
 from passagelab.functions.text import tokens
 from passagelab.functions.vectors import dot
-from passagelab.operators.chunking import Chunking, in_passes, is_valid_chunking, split_documents_each_way, split_text
+from passagelab.operators.chunking import Chunking, in_passes, is_valid_chunking, split_documents_each_way
 from passagelab.operators.dictionaries import with_occurrence_weights
 from passagelab.operators.grouping import aggregate_to_rows
 from passagelab.sources.scratch import materialize
@@ -41,10 +41,9 @@ def profile_chunkings(documents: DataFrame, grid: DataFrame) -> DataFrame:
 
 def embedding_load(corpus: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Per ``dataset``, its chunks and tokens, and a sketch's estimate of its distinct chunk texts."""
-    pieces = split_text("text", F.lit(chunking.chunk_size), F.lit(chunking.chunk_overlap))
     distinct_texts = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("chunk").cast("binary"), _SKETCH_BITS))
     return (
-        corpus.select("dataset", F.explode_outer(pieces).alias("chunk"))
+        corpus.select("dataset", F.explode_outer(chunking.split("text")).alias("chunk"))
         .groupBy("dataset")
         .agg(
             F.count("chunk").alias("n_chunks"),

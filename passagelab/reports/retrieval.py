@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import average_precision, relevancy, useful_flags
 from passagelab.functions.scalars import COMPARED_DECIMALS, array_total, or_zero, ratio_or_zero
+from passagelab.functions.vectors import cosine_distance
 from passagelab.learning.cells import Cells
 from passagelab.operators.chunking import document_of
 from passagelab.operators.containment import with_source_counts
@@ -27,7 +27,6 @@ from passagelab.operators.stored import (
     REQUEST_SEARCH,
     distinct_requests,
     fold_collection_names,
-    requested_top_k,
     search_stored,
     stored_contexts,
 )
@@ -51,6 +50,16 @@ def trace_hits(contexts: DataFrame, corpus: DataFrame, judge: LexicalJudge = Lex
     )
 
 
+def context_distances(contexts: DataFrame, embedder: Embedder) -> DataFrame:
+    """For every retrieved chunk, its ``distance`` from its question under ``embedder``; null without a direction."""
+    hits = embedder.embed(contexts, "question", "asked").select(
+        "context_id", "asked", F.posexplode("retrieved_chunks").alias("position", "text")
+    )
+    return embedder.embed(hits).select(
+        "context_id", (F.col("position") + 1).alias("hit_rank"), cosine_distance("asked", "embedding").alias("distance")
+    )
+
+
 def find_known_passages(
     passages: DataFrame, documents: DataFrame, index: DataFrame, embedder: Embedder, top_k: int = STORE_TOP_K
 ) -> DataFrame:
@@ -147,8 +156,9 @@ def recall_by_probes(
     Candidates are counted per collection and cell, so requests are never paired with objects for it.
     """
     vectors = fold_collection_names(objects).select("collection_name", "object_id", "embedding")
-    members, requests = cells.assign(vectors).drop("distance"), distinct_requests(log)
-    hits = nearest_neighbours(requests, members, requested_top_k(), replace(REQUEST_SEARCH, carry=["cell"]))
+    members = materialize(cells.assign(vectors).select("collection_name", "object_id", "cell"), "cell-members")
+    requests = distinct_requests(log)
+    hits = search_stored(log, vectors).join(members, ["collection_name", "object_id"])
 
     def cell_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         counts = rows.groupBy(*keys, "cell").count().groupBy(*keys)

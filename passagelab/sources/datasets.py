@@ -26,18 +26,23 @@ def export_datasets(rows: DataFrame, root: str) -> None:
         keyed.hint("rebalance", _KEY).write.partitionBy(_KEY).parquet(root)
 
 
-def read_dataset(
-    spark: SparkSession, root: str, name: str, schema: str, limit: int | None = None
-) -> DataFrame:
-    """The declared columns of one dataset, whose name must match exactly.
+def dataset_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the files of a dataset lie. Its name must match exactly.
 
-    The dataset is either a folder made by :func:`export_datasets` or a plain mirror at ``<root>/<name>``.
-    A ``limit`` keeps the rows with the lowest values in the first declared column.
+    That is either a folder made by :func:`export_datasets` or a plain mirror at ``<root>/<name>``.
     """
     if name and exists(spark, f"{root}/{name}"):
-        files = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/{name}", pathGlobFilter="*.parquet")
-    else:
-        files = spark.read.parquet(_exported_folder(spark, root, name))
+        return f"{root}/{name}/*.parquet"
+    key = spark.range(1, numPartitions=1).select(folder_key(F.lit(name))).first()[0]
+    folder = f"{root}/{_KEY}={key}"
+    if not exists(spark, folder):
+        raise UnknownDatasetError(f"No dataset named {name!r} under {root}")
+    return folder
+
+
+def read_dataset(spark: SparkSession, root: str, name: str, schema: str, limit: int | None = None) -> DataFrame:
+    """The declared columns of one dataset. A ``limit`` keeps the rows that are lowest in the first of them."""
+    files = spark.read.parquet(dataset_path(spark, root, name))
     rows = project(files, schema)
     return rows if limit is None else first_rows(rows, rows.columns[0], limit)
 
@@ -47,11 +52,3 @@ def read_all_datasets(spark: SparkSession, root: str, schema: str, limit: int |
     files = spark.read.parquet(root).withColumn("dataset", name_of_folder_key(_KEY))
     rows = project(files, f"{schema}, dataset string")
     return rows if limit is None else first_n_per_key(rows, ["dataset"], [rows.columns[0]], limit)
-
-
-def _exported_folder(spark: SparkSession, root: str, name: str) -> str:
-    key = spark.range(1, numPartitions=1).select(folder_key(F.lit(name))).first()[0]
-    folder = f"{root}/{_KEY}={key}"
-    if not exists(spark, folder):
-        raise UnknownDatasetError(f"No dataset named {name!r} under {root}")
-    return folder

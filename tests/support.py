@@ -87,5 +87,6 @@ def _is_close(got, wanted, tolerance: float) -> bool:
         return True
     if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(_is_close(a, b, tolerance) for a, b in zip(got, wanted))
-    are_floats = isinstance(got, float) and isinstance(wanted, float)
-    return are_floats and math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-11)
+    if not (isinstance(got, float) and isinstance(wanted, float)):
+        return False
+    return (math.isnan(got) and math.isnan(wanted)) or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=1e-11)
