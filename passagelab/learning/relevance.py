@@ -68,8 +68,8 @@ class UsefulnessModel:
 
     def save(self, spark: SparkSession, path: str, embedder: Embedder) -> None:
         """Write the coefficients, and the name of the embedder that the features came from."""
-        terms = literal_rows(spark, [("intercept", self.intercept), *self.weights.items()], "term string, weight double")
-        keep(terms.hint("rebalance"), path, {"embedder": embedder.name})
+        terms = [("intercept", self.intercept), *self.weights.items()]
+        keep(literal_rows(spark, terms, "term string, weight double"), path, {"embedder": embedder.name})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, embedder: Embedder) -> UsefulnessModel:

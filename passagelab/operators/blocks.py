@@ -144,6 +144,7 @@ def _compare_with_shuffle(
         return comparison.compare(comparison.prepare(left_block), right_block)
 
     pair = (GROUP, "_left_block", "_right_block")
-    left_blocks = address(left, "left", "right").groupBy(*pair)
+    # Naming the columns afresh lets a table be compared with itself.
+    left_blocks = address(left.toDF(*left.columns), "left", "right").groupBy(*pair)
     right_blocks = address(right, "right", "left").groupBy(*pair)
     return left_blocks.cogroup(right_blocks).applyInArrow(compare_pair, comparison.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +44,23 @@ class LexicalJudge(Judge):
 
     def score(self, contexts: DataFrame) -> DataFrame:
         """Add the two metrics and the counts behind them."""
-        verdicts, scores = self._expressions
+        verdicts, scores = _lexical_columns(self)
         return contexts.withColumn("_verdicts", verdicts).withColumns(scores).drop("_verdicts")
 
-    @cached_property
-    def _expressions(self) -> tuple[Column, dict[str, Column]]:
-        verdicts = F.col("_verdicts")
-        is_useful = useful_flags(verdicts)
-        return F.transform(or_empty("retrieved_chunks"), self.verdict), {
-            "n_chunks": F.size(verdicts),
-            "n_sentences": array_total(verdicts["n_sentences"]),
-            "n_relevant": array_total(verdicts["n_relevant"]),
-            "n_useful": F.size(useful_ranks(is_useful)),
-            "context_relevancy": relevancy(verdicts),
-            "context_precision": average_precision(is_useful),
-        }
+
+@cache
+def _lexical_columns(judge: LexicalJudge) -> tuple[Column, dict[str, Column]]:
+    """The verdicts and the scores that follow from them. Searches judge many times, so they are built once."""
+    verdicts = F.col("_verdicts")
+    is_useful = useful_flags(verdicts)
+    return F.transform(or_empty("retrieved_chunks"), judge.verdict), {
+        "n_chunks": F.size(verdicts),
+        "n_sentences": array_total(verdicts["n_sentences"]),
+        "n_relevant": array_total(verdicts["n_relevant"]),
+        "n_useful": F.size(useful_ranks(is_useful)),
+        "context_relevancy": relevancy(verdicts),
+        "context_precision": average_precision(is_useful),
+    }
 
 
 def metric_means(metrics: Sequence[str] = METRICS) -> list[Column]:

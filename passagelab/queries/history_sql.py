@@ -20,7 +20,8 @@ FROM ({RUN_MEANS}) WINDOW history AS (ORDER BY finished_at, run_id, config_id)
 
 ATTACH_SCORES = f"""
 SELECT run_id, config_id, question_id, question,
-       CASE WHEN score_id IS NULL THEN 'missing' WHEN context_relevancy IS NULL THEN 'failed' ELSE 'scored' END AS status,
+       CASE WHEN score_id IS NULL THEN 'missing' WHEN context_relevancy IS NULL THEN 'failed' ELSE 'scored' END
+           AS status,
        context_relevancy
 FROM (SELECT DISTINCT run_id, config_id, question_set FROM run_scores JOIN eval_questions USING (question_id))
 JOIN eval_questions USING (question_set)
@@ -52,7 +53,8 @@ FROM (
 COMPARE_WITH_BASELINE = f"""
 WITH means AS (SELECT config_id, question_id, avg(context_relevancy) AS score FROM {_VALUES} GROUP BY ALL)
 SELECT config_id, count(*) AS n_questions, count(*) FILTER (gain > 1e-6) AS n_better,
-       count(*) FILTER (gain < -1e-6) AS n_worse, avg(gain) AS mean_gain, stddev_samp(gain) / sqrt(count(*)) AS std_error
+       count(*) FILTER (gain < -1e-6) AS n_worse, avg(gain) AS mean_gain,
+       stddev_samp(gain) / sqrt(count(*)) AS std_error
 FROM (
     SELECT other.config_id, other.score - base.score AS gain
     FROM means AS other JOIN means AS base USING (question_id)

@@ -4,7 +4,8 @@ from passagelab.queries.sql_parts import CHANGED_CORPUS, CORPUS_INDEX, VALID_CHU
 
 CHUNK_SPLIT = f"""
 SELECT doc_id::VARCHAR AS id, coalesce(texts, []) AS chunks
-FROM corpus LEFT JOIN (SELECT doc_id, list(text ORDER BY chunk_index) AS texts FROM {chunks()} GROUP BY 1) USING (doc_id)
+FROM corpus
+LEFT JOIN (SELECT doc_id, list(text ORDER BY chunk_index) AS texts FROM {chunks()} GROUP BY 1) USING (doc_id)
 """
 
 CHUNK_DOCUMENTS = f"SELECT id, original_document_id, chunk_index, text FROM {chunks()}"

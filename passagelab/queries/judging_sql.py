@@ -6,7 +6,8 @@ _JUDGED = judged("retrieved_contexts")
 _SUCCEEDED = "coalesce(http_status = 200 AND reply IS NOT NULL, false)"
 _N_SENTENCES = f"len(flatten(list_transform(coalesce(retrieved_chunks, []), lambda c: {sentences('c')})))::INT"
 _N_EXTRACTED = f"""CASE
-    WHEN {tokens("reply")} = ['insufficient', 'information'] THEN 0 WHEN reply IS NOT NULL THEN len({sentences("reply")})
+    WHEN {tokens("reply")} = ['insufficient', 'information'] THEN 0
+    WHEN reply IS NOT NULL THEN len({sentences("reply")})
 END::INT"""
 _REPLY_SCORE = f"""CASE
     WHEN reply IS NOT NULL THEN if({_N_SENTENCES} = 0, 0, least(1, {_N_EXTRACTED} / {_N_SENTENCES}))

@@ -69,7 +69,8 @@ hits AS (
            split_part(unnest(chunk_ids), '_', 1)::BIGINT AS doc_id
     FROM {contexts(hashed("benchmark"), hashed(chunks("documents")), 25, "item_id")}
 )
-SELECT item_id, coalesce(n, 0) AS n_sources, best::INT AS first_source_rank, coalesce(best <= 2, false) AS found_in_top_2
+SELECT item_id, coalesce(n, 0) AS n_sources, best::INT AS first_source_rank,
+       coalesce(best <= 2, false) AS found_in_top_2
 FROM benchmark
 LEFT JOIN (SELECT item_id, count(*) AS n FROM sources GROUP BY ALL) USING (item_id)
 LEFT JOIN (

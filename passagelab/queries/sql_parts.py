@@ -95,7 +95,8 @@ def chunks(rows: str = "corpus", chunkings: str = DEFAULT_CHUNKING) -> str:
             FROM (
                 SELECT {key}, cuts, list_min(list_filter(cuts, lambda c: c >= earliest)) AS start
                 FROM (
-                    SELECT *, greatest(stop - chunk_overlap, cuts[list_position(cuts, stop) + 1] - chunk_size) AS earliest
+                    SELECT *, cuts[list_position(cuts, stop) + 1] AS next_cut,
+                           greatest(stop - chunk_overlap, next_cut - chunk_size) AS earliest
                     FROM packed WHERE stop < cuts[-1]
                 )
             )

@@ -11,6 +11,8 @@ from passagelab.operators.grouping import first_n_per_key
 from passagelab.sources.files import exists
 
 _KEY = "dataset_key"
+# A mirror may keep its shards in folders per variant and per split.
+_MIRROR_FILES = "{*,*/*,*/*/*}.parquet"
 
 
 class UnknownDatasetError(LookupError):
@@ -32,7 +34,7 @@ def dataset_path(spark: SparkSession, root: str, name: str) -> str:
     That is either a folder made by :func:`export_datasets` or a plain mirror at ``<root>/<name>``.
     """
     if name and exists(spark, f"{root}/{name}"):
-        return f"{root}/{name}/*.parquet"
+        return f"{root}/{name}/{_MIRROR_FILES}"
     key = spark.range(1, numPartitions=1).select(folder_key(F.lit(name))).first()[0]
     folder = f"{root}/{_KEY}={key}"
     if not exists(spark, folder):

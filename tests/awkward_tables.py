@@ -25,12 +25,12 @@ DAY = 86_400
 ODD_TEXTS = [
     None,
     "",
-    " \n\xa0　\t",
+    " \n\xa0\u3000\t",
     "?!...",
     "\x1f",
     "x" * 1300,
     "é😀" * 400,
-    "RED Fox_den café",
+    "RED Fox_den cafe\u0301",
     "red\n\n\n\n\nfox" * 90,
     "\r\n".join(["rain fell on the red fox."] * 45),
     " " * 600 + "den" + " " * 600,
@@ -42,13 +42,13 @@ ODD_QUESTIONS = [None, "", "???", '  "red"; fox\r\nden\\', "RED FOX", "fox red",
 ODD_FILES = [
     None,
     "",
-    "﻿\r\n\n",
+    "\ufeff\r\n\n",
     "id;question",
     "id,question\n1,red fox",
     "1;red fox\n2;den",
     "id;question;id\n1;red fox;1",
     "ID;question\n1;red fox",
-    '﻿id;question\r\n0;red fox\r\n\r\n1;"the ""red""; fox\r\nden"\r\n1;\r\n2;""\r\n3; padded \\',
+    '\ufeffid;question\r\n0;red fox\r\n\r\n1;"the ""red""; fox\r\nden"\r\n1;\r\n2;""\r\n3; padded \\',
     '\n\nnote;"question";id\nx;rain fell;007\n;cats sleep;"8"\ntoo;few\nfar;too;many;9\n""\n \ny;den;9\n',
     "id;question\n-1;red\n 1;red\n1234567890123456789;red\n123456789012345678;red fox\n٣;red\n;red\n5;a\rb",
     'id;question\n1;the 6" stone\n2;moss lamp\n"3\n";red',
@@ -68,7 +68,8 @@ GOOD_BODIES = [
     _body("den", errors="not a list"),
     _body("den", errors=None, extensions={"Get": {"A": 1, "B": 2}}),
     ' \n{"data": {"other": 1, "Get": {"a.b c": [{}, {"passage": "x", "_additional": null}]}}}\t\n',
-    '{"data": {"Get": {"Index": [{"Passage": "no", "_additional": {"distance": 1}}, {"_additional": {"distance": 25e-3}}]}}}',
+    '{"data": {"Get": {"Index": [{"Passage": "no", "_additional": {"distance": 1}}]}}}',
+    '{"data": {"Get": {"Index": [{"_additional": {"distance": 25e-3}}]}}}',
 ]
 BAD_BODIES = [
     None,
@@ -124,6 +125,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     replies = [None, "", '"INSUFFICIENT information."', "Insufficient information here", prose(3), prose(60)]
     scores = [None, math.nan, math.inf, 0.0, 0.0, 0.25, 1 / 3, 0.5, 1.0]
     names = ["Index", "index", "INDEX", "Other", " other"]
+    questions_of_config = [(1, (-2, 40)), (2, (0, 18)), (3, (18, 54)), (5, (0, 9)), (77, (5, 6))]
     waits = [-1, 0, 0.0015, 59, 60, 60.000001]
 
     return {
@@ -172,7 +174,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
             [
                 (i, rng.randrange(4), config, rng.randrange(*span), rng.choice(scores), rng.choice(scores), moment())
                 for i in range(400)
-                for config, span in [rng.choice([(1, (-2, 40)), (2, (0, 18)), (3, (18, 54)), (5, (0, 9)), (77, (5, 6))])]
+                for config, span in [rng.choice(questions_of_config)]
             ]
             + [(400, 9, 4, 1, None, None, at(-5)), (401, 9, 6, 20, 1.0, 1.0, at(5))]
         ),

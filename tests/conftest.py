@@ -7,6 +7,8 @@ import pytest
 from passagelab.session import build_session
 from passagelab.sources.scratch import SHARED_FOLDER_SETTING
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import data_dir
+
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +42,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables({}, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["generated", "awkward"])
+def tables_dir(request, awkward_dir) -> str:
+    """The smallest generated tables, and then the awkward ones."""
+    return data_dir("sf0.001") if request.param == "generated" else awkward_dir
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     """An empty folder for a test's output."""

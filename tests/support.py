@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from passagelab.operators.judging import Judge, LexicalJudge
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.tables import SCHEMAS
 
@@ -43,6 +46,29 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark, values: dict[str, str]) -> Iterator[None]:
+    """Change settings that the test session leaves at their default, for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+class RecordingJudge(Judge):
+    """The lexical judge, keeping every context that it is handed in ``seen``."""
+
+    def __init__(self) -> None:
+        self.seen = []
+
+    def score(self, contexts: DataFrame) -> DataFrame:
+        self.seen += contexts.collect()
+        return LexicalJudge().score(contexts)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the standard tables in a folder."""
     with duckdb.connect() as connection:
