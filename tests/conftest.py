@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The inputs are tiny, so compiling quickly matters more than compiling well.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, so that a result which depends on the session's time zone is noticed.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -71,7 +71,8 @@ def test_impossible_settings_are_refused(size, overlap):
 
 
 def test_chunks_are_numbered_under_their_document_without_a_shuffle(spark):
-    documents = literal_rows(spark, [("a_7", "aaa bbb ccc", "x"), ("8", None, "y")], "id string, text string, tag string")
+    rows = [("a_7", "aaa bbb ccc", "x"), ("8", None, "y")]
+    documents = literal_rows(spark, rows, "id string, text string, tag string")
     chunks = split_documents(documents, Chunking(8, 4))
     assert rows_of(chunks) == [("a_7_0", "a_7", 0, "aaa bbb", "x"), ("a_7_1", "a_7", 1, "bbb ccc", "x")]
     assert rows_of(chunks.select(document_of("id"))) == [("a_7",), ("a_7",)]

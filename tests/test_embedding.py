@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from passagelab.functions.text import sentence_count, sentence_tokens, tokenize, tokens
 from passagelab.operators.blocks import SizeLimits
@@ -86,7 +85,7 @@ def test_a_model_is_loaded_once_and_sees_bounded_batches_without_nulls(spark):
 
         return model
 
-    rows = spark.range(25_000, numPartitions=1).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("text"))
+    rows = spark.range(25_000, numPartitions=1).selectExpr("string(nullif(id, 0)) AS text")
     embedded = ModelEmbedder("counting", 3, load, batch_size=5000).embed(rows)
     figures = embedded.selectExpr("count(embedding)", "max(embedding[1])", "max(embedding[2])").first()
     assert tuple(figures) == (24_999, 5000, 5)
@@ -107,7 +106,8 @@ def test_only_new_texts_are_embedded_and_each_once(spark):
         sent.add(len(texts))
         return [[len(text)] for text in texts]
 
-    known = literal_rows(spark, [("old", [-1.0]), ("old", [-1.0]), ("gone", [-2.0])], "text string, embedding array<float>")
+    stored = [("old", [-1.0]), ("old", [-1.0]), ("gone", [-2.0])]
+    known = literal_rows(spark, stored, "text string, embedding array<float>")
     chunks = texts_frame(spark, ["old", "newer", "newer", "Old"])
     embedded = embed_new_texts(chunks, known, ModelEmbedder("length", 1, lambda: model))
     assert rows_of(embedded, "id", "embedding", "reused") == [

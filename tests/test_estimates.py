@@ -34,7 +34,9 @@ def test_distinct_texts_are_estimated_closely_and_the_rest_is_exact(spark, table
 
 
 def test_quantiles_are_scores_of_the_right_rank(spark, tables_dir):
-    sql = f"SELECT config_id, list(context_relevancy) FROM {CURRENT_SCORES} WHERE context_relevancy IS NOT NULL GROUP BY 1"
+    sql = f"""
+        SELECT config_id, list(context_relevancy) FROM {CURRENT_SCORES}
+        WHERE context_relevancy IS NOT NULL GROUP BY 1"""
     scores = dict(row.values() for row in run_sql(sql, tables_dir).to_pylist())
     for config_id, n_scores, *quantiles in history.score_quantiles(spark, tables_dir).collect():
         values = np.array(scores.pop(config_id))
@@ -49,7 +51,7 @@ def test_quantiles_are_scores_of_the_right_rank(spark, tables_dir):
 def test_bootstrap_bounds_match_a_plain_bootstrap_and_repeat(spark, stratum_size):
     rng = np.random.default_rng(4)
     scores = {-1: rng.random(600) ** 3, 2: np.array([0.0] * 29 + [1.0]), 3: np.array([0.3]), 4: np.full(40, 0.1)}
-    rows = [(0, 1, config, n, value, None, at(0)) for config, values in scores.items() for n, value in enumerate(values)]
+    rows = [(0, 1, config, n, value, None, at(0)) for config in scores for n, value in enumerate(scores[config])]
     first, second = (
         rows_of(bootstrap_intervals(table(spark, "run_scores", order), stratum_size=stratum_size))
         for order in (rows, rows[::-1])

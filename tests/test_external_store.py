@@ -21,7 +21,8 @@ NO_WAIT = RetryPolicy(backoff_seconds=0)
 
 
 def objects(spark, rows):
-    return table(spark, "stored_chunks", [(n, "Index", key, 1, text, [1.0, n], at(when)) for n, key, text, when in rows])
+    stored = [(n, "Index", key, 1, text, [1.0, n], at(when)) for n, key, text, when in rows]
+    return table(spark, "stored_chunks", stored)
 
 
 def logging_client(log: str, n_failures: int):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,17 +19,32 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(params=["generated", "awkward", "empty"])
-def tables_dir(request) -> str:
-    return data_dir("sf0.001") if request.param == "generated" else request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir) -> dict[str, str]:
+    return {"generated": data_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The coming result of each selected case. On small tables a job mostly waits, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name: str, tables: str):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
-def test_job_matches_its_sql(spark, name, tables_dir):
-    assert_same_rows(JOBS[name](spark, tables_dir), run_sql(sql_of(name), tables_dir))
+def test_job_matches_its_sql(results, folders, name, tables):
+    assert_same_rows(results[name, tables].result(), run_sql(sql_of(name), folders[tables]))
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if not sql_of(name)])
-def test_job_without_sql_accepts_empty_tables(spark, name, empty_dir):
+def test_job_without_sql_accepts_empty_tables(results, name, tables):
     fixed_rows = {"probe_recall_curve": 7, "model_guided_search": 9}
-    assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert results[name, tables].result().num_rows == fixed_rows.get(name, 0)

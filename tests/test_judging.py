@@ -35,7 +35,8 @@ def test_worked_scores_of_the_lexical_judge(spark):
 
 def test_means_skip_failures_but_count_them(spark):
     rows = [(["a"], score, None) for score in (1.0, 0.5, float("nan"), None)]
-    scored = literal_rows(spark, rows, "retrieved_chunks array<string>, context_relevancy float, context_precision float")
+    schema = "retrieved_chunks array<string>, context_relevancy float, context_precision float"
+    scored = literal_rows(spark, rows, schema)
     assert rows_of(summarize_scores(scored)) == [(4, 0, 2, 0.75, None)]
 
 

@@ -138,7 +138,7 @@ def test_the_learned_judge_is_accurate_calibrated_and_reusable(spark, folder):
 def test_a_contexts_labels_never_reach_its_own_probabilities(spark, awkward_dir):
     retrieved = Tables(spark, awkward_dir).read("retrieved_contexts")
     examples = materialize(chunk_examples(retrieved, HashedEmbedder()), "examples")
-    sql = """SELECT context_id, generate_subscripts(retrieved_chunks, 1) AS n, human_labels[n] FROM retrieved_contexts"""
+    sql = "SELECT context_id, generate_subscripts(retrieved_chunks, 1) AS n, human_labels[n] FROM retrieved_contexts"
     expected = sorted(tuple(row.values()) for row in run_sql(sql, awkward_dir).to_pylist())
     assert rows_of(examples, "context_id", "hit_rank", "label") == expected
 
@@ -168,11 +168,16 @@ def test_reranking_raises_held_out_precision(spark, folder):
     before, after = np.mean(precisions, axis=0)
     assert after >= before + 0.05
     schema = "n_contexts bigint, precision_before double, precision_after double"
-    assert tuple(read_results(spark, f"{folder}/quality", schema).first()) == pytest.approx((len(precisions), before, after))
+    reported = read_results(spark, f"{folder}/quality", schema).first()
+    assert tuple(reported) == pytest.approx((len(precisions), before, after))
 
 
 def test_a_reranker_reorders_and_cuts_parallel_lists(spark):
-    rows = [("red fox", [None, "rain", "red", "red fox"], [0, 1, 2, 3]), ("red fox", [], []), (None, [None, "a"], [0, 1])]
+    rows = [
+        ("red fox", [None, "rain", "red", "red fox"], [0, 1, 2, 3]),
+        ("red fox", [], []),
+        (None, [None, "a"], [0, 1]),
+    ]
     retrieved = literal_rows(spark, rows, "question string, retrieved_chunks array<string>, chunk_ids array<int>")
     reranker = Reranker(UsefulnessModel(0.0, {"chunk_overlap": 1.0}), HashedEmbedder())
     assert rows_of(reranker.rerank(retrieved, 3, ["retrieved_chunks", "chunk_ids"])) == [

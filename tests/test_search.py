@@ -65,7 +65,8 @@ def brute_force(queries, objects, one_per_owner=False):
 
 def test_worked_case_with_ties_and_unusable_vectors(spark):
     vectors = {"a": [1, 0], "b": [2, 0], "c": [0, 1], "d": [-1, 0], "z": [0, 0], "n": [1, None], "i": [np.inf, 0]}
-    index = literal_rows(spark, [(k, k, v) for k, v in vectors.items()], "id string, text string, embedding array<float>")
+    objects = [(name, name, vector) for name, vector in vectors.items()]
+    index = literal_rows(spark, objects, "id string, text string, embedding array<float>")
     asked = [[1, 0], [0, 1], [0, 0], None, [1, 0, 0], [np.nan, 1], []]
     queries = literal_rows(spark, enumerate(asked), "question_id int, embedding array<float>")
     assert rows_of(retrieve_contexts(queries, index, 25), "question_id", "chunk_ids", "distances") == [
@@ -121,11 +122,12 @@ def test_approximate_search_returns_full_lists_of_mostly_right_hits(spark, fan_o
 
 
 STANDARD_REQUESTS = f"(SELECT * REPLACE (2 AS top_k) FROM {REQUESTS} WHERE len(embedding) = 64)"
-IN_COLLECTION = "q.collection_name = o.collection_name"
 APPROXIMATE_JOBS = {
     "ann_search": REQUEST_CANDIDATES,
     "ann_search_all_collections": candidates(STANDARD_REQUESTS, OBJECTS, "request_id, top_k", "object_id"),
-    "search_compressed_vectors": candidates(STANDARD_REQUESTS, OBJECTS, "request_id, top_k", "object_id", IN_COLLECTION),
+    "search_compressed_vectors": candidates(
+        STANDARD_REQUESTS, OBJECTS, "request_id, top_k", "object_id", "q.collection_name = o.collection_name"
+    ),
 }
 
 

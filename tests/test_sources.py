@@ -1,4 +1,4 @@
-"""Readers and writers: round trips, atomic replacement and clear failures."""
+"""Readers and writers: exact values, atomic replacement and clear failures."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -89,7 +89,8 @@ def test_questions_survive_the_round_trip(spark, folder):
 
 def test_a_hand_written_question_file_is_read_by_column_name(spark, tmp_path):
     path = tmp_path / "questions.csv"
-    path.write_bytes('question;note;id\r\n"Who sang ""Moss; Lamp""?";x;1\r\nWhy, Zoë?;y;1\r\nWhy, Zoë?;y;1'.encode("utf-8-sig"))
+    content = 'question;note;id\r\n"Who sang ""Moss; Lamp""?";x;1\r\nWhy, Zoë?;y;1\r\nWhy, Zoë?;y;1'
+    path.write_bytes(content.encode("utf-8-sig"))
     questions = read_questions(spark, str(path))
     assert rows_of(questions, "question") == [('Who sang "Moss; Lamp"?',), ("Why, Zoë?",), ("Why, Zoë?",)]
     assert questions.select("question_id").distinct().count() == 3
@@ -99,6 +100,7 @@ def test_a_hand_written_question_file_is_read_by_column_name(spark, tmp_path):
 
 
 def test_bad_uploads_are_quarantined_with_a_reason(spark, folder):
+    # Made-up files that are broken on purpose.
     uploads = [None, "a;b\n1;2", 'id;question\nx;why\n1\n2;fine', 'id;question\n3;"never closed']
     files = table(spark, "question_files", [(number, "d", text) for number, text in enumerate(uploads)])
     accepted, refused = keep_with_quarantine(parse_question_files(files), folder, "reason")

@@ -1,6 +1,7 @@
 """Parameter searches do no more judging than they need, and agree with separate runs."""
 
 from collections import Counter
+from operator import ne
 
 import numpy as np
 import pytest
@@ -41,7 +42,7 @@ def questions_judged(trials) -> Counter:
 def test_greedy_search_judges_only_the_neighbourhood_of_its_path(trials, grid, folder):
     configs = {row.config_id: parameters(row) for row in grid.where("config_id <= 7").collect()}
     path = [configs[row.config_id] for row in search_greedily(trials, grid, folder).collect()]
-    needed = {config for config in configs.values() for step in path if sum(map(str.__ne__, map(str, config), map(str, step))) <= 1}
+    needed = {config for config in configs.values() for step in path if sum(map(ne, config, step)) <= 1}
     assert questions_judged(trials) == dict.fromkeys(needed, 60)
 
 
