@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import or_zero
 from passagelab.operators.parameters import PARAMETERS
-from passagelab.sources.literals import literal_rows
+from passagelab.sources.literals import collect_settings, literal_rows
 from passagelab.sources.scratch import materialize
 
 _INTERCEPT = "intercept"
@@ -48,7 +48,7 @@ def _terms() -> Column:
 
 
 def _solve(equations: DataFrame, penalty: float) -> dict[str, float]:
-    entries = equations.collect()
+    entries = collect_settings(equations)
     position = {term: number for number, term in enumerate(sorted({entry.term for entry in entries}))}
     gram = np.diag([0.0 if term == _INTERCEPT else penalty for term in position])
     moments = np.zeros(len(position))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from passagelab.functions.matrices import run_starts, to_matrix, to_vectors
-from passagelab.functions.scalars import let, or_zero
+from passagelab.functions.scalars import let, or_empty, or_zero
 from passagelab.functions.text import text_digest, tokens
 from passagelab.functions.token_batches import TokenBatch, tokenize_batch
 from passagelab.functions.vectors import DEFAULT_DIMENSION, is_finite_vector, weighted_vector_sum
@@ -113,10 +113,12 @@ def _count_entries(batch: TokenBatch, entries: pa.Table) -> tuple[pa.Table, np.n
 
     The counts come in dictionary order, so sums depend neither on word order nor on the batch.
     """
-    found = pc.index_in(batch.words, entries["word"].combine_chunks()).fill_null(-1).to_numpy()[batch.word_of]
-    text_of, found = batch.text_of[found >= 0], found[found >= 0]
-    is_used = np.bincount(found, minlength=entries.num_rows) > 0
-    pairs, counts = np.unique((text_of << 32) | (np.cumsum(is_used) - 1)[found], return_counts=True)
+    in_batch = pc.index_in(entries["word"], batch.words).fill_null(-1).to_numpy()
+    is_used = in_batch >= 0
+    entry_of_word = np.full(len(batch.words), -1)
+    entry_of_word[in_batch[is_used]] = np.arange(is_used.sum())
+    entry_of = entry_of_word[batch.word_of]
+    pairs, counts = np.unique(((batch.text_of << 32) | entry_of)[entry_of >= 0], return_counts=True)
     return entries.filter(is_used), pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
@@ -167,9 +169,11 @@ class CentroidEmbedder(DictionaryEmbedder):
 
 def fit_rarity_weights(chunks: DataFrame) -> DataFrame:
     """``word`` and its smoothed inverse document frequency as ``weight``, with each chunk a document."""
-    n_chunks = chunks.agg(F.count("*")).scalar()
-    holders = chunks.select(F.explode(F.array_distinct(tokens("text"))).alias("word")).groupBy("word").count()
-    return holders.select("word", F.log((n_chunks + 1) / (F.col("count") + 1)).alias("weight"))
+    # Every chunk also holds the empty word, so the same pass counts the chunks.
+    held = F.array_append(F.array_distinct(or_empty(tokens("text"))), "")
+    holders = materialize(chunks.select(F.explode(held).alias("word")).groupBy("word").count(), "word-holders")
+    n_chunks = holders.where("word = ''").select("count").scalar()
+    return holders.where("word <> ''").select("word", F.log((n_chunks + 1) / (F.col("count") + 1)).alias("weight"))
 
 
 class WeightedHashedEmbedder(DictionaryEmbedder):

@@ -126,8 +126,8 @@ def embed_new_texts(chunks: DataFrame, known: DataFrame, embedder: Embedder) ->
     wanted = materialize(keyed.select("_digest", "text").dropDuplicates(["_digest"]), "wanted-texts")
     found = materialize(
         known.select(text_digest("text").alias("_digest"), "embedding")
-        .join(wanted.select("_digest"), "_digest", "left_semi")
-        .dropDuplicates(["_digest"]),
+        .dropDuplicates(["_digest"])
+        .join(wanted.select("_digest"), "_digest", "left_semi"),
         "reused-vectors",
     )
     fresh = embedder.embed(wanted.join(found, "_digest", "left_anti")).select("_digest", "embedding")

@@ -13,6 +13,8 @@ from passagelab.functions.scalars import COMPARED_DECIMALS
 from passagelab.operators.blocks import GROUP
 
 _QUERIES_PER_PRODUCT = 128
+# With more queries than this, looking for copies among the objects costs next to nothing.
+_QUERIES_WORTH_THINNING = 256
 _DISTANCE_UNITS = 10**COMPARED_DECIMALS
 
 
@@ -66,16 +68,29 @@ def _hits(
     for group, object_span in objects.groups.items():
         if group not in queries.groups:
             continue
-        candidates, owners = objects.unit_vectors(object_span), all_owners[object_span]
-        coarse, owner_starts = candidates.astype(np.float32), run_starts(owners)
         query_span = queries.groups[group]
+        object_rows, candidates = np.arange(object_span.start, object_span.stop), objects.unit_vectors(object_span)
+        if query_span.stop - query_span.start > _QUERIES_WORTH_THINNING:
+            kept = _first_copies(candidates, all_owners[object_span], wanted[query_span].max())
+            object_rows, candidates = object_rows[kept], candidates[kept]
+        owners = all_owners[object_rows]
+        coarse, owner_starts = candidates.astype(np.float32), run_starts(owners)
         for start in range(query_span.start, query_span.stop, _QUERIES_PER_PRODUCT):
             span = slice(start, min(start + _QUERIES_PER_PRODUCT, query_span.stop))
             vectors, k = queries.unit_vectors(span), min(int(wanted[span].max()), len(owner_starts))
             shortlist = _shortlist(vectors.astype(np.float32), coarse, owner_starts, k)
             distances, picks = _nearest(vectors, candidates[shortlist], run_starts(owners[shortlist]), k)
             row, rank = np.nonzero(np.arange(k) < wanted[span, None])
-            yield start + row, object_span.start + shortlist[picks[row, rank]], distances[row, rank]
+            yield start + row, object_rows[shortlist[picks[row, rank]]], distances[row, rank]
+
+
+def _first_copies(candidates: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+    """The positions left when each vector keeps its first ``k`` owners. Later copies lose every tie."""
+    as_bytes = pa.Array.from_buffers(pa.binary(candidates[0].nbytes), len(candidates), [None, pa.py_buffer(candidates)])
+    vectors = as_bytes.dictionary_encode().indices.to_numpy().astype(np.int64)
+    _, firsts = np.unique((vectors << 32) | owners, return_index=True)
+    copy_numbers = np.arange(len(firsts)) - np.searchsorted(vectors[firsts], vectors[firsts])
+    return np.sort(firsts[copy_numbers < k])
 
 
 def _shortlist(queries: np.ndarray, candidates: np.ndarray, owner_starts: np.ndarray, k: int) -> np.ndarray:

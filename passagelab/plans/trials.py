@@ -13,8 +13,9 @@ from passagelab.functions.metrics import METRICS
 from passagelab.operators.chunking import Chunking, in_passes, repeat_per_chunking, split_documents_each_way
 from passagelab.operators.embedding import Embedder, embed_each_way
 from passagelab.operators.judging import Judge, LexicalJudge, metric_means
-from passagelab.operators.parameters import PARAMETERS
+from passagelab.operators.parameters import PARAMETERS, Parameters
 from passagelab.operators.search import SearchColumns, retrieve_contexts
+from passagelab.sources.literals import collect_settings, literal_rows
 from passagelab.sources.scratch import materialize
 
 # The parameters that decide what an index holds.
@@ -50,15 +51,15 @@ class Trials:
 
         New indexes are searched at least to ``depth``, in case a later call wants a larger ``top_k``.
         """
-        settings = configs.select(*PARAMETERS).distinct()
-        deepest = configs.groupBy(*INDEX_PARAMETERS).agg(F.max("top_k"))
-        wanted = {(Chunking(size, overlap), model): k for size, overlap, model, k in deepest.collect()}
+        spark, distinct = configs.sparkSession, configs.select(*PARAMETERS).distinct()
+        settings = sorted(Parameters(*row) for row in collect_settings(distinct))
+        wanted = {(each.chunking, each.embed_model): each.top_k for each in settings}
         missing = {index: k for index, k in wanted.items() if k > self._depths.get(index, 0)}
         if missing:
             self._search(sorted(missing), max(depth, *missing.values()))
         # Judging costs far more per byte than Spark assumes when it sizes tasks.
-        n_cores = configs.sparkSession.sparkContext.defaultParallelism
-        contexts = self._retrieved.repartition(n_cores).join(settings, INDEX_PARAMETERS)
+        retrieved = self._retrieved.repartition(spark.sparkContext.defaultParallelism)
+        contexts = retrieved.join(F.broadcast(literal_rows(spark, settings, distinct.schema)), INDEX_PARAMETERS)
         return contexts.withColumn("retrieved_chunks", F.slice("retrieved_chunks", 1, F.col("top_k")))
 
     def score(self, configs: DataFrame, depth: int = 1) -> DataFrame:

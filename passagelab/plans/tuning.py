@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import METRICS
 from passagelab.functions.scalars import finite, or_zero, rounded
-from passagelab.operators.ordering import with_position
+from passagelab.operators.columns import first_rows
 from passagelab.operators.parameters import PARAMETERS, Parameters, best_first, is_valid_config, with_places
 from passagelab.plans.indexing import build_collection, embedded_chunks
 from passagelab.plans.trials import Trials
 from passagelab.reports.corpus import profile_chunkings
 from passagelab.sources.collections import Collection
-from passagelab.sources.literals import literal_rows
+from passagelab.sources.literals import collect_settings, literal_rows
 from passagelab.sources.results import write_results
 from passagelab.sources.scratch import materialize
 
@@ -34,12 +34,13 @@ def search_grid(trials: Trials, grid: DataFrame, results_path: str) -> DataFrame
 
 
 def publish_winner(trials: Trials, grid: DataFrame, collection: Collection, ranking_path: str) -> DataFrame:
-    """Rank the valid configs and rebuild the collection with the best one.
+    """Rank the configs, invalid ones last, and rebuild the collection with the best one.
 
     Returns the collection with the winner's ``config_id``. If no config has a score, the collection stays
     as it is and no rows are returned.
     """
-    ranking = write_results(with_places(trials.score(_valid(trials, grid))), ranking_path)
+    scores = trials.score(_valid(trials, grid)).select("config_id", *METRICS)
+    ranking = write_results(with_places(grid.join(scores, "config_id", "left")), ranking_path)
     winner = ranking.where((F.col("place") == 1) & F.isnotnull("context_relevancy")).first()
     if winner is None:
         return embedded_chunks(trials.documents.limit(0)).withColumn("config_id", F.lit(None).cast("bigint"))
@@ -66,7 +67,7 @@ def search_greedily(trials: Trials, grid: DataFrame, results_path: str, start: P
         is_evaluated |= n_differences <= 1
 
         around = evaluated.withColumns({"n": n_differences, "score": rounded("context_relevancy")}).where("n <= 1")
-        nearby = around.orderBy(*best_first()).collect()
+        nearby = collect_settings(around.orderBy(*best_first()))
         here = next(config for config in nearby if config.config_id == current.config_id)
         neighbours = [config for config in nearby if config.n == 1]
         current = next((n for n in neighbours if None not in (n.score, here.score) and n.score > here.score), None)
@@ -84,9 +85,15 @@ def search_by_halving(trials: Trials, grid: DataFrame, first_questions: int = 25
     most once, and on none after it has been dropped.
     """
     alive = _valid(trials, grid).withColumns({"total": F.lit(0.0), "n_scored": F.lit(0)})
-    positions = with_position(trials.questions.select("question_id"), ["question_id"], "position")
-    contexts = trials.contexts(alive).join(materialize(positions, "question-order"), "question_id")
-    n_configs, n_available = alive.count(), trials.questions.count()
+    n_configs = alive.count()
+    # The field is down to one after this many doublings, so later questions are never reached.
+    n_reachable = first_questions << (n_configs - 1).bit_length()
+    position = F.row_number().over(Window.orderBy("question_id"))
+    reachable = first_rows(trials.questions, "question_id", n_reachable).withColumn("position", position)
+    questions = materialize(reachable, "questions")
+    n_available = questions.count()
+    retrieved = Trials(trials.documents, questions, trials.embedders).contexts(alive)
+    contexts = retrieved.join(questions.drop("question"), "question_id")
 
     heats: list[DataFrame] = []
     n_judged, is_last = 0, False

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagelab.operators.columns import as_documents, project, with_row_ids
 from passagelab.operators.responses import parse_responses, response_passages
 from passagelab.operators.steps import DerivedColumn, apply_step
-from passagelab.sources.datasets import export_datasets, read_all_datasets
+from passagelab.sources.datasets import export_datasets, read_datasets
 from passagelab.sources.parquet import read_documents
 from passagelab.sources.questions import parse_question_files, read_questions, write_questions
 from passagelab.sources.scratch import output_folder, scratch_folder
@@ -53,11 +55,13 @@ def append_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_step(Tables(spark, data_dir).read("corpus", spread=True), step, id_column="doc_id")
 
 
-def load_dataset_rows(spark: SparkSession, data_dir: str, limit: int | None = 100) -> DataFrame:
-    """Export the corpus by dataset and load the first ``limit`` documents of each, for a trial run."""
+def load_dataset_rows(
+    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None, limit: int | None = 100
+) -> DataFrame:
+    """Export the corpus by dataset and load the first documents of each, or of the named ones, for a trial run."""
     root = f"{scratch_folder(spark, 'exports')}/datasets"
     export_datasets(Tables(spark, data_dir).read("corpus"), root)
-    rows = read_all_datasets(spark, root, "doc_id bigint, text string", limit)
+    rows = read_datasets(spark, root, "doc_id bigint, text string", names, limit)
     return as_documents(rows, carry=["dataset"]).select("id", "dataset", "text")
 
 

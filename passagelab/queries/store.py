@@ -14,9 +14,10 @@ from passagelab.operators.external_store import look_up_passages
 from passagelab.operators.stored import distinct_requests, with_object_faults
 from passagelab.plans.migration import export_objects
 from passagelab.reports.store import audit_recall, catalog, coverage, daily_health, reconcile, rewrite_drift
+from passagelab.sources.files import to_uri
 from passagelab.sources.scratch import output_folder
 from passagelab.sources.tables import Tables
-from passagelab.sources.versioned import keep_with_quarantine
+from passagelab.sources.versioned import keep, keep_with_quarantine
 
 
 def validate_stored_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,13 +32,16 @@ def validate_stored_vectors(spark: SparkSession, data_dir: str, output_dir: str
 def export_to_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert all sound objects into a store, here a folder that stands in for one, and show what it holds."""
     folder = output_folder(spark, output_dir)
-    open_client = partial(FolderStoreClient, f"{folder}/store")
+    open_client = partial(FolderStoreClient, to_uri(spark, f"{folder}/store"))
     export_objects(Tables(spark, data_dir).read("stored_chunks"), open_client, f"{folder}/quarantine")
     return read_folder_store(spark, f"{folder}/store").drop("written_at")
 
 
-def store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every request's passages through a store client with retries, here replaying the response log."""
+def store_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fetch every request's passages through a store client with retries, here replaying the response log.
+
+    The requests that failed are also written with their last error.
+    """
     tables, retries = Tables(spark, data_dir), RetryPolicy(max_calls=3, backoff_seconds=0)
     requests = distinct_requests(tables.read("search_requests"))
     replayed = with_recordings(
@@ -48,6 +52,8 @@ def store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         max_calls=retries.max_calls,
     )
     answered = look_up_passages(replayed, RecordedSearchClient, retries, pass_along=["recorded"])
+    failures = answered.where("NOT succeeded").select("request_id", "collection_name", "n_calls", "error_text")
+    keep(failures, f"{output_folder(spark, output_dir)}/failed-requests")
     return answered.select("request_id", "n_calls", "succeeded", "retrieved_chunks")
 
 

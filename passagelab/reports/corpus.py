@@ -15,6 +15,7 @@ from passagelab.functions.vectors import dot
 from passagelab.operators.chunking import Chunking, in_passes, is_valid_chunking, split_documents_each_way
 from passagelab.operators.dictionaries import with_occurrence_weights
 from passagelab.operators.grouping import aggregate_to_rows
+from passagelab.sources.literals import collect_settings
 from passagelab.sources.scratch import materialize
 
 # 2**14 registers give a standard error below 1%.
@@ -25,7 +26,7 @@ def profile_chunkings(documents: DataFrame, grid: DataFrame) -> DataFrame:
     """The number and length of the chunks under each distinct valid size and overlap of the grid."""
     key = ["chunk_size", "chunk_overlap"]
     pairs = grid.where(is_valid_chunking()).select(*key).distinct()
-    chunkings = sorted(Chunking(*pair) for pair in pairs.collect())
+    chunkings = sorted(Chunking(*pair) for pair in collect_settings(pairs))
     scans = [split_documents_each_way(documents, some) for some in in_passes(chunkings)]
     chunks = reduce(DataFrame.unionByName, scans, split_documents_each_way(documents.limit(0), [Chunking()]))
     totals = chunks.groupBy(*key).agg(

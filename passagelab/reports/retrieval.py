@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import average_precision, relevancy, useful_flags
 from passagelab.functions.scalars import COMPARED_DECIMALS, array_total, or_zero, ratio_or_zero
+from passagelab.functions.text import text_digest
 from passagelab.functions.vectors import cosine_distance
 from passagelab.learning.cells import Cells
 from passagelab.operators.chunking import document_of
@@ -67,10 +68,10 @@ def find_known_passages(
 
     A source is a document that contains the whole passage, which gives a truth that needs no judge.
     """
-    questions = embedder.embed(passages.select(F.col("text").alias("passage")).distinct(), "passage")
-    hits = nearest_neighbours(questions, index, top_k, SearchColumns(query_key=["passage"]))
+    questions = passages.select(text_digest("text").alias("question_id"), F.col("text").alias("passage")).distinct()
+    hits = nearest_neighbours(embedder.embed(questions, "passage"), index, top_k)
     first_ranks = (
-        materialize(hits.withColumn("id", document_of("id")), "hits")
+        materialize(hits.withColumn("id", document_of("id")).join(questions, "question_id"), "hits")
         .join(documents, "id")
         .where(F.contains("text", "passage"))
         .groupBy(F.col("passage").alias("text"))

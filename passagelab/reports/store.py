@@ -16,6 +16,11 @@ from passagelab.operators.stored import distinct_requests, fold_collection_names
 from passagelab.sources.scratch import materialize
 
 
+def has_collection(objects: DataFrame, name: str) -> bool:
+    """Whether the store holds any object under that name, in any case. Stops at the first one found."""
+    return not objects.where(F.lower("collection_name") == name.lower()).isEmpty()
+
+
 def catalog(objects: DataFrame, log: DataFrame) -> DataFrame:
     """Every collection that is stored or requested, with its size, usual vector length and demand."""
     stored = fold_collection_names(objects).groupBy("collection_name")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import folder_key, name_of_folder_key
-from passagelab.operators.columns import first_rows, project
+from passagelab.operators.columns import project
 from passagelab.operators.grouping import first_n_per_key
 from passagelab.sources.files import exists
 
@@ -42,15 +45,20 @@ def dataset_path(spark: SparkSession, root: str, name: str) -> str:
     return folder
 
 
-def read_dataset(spark: SparkSession, root: str, name: str, schema: str, limit: int | None = None) -> DataFrame:
-    """The declared columns of one dataset. A ``limit`` keeps the rows that are lowest in the first of them."""
-    files = spark.read.parquet(dataset_path(spark, root, name))
-    rows = project(files, schema)
-    return rows if limit is None else first_rows(rows, rows.columns[0], limit)
+def read_datasets(
+    spark: SparkSession, root: str, schema: str, names: Sequence[str] | None = None, limit: int | None = None
+) -> DataFrame:
+    """The declared columns, and the name in ``dataset``, of some datasets or else of all exported ones.
+
+    An unknown name or a missing column is an error. A ``limit`` keeps those rows of each dataset that are
+    lowest in the first declared column.
+    """
 
+    def read(path: str, name: Column) -> DataFrame:
+        return project(spark.read.parquet(path).withColumn("dataset", name), f"{schema}, dataset string")
 
-def read_all_datasets(spark: SparkSession, root: str, schema: str, limit: int | None = None) -> DataFrame:
-    """Every exported dataset in one scan, with its name in ``dataset``. The ``limit`` applies to each."""
-    files = spark.read.parquet(root).withColumn("dataset", name_of_folder_key(_KEY))
-    rows = project(files, f"{schema}, dataset string")
+    if names is None:
+        rows = read(root, name_of_folder_key(_KEY))
+    else:
+        rows = reduce(DataFrame.unionByName, (read(dataset_path(spark, root, name), F.lit(name)) for name in names))
     return rows if limit is None else first_n_per_key(rows, ["dataset"], [rows.columns[0]], limit)

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, for code that does not know Spark's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files under a path or glob pattern, and their bytes."""
     file_system, location = _locate(spark, path)

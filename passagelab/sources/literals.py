@@ -1,4 +1,4 @@
-"""A handful of rows that a job computed locally, such as the trials of a search."""
+"""The few rows that steer a job, such as the parameter sets of a search, to and from a DataFrame."""
 
 from __future__ import annotations
 
@@ -6,10 +6,20 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_SETTINGS = 100_000
+
+
+def collect_settings(settings: DataFrame) -> list[Row]:
+    """All rows of a table of settings. Far more than any search could run is an error, not a crash."""
+    rows = settings.limit(MAX_SETTINGS + 1).collect()
+    if len(rows) > MAX_SETTINGS:
+        raise ValueError(f"There are more than {MAX_SETTINGS} values of {settings.columns}; split the grid")
+    return rows
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """The rows as a local relation, whose size the optimizer knows and which needs no Python to read."""

@@ -21,24 +21,31 @@ from passagelab.sources.versioned import VersionedTable
 def index_changes(
     changes: DataFrame, collection: Collection, chunking: Chunking = Chunking(), embedder: Embedder = HashedEmbedder()
 ) -> DataStreamWriter:
-    """Merge each batch of changes into the collection; every chunk names the ``change_id`` it came from.
+    """Merge each batch of changes into the collection.
+
+    In a collection that the stream starts, every chunk names the ``change_id`` it came from. One that is
+    there already keeps its own columns and chunking.
 
     A narrow table beside the collection remembers the last change applied to each document, deletions
     included, so an older change that arrives late is ignored. It is updated after the collection: a batch
     that is replayed in between replaces the same chunks again, and one replayed later finds nothing new.
     """
+    carry = ["change_id"]
+    if collection.exists():
+        carry = [column for column in carry if column in collection.read(embedder).columns]
+        chunking = Chunking(**collection.properties["chunking"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         applied = VersionedTable(batch.sparkSession, f"{collection.table.path}/applied-changes")
         newest = deciding_changes(batch)
         if applied.exists():
-            touched = applied.read().join(batch.select("doc_id"), "doc_id", "left_semi")
+            touched = applied.read().join(newest.select("doc_id"), "doc_id", "left_semi")
             stamps = touched.select("doc_id", F.struct(*CHANGE_ORDER).alias("stamp"))
             is_newer = F.isnull("stamp") | (F.struct(*CHANGE_ORDER) > F.col("stamp"))
             newest = newest.join(stamps, "doc_id", "left").where(is_newer).drop("stamp")
         with scratch_scope():
             newest = materialize(newest, "changes")
-            documents = as_documents(newest, carry=["change_id"])
+            documents = as_documents(newest, carry=carry)
             chunks = embedded_chunks(documents, chunking, embedder)
             collection.replace_documents(documents, chunks, embedder, {"chunking": asdict(chunking)})
             applied.upsert(newest.drop("text"), newest.select("doc_id"))

@@ -10,20 +10,24 @@ from passagelab.operators.responses import parse_responses
 from passagelab.operators.stored import distinct_requests, stored_contexts
 from passagelab.sources.scratch import materialize
 from passagelab.sources.versioned import Properties, VersionedTable
-from passagelab.streaming.runner import once_per_batch
+from passagelab.streaming.runner import once_per_batch, thin_copies
 
 
 def answer_requests(requests: DataFrame, objects: DataFrame, answers: VersionedTable) -> DataStreamWriter:
     """Append each request's ``object_ids`` and ``retrieved_chunks`` to ``answers``, exactly once.
 
-    The stream's state holds the ids seen so far and nothing else.
+    The table itself tells which requests are answered, so the stream keeps no state however late a copy comes.
     """
 
     def answer_batch(batch: DataFrame, properties: Properties) -> None:
-        contexts = stored_contexts(materialize(batch, "requests"), objects).withColumnRenamed("chunk_ids", "object_ids")
+        new = distinct_requests(batch)
+        if answers.exists():
+            answered = answers.read().join(new.select("request_id"), "request_id", "left_semi")
+            new = new.join(answered, "request_id", "left_anti")
+        contexts = stored_contexts(materialize(new, "requests"), objects).withColumnRenamed("chunk_ids", "object_ids")
         answers.append(contexts.select("request_id", "object_ids", "retrieved_chunks"), properties)
 
-    return distinct_requests(requests).writeStream.foreachBatch(once_per_batch(answers, answer_batch))
+    return requests.writeStream.foreachBatch(once_per_batch(answers, answer_batch))
 
 
 def match_responses(
@@ -40,7 +44,8 @@ def match_responses(
     """
 
     def distinct(rows: DataFrame, key: str, time: str) -> DataFrame:
-        return (rows.withWatermark(time, max_lateness) if max_lateness else rows).dropDuplicates([key, time])
+        thinned = thin_copies(rows, key)
+        return (thinned.withWatermark(time, max_lateness) if max_lateness else thinned).dropDuplicates([key, time])
 
     def slot(time: str) -> Column:
         return F.floor(F.unix_seconds(time) / max_latency_seconds)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,6 +29,20 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a row that is delivered a great many times would
+    otherwise flood one task.
+    """
+
+    def thin_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(thin_partition, rows.schema)
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the last run with this checkpoint folder, then stop.
 

@@ -12,6 +12,7 @@ from passagelab.operators.calls import RetryPolicy
 from passagelab.operators.external_store import look_up_passages, upsert_objects
 from passagelab.operators.responses import BadResponseError, parse_responses, passages_of
 from passagelab.plans.migration import export_objects
+from passagelab.reports.store import has_collection
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.versioned import VersionedTable
 from tests.awkward_tables import BAD_BODIES, GOOD_BODIES
@@ -50,6 +51,11 @@ def logging_client(log: str, n_failures: int):
     return Client
 
 
+def test_a_collection_is_found_in_any_case_but_not_trimmed(spark):
+    stored = objects(spark, [(1, "key", "text", 0)])
+    assert [has_collection(stored, name) for name in ("INDEX", "index ", "other")] == [True, False, False]
+
+
 def test_retries_back_off_and_stop(monkeypatch):
     waits, answers = [], iter([0, 0, 4])
     monkeypatch.setattr(calls.time, "sleep", waits.append)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from passagelab.operators.columns import SchemaError
 from passagelab.operators.embedding import HashedEmbedder
 from passagelab.sources.collections import Collection, EmbedderMismatchError, UnknownCollectionError
-from passagelab.sources.datasets import UnknownDatasetError, export_datasets, read_dataset
+from passagelab.sources.datasets import UnknownDatasetError, export_datasets, read_datasets
 from passagelab.sources.files import exists
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.parquet import read_documents
@@ -116,19 +116,20 @@ def test_bad_uploads_are_quarantined_with_a_reason(spark, folder):
 def test_datasets_are_found_by_their_exact_name(spark, tmp_path):
     root = str(tmp_path / "datasets")
     export_datasets(table(spark, "corpus", [(n, name, name) for name in DATASETS for n in (10, 9, 11)]), root)
-    for name in DATASETS:
-        assert rows_of(read_dataset(spark, root, name, "doc_id bigint, text string", 2)) == [(9, name), (10, name)]
+    limited = read_datasets(spark, root, "doc_id bigint, text string", DATASETS[1:], limit=2)
+    assert rows_of(limited) == sorted((n, name, name) for name in DATASETS[1:] for n in (9, 10))
+    assert read_datasets(spark, root, "doc_id bigint").count() == 3 * len(DATASETS)
     with pytest.raises(UnknownDatasetError):
-        read_dataset(spark, root, "MAIN", "text string")
+        read_datasets(spark, root, "text string", ["MAIN"])
     with pytest.raises(SchemaError):
-        read_dataset(spark, root, "main", "title string")
+        read_datasets(spark, root, "title string", ["main"])
 
 
 def test_a_mirrored_dataset_is_read_from_all_its_shards(spark, tmp_path):
     for number, shard in enumerate(["train/0000", "train/0001", "test/0000"]):
         write_table([(number, "wiki", "same")], "corpus", tmp_path / "org" / "wiki" / f"{shard}.parquet")
     (tmp_path / "org" / "wiki" / "README.md").write_text("not data")
-    assert rows_of(read_dataset(spark, str(tmp_path), "org/wiki", "doc_id int")) == [(0,), (1,), (2,)]
+    assert rows_of(read_datasets(spark, str(tmp_path), "doc_id int", ["org/wiki"]), "doc_id") == [(0,), (1,), (2,)]
     keyless = read_documents(spark, str(tmp_path / "org" / "wiki" / "train"), id_column=None)
     assert keyless.select("id").distinct().count() == 2
 

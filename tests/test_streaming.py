@@ -5,10 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from passagelab.operators.chunking import Chunking
+from passagelab.plans.indexing import build_collection
 from passagelab.queries import streams, streams_sql
+from passagelab.sources.collections import Collection
+from passagelab.sources.literals import literal_rows
 from passagelab.sources.tables import SCHEMAS
 from passagelab.sources.versioned import VersionedTable
 from passagelab.streaming.dashboards import track_daily_quality
+from passagelab.streaming.indexing import index_changes
 from passagelab.streaming.retrieval import match_responses
 from passagelab.streaming.runner import catch_up, read_stream
 from tests.awkward_tables import GOOD_BODIES, awkward_tables, write_table
@@ -44,6 +49,18 @@ def test_restarts_and_a_replayed_batch_do_not_change_the_result(spark, tmp_path,
             forget_last_commit(output)
 
 
+def test_a_stream_can_take_over_a_collection_that_was_built_in_batch(spark, tmp_path):
+    collection = Collection(spark, str(tmp_path))
+    documents = literal_rows(spark, [("1", "red fox den"), ("2", "rain")], "id string, text string")
+    build_collection(documents, collection, Chunking(8, 0))
+    changes = [(1, 1, False, "moss", at(0), at(0)), (2, 3, False, "stone lamp", at(0), at(0))]
+    write_table(changes, "corpus_changes", tmp_path / "changes" / "0.parquet")
+    stream = read_stream(spark, str(tmp_path / "changes"), SCHEMAS["corpus_changes"])
+    catch_up(index_changes(stream, collection), str(tmp_path / "checkpoint"))
+    stored = dict(rows_of(collection.read(), "id", "text"))
+    assert stored == {"1_0": "moss", "2_0": "rain", "3_0": "stone", "3_1": "lamp"}
+
+
 def test_the_dashboard_is_updated_after_each_batch(spark, tmp_path):
     for number in range(2):
         row = (number, 1, "red fox", ["Red fox."] * number, None, at(0))
