@@ -27,10 +27,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def usable_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Which of some non-empty vectors are finite and not all zero. A null element counts as NaN."""
-    lengths = pc.list_value_length(vectors).to_numpy()
+    """Which vectors have elements that are all finite and not all zero. A null element counts as NaN."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     magnitudes = np.abs(pc.list_flatten(vectors).to_numpy(zero_copy_only=False))
-    largest = np.maximum.reduceat(magnitudes, np.cumsum(lengths) - lengths)
+    largest = np.zeros(len(lengths))
+    largest[lengths > 0] = np.maximum.reduceat(magnitudes, (np.cumsum(lengths) - lengths)[lengths > 0])
     return np.isfinite(largest) & (largest > 0)
 
 

@@ -19,21 +19,24 @@ REFUSAL = "Insufficient Information"
 
 def shared_token_counts(question: Column | str, chunk: Column | str) -> Column:
     """For each sentence of the chunk, the number of distinct tokens it shares with the question."""
-    return let(
-        or_empty(tokens(question)),
-        lambda asked: F.transform(sentence_tokens(chunk), lambda said: F.size(F.array_intersect(said, asked))),
-    )
+    return let(or_empty(tokens(question)), lambda asked: _shared_counts(asked, chunk))
 
 
-def lexical_verdict(question: Column | str, chunk: Column | str, min_shared: int) -> Column:
-    """The verdict on a chunk when ``min_shared`` common tokens make a sentence relevant."""
-    return let(
-        shared_token_counts(question, chunk),
-        lambda counts: F.struct(
-            F.size(counts).alias("n_sentences"),
-            F.size(F.filter(counts, lambda count: count >= min_shared)).alias("n_relevant"),
-        ),
-    )
+def lexical_verdicts(question: Column | str, chunks: Column | str, min_shared: int) -> Column:
+    """The verdict on each chunk of a list when ``min_shared`` common tokens make a sentence relevant."""
+
+    def verdict(counts: Column) -> Column:
+        n_relevant = F.size(F.filter(counts, lambda count: count >= min_shared))
+        return F.struct(F.size(counts).alias("n_sentences"), n_relevant.alias("n_relevant"))
+
+    def counts_per_chunk(asked: Column) -> Column:
+        return F.transform(or_empty(chunks), lambda chunk: _shared_counts(asked, chunk))
+
+    return F.transform(let(or_empty(tokens(question)), counts_per_chunk), verdict)
+
+
+def _shared_counts(asked: Column, chunk: Column | str) -> Column:
+    return F.transform(sentence_tokens(chunk), lambda said: F.size(F.array_intersect(said, asked)))
 
 
 def relevancy(verdicts: Column) -> Column:

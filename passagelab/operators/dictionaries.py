@@ -28,6 +28,8 @@ from passagelab.sources.scratch import materialize
 # The most frequent word weighs this much less than the rarest one.
 OCCURRENCE_DISCOUNT = 0.75
 
+_WORDS_PER_STACK = 2048
+
 
 class DictionaryEmbedder(Embedder):
     """Combines the entries of a table with one row per ``word``. Unknown tokens are skipped."""
@@ -151,11 +153,16 @@ class CentroidEmbedder(DictionaryEmbedder):
     ) -> np.ndarray:
         vectors = np.zeros(shape, np.float32)
         if entries.num_rows:
-            weights = counts * entries["weight"].to_numpy()[entry_of]
+            word_vectors, weights = to_matrix(entries["vector"]), counts * entries["weight"].to_numpy()[entry_of]
             starts = run_starts(text_of)
-            elements = np.ascontiguousarray(to_matrix(entries["vector"]).T)
-            sums = np.array([np.add.reduceat(element.take(entry_of) * weights, starts) for element in elements])
-            vectors[text_of[starts]] = (sums / np.add.reduceat(weights, starts)).T
+            n_words = np.diff(starts, append=len(text_of))
+            # Texts with equally many distinct words are averaged together, a cache-sized stack at a time.
+            for length in np.unique(n_words):
+                same_length, stack_size = starts[n_words == length], max(1, _WORDS_PER_STACK // length)
+                for stack in np.split(same_length, range(stack_size, len(same_length), stack_size)):
+                    spans = stack[:, None] + np.arange(length)
+                    sums = np.einsum("tw,twd->td", weights[spans], word_vectors[entry_of[spans]])
+                    vectors[text_of[stack]] = sums / weights[spans].sum(axis=1, keepdims=True)
         return vectors
 
     def _combine_by_group(self, matches: DataFrame) -> DataFrame:

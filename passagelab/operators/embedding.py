@@ -92,7 +92,8 @@ class ModelEmbedder(Embedder):
                 model = self.load() if model is None else model
                 yield self._encode(model, texts)
 
-        return rows.withColumn(output, run_model(text))
+        # Otherwise a later filter on the vector would have Spark run the model a second time.
+        return rows.withColumn(output, run_model.asNondeterministic()(text))
 
     def _encode(self, model: Model, texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from passagelab.functions.metrics import (
     METRICS,
     average_precision,
-    lexical_verdict,
+    lexical_verdicts,
     relevancy,
     useful_flags,
     useful_ranks,
 )
-from passagelab.functions.scalars import array_total, finite, or_empty, or_zero
+from passagelab.functions.scalars import array_total, finite, or_zero
 
 
 class Judge(ABC):
@@ -38,9 +38,9 @@ class LexicalJudge(Judge):
 
     min_shared: int = 2
 
-    def verdict(self, chunk: Column | str) -> Column:
-        """``n_sentences`` and ``n_relevant`` of one chunk for the row's ``question``."""
-        return lexical_verdict("question", chunk, self.min_shared)
+    def verdicts(self, chunks: Column | str = "retrieved_chunks") -> Column:
+        """``n_sentences`` and ``n_relevant`` of each chunk of a list, for the row's ``question``."""
+        return lexical_verdicts("question", chunks, self.min_shared)
 
     def score(self, contexts: DataFrame) -> DataFrame:
         """Add the two metrics and the counts behind them."""
@@ -53,7 +53,7 @@ def _lexical_columns(judge: LexicalJudge) -> tuple[Column, dict[str, Column]]:
     """The verdicts and the scores that follow from them. Searches judge many times, so they are built once."""
     verdicts = F.col("_verdicts")
     is_useful = useful_flags(verdicts)
-    return F.transform(or_empty("retrieved_chunks"), judge.verdict), {
+    return judge.verdicts(), {
         "n_chunks": F.size(verdicts),
         "n_sentences": array_total(verdicts["n_sentences"]),
         "n_relevant": array_total(verdicts["n_relevant"]),

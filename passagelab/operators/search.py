@@ -72,13 +72,15 @@ def nearest_neighbours(
 
 
 def searchable(rows: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The rows with a vector, each with the group in which it looks for matches.
+    """The rows with the group in which each looks for matches.
 
-    Vectors that are zero or not finite are dropped later, by the task that has them as a matrix.
+    Unusable vectors are dropped later, by the task that has them as a matrix. A filter here would make
+    Spark compute a vector that comes straight from an embedder twice.
     """
-    parts = ", ".join(f"string({part})" for part in [*(f"`{column}`" for column in within), "size(embedding)"])
-    is_complete = " AND ".join([*(f"`{column}` IS NOT NULL" for column in within), "size(embedding) > 0"])
-    return rows.where(is_complete).withColumn(GROUP, F.expr(f"to_json(array({parts}))"))
+    names = [f"`{column}`" for column in within]
+    parts = ", ".join(f"string({part})" for part in [*names, "array_size(embedding)"])
+    scoped = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names)) if within else rows
+    return scoped.withColumn(GROUP, F.expr(f"to_json(array({parts}))"))
 
 
 def searchable_queries(queries: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:

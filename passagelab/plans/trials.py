@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +67,10 @@ class Trials:
         means = self.judge.score(self.contexts(configs, depth)).groupBy(*PARAMETERS).agg(*metric_means())
         return materialize(configs.join(means, PARAMETERS, "left").select(*configs.columns, *METRICS), "trials")
 
+    @cached_property
+    def _embedded_questions(self) -> DataFrame:
+        return materialize(embed_each_way(self.questions, self.embedders, "question"), "trial-questions")
+
     def _search(self, indexes: Sequence[tuple[Chunking, str]], depth: int) -> None:
         models_of: dict[Chunking, list[str]] = defaultdict(list)
         for chunking, model in indexes:
@@ -89,6 +93,6 @@ class Trials:
     def _search_pass(self, chunkings: Sequence[Chunking], models: Sequence[str], depth: int) -> DataFrame:
         embedders = {model: self.embedders[model] for model in models}
         index = embed_each_way(split_documents_each_way(self.documents, chunkings), embedders)
-        queries = repeat_per_chunking(embed_each_way(self.questions, embedders, "question"), chunkings)
+        queries = repeat_per_chunking(self._embedded_questions.where(F.col("embed_model").isin(*models)), chunkings)
         contexts = retrieve_contexts(queries, index, depth, SearchColumns(within=INDEX_PARAMETERS))
         return contexts.select(*self._retrieved.columns)

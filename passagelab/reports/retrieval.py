@@ -39,7 +39,7 @@ def trace_hits(contexts: DataFrame, corpus: DataFrame, judge: LexicalJudge = Lex
     zipped = F.arrays_zip("chunk_ids", "distances", "retrieved_chunks")
     hits = contexts.select("question_id", "question", F.posexplode(zipped).alias("position", "hit"))
     located = hits.withColumn("doc_id", document_of("hit.chunk_ids").cast("bigint")).join(corpus, "doc_id")
-    return located.withColumn("verdict", judge.verdict("hit.retrieved_chunks")).select(
+    return located.withColumn("verdict", judge.verdicts(F.array("hit.retrieved_chunks"))[0]).select(
         "question_id",
         (F.col("position") + 1).alias("hit_rank"),
         F.col("hit.chunk_ids").alias("chunk_id"),
@@ -86,7 +86,7 @@ def relevance_by_distance(log: DataFrame, objects: DataFrame, judge: LexicalJudg
     hits = search_stored(log, objects, with_passages=True).join(questions, REQUEST_SEARCH.query)
     bucket = F.floor(F.col("distance").cast(f"decimal(12, {COMPARED_DECIMALS})") * 10).cast("int")
     totals = (
-        hits.select(bucket.alias("bucket"), F.inline(F.array(judge.verdict("passage"))))
+        hits.select(bucket.alias("bucket"), F.inline(judge.verdicts(F.array("passage"))))
         .groupBy("bucket")
         .agg(
             F.count("*").alias("n_hits"),
@@ -106,7 +106,7 @@ def sweep_top_k(
 ) -> DataFrame:
     """The metrics and context length for each ``top_k``. Hits are found and judged once, for the largest."""
     judged = stored_contexts(distinct_requests(log), objects, max(top_ks)).select(
-        F.transform("retrieved_chunks", judge.verdict).alias("verdicts"),
+        judge.verdicts().alias("verdicts"),
         F.transform("retrieved_chunks", lambda chunk: or_zero(F.length(chunk))).alias("lengths"),
     )
 
