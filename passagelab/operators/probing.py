@@ -1,0 +1,88 @@
+"""The work of one approximate search task: cluster a block, and compare each query with a few cells of it."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from passagelab.functions.matrices import run_starts
+from passagelab.learning.kmeans import cluster_sample
+from passagelab.operators.vector_blocks import Hits, concatenate_hits, exact_hits, rank_all
+
+_SAMPLES_PER_CELL = 16
+_QUERIES_PER_PASS = 8192
+# Whatever the width, a query probes until its cells hold this many candidates per wanted hit.
+_CANDIDATES_PER_HIT = 4
+
+
+@dataclass(frozen=True)
+class Probing:
+    """How many cells a query looks into. That is measured, not guessed.
+
+    Attributes:
+        recall: the share of the sampled queries' true hits that must lie in the cells they probe.
+        sampled_queries: how many queries are searched exactly to measure that.
+        min_width: the fewest cells that a query probes.
+    """
+
+    recall: float = 0.98
+    sampled_queries: int = 64
+    min_width: int = 4
+
+    def hits(
+        self, queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray, owners: np.ndarray
+    ) -> Iterator[Hits]:
+        """As many hits as :func:`exact_hits`, which takes over where too few rows make cells worthwhile."""
+        n_cells = math.isqrt(len(candidates))
+        if len(queries) <= self.sampled_queries or n_cells <= self.min_width:
+            yield from exact_hits(queries, wanted, candidates, owners)
+            return
+        seeds = candidates[:: max(1, n_cells // _SAMPLES_PER_CELL)]
+        centroids = cluster_sample(seeds, n_cells, spherical=True, iterations=4).astype(np.float32)
+        cell_of = (candidates.astype(np.float32) @ centroids.T).argmax(axis=1)
+        sizes = np.bincount(cell_of, minlength=len(centroids))
+        members = np.split(np.argsort(cell_of, kind="stable"), np.cumsum(sizes))
+
+        def cells_by_distance(some: np.ndarray | slice) -> np.ndarray:
+            return np.argsort(-(queries[some].astype(np.float32) @ centroids.T), axis=1)
+
+        sampled = np.linspace(0, len(queries) - 1, self.sampled_queries).astype(int)
+        truth = concatenate_hits(exact_hits(queries[sampled], wanted[sampled], candidates, owners))
+        probes_needed = np.argsort(cells_by_distance(sampled), axis=1)[truth.queries, cell_of[truth.objects]] + 1
+        width = max(self.min_width, np.quantile(probes_needed, self.recall, method="higher"))
+
+        for start in range(0, len(queries), _QUERIES_PER_PASS):
+            span = slice(start, start + _QUERIES_PER_PASS)
+            order = cells_by_distance(span)
+            seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+            is_probed = (np.arange(len(sizes)) < width) | (seen_before // _CANDIDATES_PER_HIT < wanted[span, None])
+            probers, places = np.nonzero(is_probed & (sizes[order] > 0))
+            found = _probe(queries[span], wanted[span], candidates, members, probers, order[probers, places])
+            best = _keep_best(concatenate_hits(found), wanted[span])
+            yield Hits(start + best.queries, best.objects, best.distances)
+
+
+def _probe(
+    queries: np.ndarray,
+    wanted: np.ndarray,
+    candidates: np.ndarray,
+    members: list[np.ndarray],
+    probers: np.ndarray,
+    cells: np.ndarray,
+) -> Iterator[Hits]:
+    """The best members of each probed cell for all the queries that probe it."""
+    by_cell = np.argsort(cells)
+    for visits in np.split(by_cell, run_starts(cells[by_cell])[1:]):
+        asking, stored = probers[visits], members[cells[visits[0]]]
+        hits = rank_all(queries[asking], wanted[asking], candidates[stored], stored)
+        yield Hits(asking[hits.queries], stored[hits.objects], hits.distances)
+
+
+def _keep_best(hits: Hits, wanted: np.ndarray) -> Hits:
+    order = np.lexsort((hits.objects, (hits.queries << 32) | hits.distances))
+    queries = hits.queries[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(queries, queries) < wanted[queries]]
+    return Hits(*(column[kept] for column in hits))

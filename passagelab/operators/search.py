@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from passagelab.functions.scalars import or_empty
 from passagelab.operators.blocks import GROUP, BlockComparison, MeasuredSide, SizeLimits, compare_blocks, measure
 from passagelab.operators.grouping import earliest_per_key, ordered_list
-from passagelab.operators.vector_blocks import VectorBlock, nearest_in_block
+from passagelab.operators.vector_blocks import GroupSearch, VectorBlock, exact_hits, nearest_in_block
 from passagelab.sources.scratch import materialize
 
 # The number of hits when a request does not ask for one, and the number that an evaluation retrieves.
@@ -89,18 +91,23 @@ def searchable_queries(queries: DataFrame, top_k: int | Column, columns: SearchC
     return searchable(queries, columns.within).select(GROUP, *columns.query, "embedding", wanted).where("top_k > 0")
 
 
-def search_groups(queries: MeasuredSide, objects: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
+def search_groups(
+    queries: MeasuredSide,
+    objects: DataFrame,
+    top_k: int | Column,
+    columns: SearchColumns,
+    search: GroupSearch = exact_hits,
+) -> DataFrame:
     """The ranked hits of searchable queries, each with all columns of its object but the vector."""
     query_columns = [*columns.query, "top_k"]
     object_columns = [column for column in objects.columns if column not in (GROUP, "embedding")]
-    comparison = BlockComparison(
-        prepare=lambda block: VectorBlock(block, ["top_k"]),
-        compare=lambda prepared, block: nearest_in_block(
-            prepared, VectorBlock(block, columns.tie_break), "top_k", query_columns, object_columns, columns.one_per
-        ),
-        schema=hit_schema(queries.rows.select(*query_columns), objects.select(*object_columns)),
-    )
-    hits = compare_blocks(queries, objects, comparison)
+
+    def compare(asking: VectorBlock, block: pa.Table) -> pa.Table:
+        stored = VectorBlock(block, columns.tie_break)
+        return nearest_in_block(asking, stored, "top_k", query_columns, object_columns, columns.one_per, search)
+
+    schema = hit_schema(queries.rows.select(*query_columns), objects.select(*object_columns))
+    hits = compare_blocks(queries, objects, BlockComparison(partial(VectorBlock, order=["top_k"]), compare, schema))
     if columns.one_per:
         hits = earliest_per_key(hits, [*columns.query, columns.one_per], ["distance", columns.object_id])
     return rank_hits(hits, top_k, columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,18 @@ _QUERIES_WORTH_THINNING = 256
 _DISTANCE_UNITS = 10**COMPARED_DECIMALS
 
 
+class Hits(NamedTuple):
+    """For each hit, the positions of its query and its object, and their distance as a whole number."""
+
+    queries: np.ndarray
+    objects: np.ndarray
+    distances: np.ndarray
+
+
+# Takes unit query vectors, how many hits each wants, unit candidate vectors and the owner of each.
+GroupSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterable[Hits]]
+
+
 class VectorBlock:
     """The rows of a block whose ``embedding`` is usable, by group and ``order``. A group has one vector length."""
 
@@ -32,10 +45,21 @@ class VectorBlock:
         return self.rows[column].combine_chunks().dictionary_encode().indices.to_numpy()
 
     def unit_vectors(self, span: slice) -> np.ndarray:
-        """The vectors of some rows of one group, scaled to length 1."""
+        """The vectors of one group, scaled to length 1."""
         return unit_rows(to_matrix(self.rows["embedding"][span]))
 
 
+def exact_hits(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray, owners: np.ndarray) -> Iterator[Hits]:
+    """The true nearest candidates, one per owner. Candidates of an owner are adjacent; the first wins a tie."""
+    coarse, owner_starts = candidates.astype(np.float32), run_starts(owners)
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        span = slice(start, start + _QUERIES_PER_PRODUCT)
+        k = min(int(wanted[span].max()), len(owner_starts))
+        shortlist = _shortlist(queries[span].astype(np.float32), coarse, owner_starts, k)
+        hits = rank_all(queries[span], wanted[span], candidates[shortlist], owners[shortlist])
+        yield Hits(start + hits.queries, shortlist[hits.objects], hits.distances)
+
+
 def nearest_in_block(
     queries: VectorBlock,
     objects: VectorBlock,
@@ -43,54 +67,53 @@ def nearest_in_block(
     query_columns: Sequence[str],
     object_columns: Sequence[str],
     one_per: str | None = None,
+    search: GroupSearch = exact_hits,
 ) -> pa.Table:
     """For each query, the nearest objects of its group, as many as its column ``top_k`` says, with ``distance``.
 
     Ties go to the object that is first in its block. With ``one_per``, which the objects must be sorted
     by, only the nearest object of each value competes.
     """
-    none = np.empty(0, np.int64)
-    found = [(none, none, none), *_hits(queries, objects, queries.rows[top_k].to_numpy(), one_per)]
-    query_rows, object_rows, distances = (np.concatenate(parts) for parts in zip(*found))
+    wanted = queries.rows[top_k].to_numpy()
+    owners = objects.codes(one_per) if one_per else np.arange(objects.rows.num_rows)
+
+    def search_group(asking: slice, stored: slice) -> Hits:
+        rows, candidates = np.arange(stored.start, stored.stop), objects.unit_vectors(stored)
+        if asking.stop - asking.start > _QUERIES_WORTH_THINNING:
+            kept = _first_copies(candidates, owners[stored], wanted[asking].max())
+            rows, candidates = rows[kept], candidates[kept]
+        hits = concatenate_hits(search(queries.unit_vectors(asking), wanted[asking], candidates, owners[rows]))
+        return Hits(asking.start + hits.queries, rows[hits.objects], hits.distances)
+
+    found = concatenate_hits(
+        search_group(queries.groups[group], span) for group, span in objects.groups.items() if group in queries.groups
+    )
     return pa.table(
         {
-            **{column: queries.rows[column].take(query_rows) for column in query_columns},
-            **{column: objects.rows[column].take(object_rows) for column in object_columns},
-            "distance": distances / _DISTANCE_UNITS,
+            **{column: queries.rows[column].take(found.queries) for column in query_columns},
+            **{column: objects.rows[column].take(found.objects) for column in object_columns},
+            "distance": found.distances / _DISTANCE_UNITS,
         }
     )
 
 
-def _hits(
-    queries: VectorBlock, objects: VectorBlock, wanted: np.ndarray, one_per: str | None
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    all_owners = objects.codes(one_per) if one_per else np.arange(objects.rows.num_rows)
-    for group, object_span in objects.groups.items():
-        if group not in queries.groups:
-            continue
-        query_span = queries.groups[group]
-        object_rows, candidates = np.arange(object_span.start, object_span.stop), objects.unit_vectors(object_span)
-        if query_span.stop - query_span.start > _QUERIES_WORTH_THINNING:
-            kept = _first_copies(candidates, all_owners[object_span], wanted[query_span].max())
-            object_rows, candidates = object_rows[kept], candidates[kept]
-        owners = all_owners[object_rows]
-        coarse, owner_starts = candidates.astype(np.float32), run_starts(owners)
-        for start in range(query_span.start, query_span.stop, _QUERIES_PER_PRODUCT):
-            span = slice(start, min(start + _QUERIES_PER_PRODUCT, query_span.stop))
-            vectors, k = queries.unit_vectors(span), min(int(wanted[span].max()), len(owner_starts))
-            shortlist = _shortlist(vectors.astype(np.float32), coarse, owner_starts, k)
-            distances, picks = _nearest(vectors, candidates[shortlist], run_starts(owners[shortlist]), k)
-            row, rank = np.nonzero(np.arange(k) < wanted[span, None])
-            yield start + row, object_rows[shortlist[picks[row, rank]]], distances[row, rank]
+def concatenate_hits(parts: Iterable[Hits]) -> Hits:
+    """All hits of any number of parts."""
+    none = np.empty(0, np.int64)
+    return Hits(*map(np.concatenate, zip(Hits(none, none, none), *parts)))
 
 
-def _first_copies(candidates: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
-    """The positions left when each vector keeps its first ``k`` owners. Later copies lose every tie."""
-    as_bytes = pa.Array.from_buffers(pa.binary(candidates[0].nbytes), len(candidates), [None, pa.py_buffer(candidates)])
-    vectors = as_bytes.dictionary_encode().indices.to_numpy().astype(np.int64)
-    _, firsts = np.unique((vectors << 32) | owners, return_index=True)
-    copy_numbers = np.arange(len(firsts)) - np.searchsorted(vectors[firsts], vectors[firsts])
-    return np.sort(firsts[copy_numbers < k])
+def rank_all(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray, owners: np.ndarray) -> Hits:
+    """The hits among a few candidates. One integer holds distance and position, so ties need no second sort."""
+    n, owner_starts = len(candidates), run_starts(owners)
+    k = min(int(wanted.max()), len(owner_starts))
+    keys = np.rint((1 - queries @ candidates.T) * _DISTANCE_UNITS).astype(np.int64) * n + np.arange(n)
+    if len(owner_starts) < n:
+        keys = np.minimum.reduceat(keys, owner_starts, axis=1)
+    best = np.sort(np.partition(keys, k - 1, axis=1)[:, :k], axis=1)
+    rows, ranks = np.nonzero(np.arange(k) < wanted[:, None])
+    distances, positions = np.divmod(best[rows, ranks], n)
+    return Hits(rows, positions, distances)
 
 
 def _shortlist(queries: np.ndarray, candidates: np.ndarray, owner_starts: np.ndarray, k: int) -> np.ndarray:
@@ -106,12 +129,10 @@ def _shortlist(queries: np.ndarray, candidates: np.ndarray, owner_starts: np.nda
     return np.flatnonzero((similarities >= (floors - rounding_error)[:, None]).any(axis=0))
 
 
-def _nearest(
-    queries: np.ndarray, candidates: np.ndarray, owner_starts: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Distances and positions of the ``k`` nearest. One integer holds both, so ties need no second sort."""
-    n = len(candidates)
-    keys = np.rint((1 - queries @ candidates.T) * _DISTANCE_UNITS).astype(np.int64) * n + np.arange(n)
-    if len(owner_starts) < n:
-        keys = np.minimum.reduceat(keys, owner_starts, axis=1)
-    return np.divmod(np.sort(np.partition(keys, k - 1, axis=1)[:, :k], axis=1), n)
+def _first_copies(candidates: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
+    """The positions left when each vector keeps its first ``k`` owners. Later copies lose every tie."""
+    as_bytes = pa.Array.from_buffers(pa.binary(candidates[0].nbytes), len(candidates), [None, pa.py_buffer(candidates)])
+    vectors = as_bytes.dictionary_encode().indices.to_numpy().astype(np.int64)
+    _, firsts = np.unique((vectors << 32) | owners, return_index=True)
+    copy_numbers = np.arange(len(firsts)) - np.searchsorted(vectors[firsts], vectors[firsts])
+    return np.sort(firsts[copy_numbers < k])

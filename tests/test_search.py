@@ -7,11 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from passagelab.functions.matrices import unit_rows
 from passagelab.functions.vectors import cosine_distance
-from passagelab.operators.approximate import TreeSettings, approximate_neighbours
+from passagelab.operators.approximate import TreeShape, approximate_neighbours
 from passagelab.operators.blocks import SizeLimits
 from passagelab.operators.containment import with_source_counts
+from passagelab.operators.probing import Probing
 from passagelab.operators.search import SearchColumns, nearest_neighbours, retrieve_contexts
+from passagelab.operators.vector_blocks import concatenate_hits, exact_hits, rank_all
 from passagelab.queries import approximate
 from passagelab.queries.sql_parts import OBJECTS, REQUEST_CANDIDATES, REQUESTS, candidates
 from passagelab.sources.literals import literal_rows
@@ -108,12 +111,18 @@ def test_few_queries_leave_the_index_unshuffled(spark):
 
 
 @pytest.mark.parametrize(
-    ("fan_out", "limits"), [(512, SizeLimits()), (12, STRATEGIES["shuffled blocks"])], ids=["one level", "two levels"]
+    ("tree", "depth", "limits"),
+    [
+        (TreeShape(), 0, SizeLimits()),
+        (TreeShape(min_objects=0, leaf_objects=100), 1, SizeLimits()),
+        (TreeShape(min_objects=0, leaf_objects=25, fan_out=8), 2, SizeLimits(broadcast_bytes=0, block_bytes=20_000)),
+    ],
 )
-def test_approximate_search_returns_full_lists_of_mostly_right_hits(spark, fan_out, limits):
+def test_approximate_search_returns_full_lists_of_mostly_right_hits(spark, tree, depth, limits):
     queries, objects = clustered_rows()
-    tree = TreeSettings(fan_out=fan_out)
-    hits = approximate_neighbours(*frames(spark, queries[:-1], objects), F.col("k"), COLUMNS, tree, limits).collect()
+    assert tree.depth(len(objects)) == depth
+    sides = frames(spark, queries[:-1], objects)
+    hits = approximate_neighbours(*sides, F.col("k"), COLUMNS, tree=tree, limits=limits).collect()
     exact = brute_force(queries[:-1], objects)
     worst = {query: distance for query, *_, distance in exact}
     assert Counter(hit.query for hit in hits) == Counter(query for query, *_ in exact)
@@ -121,6 +130,25 @@ def test_approximate_search_returns_full_lists_of_mostly_right_hits(spark, fan_o
     assert np.mean([hit.distance <= worst[hit.query] for hit in hits]) >= 0.9
 
 
+@pytest.mark.parametrize(("noise", "most_compared"), [(0.5, 0.25), (50, 1)], ids=["clustered", "shapeless"])
+def test_probing_compares_only_as_much_as_the_recall_needs(monkeypatch, noise, most_compared):
+    rng = np.random.default_rng(3)
+    subjects = rng.normal(size=(40, 16))
+    vectors = unit_rows(subjects[rng.integers(40, size=14_000)] + noise * rng.normal(size=(14_000, 16)))
+    problem = vectors[:9000], np.full(9000, 2), vectors[9000:], np.arange(5000)
+    compared = []
+
+    def counting_rank_all(queries, wanted, candidates, owners):
+        compared.append(len(queries) * len(candidates))
+        return rank_all(queries, wanted, candidates, owners)
+
+    monkeypatch.setattr("passagelab.operators.probing.rank_all", counting_rank_all)
+    found, exact = (concatenate_hits(search(*problem)) for search in (Probing().hits, exact_hits))
+    assert (found.queries == exact.queries).all()
+    assert (found.distances <= exact.distances[1::2].repeat(2)).mean() >= 0.95
+    assert 0 < sum(compared) < most_compared * 9000 * 5000
+
+
 STANDARD_REQUESTS = f"(SELECT * REPLACE (2 AS top_k) FROM {REQUESTS} WHERE len(embedding) = 64)"
 APPROXIMATE_JOBS = {
     "ann_search": REQUEST_CANDIDATES,
