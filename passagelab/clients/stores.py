@@ -80,34 +80,38 @@ class FolderStoreClient:
         self._dimensions: dict[str, int] = {}
 
     def declare(self, collection_name: str, dimension: int) -> None:
-        """Record the collection's vector length."""
-        declaration = pa.table({"collection_name": [collection_name], "dimension": [dimension]})
-        self._put(declaration, "collections", _file_name(collection_name))
+        """Record the collection's vector length, which cannot change afterwards."""
+        path = self._declaration_path(collection_name)
+        if not self._files.get_file_info(path).is_file:
+            self._put(pa.table({"collection_name": [collection_name], "dimension": [dimension]}), path)
+        self._check(collection_name, dimension)
 
     def upsert(self, objects: pa.Table) -> None:
         """Store a batch, provided that it fits the declared collections."""
         lengths = pc.list_value_length(objects["embedding"])
         for name, length in set(zip(objects["collection_name"].to_pylist(), lengths.to_pylist())):
-            if length != self._dimension(name):
-                raise ValueError(f"Collection {name!r} takes no vectors of length {length}")
-        self._put(objects, "objects", uuid.uuid4().hex)
+            self._check(name, length)
+        self._put(objects, f"{self._folder}/objects/{uuid.uuid4().hex}.parquet")
 
     def close(self) -> None:
         """There is nothing to release."""
 
-    def _dimension(self, collection_name: str) -> int:
+    def _declaration_path(self, collection_name: str) -> str:
+        return f"{self._folder}/collections/{hashlib.sha256(collection_name.encode()).hexdigest()}.parquet"
+
+    def _check(self, collection_name: str, dimension: int) -> None:
         if collection_name not in self._dimensions:
-            path = f"{self._folder}/collections/{_file_name(collection_name)}.parquet"
-            with self._files.open_input_file(path) as declaration:
+            with self._files.open_input_file(self._declaration_path(collection_name)) as declaration:
                 self._dimensions[collection_name] = pq.ParquetFile(declaration).read()["dimension"][0].as_py()
-        return self._dimensions[collection_name]
+        if dimension != self._dimensions[collection_name]:
+            raise ValueError(f"Collection {collection_name!r} takes no vectors of length {dimension}")
 
-    def _put(self, table: pa.Table, section: str, name: str) -> None:
-        folder = f"{self._folder}/{section}"
+    def _put(self, table: pa.Table, path: str) -> None:
+        folder = path.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}"
         self._files.create_dir(folder)
         pq.write_table(table, draft, filesystem=self._files)
-        self._files.move(draft, f"{folder}/{name}.parquet")
+        self._files.move(draft, path)
 
 
 def read_folder_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +119,3 @@ def read_folder_store(spark: SparkSession, folder: str) -> DataFrame:
     if not exists(spark, f"{folder}/objects"):
         return literal_rows(spark, [], OBJECT_SCHEMA)
     return latest_per_key(spark.read.schema(OBJECT_SCHEMA).parquet(f"{folder}/objects"), OBJECT_KEY, OBJECT_VERSION)
-
-
-def _file_name(collection_name: str) -> str:
-    return hashlib.sha256(collection_name.encode()).hexdigest()

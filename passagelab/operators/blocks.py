@@ -49,12 +49,13 @@ class BlockComparison:
     Attributes:
         prepare: turns a left block into whatever ``compare`` wants; a broadcast side is prepared once per task.
         compare: takes the prepared left block and a right block, either of which may span several groups.
-        schema: the columns that ``compare`` returns.
+            It yields its result in one or more pieces.
+        schema: the columns that ``compare`` yields.
         splits_left: turn this off if each left group is small by construction and has to stay whole.
     """
 
     prepare: Callable[[pa.Table], Any]
-    compare: Callable[[Any, pa.Table], pa.Table]
+    compare: Callable[[Any, pa.Table], Iterable[pa.Table]]
     schema: StructType
     splits_left: bool = True
 
@@ -106,7 +107,8 @@ def _compare_with_broadcast(
     def compare_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = comparison.prepare(shared.value)
         for block in _gather(batches, block_bytes):
-            yield from comparison.compare(prepared, block).to_batches()
+            for piece in comparison.compare(prepared, block):
+                yield from piece.to_batches()
 
     return right.mapInArrow(compare_partition, comparison.schema)
 
@@ -141,7 +143,7 @@ def _compare_with_shuffle(
         )
 
     def compare_pair(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
-        return comparison.compare(comparison.prepare(left_block), right_block)
+        return pa.concat_tables(comparison.compare(comparison.prepare(left_block), right_block))
 
     pair = (GROUP, "_left_block", "_right_block")
     # Naming the columns afresh lets a table be compared with itself.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -38,9 +39,9 @@ class _PassageFinder:
             self._automaton.add_word(text, text)
         self._automaton.make_automaton()
 
-    def count(self, documents: pa.Table) -> pa.Table:
+    def count(self, documents: pa.Table) -> Iterator[pa.Table]:
         counts: Counter[str] = Counter()
         for document in documents["text"].to_pylist():
             matches = self._automaton.iter(document) if len(self._automaton) else ()
             counts.update(self._always_found.union(text for _, text in matches))
-        return pa.table({"text": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+        yield pa.table({"text": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -58,11 +58,12 @@ def nearest_neighbours(
     top_k: int | Column = STORE_TOP_K,
     columns: SearchColumns = SearchColumns(),
     limits: SizeLimits = SizeLimits(),
+    search: GroupSearch = exact_hits,
 ) -> DataFrame:
     """The ``top_k`` nearest objects of every query, one row per hit with ``hit_rank`` and ``distance``.
 
-    Only usable vectors of equal length meet. ``top_k`` may be an expression on the query. Each task
-    returns at most ``top_k`` rows per query and block, so pairs are never materialised.
+    Only usable vectors of equal length meet. ``top_k`` may be an expression on the query. Each task runs
+    ``search`` on a pair of blocks and returns at most ``top_k`` rows per query, so pairs are never materialised.
     """
     asked = measure(searchable_queries(queries, top_k, columns), limits)
     is_inline = asked.local is not None and (pc.sum(asked.local["top_k"]).as_py() or 0) <= limits.inline_hits
@@ -70,7 +71,7 @@ def nearest_neighbours(
     objects = searchable(eligible, columns.within).select(
         GROUP, "embedding", *columns.tie_break, *(columns.carry if is_inline else ())
     )
-    return attach_carried(search_groups(asked, objects, top_k, columns), index, columns)
+    return attach_carried(search_groups(asked, objects, top_k, columns, search), index, columns)
 
 
 def searchable(rows: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -102,7 +103,7 @@ def search_groups(
     query_columns = [*columns.query, "top_k"]
     object_columns = [column for column in objects.columns if column not in (GROUP, "embedding")]
 
-    def compare(asking: VectorBlock, block: pa.Table) -> pa.Table:
+    def compare(asking: VectorBlock, block: pa.Table) -> Iterator[pa.Table]:
         stored = VectorBlock(block, columns.tie_break)
         return nearest_in_block(asking, stored, "top_k", query_columns, object_columns, columns.one_per, search)
 

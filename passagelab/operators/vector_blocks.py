@@ -14,6 +14,7 @@ from passagelab.functions.scalars import COMPARED_DECIMALS
 from passagelab.operators.blocks import GROUP
 
 _QUERIES_PER_PRODUCT = 128
+_HITS_PER_PIECE = 4096
 # With more queries than this, looking for copies among the objects costs next to nothing.
 _QUERIES_WORTH_THINNING = 256
 _DISTANCE_UNITS = 10**COMPARED_DECIMALS
@@ -68,7 +69,7 @@ def nearest_in_block(
     object_columns: Sequence[str],
     one_per: str | None = None,
     search: GroupSearch = exact_hits,
-) -> pa.Table:
+) -> Iterator[pa.Table]:
     """For each query, the nearest objects of its group, as many as its column ``top_k`` says, with ``distance``.
 
     Ties go to the object that is first in its block. With ``one_per``, which the objects must be sorted
@@ -88,13 +89,16 @@ def nearest_in_block(
     found = concatenate_hits(
         search_group(queries.groups[group], span) for group, span in objects.groups.items() if group in queries.groups
     )
-    return pa.table(
-        {
-            **{column: queries.rows[column].take(found.queries) for column in query_columns},
-            **{column: objects.rows[column].take(found.objects) for column in object_columns},
-            "distance": found.distances / _DISTANCE_UNITS,
-        }
-    )
+    # Hits repeat their object's columns, which may hold long texts, so only a few are spelled out at a time.
+    for start in range(0, max(1, len(found.queries)), _HITS_PER_PIECE):
+        piece = slice(start, start + _HITS_PER_PIECE)
+        yield pa.table(
+            {
+                **{column: queries.rows[column].take(found.queries[piece]) for column in query_columns},
+                **{column: objects.rows[column].take(found.objects[piece]) for column in object_columns},
+                "distance": found.distances[piece] / _DISTANCE_UNITS,
+            }
+        )
 
 
 def concatenate_hits(parts: Iterable[Hits]) -> Hits:

@@ -20,8 +20,8 @@ from passagelab.streaming.runner import catch_up, read_stream
 def stream_index_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The collection that the stream of edits and deletions has built so far."""
     folder = output_folder(spark, output_dir)
-    collection = Collection(spark, folder)
-    catch_up(index_changes(_stream(spark, data_dir, "corpus_changes"), collection), f"{folder}/changes-checkpoint")
+    changes, collection = _stream(spark, data_dir, "corpus_changes"), Collection(spark, folder)
+    catch_up(spark, index_changes(changes, collection), f"{folder}/changes-checkpoint")
     return collection.read().select("id", "original_document_id", "text", "embedding", "change_id")
 
 
@@ -29,7 +29,8 @@ def stream_retrieve(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The answer to every request of the stream, from the stored collections."""
     answers = VersionedTable(spark, f"{output_folder(spark, output_dir)}/answers")
     objects = Tables(spark, data_dir).read("stored_chunks", spread=True)
-    catch_up(answer_requests(_stream(spark, data_dir, "search_requests"), objects, answers), _checkpoint(answers))
+    requests = _stream(spark, data_dir, "search_requests")
+    catch_up(spark, answer_requests(requests, objects, answers), _checkpoint(answers))
     return answers.read()
 
 
@@ -37,21 +38,21 @@ def stream_match_responses(spark: SparkSession, data_dir: str, output_dir: str |
     """Requests joined with the good responses that came within a minute, ready for a judge."""
     matches = VersionedTable(spark, f"{output_folder(spark, output_dir)}/matches")
     requests, responses = _stream(spark, data_dir, "search_requests"), _stream(spark, data_dir, "store_responses")
-    catch_up(match_responses(requests, responses, matches), _checkpoint(matches))
+    catch_up(spark, match_responses(requests, responses, matches), _checkpoint(matches))
     return matches.read()
 
 
 def stream_relevancy_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily quality figures for a dashboard, from contexts that are judged as they arrive."""
     figures = VersionedTable(spark, f"{output_folder(spark, output_dir)}/daily-quality")
-    catch_up(track_daily_quality(_stream(spark, data_dir, "retrieved_contexts"), figures), _checkpoint(figures))
+    catch_up(spark, track_daily_quality(_stream(spark, data_dir, "retrieved_contexts"), figures), _checkpoint(figures))
     return figures.read()
 
 
 def stream_config_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live ranking of parameter sets from the stream of scores and their corrections."""
     ranking = VersionedTable(spark, f"{output_folder(spark, output_dir)}/leaderboard")
-    catch_up(track_leaderboard(_stream(spark, data_dir, "run_scores"), ranking), _checkpoint(ranking))
+    catch_up(spark, track_leaderboard(_stream(spark, data_dir, "run_scores"), ranking), _checkpoint(ranking))
     return ranking.read()
 
 

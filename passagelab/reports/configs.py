@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -97,9 +99,9 @@ def _merit_matrix(configs: pa.Table) -> np.ndarray:
     return np.column_stack([configs[merit].to_numpy() for merit in _MERITS])
 
 
-def _count_dominating(rivals: np.ndarray, configs: pa.Table) -> pa.Table:
+def _count_dominating(rivals: np.ndarray, configs: pa.Table) -> Iterator[pa.Table]:
     counts = [((rivals >= own).all(axis=1) & (rivals > own).any(axis=1)).sum() for own in _merit_matrix(configs)]
-    return pa.table({"config_id": configs["config_id"], "n": pa.array(counts, pa.int64())})
+    yield pa.table({"config_id": configs["config_id"], "n": pa.array(counts, pa.int64())})
 
 
 def choose_without_each_set(log: DataFrame, questions: DataFrame) -> DataFrame:

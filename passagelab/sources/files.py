@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_DIGITS = 9
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,23 +35,21 @@ def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
     return sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries)
 
 
-def last_number(spark: SparkSession, prefix: str, suffix: str = "") -> int:
-    """The last of the paths ``numbered(prefix, 1)``, ``numbered(prefix, 2)``, ... that exists; 0 for none.
+def numbered(prefix: str, number: int, suffix: str = "") -> str:
+    """A path that sorts by its number."""
+    return f"{prefix}{number:0{_DIGITS}d}{suffix}"
 
-    Found by bisection, so a long history costs a few look-ups instead of a listing.
-    """
-    low, high = 0, 1
-    while exists(spark, numbered(prefix, high, suffix)):
-        low, high = high, 2 * high
-    while high - low > 1:
-        middle = (low + high) // 2
-        low, high = (middle, high) if exists(spark, numbered(prefix, middle, suffix)) else (low, middle)
-    return low
 
+def numbers_in_use(spark: SparkSession, prefix: str, suffix: str = "") -> Iterator[int]:
+    """The numbers whose :func:`numbered` path exists, from the highest down."""
+    file_system, pattern = _locate(spark, f"{prefix}{'[0-9]' * _DIGITS}{suffix}")
+    for match in reversed(file_system.globStatus(pattern) or ()):
+        yield int(match.getPath().toString().removesuffix(suffix)[-_DIGITS:])
 
-def numbered(prefix: str, number: int, suffix: str = "") -> str:
-    """A path that sorts by its number."""
-    return f"{prefix}{number:06d}{suffix}"
+
+def last_number(spark: SparkSession, prefix: str, suffix: str = "") -> int:
+    """The highest of the :func:`numbers_in_use`; 0 if there is none."""
+    return next(numbers_in_use(spark, prefix, suffix), 0)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,18 +1,19 @@
 """Result tables as CSV with a header, for people and dashboards.
 
-Each write adds a numbered folder, ``<path>/version-000001``, and marks it when it is complete. Writing
+Each write adds a numbered folder, ``<path>/version-<n>``, and marks it when it is complete. Writing
 again therefore neither destroys earlier results nor mixes with them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from passagelab.sources.files import create_text, exists, last_number, numbered
+from passagelab.sources.files import create_text, last_number, numbered, numbers_in_use
 
 # Doubled quotes, no trimming and microseconds: values come back as they were written.
 CSV_WRITE_OPTIONS = {
@@ -48,10 +49,7 @@ def read_results(
     folders = list(islice(_complete_folders(spark, path), None if every_version else 1))
     if not folders:
         raise FileNotFoundError(f"No complete results at {path}")
-    results = _read_folder(spark, folders[0], declared)
-    for folder in folders[1:]:
-        results = results.unionByName(_read_folder(spark, folder, declared))
-    return results
+    return reduce(DataFrame.unionByName, (_read_folder(spark, folder, declared) for folder in folders))
 
 
 def has_results(spark: SparkSession, path: str) -> bool:
@@ -61,8 +59,7 @@ def has_results(spark: SparkSession, path: str) -> bool:
 
 def _complete_folders(spark: SparkSession, path: str) -> Iterator[str]:
     prefix = f"{path}/version-"
-    newest_first = (numbered(prefix, number) for number in range(last_number(spark, prefix), 0, -1))
-    return (folder for folder in newest_first if exists(spark, f"{folder}/{_COMPLETE}"))
+    return (numbered(prefix, number) for number in numbers_in_use(spark, prefix, f"/{_COMPLETE}"))
 
 
 def _read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from passagelab.sources.scratch import scratch_scope
 from passagelab.sources.versioned import Properties, VersionedTable
 
 # A micro-batch takes at most this much input per core.
 _BATCH_BYTES_PER_CORE = 128 << 20
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,12 +47,30 @@ def thin_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(thin_partition, rows.schema)
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since the last run with this checkpoint folder, then stop.
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything that has arrived since the last run with this checkpoint folder, then stop."""
+    start(spark, writer.trigger(availableNow=True), checkpoint).awaitTermination()
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a stream. Unless the session says otherwise, its state lies on disk, in one partition per core.
 
-    To run without stopping, give the writer a trigger and a ``checkpointLocation`` and start it yourself.
+    A stream fixes both for good when it first starts. It copies the session's settings, which are left as they were.
     """
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    defaults = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        try:
+            return writer.option("checkpointLocation", checkpoint).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def once_per_batch(

@@ -76,11 +76,18 @@ def test_results_survive_the_round_trip_exactly(spark, folder):
 def test_results_are_versioned_and_unfinished_ones_ignored(spark, folder):
     write_results(pairs(spark, [(1, "a")]), folder, partition_by="key")
     write_results(pairs(spark, [(2, "b")]), folder, partition_by="key")
-    Path(folder, "version-000003").mkdir()
+    Path(folder, "version-000000003").mkdir()
     assert rows_of(read_results(spark, folder, "key int, value string")) == [(2, "b")]
     assert rows_of(read_results(spark, folder, "key int, value string", every_version=True)) == [(1, "a"), (2, "b")]
 
 
+def test_versions_keep_counting_when_old_ones_have_expired(spark, folder):
+    Path(folder, "version-000000041").mkdir()
+    write_results(pairs(spark, [(1, "a")]), folder)
+    assert Path(folder, "version-000000042").is_dir()
+    assert rows_of(read_results(spark, folder, "key int, value string")) == [(1, "a")]
+
+
 def test_questions_survive_the_round_trip(spark, folder):
     write_questions(literal_rows(spark, enumerate(ODD_QUESTIONS), "question_id int, question string"), f"{folder}/q")
     expected = [(str(number), question) for number, question in enumerate(ODD_QUESTIONS)]

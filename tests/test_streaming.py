@@ -56,7 +56,7 @@ def test_a_stream_can_take_over_a_collection_that_was_built_in_batch(spark, tmp_
     changes = [(1, 1, False, "moss", at(0), at(0)), (2, 3, False, "stone lamp", at(0), at(0))]
     write_table(changes, "corpus_changes", tmp_path / "changes" / "0.parquet")
     stream = read_stream(spark, str(tmp_path / "changes"), SCHEMAS["corpus_changes"])
-    catch_up(index_changes(stream, collection), str(tmp_path / "checkpoint"))
+    catch_up(spark, index_changes(stream, collection), str(tmp_path / "checkpoint"))
     stored = dict(rows_of(collection.read(), "id", "text"))
     assert stored == {"1_0": "moss", "2_0": "rain", "3_0": "stone", "3_1": "lamp"}
 
@@ -67,7 +67,7 @@ def test_the_dashboard_is_updated_after_each_batch(spark, tmp_path):
         write_table([row], "retrieved_contexts", tmp_path / "contexts" / f"{number}.parquet")
     contexts = read_stream(spark, str(tmp_path / "contexts"), SCHEMAS["retrieved_contexts"], files_per_batch=1)
     figures = VersionedTable(spark, str(tmp_path / "figures"))
-    catch_up(track_daily_quality(contexts, figures), str(tmp_path / "checkpoint"))
+    catch_up(spark, track_daily_quality(contexts, figures), str(tmp_path / "checkpoint"))
     assert figures.version == 2
     assert rows_of(figures.read()) == [(at(0).date(), 2, 1, 0.5, 0.5)]
 
@@ -83,5 +83,5 @@ def test_a_lateness_limit_lets_the_join_forget_old_requests(spark, tmp_path):
         write_table(requests, "search_requests", tmp_path / "search_requests" / f"{number}.parquet")
         write_table(answers, "store_responses", tmp_path / "store_responses" / f"{number}.parquet")
         logs = [read_stream(spark, str(tmp_path / log), SCHEMAS[log]) for log in ("search_requests", "store_responses")]
-        catch_up(match_responses(*logs, matches, max_lateness="1 hour"), str(tmp_path / "checkpoint"))
+        catch_up(spark, match_responses(*logs, matches, max_lateness="1 hour"), str(tmp_path / "checkpoint"))
     assert rows_of(matches.read(), "question", "latency_us") == [("new", 1_000_000)]
