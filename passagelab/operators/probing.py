@@ -16,6 +16,8 @@ _SAMPLES_PER_CELL = 16
 _QUERIES_PER_PASS = 8192
 # Whatever the width, a query probes until its cells hold this many candidates per wanted hit.
 _CANDIDATES_PER_HIT = 4
+# Probing more of the cells than this is slower than one dense product with all of them.
+_WIDEST_USEFUL_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Probing:
     def hits(
         self, queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray, owners: np.ndarray
     ) -> Iterator[Hits]:
-        """As many hits as :func:`exact_hits`, which takes over where too few rows make cells worthwhile."""
+        """As many hits as :func:`exact_hits`, which takes over where rows are too few or too shapeless for cells."""
         n_cells = math.isqrt(len(candidates))
         if len(queries) <= self.sampled_queries or n_cells <= self.min_width:
             yield from exact_hits(queries, wanted, candidates, owners)
@@ -53,6 +55,9 @@ class Probing:
         truth = concatenate_hits(exact_hits(queries[sampled], wanted[sampled], candidates, owners))
         probes_needed = np.argsort(cells_by_distance(sampled), axis=1)[truth.queries, cell_of[truth.objects]] + 1
         width = max(self.min_width, np.quantile(probes_needed, self.recall, method="higher"))
+        if width > max(2 * self.min_width, _WIDEST_USEFUL_SHARE * n_cells):
+            yield from exact_hits(queries, wanted, candidates, owners)
+            return
 
         for start in range(0, len(queries), _QUERIES_PER_PASS):
             span = slice(start, start + _QUERIES_PER_PASS)

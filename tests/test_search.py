@@ -130,8 +130,8 @@ def test_approximate_search_returns_full_lists_of_mostly_right_hits(spark, tree,
     assert np.mean([hit.distance <= worst[hit.query] for hit in hits]) >= 0.9
 
 
-@pytest.mark.parametrize(("noise", "most_compared"), [(0.5, 0.25), (50, 1)], ids=["clustered", "shapeless"])
-def test_probing_compares_only_as_much_as_the_recall_needs(monkeypatch, noise, most_compared):
+@pytest.mark.parametrize(("noise", "is_clustered"), [(0.5, True), (50, False)])
+def test_clustered_vectors_are_probed_sparingly_and_shapeless_ones_searched_exactly(monkeypatch, noise, is_clustered):
     rng = np.random.default_rng(3)
     subjects = rng.normal(size=(40, 16))
     vectors = unit_rows(subjects[rng.integers(40, size=14_000)] + noise * rng.normal(size=(14_000, 16)))
@@ -145,8 +145,8 @@ def test_probing_compares_only_as_much_as_the_recall_needs(monkeypatch, noise, m
     monkeypatch.setattr("passagelab.operators.probing.rank_all", counting_rank_all)
     found, exact = (concatenate_hits(search(*problem)) for search in (Probing().hits, exact_hits))
     assert (found.queries == exact.queries).all()
-    assert (found.distances <= exact.distances[1::2].repeat(2)).mean() >= 0.95
-    assert 0 < sum(compared) < most_compared * 9000 * 5000
+    assert (found.distances <= exact.distances[1::2].repeat(2)).mean() >= (0.95 if is_clustered else 1)
+    assert bool(compared) == is_clustered and sum(compared) < 0.25 * 9000 * 5000
 
 
 STANDARD_REQUESTS = f"(SELECT * REPLACE (2 AS top_k) FROM {REQUESTS} WHERE len(embedding) = 64)"
