@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passagelab import queries
 from passagelab.clients.chat import HostedChatClient
 from passagelab.clients.models import parse_model, split_hosted_name
+from passagelab.functions.vectors import DEFAULT_DIMENSION
 from passagelab.operators.chat_judging import DEFAULT_PROMPT, ChatJudge
 from passagelab.operators.chunking import Chunking
 from passagelab.operators.dictionaries import CentroidEmbedder
@@ -125,7 +126,7 @@ def _embedder(spark: SparkSession, options: argparse.Namespace, model: str) -> E
         return parse_model(model)
     if options.word_vectors is None:
         raise SystemExit("The centroid model needs --word-vectors")
-    return CentroidEmbedder(read_parquet(spark, options.word_vectors, SCHEMAS["word_vectors"]))
+    return CentroidEmbedder(read_parquet(spark, options.word_vectors, SCHEMAS["word_vectors"]), options.word_dimension)
 
 
 def _judge(options: argparse.Namespace) -> Judge:
@@ -152,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     collection.add_argument("--root", required=True, help="the folder that holds the collections")
     collection.add_argument("--collection", default=DEFAULT_COLLECTION)
     dictionary.add_argument("--word-vectors", help="Parquet dictionary for the centroid model")
+    dictionary.add_argument("--word-dimension", type=int, default=DEFAULT_DIMENSION, help="the length of its vectors")
     questions.add_argument("--questions", required=True, help="delimited file with a question column")
     questions.add_argument("--separator", default=DEFAULT_SEPARATOR)
     questions.add_argument("--results", required=True, help="where the results are written")
