@@ -72,7 +72,7 @@ def judge_with_retries(spark: SparkSession, data_dir: str, model: str = "arbiter
     """Judge every context through a client with retries, here replaying the logged calls to ``model``."""
     tables, retries = Tables(spark, data_dir), RetryPolicy(max_calls=3, backoff_seconds=0)
     replayed = with_recordings(
-        tables.read("retrieved_contexts").select("context_id", "question", "retrieved_chunks"),
+        _contexts(spark, data_dir).select("context_id", "question", "retrieved_chunks"),
         tables.read("judge_replies").where(F.col("judge") == model).drop("judge", "billed_tokens"),
         key="context_id",
         order=["replied_at", "reply_id"],

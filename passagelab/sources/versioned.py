@@ -84,6 +84,10 @@ class VersionedTable:
             return self.replace(self._scan(manifest), {**manifest["properties"], **(properties or {})})
         return self._commit(manifest, properties)
 
+    def compact(self) -> DataFrame:
+        """Rewrite the table as one folder with the same rows and properties, as after many appends."""
+        return self.replace(self.read(), self.properties)
+
     def _manifest(self) -> dict[str, Any]:
         version = self.version
         if not version:

@@ -55,6 +55,14 @@ def test_upserts_and_appends_add_up_and_are_eventually_compacted(spark, folder):
         stored.append(spark.range(1))
 
 
+def test_compaction_keeps_rows_and_properties(spark, folder):
+    stored = VersionedTable(spark, folder)
+    for batch in range(2):
+        stored.append(pairs(spark, [(batch, "row")]), {"last_batch": batch})
+    assert rows_of(stored.compact()) == [(0, "row"), (1, "row")]
+    assert stored.properties == {"last_batch": 1} and len(stored.folders_in_use()) == 1
+
+
 def test_collections_ignore_case_and_guard_their_embedder(spark, folder):
     assert not Collection(spark, folder, "Index").exists()
     with pytest.raises(UnknownCollectionError):
