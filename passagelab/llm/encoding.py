@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -25,7 +26,9 @@ from passagelab.llm.batches import TextBytes, batch_bounds, offsets_of, owners
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 64 << 20
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
+_LONG_WORD = 40
 # A single space between two visible characters. Byte 0x81 ends "▁", which SentencePiece reads as a space.
 _PLAIN_GAP = re.compile(rb"(?<=[^\x00-\x20\x81]) (?=[^\x00-\x20])")
 # A vocabulary entry in which a space, in any of its usual spellings, follows a visible character.
@@ -50,21 +53,49 @@ class _SentencePiece:
 
 
 class _TokenizerJson:
+    """Normalising and splitting take the library three times as long as its model does. So a word of letters
+    that both steps handle one by one, with or without marks after it, is handed straight to the model."""
+
     def __init__(self, content: bytes) -> None:
-        self._model = tokenizers.Tokenizer.from_buffer(content)
-        self._model.no_truncation()
-        self._model.no_padding()
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._added = self._tokenizer.get_added_tokens_decoder().values()
+        self._spellings = {ord(letter): spelling for letter in _LATIN_LETTERS if (spelling := self._spelling(letter))}
+        marks = "".join(mark for mark in string.punctuation if self._pieces(f"aa{mark}") == ["aa", mark])
+        self._marks = marks if self._spellings else ""
+        self._letters = "".join(map(chr, self._spellings))
 
     def may_join_words(self) -> bool:
-        splitter, added = self._model.pre_tokenizer, self._model.get_added_tokens_decoder().values()
-        keeps_whole = splitter is None or len(splitter.pre_tokenize_str("of the")) < 2
-        return keeps_whole or any(token.rstrip or re.search(r"\s", token.content) for token in added)
+        is_kept_whole = len(self._pieces("of the")) < 2
+        return is_kept_whole or any(token.rstrip or re.search(r"\s", token.content) for token in self._added)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
+        words = [word if not (word := text.rstrip(self._marks)).strip(self._letters) else "" for text in texts]
+        rests = [text[len(word) :] for text, word in zip(texts, words)]
+        ids_of_rest, tokenize = self._encode_fully(list(set(rests))), self._tokenizer.model.tokenize
+        ids = ([token.id for token in tokenize(word.translate(self._spellings))] if word else [] for word in words)
+        return pa.array([own + ids_of_rest[rest] for own, rest in zip(ids, rests)], pa.list_(pa.uint32()))
+
+    def _encode_fully(self, texts: list[str]) -> dict[str, list[int]]:
         # Passed as the words of one sequence, the texts are still encoded one by one, and on a single thread.
-        encoded = self._model.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(texts))
-        return pa.ListArray.from_arrays(offsets_of(lengths), pa.array(encoded.ids, pa.uint32()))
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ids: dict[str, list[int]] = {text: [] for text in texts}
+        for number, token_id in zip(encoded.word_ids, encoded.ids):
+            ids[texts[number]].append(token_id)
+        return ids
+
+    def _spelling(self, letter: str) -> str | None:
+        """How the model sees a letter, provided that this does not depend on where in a word the letter stands."""
+        spelling = "".join(self._pieces(letter))
+        probes = {f"a{letter}a": f"a{spelling}a", letter * _LONG_WORD: spelling * _LONG_WORD}
+        is_plain = all(self._pieces(word) == [piece] for word, piece in probes.items())
+        return spelling if is_plain and not any(token.content[:1].isalpha() for token in self._added) else None
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [normal] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(normal)]
 
 
 @dataclass(frozen=True)
