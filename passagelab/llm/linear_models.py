@@ -11,6 +11,9 @@ import pyarrow as pa
 from passagelab.functions.matrices import run_starts
 from passagelab.llm.batches import batch_bounds, offsets_of
 
+# Beside rows of length 1, a larger constant would tie all steps together and slow the descent down.
+_BIAS_FEATURE = 0.3
+
 
 class SparseRows(NamedTuple):
     """A sparse matrix: row i has the ``values`` at the ``columns`` between ``offsets[i]`` and ``offsets[i + 1]``."""
@@ -26,7 +29,7 @@ class SparseRows(NamedTuple):
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The product with a dense vector."""
-        return self._row_sums(weights[self.columns] * self.values)
+        return self._row_sums(weights.take(self.columns) * self.values)
 
     def normalised(self) -> SparseRows:
         """Every row scaled to length 1; a row of zeros stays as it is."""
@@ -88,31 +91,33 @@ class Hyperplane(NamedTuple):
 
 
 def fit_svm(
-    rows: SparseRows, is_positive: np.ndarray, n_columns: int, cost: float, tolerance: float = 0.05
+    rows: SparseRows, is_positive: np.ndarray, n_columns: int, cost: float, tolerance: float = 0.1
 ) -> Hyperplane:
     """Minimise ``|w|² / 2 + cost * Σ hinge loss`` by dual coordinate descent (Hsieh et al., ICML 2008).
 
-    Each step solves exactly for the multiplier of one row. A pass visits the rows that break the optimality
-    conditions by more than ``tolerance``, and the fit ends when there is none. The bias is the weight of a
-    constant feature.
+    Each step solves exactly for the multiplier of one row. Passes visit only the support vectors and the rows
+    that break the optimality conditions, and the fit ends when no row breaks them by more than ``tolerance``.
+    The bias is the weight of a constant feature.
     """
     signs = np.where(is_positive, 1.0, -1.0)
     multipliers, weights, bias = np.zeros(len(signs)), np.zeros(n_columns, np.float32), 0.0
     random = np.random.default_rng(0)
     while True:
         gradients = signs * (rows.dot(weights) + bias) - 1
-        can_improve = ((gradients < -tolerance) & (multipliers < cost)) | ((gradients > tolerance) & (multipliers > 0))
-        if not can_improve.any():
+        can_rise, can_fall = multipliers < cost, multipliers > 0
+        is_off = (can_rise & (gradients < -tolerance)) | (can_fall & (gradients > tolerance))
+        if not is_off.any():
             return Hyperplane(weights, bias)
-        for row in random.permutation(np.flatnonzero(can_improve)):
+        for row in random.permutation(np.flatnonzero(is_off | (can_rise & can_fall))):
             entries = slice(rows.offsets[row], rows.offsets[row + 1])
-            columns, values = rows.columns[entries], rows.values[entries]
-            gradient = signs[row] * (float(weights[columns] @ values) + bias) - 1
-            best = min(max(multipliers[row] - gradient / (float(values @ values) + 1), 0.0), cost)
-            step = float((best - multipliers[row]) * signs[row])
-            weights[columns] += step * values
-            bias += step
-            multipliers[row] = best
+            columns, values = rows.columns[entries].astype(np.intp), rows.values[entries]
+            touched = weights.take(columns)
+            gradient = signs[row] * (float(touched @ values) + bias) - 1
+            best = min(max(multipliers[row] - gradient / (float(values @ values) + _BIAS_FEATURE**2), 0.0), cost)
+            if step := float((best - multipliers[row]) * signs[row]):
+                weights[columns] = touched + step * values
+                bias += step * _BIAS_FEATURE**2
+                multipliers[row] = best
 
 
 class Sigmoid(NamedTuple):

@@ -114,13 +114,20 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MI
 
 
 def ngrams_of(texts: pa.Array) -> SparseRows:
-    """Each text's tokens and token pairs, and its n-grams of token shapes, which show junk in any language."""
+    """Each text's tokens and token pairs, and its n-grams of token shapes, which show junk in any language.
+
+    Indicators cannot count, so the shape of a token also tells whether its pair stood in the text before.
+    """
     tokens = surface_tokens(TextBytes.of(texts))
-    ngrams = [tokens.hashes, combine(tokens.hashes, tokens.neighbours(tokens.hashes, 1))]
-    shapes = tokens.shapes
+    pairs = combine(tokens.hashes, tokens.neighbours(tokens.hashes, 1))
+    is_echo = np.ones(len(pairs), bool)
+    is_echo[np.unique(combine(pairs, tokens.texts), return_index=True)[1]] = False
+    shapes = combine(tokens.shapes, is_echo, tokens.hashes == tokens.neighbours(tokens.hashes, -1))
+
+    ngrams, shape_ngrams = [tokens.hashes, pairs], shapes
     for distance in range(1, _LONGEST_SHAPE_NGRAM):
-        shapes = combine(shapes, tokens.neighbours(tokens.shapes, distance))
-        ngrams.append(shapes)
+        shape_ngrams = combine(shape_ngrams, tokens.neighbours(shapes, distance))
+        ngrams.append(shape_ngrams)
     return count_features(((tokens.texts, hashes) for hashes in ngrams), len(texts), _FEATURE_BITS)
 
 
@@ -141,4 +148,4 @@ def _fit_machine(ngrams: SparseRows, is_good: np.ndarray, cost: float) -> _Machi
 
 
 def _scaled(ngrams: SparseRows, ratios: np.ndarray) -> SparseRows:
-    return ngrams._replace(values=ratios[ngrams.columns]).normalised()
+    return ngrams._replace(values=ratios.take(ngrams.columns)).normalised()
