@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from passagelab.llm.documents import first_per_key, unused_name, whole_text
 from passagelab.sources.scratch import materialize
 
-# With this many counters, a digest that is not split off has under 0.02% of the rows.
+# With this many counters, a digest that is not split off has under 0.03% of the rows.
 N_COUNTERS = 30_000
 
 # A run of ASCII white space, other than a single space, which needs no replacing.
@@ -66,18 +66,16 @@ def drop_copies(docs: DataFrame, n_counters: int = N_COUNTERS) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, column: str, n_counters: int) -> DataFrame:
-    """At most ``n_counters`` values of a column, among them all that fill more than ``6 / n_counters`` of the rows.
+    """At most ``n_counters`` values of a column, among them all that fill more than ``8 / n_counters`` of the rows.
 
-    Spark's ``approx_top_k`` family keeps the mergeable Misra-Gries summary of Anderson et al. (IMC 2017): when
-    all counters are taken, all are lowered and those at zero are freed. Each task sends one summary, and
-    they are merged in two levels.
+    Spark's ``approx_top_k`` is the mergeable Misra-Gries summary of Anderson et al. (IMC 2017): when all counters
+    are taken, all are lowered and those at zero are freed. Each task sends one summary. Some hundreds are merged
+    at a time, and then the surviving counters are added up.
     """
-    summaries = rows.groupBy((F.spark_partition_id() / _SUMMARIES_PER_MERGE).cast("int")).agg(
-        F.call_function("approx_top_k_accumulate", F.col(column), F.lit(n_counters)).alias("summary")
-    )
-    merged = summaries.agg(F.call_function("approx_top_k_combine", F.col("summary"), F.lit(n_counters)).alias("summary"))
-    counters = F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(n_counters))
-    return merged.select(F.explode(counters["item"]).alias(column))
+    summary = F.call_function("approx_top_k", F.col(column), F.lit(n_counters), F.lit(n_counters))
+    merged = rows.groupBy((F.spark_partition_id() / _SUMMARIES_PER_MERGE).cast("int")).agg(summary.alias("counters"))
+    totals = merged.select(F.inline("counters")).groupBy("item").agg(F.sum("count").alias("total"))
+    return totals.orderBy(F.desc("total"), "item").limit(n_counters).select(F.col("item").alias(column))
 
 
 def _digests(docs: DataFrame) -> DataFrame:
