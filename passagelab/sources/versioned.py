@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from passagelab.sources.files import create_text, last_number, numbered, read_text
+from passagelab.sources.files import count_and_size, create_text, last_number, numbered, read_text
 
-# After this many upserts the next one rewrites the table, which keeps reading cheap.
+# A table has at most this many layers of upserts on top of its base, which keeps reading cheap.
 MAX_UPSERTS = 8
 
 Properties = Mapping[str, Any]
@@ -61,32 +61,45 @@ class VersionedTable:
     ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         layers = [{"rows": [self._write(rows, partition_by)], "keys": []}]
-        return self._commit({"schema": rows.schema.jsonValue(), "layers": layers, "properties": {}}, properties)
+        manifest = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "layers": layers}
+        return self._commit({**manifest, "properties": {}}, properties)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> DataFrame:
-        """Add ``rows`` and return the whole table."""
+        """Add ``rows``, in subfolders if the table has them, and return the whole table."""
         if not self.exists():
             return self.replace(rows, properties)
         manifest = self._manifest()
-        manifest["layers"][-1]["rows"].append(self._write(self._conform(rows, manifest)))
+        manifest["layers"][-1]["rows"].append(self._write_rows(rows, manifest))
         return self._commit(manifest, properties)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, properties: Properties | None = None) -> DataFrame:
-        """Drop the stored rows that match a row of ``keys``, add ``rows`` and return the whole table."""
+        """Drop the stored rows that match a row of ``keys``, add ``rows`` and return the whole table.
+
+        The change is written as a layer of its own. Layers are merged only with others of their size, so a
+        row is rewritten a logarithmic number of times, and small changes leave a large table alone.
+        """
         if not self.exists():
             return self.replace(rows, properties)
         manifest = self._manifest()
         if manifest.setdefault("key", keys.columns) != keys.columns:
             raise ValueError(f"{self.path} is keyed by {manifest['key']}, not by {keys.columns}")
-        layer = {"rows": [self._write(self._conform(rows, manifest))], "keys": [self._write(keys)]}
-        manifest["layers"].append(layer)
+        manifest["layers"].append({"rows": [self._write_rows(rows, manifest)], "keys": [self._write(keys)]})
         if len(manifest["layers"]) > MAX_UPSERTS + 1:
-            return self.replace(self._scan(manifest), {**manifest["properties"], **(properties or {})})
+            self._merge_newest_layers(manifest)
         return self._commit(manifest, properties)
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one folder with the same rows and properties, as after many appends."""
-        return self.replace(self.read(), self.properties)
+        return self.replace(self.read(), self.properties, self._manifest().get("partition_by", ()))
+
+    def _merge_newest_layers(self, manifest: dict[str, Any]) -> None:
+        layers = manifest["layers"]
+        folders = ([f"{self.path}/{name}" for name in layer["rows"]] for layer in layers)
+        sizes = [sum(count_and_size(self.spark, folder)[1] for folder in own) for own in folders]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(layers) - 2)
+        newest = {**manifest, "layers": layers[first:]}
+        keys = [self._write(self._stack(newest, "keys").drop("_layer").distinct())] if first else []
+        layers[first:] = [{"rows": [self._write_rows(self._scan(newest), manifest)], "keys": keys}]
 
     def _manifest(self) -> dict[str, Any]:
         version = self.version
@@ -105,29 +118,30 @@ class VersionedTable:
         rows.write.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
         return name
 
-    def _conform(self, rows: DataFrame, manifest: dict[str, Any]) -> DataFrame:
+    def _write_rows(self, rows: DataFrame, manifest: dict[str, Any]) -> str:
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(manifest["schema"])}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        return rows.select(*stored)
+        return self._write(rows.select(*stored), manifest.get("partition_by", ()))
 
     def _scan(self, manifest: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        rows = self._stack(manifest["layers"], "rows", schema)
+        rows = self._stack(manifest, "rows")
         if len(manifest["layers"]) > 1:
-            keys = self._stack(manifest["layers"], "keys", StructType([schema[c] for c in manifest["key"]]))
+            keys = self._stack(manifest, "keys")
             same_key = [rows[column] == keys[column] for column in manifest["key"]]
             rows = rows.join(keys, [*same_key, rows["_layer"] < keys["_layer"]], "left_anti")
-        return rows.select(*schema.names)
-
-    def _stack(self, layers: list[dict[str, list[str]]], part: str, schema: StructType) -> DataFrame:
-        scans = [
-            self.spark.read.schema(schema)
-            .parquet(*(f"{self.path}/{name}" for name in layer[part]))
-            .withColumn("_layer", F.lit(number))
-            for number, layer in enumerate(layers)
-            if layer[part]
-        ]
+        return rows.select(*StructType.fromJson(manifest["schema"]).names)
+
+    def _stack(self, manifest: dict[str, Any], part: str) -> DataFrame:
+        """The ``rows`` or the ``keys`` of all layers, each with the number of its ``_layer``."""
+        schema = StructType.fromJson(manifest["schema"])
+        reader = self.spark.read.schema(schema if part == "rows" else StructType([schema[c] for c in manifest["key"]]))
+        scans = []
+        for number, layer in enumerate(manifest["layers"]):
+            folders = [f"{self.path}/{name}" for name in layer[part]]
+            # One scan cannot discover the subfolders of several folders.
+            together = [[folder] for folder in folders] if manifest.get("partition_by") else filter(None, [folders])
+            scans += [reader.parquet(*paths).withColumn("_layer", F.lit(number)) for paths in together]
         return reduce(DataFrame.unionByName, scans)
 
 
