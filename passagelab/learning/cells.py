@@ -6,13 +6,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagelab.functions.matrices import to_matrix, to_vectors, unit_rows
-from passagelab.functions.scalars import rounded
+from passagelab.functions.scalars import COMPARED_DECIMALS, rounded
 from passagelab.functions.vectors import DEFAULT_DIMENSION, is_usable_vector
-from passagelab.learning.kmeans import cluster_means, cluster_sample, cluster_sums, nearest_centroids, seed_sample
+from passagelab.learning.kmeans import (
+    FitError,
+    cluster_means,
+    cluster_sample,
+    cluster_sums,
+    nearest_centroids,
+    seed_sample,
+)
 from passagelab.learning.sums import sum_statistic
 from passagelab.sources.scratch import cached
 
@@ -43,8 +50,19 @@ class Cells:
             distances = 1 - np.einsum("ij,ij->i", points, directions[cells])
             return pa.StructArray.from_arrays([cells.astype(np.int32), distances], ["cell", "distance"])
 
-        placed = self._usable(rows).withColumn("_place", place("embedding"))
-        return placed.select(*rows.columns, "_place.cell", rounded("_place.distance").alias("distance"))
+        return self._with_place(rows, place("embedding"))
+
+    def admit(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`assign` for rows that came after the fit: the nearest centroid wins, the lowest on a tie."""
+        directions = unit_rows(self.centroids)
+
+        @F.arrow_udf("cell int, distance double")
+        def place(vectors: pa.Array) -> pa.Array:
+            distances = 1 - np.einsum("ij,kj->ik", unit_rows(to_matrix(vectors)), directions)
+            cells = distances.round(COMPARED_DECIMALS).argmin(axis=1).astype(np.int32)
+            return pa.StructArray.from_arrays([cells, distances[np.arange(len(cells)), cells]], ["cell", "distance"])
+
+        return self._with_place(rows, place("embedding"))
 
     def with_probe_order(self, queries: DataFrame) -> DataFrame:
         """The queries with a usable ``embedding``, with ``probe_order``: all cells, nearest centroid first."""
@@ -69,6 +87,10 @@ class Cells:
         table = frame.toArrow().sort_by("cell")
         return cls(to_matrix(table["anchor"]), to_matrix(table["centroid"]))
 
+    def _with_place(self, rows: DataFrame, place: Column) -> DataFrame:
+        placed = self._usable(rows).withColumn("_place", place)
+        return placed.select(*rows.columns, "_place.cell", rounded("_place.distance").alias("distance"))
+
     def _usable(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_usable_vector("embedding", self.dimension))
 
@@ -83,7 +105,7 @@ def fit_cells(
     """Spherical k-means over all usable vectors, repeatable to the last bit.
 
     Passes over the data continue until ``settled_share`` of the vectors have no centroid nearer than
-    their own. A pass shuffles one small array per task.
+    their own; if ``max_passes`` do not get there, that is an error. A pass shuffles one small array per task.
     """
     with cached(rows.where(is_usable_vector("embedding", dimension)).select("embedding")) as vectors:
         seeds = seed_sample(vectors, min(_SEEDS_PER_CELL * n_cells, _MAX_SEEDS))
@@ -97,6 +119,8 @@ def fit_cells(
             if n_settled >= settled_share * sums[:, -1].sum():
                 break
             anchors, sums = moved_anchors, moved_sums
+        else:
+            raise FitError(f"Fewer than {settled_share:.1%} of the vectors were settled after {max_passes} passes")
     is_used = sums[:, -1] > 0
     return Cells(anchors[is_used], cluster_means(sums, anchors)[is_used])
 

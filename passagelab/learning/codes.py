@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagelab.functions.matrices import to_matrix, to_vectors
+from passagelab.functions.matrices import to_matrix, to_vectors, unit_rows
 from passagelab.functions.vectors import DEFAULT_DIMENSION, is_usable_vector
-from passagelab.learning.kmeans import cluster_means, cluster_sample, cluster_sums, nearest_centroids, seed_sample
+from passagelab.learning.kmeans import (
+    FIXED_POINT,
+    FitError,
+    cluster_means,
+    cluster_sample,
+    cluster_sums,
+    nearest_centroids,
+    seed_sample,
+)
 from passagelab.learning.sums import sum_statistic, unit_slices
 from passagelab.sources.scratch import cached
 
 WORDS_PER_SEGMENT = 256
 _SEEDS = 8 * WORDS_PER_SEGMENT
+# A pass that lowers the distortion by less than this share shows that the codebook is as good as it gets.
+_LEAST_GAIN = 0.001
 
 
 @dataclass(frozen=True)
@@ -25,16 +36,20 @@ class Codebook:
 
     words: np.ndarray
 
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors that the codes stand for."""
+        return len(self.words) * self.words.shape[2]
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """The rows with a usable ``embedding``, with its ``code``."""
-        n_segments, _, width = self.words.shape
 
         @F.arrow_udf("binary")
         def to_code(vectors: pa.Array) -> pa.Array:
             codes = np.vstack([self.nearest_words(points) for points in unit_slices(vectors)]).astype(np.uint8)
             return pa.array([code.tobytes() for code in codes], pa.binary())
 
-        return rows.where(is_usable_vector("embedding", n_segments * width)).withColumn("code", to_code("embedding"))
+        return rows.where(is_usable_vector("embedding", self.dimension)).withColumn("code", to_code("embedding"))
 
     def decode(self, rows: DataFrame, output: str = "decoded") -> DataFrame:
         """Add the vector that each ``code`` stands for."""
@@ -66,9 +81,17 @@ class Codebook:
 
 
 def fit_codebook(
-    rows: DataFrame, code_bytes: int = 16, dimension: int = DEFAULT_DIMENSION, passes: int = 3
+    rows: DataFrame,
+    code_bytes: int = 16,
+    dimension: int = DEFAULT_DIMENSION,
+    min_passes: int = 3,
+    max_distortion: float = 0.08,
 ) -> Codebook:
-    """Seed the words from a bounded sample and refine them, all segments at once, on every usable vector."""
+    """Seed the words from a bounded sample and refine them, all segments at once, on every usable vector.
+
+    Passes continue until the mean cosine distance between the vectors and their codes is at most
+    ``max_distortion``. If it stops falling before that, the codes are too short, which is an error.
+    """
     if dimension % code_bytes:
         raise ValueError(f"{dimension} dimensions cannot be cut into {code_bytes} equal segments")
     segment_shape = (WORDS_PER_SEGMENT, dimension // code_bytes)
@@ -80,18 +103,28 @@ def fit_codebook(
             np.resize(cluster_sample(part, WORDS_PER_SEGMENT, spherical=False, iterations=2), segment_shape)
             for part in np.hsplit(seeds, code_bytes)
         ]
-        codebook = Codebook(np.stack(first_words))
-        for _ in range(passes):
-            codebook = _refine(vectors, codebook)
-    return codebook
-
-
-def _refine(vectors: DataFrame, codebook: Codebook) -> Codebook:
+        codebook, earlier = Codebook(np.stack(first_words)), np.inf
+        for n_passes in count(1):
+            refined, distortion = _refine(vectors, codebook)
+            if n_passes >= min_passes and distortion <= max_distortion:
+                return codebook
+            if distortion > max(max_distortion, (1 - _LEAST_GAIN) * earlier):
+                raise FitError(f"Codes of {code_bytes} bytes distort by {distortion:.3f}, more than {max_distortion}")
+            codebook, earlier = refined, distortion
+
+
+def _refine(vectors: DataFrame, codebook: Codebook) -> tuple[Codebook, float]:
+    """A better codebook, and the mean distortion of the given one."""
     n_segments, _, width = codebook.words.shape
 
     def statistic(points: np.ndarray) -> np.ndarray:
-        segments = zip(np.hsplit(points, n_segments), codebook.nearest_words(points).T)
-        return np.stack([cluster_sums(part, chosen, WORDS_PER_SEGMENT) for part, chosen in segments])
-
-    sums = sum_statistic(vectors, statistic, (n_segments, WORDS_PER_SEGMENT, width + 1))
-    return Codebook(cluster_means(sums, codebook.words))
+        chosen = codebook.nearest_words(points)
+        segments = zip(np.hsplit(points, n_segments), chosen.T)
+        sums = [cluster_sums(part, own, WORDS_PER_SEGMENT) for part, own in segments]
+        decoded = unit_rows(codebook.words[np.arange(n_segments), chosen].reshape(points.shape))
+        similarities = np.rint(np.einsum("ij,ij->i", points, decoded) * FIXED_POINT).astype(np.int64)
+        return np.append(sums, similarities.sum())
+
+    totals = sum_statistic(vectors, statistic, (n_segments * WORDS_PER_SEGMENT * (width + 1) + 1,))
+    sums = totals[:-1].reshape(n_segments, WORDS_PER_SEGMENT, width + 1)
+    return Codebook(cluster_means(sums, codebook.words)), 1 - totals[-1] / FIXED_POINT / sums[0, :, -1].sum()

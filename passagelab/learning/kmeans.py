@@ -13,6 +13,11 @@ FIXED_POINT = 1 << 46
 
 # On this grid a dot product of unit vectors is exact in double precision.
 _GRID = 1 << 24
+_DISTANCES_AT_ONCE = 1 << 22
+
+
+class FitError(RuntimeError):
+    """A fit ended short of the quality that was asked for."""
 
 
 def seed_sample(vectors: DataFrame, size: int) -> np.ndarray | None:
@@ -23,12 +28,17 @@ def seed_sample(vectors: DataFrame, size: int) -> np.ndarray | None:
     return unit_rows(to_matrix(sample["embedding"])) if sample.num_rows else None
 
 
+def on_grid(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of at most unit length as whole numbers, whose products do not depend on the order of summing."""
+    return np.rint(vectors * _GRID)
+
+
 def nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """The nearest centroid of each point. The arithmetic is exact, so equal points always agree."""
-    points, centroids = np.rint(points * _GRID), np.rint(centroids * _GRID)
-    closeness = points @ centroids.T
-    closeness -= (centroids**2).sum(axis=1) / 2
-    return closeness.argmax(axis=1)
+    centroids = on_grid(centroids)
+    half_squares = (centroids**2).sum(axis=1) / 2
+    parts = np.array_split(on_grid(points), 1 + len(points) * len(centroids) // _DISTANCES_AT_ONCE)
+    return np.concatenate([(part @ centroids.T - half_squares).argmax(axis=1) for part in parts])
 
 
 def cluster_sums(points: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
@@ -60,8 +70,12 @@ def cluster_sample(points: np.ndarray, k: int, spherical: bool, iterations: int
         if not gaps.any():
             break
         seeds.append(int(np.searchsorted(np.cumsum(gaps), random.random() * gaps.sum())))
-    centroids = points[seeds]
+    return refine_centroids(points, points[seeds], spherical, iterations)
+
+
+def refine_centroids(points: np.ndarray, centroids: np.ndarray, spherical: bool, iterations: int) -> np.ndarray:
+    """Move each centroid to the mean of its points, so many times."""
     for _ in range(iterations):
-        means = cluster_means(cluster_sums(points, nearest_centroids(points, centroids), len(seeds)), centroids)
+        means = cluster_means(cluster_sums(points, nearest_centroids(points, centroids), len(centroids)), centroids)
         centroids = unit_rows(means) if spherical else means
     return centroids

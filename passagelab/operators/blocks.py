@@ -2,29 +2,40 @@
 
 Nearest-neighbour search, substring search and dominance counting all relate every row of one table to
 every row of another. None of them has to produce those pairs: a task takes one bounded block from each
-side and returns the few rows that matter. If the left side is measured to be small it is broadcast and the
-right side is never shuffled. Otherwise both sides are hashed into as many blocks as their size requires,
-so a group that holds most of the data simply becomes more tasks.
+side and returns the few rows that matter. How the blocks meet depends on the measured size of the left side:
+
+- If all of it is small, it is broadcast and the right side is never shuffled.
+- Otherwise a group whose left rows are few is shuffled, and they are copied to each block of its right rows.
+  These blocks are at least as large as the copy, so the shuffle stays in proportion to the data.
+- The right rows of any other group are written once and stay in place. Its left rows pass them in waves
+  that are small enough to broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, FloatType, IntegerType, StringType, StructField, StructType
 
 from passagelab.functions.scalars import or_zero
 from passagelab.sources.literals import literal_rows
-from passagelab.sources.scratch import materialize
+from passagelab.sources.scratch import materialize, scratch_folder
 
 # Both sides carry this non-null column. Only rows with equal values need to meet.
 GROUP = "_group"
 
+_SLICES_PER_WAVE = 16
+# The shelf, which is a folder of the written right side, that all shuffled groups share.
+_COMMON_SHELF = 0
+
 
 @dataclass(frozen=True)
 class SizeLimits:
@@ -41,6 +52,11 @@ class SizeLimits:
     block_bytes: int = 16 << 20
     inline_hits: int = 50_000
 
+    @property
+    def wave_bytes(self) -> int:
+        """The most of the left side that a task holds."""
+        return max(self.broadcast_bytes, self.block_bytes)
+
 
 @dataclass(frozen=True)
 class BlockComparison:
@@ -52,12 +68,14 @@ class BlockComparison:
             It yields its result in one or more pieces.
         schema: the columns that ``compare`` yields.
         splits_left: turn this off if each left group is small by construction and has to stay whole.
+        merge: shrinks the results of several blocks, so that a task emits no more for many blocks than for one.
     """
 
     prepare: Callable[[pa.Table], Any]
     compare: Callable[[Any, pa.Table], Iterable[pa.Table]]
     schema: StructType
     splits_left: bool = True
+    merge: Callable[[pa.Table], pa.Table] | None = None
 
 
 @dataclass(frozen=True)
@@ -65,21 +83,29 @@ class MeasuredSide:
     """The left side of a comparison, with a ``local`` copy if it was found small enough to broadcast."""
 
     rows: DataFrame
+    weight: Column
     local: pa.Table | None
     limits: SizeLimits
 
 
-def measure(rows: DataFrame, limits: SizeLimits) -> MeasuredSide:
-    """Add up the size of the rows on the cluster, and fetch them only if it is within the broadcast limit."""
-    size = rows.agg(or_zero(F.sum(row_bytes(rows)))).first()[0]
-    return MeasuredSide(rows, rows.toArrow() if size <= limits.broadcast_bytes else None, limits)
+def measure(rows: DataFrame, limits: SizeLimits, result_bytes: Column | int = 0) -> MeasuredSide:
+    """Add up the size of the rows on the cluster, and fetch them only if it is within the broadcast limit.
+
+    ``result_bytes`` is what a task may have to hold for a row besides the row itself.
+    """
+    weight = row_bytes(rows) + result_bytes
+    size = rows.agg(or_zero(F.sum(weight))).first()[0]
+    return MeasuredSide(rows, weight, rows.toArrow() if size <= limits.broadcast_bytes else None, limits)
 
 
 def compare_blocks(left: MeasuredSide, right: DataFrame, comparison: BlockComparison) -> DataFrame:
-    """Run the comparison so that each left row meets each right row of its group exactly once."""
-    if left.local is not None:
-        return _compare_with_broadcast(left.local, right, comparison, left.limits.block_bytes)
-    return _compare_with_shuffle(left.rows, right, comparison, left.limits.block_bytes)
+    """Have each left row meet each right row of its group exactly once. ``right`` is computed once."""
+    spark = right.sparkSession
+    if left.local is None:
+        return _compare_large(left, right, comparison)
+    if not left.local.num_rows:
+        return literal_rows(spark, [], comparison.schema)
+    return _compare_with_broadcast(spark.sparkContext.broadcast(left.local), right, comparison, left.limits)
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -91,24 +117,20 @@ def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"4L + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, ArrayType):
-        element_bytes = 4 if isinstance(field.dataType.elementType, FloatType) else 8
+        element_bytes = 4 if isinstance(field.dataType.elementType, (FloatType, IntegerType)) else 8
         return f"4L + {element_bytes}L * coalesce(array_size(`{field.name}`), 0)"
     return "8L"
 
 
 def _compare_with_broadcast(
-    left: pa.Table, right: DataFrame, comparison: BlockComparison, block_bytes: int
+    left: Broadcast, right: DataFrame, comparison: BlockComparison, limits: SizeLimits
 ) -> DataFrame:
-    spark = right.sparkSession
-    if not left.num_rows:
-        return literal_rows(spark, [], comparison.schema)
-    shared = spark.sparkContext.broadcast(left)
-
     def compare_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prepared = comparison.prepare(shared.value)
-        for block in _gather(batches, block_bytes):
-            for piece in comparison.compare(prepared, block):
-                yield from piece.to_batches()
+        prepared = comparison.prepare(left.value)
+        blocks = _gather(batches, limits.block_bytes)
+        pieces = (piece for block in blocks for piece in comparison.compare(prepared, block))
+        for piece in _fold(pieces, comparison.merge, limits.wave_bytes) if comparison.merge else pieces:
+            yield from piece.to_batches()
 
     return right.mapInArrow(compare_partition, comparison.schema)
 
@@ -125,28 +147,75 @@ def _gather(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(pending)
 
 
-def _compare_with_shuffle(
-    left: DataFrame, right: DataFrame, comparison: BlockComparison, block_bytes: int
-) -> DataFrame:
-    def count_blocks(rows: DataFrame, side: str, splits: bool) -> DataFrame:
-        n_blocks = F.ceil(F.sum(row_bytes(rows)) / block_bytes) if splits else F.lit(1).cast("bigint")
-        return rows.groupBy(GROUP).agg(n_blocks.alias(f"_n_{side}"))
+def _fold(pieces: Iterable[pa.Table], merge: Callable[[pa.Table], pa.Table], max_bytes: int) -> Iterator[pa.Table]:
+    """Merge the pieces into a running result, which is let go early only if it outgrows ``max_bytes``."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += piece.nbytes
+        if size > 2 * max_bytes:
+            held = [merge(pa.concat_tables(held))]
+            if held[0].nbytes > max_bytes:
+                yield held.pop()
+            size = sum(part.nbytes for part in held)
+    if held:
+        yield merge(pa.concat_tables(held))
+
+
+def _compare_large(left: MeasuredSide, right: DataFrame, comparison: BlockComparison) -> DataFrame:
+    rows = materialize(left.rows.withColumn("_bytes", left.weight), "left-side")
+    needs_waves = (F.col("_left_bytes") > left.limits.wave_bytes) & F.lit(comparison.splits_left)
+    shelf = F.when(needs_waves, F.xxhash64(GROUP).bitwiseOR(1)).otherwise(_COMMON_SHELF)
+    groups = rows.groupBy(GROUP).agg(F.sum("_bytes").alias("_left_bytes")).withColumn("_shelf", shelf)
+    groups = materialize(groups, "group-sizes")
+
+    sides = rows.join(groups, GROUP), materialize(right.join(groups, GROUP), "right-side", partition_by=["_shelf"])
+    is_common = F.col("_shelf") == _COMMON_SHELF
+    shuffled = _compare_with_shuffle(*(side.where(is_common) for side in sides), comparison, left.limits)
+    if groups.where(~is_common).isEmpty():
+        return shuffled
+    return shuffled.unionByName(_compare_in_waves(*(side.where(~is_common) for side in sides), comparison, left.limits))
 
-    counts = count_blocks(left, "left", comparison.splits_left).join(count_blocks(right, "right", True), GROUP)
-    layout = materialize(counts, "block-layout")
 
-    def address(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(layout, GROUP).select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(f"_n_{own}")).alias(f"_{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)).alias(f"_{other}_block"),
-        )
+def _compare_with_shuffle(
+    left: DataFrame, right: DataFrame, comparison: BlockComparison, limits: SizeLimits
+) -> DataFrame:
+    n_blocks = F.ceil(F.sum(row_bytes(right) / F.greatest("_left_bytes", F.lit(limits.block_bytes))))
+    layout = materialize(right.groupBy(GROUP).agg(n_blocks.alias("_n_blocks")), "block-layout")
+    copies = left.join(layout, GROUP).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)))
+    blocks = right.join(layout, GROUP).withColumn("_block", F.pmod(F.xxhash64(*right.columns), F.col("_n_blocks")))
 
     def compare_pair(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
         return pa.concat_tables(comparison.compare(comparison.prepare(left_block), right_block))
 
-    pair = (GROUP, "_left_block", "_right_block")
-    # Naming the columns afresh lets a table be compared with itself.
-    left_blocks = address(left.toDF(*left.columns), "left", "right").groupBy(*pair)
-    right_blocks = address(right, "right", "left").groupBy(*pair)
-    return left_blocks.cogroup(right_blocks).applyInArrow(compare_pair, comparison.schema)
+    left_groups, right_groups = (side.drop("_n_blocks").groupBy(GROUP, "_block") for side in (copies, blocks))
+    return left_groups.cogroup(right_groups).applyInArrow(compare_pair, comparison.schema)
+
+
+def _compare_in_waves(left: DataFrame, right: DataFrame, comparison: BlockComparison, limits: SizeLimits) -> DataFrame:
+    spark, order = right.sparkSession, ["_shelf", "_slice"]
+    n_slices = F.ceil(F.col("_left_bytes") * _SLICES_PER_WAVE / limits.wave_bytes)
+    sliced = left.withColumn("_slice", F.pmod(F.xxhash64(*left.columns), n_slices))
+    # In this order, the scan for a wave skips the files of all others.
+    sliced = materialize(sliced.orderBy(*order), "left-slices")
+    sizes = sliced.groupBy(*order).agg(F.sum("_bytes")).orderBy(*order).collect()
+
+    folder = scratch_folder(spark, "wave-results")
+    for shelf, first, last in _plan_waves(sizes, limits.wave_bytes):
+        on_shelf = F.col("_shelf") == shelf
+        wave = spark.sparkContext.broadcast(sliced.where(on_shelf & F.col("_slice").between(first, last)).toArrow())
+        _compare_with_broadcast(wave, right.where(on_shelf), comparison, limits).write.parquet(folder, mode="append")
+        wave.destroy()
+    return spark.read.schema(comparison.schema).parquet(folder)
+
+
+def _plan_waves(sizes: Iterable[tuple[int, int, int]], wave_bytes: int) -> Iterator[tuple[int, int, int]]:
+    """From the shelf, number and size of each slice, the shelf and the first and last slice of each wave."""
+    for shelf, slices in groupby(sizes, itemgetter(0)):
+        first, load = 0, 0
+        for _, number, size in slices:
+            if load and load + size > wave_bytes:
+                yield shelf, first, number - 1
+                first, load = number, 0
+            load += size
+        yield shelf, first, number

@@ -24,12 +24,17 @@ def with_source_counts(passages: DataFrame, documents: DataFrame, limits: SizeLi
     def texts_of(rows: DataFrame) -> DataFrame:
         return rows.select("text", F.lit("all").alias(GROUP)).dropna()
 
-    comparison = BlockComparison(_PassageFinder, _PassageFinder.count, StructType.fromDDL("text string, n bigint"))
+    schema = StructType.fromDDL("text string, n bigint")
+    comparison = BlockComparison(_PassageFinder, _PassageFinder.count, schema, merge=_add_counts)
     found = compare_blocks(measure(texts_of(passages).distinct(), limits), texts_of(documents), comparison)
     counts = found.groupBy("text").agg(F.sum("n").alias("n"))
     return passages.join(counts, "text", "left").select(*passages.columns, or_zero("n").alias("n_sources"))
 
 
+def _add_counts(counts: pa.Table) -> pa.Table:
+    return counts.group_by("text").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+
+
 class _PassageFinder:
     def __init__(self, passages: pa.Table) -> None:
         texts = passages["text"].to_pylist()

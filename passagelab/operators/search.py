@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -10,18 +10,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from passagelab.functions.scalars import or_empty
 from passagelab.operators.blocks import GROUP, BlockComparison, MeasuredSide, SizeLimits, compare_blocks, measure
 from passagelab.operators.grouping import earliest_per_key, ordered_list
-from passagelab.operators.vector_blocks import GroupSearch, VectorBlock, exact_hits, nearest_in_block
-from passagelab.sources.scratch import materialize
+from passagelab.operators.vector_blocks import VectorBlock, best_hits, nearest_in_block, spell_out
+from passagelab.sources.scratch import materialize, rereadable
 
 # The number of hits when a request does not ask for one, and the number that an evaluation retrieves.
 STORE_TOP_K = 25
 EVALUATION_TOP_K = 2
 
+# About what a task holds for each hit that a query asks for.
+_HIT_BYTES = 48
+
 
 @dataclass(frozen=True)
 class SearchColumns:
@@ -58,30 +61,24 @@ def nearest_neighbours(
     top_k: int | Column = STORE_TOP_K,
     columns: SearchColumns = SearchColumns(),
     limits: SizeLimits = SizeLimits(),
-    search: GroupSearch = exact_hits,
 ) -> DataFrame:
     """The ``top_k`` nearest objects of every query, one row per hit with ``hit_rank`` and ``distance``.
 
-    Only usable vectors of equal length meet. ``top_k`` may be an expression on the query. Each task runs
-    ``search`` on a pair of blocks and returns at most ``top_k`` rows per query, so pairs are never materialised.
+    Only usable vectors of equal length meet. ``top_k`` may be an expression on the query. A task keeps the best
+    hits over all its blocks and returns at most ``top_k`` rows per query, so pairs are never materialised.
+    An index that is not stored yet is computed only once.
     """
-    asked = measure(searchable_queries(queries, top_k, columns), limits)
-    is_inline = asked.local is not None and (pc.sum(asked.local["top_k"]).as_py() or 0) <= limits.inline_hits
-    eligible = index.where(F.isnotnull(columns.one_per)) if columns.one_per else index
-    objects = searchable(eligible, columns.within).select(
-        GROUP, "embedding", *columns.tie_break, *(columns.carry if is_inline else ())
-    )
-    return attach_carried(search_groups(asked, objects, top_k, columns, search), index, columns)
+    return _search(measure_queries(searchable_queries(queries, top_k, columns), limits), index, top_k, columns)
 
 
-def searchable(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+def searchable(rows: DataFrame, within: Sequence[str], dimension: str = "array_size(embedding)") -> DataFrame:
     """The rows with the group in which each looks for matches.
 
     Unusable vectors are dropped later, by the task that has them as a matrix. A filter here would make
     Spark compute a vector that comes straight from an embedder twice.
     """
     names = [f"`{column}`" for column in within]
-    parts = ", ".join(f"string({part})" for part in [*names, "array_size(embedding)"])
+    parts = ", ".join(f"string({part})" for part in [*names, dimension])
     scoped = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names)) if within else rows
     return scoped.withColumn(GROUP, F.expr(f"to_json(array({parts}))"))
 
@@ -92,32 +89,21 @@ def searchable_queries(queries: DataFrame, top_k: int | Column, columns: SearchC
     return searchable(queries, columns.within).select(GROUP, *columns.query, "embedding", wanted).where("top_k > 0")
 
 
-def search_groups(
-    queries: MeasuredSide,
-    objects: DataFrame,
-    top_k: int | Column,
-    columns: SearchColumns,
-    search: GroupSearch = exact_hits,
-) -> DataFrame:
-    """The ranked hits of searchable queries, each with all columns of its object but the vector."""
-    query_columns = [*columns.query, "top_k"]
-    object_columns = [column for column in objects.columns if column not in (GROUP, "embedding")]
+def measure_queries(queries: DataFrame, limits: SizeLimits) -> MeasuredSide:
+    """Measure searchable queries together with the hits that one block can give them."""
+    return measure(queries, limits, F.expr(f"least({_HIT_BYTES}L * top_k, {limits.block_bytes}L)"))
 
-    def compare(asking: VectorBlock, block: pa.Table) -> Iterator[pa.Table]:
-        stored = VectorBlock(block, columns.tie_break)
-        return nearest_in_block(asking, stored, "top_k", query_columns, object_columns, columns.one_per, search)
 
-    schema = hit_schema(queries.rows.select(*query_columns), objects.select(*object_columns))
-    hits = compare_blocks(queries, objects, BlockComparison(partial(VectorBlock, order=["top_k"]), compare, schema))
-    if columns.one_per:
-        hits = earliest_per_key(hits, [*columns.query, columns.one_per], ["distance", columns.object_id])
-    return rank_hits(hits, top_k, columns)
+def search_groups(queries: MeasuredSide, objects: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
+    """The ranked hits of searchable queries, each with all columns of its object but the vector."""
+    return rank_hits(compare_blocks(queries, objects, _comparison(queries, objects, columns)), top_k, columns)
 
 
 def rank_hits(hits: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
     """Each query's ``top_k`` nearest of some candidate hits, with their ``hit_rank``."""
+    if columns.one_per:
+        hits = earliest_per_key(hits, [*columns.query, columns.one_per], ["distance", columns.object_id])
     ranking = Window.partitionBy(*columns.query).orderBy("distance", *columns.tie_break)
-    # A constant bound lets Spark merge the blocks of a task before the shuffle.
     bound = top_k if isinstance(top_k, int) else F.col("top_k")
     return hits.withColumn("hit_rank", F.row_number().over(ranking)).where(F.col("hit_rank") <= bound)
 
@@ -136,14 +122,13 @@ def attach_carried(hits: DataFrame, index: DataFrame, columns: SearchColumns) ->
     return hits.select(*columns.query, "hit_rank", *columns.tie_break, *columns.carry, "distance")
 
 
-def with_hit_lists(queries: DataFrame, hits: DataFrame, key: Sequence[str], lists: Mapping[str, str]) -> DataFrame:
-    """Give every query its hits as lists in rank order, empty if it has none.
-
-    ``lists`` maps each new column to the column of the hits that fills it.
-    """
-    gathered = hits.groupBy(*key).agg(ordered_list(["hit_rank"], *lists.values()).alias("_hits"))
-    return queries.join(gathered, list(key), "left").select(
-        *queries.columns, *(or_empty(F.col("_hits")[source]).alias(name) for name, source in lists.items())
+def as_contexts(queries: DataFrame, hits: DataFrame, columns: SearchColumns) -> DataFrame:
+    """Replace each query's ``embedding`` by the lists of its hits in rank order, which are empty if it has none."""
+    lists = {"retrieved_chunks": "text", "chunk_ids": columns.object_id, "distances": "distance"}
+    gathered = hits.groupBy(*columns.query).agg(ordered_list(["hit_rank"], *lists.values()).alias("_hits"))
+    kept = queries.drop("embedding")
+    return kept.join(gathered, columns.query, "left").select(
+        *kept.columns, *(or_empty(F.col("_hits")[source]).alias(name) for name, source in lists.items())
     )
 
 
@@ -156,5 +141,70 @@ def retrieve_contexts(
 ) -> DataFrame:
     """Replace each query's ``embedding`` by ``retrieved_chunks``, ``chunk_ids`` and ``distances``."""
     hits = nearest_neighbours(queries, index, top_k, replace(columns, carry=["text"]), limits)
-    lists = {"retrieved_chunks": "text", "chunk_ids": columns.object_id, "distances": "distance"}
-    return with_hit_lists(queries.drop("embedding"), hits, columns.query, lists)
+    return as_contexts(queries, hits, columns)
+
+
+def retrieve_and_count(
+    queries: DataFrame, index: DataFrame, top_k: int | Column, columns: SearchColumns, limits: SizeLimits = SizeLimits()
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`retrieve_contexts`, and from the same pass over the index its ``n_objects`` per ``within``."""
+    columns, within = replace(columns, carry=["text"]), list(columns.within)
+    asked = measure_queries(searchable_queries(queries, top_k, columns), limits)
+    if _carries_inline(asked) and asked.local.num_rows:
+        objects = _objects(index, columns, [*columns.carry, *within])
+        comparison = _with_tallies(_comparison(asked, objects, columns), within)
+        found = materialize(compare_blocks(asked, objects, comparison), "hits-and-tallies")
+        hits = rank_hits(found.where(F.isnull("n_objects")), top_k, columns)
+        tallies = found.where(F.isnotnull("n_objects"))
+    else:
+        index = rereadable(index, "index")
+        hits, tallies = _search(asked, index, top_k, columns), index.withColumn("n_objects", F.lit(1))
+    return as_contexts(queries, hits, columns), tallies.groupBy(*within).agg(F.sum("n_objects").alias("n_objects"))
+
+
+def _search(queries: MeasuredSide, index: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
+    inline = columns.carry if _carries_inline(queries) else ()
+    if columns.carry and not inline:
+        index = rereadable(index.select(*columns.within, "embedding", *columns.tie_break, *columns.carry), "index")
+    return attach_carried(search_groups(queries, _objects(index, columns, inline), top_k, columns), index, columns)
+
+
+def _carries_inline(queries: MeasuredSide) -> bool:
+    return queries.local is not None and (pc.sum(queries.local["top_k"]).as_py() or 0) <= queries.limits.inline_hits
+
+
+def _objects(index: DataFrame, columns: SearchColumns, further: Sequence[str]) -> DataFrame:
+    eligible = index.where(F.isnotnull(columns.one_per)) if columns.one_per else index
+    return searchable(eligible, columns.within).select(GROUP, "embedding", *columns.tie_break, *further)
+
+
+def _comparison(queries: MeasuredSide, objects: DataFrame, columns: SearchColumns) -> BlockComparison:
+    query_columns = [*columns.query, "top_k"]
+    object_columns = [column for column in objects.columns if column not in (GROUP, "embedding", *query_columns)]
+
+    def compare(asking: VectorBlock, block: pa.Table) -> Iterator[pa.Table]:
+        stored = VectorBlock(block, columns.tie_break)
+        found = nearest_in_block(asking, stored, columns.one_per)
+        return spell_out(found, asking.rows.select(query_columns), stored.rows.select(object_columns))
+
+    return BlockComparison(
+        prepare=partial(VectorBlock, order=["top_k"]),
+        compare=compare,
+        schema=hit_schema(queries.rows.select(*query_columns), objects.select(*object_columns)),
+        merge=partial(best_hits, query=columns.query, tie_break=columns.tie_break, one_per=columns.one_per),
+    )
+
+
+def _with_tallies(search: BlockComparison, within: list[str]) -> BlockComparison:
+    """Besides its hits, have each block report its ``n_objects``, in rows that have nothing else but ``within``."""
+
+    def compare(asking: VectorBlock, block: pa.Table) -> Iterator[pa.Table]:
+        tallies = block.group_by(within).aggregate([([], "count_all")]).rename_columns({"count_all": "n_objects"})
+        yield pa.concat_tables([*search.compare(asking, block), tallies], promote_options="default")
+
+    def merge(rows: pa.Table) -> pa.Table:
+        is_hit = rows["n_objects"].is_null()
+        return pa.concat_tables([search.merge(rows.filter(is_hit)), rows.filter(pc.invert(is_hit))])
+
+    schema = StructType([*search.schema, StructField("n_objects", LongType())])
+    return replace(search, compare=compare, schema=schema, merge=merge)

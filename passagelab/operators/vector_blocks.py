@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,12 @@ from passagelab.functions.matrices import run_starts, to_matrix, unit_rows, usab
 from passagelab.functions.scalars import COMPARED_DECIMALS
 from passagelab.operators.blocks import GROUP
 
+# A query that has a list of cells meets only the objects whose cell is on it.
+CELL = "cell"
+PROBED_CELLS = "probed_cells"
+
 _QUERIES_PER_PRODUCT = 128
+_QUERIES_PER_PROBING = 8192
 _HITS_PER_PIECE = 4096
 # With more queries than this, looking for copies among the objects costs next to nothing.
 _QUERIES_WORTH_THINNING = 256
@@ -28,28 +34,25 @@ class Hits(NamedTuple):
     distances: np.ndarray
 
 
-# Takes unit query vectors, how many hits each wants, unit candidate vectors and the owner of each.
-GroupSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterable[Hits]]
-
-
 class VectorBlock:
     """The rows of a block whose ``embedding`` is usable, by group and ``order``. A group has one vector length."""
 
     def __init__(self, rows: pa.Table, order: Sequence[str]) -> None:
         positions = pc.sort_indices(rows, [(column, "ascending") for column in (GROUP, *order)]).to_numpy()
         self.rows = rows.take(positions[usable_rows(rows["embedding"])[positions]])
-        bounds = [*run_starts(self.codes(GROUP)).tolist(), self.rows.num_rows]
-        self.groups = {self.rows[GROUP][start].as_py(): slice(start, end) for start, end in zip(bounds, bounds[1:])}
-
-    def codes(self, column: str) -> np.ndarray:
-        """An integer per row that is equal where the column is."""
-        return self.rows[column].combine_chunks().dictionary_encode().indices.to_numpy()
+        self.groups = group_spans(self.rows)
 
     def unit_vectors(self, span: slice) -> np.ndarray:
         """The vectors of one group, scaled to length 1."""
         return unit_rows(to_matrix(self.rows["embedding"][span]))
 
 
+def group_spans(rows: pa.Table) -> dict[str, slice]:
+    """Where each group lies in rows that are sorted by it."""
+    bounds = [*run_starts(_codes(rows[GROUP])).tolist(), rows.num_rows]
+    return {rows[GROUP][start].as_py(): slice(start, end) for start, end in zip(bounds, bounds[1:])}
+
+
 def exact_hits(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray, owners: np.ndarray) -> Iterator[Hits]:
     """The true nearest candidates, one per owner. Candidates of an owner are adjacent; the first wins a tie."""
     coarse, owner_starts = candidates.astype(np.float32), run_starts(owners)
@@ -57,48 +60,75 @@ def exact_hits(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray,
         span = slice(start, start + _QUERIES_PER_PRODUCT)
         k = min(int(wanted[span].max()), len(owner_starts))
         shortlist = _shortlist(queries[span].astype(np.float32), coarse, owner_starts, k)
-        hits = rank_all(queries[span], wanted[span], candidates[shortlist], owners[shortlist])
+        hits = rank_similarities(queries[span] @ candidates[shortlist].T, wanted[span], owners[shortlist])
         yield Hits(start + hits.queries, shortlist[hits.objects], hits.distances)
 
 
-def nearest_in_block(
-    queries: VectorBlock,
-    objects: VectorBlock,
-    top_k: str,
-    query_columns: Sequence[str],
-    object_columns: Sequence[str],
-    one_per: str | None = None,
-    search: GroupSearch = exact_hits,
-) -> Iterator[pa.Table]:
-    """For each query, the nearest objects of its group, as many as its column ``top_k`` says, with ``distance``.
+def probed_hits(
+    queries: np.ndarray, wanted: np.ndarray, probes: pa.ChunkedArray, candidates: np.ndarray, cells: np.ndarray
+) -> Iterator[Hits]:
+    """The nearest candidates of each query among those whose cell is on its list of ``probes``."""
+    members = dict(_positions_by_value(cells))
+    for start in range(0, len(queries), _QUERIES_PER_PROBING):
+        lists = probes[start : start + _QUERIES_PER_PROBING].combine_chunks()
+        probers = start + np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        found = []
+        for cell, visits in _positions_by_value(lists.flatten().to_numpy()):
+            if (stored := members.get(cell)) is not None:
+                vectors = candidates[stored].T
+                for asking in np.array_split(probers[visits], 1 + len(visits) // _QUERIES_PER_PRODUCT):
+                    hits = rank_similarities(queries[asking] @ vectors, wanted[asking], stored)
+                    found.append(Hits(asking[hits.queries], stored[hits.objects], hits.distances))
+        hits = concatenate_hits(found)
+        order = np.lexsort((hits.objects, hits.queries << 32 | hits.distances))
+        ranked = hits.queries[order]
+        kept = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < wanted[ranked]]
+        yield Hits(*(column[kept] for column in hits))
+
+
+def nearest_in_block(queries: VectorBlock, objects: VectorBlock, one_per: str | None = None) -> Iterator[Hits]:
+    """For each query, the nearest objects of its group, as many as its ``top_k`` says.
 
     Ties go to the object that is first in its block. With ``one_per``, which the objects must be sorted
     by, only the nearest object of each value competes.
     """
-    wanted = queries.rows[top_k].to_numpy()
-    owners = objects.codes(one_per) if one_per else np.arange(objects.rows.num_rows)
-
-    def search_group(asking: slice, stored: slice) -> Hits:
+    owners = _codes(objects.rows[one_per]) if one_per else np.arange(objects.rows.num_rows)
+    for group in objects.groups.keys() & queries.groups.keys():
+        asking, stored = queries.groups[group], objects.groups[group]
+        vectors, wanted = queries.unit_vectors(asking), queries.rows["top_k"][asking].to_numpy()
         rows, candidates = np.arange(stored.start, stored.stop), objects.unit_vectors(stored)
-        if asking.stop - asking.start > _QUERIES_WORTH_THINNING:
-            kept = _first_copies(candidates, owners[stored], wanted[asking].max())
+        if len(vectors) > _QUERIES_WORTH_THINNING:
+            kept = _first_copies(candidates, owners[stored], wanted.max())
             rows, candidates = rows[kept], candidates[kept]
-        hits = concatenate_hits(search(queries.unit_vectors(asking), wanted[asking], candidates, owners[rows]))
-        return Hits(asking.start + hits.queries, rows[hits.objects], hits.distances)
-
-    found = concatenate_hits(
-        search_group(queries.groups[group], span) for group, span in objects.groups.items() if group in queries.groups
-    )
-    # Hits repeat their object's columns, which may hold long texts, so only a few are spelled out at a time.
-    for start in range(0, max(1, len(found.queries)), _HITS_PER_PIECE):
-        piece = slice(start, start + _HITS_PER_PIECE)
-        yield pa.table(
-            {
-                **{column: queries.rows[column].take(found.queries[piece]) for column in query_columns},
-                **{column: objects.rows[column].take(found.objects[piece]) for column in object_columns},
-                "distance": found.distances[piece] / _DISTANCE_UNITS,
-            }
-        )
+        if PROBED_CELLS in queries.rows.column_names:
+            cells = objects.rows[CELL].take(rows).to_numpy()
+            found = probed_hits(vectors, wanted, queries.rows[PROBED_CELLS][asking], candidates, cells)
+        else:
+            found = exact_hits(vectors, wanted, candidates, owners[rows])
+        yield from (Hits(asking.start + hits.queries, rows[hits.objects], hits.distances) for hits in found)
+
+
+def spell_out(found: Iterable[Hits], queries: pa.Table, objects: pa.Table) -> Iterator[pa.Table]:
+    """Hits as one or more tables with the columns of both sides and ``distance``.
+
+    Hits repeat their object's columns, which may hold long texts, so only a few are spelled out at a time.
+    """
+    for hits in chain([concatenate_hits([])], found):
+        for start in range(0, max(1, len(hits.queries)), _HITS_PER_PIECE):
+            piece = slice(start, start + _HITS_PER_PIECE)
+            sides = [*queries.take(hits.queries[piece]).columns, *objects.take(hits.objects[piece]).columns]
+            names = [*queries.column_names, *objects.column_names, "distance"]
+            yield pa.table([*sides, hits.distances[piece] / _DISTANCE_UNITS], names)
+
+
+def best_hits(hits: pa.Table, query: Sequence[str], tie_break: Sequence[str], one_per: str | None = None) -> pa.Table:
+    """Each query's ``top_k`` nearest among the spelled-out hits of several blocks."""
+    hits = hits.sort_by([(column, "ascending") for column in (*query, "distance", *tie_break)])
+    if one_per:
+        hits = hits.take(_first_rows(hits, [*query, one_per]))
+    starts = _first_rows(hits, query)
+    ranks = np.arange(hits.num_rows) - np.repeat(starts, np.diff(starts, append=hits.num_rows))
+    return hits.filter(ranks < hits["top_k"].to_numpy())
 
 
 def concatenate_hits(parts: Iterable[Hits]) -> Hits:
@@ -107,11 +137,11 @@ def concatenate_hits(parts: Iterable[Hits]) -> Hits:
     return Hits(*map(np.concatenate, zip(Hits(none, none, none), *parts)))
 
 
-def rank_all(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray, owners: np.ndarray) -> Hits:
-    """The hits among a few candidates. One integer holds distance and position, so ties need no second sort."""
-    n, owner_starts = len(candidates), run_starts(owners)
+def rank_similarities(similarities: np.ndarray, wanted: np.ndarray, owners: np.ndarray) -> Hits:
+    """The hits in a matrix of similarities. One integer holds distance and position, so ties need no second sort."""
+    n, owner_starts = len(owners), run_starts(owners)
     k = min(int(wanted.max()), len(owner_starts))
-    keys = np.rint((1 - queries @ candidates.T) * _DISTANCE_UNITS).astype(np.int64) * n + np.arange(n)
+    keys = np.rint((1 - similarities) * _DISTANCE_UNITS).astype(np.int64) * n + np.arange(n)
     if len(owner_starts) < n:
         keys = np.minimum.reduceat(keys, owner_starts, axis=1)
     best = np.sort(np.partition(keys, k - 1, axis=1)[:, :k], axis=1)
@@ -120,6 +150,23 @@ def rank_all(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray, ow
     return Hits(rows, positions, distances)
 
 
+def _codes(column: pa.ChunkedArray) -> np.ndarray:
+    """An integer per row that is equal where the column is."""
+    return column.combine_chunks().dictionary_encode().indices.to_numpy()
+
+
+def _first_rows(rows: pa.Table, key: Sequence[str]) -> np.ndarray:
+    numbered = rows.select(list(key)).append_column("_number", [np.arange(rows.num_rows)])
+    firsts = numbered.group_by(list(key), use_threads=False).aggregate([("_number", "min")])
+    return np.sort(firsts["_number_min"].to_numpy())
+
+
+def _positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(values, kind="stable")
+    starts = run_starts(values[order])
+    return zip(values[order][starts].tolist(), np.split(order, starts[1:]))
+
+
 def _shortlist(queries: np.ndarray, candidates: np.ndarray, owner_starts: np.ndarray, k: int) -> np.ndarray:
     """The candidates that can be among the ``k`` nearest of any query, found in single precision.
 

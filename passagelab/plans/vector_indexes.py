@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.functions.vectors import cosine_distance
 from passagelab.learning.cells import Cells, fit_cells
 from passagelab.learning.codes import Codebook, fit_codebook
 from passagelab.learning.projection import fit_projection
-from passagelab.operators.blocks import GROUP, SizeLimits, measure
-from passagelab.operators.search import (
-    SearchColumns,
-    attach_carried,
-    nearest_neighbours,
-    rank_hits,
-    search_groups,
-    searchable,
-    searchable_queries,
-)
+from passagelab.operators.approximate import CellIndex, Probing, fit_cell_index
+from passagelab.operators.code_search import nearest_codes
+from passagelab.operators.search import SearchColumns, attach_carried, rank_hits, searchable
+from passagelab.sources.collections import Collection
 from passagelab.sources.scratch import materialize
 from passagelab.sources.versioned import VersionedTable, keep
 
+_MAX_INT = 2**31 - 1
+
+
+def collection_cells(collection: Collection, columns: SearchColumns = SearchColumns()) -> CellIndex:
+    """The approximate index that is stored with a collection. It is built if the current version has none."""
+    spark, folder = collection.table.spark, f"{collection.table.path}/cells"
+    centroids, members = (VersionedTable(spark, f"{folder}/{part}") for part in ("centroids", "members"))
+    built_for = {"version": collection.table.version, "within": list(columns.within)}
+    if centroids.properties != built_for | {"members": members.version}:
+        fitted = fit_cell_index(collection.read(), columns)
+        members.replace(fitted.members.hint("rebalance", "bucket"), partition_by=["bucket"])
+        centroids.replace(fitted.centroids, built_for | {"members": members.version})
+    return CellIndex(centroids.read(), members.read(), columns)
+
 
 def write_cell_index(vectors: DataFrame, output_dir: str, n_cells: int = 64) -> DataFrame:
     """Write ``centroids``, and ``members`` with one folder per cell. Returns the members as stored."""
@@ -34,24 +40,36 @@ def write_cell_index(vectors: DataFrame, output_dir: str, n_cells: int = 64) ->
     return VersionedTable(spark, f"{output_dir}/members").replace(members, partition_by=["cell"])
 
 
+def add_to_cell_index(vectors: DataFrame, index_dir: str, key: str = "object_id") -> DataFrame:
+    """Put the vectors whose ``key`` a written cell index lacks into their nearest cells. Returns all its members.
+
+    The centroids and the earlier members are not written again, and each cell can still be read alone.
+    """
+    members = VersionedTable(vectors.sparkSession, f"{index_dir}/members")
+    cells = Cells.from_frame(VersionedTable(vectors.sparkSession, f"{index_dir}/centroids").read())
+    missing = vectors.join(members.read(), key, "left_anti")
+    return members.append(cells.admit(missing).hint("rebalance", "cell"))
+
+
 def search_cells(
-    queries: DataFrame, index_dir: str, top_k: int, columns: SearchColumns, n_probes: int = 8
+    queries: DataFrame, index_dir: str, top_k: int | Column, columns: SearchColumns, probing: Probing = Probing()
 ) -> DataFrame:
-    """Each query's nearest members among the ``n_probes`` nearest cells of a written cell index.
+    """Each query's nearest members among the nearest cells of a written cell index, as many as an exact search has.
 
-    Only the folders of cells that some query probes are read.
+    Vectors are read only from the folders of cells that some query probes.
     """
     spark = queries.sparkSession
-    cells = Cells.from_frame(VersionedTable(spark, f"{index_dir}/centroids").read())
-    ordered = cells.with_probe_order(queries.select(*columns.query, "embedding"))
-    probes = ordered.withColumn("cell", F.explode(F.slice("probe_order", 1, n_probes)))
-    probed = [row.cell for row in probes.select("cell").distinct().collect()]
-    members = VersionedTable(spark, f"{index_dir}/members").read().where(F.col("cell").isin(probed))
-
-    per_cell = replace(columns, within=[*columns.within, "cell"])
-    objects = searchable(members, per_cell.within).select(GROUP, "embedding", *columns.tie_break, *columns.carry)
-    hits = search_groups(measure(searchable_queries(probes, top_k, per_cell), SizeLimits()), objects, top_k, columns)
-    return attach_carried(hits, members, columns)
+    members = VersionedTable(spark, f"{index_dir}/members").read().withColumn("bucket", F.col("cell"))
+    sizes = members.groupBy(*columns.within, "cell", "bucket").agg(F.count("*").alias("n_members"))
+    centroids = sizes.join(VersionedTable(spark, f"{index_dir}/centroids").read(), "cell").select(
+        *sizes.columns,
+        F.col("n_members").alias("n_vectors"),
+        F.lit(0.0).alias("needed_share"),
+        F.col("centroid").alias("embedding"),
+    )
+    sides = materialize(searchable(centroids, columns.within), "cells"), searchable(members, columns.within)
+    cells = CellIndex(*sides, columns)
+    return attach_carried(cells.search(cells.route(queries, top_k, probing)), members, columns)
 
 
 def write_codes(vectors: DataFrame, output_dir: str, code_bytes: int = 16) -> DataFrame:
@@ -63,20 +81,26 @@ def write_codes(vectors: DataFrame, output_dir: str, code_bytes: int = 16) -> Da
 
 
 def search_codes(
-    queries: DataFrame, index_dir: str, vectors: DataFrame, top_k: int, columns: SearchColumns, surplus: int = 5
+    queries: DataFrame,
+    index_dir: str,
+    vectors: DataFrame,
+    top_k: int | Column,
+    columns: SearchColumns,
+    surplus: int = 5,
 ) -> DataFrame:
     """Shortlist ``surplus`` times ``top_k`` objects by their written codes, then rank those by their true vectors."""
     spark, key = queries.sparkSession, [*columns.within, columns.object_id]
     codebook = Codebook.from_frame(VersionedTable(spark, f"{index_dir}/codebook").read())
-    decoded = codebook.decode(VersionedTable(spark, f"{index_dir}/codes").read(), "embedding")
-    shortlist = nearest_neighbours(queries, decoded, surplus * top_k, columns)
+    asked = queries.select(*columns.query, "embedding", F.lit(top_k).alias("top_k")).where("top_k > 0")
+    n_listed = F.least(F.col("top_k").cast("bigint") * surplus, F.lit(_MAX_INT))
+    shortlist = nearest_codes(asked, VersionedTable(spark, f"{index_dir}/codes").read(), codebook, n_listed, columns)
     remeasured = (
-        materialize(shortlist, "shortlist")
+        materialize(shortlist.select(*columns.query, columns.object_id), "shortlist")
         .join(vectors.select(*key, F.col("embedding").alias("stored")), key)
-        .join(queries.select(*columns.query, "embedding"), columns.query)
+        .join(asked, columns.query)
         .withColumn("distance", cosine_distance("embedding", "stored"))
     )
-    return rank_hits(remeasured, top_k, columns).select(*shortlist.columns)
+    return attach_carried(rank_hits(remeasured, F.col("top_k"), columns), vectors, columns)
 
 
 def write_reduced_vectors(vectors: DataFrame, output_dir: str, n_components: int = 16) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,9 @@ from passagelab.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Steps of a logical plan that cost more to repeat than their result costs to write.
+_COSTLY_STEP = re.compile(r"^[ :+-]*(\w*EvalPython|MapIn\w+|FlatMap\w+|Generate|Join|Aggregate|Window)\b", re.MULTILINE)
+
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -51,7 +54,7 @@ def output_folder(spark: SparkSession, path: str | None) -> str:
     return path or scratch_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     Besides cutting the lineage, this shows the optimizer the true size of the rows: a join broadcasts them
@@ -59,10 +62,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def rereadable(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` for a job that reads them more than once: as they are if they only scan files, else materialised."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return materialize(rows, label) if _COSTLY_STEP.search(plan) else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for repeated passes. Lost blocks are recomputed from the source."""
