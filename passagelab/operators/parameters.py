@@ -1,8 +1,4 @@
-"""Parameter sets ("configs"): the four knobs of a retrieval setup, and how they are ranked.
-
-Every config stands for a whole index build, so there are few of them however large the data is. Tables
-with one row per config are therefore ranked with a plain window.
-"""
+"""Parameter sets ("configs"): the four knobs of a retrieval setup, and how they are ranked."""
 
 from __future__ import annotations
 
@@ -16,6 +12,7 @@ from passagelab.functions.scalars import rounded
 from passagelab.operators.chunking import Chunking, is_valid_chunking
 from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.operators.embedding import Embedder, HashedEmbedder
+from passagelab.operators.ordering import with_position
 from passagelab.operators.search import EVALUATION_TOP_K
 
 OFFLINE_MODELS = (HashedEmbedder.name, CentroidEmbedder.kind)
@@ -68,5 +65,13 @@ def best_config_by(score: str) -> Column:
 
 
 def with_places(configs: DataFrame) -> DataFrame:
-    """Number a table of configs from 1 in :func:`best_first` order."""
+    """Number configs of a grid from 1 in :func:`best_first` order.
+
+    Each stands for a whole index build, so there are few however large the data is, and one task ranks them.
+    """
     return configs.withColumn("place", F.row_number().over(Window.orderBy(*best_first())))
+
+
+def with_logged_places(configs: DataFrame) -> DataFrame:
+    """:func:`with_places` for configs that come from a log, which may name any number of them."""
+    return with_position(configs, best_first(), "place").withColumn("place", F.col("place").cast("int"))

@@ -19,6 +19,9 @@ from passagelab.plans.trials import Trials
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.results import write_results
 
+# Five trials that spread out, then two guided steps. Each trial costs an index build.
+TRIALS_PER_STEP = (5, 2, 2)
+
 _TRIAL_SCHEMA = (
     "config_id bigint, step int, chunk_size int, chunk_overlap int, embed_model string, top_k int, "
     "predicted_relevancy double"
@@ -59,7 +62,7 @@ def search_with_model(
     trials: Trials,
     results_path: str,
     space: SearchSpace = SearchSpace(),
-    trials_per_step: Sequence[int] = (5, 2, 2),
+    trials_per_step: Sequence[int] = TRIALS_PER_STEP,
     seed: int = 0,
 ) -> DataFrame:
     """Run the trials step by step, and write them as CSV with their predicted and measured scores.

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import METRICS
-from passagelab.operators.chunking import Chunking, in_passes, repeat_per_chunking, split_documents_each_way
+from passagelab.operators.chunking import Chunking, in_passes, split_documents_each_way
 from passagelab.operators.embedding import Embedder, embed_each_way
 from passagelab.operators.judging import Judge, LexicalJudge, metric_means
 from passagelab.operators.parameters import PARAMETERS, Parameters
-from passagelab.operators.search import SearchColumns, retrieve_contexts
+from passagelab.operators.search import SearchColumns, retrieve_and_count
 from passagelab.sources.literals import collect_settings, literal_rows
 from passagelab.sources.scratch import materialize
 
 # The parameters that decide what an index holds.
 INDEX_PARAMETERS = ["chunk_size", "chunk_overlap", "embed_model"]
 
+_SEARCHES = "chunk_size int, chunk_overlap int, embed_model string, depth int"
 _RETRIEVED = {"chunk_size": "int", "chunk_overlap": "int", "embed_model": "string", "retrieved_chunks": "array<string>"}
 
 
@@ -28,8 +30,9 @@ class Trials:
     """Scores parameter sets on one corpus and one table of questions.
 
     One scan of the corpus serves several chunkings and models, and the trial indexes are searched as they
-    are made, without being stored or shuffled. Each index is searched once, for the longest list that is
-    needed; a smaller ``top_k`` takes the first hits. Only the retrieved chunks are kept between calls.
+    are made, without being stored or shuffled. Each index is searched once, for the longest list that its
+    configs need; a smaller ``top_k`` takes the first hits. Only the retrieved chunks and the sizes
+    of the indexes are kept between calls.
     """
 
     def __init__(
@@ -45,6 +48,7 @@ class Trials:
         self.judge = judge
         self._depths: dict[tuple[Chunking, str], int] = {}
         self._retrieved = self.questions.limit(0).withColumns({c: F.lit(None).cast(t) for c, t in _RETRIEVED.items()})
+        self._sizes = self._retrieved.select(*INDEX_PARAMETERS, F.lit(0).cast("bigint").alias("n_objects"))
 
     def contexts(self, configs: DataFrame, depth: int = 1) -> DataFrame:
         """The ``retrieved_chunks`` of every question under each distinct parameter set of valid ``configs``.
@@ -56,7 +60,7 @@ class Trials:
         wanted = {(each.chunking, each.embed_model): each.top_k for each in settings}
         missing = {index: k for index, k in wanted.items() if k > self._depths.get(index, 0)}
         if missing:
-            self._search(sorted(missing), max(depth, *missing.values()))
+            self._search({index: max(depth, k) for index, k in sorted(missing.items())})
         # Judging costs far more per byte than Spark assumes when it sizes tasks.
         retrieved = self._retrieved.repartition(spark.sparkContext.defaultParallelism)
         contexts = retrieved.join(F.broadcast(literal_rows(spark, settings, distinct.schema)), INDEX_PARAMETERS)
@@ -67,32 +71,41 @@ class Trials:
         means = self.judge.score(self.contexts(configs, depth)).groupBy(*PARAMETERS).agg(*metric_means())
         return materialize(configs.join(means, PARAMETERS, "left").select(*configs.columns, *METRICS), "trials")
 
+    def chunk_counts(self) -> DataFrame:
+        """``n_chunks`` of every index that has been searched and has any, as counted during the search."""
+        return self._sizes.distinct().withColumnRenamed("n_objects", "n_chunks")
+
     @cached_property
     def _embedded_questions(self) -> DataFrame:
         return materialize(embed_each_way(self.questions, self.embedders, "question"), "trial-questions")
 
-    def _search(self, indexes: Sequence[tuple[Chunking, str]], depth: int) -> None:
+    def _search(self, depths: Mapping[tuple[Chunking, str], int]) -> None:
         models_of: dict[Chunking, list[str]] = defaultdict(list)
-        for chunking, model in indexes:
+        for chunking, model in depths:
             models_of[chunking].append(model)
         chunkings_of: dict[tuple[str, ...], list[Chunking]] = defaultdict(list)
         for chunking, models in models_of.items():
             chunkings_of[tuple(models)].append(chunking)
 
         passes = [
-            self._search_pass(some, models, depth)
+            self._search_pass(some, models, depths)
             for models, chunkings in chunkings_of.items()
             for some in in_passes(chunkings)
         ]
         found = materialize(reduce(DataFrame.unionByName, passes), "trial-contexts")
-        if any(index in self._depths for index in indexes):
+        if any(index in self._depths for index in depths):
             self._retrieved = self._retrieved.join(found, [*INDEX_PARAMETERS, "question_id"], "left_anti")
         self._retrieved = self._retrieved.unionByName(found)
-        self._depths.update(dict.fromkeys(indexes, depth))
+        self._depths.update(depths)
 
-    def _search_pass(self, chunkings: Sequence[Chunking], models: Sequence[str], depth: int) -> DataFrame:
+    def _search_pass(
+        self, chunkings: Sequence[Chunking], models: Sequence[str], depths: Mapping[tuple[Chunking, str], int]
+    ) -> DataFrame:
         embedders = {model: self.embedders[model] for model in models}
         index = embed_each_way(split_documents_each_way(self.documents, chunkings), embedders)
-        queries = repeat_per_chunking(self._embedded_questions.where(F.col("embed_model").isin(*models)), chunkings)
-        contexts = retrieve_contexts(queries, index, depth, SearchColumns(within=INDEX_PARAMETERS))
+        wanted = [(*astuple(chunking), model, depths[chunking, model]) for chunking in chunkings for model in models]
+        searches = literal_rows(index.sparkSession, wanted, _SEARCHES)
+        queries = self._embedded_questions.join(F.broadcast(searches), "embed_model")
+        contexts, sizes = retrieve_and_count(queries, index, F.col("depth"), SearchColumns(within=INDEX_PARAMETERS))
+        self._sizes = self._sizes.unionByName(sizes)
         return contexts.select(*self._retrieved.columns)

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import METRICS
 from passagelab.functions.scalars import finite, or_zero, rounded
-from passagelab.operators.columns import first_rows
+from passagelab.operators.ordering import with_position
 from passagelab.operators.parameters import PARAMETERS, Parameters, best_first, is_valid_config, with_places
 from passagelab.plans.indexing import build_collection, embedded_chunks
-from passagelab.plans.trials import Trials
-from passagelab.reports.corpus import profile_chunkings
+from passagelab.plans.trials import INDEX_PARAMETERS, Trials
 from passagelab.sources.collections import Collection
 from passagelab.sources.literals import collect_settings, literal_rows
 from passagelab.sources.results import write_results
@@ -26,9 +25,8 @@ def search_grid(trials: Trials, grid: DataFrame, results_path: str) -> DataFrame
     An invalid config is reported with null figures and does not stop the search.
     """
     checked = grid.withColumn("is_valid", is_valid_config(trials.embedders))
-    valid = checked.where("is_valid")
-    sizes = profile_chunkings(trials.documents, valid).select("chunk_size", "chunk_overlap", "n_chunks")
-    scored = trials.score(valid).join(sizes, ["chunk_size", "chunk_overlap"])
+    scored = trials.score(checked.where("is_valid"))
+    scored = scored.join(trials.chunk_counts(), INDEX_PARAMETERS, "left").fillna(0, ["n_chunks"])
     results = checked.join(scored.select("config_id", "n_chunks", *METRICS), "config_id", "left")
     return write_results(results, results_path)
 
@@ -88,8 +86,8 @@ def search_by_halving(trials: Trials, grid: DataFrame, first_questions: int = 25
     n_configs = alive.count()
     # The field is down to one after this many doublings, so later questions are never reached.
     n_reachable = first_questions << (n_configs - 1).bit_length()
-    position = F.row_number().over(Window.orderBy("question_id"))
-    reachable = first_rows(trials.questions, "question_id", n_reachable).withColumn("position", position)
+    numbered = with_position(trials.questions, ["question_id"], "position")
+    reachable = numbered.where(F.col("position") <= n_reachable)
     questions = materialize(reachable, "questions")
     n_available = questions.count()
     retrieved = Trials(trials.documents, questions, trials.embedders).contexts(alive)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from passagelab.operators.parameters import PARAMETERS, offline_embedders
-from passagelab.plans.guided_tuning import search_with_model
+from passagelab.plans.guided_tuning import TRIALS_PER_STEP, search_with_model
 from passagelab.plans.trials import Trials
 from passagelab.plans.tuning import publish_winner, search_by_halving, search_greedily, search_grid
 from passagelab.sources.collections import Collection
@@ -37,9 +39,12 @@ def successive_halving_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_by_halving(_trials(tables), tables.read("param_grid"))
 
 
-def model_guided_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Search open parameter ranges, choosing the next trials from the scores so far."""
-    return search_with_model(_trials(Tables(spark, data_dir)), f"{output_folder(spark, output_dir)}/trials")
+def model_guided_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials_per_step: Sequence[int] = TRIALS_PER_STEP
+) -> DataFrame:
+    """Search open parameter ranges within a budget of trials, choosing the next ones from the scores so far."""
+    path = f"{output_folder(spark, output_dir)}/trials"
+    return search_with_model(_trials(Tables(spark, data_dir)), path, trials_per_step=trials_per_step)
 
 
 def _trials(tables: Tables) -> Trials:

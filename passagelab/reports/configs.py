@@ -14,7 +14,14 @@ from passagelab.functions.metrics import METRICS
 from passagelab.functions.scalars import or_zero, rounded
 from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, compare_blocks, measure
 from passagelab.operators.judging import metric_means
-from passagelab.operators.parameters import PARAMETERS, Parameters, baseline_id, best_config_by, with_places
+from passagelab.operators.parameters import (
+    PARAMETERS,
+    Parameters,
+    baseline_id,
+    best_config_by,
+    with_logged_places,
+    with_places,
+)
 from passagelab.reports.runs import current_scores, relevancy_values
 from passagelab.sources.scratch import materialize
 
@@ -141,7 +148,8 @@ def _best_config_absent_from_set(cells: DataFrame, sets: DataFrame) -> DataFrame
 
     It holds the first place of the overall ranking that none of the set's own configs takes.
     """
-    overall = with_places(cells.groupBy("config_id").agg((F.sum("total") / F.sum("n")).alias("context_relevancy")))
+    means = cells.groupBy("config_id").agg((F.sum("total") / F.sum("n")).alias("context_relevancy"))
+    overall = with_logged_places(means)
     own_place = F.row_number().over(Window.partitionBy("question_set").orderBy("place"))
     leading = (
         cells.join(overall, "config_id")

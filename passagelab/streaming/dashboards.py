@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from passagelab.functions.scalars import utc_day
 from passagelab.operators.judging import LexicalJudge, count_without_chunks, metric_means
-from passagelab.operators.parameters import with_places
+from passagelab.operators.parameters import with_logged_places
 from passagelab.reports.runs import SCORE_KEY, current_scores
 from passagelab.sources.scratch import materialize
 from passagelab.sources.versioned import Properties, VersionedTable
@@ -53,7 +53,7 @@ def track_leaderboard(scores: DataFrame, ranking: VersionedTable) -> DataStreamW
         )
         if ranking.exists():
             standings = standings.unionByName(ranking.read().drop("place").join(touched, "config_id", "left_anti"))
-        ranking.replace(with_places(standings), properties)
+        ranking.replace(with_logged_places(materialize(standings, "standings")), properties)
 
     current = current_scores(scores.drop("context_precision")).select(*SCORE_KEY, "context_relevancy")
     return current.writeStream.outputMode("update").foreachBatch(once_per_batch(ranking, rank_batch))

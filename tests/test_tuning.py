@@ -12,10 +12,10 @@ from passagelab.plans.evaluation import Evaluation, evaluate_collection
 from passagelab.plans.guided_tuning import SearchSpace, propose, search_with_model
 from passagelab.plans.indexing import build_collection
 from passagelab.plans.trials import Trials
-from passagelab.plans.tuning import publish_winner, search_by_halving, search_greedily
+from passagelab.plans.tuning import publish_winner, search_by_halving, search_greedily, search_grid
 from passagelab.sources.collections import Collection
 from passagelab.sources.tables import Tables
-from tests.support import RecordingJudge, rows_of
+from tests.support import RecordingJudge, counting, rows_of
 
 
 @pytest.fixture
@@ -89,3 +89,9 @@ def test_guided_trials_stay_in_range_and_equal_a_separate_run(spark, trials, fol
     build_collection(trials.documents, collection, last.chunking, embedder)
     alone = evaluate_collection(trials.questions, collection, folder, Evaluation(embedder, last.top_k)).first()
     assert [alone[metric] for metric in METRICS] == pytest.approx([results[-1][metric] for metric in METRICS])
+
+
+def test_a_grid_is_searched_and_counted_in_one_pass_over_the_corpus(trials, grid, folder):
+    documents, n_read = counting(trials.documents)
+    results = search_grid(Trials(documents, trials.questions, trials.embedders), grid, folder)
+    assert results.where("n_chunks > 0").count() == 7 and n_read.value == trials.documents.count()
