@@ -60,10 +60,5 @@ def utc_day(instant: Column | str) -> Column:
 
 
 def folder_key(name: Column | str) -> Column:
-    """A name as a partition value that is plain ASCII, never empty and never mistaken for a number."""
-    return F.concat(F.translate(F.url_encode(name), "%*", "~!"), F.lit("_"))
-
-
-def name_of_folder_key(key: Column | str) -> Column:
-    """The inverse of :func:`folder_key`."""
-    return F.url_decode(F.translate(F.left(key, F.length(key) - 1), "~!", "%*"))
+    """A digest of a name as a partition value: short whatever the name, and never mistaken for a number."""
+    return F.concat(F.lit("h"), F.sha2(name, 256))

@@ -43,12 +43,19 @@ class RetryPolicy:
             if attempt and self.backoff_seconds:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
-                return Outcome(attempt + 1, call(*arguments), None)
+                return Outcome(attempt + 1, _encodable(call(*arguments)), None)
             except Exception as error:
-                error_text = f"{type(error).__name__}: {error}"
+                error_text = _encodable(f"{type(error).__name__}: {error}")
         return Outcome(self.max_calls, None, error_text)
 
 
+def _encodable(value: Any) -> Any:
+    """A text, or a list of them, with ``?`` for each half of a surrogate pair. JSON can hold those, UTF-8 cannot."""
+    if isinstance(value, list):
+        return [_encodable(element) for element in value]
+    return value.encode(errors="replace").decode() if isinstance(value, str) else value
+
+
 def call_per_row(
     rows: DataFrame,
     open_client: Callable[[], Any],

@@ -8,12 +8,15 @@ A good body is one complete object without errors that holds exactly one list of
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HIT_LISTS = "map<string, array<struct<passage: string, _additional: struct<distance: double>>>>"
+_HIT_LISTS = "map<string, array<struct<passage: string, _additional: struct<distance: string>>>>"
+_BODY = f"errors array<string>, data struct<Get: {_HIT_LISTS}>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 class BadResponseError(ValueError):
@@ -27,18 +30,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     # Spark's JSON reader stops after the first value. Reading the body as the first element of a list,
     # followed by its own checksum, shows whether anything trails it.
-    checksum = F.xxhash64("body")
-    enclosed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), checksum.cast("string"), F.lit("]")))
+    checksum = F.xxhash64("body").cast("string")
+    enclosed = F.concat(F.lit("["), "body", F.lit(","), checksum, F.lit("]"))
 
     def pick_parts(document: Column) -> Column:
         return F.struct(
-            F.try_variant_get(document, "$[1]", "bigint").eqNullSafe(checksum).alias("is_whole"),
-            F.array_size(F.try_variant_get(document, "$[0].errors", "array<variant>")).alias("n_errors"),
-            F.map_entries(F.try_variant_get(document, "$[0].data.Get", _HIT_LISTS)).alias("members"),
+            F.get(F.from_json(enclosed, "array<string>", _STRICT_JSON), 1).eqNullSafe(checksum).alias("is_whole"),
+            F.array_size(document["errors"]).alias("n_errors"),
+            F.map_entries(document["data"]["Get"]).alias("members"),
         )
 
+    parts = F.transform(F.array(F.from_json("body", _BODY, _STRICT_JSON)), pick_parts)
     # A generator keeps later filters from being pushed below it, where they would parse the body again.
-    return responses.select("*", F.inline(F.transform(F.transform(F.array(enclosed), pick_parts), _interpret)))
+    return responses.select("*", F.inline(F.transform(parts, _interpret)))
 
 
 def _interpret(parts: Column) -> Column:
@@ -51,16 +55,18 @@ def _interpret(parts: Column) -> Column:
         .when(parts["n_errors"] > 0, "store_error")
         .when(~has_hit_list.eqNullSafe(True), "no_hit_list")
     )
-    flat_hits = F.transform(
-        hits, lambda hit: F.struct(hit["passage"].alias("passage"), hit["_additional"]["distance"].alias("distance"))
-    )
     return F.struct(
         fault.alias("fault"),
         F.when(fault.isNull(), member["key"]).alias("collection_name"),
-        F.when(fault.isNull(), flat_hits).alias("hits"),
+        F.when(fault.isNull(), F.transform(hits, _flatten)).alias("hits"),
     )
 
 
+def _flatten(hit: Column) -> Column:
+    distance = hit["_additional"]["distance"].try_cast("double")
+    return F.struct(hit["passage"].alias("passage"), distance.alias("distance"))
+
+
 def response_passages(parsed: DataFrame) -> DataFrame:
     """One row per hit of the parsed responses, ranked in list order."""
     hits = parsed.select("*", F.posexplode("hits").alias("position", "hit"))
@@ -73,17 +79,25 @@ def passages_of(body: str | None) -> list[str | None]:
     if not body:
         raise BadResponseError("empty_body")
     try:
-        document = json.loads(body, parse_constant=_refuse_constant)
+        document = json.loads(body, parse_constant=_refuse_constant, object_pairs_hook=_Object)
     except ValueError:
         raise BadResponseError("not_json") from None
     if _member(document, "errors", list):
         raise BadResponseError("store_error")
-    match list(_member(_member(document, "data", dict), "Get", dict).values()):
+    match _member(_member(document, "data", _Object), "Get", _Object).listed:
         case [list(hits)] if all(isinstance(hit, dict) for hit in hits):
             return [_as_text(hit.get("passage")) for hit in hits]
     raise BadResponseError("no_hit_list")
 
 
+class _Object(dict):
+    """A JSON object in which the last of several members of one name counts, but all values are ``listed``."""
+
+    def __init__(self, members: Sequence[tuple[str, Any]] = ()) -> None:
+        super().__init__(members)
+        self.listed = [value for _, value in members]
+
+
 def _member(parent: Any, name: str, kind: type) -> Any:
     value = parent.get(name) if isinstance(parent, dict) else None
     return value if isinstance(value, kind) else kind()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from passagelab.operators.columns import as_documents, project, with_row_ids
 from passagelab.operators.responses import parse_responses, response_passages
 from passagelab.operators.steps import DerivedColumn, apply_step
-from passagelab.sources.datasets import export_datasets, read_datasets
+from passagelab.sources.datasets import limit_datasets, read_datasets, select_datasets
 from passagelab.sources.parquet import read_documents
 from passagelab.sources.questions import parse_question_files, read_questions, write_questions
 from passagelab.sources.scratch import output_folder, scratch_folder
@@ -56,12 +56,22 @@ def append_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dataset_rows(
-    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None, limit: int | None = 100
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] | None = None,
+    limit: int | None = 100,
+    exports: str | None = None,
 ) -> DataFrame:
-    """Export the corpus by dataset and load the first documents of each, or of the named ones, for a trial run."""
-    root = f"{scratch_folder(spark, 'exports')}/datasets"
-    export_datasets(Tables(spark, data_dir).read("corpus"), root)
-    rows = read_datasets(spark, root, "doc_id bigint, text string", names, limit)
+    """The first documents of each dataset, or of the named ones, for a trial run. An unknown name is an error.
+
+    They come from the corpus, or from the datasets' own folders under ``exports``.
+    """
+    schema = "doc_id bigint, text string"
+    if exports is None:
+        corpus = Tables(spark, data_dir).read("corpus")
+        rows = limit_datasets(corpus if names is None else select_datasets(corpus, names), schema, limit)
+    else:
+        rows = read_datasets(spark, exports, schema, names, limit)
     return as_documents(rows, carry=["dataset"]).select("id", "dataset", "text")
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagelab.functions.scalars import folder_key, name_of_folder_key
+from passagelab.functions.scalars import folder_key
 from passagelab.operators.columns import project
 from passagelab.operators.grouping import first_n_per_key
 from passagelab.sources.files import exists
@@ -19,12 +19,12 @@ _MIRROR_FILES = "{*,*/*,*/*/*}.parquet"
 
 
 class UnknownDatasetError(LookupError):
-    """There is no export of that name under the root."""
+    """There is no dataset of that name."""
 
 
 def export_datasets(rows: DataFrame, root: str) -> None:
     """Write one folder per value of the ``dataset`` column under a new root."""
-    keyed = rows.withColumn(_KEY, folder_key("dataset")).drop("dataset")
+    keyed = rows.withColumn(_KEY, folder_key("dataset"))
     if rows.isEmpty():
         keyed.write.parquet(root)
     else:
@@ -53,12 +53,22 @@ def read_datasets(
     An unknown name or a missing column is an error. A ``limit`` keeps those rows of each dataset that are
     lowest in the first declared column.
     """
+    if names is None:
+        return limit_datasets(spark.read.parquet(root), schema, limit)
+    named = (spark.read.parquet(dataset_path(spark, root, name)).withColumn("dataset", F.lit(name)) for name in names)
+    together = reduce(DataFrame.unionByName, (limit_datasets(rows, schema) for rows in named))
+    return limit_datasets(together, schema, limit)
 
-    def read(path: str, name: Column) -> DataFrame:
-        return project(spark.read.parquet(path).withColumn("dataset", name), f"{schema}, dataset string")
 
-    if names is None:
-        rows = read(root, name_of_folder_key(_KEY))
-    else:
-        rows = reduce(DataFrame.unionByName, (read(dataset_path(spark, root, name), F.lit(name)) for name in names))
-    return rows if limit is None else first_n_per_key(rows, ["dataset"], [rows.columns[0]], limit)
+def select_datasets(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows of the named datasets from one table that has a ``dataset`` column. An unknown name is an error."""
+    selected = rows.where(F.col("dataset").isin(list(names)))
+    if unknown := set(names) - {row.dataset for row in selected.select("dataset").distinct().collect()}:
+        raise UnknownDatasetError(f"There are no datasets named {sorted(unknown)}")
+    return selected
+
+
+def limit_datasets(rows: DataFrame, schema: str, limit: int | None = None) -> DataFrame:
+    """What :func:`read_datasets` returns, from one table that has a ``dataset`` column."""
+    declared = project(rows, f"{schema}, dataset string")
+    return declared if limit is None else first_n_per_key(declared, ["dataset"], [declared.columns[0]], limit)

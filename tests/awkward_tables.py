@@ -19,7 +19,8 @@ from passagelab.sources.tables import SCHEMAS
 from tests.support import at
 
 WORDS = "red fox den rain fell cats sleep über café жук 42 river stone moss lamp".split()
-DATASETS = ["main", "Main", "", "007", "a/b=c%*", "Zoë"]
+LONG_NAME = "語" * 300
+DATASETS = ["main", "Main", "", "007", "a/b=c%*", "Zoë", LONG_NAME]
 DAY = 86_400
 
 ODD_TEXTS = [
@@ -61,15 +62,21 @@ def _body(*passages, **extra) -> str:
     return json.dumps({"data": {"Get": {"Index": hits}}, **extra})
 
 
+REPEATED_KEYS_BODY = '{"ext": {"a": 1, "a": 2}, "data": {"Get": {"Index": [{"x": 1, "passage": "den", "x": []}]}}}'
+# DuckDB takes NaN for JSON and refuses half a surrogate pair, so these two are in no table that SQL reads.
+NAN_BODY = '{"data": {"Get": {"Index": [{"_additional": {"distance": NaN}}]}}}'
+HALF_ESCAPE_BODY = r'{"data": {"Get": {"Index": [{"passage": "a\ud83d"}]}}}'
 GOOD_BODIES = [
     _body(),
     _body("red fox", None, "red fox", "жук 😀"),
     _body("den", errors=[]),
     _body("den", errors="not a list"),
+    '{"errors": {"a": [1]}, "data": {"Get": {"Index": [{"_additional": [1], "passage": "x"}, {"passage": "y"}]}}}',
     _body("den", errors=None, extensions={"Get": {"A": 1, "B": 2}}),
     ' \n{"data": {"other": 1, "Get": {"a.b c": [{}, {"passage": "x", "_additional": null}]}}}\t\n',
     '{"data": {"Get": {"Index": [{"Passage": "no", "_additional": {"distance": 1}}]}}}',
     '{"data": {"Get": {"Index": [{"_additional": {"distance": 25e-3}}]}}}',
+    REPEATED_KEYS_BODY,
 ]
 BAD_BODIES = [
     None,
@@ -93,6 +100,12 @@ BAD_BODIES = [
     '{"data": {"Get": {"Index": ["a"]}}}',
     '{"data": {"Get": {"Index": {"passage": "a"}}}}',
     '{"data": {"get": {"Index": []}}}',
+    '{"data": {"Get": {"Index": [], "Index": []}}}',
+    '{"data": {"Get": {"Index": [{"passage": "a"}, 7, {"passage": "b"}]}}}',
+    '{"data": {"Get": {"Index": [[{"passage": "a"}]]}}}',
+    '{"data": {"Get": {"Other": 1, "Index": []}}}',
+    '{"data": {"Get": {"Index": "[]"}}}',
+    '{"data": [{"Get": {"Index": []}}]}',
 ]
 
 
@@ -129,7 +142,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     waits = [-1, 0, 0.0015, 59, 60, 60.000001]
 
     return {
-        "corpus": [(i - 2, DATASETS[i % 9 % 6], text) for i, text in enumerate(texts)],
+        "corpus": [(i - 2, DATASETS[i % 9 % 7], text) for i, text in enumerate(texts)],
         "corpus_changes": as_log(
             [
                 (i, 14 if i % 3 == 0 else rng.randrange(8, 50), i % 4 == 1, rng.choice(texts + [prose(99)] * 9))
@@ -138,9 +151,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
             ]
         ),
         "eval_questions": [(i, "abcd"[min(i // 18, 3)], question) for i, question in enumerate(questions)],
-        "question_files": [(i, [*DATASETS, "unknown"][i % 7], text) for i, text in enumerate(ODD_FILES * 2)],
+        "question_files": [(i, [*DATASETS, "unknown"][i % 8], text) for i, text in enumerate(ODD_FILES * 2)],
         "stored_chunks": [
-            (i, "Unasked" if i > 86 else names[i % 5 if i > 9 else 0], rng.choice(["1_0", "1_0", "A", "a", f"{i}_0"]))
+            (i, ["Unasked", LONG_NAME][i % 2] if i > 86 else names[i % 5 if i > 9 else 0])
+            + (rng.choice(["1_0", "1_0", "A", "a", f"{i}_0"]),)
             + (rng.choice([None, 14, 14, 99, i]), rng.choice([None, "", "red fox", "den", prose(20)]), v, moment())
             for i, v in enumerate(stored)
         ],
