@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import or_zero
@@ -12,30 +12,27 @@ from passagelab.sources.literals import collect_settings, literal_rows
 from passagelab.sources.scratch import materialize
 
 _INTERCEPT = "intercept"
+_PRECISION = 1e-14
 
 
 def predict_scores(examples: DataFrame, configs: DataFrame, penalty: float = 1.0) -> DataFrame:
     """``n_scores`` and ``predicted_relevancy`` per config, by ridge regression on its parameter values.
 
-    Every example is a ``config_id`` and a ``context_relevancy``. Spark reduces them to the normal
-    equations, whose size depends only on the number of distinct parameter values.
+    Every example is a ``config_id`` and a ``context_relevancy``. Spark reduces them to a count and
+    a sum per config, which is all that the fit needs.
     """
     totals = examples.groupBy("config_id").agg(F.count("*").alias("n"), F.sum("context_relevancy").alias("total"))
     described = configs.join(totals, "config_id", "left").select(
         "config_id", or_zero("n").alias("n_scores"), "total", _terms().alias("terms")
     )
-    per_term = materialize(described, "config-totals").withColumn("term", F.explode("terms"))
-    equations = (
-        per_term.where(F.col("n_scores") > 0)
-        .withColumn("other", F.explode("terms"))
-        .groupBy("term", "other")
-        .agg(F.sum("n_scores"), F.sum("total"))
-    )
-    effects = literal_rows(configs.sparkSession, _solve(equations, penalty).items(), "term string, effect double")
+    stored = materialize(described, "config-totals")
+    fitted = _solve(collect_settings(stored.where(F.col("n_scores") > 0)), penalty)
+    effects = literal_rows(configs.sparkSession, fitted.items(), "term string, effect double")
     # Adding a config's five effects in sorted order gives equal configs exactly equal predictions.
     prediction = F.when(F.size("effects") > 0, F.aggregate("effects", F.lit(0.0), lambda a, b: a + b))
     return (
-        per_term.join(effects, "term", "left")
+        stored.withColumn("term", F.explode("terms"))
+        .join(effects, "term", "left")
         .groupBy("config_id", "n_scores")
         .agg(F.sort_array(F.collect_list("effect")).alias("effects"))
         .select("config_id", "n_scores", prediction.alias("predicted_relevancy"))
@@ -47,13 +44,24 @@ def _terms() -> Column:
     return F.array(F.lit(_INTERCEPT), *values)
 
 
-def _solve(equations: DataFrame, penalty: float) -> dict[str, float]:
-    entries = collect_settings(equations)
-    position = {term: number for number, term in enumerate(sorted({entry.term for entry in entries}))}
-    gram = np.diag([0.0 if term == _INTERCEPT else penalty for term in position])
-    moments = np.zeros(len(position))
-    for term, other, n_scores, total in entries:
-        gram[position[term], position[other]] += n_scores
-        if term == other:
-            moments[position[term]] = total
-    return dict(zip(position, np.linalg.solve(gram, moments).tolist()))
+def _solve(tried: list[Row], penalty: float) -> dict[str, float]:
+    """Solve the normal equations by conjugate gradients, in memory that grows only with the number of configs."""
+    if not tried:
+        return {}
+    _, counts, totals, terms = map(np.array, zip(*sorted(tried)))
+    names, columns = np.unique(terms.ravel(), return_inverse=True)
+    penalties = np.where(names == _INTERCEPT, 0.0, penalty)
+
+    def sum_per_term(per_config: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, np.repeat(per_config, terms.shape[1]))
+
+    diagonal, residual = sum_per_term(counts) + penalties, sum_per_term(totals)
+    effects, direction = np.zeros(len(names)), residual / diagonal
+    error = first_error = residual @ direction
+    while error > _PRECISION**2 * first_error:
+        image = sum_per_term(counts * direction[columns].reshape(terms.shape).sum(axis=1)) + penalties * direction
+        step = error / (direction @ image)
+        effects, residual = effects + step * direction, residual - step * image
+        error, earlier = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / earlier * direction
+    return dict(zip(names.tolist(), effects.tolist()))

@@ -22,12 +22,12 @@ _NEIGHBOUR_SMOOTHING = 0.75
 
 
 def fit_word_vectors(
-    documents: DataFrame, dimension: int = DEFAULT_DIMENSION, window: int = 4, min_occurrences: int = 2
+    documents: DataFrame, dimension: int = DEFAULT_DIMENSION, window: int = 4, min_occurrences: int = 1
 ) -> DataFrame:
     """A dictionary for the centroid embedder: ``word``, a unit ``vector`` and ``occurrences``.
 
-    Two words are neighbours if at most ``window`` tokens apart in a document's ``text``. A word needs
-    ``min_occurrences`` and at least one telling neighbour to get an entry.
+    Two words are neighbours if at most ``window`` tokens apart in a document's ``text``. Every word with
+    ``min_occurrences`` gets an entry. One without a telling neighbour gets a random direction of its own.
     """
     counts = documents.select(F.explode(tokens("text")).alias("word")).groupBy("word").count()
     frequent = counts.where(F.col("count") >= min_occurrences).withColumnRenamed("count", "occurrences")
@@ -48,12 +48,16 @@ def fit_word_vectors(
         .join(neighbours, "neighbour")
         .withColumns({"information": F.log(F.col("together") / expected), **signs})
         .where(F.col("information") > 0)
-        .groupBy("word", "occurrences")
+        .groupBy("word")
         .agg(F.expr(f"array({signed_sums})").cast("array<float>").alias("total"))
     )
+    own = ", ".join(f"2 * getbit(xxhash64(code, {i // 64}), {i % 64}) - 1" for i in range(dimension))
+    total = F.when(is_usable_vector("total"), F.col("total")).otherwise(F.expr(f"array({own})").cast("array<float>"))
     unit = let(F.sqrt(dot("total", "total")), lambda length: F.transform("total", lambda value: value / length))
-    return sums.where(is_usable_vector("total")).select(
-        "word", unit.cast("array<float>").alias("vector"), "occurrences"
+    return (
+        vocabulary.join(sums, "word", "left")
+        .withColumn("total", total)
+        .select("word", unit.cast("array<float>").alias("vector"), "occurrences")
     )
 
 
