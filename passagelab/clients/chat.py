@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, Protocol
 
 from passagelab.clients.endpoint import JsonEndpoint
-from passagelab.functions.metrics import REFUSAL
-from passagelab.functions.text import SENTENCE_END_PATTERN, tokenize
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
@@ -66,16 +63,3 @@ class RecordedChatClient:
 
     def close(self) -> None:
         """There is nothing to release."""
-
-
-class OfflineChatClient:
-    """For dry runs without a model: replies with the sentences that share two words with the question."""
-
-    def complete(self, request: ChatRequest) -> str:
-        """The matching sentences, one per line, or the refusal."""
-        asked = set(tokenize(request.metadata["question"]))
-        sentences = re.split(SENTENCE_END_PATTERN, request.metadata["context"])
-        return "\n".join(s for s in sentences if len(asked.intersection(tokenize(s))) >= 2) or REFUSAL
-
-    def close(self) -> None:
-        """There is nothing to release."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from passagelab.operators.stored import fill_vectors
 from passagelab.plans.indexing import embedded_chunks
 from passagelab.plans.migration import reembed_objects
 from passagelab.reports.corpus import word_occurrences
+from passagelab.session import required_setting
 from passagelab.sources.collections import Collection
 from passagelab.sources.scratch import output_folder
 from passagelab.sources.tables import Tables
@@ -23,9 +22,6 @@ from passagelab.sources.versioned import keep
 
 # Names the model of embed_sentence_model, as in onnx:384:/models/encoder.
 SENTENCE_MODEL_SETTING = "spark.passagelab.sentenceModel"
-_DRY_RUN_MODEL = f"builtin:384:{UNIT_HASHED}"
-
-logger = logging.getLogger(__name__)
 
 
 def embed_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +40,9 @@ def embed_word_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chunk under the pretrained sentence model that the session names, local or hosted.
 
-    No weights ship with the library. If none are named this is a dry run through the same batching with
-    the weight-free built-in model; the ``model`` column always tells which one was used.
+    No weights ship with the library, so it is an error if none is named.
     """
-    specification = spark.conf.get(SENTENCE_MODEL_SETTING, None)
-    if specification is None:
-        logger.warning("%s is not set; making a dry run with %s", SENTENCE_MODEL_SETTING, _DRY_RUN_MODEL)
-    embedder = parse_model(specification or _DRY_RUN_MODEL)
+    embedder = parse_model(required_setting(spark, SENTENCE_MODEL_SETTING))
     chunks = embedded_chunks(Tables(spark, data_dir).documents(), embedder=embedder)
     return chunks.withColumn("model", F.lit(embedder.name))
 

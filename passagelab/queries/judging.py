@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagelab.clients.chat import HostedChatClient, OfflineChatClient, RecordedChatClient
+from passagelab.clients.chat import HostedChatClient, RecordedChatClient
 from passagelab.clients.models import split_hosted_name
 from passagelab.clients.recordings import with_recordings
 from passagelab.functions.metrics import METRICS
@@ -24,14 +23,13 @@ from passagelab.reports.judges import (
     estimate_from_sample,
     human_ranking_metrics,
 )
+from passagelab.session import required_setting
 from passagelab.sources.scratch import output_folder
 from passagelab.sources.tables import Tables
 
 # Names the model of judge_with_chat_model, as <model>@<chat-completions URL>.
 CHAT_MODEL_SETTING = "spark.passagelab.chatModel"
 
-logger = logging.getLogger(__name__)
-
 
 def context_relevancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each context's sentences that bear on its question, by the lexical judge."""
@@ -53,15 +51,10 @@ def mean_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_with_chat_model(spark: SparkSession, data_dir: str, prompt: str = DEFAULT_PROMPT) -> DataFrame:
     """Have the hosted chat model that the session names pick the needed sentences of every context.
 
-    If none is named this is a dry run with the offline client; the ``judge`` column always tells which.
+    It is an error if none is named.
     """
-    name = spark.conf.get(CHAT_MODEL_SETTING, None)
-    if name is None:
-        logger.warning("%s is not set; making a dry run with the offline client", CHAT_MODEL_SETTING)
-        model, judge = "offline", ChatJudge(OfflineChatClient, prompt)
-    else:
-        url, model = split_hosted_name(name)
-        judge = ChatJudge(partial(HostedChatClient, url, model), prompt, concurrency=8)
+    url, model = split_hosted_name(required_setting(spark, CHAT_MODEL_SETTING))
+    judge = ChatJudge(partial(HostedChatClient, url, model), prompt, concurrency=8)
     scored = judge.score(_contexts(spark, data_dir).select("context_id", "question", "retrieved_chunks"))
     return scored.withColumn("judge", F.lit(model)).select(
         "context_id", "judge", "n_calls", "reply", "n_extracted", "n_sentences", *METRICS, "error_text"

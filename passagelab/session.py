@@ -20,6 +20,14 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def required_setting(spark: SparkSession, key: str) -> str:
+    """The value of a session setting for which there is no sensible default."""
+    value = spark.conf.get(key, None)
+    if value is None:
+        raise LookupError(f"This job needs the session setting {key}")
+    return value
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("passagelab")

@@ -11,7 +11,8 @@ import pytest
 from passagelab.cli import ready_made_jobs
 from tests.support import assert_same_rows, data_dir, run_sql
 
-JOBS = ready_made_jobs()
+NEED_AN_OUTSIDE_MODEL = {"embed_sentence_model", "judge_with_chat_model"}
+JOBS = {name: job for name, job in ready_made_jobs().items() if name not in NEED_AN_OUTSIDE_MODEL}
 
 
 def sql_of(name: str) -> str | None:

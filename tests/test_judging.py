@@ -75,11 +75,9 @@ def test_replayed_judging_matches_the_log(spark, tables_dir):
     assert all(bool(row.error_text) == (row.context_relevancy is None) for row in scored.collect())
 
 
-def test_the_dry_run_of_the_chat_judge_equals_the_lexical_judge(spark, awkward_dir):
-    scored = judging.judge_with_chat_model(spark, awkward_dir)
-    assert {row.judge for row in scored.collect()} == {"offline"}
-    as_lexical = scored.selectExpr("context_id", "n_sentences", "n_extracted AS n_relevant", "context_relevancy")
-    assert_same_rows(as_lexical, run_sql(judging_sql.CONTEXT_RELEVANCY, awkward_dir))
+def test_judging_without_a_named_chat_model_is_an_error(spark, awkward_dir):
+    with pytest.raises(LookupError, match=judging.CHAT_MODEL_SETTING):
+        judging.judge_with_chat_model(spark, awkward_dir)
 
 
 def test_a_sample_is_uniform_repeatable_and_all_that_is_judged(spark):

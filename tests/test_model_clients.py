@@ -15,8 +15,7 @@ from passagelab.clients.models import PROVIDERS, UnknownModelError, parse_model,
 from passagelab.clients.sentence_model import SentenceModel, execution_providers
 from passagelab.functions.matrices import unit_rows
 from passagelab.queries.embedding import SENTENCE_MODEL_SETTING, embed_sentence_model
-from passagelab.queries.sql_parts import chunks, hashed
-from tests.support import rows_of, run_sql, settings
+from tests.support import rows_of, settings
 
 URL = "https://models.invalid/v1"
 VOCABULARY = ["[UNK]", "[CLS]", "red", "fox", "den"]
@@ -89,11 +88,9 @@ def test_the_session_chooses_the_sentence_model(spark, awkward_dir, model_folder
     assert np.array(vectors) == pytest.approx(SentenceModel(model_folder)(list(texts)), abs=1e-5)
 
 
-def test_without_a_model_the_dry_run_says_so(spark, awkward_dir):
-    _, vectors, names = zip(*rows_of(embed_sentence_model(spark, awkward_dir), "id", "embedding", "model"))
-    counts = run_sql(f"SELECT embedding FROM {hashed(chunks(), dimension=384)} ORDER BY id", awkward_dir)
-    assert set(names) == {"builtin:unit-hashed"}
-    assert np.array(vectors) == pytest.approx(unit_rows(np.array(counts["embedding"].to_pylist())), abs=1e-6)
+def test_embedding_without_a_named_model_is_an_error(spark, awkward_dir):
+    with pytest.raises(LookupError, match=SENTENCE_MODEL_SETTING):
+        embed_sentence_model(spark, awkward_dir)
 
 
 def test_a_task_uses_the_gpu_that_it_was_given():
