@@ -42,6 +42,12 @@ def first_n_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return cut(rows, *keys)
 
 
+def in_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` lies between its extremes in ``others``, by a filter that lets a scan skip files."""
+    lowest, highest = others.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+
+
 def ordered_list(order: Sequence[str], *values: str) -> Column:
     """Aggregate: structs of ``order`` and ``values``, sorted. Only for groups that were cut to size."""
     return F.sort_array(F.collect_list(F.struct(*order, *values)))

@@ -120,9 +120,10 @@ def refresh_collection(collection: Collection, changes: DataFrame, embedder: Emb
     chunking = Chunking(**collection.properties["chunking"])
     changed = materialize(as_documents(deciding_changes(changes)), "changed-documents")
     chunks = embed_new_texts(materialize(_chunks(changed, chunking), "changed-chunks"), before, embedder)
-    after = collection.replace_documents(changed, chunks.drop("reused"), embedder)
-    flags = materialize(chunks.select("id", "reused"), "reuse-flags")
-    return after.join(flags, "id", "left").withColumn("reused", F.coalesce("reused", F.lit(True)))
+    collection.replace_documents(changed, chunks.drop("reused"), embedder)
+    replaced = changed.select(F.col("id").alias("original_document_id"))
+    untouched = before.join(replaced, "original_document_id", "left_anti")
+    return untouched.select(*before.columns, F.lit(True).alias("reused")).unionByName(chunks)
 
 
 def _chunks(documents: DataFrame, chunking: Chunking) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import METRICS
 from passagelab.functions.scalars import finite, rounded, utc_day
-from passagelab.operators.grouping import latest_per_key
+from passagelab.operators.grouping import latest_per_key, salt
 from passagelab.operators.judging import metric_means
 from passagelab.operators.ordering import with_position, with_preceding_max
 from passagelab.operators.parameters import best_config_by
@@ -20,6 +20,9 @@ from passagelab.sources.tables import SCHEMAS
 RUN_KEY = ["run_id", "config_id"]
 SCORE_KEY = [*RUN_KEY, "question_id"]
 
+# There are few question sets and very many runs, so each set meets its runs in this many pieces.
+_PIECES_PER_SET = 64
+
 
 def current_scores(log: DataFrame) -> DataFrame:
     """The latest score of each question in each run, with NaN and infinity as null. Works on streams too."""
@@ -78,8 +81,10 @@ def scores_by_question(log: DataFrame, questions: DataFrame) -> DataFrame:
     sets = log.join(questions, "question_id").select(*RUN_KEY, "question_set").distinct()
     current = current_scores(log.drop("context_precision"))
     status = F.when(F.isnull("score_id"), "missing").when(F.isnull("context_relevancy"), "failed").otherwise("scored")
+    pieces = questions.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(_PIECES_PER_SET - 1))))
     return (
-        sets.join(questions, "question_set")
+        sets.withColumn("piece", salt(*RUN_KEY) % _PIECES_PER_SET)
+        .join(pieces, ["question_set", "piece"])
         .join(current, SCORE_KEY, "left")
         .select(*SCORE_KEY, "question", status.alias("status"), "context_relevancy")
     )

@@ -12,6 +12,7 @@ from passagelab.operators.changes import CHANGE_ORDER, deciding_changes
 from passagelab.operators.chunking import Chunking
 from passagelab.operators.columns import as_documents
 from passagelab.operators.embedding import Embedder, HashedEmbedder
+from passagelab.operators.grouping import in_range_of
 from passagelab.plans.indexing import embedded_chunks
 from passagelab.sources.collections import Collection
 from passagelab.sources.scratch import materialize, scratch_scope
@@ -39,7 +40,7 @@ def index_changes(
         applied = VersionedTable(batch.sparkSession, f"{collection.table.path}/applied-changes")
         newest = deciding_changes(batch)
         if applied.exists():
-            touched = applied.read().join(newest.select("doc_id"), "doc_id", "left_semi")
+            touched = in_range_of(applied.read(), batch, "doc_id").join(newest.select("doc_id"), "doc_id", "left_semi")
             stamps = touched.select("doc_id", F.struct(*CHANGE_ORDER).alias("stamp"))
             is_newer = F.isnull("stamp") | (F.struct(*CHANGE_ORDER) > F.col("stamp"))
             newest = newest.join(stamps, "doc_id", "left").where(is_newer).drop("stamp")

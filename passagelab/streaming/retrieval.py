@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from passagelab.operators.grouping import in_range_of
 from passagelab.operators.responses import parse_responses
-from passagelab.operators.stored import distinct_requests, stored_contexts
+from passagelab.operators.stored import distinct_requests, fold_collection_names, stored_contexts
 from passagelab.sources.scratch import materialize
 from passagelab.sources.versioned import Properties, VersionedTable
 from passagelab.streaming.runner import once_per_batch, thin_copies
@@ -17,14 +18,16 @@ def answer_requests(requests: DataFrame, objects: DataFrame, answers: VersionedT
     """Append each request's ``object_ids`` and ``retrieved_chunks`` to ``answers``, exactly once.
 
     The table itself tells which requests are answered, so the stream keeps no state however late a copy comes.
+    A batch reads only the answers in its range of ids, and searches only the collections that it names.
     """
 
     def answer_batch(batch: DataFrame, properties: Properties) -> None:
-        new = distinct_requests(batch)
+        new = materialize(distinct_requests(batch), "requests")
         if answers.exists():
-            answered = answers.read().join(new.select("request_id"), "request_id", "left_semi")
-            new = new.join(answered, "request_id", "left_anti")
-        contexts = stored_contexts(materialize(new, "requests"), objects).withColumnRenamed("chunk_ids", "object_ids")
+            answered = in_range_of(answers.read(), new, "request_id")
+            new = materialize(new.join(answered, "request_id", "left_anti"), "requests")
+        asked_for = fold_collection_names(objects).join(new.select("collection_name").distinct(), "collection_name")
+        contexts = stored_contexts(new, asked_for).withColumnRenamed("chunk_ids", "object_ids")
         answers.append(contexts.select("request_id", "object_ids", "retrieved_chunks"), properties)
 
     return requests.writeStream.foreachBatch(once_per_batch(answers, answer_batch))
