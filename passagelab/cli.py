@@ -16,14 +16,17 @@ from passagelab import queries
 from passagelab.clients.chat import HostedChatClient
 from passagelab.clients.models import parse_model, split_hosted_name
 from passagelab.functions.vectors import DEFAULT_DIMENSION
+from passagelab.operators.approximate import Probing
 from passagelab.operators.chat_judging import DEFAULT_PROMPT, ChatJudge
 from passagelab.operators.chunking import Chunking
 from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.operators.embedding import Embedder, HashedEmbedder
+from passagelab.operators.external_store import StoreAccess
 from passagelab.operators.judging import Judge, LexicalJudge
 from passagelab.operators.search import EVALUATION_TOP_K
-from passagelab.plans.evaluation import Evaluation, evaluate_collection
-from passagelab.plans.guided_tuning import search_with_model
+from passagelab.plans.evaluation import EVALUATION_PROBING, Evaluation, evaluate_collection
+from passagelab.plans.external import evaluate_store, index_to_store
+from passagelab.plans.guided_tuning import TRIALS_PER_STEP, search_with_model
 from passagelab.plans.indexing import (
     INDEX_STAGES,
     STORE_STEP,
@@ -84,16 +87,29 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    evaluation = Evaluation(_embedder(spark, options, options.model), options.top_k, _judge(options))
+    probing = Probing(max_share=options.max_share) if options.search == "approximate" else None
+    evaluation = Evaluation(_embedder(spark, options, options.model), options.top_k, _judge(options), probing=probing)
     questions = read_questions(spark, options.questions, options.separator)
     collection = Collection(spark, options.root, options.collection)
     return evaluate_collection(questions, collection, options.results, evaluation)
 
 
+def _store_index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    chunking = Chunking(options.chunk_size, options.chunk_overlap)
+    documents, embedder = _source(spark, options).read(spark), _embedder(spark, options, options.model)
+    return index_to_store(documents, _client(options), options.output_dir, options.collection, chunking, embedder)
+
+
+def _store_evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    evaluation = Evaluation(_embedder(spark, options, options.model), options.top_k, _judge(options))
+    questions = read_questions(spark, options.questions, options.separator)
+    return evaluate_store(questions, StoreAccess(_client(options)), options.results, options.collection, evaluation)
+
+
 def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     trials = _trials(spark, options)
     if options.grid is None:
-        return search_with_model(trials, options.results)
+        return search_with_model(trials, options.results, trials_per_step=options.trials)
     grid = read_parquet(spark, options.grid, SCHEMAS["param_grid"])
     if options.strategy == "halving":
         return write_results(search_by_halving(trials, grid), options.results)
@@ -129,6 +145,10 @@ def _embedder(spark: SparkSession, options: argparse.Namespace, model: str) -> E
     return CentroidEmbedder(read_parquet(spark, options.word_vectors, SCHEMAS["word_vectors"]), options.word_dimension)
 
 
+def _client(options: argparse.Namespace) -> Callable:
+    return partial(pkgutil.resolve_name(options.client), *options.client_argument)
+
+
 def _judge(options: argparse.Namespace) -> Judge:
     if options.chat_model is None:
         return LexicalJudge()
@@ -144,14 +164,18 @@ def _trials(spark: SparkSession, options: argparse.Namespace) -> Trials:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, collection, dictionary, questions, tuning = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
+    source, collection, store, dictionary, questions, tuning = shared
     source.add_argument("--source", required=True, help="Parquet files of documents, or the root of named datasets")
     source.add_argument("--dataset", help="the name of a dataset under --source")
     source.add_argument("--id-column", default="doc_id", help="pass '' to derive ids from the texts")
     source.add_argument("--text-column", default="text")
     source.add_argument("--limit", type=int, help="load only this many documents")
     collection.add_argument("--root", required=True, help="the folder that holds the collections")
-    collection.add_argument("--collection", default=DEFAULT_COLLECTION)
+    store.add_argument("--client", required=True, help="<module>:<callable> that opens a client of the store")
+    store.add_argument("--client-argument", action="append", default=[], help="passed to it, such as an address")
+    for target in (collection, store):
+        target.add_argument("--collection", default=DEFAULT_COLLECTION)
     dictionary.add_argument("--word-vectors", help="Parquet dictionary for the centroid model")
     dictionary.add_argument("--word-dimension", type=int, default=DEFAULT_DIMENSION, help="the length of its vectors")
     questions.add_argument("--questions", required=True, help="delimited file with a question column")
@@ -172,21 +196,29 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     index = add("index", _index, "chunk, embed and store documents", source, collection, dictionary)
-    index.add_argument("--chunk-size", type=int, default=Chunking.chunk_size)
-    index.add_argument("--chunk-overlap", type=int, default=Chunking.chunk_overlap)
     index.add_argument("--stages", help="keep every step under this folder, and reuse finished ones")
     index.add_argument("--run", default="indexing", help="the name of the run under --stages")
     index.add_argument("--no-reuse", action="append", default=[], choices=[*INDEX_STAGES, STORE_STEP])
     refresh = add("refresh", _refresh, "merge edits and deletions into a collection", collection, dictionary)
     refresh.add_argument("--changes", required=True, help="Parquet change log")
     evaluate = add("evaluate", _evaluate, "score a collection on a question file", collection, questions, dictionary)
-    evaluate.add_argument("--top-k", type=int, default=EVALUATION_TOP_K)
-    for subparser in (index, refresh, evaluate):
+    evaluate.add_argument("--search", choices=["exact", "approximate"], default="exact")
+    evaluate.add_argument("--max-share", type=float, default=EVALUATION_PROBING.max_share, help="of chunks compared")
+    store_index = add("store-index", _store_index, "index into an external store", source, store, dictionary)
+    store_index.add_argument("--output-dir", required=True, help="where sent and refused chunks are kept")
+    store_evaluate = add("store-evaluate", _store_evaluate, "score an external store", store, questions, dictionary)
+    for subparser in (index, store_index):
+        subparser.add_argument("--chunk-size", type=int, default=Chunking.chunk_size)
+        subparser.add_argument("--chunk-overlap", type=int, default=Chunking.chunk_overlap)
+    for subparser in (evaluate, store_evaluate):
+        subparser.add_argument("--top-k", type=int, default=EVALUATION_TOP_K)
+    for subparser in (index, refresh, evaluate, store_index, store_evaluate):
         subparser.add_argument("--model", default=HashedEmbedder.name, help=_MODEL_HELP)
 
     tune = add("tune", _tune, "score parameter sets", source, questions, dictionary, tuning)
     tune.add_argument("--grid", help="Parquet parameter sets; without them, open ranges are searched")
     tune.add_argument("--strategy", choices=["full", "greedy", "halving"], default="full", help="for a grid")
+    tune.add_argument("--trials", type=int, nargs="+", default=TRIALS_PER_STEP, help="per step, for open ranges")
     publish = add("publish", _publish, "index with a grid's winner", source, questions, collection, dictionary, tuning)
     publish.add_argument("--grid", required=True, help="Parquet parameter sets")
 

@@ -6,6 +6,7 @@ import hashlib
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import count
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -39,6 +40,9 @@ class SearchRequest:
 class SearchClient(Protocol):
     """Searches an external store."""
 
+    def has_collection(self, collection_name: str, metadata: Mapping[str, Any]) -> bool:
+        """Whether the collection exists. ``metadata`` holds the columns that the job was asked to pass along."""
+
     def search(self, request: SearchRequest) -> str | None:
         """The raw response body. Raising counts as a failed call."""
 
@@ -47,7 +51,10 @@ class SearchClient(Protocol):
 
 
 class UpsertClient(Protocol):
-    """Writes to an external store. Both calls must be safe to repeat."""
+    """Writes to an external store. Every call must be safe to repeat."""
+
+    def drop(self, collection_name: str) -> None:
+        """Remove the collection with all its objects, if it exists."""
 
     def declare(self, collection_name: str, dimension: int) -> None:
         """Make sure that the collection exists, with a text and a vector of that length per object."""
@@ -62,6 +69,10 @@ class UpsertClient(Protocol):
 class RecordedSearchClient:
     """Replays a response log: each call takes the next of the request's ``recorded`` responses."""
 
+    def has_collection(self, collection_name: str, metadata: Mapping[str, Any]) -> bool:
+        """Whether the store's dump has any object of the collection."""
+        return bool(metadata["n_dumped"])
+
     def search(self, request: SearchRequest) -> str | None:
         """The next recorded body."""
         if not request.metadata["recorded"]:
@@ -73,37 +84,56 @@ class RecordedSearchClient:
 
 
 class FolderStoreClient:
-    """A dry-run target for exports: each batch lands as a file in a folder that all executors share."""
+    """A dry-run target for exports: each batch lands as a file in a folder that all executors share.
+
+    No file is ever removed. Dropping a collection starts its next generation, and only the last one counts.
+    """
 
     def __init__(self, folder: str) -> None:
         self._files, self._folder = FileSystem.from_uri(folder)
+        self._generations: dict[str, int] = {}
         self._dimensions: dict[str, int] = {}
 
+    def drop(self, collection_name: str) -> None:
+        """Mark the current generation of the collection as gone."""
+        ended = pa.table({"collection_name": [collection_name], "generation": [self._generation(collection_name)]})
+        self._put(ended, self._path("dropped", collection_name))
+        self._generations[collection_name] += 1
+
     def declare(self, collection_name: str, dimension: int) -> None:
-        """Record the collection's vector length, which cannot change afterwards."""
-        path = self._declaration_path(collection_name)
+        """Record the collection's vector length, which cannot change until it is dropped."""
+        path = self._path("collections", collection_name)
         if not self._files.get_file_info(path).is_file:
             self._put(pa.table({"collection_name": [collection_name], "dimension": [dimension]}), path)
         self._check(collection_name, dimension)
 
     def upsert(self, objects: pa.Table) -> None:
         """Store a batch, provided that it fits the declared collections."""
-        lengths = pc.list_value_length(objects["embedding"])
-        for name, length in set(zip(objects["collection_name"].to_pylist(), lengths.to_pylist())):
+        names = objects["collection_name"].to_pylist()
+        for name, length in set(zip(names, pc.list_value_length(objects["embedding"]).to_pylist())):
             self._check(name, length)
-        self._put(objects, f"{self._folder}/objects/{uuid.uuid4().hex}.parquet")
+        stamped = objects.append_column("generation", pa.array(map(self._generation, names), pa.int64()))
+        self._put(stamped, f"{self._folder}/objects/{uuid.uuid4().hex}.parquet")
 
     def close(self) -> None:
         """There is nothing to release."""
 
-    def _declaration_path(self, collection_name: str) -> str:
-        return f"{self._folder}/collections/{hashlib.sha256(collection_name.encode()).hexdigest()}.parquet"
+    def _generation(self, collection_name: str) -> int:
+        if collection_name not in self._generations:
+            markers = (self._files.get_file_info(self._path("dropped", collection_name, n)) for n in count())
+            self._generations[collection_name] = next(n for n, marker in enumerate(markers) if not marker.is_file)
+        return self._generations[collection_name]
+
+    def _path(self, kind: str, collection_name: str, generation: int | None = None) -> str:
+        number = self._generation(collection_name) if generation is None else generation
+        return f"{self._folder}/{kind}/{hashlib.sha256(collection_name.encode()).hexdigest()}-{number}.parquet"
 
     def _check(self, collection_name: str, dimension: int) -> None:
-        if collection_name not in self._dimensions:
-            with self._files.open_input_file(self._declaration_path(collection_name)) as declaration:
-                self._dimensions[collection_name] = pq.ParquetFile(declaration).read()["dimension"][0].as_py()
-        if dimension != self._dimensions[collection_name]:
+        path = self._path("collections", collection_name)
+        if path not in self._dimensions:
+            with self._files.open_input_file(path) as declaration:
+                self._dimensions[path] = pq.ParquetFile(declaration).read()["dimension"][0].as_py()
+        if dimension != self._dimensions[path]:
             raise ValueError(f"Collection {collection_name!r} takes no vectors of length {dimension}")
 
     def _put(self, table: pa.Table, path: str) -> None:
@@ -118,4 +148,7 @@ def read_folder_store(spark: SparkSession, folder: str) -> DataFrame:
     """What a store holds after all the batches that :class:`FolderStoreClient` was sent."""
     if not exists(spark, f"{folder}/objects"):
         return literal_rows(spark, [], OBJECT_SCHEMA)
-    return latest_per_key(spark.read.schema(OBJECT_SCHEMA).parquet(f"{folder}/objects"), OBJECT_KEY, OBJECT_VERSION)
+    objects = spark.read.schema(f"{OBJECT_SCHEMA}, generation bigint").parquet(f"{folder}/objects")
+    if exists(spark, f"{folder}/dropped"):
+        objects = objects.join(spark.read.parquet(f"{folder}/dropped"), ["collection_name", "generation"], "left_anti")
+    return latest_per_key(objects.drop("generation"), OBJECT_KEY, OBJECT_VERSION)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField
 
 from passagelab.clients.stores import (
     OBJECT_KEY,
@@ -32,6 +33,25 @@ class ExportError(RuntimeError):
     """The store kept refusing a call."""
 
 
+@dataclass(frozen=True)
+class StoreAccess:
+    """How tasks search a store.
+
+    Attributes:
+        open_client: called once per task.
+        concurrency: how many calls a task makes at a time.
+        request_columns: further columns that the client gets with each search.
+        collection_columns: further columns, equal for all requests of a collection, that it gets with the
+            question whether that collection exists.
+    """
+
+    open_client: Callable[[], SearchClient]
+    retries: RetryPolicy = RetryPolicy()
+    concurrency: int = 1
+    request_columns: Sequence[str] = ()
+    collection_columns: Sequence[str] = ()
+
+
 def upsert_objects(
     objects: DataFrame,
     open_client: Callable[[], UpsertClient],
@@ -49,7 +69,32 @@ def upsert_objects(
 
     _send(objects.select("collection_name").distinct(), open_client, declare, 1, retries)
     latest = latest_per_key(project(objects, OBJECT_SCHEMA), OBJECT_KEY, OBJECT_VERSION)
-    return _send(latest, open_client, lambda client, batch: client.upsert(batch), batch_size, retries)
+    return _send(latest, open_client, _upsert, batch_size, retries)
+
+
+def replace_collection(
+    name: str,
+    objects: DataFrame,
+    open_client: Callable[[], UpsertClient],
+    dimension: int = DEFAULT_DIMENSION,
+    batch_size: int = 1000,
+    retries: RetryPolicy = RetryPolicy(),
+) -> int:
+    """Empty a collection, declare it anew and send objects with distinct keys, without a shuffle. Returns how many."""
+    with closing(open_client()) as client:
+        _insist(retries, client.drop, name)
+        _insist(retries, client.declare, name, dimension)
+    return _send(project(objects, OBJECT_SCHEMA), open_client, _upsert, batch_size, retries)
+
+
+def _upsert(client: UpsertClient, batch: pa.Table) -> None:
+    client.upsert(batch)
+
+
+def _insist(retries: RetryPolicy, call: Callable[..., None], *arguments: Any) -> None:
+    outcome = retries.run(call, *arguments)
+    if outcome.error_text:
+        raise ExportError(f"The store refused a call {outcome.n_calls} times: {outcome.error_text}")
 
 
 def _send(
@@ -63,9 +108,7 @@ def _send(
         with closing(open_client()) as client:
             for batch in batches:
                 for start in range(0, batch.num_rows, batch_size):
-                    outcome = retries.run(call, client, pa.Table.from_batches([batch.slice(start, batch_size)]))
-                    if outcome.error_text:
-                        raise ExportError(f"The store refused a call {outcome.n_calls} times: {outcome.error_text}")
+                    _insist(retries, call, client, pa.Table.from_batches([batch.slice(start, batch_size)]))
                 yield pa.record_batch({"n_sent": [batch.num_rows]})
 
     return rows.mapInArrow(send_partition, "n_sent bigint").agg(or_zero(F.sum("n_sent"))).first()[0]
@@ -93,3 +136,27 @@ def look_up_passages(
     passages = StructField("retrieved_chunks", ArrayType(StringType()))
     answered = call_per_row(requests, open_client, search, inputs, passages, retries, concurrency)
     return answered.withColumn("succeeded", F.isnull("error_text"))
+
+
+def look_up_if_present(requests: DataFrame, store: StoreAccess) -> DataFrame:
+    """:func:`look_up_passages` after asking the store once per collection whether it exists. Adds ``is_present``.
+
+    The requests for any other collection fail without a call. If the store does not say, ``is_present`` is null.
+    """
+
+    def ask(client: SearchClient, row: dict[str, Any]) -> bool:
+        metadata = {column: row[column] for column in store.collection_columns}
+        return bool(client.has_collection(row["collection_name"], metadata))
+
+    names = requests.select("collection_name", *store.collection_columns).dropDuplicates(["collection_name"])
+    answer = StructField("is_present", BooleanType())
+    checks = call_per_row(names, store.open_client, ask, names.columns, answer, store.retries, store.concurrency)
+    checked = requests.join(checks.select("collection_name", "is_present", "error_text"), "collection_name")
+
+    present = checked.where("is_present").drop("error_text")
+    reason = F.coalesce("error_text", F.lit("the collection does not exist"))
+    refused = checked.where("is_present IS NOT TRUE").withColumns(
+        {"error_text": reason, "n_calls": F.lit(0), "succeeded": F.lit(False)}
+    )
+    answered = look_up_passages(present, store.open_client, store.retries, store.concurrency, store.request_columns)
+    return answered.unionByName(refused, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from passagelab.functions.metrics import METRICS
 from passagelab.functions.scalars import rounded
 from passagelab.learning.relevance import Reranker
+from passagelab.operators.approximate import Probing
 from passagelab.operators.chunking import Chunking, document_of
 from passagelab.operators.columns import as_documents
 from passagelab.operators.embedding import Embedder, HashedEmbedder
@@ -17,21 +18,29 @@ from passagelab.operators.judging import Judge, LexicalJudge, metric_means, summ
 from passagelab.operators.search import EVALUATION_TOP_K, SearchColumns, retrieve_contexts
 from passagelab.operators.stored import distinct_requests, stored_contexts
 from passagelab.plans.indexing import build_collection
+from passagelab.plans.vector_indexes import collection_cells
 from passagelab.sources.collections import Collection
 from passagelab.sources.questions import parse_question_files
 from passagelab.sources.results import has_results, write_results
 from passagelab.sources.stages import Stages
 from passagelab.sources.versioned import VersionedTable, keep, keep_with_quarantine
 
+# An index that needs more comparisons than this is not worth having, so an evaluation shows what it misses instead.
+EVALUATION_PROBING = Probing(max_share=0.3)
+
 
 @dataclass(frozen=True)
 class Evaluation:
-    """How questions are embedded, how many chunks each keeps, who reorders and who judges them."""
+    """How questions are embedded, how many chunks each keeps, who reorders and who judges them.
+
+    With ``probing``, a collection is searched through its approximate index instead of exactly.
+    """
 
     embedder: Embedder = HashedEmbedder()
     top_k: int = EVALUATION_TOP_K
     judge: Judge = LexicalJudge()
     reranker: Reranker | None = None
+    probing: Probing | None = None
 
     def __post_init__(self) -> None:
         if self.top_k < 1:
@@ -53,11 +62,16 @@ def score_questions(
     embedded = stages.keep("embed", evaluation.embedder.embed(questions, text="question"))
     top_k, reranker = evaluation.top_k, evaluation.reranker
     depth = max(top_k, reranker.n_candidates) if reranker else top_k
-    retrieved = stages.keep("retrieve", retrieve_contexts(embedded, index, depth, columns))
+    asked = embedded.withColumn("_vector", F.col("embedding"))
+    if evaluation.probing:
+        contexts = collection_cells(collection, columns).retrieve_contexts(asked, index, depth, evaluation.probing)
+    else:
+        contexts = retrieve_contexts(asked, index, depth, columns)
+    retrieved = stages.keep("retrieve", contexts.withColumnRenamed("_vector", "embedding"))
     if reranker:
         lists = ["retrieved_chunks", "chunk_ids", "distances"]
         retrieved = stages.keep("rerank", reranker.rerank(retrieved, top_k, lists))
-    return stages.keep("judge", evaluation.judge.score(retrieved))
+    return stages.keep("score", evaluation.judge.score(retrieved))
 
 
 def evaluate_collection(
@@ -69,6 +83,35 @@ def evaluate_collection(
     return write_results(summarize_scores(scored), f"{results_path}/means")
 
 
+def compare_searches(
+    questions: DataFrame,
+    collection: Collection,
+    results_path: str,
+    evaluation: Evaluation = Evaluation(),
+    probing: Probing = EVALUATION_PROBING,
+) -> DataFrame:
+    """Score each question through the approximate index and exactly, and write both means side by side as CSV.
+
+    Each question gets its approximate ``chunk_ids``, of which ``n_right`` are no farther than its last exact
+    hit, ``n_compared``, and both metrics for each search.
+    """
+
+    def run(label: str, search: Probing | None, *columns: Column | str) -> DataFrame:
+        stages = Stages(questions.sparkSession, results_path, label)
+        scores = (F.col(metric).alias(metric.replace("context", label)) for metric in METRICS)
+        scored = score_questions(questions, collection, stages, replace(evaluation, probing=search))
+        return scored.select("question_id", *columns, *scores)
+
+    approximate = run("approx", probing, "chunk_ids", "distances", "n_compared")
+    exact = run("exact", None, F.array_max("distances").alias("farthest"))
+    n_right = F.array_size(F.filter("distances", lambda distance: distance <= F.col("farthest")))
+    figures = ["n_compared", "approx_relevancy", "approx_precision", "exact_relevancy", "exact_precision"]
+    both = approximate.join(exact, "question_id").select("question_id", "chunk_ids", n_right.alias("n_right"), *figures)
+    recall = F.try_divide(F.sum("n_right"), F.sum(F.array_size("chunk_ids")))
+    write_results(both.agg(recall.alias("recall"), *metric_means(figures)), f"{results_path}/means")
+    return both
+
+
 def evaluate_uploads(
     files: DataFrame,
     corpus: DataFrame,

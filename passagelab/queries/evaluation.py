@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import METRICS
 from passagelab.learning.relevance import RANKING_FEATURES, Reranker, chunk_examples, fit_usefulness
@@ -11,6 +12,7 @@ from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.plans.evaluation import (
     Evaluation,
     compare_chunkings,
+    compare_searches,
     evaluate_collection,
     evaluate_request_log,
     evaluate_uploads,
@@ -18,6 +20,7 @@ from passagelab.plans.evaluation import (
     score_questions,
 )
 from passagelab.plans.indexing import build_collection
+from passagelab.reports.corpus import profile_stages
 from passagelab.reports.retrieval import trace_hits
 from passagelab.sources.collections import Collection
 from passagelab.sources.questions import read_questions, write_questions
@@ -35,6 +38,26 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, output_dir: str | Non
     return evaluate_collection(read_questions(spark, question_file), collection, folder).drop("n_scored")
 
 
+def evaluate_approximate_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each question's scores through the approximate index beside the exact ones: what the saved comparisons cost."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    collection = Collection(spark, folder)
+    build_collection(tables.documents(), collection)
+    return compare_searches(tables.read("eval_questions"), collection, folder)
+
+
+def profile_evaluation_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the data after each evaluation step and summarise its questions, vectors, chunks and scores."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    collection, stages = Collection(spark, folder), Stages(spark, folder, "evaluation")
+    build_collection(tables.documents(), collection)
+    questions = tables.read("eval_questions").select(F.col("question_id").cast("string").alias("id"), "question")
+    score_questions(stages.keep("load", questions).withColumn("question_id", F.col("id")), collection, stages)
+    shown = ["id", "question", "embedding", "retrieved_chunks", *METRICS]
+    kept = {stage: stages.read(stage) for stage in stages.computed}
+    return profile_stages({stage: rows.select([c for c in shown if c in rows.columns]) for stage, rows in kept.items()})
+
+
 def evaluate_question_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The mean scores of every uploaded question file against the dataset that it is about."""
     tables = Tables(spark, data_dir)

@@ -17,6 +17,30 @@ _N_WITHOUT_HITS = "count(*) FILTER (n_chunks = 0) AS n_without_hits"
 
 EVALUATE_RETRIEVAL = f"SELECT count(*) AS n_questions, {_N_WITHOUT_HITS}, {METRIC_MEANS} FROM {judged(_CONTEXTS)}"
 
+_STAGE_WIDTHS = {"load": 2, "embed": 3, "retrieve": 4, "score": 6}
+_PROFILED = ["id", "question", "embedding", "retrieved_chunks", "context_relevancy", "context_precision"]
+_COLUMN_PROFILES = " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, '{column}' AS column_name, count(*) AS n_rows, count(*) - count({column}) AS n_null,
+           count(*) FILTER ({column} = 0) AS n_zero, min({column})::DOUBLE AS min_measure,
+           avg({column}) AS mean_measure, max({column})::DOUBLE AS max_measure
+    FROM measures"""
+    for stage, width in _STAGE_WIDTHS.items()
+    for column in _PROFILED[:width]
+)
+
+PROFILE_EVALUATION_STAGES = f"""
+WITH measures AS MATERIALIZED (
+    SELECT length(question_id::VARCHAR) AS id, length(scored.question) AS question, len(embedding) AS embedding,
+           len(retrieved_chunks) AS retrieved_chunks, context_relevancy, context_precision
+    FROM {judged(_CONTEXTS)} AS scored JOIN {EMBEDDED_QUESTIONS} USING (question_id)
+)
+{_COLUMN_PROFILES}
+"""
+
+# The side of evaluate_approximate_retrieval that does not depend on the index.
+EXACT_QUESTION_SCORES = f"SELECT question_id, distances, context_relevancy, context_precision FROM {judged(_CONTEXTS)}"
+
 EVALUATE_QUESTION_FILES = f"""
 WITH uploaded AS (
     SELECT file_id, record_number, dataset, question FROM ({LOAD_QUESTION_FILES}) JOIN question_files USING (file_id)

@@ -82,7 +82,8 @@ def profile_index_stages(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
     source, stages = DocumentSource(Tables(spark, data_dir).path("corpus")), Stages(spark, folder, "indexing")
     build_collection_in_stages(source, stages, Collection(spark, folder))
-    return profile_stages({stage: stages.read(stage) for stage in INDEX_STAGES})
+    as_lengths = {"n_zero": "n_empty", **{f"{figure}_measure": f"{figure}_length" for figure in ("min", "mean", "max")}}
+    return profile_stages({stage: stages.read(stage) for stage in INDEX_STAGES}).withColumnsRenamed(as_lengths)
 
 
 def _existing_collection(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> Collection:

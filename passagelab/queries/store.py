@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from passagelab.clients.recordings import with_recordings
 from passagelab.clients.stores import FolderStoreClient, RecordedSearchClient, read_folder_store
 from passagelab.operators.calls import RetryPolicy
-from passagelab.operators.external_store import look_up_passages
-from passagelab.operators.stored import distinct_requests, with_object_faults
+from passagelab.operators.external_store import StoreAccess, look_up_passages
+from passagelab.operators.stored import distinct_requests, fold_collection_names, with_object_faults
+from passagelab.plans.external import evaluate_store_requests, index_to_store
 from passagelab.plans.migration import export_objects
 from passagelab.reports.store import audit_recall, catalog, coverage, daily_health, reconcile, rewrite_drift
 from passagelab.sources.files import to_uri
-from passagelab.sources.scratch import output_folder
+from passagelab.sources.scratch import materialize, output_folder
 from passagelab.sources.tables import Tables
 from passagelab.sources.versioned import keep, keep_with_quarantine
 
+# A replayed call does not get better by waiting.
+_REPLAY_RETRIES = RetryPolicy(max_calls=3, backoff_seconds=0)
+
 
 def validate_stored_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every object against the collection schema; write the sound ones and quarantine the others."""
@@ -37,26 +41,39 @@ def export_to_store(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_folder_store(spark, f"{folder}/store").drop("written_at")
 
 
+def index_into_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index the corpus into one collection of a store that holds the exported objects, and show all it then holds."""
+    folder = output_folder(spark, output_dir)
+    export_to_store(spark, data_dir, folder)
+    open_client = partial(FolderStoreClient, to_uri(spark, f"{folder}/store"))
+    index_to_store(Tables(spark, data_dir).documents(), open_client, folder)
+    return read_folder_store(spark, f"{folder}/store").drop("object_id", "written_at")
+
+
 def store_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fetch every request's passages through a store client with retries, here replaying the response log.
 
     The requests that failed are also written with their last error.
     """
-    tables, retries = Tables(spark, data_dir), RetryPolicy(max_calls=3, backoff_seconds=0)
-    requests = distinct_requests(tables.read("search_requests"))
-    replayed = with_recordings(
-        requests.select("request_id", "collection_name", "embedding", "top_k"),
-        tables.read("store_responses"),
-        key="request_id",
-        order=["answered_at", "response_id"],
-        max_calls=retries.max_calls,
-    )
-    answered = look_up_passages(replayed, RecordedSearchClient, retries, pass_along=["recorded"])
+    replayed = _requests_with_responses(Tables(spark, data_dir)).drop("question")
+    answered = look_up_passages(replayed, RecordedSearchClient, _REPLAY_RETRIES, pass_along=["recorded"])
     failures = answered.where("NOT succeeded").select("request_id", "collection_name", "n_calls", "error_text")
     keep(failures, f"{output_folder(spark, output_dir)}/failed-requests")
     return answered.select("request_id", "n_calls", "succeeded", "retrieved_chunks")
 
 
+def evaluate_through_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The mean scores of every collection of a store, here replayed from its dump and log, with its failed lookups."""
+    tables = Tables(spark, data_dir)
+    objects = fold_collection_names(tables.read("stored_chunks"))
+    dumped = objects.groupBy("collection_name").agg(F.count("*").alias("n_dumped"))
+    requests = materialize(_requests_with_responses(tables).join(dumped, "collection_name", "left"), "requests")
+    store = StoreAccess(
+        RecordedSearchClient, _REPLAY_RETRIES, request_columns=["recorded"], collection_columns=["n_dumped"]
+    )
+    return evaluate_store_requests(requests, store, output_folder(spark, output_dir))
+
+
 def collection_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collections with their size and dimension, including those that are requested but absent."""
     tables = Tables(spark, data_dir)
@@ -91,3 +108,13 @@ def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each collection is ever retrieved, and which object dominates its results."""
     tables = Tables(spark, data_dir)
     return coverage(tables.read("search_requests"), tables.read("stored_chunks", spread=True))
+
+
+def _requests_with_responses(tables: Tables) -> DataFrame:
+    return with_recordings(
+        distinct_requests(tables.read("search_requests")).drop("requested_at", "logged_at"),
+        tables.read("store_responses"),
+        key="request_id",
+        order=["answered_at", "response_id"],
+        max_calls=_REPLAY_RETRIES.max_calls,
+    )

@@ -2,12 +2,15 @@
 
 from passagelab.queries.sql_parts import (
     CHANGED_CORPUS,
+    CORPUS_INDEX,
     GOOD_RESPONSES,
     LAST_CHANGES,
+    METRIC_MEANS,
     OBJECTS,
     REQUESTS,
     all_finite,
     distance,
+    judged,
     request_contexts,
     request_hits,
     stripped,
@@ -32,6 +35,11 @@ FROM {OBJECTS} WHERE text <> '' AND len(embedding) = 64 AND {usable("embedding")
 QUALIFY row_number() OVER (PARTITION BY collection_name, chunk_id ORDER BY written_at DESC, object_id DESC) = 1
 """
 
+INDEX_INTO_STORE = f"""
+SELECT collection_name, chunk_id, text, embedding FROM ({EXPORT_TO_STORE}) WHERE collection_name <> 'index'
+UNION ALL SELECT 'index', id, text, embedding FROM {CORPUS_INDEX} WHERE {usable("embedding")}
+"""
+
 STORE_LOOKUP = f"""
 WITH calls AS (
     SELECT response_id, row_number() OVER (PARTITION BY request_id ORDER BY answered_at, response_id) AS n
@@ -45,6 +53,20 @@ SELECT request_id, coalesce(n, 3)::INT AS n_calls, n IS NOT NULL AS succeeded, p
 FROM {REQUESTS} LEFT JOIN successes USING (request_id)
 """
 
+EVALUATE_THROUGH_STORE = f"""
+WITH looked_up AS MATERIALIZED (
+    SELECT * FROM ({STORE_LOOKUP}) JOIN {REQUESTS} USING (request_id) SEMI JOIN {OBJECTS} USING (collection_name)
+),
+answers AS (SELECT request_id, question, retrieved_chunks FROM looked_up WHERE succeeded)
+SELECT collection_name, count(n_calls) > 0 AS is_present, count(*) AS n_requests,
+       coalesce(sum(n_calls), 0)::BIGINT AS n_calls, count(*) - count(n_chunks) AS n_failed,
+       count(*) FILTER (n_chunks = 0) AS n_without_hits, {METRIC_MEANS}
+FROM {REQUESTS}
+LEFT JOIN (SELECT request_id, n_calls FROM looked_up) USING (request_id)
+LEFT JOIN {judged("answers")} USING (request_id)
+GROUP BY collection_name
+"""
+
 COLLECTION_CATALOG = f"""
 SELECT collection_name, objects IS NOT NULL AS is_present, coalesce(objects, 0) AS n_objects,
        coalesce(chunk_ids, 0) AS n_chunk_ids, dimension, last_written_at, coalesce(requests, 0) AS n_requests

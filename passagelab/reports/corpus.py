@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from passagelab.functions.scalars import or_zero
 from passagelab.functions.text import tokens
@@ -83,7 +83,10 @@ def document_footprints(corpus: DataFrame, collection: DataFrame) -> DataFrame:
 
 
 def profile_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, empties and lengths of every column of each named stage, from one scan per stage."""
+    """Nulls, zeros and the range of every column of each named stage, from one scan per stage.
+
+    A number is measured by its value, a list by its elements and anything else by the length of its text.
+    """
     profiles = [
         aggregate_to_rows(rows, (_profile_column(stage, field) for field in rows.schema))
         for stage, rows in stages.items()
@@ -93,14 +96,17 @@ def profile_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def _profile_column(stage: str, field: StructField) -> list[Column]:
     values = F.col(field.name)
-    length = F.array_size(values) if isinstance(field.dataType, ArrayType) else F.length(values.cast("string"))
+    if isinstance(field.dataType, NumericType):
+        measure = values
+    else:
+        measure = F.array_size(values) if isinstance(field.dataType, ArrayType) else F.length(values.cast("string"))
     return [
         F.lit(stage).alias("stage"),
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("n_rows"),
         F.count_if(values.isNull()).alias("n_null"),
-        F.count_if(length == 0).alias("n_empty"),
-        F.min(length).alias("min_length"),
-        F.avg(length).alias("mean_length"),
-        F.max(length).alias("max_length"),
+        F.count_if(measure == 0).alias("n_zero"),
+        F.min(measure).alias("min_measure"),
+        F.avg(measure).alias("mean_measure"),
+        F.max(measure).alias("max_measure"),
     ]
