@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from passagelab.operators.judging import Judge, LexicalJudge
@@ -22,6 +23,8 @@ START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 def data_dir(scale: str) -> str:
     """The folder of the generated tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -46,6 +49,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def counting(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them have been computed."""
+    n_rows = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_rows.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), n_rows
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]) -> Iterator[None]:
     """Change settings that the test session leaves at their default, for the length of a block."""

@@ -1,11 +1,16 @@
 """The commands, from source files to result files."""
 
 import csv
+import json
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from passagelab.cli import main
+from passagelab.clients.stores import read_folder_store
 from passagelab.sources.collections import Collection, EmbedderMismatchError, UnknownCollectionError
 from passagelab.sources.versioned import VersionedTable
 from tests.awkward_tables import write_table
@@ -45,6 +50,37 @@ def test_index_evaluate_and_refresh(spark, run, tmp_path):
     assert rows_of(Collection(spark, str(tmp_path), "zoo").read(), "id") == [("1_0",)]
 
 
+def test_an_approximate_evaluation_stores_its_index_and_renews_it_after_a_refresh(spark, run, tmp_path):
+    evaluate = "evaluate --root @ --questions @/questions.csv --results @/results --top-k 3 --search approximate"
+    refresh, cells = "refresh --root @ --changes @/changes.parquet", f"{tmp_path}/collection-index/cells/centroids"
+    versions = []
+    for line in ("index --source @/datasets/animals --root @", evaluate, evaluate, refresh, evaluate):
+        run(line)
+        versions.append(VersionedTable(spark, cells).version)
+    assert versions == [0, 1, 1, 1, 2]
+    scores = [float(means["context_relevancy"]) for means in written(tmp_path / "results")]
+    assert scores == pytest.approx([1 / 4, 1 / 4, 1 / 3])
+
+
+def fixed_answer_client(passage: str) -> SimpleNamespace:
+    body = json.dumps({"data": {"Get": {"Zoo": [{"passage": f"red {passage}"}]}}})
+    return SimpleNamespace(has_collection=lambda name, _: name == "zoo", search=lambda _: body, close=lambda: None)
+
+
+def test_index_into_and_evaluate_through_a_store(spark, run, tmp_path):
+    writer = "--client passagelab.clients.stores:FolderStoreClient --client-argument @/store"
+    run(f"store-index --source @/datasets/animals {writer} --collection Zoo --output-dir @/out --limit 2")
+    assert rows_of(read_folder_store(spark, f"{tmp_path}/store"), "collection_name", "chunk_id") == [
+        ("zoo", "1_0"),
+        ("zoo", "2_0"),
+    ]
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    reader = f"--client {__name__}:fixed_answer_client --client-argument fox"
+    run(f"store-evaluate {reader} --collection Zoo --questions @/questions.csv --results @/results")
+    (means,) = written(tmp_path / "results")
+    assert (means["is_present"], means["n_calls"], means["context_relevancy"]) == ("true", "2", "0.5")
+
+
 def test_tune_and_publish(spark, run, tmp_path):
     inputs = "--source @/datasets/animals --questions @/questions.csv --grid @/grid.parquet"
     run(f"tune {inputs} --results @/results")

@@ -9,13 +9,17 @@ from pyspark.errors import PythonException
 from passagelab.clients.stores import FolderStoreClient, read_folder_store
 from passagelab.operators import calls
 from passagelab.operators.calls import RetryPolicy
-from passagelab.operators.external_store import look_up_passages, upsert_objects
+from passagelab.operators.embedding import HashedEmbedder
+from passagelab.operators.external_store import StoreAccess, look_up_passages, upsert_objects
 from passagelab.operators.responses import BadResponseError, parse_responses, passages_of
+from passagelab.plans.evaluation import Evaluation
+from passagelab.plans.external import evaluate_store, index_to_store
 from passagelab.plans.migration import export_objects
+from passagelab.queries import loading, store
 from passagelab.reports.store import has_collection
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.versioned import VersionedTable
-from tests.awkward_tables import BAD_BODIES, GOOD_BODIES
+from tests.awkward_tables import BAD_BODIES, GOOD_BODIES, HALF_ESCAPE_BODY, NAN_BODY, REPEATED_KEYS_BODY, write_tables
 from tests.support import at, plan_of, rows_of, table
 
 NO_WAIT = RetryPolicy(backoff_seconds=0)
@@ -116,7 +120,8 @@ def test_a_lookup_sends_the_request_and_tells_failure_from_no_hits(spark):
 
 
 def test_spark_and_the_client_read_every_body_alike(spark):
-    parsed = parse_responses(literal_rows(spark, [(body,) for body in GOOD_BODIES + BAD_BODIES], "body string"))
+    bodies = [(body,) for body in [*GOOD_BODIES, *BAD_BODIES, NAN_BODY]]
+    parsed = parse_responses(literal_rows(spark, bodies, "body string"))
     for response in parsed.collect():
         assert (response.fault is None) == (response.body in GOOD_BODIES)
         if response.fault is None:
@@ -124,4 +129,56 @@ def test_spark_and_the_client_read_every_body_alike(spark):
         else:
             with pytest.raises(BadResponseError, match=response.fault):
                 passages_of(response.body)
-    assert plan_of(parsed.where("fault IS NULL")).count("parseJson") == 1
+    assert plan_of(parsed.where("fault IS NULL")).count("from_json(") == 2
+
+
+def test_repeated_unknown_keys_and_half_an_escape_lose_no_response(spark, tmp_path):
+    bodies = dict(enumerate([REPEATED_KEYS_BODY, HALF_ESCAPE_BODY]))
+    requests = [(n, "Index", "den", None, 2, at(0), at(0)) for n in bodies]
+    responses = [(n, n, body, at(0)) for n, body in bodies.items()]
+    folder = write_tables({"search_requests": requests, "store_responses": responses}, tmp_path)
+    assert rows_of(store.store_lookup(spark, folder)) == [(0, 1, True, ["den"]), (1, 1, True, ["a?"])]
+    extracted = loading.extract_response_passages(spark, folder)
+    assert rows_of(extracted, "response_id", "passage") == [(0, "den"), (1, "a?")]
+
+
+def test_indexing_into_a_store_replaces_one_collection_and_sets_refused_chunks_aside(spark, folder):
+    open_client = partial(FolderStoreClient, f"{folder}/store")
+    export_objects(objects(spark, [(1, "stale", "old", 10**9)]), open_client, f"{folder}/refused", 2)
+    documents = literal_rows(spark, [("1", "red fox"), ("2", "?!"), ("3", None)], "id string, text string")
+    for name in ("other", "INDEX", "index"):
+        index_to_store(documents, open_client, folder, name)
+    held = rows_of(read_folder_store(spark, f"{folder}/store"), "collection_name", "chunk_id", "text")
+    assert held == [("index", "1_0", "red fox"), ("other", "1_0", "red fox")]
+    kept = VersionedTable(spark, f"{folder}/chunks").read()
+    assert rows_of(kept, "chunk_id", "fault") == [("1_0", None), ("2_0", "zero_vector")]
+
+
+@pytest.mark.parametrize(
+    ("name", "means", "failure"),
+    [
+        ("Index", (True, 3, 5, 1, 1, 0.5, 0.5), "TimeoutError: slow"),
+        ("typo", (False, 3, 0, 3, 0, None, None), "the collection does not exist"),
+        ("down", (None, 3, 0, 3, 0, None, None), "KeyError: 'down'"),
+    ],
+)
+def test_a_failed_lookup_scores_null_and_an_absent_collection_costs_no_call(spark, folder, name, means, failure):
+    class Client:
+        def has_collection(self, collection_name, metadata):
+            return {"index": True, "typo": False}[collection_name]
+
+        def search(self, request):
+            if request.vector is None:
+                raise TimeoutError("slow")
+            assert (len(request.vector), request.top_k) == (8, 7)
+            hit = '{"passage": "red fox"}' if any(request.vector) else ""
+            return f'{{"data": {{"Get": {{"Index": [{hit}]}}}}}}'
+
+        def close(self):
+            pass
+
+    questions = literal_rows(spark, [(1, "red fox"), (2, "?"), (3, None)], "question_id int, question string")
+    found = evaluate_store(questions, StoreAccess(Client, NO_WAIT), folder, name, Evaluation(HashedEmbedder(8), 7))
+    assert rows_of(found) == [(name.lower(), *means)]
+    kept = VersionedTable(spark, f"{folder}/scores").read()
+    assert rows_of(kept, "question_id", "context_relevancy", "failure")[-1] == (3, None, failure)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from passagelab.functions.matrices import unit_rows
 from passagelab.learning.cells import Cells, fit_cells
 from passagelab.learning.codes import Codebook, fit_codebook
+from passagelab.learning.kmeans import FitError
 from passagelab.learning.projection import Projection, fit_projection
 from passagelab.learning.relevance import (
     TEXT_FEATURES,
@@ -23,7 +24,8 @@ from passagelab.learning.relevance import (
 from passagelab.learning.word_vectors import fit_word_vectors
 from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.operators.embedding import HashedEmbedder
-from passagelab.queries import approximate, evaluation, judging, retrieval, retrieval_sql
+from passagelab.plans.vector_indexes import add_to_cell_index, write_cell_index
+from passagelab.queries import approximate, evaluation, evaluation_sql, judging, retrieval, retrieval_sql
 from passagelab.queries.sql_parts import CORPUS_INDEX, EMBEDDED_QUESTIONS, contexts, usable
 from passagelab.sources.collections import EmbedderMismatchError
 from passagelab.sources.literals import literal_rows
@@ -66,6 +68,36 @@ def test_copies_share_a_cell_and_few_vectors_need_few_cells(spark):
     assert sorted(row[1:] for row in placed.groupBy("cell", "distance").count().collect()) == [(0, 1), (0, 10)]
 
 
+def test_new_vectors_join_the_nearest_old_centroid(spark, vectors_dir):
+    _, is_new, cells, distances = map(np.array, zip(*rows_of(approximate.extend_cell_index(spark, vectors_dir))))
+    vectors = unit_vectors(vectors_dir)
+    means = np.array([vectors[(cells == cell) & ~is_new].mean(axis=0) for cell in range(cells.max() + 1)])
+    to_centroids = 1 - vectors @ unit_rows(means).T
+    assert distances == pytest.approx(to_centroids[np.arange(len(cells)), cells], abs=1e-9)
+    assert (to_centroids.round(9).argmin(axis=1) == cells)[is_new].all()
+    assert is_new.any() == (vectors_dir == data_dir("sf0.01"))
+
+
+def test_adding_vectors_in_batches_or_twice_leaves_the_old_files_and_changes_nothing(spark, awkward_dir, tmp_path):
+    vectors = Tables(spark, awkward_dir).read("stored_chunks").select("object_id", "embedding")
+    old = rows_of(write_cell_index(vectors.where("object_id < 60"), str(tmp_path), 4))
+    old_folders = VersionedTable(spark, f"{tmp_path}/members").folders_in_use()
+    for condition in ("object_id > 75", "true", "true"):
+        members = add_to_cell_index(vectors.where(condition), str(tmp_path))
+    cells = Cells.from_frame(VersionedTable(spark, f"{tmp_path}/centroids").read())
+    assert rows_of(members) == old + rows_of(cells.admit(vectors.where("object_id >= 60")))
+    assert old_folders < VersionedTable(spark, f"{tmp_path}/members").folders_in_use()
+    assert all(path.parent.name.startswith("cell=") for path in tmp_path.glob("members/**/*.parquet"))
+
+
+def test_a_fit_that_cannot_reach_its_bound_says_so(spark):
+    objects = Tables(spark, data_dir("sf0.01")).read("stored_chunks")
+    with pytest.raises(FitError, match="settled"):
+        fit_cells(objects, 4, settled_share=1, max_passes=1)
+    with pytest.raises(FitError, match="distort"):
+        fit_codebook(objects, code_bytes=1)
+
+
 def test_codes_are_short_faithful_and_decoded_by_the_written_codebook(spark, vectors_dir, folder):
     _, codes, decoded, distortions = zip(*rows_of(approximate.compress_vectors(spark, vectors_dir, folder)))
     words = Codebook.from_frame(VersionedTable(spark, f"{folder}/codebook").read()).words
@@ -91,7 +123,7 @@ def test_fits_do_not_depend_on_row_order_or_partitioning(spark):
     objects = Tables(spark, data_dir("sf0.01")).read("stored_chunks")
     shuffled = objects.repartition(5, "chunk_id").sortWithinPartitions(F.desc("object_id"))
     assert (fit_cells(objects, 8).centroids == fit_cells(shuffled, 8).centroids).all()
-    assert (fit_codebook(objects, passes=1).words == fit_codebook(shuffled, passes=1).words).all()
+    assert (fit_codebook(objects, min_passes=2).words == fit_codebook(shuffled, min_passes=2).words).all()
     assert (fit_projection(objects).directions == fit_projection(shuffled).directions).all()
 
 
@@ -100,7 +132,10 @@ def test_learned_word_vectors_tell_subjects_apart(spark):
     subjects = [[f"s{subject}w{word}" for word in range(15)] for subject in range(6)]
     texts = [" ".join(rng.choices(subjects[n % 6] + ["the"] * 8, k=40)) for n in range(300)]
     documents = literal_rows(spark, [(text,) for text in [*texts, None, "", "lonely", "once the"]], "text string")
-    words, vectors, counts = zip(*rows_of(fit_word_vectors(documents).where("word <> 'the'")))
+    entries = rows_of(fit_word_vectors(documents))
+    rare = [(word, round(np.linalg.norm(vector), 6), n) for word, vector, n in entries[:2]]
+    assert rare == [("lonely", 1, 1), ("once", 1, 1)]
+    words, vectors, counts = zip(*entries[2:-1])
     assert list(words) == sorted(sum(subjects, []))
     assert list(counts) == [" ".join(texts).split().count(word) for word in words]
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-6)
@@ -194,3 +229,9 @@ def test_an_evaluation_with_a_reranker_picks_from_the_nearest_chunks(spark):
     picked = dict(rows_of(evaluation.evaluate_with_reranker(spark, folder), "question_id", "chunk_ids"))
     assert all(len(set(picked[question]) & set(ids)) == min(2, len(ids)) for question, ids in nearest.items())
     assert any(picked[question] != ids[:2] for question, ids in nearest.items())
+
+
+def test_a_reranker_raises_the_relevancy_of_an_evaluation(spark):
+    plain = run_sql(evaluation_sql.EVALUATE_RETRIEVAL, data_dir("sf0.01"))["context_relevancy"][0].as_py()
+    reranked = evaluation.evaluate_with_reranker(spark, data_dir("sf0.01")).agg(F.avg("context_relevancy")).first()[0]
+    assert reranked >= 1.5 * plain > 0

@@ -7,24 +7,32 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from passagelab.functions.matrices import unit_rows
 from passagelab.functions.vectors import cosine_distance
-from passagelab.operators.approximate import TreeShape, approximate_neighbours
+from passagelab.operators import blocks, search
+from passagelab.operators.approximate import Probing, approximate_neighbours, fit_cell_index
 from passagelab.operators.blocks import SizeLimits
 from passagelab.operators.containment import with_source_counts
-from passagelab.operators.probing import Probing
-from passagelab.operators.search import SearchColumns, nearest_neighbours, retrieve_contexts
-from passagelab.operators.vector_blocks import concatenate_hits, exact_hits, rank_all
-from passagelab.queries import approximate
-from passagelab.queries.sql_parts import OBJECTS, REQUEST_CANDIDATES, REQUESTS, candidates
+from passagelab.operators.search import SearchColumns, nearest_neighbours, retrieve_and_count, retrieve_contexts
+from passagelab.operators.stored import REQUEST_SEARCH, distinct_requests, fold_collection_names, requested_top_k
+from passagelab.queries import approximate, evaluation, evaluation_sql, retrieval
+from passagelab.queries.sql_parts import (
+    CORPUS_INDEX,
+    EMBEDDED_QUESTIONS,
+    OBJECTS,
+    REQUEST_CANDIDATES,
+    REQUESTS,
+    candidates,
+)
 from passagelab.sources.literals import literal_rows
-from tests.support import data_dir, plan_of, rows_of, run_sql
+from passagelab.sources.results import read_results
+from passagelab.sources.tables import Tables
+from tests.support import counting, data_dir, plan_of, rows_of, run_sql, settings
 
 COLUMNS = SearchColumns(query_key=["query"], object_id="id", within=["scope"], carry=["text"])
 STRATEGIES = {
     "broadcast": SizeLimits(),
     "broadcast with texts joined": SizeLimits(block_bytes=1, inline_hits=0),
-    "shuffled blocks": SizeLimits(broadcast_bytes=0, block_bytes=8000),
+    "waves and shuffled blocks": SizeLimits(broadcast_bytes=0, block_bytes=60_000),
 }
 
 
@@ -52,6 +60,10 @@ def frames(spark, queries, objects):
     )
 
 
+def requests_and_objects(tables):
+    return distinct_requests(tables.read("search_requests")), fold_collection_names(tables.read("stored_chunks"))
+
+
 def brute_force(queries, objects, one_per_owner=False):
     vectors = np.array([row[-1] for row in objects])
     hits = []
@@ -110,52 +122,122 @@ def test_few_queries_leave_the_index_unshuffled(spark):
     assert "Join" not in plan and "Cartesian" not in plan
 
 
-@pytest.mark.parametrize(
-    ("tree", "depth", "limits"),
-    [
-        (TreeShape(), 0, SizeLimits()),
-        (TreeShape(min_objects=0, leaf_objects=100), 1, SizeLimits()),
-        (TreeShape(min_objects=0, leaf_objects=25, fan_out=8), 2, SizeLimits(broadcast_bytes=0, block_bytes=20_000)),
-    ],
-)
-def test_approximate_search_returns_full_lists_of_mostly_right_hits(spark, tree, depth, limits):
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_a_task_emits_only_the_final_hits_however_many_blocks_it_has(spark, monkeypatch, block_bytes):
+    queries, objects = clustered_rows()
+    emitted, rank_hits = [], search.rank_hits
+    monkeypatch.setattr(search, "rank_hits", lambda hits, *rest: emitted.append(hits.count()) or rank_hits(hits, *rest))
+    asked, index = frames(spark, queries, objects)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        nearest_neighbours(asked, index.coalesce(1), F.col("k"), COLUMNS, SizeLimits(block_bytes=block_bytes))
+    assert emitted == [len(brute_force(queries, objects))]
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_every_strategy_computes_and_counts_the_index_in_one_pass(spark, strategy):
+    queries, objects = clustered_rows()
+    asked, index = frames(spark, queries[:-1], objects)
+    computed, n_computed = counting(index)
+    contexts, sizes = retrieve_and_count(asked, computed, F.col("k"), COLUMNS, STRATEGIES[strategy])
+    found = [(query, text) for query, texts in rows_of(contexts, "query", "retrieved_chunks") for text in texts]
+    assert found == [(query, text) for query, _, _, text, _ in brute_force(queries[:-1], objects)]
+    assert rows_of(sizes) == [("big", 1495), ("tiny", 5)] and n_computed.value == len(objects)
+
+
+def test_many_queries_pass_an_unshuffled_index_in_bounded_waves(spark, monkeypatch):
+    waves, compare = [], blocks._compare_with_broadcast
+
+    def record(wave, right, *rest):
+        waves.append((wave.value.num_rows, sum(wave.value["_bytes"].to_pylist()), plan_of(right)))
+        return compare(wave, right, *rest)
+
+    monkeypatch.setattr(blocks, "_compare_with_broadcast", record)
+    nearest_neighbours(*frames(spark, *clustered_rows()), 2, COLUMNS, SizeLimits(20_000, 20_000))
+    n_queries, sizes, plans = zip(*waves)
+    assert sum(n_queries) == 292 and len(waves) > 2 and max(sizes) <= 20_000
+    assert not any("Exchange" in plan for plan in plans)
+
+
+def test_approximate_search_gives_full_lists_of_mostly_right_hits_under_any_limits(spark):
     queries, objects = clustered_rows()
-    assert tree.depth(len(objects)) == depth
     sides = frames(spark, queries[:-1], objects)
-    hits = approximate_neighbours(*sides, F.col("k"), COLUMNS, tree=tree, limits=limits).collect()
+    hits = approximate_neighbours(*sides, F.col("k"), COLUMNS).collect()
     exact = brute_force(queries[:-1], objects)
     worst = {query: distance for query, *_, distance in exact}
     assert Counter(hit.query for hit in hits) == Counter(query for query, *_ in exact)
     assert len({(hit.query, hit.id) for hit in hits}) == len(hits)
     assert np.mean([hit.distance <= worst[hit.query] for hit in hits]) >= 0.9
+    in_buckets = approximate_neighbours(*sides, F.col("k"), COLUMNS, limits=SizeLimits(0, block_bytes=60_000))
+    assert sorted(in_buckets.collect()) == sorted(hits)
 
 
-@pytest.mark.parametrize(("noise", "is_clustered"), [(0.5, True), (50, False)])
-def test_clustered_vectors_are_probed_sparingly_and_shapeless_ones_searched_exactly(monkeypatch, noise, is_clustered):
-    rng = np.random.default_rng(3)
-    subjects = rng.normal(size=(40, 16))
-    vectors = unit_rows(subjects[rng.integers(40, size=14_000)] + noise * rng.normal(size=(14_000, 16)))
-    problem = vectors[:9000], np.full(9000, 2), vectors[9000:], np.arange(5000)
-    compared = []
+def test_shapeless_vectors_get_the_wider_search_that_they_need(spark):
+    vectors = np.random.default_rng(3).normal(size=(2200, 64)).astype(np.float32).tolist()
+    objects = [(i, "s", i, f"text {i}", vector) for i, vector in enumerate(vectors[200:])]
+    queries = [(i, "s", 2, vector) for i, vector in enumerate(vectors[:200])]
+    found = rows_of(approximate_neighbours(*frames(spark, queries, objects), 2, COLUMNS), "query", "id")
+    assert 360 <= len(set(found) & {(query, number) for query, _, number, *_ in brute_force(queries, objects)}) < 400
 
-    def counting_rank_all(queries, wanted, candidates, owners):
-        compared.append(len(queries) * len(candidates))
-        return rank_all(queries, wanted, candidates, owners)
 
-    monkeypatch.setattr("passagelab.operators.probing.rank_all", counting_rank_all)
-    found, exact = (concatenate_hits(search(*problem)) for search in (Probing().hits, exact_hits))
-    assert (found.queries == exact.queries).all()
-    assert (found.distances <= exact.distances[1::2].repeat(2)).mean() >= (0.95 if is_clustered else 1)
-    assert bool(compared) == is_clustered and sum(compared) < 0.25 * 9000 * 5000
+def test_probing_every_cell_is_exact(spark):
+    queries, objects = clustered_rows()
+    hits = approximate_neighbours(*frames(spark, queries, objects), F.col("k"), COLUMNS, Probing(share=1))
+    assert rows_of(hits, "query", "hit_rank", "id", "text", "distance") == brute_force(queries, objects)
+
+
+@pytest.mark.parametrize("within", [["collection_name"], []])
+def test_approximate_hits_do_not_depend_on_the_partitioning(spark, within):
+    tables, columns = Tables(spark, data_dir("sf0.01")), replace(REQUEST_SEARCH, within=within)
+    requests, objects = requests_and_objects(tables)
+    layouts = [objects.repartition(n) for n in (1, 4, 32)]
+    found = [rows_of(approximate_neighbours(requests, layout, requested_top_k(), columns)) for layout in layouts]
+    assert found[0] == found[1] == found[2]
+
+
+def test_every_large_collection_is_searched_well_with_a_fraction_of_the_comparisons(spark):
+    tables = Tables(spark, data_dir("sf0.1"))
+    requests, objects = requests_and_objects(tables)
+    exact = retrieval.knn_search(spark, tables.data_dir).groupBy("request_id").agg(F.max("distance").alias("worst"))
+    hits = approximate.ann_search(spark, tables.data_dir).join(exact, "request_id").join(requests, "request_id")
+    counts = hits.groupBy("collection_name").agg(F.count("*"), F.expr("count_if(distance <= worst)"))
+    _, n_rows, n_right = map(np.array, zip(*counts.collect()))
+    assert n_right.sum() >= 0.9 * n_rows.sum() and (n_right >= 0.8 * n_rows).all() and n_rows.max() >= 500
+
+    cells = fit_cell_index(objects, REQUEST_SEARCH)
+    compared, possible = (
+        cells.route(requests, requested_top_k(), probing).agg(F.sum("n_compared")).first()[0]
+        for probing in (Probing(), Probing(share=1))
+    )
+    assert compared <= 0.25 * possible
+
+
+def test_an_evaluation_through_the_approximate_index_stands_beside_the_exact_one(spark, folder):
+    source = data_dir("sf0.01")
+    rows = {row.question_id: row for row in evaluation.evaluate_approximate_retrieval(spark, source, folder).collect()}
+    every_pair = candidates(EMBEDDED_QUESTIONS, CORPUS_INDEX, "question_id", "id")
+    pairs = run_sql(f"SELECT * FROM {every_pair}", source).to_pydict()
+    distance_of = dict(zip(zip(pairs["question_id"], pairs["id"]), pairs["distance"]))
+    for exact in run_sql(evaluation_sql.EXACT_QUESTION_SCORES, source).to_pylist():
+        row = rows[exact["question_id"]]
+        hits = [(distance_of[row.question_id, chunk], chunk) for chunk in row.chunk_ids]
+        assert hits == sorted(set(hits)) and len(hits) == len(exact["distances"])
+        assert row.n_right == sum(distance <= exact["distances"][-1] for distance, _ in hits)
+        assert (row.exact_relevancy, row.exact_precision) == (exact["context_relevancy"], exact["context_precision"])
+        assert hits or not any(row[2:])
+    figures = ["recall", "n_compared", "approx_relevancy", "approx_precision", "exact_relevancy", "exact_precision"]
+    means = read_results(spark, f"{folder}/means", ", ".join(f"{figure} double" for figure in figures)).first()
+    assert means.recall == sum(row.n_right for row in rows.values()) / sum(len(row.chunk_ids) for row in rows.values())
+    assert 0.8 <= means.recall < 1 and means.n_compared <= len(set(pairs["id"])) / 3
+    assert means.approx_relevancy == pytest.approx(means.exact_relevancy, rel=0.2)
 
 
 STANDARD_REQUESTS = f"(SELECT * REPLACE (2 AS top_k) FROM {REQUESTS} WHERE len(embedding) = 64)"
+STANDARD_CANDIDATES = f"(SELECT * FROM {REQUEST_CANDIDATES} SEMI JOIN {STANDARD_REQUESTS} USING (request_id))"
 APPROXIMATE_JOBS = {
     "ann_search": REQUEST_CANDIDATES,
     "ann_search_all_collections": candidates(STANDARD_REQUESTS, OBJECTS, "request_id, top_k", "object_id"),
-    "search_compressed_vectors": candidates(
-        STANDARD_REQUESTS, OBJECTS, "request_id, top_k", "object_id", "q.collection_name = o.collection_name"
-    ),
+    "search_cell_index": STANDARD_CANDIDATES,
+    "search_compressed_vectors": STANDARD_CANDIDATES,
 }
 
 
@@ -185,11 +267,6 @@ def test_approximate_jobs_reach_their_recall(spark, job, source, awkward_dir):
     assert share >= 0.9
 
 
-def test_the_written_cell_index_finds_most_hits(spark):
-    hits = approximate.search_cell_index(spark, data_dir("sf0.01")).collect()
-    assert share_of_right_hits(hits, APPROXIMATE_JOBS["search_compressed_vectors"], data_dir("sf0.01"))[0] >= 0.8
-
-
 @pytest.mark.parametrize("limits", [SizeLimits(), SizeLimits(broadcast_bytes=0, block_bytes=30)])
 def test_sources_of_passages_are_counted_per_document(spark, limits):
     documents = ["abab", "abab", "b😀c", "", None, "AB"]

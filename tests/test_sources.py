@@ -55,6 +55,19 @@ def test_upserts_and_appends_add_up_and_are_eventually_compacted(spark, folder):
         stored.append(spark.range(1))
 
 
+def test_many_small_upserts_do_not_rewrite_a_large_table(spark, folder):
+    stored, expected = VersionedTable(spark, folder), {key: f"{key**3:x}" for key in range(20_000)}
+    stored.replace(pairs(spark, expected.items()))
+    base = stored.folders_in_use()
+    for batch in range(20):
+        keys = pairs(spark, [(batch % 7, None), (100 + batch, None)]).select("key")
+        stored.upsert(pairs(spark, [(batch % 7, str(batch))]), keys)
+        expected[batch % 7] = str(batch)
+        del expected[100 + batch]
+    assert base < stored.folders_in_use() and len(stored.folders_in_use()) <= 2 * MAX_UPSERTS + 1
+    assert rows_of(stored.read()) == sorted(expected.items())
+
+
 def test_compaction_keeps_rows_and_properties(spark, folder):
     stored = VersionedTable(spark, folder)
     for batch in range(2):
