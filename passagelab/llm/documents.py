@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 def row_key() -> Column:
     """A key that is never null, sorts by ``doc_id`` with nulls last, and differs for two texts under one id."""
-    return F.struct(F.isnull("doc_id").alias("is_unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Read back from a file, every field is nullable. If these were not, a join would cast the key and shuffle again.
+    return F.struct(
+        F.when(F.isnull("doc_id"), True).alias("is_unnamed"),
+        F.when(F.isnotnull("doc_id"), F.col("doc_id")).alias("doc_id"),
+        F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"),
+    )
 
 
 def whole_text() -> Column:

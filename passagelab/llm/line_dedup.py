@@ -5,7 +5,7 @@ anchor to the next, both included. Anchors depend on nearby content and not on l
 block falls into the same chunks wherever it stands; only at its edges may a few lines stay.
 
 Chunks are counted by fingerprint. Only those whose fingerprint repeats are spelled out and compared byte for
-byte, so a hash collision never costs a line.
+byte, so a hash collision never costs a line. One shuffle of the texts serves both that and the removal.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import let, or_zero
 from passagelab.llm.documents import row_key, unused_name, whole_text, with_findings
+from passagelab.operators.grouping import first_n_per_key
 from passagelab.sources.scratch import materialize
 
 
@@ -55,24 +56,18 @@ def remove_repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunkin
     also if it is null. Rows with the same id and text count as one document and get the same result. Null ids
     come last. Other columns pass through unless they have the name of one of the two counts.
     """
-
-    def results(removed: Column) -> dict[str, Column]:
-        return {
-            "text": _text_without(removed),
-            "n_chunks_removed": or_zero(removed["n_chunks"]),
-            "n_lines_removed": or_zero(F.array_size(removed["lines"])).cast("bigint"),
-        }
-
-    return with_findings(docs, _removals(docs, chunking), results)
+    names = "text", "n_chunks_removed", "n_lines_removed"
+    return with_findings(docs, _cleaned_texts(docs, chunking), lambda cleaned: {name: cleaned[name] for name in names})
 
 
 def drop_repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
     """As :func:`remove_repeated_chunks`, but without the counts and without the rows that it would leave blank."""
-    is_changed = unused_name(docs, "is_changed")
-    cleaned = with_findings(
-        docs, _removals(docs, chunking), lambda removed: {"text": _text_without(removed), is_changed: removed.isNotNull()}
-    )
-    return cleaned.where(~F.col(is_changed) | F.col("text").rlike(r"\S")).drop(is_changed)
+    is_kept = unused_name(docs, "is_kept")
+
+    def results(cleaned: Column) -> dict[str, Column]:
+        return {"text": cleaned["text"], is_kept: (cleaned["n_lines_removed"] == 0) | cleaned["text"].rlike(r"\S")}
+
+    return with_findings(docs, _cleaned_texts(docs, chunking), results).where(is_kept).drop(is_kept)
 
 
 def line_chunks(chunking: LineChunking = LineChunking()) -> Column:
@@ -101,38 +96,40 @@ def _anchors(lines: Column, filled: Column, chunking: LineChunking) -> Column:
     return let(line_hashes, lambda hashes: F.filter(filled, lambda _, place: is_anchor(hashes, place)))
 
 
-def _removals(docs: DataFrame, chunking: LineChunking) -> DataFrame:
-    texts = docs.select(row_key().alias("row"), "text")
-    repeats = _confirm(_spell_out(texts, _suspects(texts, chunking)))
+def _cleaned_texts(docs: DataFrame, chunking: LineChunking) -> DataFrame:
+    """For each distinct ``row``, what is left of its ``text`` and how much was removed."""
+    keyed = docs.select(row_key().alias("row"), "text")
+    suspects = _suspects(keyed, chunking)
+    # Both uses of the texts stand in one plan, where Spark shuffles them once and reads that twice.
+    texts = first_n_per_key(keyed, ["row"], ["row"], 1)
     lines = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    return materialize(repeats.groupBy("row").agg(F.count("*").alias("n_chunks"), lines.alias("lines")), "removals")
-
-
-def _text_without(removed: Column) -> Column:
-    rest = let(_lines(), lambda lines: _join(lines, F.array_except(_numbers(lines), removed["lines"])))
-    return F.when(removed.isNull(), F.col("text")).otherwise(rest)
+    repeats = suspects.subtract(_originals(texts, suspects))
+    removals = repeats.groupBy("row").agg(F.count("*").alias("n_chunks"), lines.alias("gone"))
+    rest = let(_lines(), lambda lines: _join(lines, F.array_except(_numbers(lines), "gone")))
+    cleaned = F.struct(
+        F.when(F.isnull("gone"), F.col("text")).otherwise(rest).alias("text"),
+        or_zero("n_chunks").alias("n_chunks_removed"),
+        or_zero(F.array_size("gone")).cast("bigint").alias("n_lines_removed"),
+    )
+    # A generator keeps later filters from being pushed below it, where they would build the text again.
+    return texts.join(removals, "row", "left").select("row", F.inline(F.array(cleaned)))
 
 
 def _suspects(texts: DataFrame, chunking: LineChunking) -> DataFrame:
-    """For each document that has any, the ``spans`` of the chunks whose fingerprint occurs more than once."""
+    """The ``row`` and the ``first`` and ``last`` line of each chunk whose fingerprint occurs more than once."""
     fingerprint = F.shiftrightunsigned(F.xxhash64("content"), 64 - chunking.fingerprint_bits)
     chunks = texts.select("row", F.inline(line_chunks(chunking))).withColumn("fingerprint", fingerprint)
     stored = materialize(chunks.drop("content"), "line-chunks")
     repeated = materialize(stored.groupBy("fingerprint").count().where(F.col("count") > 1), "repeated-chunks")
-    spans = F.collect_set(_span(F.col("first"), F.col("last")))
-    return stored.join(repeated, "fingerprint", "left_semi").groupBy("row").agg(spans.alias("spans"))
+    return materialize(stored.join(repeated, "fingerprint", "left_semi").drop("fingerprint"), "suspect-chunks")
 
 
-def _spell_out(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _originals(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects whose very bytes stood nowhere before. Each task reduces a common chunk before the shuffle."""
+    spans = suspects.groupBy("row").agg(F.collect_set(_span(F.col("first"), F.col("last"))).alias("spans"))
     chunks = let(_lines(), lambda lines: _with_content(lines, F.col("spans")))
-    return texts.join(suspects, "row").select("row", F.inline(chunks))
-
-
-def _confirm(chunks: DataFrame) -> DataFrame:
-    """The chunks whose very bytes stood earlier. A common chunk is reduced in each task before it is shuffled."""
-    placed = materialize(chunks.select("content", F.struct("row", "first", "last").alias("place")), "suspect-chunks")
-    originals = placed.groupBy("content").agg(F.min("place").alias("place")).select("place")
-    return placed.select("place").subtract(originals).select("place.*")
+    spelled_out = texts.join(spans, "row").select("row", F.inline(chunks))
+    return spelled_out.groupBy("content").agg(F.min(F.struct("row", "first", "last")).alias("place")).select("place.*")
 
 
 def _lines() -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.sources.literals import literal_rows
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, rows_of, settings
 
 # Names that operators use for working columns, and names that need quoting.
 CLASHING_NAMES = [
@@ -83,6 +85,18 @@ def generated_rows(scale: str) -> list[tuple[int, str]]:
     return list(zip(*generated(scale).select(["doc_id", "text"]).to_pydict().values()))
 
 
+def plan_without_broadcasts(spark, operator: Callable[[DataFrame], DataFrame]) -> str:
+    """The detailed plan of an operator on the generated documents, as it is when no table is small."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        result = operator(spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet"))
+        return spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def n_text_shuffles(plan: str) -> int:
+    """How many shuffles of a detailed plan carry a text."""
+    return len(re.findall(r"\) Exchange\nInput .*text#", plan))
+
+
 def write_corpus(folder: Path, rows=(), labels=(), items=()) -> str:
     """A folder with the three tables that the ready-made jobs read."""
     long, string = pa.int64(), pa.string()

@@ -12,7 +12,17 @@ from passagelab.llm import chosen_path, queries
 from passagelab.llm.chosen_path import ChosenPath
 from passagelab.llm.components import LABELS, label_locally, merge_labels
 from passagelab.llm.jaccard_join import JaccardJoin, drop_near_copies, link_near_copies, similar_pairs
-from tests.llm.corpora import cluttered, documents, generated_rows, in_order, odd_rows, prose, results_beside_clutter
+from tests.llm.corpora import (
+    cluttered,
+    documents,
+    generated_rows,
+    in_order,
+    n_text_shuffles,
+    odd_rows,
+    plan_without_broadcasts,
+    prose,
+    results_beside_clutter,
+)
 from tests.support import data_dir, rows_of, settings
 
 
@@ -75,6 +85,10 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert [doc_id for (doc_id,) in results_beside_clutter(kept, "doc_id")] == [None, -5, 0, 1, 4, 4, 6, 7, 8, 2**63 - 1]
 
 
+def test_dropping_near_copies_shuffles_the_documents_once_more(spark):
+    assert n_text_shuffles(plan_without_broadcasts(spark, drop_near_copies)) == 1
+
+
 def test_pairs_name_each_link_between_different_sets_once(spark):
     rows = [(3, prose(104, 1)), (2, prose(94, 1)), (1, prose(80, 1)), (4, prose(104, 1)), (5, prose(50, 2))]
     assert rows_of(similar_pairs(documents(spark, rows))) == [(1, 2, 76 / 90), (2, 3, 0.9)]

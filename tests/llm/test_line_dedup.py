@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from passagelab.llm import queries
 from passagelab.llm.line_dedup import LineChunking, drop_repeated_chunks, remove_repeated_chunks
 from passagelab.sources.literals import literal_rows
-from tests.llm.corpora import cluttered, documents, generated_rows, in_order, odd_rows, prose, results_beside_clutter
+from tests.llm.corpora import (
+    cluttered,
+    documents,
+    generated_rows,
+    in_order,
+    n_text_shuffles,
+    odd_rows,
+    plan_without_broadcasts,
+    prose,
+    results_beside_clutter,
+)
 from tests.support import data_dir, plan_of, rows_of
 
 RESULT = ["doc_id", "text", "n_chunks_removed", "n_lines_removed"]
@@ -88,6 +98,11 @@ def test_a_copy_vanishes_but_a_text_that_was_blank_before_stays(spark):
     assert results_beside_clutter(kept, "doc_id", "text") == [(1, text), (3, ""), (4, None)]
 
 
+def test_the_texts_are_shuffled_once_and_rebuilt_once(spark):
+    plan = plan_without_broadcasts(spark, drop_repeated_chunks)
+    assert n_text_shuffles(plan) == 1 and plan.count("array_except") == 1
+
+
 def test_the_job_matches_brute_force_and_loses_no_distinct_line(spark):
     rows, cleaned = generated_rows("sf0.01"), rows_of(queries.deduplicated_lines(spark, data_dir("sf0.01")))
     assert cleaned == brute_force(spark, rows)
