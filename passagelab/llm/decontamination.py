@@ -10,8 +10,11 @@ the few words around them, to the bounds on length and position and then to the
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +36,7 @@ class WindowMatching:
         shingle_words: the words in a shingle; a shorter window is one shingle.
         containment: the share of a window's shingles that a stretch of the same length must have in the same
             places. At 1 the words are the same.
-        broadcast_shingles: up to this many 8-byte shingle hashes are broadcast. More are joined by a shuffle.
+        broadcast_shingles: about how many 8-byte shingle hashes are broadcast at a time. More take more scans.
     """
 
     window_words: int = 10
@@ -79,22 +82,35 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, matching: WindowMatchin
 
 
 def find_occurrences(docs: DataFrame, items: DataFrame, matching: WindowMatching = WindowMatching()) -> DataFrame:
-    """Every occurrence of a window: the document's ``row`` key, the words from ``start`` to ``end``, and ``item_ids``."""
+    """Each occurrence of a window: its document's ``row`` key, its ``start`` and ``end`` in words, ``item_ids``."""
     wanted = materialize(_window_shingles(items, matching), "item-shingles")
-    widths, n_shingles = wanted.agg(F.collect_set("width"), F.count_distinct("shingle")).first()
+    widths = wanted.agg(F.collect_set("width")).first()[0]
     places = _document_shingles(docs, sorted(widths) or [matching.shingle_words])
 
-    def places_with(shingles: DataFrame) -> DataFrame:
-        hashes = shingles.select("shingle").distinct()
-        is_small = n_shingles <= matching.broadcast_shingles
-        return places.join(F.broadcast(hashes) if is_small else hashes, "shingle", "left_semi")
-
-    frequencies = places_with(wanted).groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequencies = _scan_for(wanted, places, _count_shingles, matching)
     prefixes = materialize(_prefixes(wanted, frequencies, matching), "item-prefixes")
+    return _scan_for(prefixes, places, lambda found: _verify(found, prefixes, matching), matching)
+
+
+def _scan_for(
+    shingles: DataFrame, places: DataFrame, digest: Callable[[DataFrame], DataFrame], matching: WindowMatching
+) -> DataFrame:
+    """What ``digest`` makes of the places that have one of the shingles, which are broadcast in bounded blocks."""
+    hashes = shingles.select("shingle").distinct()
+    n_blocks = max(1, math.ceil(hashes.count() / matching.broadcast_shingles))
+    blocks = (hashes.where(F.pmod("shingle", F.lit(n_blocks)) == block) for block in range(n_blocks))
+    found = (places.join(F.broadcast(block), "shingle", "left_semi") for block in blocks)
+    return reduce(DataFrame.unionByName, (materialize(digest(some), "found-shingles") for some in found))
+
+
+def _count_shingles(places: DataFrame) -> DataFrame:
+    return places.groupBy("shingle").agg(F.count("*").alias("frequency"))
+
 
+def _verify(places: DataFrame, prefixes: DataFrame, matching: WindowMatching) -> DataFrame:
     reach = matching.window_words - 1
     context_start = F.greatest(F.col("position") - reach, F.lit(0))
-    probes = places_with(prefixes).select(
+    probes = places.select(
         "row",
         "shingle",
         "position",
@@ -122,7 +138,7 @@ def _shingle(words: str, position: str) -> Column:
 
 
 def _window_shingles(items: DataFrame, matching: WindowMatching) -> DataFrame:
-    """Each distinct ``window`` with its ``item_ids``, once for every ``shingle`` of it, with ``offset`` and ``width``."""
+    """Each distinct ``window`` with its ``item_ids``, once per ``shingle``, with its ``offset`` and ``width``."""
     last_start = F.greatest(F.array_size("words") - matching.window_words, F.lit(0))
     windows = (
         items.select(F.col("item_id").cast("string"), _words().alias("words"))

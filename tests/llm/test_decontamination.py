@@ -1,6 +1,5 @@
 """The prefix filter loses no occurrence that comparing every window with every place finds."""
 
-import math
 import random
 
 import pytest
@@ -15,7 +14,8 @@ ITEMS = "item_id bigint, text string"
 
 
 def test_worked_case_beside_clashing_columns(spark):
-    items = [(9, "a b c d e f g h i j k"), (10, "A, b c d e f g h i j"), (11, "Été x"), (None, "zed"), (12, "?"), (13, None)]
+    items = [(9, "a b c d e f g h i j k"), (10, "A, b c d e f g h i j"), (11, "Été x")]
+    items += [(None, "zed"), (12, "?"), (13, None)]
     rows = [(1, "x A-b c d e f g h i j k y"), (2, "a b c d e f g h i"), (3, "été x Été X"), (4, "zed zed"), (5, None)]
     docs, items = cluttered(spark, [*rows, rows[2]], "n_hit", "item_ids"), literal_rows(spark, items * 2, ITEMS)
     marked = mark_contamination(docs, items)
@@ -42,21 +42,27 @@ def test_the_job_matches_its_sql_on_generated_and_odd_tables(spark, tmp_path):
         assert_same_rows(queries.benchmark_overlap(spark, folder), expected)
 
 
-@pytest.mark.parametrize("matching", [WindowMatching(6, 2, broadcast_shingles=0), WindowMatching(8, 1, containment=0.8)])
+def brute_force(words, items, matching):
+    def shingles(stretch):
+        return set(enumerate(zip(*(stretch[shift:] for shift in range(matching.shingle_words)))))
+
+    size, hit, item_ids = matching.window_words, set(), set()
+    for item_id, item in enumerate(items):
+        for window in (item[start : start + size] for start in range(max(len(item) - size, 0) + 1)):
+            for start in range(len(words) - len(window) + 1):
+                shared = shingles(window) & shingles(words[start : start + len(window)])
+                if len(shared) / len(shingles(window)) >= matching.containment:
+                    hit.update(range(start, start + len(window)))
+                    item_ids.add(str(item_id))
+    return len(hit), sorted(item_ids)
+
+
+@pytest.mark.parametrize("matching", [WindowMatching(6, 2, broadcast_shingles=4), WindowMatching(8, 1, 0.8)])
 def test_a_tiny_vocabulary_matches_brute_force(spark, matching):
     rng = random.Random(4)
-    texts, items = ([rng.choices("abc", k=rng.randrange(*span)) for _ in range(n)] for span, n in [((60,), 60), ((3, 12), 8)])
-    size, expected = matching.window_words, []
-    for doc_id, words in enumerate(texts):
-        hit, item_ids = set(), set()
-        for item_id, item in enumerate(items):
-            for window in (item[start : start + size] for start in range(max(len(item) - size, 0) + 1)):
-                offsets = range(len(window) - matching.shingle_words + 1)
-                for start in range(len(words) - len(window) + 1):
-                    shared = sum(words[start + o :][: matching.shingle_words] == window[o:][: matching.shingle_words] for o in offsets)
-                    if shared >= math.ceil(round(matching.containment * len(offsets), 9)):
-                        hit.update(range(start, start + len(window)))
-                        item_ids.add(str(item_id))
-        expected.append((doc_id, len(hit), sorted(item_ids)))
-    docs, items = documents(spark, enumerate(map(" ".join, texts))), literal_rows(spark, enumerate(map(" ".join, items)), ITEMS)
-    assert rows_of(mark_contamination(docs, items, matching), "doc_id", "n_hit", "item_ids") == expected
+    texts = [rng.choices("abc", k=rng.randrange(60)) for _ in range(60)]
+    items = [rng.choices("abc", k=rng.randrange(3, 12)) for _ in range(8)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    marked = mark_contamination(docs, literal_rows(spark, enumerate(map(" ".join, items)), ITEMS), matching)
+    expected = [(doc_id, *brute_force(words, items, matching)) for doc_id, words in enumerate(texts)]
+    assert rows_of(marked, "doc_id", "n_hit", "item_ids") == expected
