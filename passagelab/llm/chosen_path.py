@@ -146,7 +146,9 @@ def _brute_force(members: DataFrame, signatures: DataFrame, search: ChosenPath)
         .groupBy("path")
         .agg(F.collect_list(F.struct("node", "signature")).alias("sets"))
     )
-    return buckets.mapInArrow(partial(_compare_signatures, min_agreement=search.min_agreement), LABELS)
+    # Labels depend on which buckets share a batch. A total order makes a retried task form the same batches.
+    compare = partial(_compare_signatures, min_agreement=search.min_agreement)
+    return buckets.sortWithinPartitions("path").mapInArrow(compare, LABELS)
 
 
 def _compare_signatures(batches: Iterable[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:

@@ -43,7 +43,8 @@ def merge_labels(labels: DataFrame, depth: int = 0) -> DataFrame:
 
     links = disputed.select(F.array_min("labels").alias("a"), F.explode("labels").alias("b")).where("a <> b")
     dealt = links.withColumn("end", F.greatest(*(F.xxhash64(end, F.lit(depth)) for end in "ab")))
-    contracted = dealt.hint("rebalance", "end").sortWithinPartitions("end").mapInArrow(_label_batches, LABELS)
+    # Labels depend on which links share a batch. A total order makes a retried task form the same batches.
+    contracted = dealt.hint("rebalance", "end").sortWithinPartitions("end", "a", "b").mapInArrow(_label_batches, LABELS)
     merged = merge_labels(contracted, depth + 1).toDF("label", "merged")
     return lowest.join(merged, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
 
