@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from passagelab.llm.encoding import share_encoder
 from passagelab.llm.token_counts import ENCODING_BATCH_BYTES
+from passagelab.operators.grouping import ordered_list
 from passagelab.sources.scratch import materialize
 
 _PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -105,7 +106,8 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
         ordered = members.sort_by([("length", "descending"), *((column, "ascending") for column in _PIECE_COLUMNS)])
         sequences, offsets = sum_of_squares(ordered["length"].to_pylist(), packing.capacity)
         sequence_ids = sequences * n_pools + ordered["pool"][0].as_py()
-        return ordered.drop_columns("pool").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = ordered.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        return placed.drop_columns("pool")
 
     schema = StructType([*pooled.drop("pool").schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
     return pooled.groupBy("pool").applyInArrow(pack_pool, schema.toNullable())
@@ -117,7 +119,7 @@ def build_sequences(docs: DataFrame, tokenizer_file: str, packing: Packing = Pac
     key = F.struct(*_PIECE_COLUMNS).alias("key")
     contents = pieces.select(key, "ids").dropDuplicates(["key"])
     placed = pack_pieces(pieces, packing).select(key, "sequence_id", "offset").join(contents, "key")
-    sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    sequences = placed.groupBy("sequence_id").agg(ordered_list(["offset"], "ids").alias("parts"))
     return sequences.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))
 
 

@@ -26,7 +26,8 @@ windows AS MATERIALIZED (
     )
 ),
 stretches AS (
-    SELECT row, start, list(word) OVER (PARTITION BY row ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
+    SELECT row, start,
+           list(word) OVER (PARTITION BY row ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
     FROM (SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs)
 ),
 hits AS (

@@ -9,7 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from passagelab.functions.matrices import run_starts
-from passagelab.llm.batches import TextBytes, batch_bounds, combine, hash_spans, mix, offsets_of, owners, places, true_runs
+from passagelab.llm.batches import (
+    TextBytes,
+    batch_bounds,
+    combine,
+    hash_spans,
+    mix,
+    offsets_of,
+    owners,
+    places,
+    true_runs,
+)
 
 # A signature is this many min-hashes, of which the low bytes stand for the shingle that each has sampled.
 SIGNATURE_TOKENS = 128

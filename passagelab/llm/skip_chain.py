@@ -95,7 +95,7 @@ class SkipChain:
         return _Beliefs(_normalised(evidence * from_left * from_right), link_ends, tie_ends)
 
     def _gradients(self, graph: TokenGraph, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the log likelihood: how often each potential applies under ``labels``, less how often it is expected to."""
+        """Of the log likelihood: how often each potential applies under ``labels``, less its expected count."""
         beliefs = self._propagate(graph)
         n_features, n_labels = self.emissions.shape
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]

@@ -10,7 +10,7 @@ import pytest
 
 from passagelab.llm import queries
 from passagelab.llm.language_id import fit_language_model, identify_languages, train_language_model
-from passagelab.llm.linear_models import SparseRows, fit_sigmoid, fit_svm
+from passagelab.llm.linear_models import _BIAS_FEATURE, SparseRows, fit_sigmoid, fit_svm
 from passagelab.llm.quality import drop_low_quality, log_count_ratios, score_quality, train_quality_model
 from passagelab.llm.sampling import SampleBound, draw_sample
 from passagelab.sources.literals import literal_rows
@@ -26,7 +26,8 @@ def is_held_out(doc_id):
 
 def sparse(matrix):
     rows, columns = np.nonzero(matrix)
-    return SparseRows(np.searchsorted(rows, np.arange(len(matrix) + 1)), columns, matrix[rows, columns].astype(np.float32))
+    offsets = np.searchsorted(rows, np.arange(len(matrix) + 1))
+    return SparseRows(offsets, columns, matrix[rows, columns].astype(np.float32))
 
 
 def test_no_small_step_improves_on_the_fitted_hinge_loss():
@@ -36,7 +37,8 @@ def test_no_small_step_improves_on_the_fitted_hinge_loss():
     plane = fit_svm(sparse(points), signs > 0, 5, cost=0.5, tolerance=1e-3)
 
     def objective(weights, bias):
-        return (weights @ weights + (bias / 0.3) ** 2) / 2 + 0.5 * np.maximum(0, 1 - signs * (points @ weights + bias)).sum()
+        hinge_loss = np.maximum(0, 1 - signs * (points @ weights + bias)).sum()
+        return (weights @ weights + (bias / _BIAS_FEATURE) ** 2) / 2 + 0.5 * hinge_loss
 
     steps = 0.05 * rng.normal(size=(500, 6))
     assert objective(*plane) <= min(objective(plane.weights + step[:5], plane.bias + step[5]) for step in steps) + 1e-2
@@ -45,12 +47,14 @@ def test_no_small_step_improves_on_the_fitted_hinge_loss():
 def test_the_sigmoid_recovers_true_probabilities():
     rng = np.random.default_rng(1)
     margins = rng.normal(size=20_000)
-    assert fit_sigmoid(margins, rng.random(20_000) < 1 / (1 + np.exp(1 - 2 * margins))) == pytest.approx((2, -1), abs=0.1)
+    is_positive = rng.random(20_000) < 1 / (1 + np.exp(1 - 2 * margins))
+    assert fit_sigmoid(margins, is_positive) == pytest.approx((2, -1), abs=0.1)
 
 
 def test_log_count_ratios_follow_the_classes_and_ignore_unseen_ngrams():
     indicators = sparse(np.array([[1, 0, 1, 0], [1, 0, 1, 0], [0, 1, 1, 0]]))
-    assert log_count_ratios(indicators, np.array([True, True, False]))[:4] == pytest.approx([np.log(2), -np.log(2), 0, 0])
+    ratios = log_count_ratios(indicators, np.array([True, True, False]))
+    assert ratios[:4] == pytest.approx([np.log(2), -np.log(2), 0, 0])
 
 
 def test_a_sample_is_bounded_balanced_distinct_and_repeatable(spark):
@@ -66,7 +70,7 @@ def test_quality_is_predicted_for_held_out_documents(spark):
     rows = rows_of(queries.quality_scores(spark, data_dir("sf0.1")))
     assert [row[:2] for row in rows] == [(n, is_held_out(n)) for n in sorted(generated("sf0.1")["doc_id"].to_pylist())]
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, score, predicted in rows)
-    outcomes = Counter((truth[doc_id], predicted) for doc_id, held_out, _, predicted in rows if held_out and doc_id in truth)
+    outcomes = Counter((truth.get(doc_id), predicted) for doc_id, held_out, _, predicted in rows if held_out)
     assert outcomes[1, 0] <= 0.01 * outcomes[1, 1] and outcomes[0, 1] <= 0.05 * outcomes[0, 0]
 
 
@@ -82,7 +86,7 @@ def test_languages_are_predicted_for_held_out_documents(spark):
 def test_held_out_labels_change_nothing(spark, tmp_path_factory, job):
     def corpus(flip):
         kinds = [(n % 2) ^ (flip and is_held_out(n)) for n in range(60)]
-        rows = [(n, prose(20, n) if n % 2 else prose(20, n).upper() + " qq!", ["xx", "yy"][kinds[n]]) for n in range(60)]
+        rows = [(n, prose(20, n) + " QQ!" * (n % 2), ["xx", "yy"][kinds[n]]) for n in range(60)]
         return write_corpus(tmp_path_factory.mktemp("corpus"), rows, enumerate(kinds))
 
     assert rows_of(job(spark, corpus(False))) == rows_of(job(spark, corpus(True)))
@@ -90,7 +94,8 @@ def test_held_out_labels_change_nothing(spark, tmp_path_factory, job):
 
 def test_odd_rows_and_odd_labels_get_scores_that_depend_on_the_text_alone(spark):
     rows = [*odd_rows(), *((n, prose(40, n) if n % 3 else prose(40, n).replace(" ", " $$ ")) for n in range(10, 70))]
-    labels = [(n, int(n % 3 > 0)) for n in range(10, 55)] + [(None, 0), (1, 0), (2, None), (3, 7), (4, 0), (4, 1), (99, 0)]
+    labels = [(n, int(n % 3 > 0)) for n in range(10, 55)]
+    labels += [(None, 0), (1, 0), (2, None), (3, 7), (4, 0), (4, 1), (99, 0)]
     docs = cluttered(spark, rows, "score", "quality", "is_good")
     model = train_quality_model(docs, literal_rows(spark, labels * 2, LABELS))
     scored = results_beside_clutter(score_quality(docs, model), "doc_id", "text", "score", "predicted")

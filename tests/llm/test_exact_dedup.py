@@ -7,7 +7,7 @@ import pytest
 from passagelab.llm import queries, queries_sql
 from passagelab.llm.exact_dedup import drop_copies, find_copies, frequent_values
 from passagelab.sources.literals import literal_rows
-from tests.llm.corpora import cluttered, documents, in_order, odd_rows, results_beside_clutter, write_corpus
+from tests.llm.corpora import cluttered, documents, odd_rows, results_beside_clutter, write_corpus
 from tests.support import assert_same_rows, data_dir, plan_of, rows_of, run_sql
 
 
@@ -18,7 +18,8 @@ def skewed_rows():
 
 
 def test_worked_case(spark):
-    rows = [(3, "a b"), (1, "a \r\n b"), (1, "a \r\n b"), (None, "a\tb"), (4, " a b"), (5, "a\xa0b"), (7, None), (6, "")]
+    rows = [(3, "a b"), (1, "a \r\n b"), (1, "a \r\n b"), (None, "a\tb"), (4, " a b"), (5, "a\xa0b")]
+    rows += [(7, None), (6, "")]
     assert rows_of(find_copies(documents(spark, rows)), "doc_id", "keep_id", "group_size", "kept") == [
         (None, 1, 4, False),
         (1, 1, 4, False),
@@ -32,7 +33,8 @@ def test_worked_case(spark):
 
 
 def test_the_job_matches_its_sql(spark):
-    assert_same_rows(queries.exact_copies(spark, data_dir("sf0.01")), run_sql(queries_sql.EXACT_COPIES, data_dir("sf0.01")))
+    folder = data_dir("sf0.01")
+    assert_same_rows(queries.exact_copies(spark, folder), run_sql(queries_sql.EXACT_COPIES, folder))
 
 
 @pytest.mark.parametrize("n_counters", [30, 30_000])
@@ -42,7 +44,7 @@ def test_any_split_of_odd_and_skewed_rows_gives_the_same_result(spark, tmp_path,
     found, kept = find_copies(docs, n_counters), drop_copies(docs, n_counters)
     assert_same_rows(found, expected)
     assert kept.columns == docs.columns
-    assert results_beside_clutter(kept, "doc_id") == in_order((row["doc_id"],) for row in expected.to_pylist() if row["kept"])
+    assert results_beside_clutter(kept, "doc_id") == rows_of(found.where("kept"), "doc_id")
     assert not any(word in plan_of(found) + plan_of(kept) for word in ("Python", "Arrow", "Pandas"))
 
 

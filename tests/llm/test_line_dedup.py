@@ -75,7 +75,8 @@ def test_a_block_is_removed_at_any_shift_but_stays_where_it_came_first(spark):
 
 def test_single_lines_and_tiny_chunks_stay_but_a_long_paragraph_goes(spark):
     footer, paragraph = prose(50, "footer"), prose(51, "paragraph")
-    rows = [(n, "\n".join([prose(9, n), footer, prose(9, -n - 1), paragraph])) for n in (1, 5)] + [(7, "}\n}"), (8, "}\n}")]
+    rows = [(n, "\n".join([prose(9, n), footer, prose(9, -n - 1), paragraph])) for n in (1, 5)]
+    rows += [(7, "}\n}"), (8, "}\n}")]
     docs = documents(spark, rows)
     expected = [rows[0], (5, rows[1][1].removesuffix(f"\n{paragraph}")), *rows[2:]]
     assert rows_of(remove_repeated_chunks(docs), "doc_id", "text") == expected

@@ -17,6 +17,7 @@ from tests.llm.corpora import cluttered, documents, generated_rows, in_order, od
 from tests.llm.test_tokens import library_encoder
 from tests.support import data_dir, rows_of
 
+TOKENIZER = tokenizer_path(queries.PACKING_TOKENIZER)
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -68,7 +69,7 @@ def test_the_job_cuts_as_the_library_encodes_and_is_close_to_the_fewest_sequence
 def test_odd_rows_and_texts_at_the_limit_are_packed_whole(spark):
     rows = [*odd_rows(), *((n, "cat " * n) for n in (62, 63, 64, 127))]
     packing = Packing(capacity=64, pool_pieces=1000)
-    packed = pack_documents(cluttered(spark, rows, "piece", "offset"), tokenizer_path(queries.PACKING_TOKENIZER), packing)
+    packed = pack_documents(cluttered(spark, rows, "piece", "offset"), TOKENIZER, packing)
     assert packed.columns == [*PIECE, "sequence_id", "offset"]
     assert rows_of(packed, *PIECE) == expected_pieces(rows, 64)
     fill_levels(packed, 64)
@@ -76,7 +77,8 @@ def test_odd_rows_and_texts_at_the_limit_are_packed_whole(spark):
 
 def test_many_pools_pack_tightly_and_alike_on_any_partitioning(spark):
     rng = random.Random(1)
-    pieces = literal_rows(spark, [(n, 0, 0, min(256, 1 + int(rng.expovariate(1 / 60))), n) for n in range(8000)], PIECES)
+    lengths = [min(256, 1 + int(rng.expovariate(1 / 60))) for _ in range(8000)]
+    pieces = literal_rows(spark, [(n, 0, 0, length, n) for n, length in enumerate(lengths)], PIECES)
     packed = [pack_pieces(pieces.repartition(n), Packing(256, pool_pieces=2000)) for n in (1, 7)]
     assert rows_of(packed[0]) == rows_of(packed[1])
     levels = fill_levels(packed[0], 256)
@@ -91,7 +93,8 @@ def test_a_flood_of_equal_pieces_is_spread_over_the_pools(spark):
 
 def test_built_sequences_give_back_every_piece(spark):
     rows = [(n % 20, prose(n % 20, n % 20)) for n in range(30)] + [(None, None)]
-    sequences = build_sequences(documents(spark, rows), tokenizer_path(queries.PACKING_TOKENIZER), Packing(16)).collect()
+    sequences = build_sequences(documents(spark, rows), TOKENIZER, Packing(16)).collect()
     found = [row.ids[start:end] for row in sequences for start, end in zip(row.offsets, [*row.offsets[1:], None])]
-    expected = [ids[start : start + 16] for ids in (ids_of(text) for _, text in rows) for start in range(0, len(ids), 16)]
+    encoded = [ids_of(text) for _, text in rows]
+    expected = [ids[start : start + 16] for ids in encoded for start in range(0, len(ids), 16)]
     assert sorted(found) == sorted(expected) and all(len(row.ids) <= 16 for row in sequences)

@@ -38,8 +38,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = ["a", "é", "😀", "@", ".", "-", "_", "+", " ", "(", ")", "\n", "0", "7", "255", "256", "0000", "b@c.d", "1.2.3"]
-FRAGMENTS += ["4111 1111 1111 1111", "+1 (555) 010-9999"]
+FRAGMENTS = ["a", "é", "😀", "@", ".", "-", "_", "+", " ", "(", ")", "\n", "0", "7", "255", "256", "0000"]
+FRAGMENTS += ["b@c.d", "1.2.3", "4111 1111 1111 1111", "+1 (555) 010-9999"]
 
 
 def plain_spans(text):
@@ -48,10 +48,13 @@ def plain_spans(text):
         luhn = sum(int(part) for place, digit in enumerate(digits[::-1]) for part in str(digit * (1 + place % 2)))
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    valid = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(valid, key=lambda span: span[1])
 
 
 def letters(n, seed):
@@ -87,7 +90,8 @@ def test_message_passing_is_exact_on_chains_and_close_on_loops(ties, tolerance):
         score = sum(field.emissions[token, label] for token, label in enumerate(labels))
         score += sum(field.transitions[labels[token], labels[token + 1]] for token in (0, 1, 2, 3, 5))
         exact[labels, range(7)] += np.exp(score + sum(field.ties[labels[a], labels[b]] for a, b in zip(*ties)))
-    assert field.marginals(graph, np.array([UNKNOWN] * 6 + [2])) == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
+    marginals = field.marginals(graph, np.array([UNKNOWN] * 6 + [2]))
+    assert marginals == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
 def test_ties_carry_a_name_to_mentions_that_a_plain_chain_cannot_tell_from_places():
@@ -131,7 +135,7 @@ def test_the_job_keeps_the_checked_spans_adds_credentials_and_leaves_clean_texts
         text = texts.pop(row.doc_id)
         base = plain_spans(text) if re.search("[0-9@]", text) else []
         listed, found = [f"{kind}:{start}:{end}" for kind, start, end in base], row.spans.split(",")
-        assert [row[f"n_{kind}"] for kind in PLAIN_PATTERNS] == [sum(s[0] == kind for s in base) for kind in PLAIN_PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in base) for kind in PLAIN_PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in found if span in listed] == listed
         outcomes.update(f"secret:{m.start(1)}:{m.end(1)}" in found for m in re.finditer('token = "(\\w+)"', text))

@@ -86,7 +86,8 @@ def test_odd_rows_are_counted_in_one_narrow_pass(spark):
 
 
 def test_the_job_counts_as_the_library_does(spark):
-    sizes = [(doc_id, len(text.encode()), len(library_encoder(FILES[0])(text))) for doc_id, text in generated_rows("sf0.01")]
+    encode = library_encoder(FILES[0])
+    sizes = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in generated_rows("sf0.01")]
     counted = queries.token_counts(spark, data_dir("sf0.01"))
     assert plan_of(counted).count("lengths(") == 1
     assert rows_of(counted) == sorted((*row, row[2] > 4096) for row in sizes)
