@@ -104,7 +104,7 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     def pack_pool(members: pa.Table) -> pa.Table:
         ordered = members.sort_by([("length", "descending"), *((column, "ascending") for column in _PIECE_COLUMNS)])
-        sequences, offsets = sum_of_squares(ordered["length"].to_pylist(), packing.capacity)
+        sequences, offsets = pack_tightly(ordered["length"].to_numpy(), packing.capacity)
         sequence_ids = sequences * n_pools + ordered["pool"][0].as_py()
         placed = ordered.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
         return placed.drop_columns("pool")
@@ -123,6 +123,22 @@ def build_sequences(docs: DataFrame, tokenizer_file: str, packing: Packing = Pac
     return sequences.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+def pack_tightly(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Apply :func:`sum_of_squares`, and then again to the emptier half of the sequences if that saves any.
+
+    The rule keeps gaps of many sizes open for pieces that are still to come. At the end none will.
+    """
+    sequences, offsets = sum_of_squares(lengths.tolist(), capacity)
+    fullest_first = np.argsort(-np.bincount(sequences, lengths), kind="stable")
+    sequences, n_kept = np.argsort(fullest_first)[sequences], len(fullest_first) // 2
+    if n_kept:
+        is_loose = sequences >= n_kept
+        new_sequences, new_offsets = pack_tightly(lengths[is_loose], capacity)
+        if n_kept + new_sequences.max() < sequences.max():
+            sequences[is_loose], offsets[is_loose] = n_kept + new_sequences, new_offsets
+    return sequences, offsets
+
+
 def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each piece, placed in the given order. Ties go to the tightest fit."""
     open_by_gap: defaultdict[int, list[int]] = defaultdict(list)
