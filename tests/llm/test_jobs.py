@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from passagelab.llm import queries
+from passagelab.llm.__main__ import main
 from passagelab.sources.scratch import materialize
 from tests.llm.corpora import cluttered, odd_rows, prose, results_beside_clutter, write_corpus
 from tests.llm.test_packing import PIECE, expected_pieces, fill_levels
@@ -35,6 +36,14 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, tmp_path, job):
     assert result.schema.simpleString() == f"struct<{SCHEMAS[job]}>" and result.collect() == []
 
 
+def test_the_command_line_keeps_results_and_shards(spark, tmp_path):
+    folder = write_corpus(tmp_path, [(1, "a b"), (2, "a  b")])
+    for job in ("exact_copies", "shard_documents"):
+        main([job, folder, f"{folder}/out"])
+    assert rows_of(spark.read.parquet(f"{folder}/out/exact_copies"), "doc_id", "kept") == [(1, True), (2, False)]
+    assert rows_of(spark.read.parquet(f"{folder}/out/shards"), "text") == [("a  b",), ("a b",)]
+
+
 def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, tmp_path):
     def article(seed):
         return "\n".join(prose(25, f"{seed} {line}") for line in range(6))
