@@ -93,8 +93,8 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     stored = materialize(pieces.select(*_PIECE_COLUMNS, F.monotonically_increasing_id().alias("serial")), "pieces")
     n_pools = max(1, math.ceil(stored.count() / packing.pool_pieces))
     # Equal pieces hash alike. Where there are enough to flood a pool, their serial numbers spread them.
-    floods = stored.groupBy(F.xxhash64(*_PIECE_COLUMNS).alias("hash")).count()
-    floods = floods.where(F.col("count") > packing.pool_pieces)
+    copies = stored.groupBy(F.xxhash64(*_PIECE_COLUMNS).alias("hash")).count()
+    floods = materialize(copies.where(F.col("count") > packing.pool_pieces), "flooding-pieces")
     pool = F.pmod(F.xxhash64("hash", F.when(F.isnotnull("count"), F.col("serial"))), F.lit(n_pools))
     pooled = (
         stored.withColumn("hash", F.xxhash64(*_PIECE_COLUMNS))
