@@ -49,7 +49,7 @@ class ChosenPath:
     """
 
     threshold: float = 0.8
-    recall: float = 0.99
+    recall: float = 0.999
     bucket_size: int = 250
 
     def __post_init__(self) -> None:
