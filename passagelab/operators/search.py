@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from passagelab.functions.scalars import or_empty
 from passagelab.operators.blocks import GROUP, BlockComparison, MeasuredSide, SizeLimits, compare_blocks, measure
-from passagelab.operators.grouping import earliest_per_key, ordered_list
+from passagelab.operators.grouping import earliest_per_key, ordered_list, salt
 from passagelab.operators.vector_blocks import VectorBlock, best_hits, nearest_in_block, spell_out
 from passagelab.sources.scratch import materialize, rereadable
 
@@ -24,6 +24,8 @@ EVALUATION_TOP_K = 2
 
 # About what a task holds for each hit that a query asks for.
 _HIT_BYTES = 48
+# Every task may send a query a list of hits. A cluster with more cores than this merges them in two levels.
+_LISTS_PER_MERGE = 1024
 
 
 @dataclass(frozen=True)
@@ -103,9 +105,15 @@ def rank_hits(hits: DataFrame, top_k: int | Column, columns: SearchColumns) -> D
     """Each query's ``top_k`` nearest of some candidate hits, with their ``hit_rank``."""
     if columns.one_per:
         hits = earliest_per_key(hits, [*columns.query, columns.one_per], ["distance", columns.object_id])
-    ranking = Window.partitionBy(*columns.query).orderBy("distance", *columns.tie_break)
     bound = top_k if isinstance(top_k, int) else F.col("top_k")
-    return hits.withColumn("hit_rank", F.row_number().over(ranking)).where(F.col("hit_rank") <= bound)
+
+    def cut(rows: DataFrame, *part: Column) -> DataFrame:
+        ranking = Window.partitionBy(*columns.query, *part).orderBy("distance", *columns.tie_break)
+        return rows.withColumn("hit_rank", F.row_number().over(ranking)).where(F.col("hit_rank") <= bound)
+
+    if hits.sparkSession.sparkContext.defaultParallelism > _LISTS_PER_MERGE:
+        hits = cut(hits, salt(columns.object_id))
+    return cut(hits)
 
 
 def hit_schema(queries: DataFrame, objects: DataFrame) -> StructType:

@@ -13,6 +13,9 @@ from passagelab.sources.scratch import materialize
 from passagelab.sources.versioned import Properties, VersionedTable
 from passagelab.streaming.runner import once_per_batch, thin_copies
 
+# A batch that names more collections than this searches them all, which is cheaper than so long a filter.
+_MAX_LISTED_COLLECTIONS = 10_000
+
 
 def answer_requests(requests: DataFrame, objects: DataFrame, answers: VersionedTable) -> DataStreamWriter:
     """Append each request's ``object_ids`` and ``retrieved_chunks`` to ``answers``, exactly once.
@@ -26,8 +29,7 @@ def answer_requests(requests: DataFrame, objects: DataFrame, answers: VersionedT
         if answers.exists():
             answered = in_range_of(answers.read(), new, "request_id")
             new = materialize(new.join(answered, "request_id", "left_anti"), "requests")
-        asked_for = fold_collection_names(objects).join(new.select("collection_name").distinct(), "collection_name")
-        contexts = stored_contexts(new, asked_for).withColumnRenamed("chunk_ids", "object_ids")
+        contexts = stored_contexts(new, _asked_for(objects, new)).withColumnRenamed("chunk_ids", "object_ids")
         answers.append(contexts.select("request_id", "object_ids", "retrieved_chunks"), properties)
 
     return requests.writeStream.foreachBatch(once_per_batch(answers, answer_batch))
@@ -71,3 +73,10 @@ def match_responses(
         "response_id", asked["request_id"], "question", "retrieved_chunks", latency.alias("latency_us")
     )
     return matched.writeStream.foreachBatch(once_per_batch(matches, matches.append))
+
+
+def _asked_for(objects: DataFrame, requests: DataFrame) -> DataFrame:
+    names = requests.select("collection_name").distinct().limit(_MAX_LISTED_COLLECTIONS + 1).collect()
+    if len(names) > _MAX_LISTED_COLLECTIONS:
+        return objects
+    return fold_collection_names(objects).where(F.col("collection_name").isin([name for (name,) in names]))

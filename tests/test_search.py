@@ -106,6 +106,12 @@ def test_every_strategy_equals_brute_force(spark, strategy, one_per):
     assert rows_of(hits, "query", "hit_rank", "id", "text", "distance") == brute_force(queries, objects, bool(one_per))
 
 
+def test_merging_hits_in_two_levels_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(search, "_LISTS_PER_MERGE", 0)
+    hits = nearest_neighbours(*frames(spark, *clustered_rows()), F.col("k"), COLUMNS)
+    assert rows_of(hits, "query", "hit_rank", "id", "text", "distance") == brute_force(*clustered_rows())
+
+
 def test_differences_below_single_precision_still_decide(spark):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=64)
