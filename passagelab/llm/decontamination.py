@@ -23,8 +23,8 @@ from passagelab.functions.scalars import or_empty, or_zero
 from passagelab.llm.documents import row_key, unused_name, whole_text, with_findings
 from passagelab.sources.scratch import materialize
 
-# After A to Z are lower-cased: a run of ASCII letters, ASCII digits and characters outside ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words end at every ASCII character that is neither a letter nor a digit.
+_SEPARATORS = "".join(character for character in map(chr, range(0x80)) if not character.isalnum())
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,8 @@ def mark_contamination(docs: DataFrame, items: DataFrame, matching: WindowMatchi
     def results(hit: Column) -> dict[str, Column]:
         return {"n_hit": or_zero(hit["n_hit"]), "item_ids": or_empty(hit["item_ids"]), "contaminated": hit.isNotNull()}
 
-    # Case does not change where words begin, so counting them needs no lower-casing.
-    n_words = F.regexp_count(whole_text(), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    return with_findings(docs.withColumn("n_words", n_words.cast("bigint")), materialize(hits, "leaks"), results)
+    counted = docs.withColumn("n_words", F.array_size(_words()).cast("bigint"))
+    return with_findings(counted, materialize(hits, "leaks"), results)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: WindowMatching = WindowMatching()) -> DataFrame:
@@ -130,7 +129,10 @@ def _verify(places: DataFrame, prefixes: DataFrame, matching: WindowMatching) ->
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    """The words of ``text`` with A to Z in lower case. This is several times faster than matching a pattern."""
+    replacements = string.ascii_lowercase + " " * len(_SEPARATORS)
+    spaced = F.translate(whole_text(), string.ascii_uppercase + _SEPARATORS, replacements)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _shingle(words: str, position: str) -> Column:
