@@ -112,7 +112,7 @@ def train_language_model(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     cost: float = 1.0,
 ) -> LanguageModel:
-    """Fit the identifier to a bounded ``sample`` of ``text`` and ``lang``, in which the languages take turns.
+    """Fit the identifier to a bounded ``sample`` of ``text`` and ``lang``, with even shares of the languages.
 
     Rows without a language or without a letter are ignored, and repeated rows count once. If no row is left,
     the model calls every text undetermined.

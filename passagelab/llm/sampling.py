@@ -5,11 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagelab.operators.grouping import first_n_per_key
 from passagelab.sources.literals import literal_rows
+from passagelab.sources.scratch import materialize
+
+# So many places more than needed are looked at, in case few rows drew an early one.
+_SLACK = 100
 
 
 @dataclass(frozen=True)
@@ -24,17 +27,18 @@ def draw_sample(examples: DataFrame, bound: SampleBound, balance: str | None = N
     """Distinct rows with their whole ``text``, in a random order that depends on their content alone.
 
     Rows are taken in that order as long as they fit the bound. With ``balance``, the values of that column
-    take turns, so a rare one is not crowded out.
+    are drawn about equally often, so a rare one is not crowded out.
     """
     drawn = examples.withColumn("_draw", F.xxhash64(*examples.columns))
-    sizes = drawn.select("_draw", F.octet_length("text").alias("size"), *filter(None, [balance])).distinct()
-    if balance:
-        turn = F.row_number().over(Window.partitionBy(balance).orderBy("_draw"))
-        sizes = first_n_per_key(sizes, [balance], ["_draw"], bound.rows).withColumn("turn", turn)
-    order = ["turn", "_draw"] if balance else ["_draw"]
+    stratum = F.xxhash64(balance or F.lit(0)).alias("stratum")
+    sizes = materialize(drawn.select("_draw", F.octet_length("text").alias("size"), stratum).distinct(), "draws")
+    # A draw is uniform, so it tells a row's place in its stratum closely enough without sorting the stratum.
+    place = F.shiftrightunsigned("_draw", 11) / 2**53 * F.col("count")
+    placed = sizes.join(materialize(sizes.groupBy("stratum").count(), "strata"), "stratum")
+    first = placed.where(place < 2 * bound.rows + _SLACK).orderBy(place, "_draw").limit(bound.rows)
 
     chosen, room = [], bound.text_bytes
-    for draw, size, *_ in sizes.orderBy(*order).limit(bound.rows).collect():
+    for draw, size in first.select("_draw", "size").collect():
         if size <= room:
             chosen.append((draw,))
             room -= size
