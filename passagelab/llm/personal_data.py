@@ -88,15 +88,14 @@ class _Batch:
         return TokenGraph(features, self._bounds[1:-1], earlier[is_tie], later[is_tie])
 
     def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str], elsewhere: int) -> np.ndarray:
-        """For each token that a span of one of the ``kinds`` touches, the number of that kind, from 1."""
+        """For each token in a span, the number of its kind from 1, or the outside label if that is not listed."""
         labels = np.full(len(self.tokens.starts), elsewhere)
         for text in (number for number, found in enumerate(spans) if found):
             own = slice(self._bounds[text], self._bounds[text + 1])
             starts, ends = (self._code_points(text, edge[own]) for edge in (self.tokens.starts, self.tokens.ends))
             for kind, start, end in spans[text]:
-                if kind in kinds:
-                    touched = slice(np.searchsorted(ends, start, "right"), np.searchsorted(starts, end))
-                    labels[own][touched] = 1 + kinds.index(kind)
+                touched = slice(np.searchsorted(ends, start, "right"), np.searchsorted(starts, end))
+                labels[own][touched] = 1 + kinds.index(kind) if kind in kinds else _OUTSIDE
         return labels
 
     def spans(self, labels: np.ndarray, kinds: Sequence[str]) -> list[list[Span]]:
@@ -114,9 +113,9 @@ class _Batch:
         return found
 
     def _code_points(self, text: int, positions: np.ndarray) -> np.ndarray:
-        origin = self._text_offsets[text]
-        skipped = np.searchsorted(self._continuation_bytes, positions) - np.searchsorted(self._continuation_bytes, origin)
-        return positions - origin - skipped
+        edges = np.append(positions, self._text_offsets[text])
+        in_batch = edges - np.searchsorted(self._continuation_bytes, edges)
+        return in_batch[:-1] - in_batch[-1]
 
 
 @dataclass(frozen=True)
@@ -133,32 +132,34 @@ class Tagger:
         batch = _Batch(texts)
         known = batch.labels(checked, self.kinds, UNKNOWN)
         chances = self.field.marginals(batch.graph(), known)
-        labels = np.zeros(len(known), np.int64)
-        likely = np.flatnonzero(chances[_OUTSIDE] < 0.5)
+        is_added = (known == UNKNOWN) & (chances[_OUTSIDE] < 0.5)
         chances[_OUTSIDE] = 0
-        labels[likely] = chances[:, likely].argmax(axis=0)
-        labels[batch.labels(checked, sorted({span.kind for spans in checked for span in spans}), 0) > 0] = _OUTSIDE
+        labels = np.full(len(known), _OUTSIDE)
+        labels[is_added] = chances[:, is_added].argmax(axis=0)
         return checked, [in_order(sure + added) for sure, added in zip(checked, batch.spans(labels, self.kinds))]
 
 
 def train_tagger(labelled: DataFrame, sample: SampleBound = TAGGER_SAMPLE) -> Tagger:
     """Fit a tagger to a bounded ``sample`` of rows with ``text`` and its ``spans`` (kind, start, end).
 
-    Texts with and without spans take turns in the sample. Null spans, and those with a null field, are
+    Half of the sample are texts with spans. Null spans, and those with a null field, are
     ignored. Without any span, the tagger adds nothing to the patterns.
     """
     spans = F.coalesce(F.col("spans").cast(SPANS), F.array())
     rows = labelled.select(whole_text().alias("text"), spans.alias("spans"), (F.array_size(spans) > 0).alias("has_any"))
     examples = draw_sample(rows, sample, balance="has_any")
     given = [
-        [Span(**span) for span in spans if span and None not in span.values()] for spans in examples["spans"].to_pylist()
+        [Span(**span) for span in spans if span and None not in span.values()]
+        for spans in examples["spans"].to_pylist()
     ]
     return fit_tagger(examples["text"].combine_chunks(), given)
 
 
 def bootstrap_tagger(docs: DataFrame, sample: SampleBound = TAGGER_SAMPLE) -> Tagger:
     """Fit a tagger without hand-made labels, to what loose rules find in a bounded ``sample`` of the documents."""
-    rows = docs.select(whole_text().alias("text"), whole_text().rlike(MAY_HAVE_LOOSE_SPAN).alias("is_promising"))
+    # Arrow matches all alternatives of the pattern in one sweep, which Spark's regular expressions do not.
+    is_promising = map_texts(lambda texts: pc.match_substring_regex(texts, MAY_HAVE_LOOSE_SPAN), "boolean")
+    rows = docs.select(whole_text().alias("text")).withColumn("is_promising", is_promising)
     texts = draw_sample(rows, sample, balance="is_promising")["text"].combine_chunks()
     return fit_tagger(texts, [loose_spans(text) for text in texts.to_pylist()])
 
