@@ -3,7 +3,9 @@
 1. One pass sketches every text. Texts with the same shingles become one set, however many they are.
 2. The chosen-path search groups the sets that are likely to be similar.
 3. Only the texts of these groups are fetched, and every link is established on their whole sets of shingles.
-   A large group is cut into blocks, and each pair of blocks is a task that counts links instead of listing them.
+   In a large group, texts that differ only in shingles of their own, such as one template with many dates,
+   are compared as one. What is still large is cut into blocks, and each pair of blocks is a task that counts
+   links instead of listing them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from passagelab.llm.chosen_path import ChosenPath, candidate_groups
 from passagelab.llm.components import LABELS, label_locally, merge_labels
 from passagelab.llm.documents import first_per_key, row_key, unused_name
 from passagelab.llm.shingle_sets import SKETCH, jaccard_matrix, shingle_sets, sketch
+from passagelab.llm.variants import find_variants
 from passagelab.sources.scratch import materialize
 
 
@@ -81,7 +84,7 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
     def list_links(members: pa.Table, left: np.ndarray, right: np.ndarray, similarities: np.ndarray) -> pa.Table:
         return pa.table({"a": members["node"].take(left), "b": members["node"].take(right), "similarity": similarities})
 
-    links = _compare_exactly(docs, sets, join, list_links, "a bigint, b bigint, similarity double")
+    links = _compare_exactly(_candidates(docs, sets, join), join, list_links, "a bigint, b bigint, similarity double")
     for end in "ab":
         links = links.join(sets.select(F.col("node").alias(end), F.col("row").alias(f"row_{end}")), end)
     first, second = F.least("row_a", "row_b"), F.greatest("row_a", "row_b")
@@ -91,7 +94,8 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
 def _distinct_sets(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
     """The sketch of every row, and that of every distinct set with its first ``row``, ``copies`` and a ``node``."""
     sketched = map_texts(lambda texts: sketch(texts, join.shingle_words), SKETCH)
-    sketches = materialize(docs.select(row_key().alias("row"), sketched.alias("set")).select("row", "set.*"), "sketches")
+    rows = docs.select(row_key().alias("row"), sketched.alias("set"))
+    sketches = materialize(rows.select("row", "set.*"), "sketches")
     sets = sketches.groupBy("set_digest", "n_shingles", "signature").agg(
         F.min("row").alias("row"), F.count("*").alias("copies")
     )
@@ -100,7 +104,7 @@ def _distinct_sets(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataF
 
 def _classify(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every set with the ``label`` of its class and the ``n_links`` of each of its rows."""
-    found = materialize(_compare_exactly(docs, sets, join, _count_links, f"{LABELS}, n_links bigint"), "links")
+    found = _links(_candidates(docs, sets, join), join)
     totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = merge_labels(found.select("node", "label")).join(totals, "node")
     classed = sets.join(linked, "node", "left").select(
@@ -113,18 +117,48 @@ def _classify(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     return materialize(classed, "classed-sets")
 
 
+def _candidates(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The sets that may have a link, each with the ``label`` of its group and one of its texts."""
+    members = sets.drop("set_digest", "signature").join(candidate_groups(sets, join.search), "node")
+    texts = docs.select(row_key().alias("row"), "text").join(materialize(members, "groups"), "row")
+    return materialize(texts.drop("row").distinct(), "candidates")
+
+
+def _links(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Rows of ``node``, ``label`` and ``n_links``. Those of a node add up, and their labels are all in its class."""
+    counted = f"{LABELS}, n_links bigint"
+    large = _block_counts(candidates, join).where("n_blocks > 1")
+    if large.isEmpty():
+        return materialize(_compare_exactly(candidates, join, _count_links, counted), "links")
+
+    variants = find_variants(candidates.join(large, "label", "left_semi"), join.shingle_words)
+    distinct = (
+        candidates.join(variants.select("node", "model", "n_rows"), "node", "left")
+        .where(F.col("node") == F.coalesce("model", "node"))
+        .select("label", "node", "n_shingles", F.coalesce("n_rows", "copies").alias("copies"), "text")
+    )
+    found = materialize(_compare_exactly(distinct, join, _count_links, counted), "links")
+
+    # A variant has the links of its model, and is linked to its fellow variants if these are similar enough.
+    inherited = found.groupBy(F.col("node").alias("model")).agg(F.sum("n_links").alias("n_inherited"))
+    n_fellows = F.when(F.col("similarity") >= join.search.threshold, F.col("n_rows") - F.col("copies"))
+    n_links = or_zero(n_fellows) + or_zero(F.when(F.col("node") != F.col("model"), F.col("n_inherited")))
+    linked = variants.join(materialize(inherited, "model-links"), "model", "left")
+    linked = linked.where(F.isnotnull("n_inherited") | n_fellows.isNotNull())
+    return found.unionByName(linked.select("node", F.col("model").alias("label"), n_links.alias("n_links")))
+
+
+def _block_counts(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
+    weight = F.greatest(F.col("n_shingles") / join.block_shingles, F.lit(1 / join.block_sets))
+    return materialize(candidates.groupBy("label").agg(F.ceil(F.sum(weight)).alias("n_blocks")), "candidate-blocks")
+
+
 def _compare_exactly(
-    docs: DataFrame, sets: DataFrame, join: JaccardJoin, report: Callable[..., pa.Table], schema: str
+    candidates: DataFrame, join: JaccardJoin, report: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
     """What ``report`` makes of the members of each pair of blocks, both ends of its links and their similarities."""
-    groups = candidate_groups(sets, join.search)
-    members = materialize(sets.join(groups, "node").drop("set_digest", "signature"), "candidates")
-    weight = F.greatest(F.col("n_shingles") / join.block_shingles, F.lit(1 / join.block_sets))
-    layout = materialize(members.groupBy("label").agg(F.ceil(F.sum(weight)).alias("n_blocks")), "candidate-blocks")
-    texts = docs.select(row_key().alias("row"), "text").join(members.join(layout, "label"), "row")
     addressed = (
-        texts.select("label", "n_blocks", "node", "copies", "text")
-        .distinct()
+        candidates.join(_block_counts(candidates, join), "label")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from passagelab.llm import chosen_path, queries
+from passagelab.llm import chosen_path, jaccard_join, queries
 from passagelab.llm.chosen_path import ChosenPath
 from passagelab.llm.components import LABELS, label_locally, merge_labels
 from passagelab.llm.jaccard_join import JaccardJoin, drop_near_copies, link_near_copies, similar_pairs
@@ -78,11 +78,31 @@ def test_classes_and_link_counts_match_brute_force(spark, join, n_partitions):
     assert rows_of(link_near_copies(docs, join)) == brute_force(hard_rows())
 
 
+def test_templates_with_private_words_are_compared_as_one_text_each(spark, monkeypatch):
+    def filled(seed, n_words, blanks, n):
+        words = prose(n_words, seed).split()
+        return " ".join(f"own{n}" if place in blanks else word for place, word in enumerate(words))
+
+    # The variants of "a" are linked. Those of "c" are not, and those of "b" only through its short form.
+    forms = [("a", 104, [10]), ("a", 104, [10, 50]), ("b", 104, [89, 94, 99]), ("b", 89, []), ("c", 104, [10, 30, 50])]
+    rows = [(n, filled(*forms[n % 5], n % 280)) for n in range(300)]
+    compared, compare = [], jaccard_join._compare_exactly
+
+    def count_and_compare(candidates, *rest):
+        compared.append(candidates.count())
+        return compare(candidates, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_compare_exactly", count_and_compare)
+    assert rows_of(link_near_copies(documents(spark, rows), SMALL_TASKS)) == brute_force(rows)
+    assert compared == [len(forms)]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     docs = cluttered(spark, [*odd_rows(), (9, prose(90, 1)), (10, prose(91, 1)), (0, prose(92, 1))])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in results_beside_clutter(kept, "doc_id")] == [None, -5, 0, 1, 4, 4, 6, 7, 8, 2**63 - 1]
+    kept_ids = [doc_id for (doc_id,) in results_beside_clutter(kept, "doc_id")]
+    assert kept_ids == [None, -5, 0, 1, 4, 4, 6, 7, 8, 2**63 - 1]
 
 
 def test_dropping_near_copies_shuffles_the_documents_once_more(spark):
