@@ -7,6 +7,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A Bloom filter has 2²¹ words of 64 bits at most, and a key sets three bits of one word.
+_FILTER_WORD_BITS = 21
+_BITS_PER_KEY = 3
+
 
 def row_key() -> Column:
     """A key that is never null, sorts by ``doc_id`` with nulls last, and differs for two texts under one id."""
@@ -49,6 +53,20 @@ def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Colum
     return joined.withColumns(dict(results(F.col(found)))).drop(key, found)
 
 
+def join_few(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An inner join in which few of the ``rows`` have a partner among the stored ``others``.
+
+    A Bloom filter of bounded size stops most of the rest before the shuffle. With too many keys it fills up and
+    lets all rows through, which costs time but changes nothing.
+    """
+    hashed = f"xxhash64({_quoted(key)})"
+    word = F.expr(f"{hashed} >>> {64 - _FILTER_WORD_BITS}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi").join(others, key)
+
+
 def first_per_key(docs: DataFrame, key: str) -> DataFrame:
     """For each ``key`` the row with the lowest ``doc_id``. Each task cuts a key to one row before the shuffle."""
     others = [_quoted(column) for column in docs.columns if column.lower() != "text"]

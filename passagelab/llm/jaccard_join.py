@@ -22,7 +22,7 @@ from passagelab.functions.scalars import or_zero
 from passagelab.llm.batches import map_texts
 from passagelab.llm.chosen_path import ChosenPath, candidate_groups
 from passagelab.llm.components import LABELS, label_locally, merge_labels
-from passagelab.llm.documents import first_per_key, row_key, unused_name
+from passagelab.llm.documents import first_per_key, join_few, row_key, unused_name
 from passagelab.llm.shingle_sets import SKETCH, jaccard_matrix, shingle_sets, sketch
 from passagelab.llm.variants import find_variants
 from passagelab.sources.scratch import materialize
@@ -120,7 +120,7 @@ def _classify(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
 def _candidates(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets that may have a link, each with the ``label`` of its group and one of its texts."""
     members = sets.drop("set_digest", "signature").join(candidate_groups(sets, join.search), "node")
-    texts = docs.select(row_key().alias("row"), "text").join(materialize(members, "groups"), "row")
+    texts = join_few(docs.select(row_key().alias("row"), "text"), materialize(members, "groups"), "row")
     return materialize(texts.drop("row").distinct(), "candidates")
 
 
