@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from passagelab.llm.batches import places
 from passagelab.llm.components import LABELS, label_locally, merge_labels
+from passagelab.llm.documents import keep_summary
 from passagelab.llm.shingle_sets import SIGNATURE_TOKENS, TOKEN_BYTES, signature_matrix
 from passagelab.sources.scratch import materialize
 
@@ -123,7 +124,7 @@ def _shared_buckets(members: DataFrame, search: ChosenPath) -> DataFrame:
         members = _split(members, search.threshold)
     members = members.drop("signature")
     buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("label"))
-    return materialize(members.join(materialize(buckets.where("size > 1"), "bucket-sizes"), "path"), "buckets")
+    return materialize(members.join(keep_summary(buckets.where("size > 1"), "bucket-sizes"), "path"), "buckets")
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:

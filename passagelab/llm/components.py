@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagelab.sources.scratch import materialize
+from passagelab.llm.documents import keep_summary
 
 LABELS = "node bigint, label bigint"
 
@@ -35,7 +35,7 @@ def merge_labels(labels: DataFrame, depth: int = 0) -> DataFrame:
     Its links are dealt by an end that is drawn anew on each level, so even a long chain shrinks by a constant
     share per level. A task sends a node at most one label per batch, so a hub floods no task.
     """
-    seen = materialize(labels.groupBy("node").agg(F.collect_set("label").alias("labels")), "labels")
+    seen = keep_summary(labels.groupBy("node").agg(F.collect_set("label").alias("labels")), "labels")
     lowest = seen.select("node", F.array_min("labels").alias("label"))
     disputed = seen.where(F.array_size("labels") > 1)
     if disputed.isEmpty():

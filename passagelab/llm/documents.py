@@ -1,4 +1,4 @@
-"""Tell rows apart, and put findings back on them, whatever other columns a table of documents has."""
+"""Tell the rows of a table of documents apart, keep findings about them, and join these back."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from passagelab.sources.scratch import materialize
+
 # A Bloom filter has 2²¹ words of 64 bits at most, and a key sets three bits of one word.
 _FILTER_WORD_BITS = 21
 _BITS_PER_KEY = 3
@@ -53,6 +55,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Colum
     return joined.withColumns(dict(results(F.col(found)))).drop(key, found)
 
 
+def keep_summary(rows: DataFrame, label: str) -> DataFrame:
+    """Materialise a table of one narrow row per key, in a file per core instead of one per shuffle partition."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), label)
+
+
 def join_few(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """An inner join in which few of the ``rows`` have a partner among the stored ``others``.
 

@@ -22,7 +22,7 @@ from passagelab.functions.scalars import or_zero
 from passagelab.llm.batches import map_texts
 from passagelab.llm.chosen_path import ChosenPath, candidate_groups
 from passagelab.llm.components import LABELS, label_locally, merge_labels
-from passagelab.llm.documents import first_per_key, join_few, row_key, unused_name
+from passagelab.llm.documents import first_per_key, join_few, keep_summary, row_key, unused_name
 from passagelab.llm.shingle_sets import SKETCH, jaccard_matrix, shingle_sets, sketch
 from passagelab.llm.variants import find_variants
 from passagelab.sources.scratch import materialize
@@ -59,7 +59,7 @@ def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
     sketches, sets = _distinct_sets(docs, join)
     classed = _classify(docs, sets, join)
     classes = classed.groupBy("label").agg(F.min("row").alias("first"), F.sum("copies").alias("class_size"))
-    verdicts = classed.join(materialize(classes, "classes"), "label").select(
+    verdicts = classed.join(keep_summary(classes, "classes"), "label").select(
         "set_digest", F.col("first.doc_id").alias("class_id"), "class_size", "n_links"
     )
     return sketches.join(verdicts, "set_digest").select("row.doc_id", "class_id", "class_size", "n_links")
@@ -99,7 +99,7 @@ def _distinct_sets(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataF
     sets = sketches.groupBy("set_digest", "n_shingles", "signature").agg(
         F.min("row").alias("row"), F.count("*").alias("copies")
     )
-    return sketches, materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+    return sketches, keep_summary(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
 
 def _classify(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -114,13 +114,13 @@ def _classify(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
         F.coalesce("label", "node").alias("label"),
         (or_zero("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    return materialize(classed, "classed-sets")
+    return keep_summary(classed, "classed-sets")
 
 
 def _candidates(docs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets that may have a link, each with the ``label`` of its group and one of its texts."""
     members = sets.drop("set_digest", "signature").join(candidate_groups(sets, join.search), "node")
-    texts = join_few(docs.select(row_key().alias("row"), "text"), materialize(members, "groups"), "row")
+    texts = join_few(docs.select(row_key().alias("row"), "text"), keep_summary(members, "groups"), "row")
     return materialize(texts.drop("row").distinct(), "candidates")
 
 
@@ -143,14 +143,14 @@ def _links(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     inherited = found.groupBy(F.col("node").alias("model")).agg(F.sum("n_links").alias("n_inherited"))
     n_fellows = F.when(F.col("similarity") >= join.search.threshold, F.col("n_rows") - F.col("copies"))
     n_links = or_zero(n_fellows) + or_zero(F.when(F.col("node") != F.col("model"), F.col("n_inherited")))
-    linked = variants.join(materialize(inherited, "model-links"), "model", "left")
+    linked = variants.join(keep_summary(inherited, "model-links"), "model", "left")
     linked = linked.where(F.isnotnull("n_inherited") | n_fellows.isNotNull())
     return found.unionByName(linked.select("node", F.col("model").alias("label"), n_links.alias("n_links")))
 
 
 def _block_counts(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     weight = F.greatest(F.col("n_shingles") / join.block_shingles, F.lit(1 / join.block_sets))
-    return materialize(candidates.groupBy("label").agg(F.ceil(F.sum(weight)).alias("n_blocks")), "candidate-blocks")
+    return keep_summary(candidates.groupBy("label").agg(F.ceil(F.sum(weight)).alias("n_blocks")), "candidate-blocks")
 
 
 def _compare_exactly(

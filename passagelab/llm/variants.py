@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import or_empty
 from passagelab.llm.batches import map_texts
+from passagelab.llm.documents import keep_summary
 from passagelab.llm.shingle_sets import shingle_sets
 from passagelab.sources.scratch import materialize
 
@@ -48,6 +49,6 @@ def find_variants(members: DataFrame, shingle_words: int) -> DataFrame:
             (n_shared / (2 * size.cast("bigint") - n_shared)).alias("similarity"),
         )
     )
-    kinds = materialize(described, "variant-kinds")
+    kinds = keep_summary(described, "variant-kinds")
     models = kinds.groupBy("kind").agg(F.min("node").alias("model"), F.sum("copies").alias("n_rows"))
-    return materialize(kinds.join(materialize(models, "models"), "kind").drop("kind"), "variants")
+    return materialize(kinds.join(keep_summary(models, "models"), "kind").drop("kind"), "variants")
