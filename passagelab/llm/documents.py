@@ -13,6 +13,9 @@ from passagelab.sources.scratch import materialize
 _FILTER_WORD_BITS = 21
 _BITS_PER_KEY = 3
 
+_PARTITIONS_PER_SUMMARY_FILE = 8
+_TASKS_PER_CORE = 4
+
 
 def row_key() -> Column:
     """A key that is never null, sorts by ``doc_id`` with nulls last, and differs for two texts under one id."""
@@ -56,8 +59,10 @@ def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Colum
 
 
 def keep_summary(rows: DataFrame, label: str) -> DataFrame:
-    """Materialise a table of one narrow row per key, in a file per core instead of one per shuffle partition."""
-    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), label)
+    """Materialise a table of one narrow row per key. Partitions are sized for texts, so a file takes several."""
+    spark = rows.sparkSession
+    n_files = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_SUMMARY_FILE
+    return materialize(rows.coalesce(max(n_files, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)), label)
 
 
 def join_few(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
