@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from passagelab.functions.metrics import METRICS
 from passagelab.functions.scalars import or_zero, rounded
-from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, compare_blocks, measure
+from passagelab.operators.dominance import count_dominating
 from passagelab.operators.judging import metric_means
 from passagelab.operators.parameters import (
     PARAMETERS,
@@ -90,25 +85,14 @@ def effects_of_parameters(log: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def pareto_front(log: DataFrame, grid: DataFrame, limits: SizeLimits = SizeLimits()) -> DataFrame:
+def pareto_front(log: DataFrame, grid: DataFrame) -> DataFrame:
     """For each scored config, how many others are as good on both metrics and context size, and better on one."""
     budget = (F.col("chunk_size").cast("bigint") * F.col("top_k")).alias("context_budget")
     configs = materialize(config_means(log, grid).select("config_id", *METRICS, budget).dropna(), "config-means")
-    values = configs.select(F.lit("all"), "config_id", *map(rounded, METRICS), -F.col("context_budget"))
-    merits = values.toDF(GROUP, "config_id", *_MERITS)
-    schema = StructType.fromDDL("config_id bigint, n bigint")
-    counts = compare_blocks(measure(merits, limits), merits, BlockComparison(_merit_matrix, _count_dominating, schema))
-    totals = counts.groupBy("config_id").agg(F.sum("n").cast("int").alias("n_dominating"))
-    return configs.join(totals, "config_id").withColumn("on_front", F.col("n_dominating") == 0)
-
-
-def _merit_matrix(configs: pa.Table) -> np.ndarray:
-    return np.column_stack([configs[merit].to_numpy() for merit in _MERITS])
-
-
-def _count_dominating(rivals: np.ndarray, configs: pa.Table) -> Iterator[pa.Table]:
-    counts = [((rivals >= own).all(axis=1) & (rivals > own).any(axis=1)).sum() for own in _merit_matrix(configs)]
-    yield pa.table({"config_id": configs["config_id"], "n": pa.array(counts, pa.int64())})
+    rated = configs.withColumns(dict(zip(_MERITS, [*map(rounded, METRICS), -F.col("context_budget")])))
+    return rated.join(count_dominating(rated, _MERITS), _MERITS).select(
+        *configs.columns, F.col("n_dominating").cast("int"), (F.col("n_dominating") == 0).alias("on_front")
+    )
 
 
 def choose_without_each_set(log: DataFrame, questions: DataFrame) -> DataFrame:

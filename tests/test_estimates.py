@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from passagelab.operators.blocks import SizeLimits
 from passagelab.operators.parameters import PARAMETERS
 from passagelab.queries import history, history_sql, indexing
 from passagelab.queries.approximate import probe_recall_curve
@@ -93,7 +92,7 @@ def test_probing_more_cells_finds_more_hits_than_it_costs(spark):
     assert recall[3] >= 0.7 and recall[3] > scanned[3]
 
 
-def test_dominance_counts_add_up_over_blocks(spark, awkward_dir):
+def test_dominance_counts_match_the_comparison_of_all_configs(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    front = pareto_front(tables.read("run_scores"), tables.read("param_grid"), SizeLimits(0, block_bytes=80))
+    front = pareto_front(tables.read("run_scores"), tables.read("param_grid"))
     assert_same_rows(front, run_sql(history_sql.PARETO_CONFIGS, awkward_dir))

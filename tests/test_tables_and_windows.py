@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from passagelab.operators.columns import SchemaError, as_documents, first_rows, project, with_row_ids
+from passagelab.operators.dominance import count_dominating
 from passagelab.operators.grouping import first_n_per_key
 from passagelab.operators.ordering import with_position, with_preceding_max, with_predecessor
 from passagelab.queries.loading import assign_row_ids
@@ -54,6 +55,17 @@ def test_first_rows_of_a_hot_key(spark, n):
     assert [row[0] for row in rows_of(first_n_per_key(rows, ["is_hot"], ["id"], n))] == list(range(n + 2))
 
 
+@pytest.mark.parametrize("n_points", [0, 1, 700])
+def test_dominating_points_are_counted_as_by_comparing_all_pairs(spark, n_points):
+    rng = random.Random(5)
+    points = [tuple(rng.randrange(-4, 5) for _ in range(3)) for _ in range(n_points)]
+    counted = count_dominating(literal_rows(spark, [*points, (9, None, 9)], "x int, y int, z int"), ["x", "y", "z"])
+    assert rows_of(counted) == [
+        (*own, sum(other != own and all(a >= b for a, b in zip(other, own)) for other in points))
+        for own in sorted(set(points))
+    ]
+
+
 def test_whole_table_windows_carry_across_ranges(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "hot", "hot", "hot", "z"]), i, rng.choice([None, rng.random()])) for i in range(300)]
