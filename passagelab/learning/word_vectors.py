@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from passagelab.functions.scalars import let
 from passagelab.functions.text import tokens
 from passagelab.functions.vectors import DEFAULT_DIMENSION, dot, is_usable_vector
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 # Flattening the distribution of neighbours keeps rare ones from dominating the mutual information.
@@ -42,10 +43,10 @@ def fit_word_vectors(
     # The signs with which a neighbour counts in each position are the bits of hashes of its code.
     signs = {f"signs_{block}": F.xxhash64("neighbour", F.lit(block)) for block in range(math.ceil(dimension / 64))}
     signed_sums = ", ".join(f"sum(information * (2 * getbit(signs_{i // 64}, {i % 64}) - 1))" for i in range(dimension))
+    sizes = vocabulary.select("code", "occurrences")
+    pairs = join_hot_keys(_neighbour_counts(documents, window), vocabulary, "code", sizes=sizes)
     sums = (
-        _neighbour_counts(documents, window)
-        .join(vocabulary, "code")
-        .join(neighbours, "neighbour")
+        join_hot_keys(pairs, neighbours, "neighbour", sizes=sizes)
         .withColumns({"information": F.log(F.col("together") / expected), **signs})
         .where(F.col("information") > 0)
         .groupBy("word")

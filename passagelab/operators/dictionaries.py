@@ -22,7 +22,8 @@ from passagelab.functions.text import text_digest, tokens
 from passagelab.functions.token_batches import TokenBatch, tokenize_batch
 from passagelab.functions.vectors import DEFAULT_DIMENSION, is_finite_vector, weighted_vector_sum
 from passagelab.operators.blocks import SizeLimits, row_bytes
-from passagelab.operators.embedding import Embedder, hashed_position, hashed_sign
+from passagelab.operators.embedding import Embedder, distinct_texts, hashed_position, hashed_sign
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 # The most frequent word weighs this much less than the rarest one.
@@ -97,8 +98,8 @@ class DictionaryEmbedder(Embedder):
 
     def _look_up_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.withColumn("_digest", text_digest(text))
-        texts = keyed.select("_digest", text).dropDuplicates(["_digest"])
-        matches = texts.select("_digest", F.explode(tokens(text)).alias("word")).join(self.entries, "word")
+        texts = distinct_texts(keyed, text)
+        matches = join_hot_keys(texts.select("_digest", F.explode(tokens(text)).alias("word")), self.entries, "word")
         combined = self._combine_by_group(matches).select("_digest", F.struct("n_known", "embedding").alias("_sum"))
         vector = F.coalesce("_sum.embedding", F.array_repeat(F.lit(0.0), self.dimension))
         found = F.struct(
@@ -106,7 +107,8 @@ class DictionaryEmbedder(Embedder):
             or_zero("_sum.n_known").cast("int").alias("n_known"),
             F.when(F.col(text).isNotNull(), vector).cast(f"array<{self.element_type}>").alias("embedding"),
         )
-        joined = keyed.join(materialize(combined, "text-vectors"), "_digest", "left")
+        sizes = texts.select("_digest", "_copies")
+        joined = join_hot_keys(keyed, materialize(combined, "text-vectors"), "_digest", "left", sizes)
         return joined.select(*rows.columns, found.alias("_found"))
 
 

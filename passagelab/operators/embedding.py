@@ -18,6 +18,7 @@ from passagelab.functions.matrices import to_vectors
 from passagelab.functions.text import text_digest
 from passagelab.functions.token_batches import tokenize_batch
 from passagelab.functions.vectors import DEFAULT_DIMENSION
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 VECTOR_TYPE = ArrayType(FloatType())
@@ -124,7 +125,7 @@ def embed_new_texts(chunks: DataFrame, known: DataFrame, embedder: Embedder) ->
     twice and ``known`` once; ``known`` is shuffled only if the wanted digests are too many to broadcast.
     """
     keyed = chunks.withColumn("_digest", text_digest("text"))
-    wanted = materialize(keyed.select("_digest", "text").dropDuplicates(["_digest"]), "wanted-texts")
+    wanted = distinct_texts(keyed, "text")
     found = materialize(
         known.select(text_digest("text").alias("_digest"), "embedding")
         .dropDuplicates(["_digest"])
@@ -133,4 +134,11 @@ def embed_new_texts(chunks: DataFrame, known: DataFrame, embedder: Embedder) ->
     )
     fresh = embedder.embed(wanted.join(found, "_digest", "left_anti")).select("_digest", "embedding")
     vectors = found.withColumn("reused", F.lit(True)).unionByName(fresh.withColumn("reused", F.lit(False)))
-    return keyed.join(materialize(vectors, "vectors"), "_digest", "left").drop("_digest")
+    sizes = wanted.select("_digest", "_copies")
+    return join_hot_keys(keyed, materialize(vectors, "vectors"), "_digest", "left", sizes).drop("_digest")
+
+
+def distinct_texts(keyed: DataFrame, text: str) -> DataFrame:
+    """A stored table of each ``_digest`` with its ``text`` and the number of its ``_copies``."""
+    distinct = keyed.groupBy("_digest").agg(F.first(text).alias(text), F.count("*").alias("_copies"))
+    return materialize(distinct, "distinct-texts")

@@ -16,6 +16,7 @@ from passagelab.operators.chunking import document_of
 from passagelab.operators.containment import with_source_counts
 from passagelab.operators.embedding import Embedder, embed_each_way
 from passagelab.operators.grouping import aggregate_to_rows
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.operators.judging import Judge, LexicalJudge
 from passagelab.operators.search import (
     EVALUATION_TOP_K,
@@ -38,7 +39,8 @@ def trace_hits(contexts: DataFrame, corpus: DataFrame, judge: LexicalJudge = Lex
     """For every hit of the retrieved contexts, where it lies in its document and what the judge found."""
     zipped = F.arrays_zip("chunk_ids", "distances", "retrieved_chunks")
     hits = contexts.select("question_id", "question", F.posexplode(zipped).alias("position", "hit"))
-    located = hits.withColumn("doc_id", document_of("hit.chunk_ids").cast("bigint")).join(corpus, "doc_id")
+    sourced = materialize(hits.withColumn("doc_id", document_of("hit.chunk_ids").cast("bigint")), "hits")
+    located = join_hot_keys(sourced, corpus, "doc_id")
     return located.withColumn("verdict", judge.verdicts(F.array("hit.retrieved_chunks"))[0]).select(
         "question_id",
         (F.col("position") + 1).alias("hit_rank"),
@@ -70,9 +72,9 @@ def find_known_passages(
     """
     questions = passages.select(text_digest("text").alias("question_id"), F.col("text").alias("passage")).distinct()
     hits = nearest_neighbours(embedder.embed(questions, "passage"), index, top_k)
+    sourced = materialize(hits.withColumn("id", document_of("id")).join(questions, "question_id"), "hits")
     first_ranks = (
-        materialize(hits.withColumn("id", document_of("id")).join(questions, "question_id"), "hits")
-        .join(documents, "id")
+        join_hot_keys(sourced, documents, "id")
         .where(F.contains("text", "passage"))
         .groupBy(F.col("passage").alias("text"))
         .agg(F.min("hit_rank").alias("first_source_rank"))

@@ -10,7 +10,6 @@ from tests.awkward_tables import awkward_tables, write_tables
 from tests.support import data_dir
 
 
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
+from passagelab.operators.hot_keys import SLICE_ROWS_SETTING
 from passagelab.operators.judging import Judge, LexicalJudge
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.tables import SCHEMAS
@@ -73,6 +74,11 @@ def settings(spark, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def sliced_joins(spark, slice_rows: int = 1) -> AbstractContextManager[None]:
+    """Within the block, a join key counts as hot if it has more than so many rows."""
+    return settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)})
+
+
 class RecordingJudge(Judge):
     """The lexical judge, keeping every context that it is handed in ``seen``."""
 
