@@ -26,6 +26,7 @@ from passagelab.llm.batches import places
 from passagelab.llm.components import LABELS, label_locally, merge_labels
 from passagelab.llm.documents import keep_summary
 from passagelab.llm.shingle_sets import SIGNATURE_TOKENS, TOKEN_BYTES, signature_matrix
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 # Buckets are counted, which takes a shuffle, only after this many splits.
@@ -124,7 +125,8 @@ def _shared_buckets(members: DataFrame, search: ChosenPath) -> DataFrame:
         members = _split(members, search.threshold)
     members = members.drop("signature")
     buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("label"))
-    return materialize(members.join(keep_summary(buckets.where("size > 1"), "bucket-sizes"), "path"), "buckets")
+    shared = keep_summary(buckets.where("size > 1"), "bucket-sizes")
+    return materialize(join_hot_keys(members, shared, "path", sizes=shared.select("path", "size")), "buckets")
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:

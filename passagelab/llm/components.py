@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.llm.documents import keep_summary
+from passagelab.operators.hot_keys import join_hot_keys
 
 LABELS = "node bigint, label bigint"
 
@@ -46,7 +47,7 @@ def merge_labels(labels: DataFrame, depth: int = 0) -> DataFrame:
     # Labels depend on which links share a batch. A total order makes a retried task form the same batches.
     contracted = dealt.hint("rebalance", "end").sortWithinPartitions("end", "a", "b").mapInArrow(_label_batches, LABELS)
     merged = merge_labels(contracted, depth + 1).toDF("label", "merged")
-    return lowest.join(merged, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
+    return join_hot_keys(lowest, merged, "label", "left").select("node", F.coalesce("merged", "label").alias("label"))
 
 
 def _label_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

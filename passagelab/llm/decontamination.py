@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import or_empty, or_zero
 from passagelab.llm.documents import row_key, unused_name, whole_text, with_findings
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 # Words end at every ASCII character that is neither a letter nor a digit.
@@ -122,7 +123,7 @@ def _verify(places: DataFrame, prefixes: DataFrame, matching: WindowMatching) ->
     has_room = (start >= 0) & (start + length <= F.col("n_words"))
     is_contained = _shared_shingles(start - F.col("context_start")) >= F.col("n_needed")
     return (
-        probes.join(prefixes, "shingle")
+        join_hot_keys(probes, prefixes, "shingle", sizes=prefixes.select("shingle", "frequency").distinct())
         .where(F.when(is_long_enough & has_room, is_contained))
         .select("row", start.alias("start"), (start + length).alias("end"), "item_ids")
     )
@@ -172,7 +173,7 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame, matching: WindowMatch
         shingles.join(frequencies, "shingle", "left")
         .withColumns({"n_needed": n_needed, "rank": F.row_number().over(rarity)})
         .where((F.col("rank") <= n_shingles - n_needed + 1) & F.isnotnull("frequency"))
-        .drop("rank", "frequency")
+        .drop("rank")
     )
 
 

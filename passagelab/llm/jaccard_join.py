@@ -25,6 +25,7 @@ from passagelab.llm.components import LABELS, label_locally, merge_labels
 from passagelab.llm.documents import first_per_key, join_few, keep_summary, row_key, unused_name
 from passagelab.llm.shingle_sets import SKETCH, jaccard_matrix, shingle_sets, sketch
 from passagelab.llm.variants import find_variants
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 
@@ -59,10 +60,12 @@ def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
     sketches, sets = _distinct_sets(docs, join)
     classed = _classify(docs, sets, join)
     classes = classed.groupBy("label").agg(F.min("row").alias("first"), F.sum("copies").alias("class_size"))
-    verdicts = classed.join(keep_summary(classes, "classes"), "label").select(
+    classes = keep_summary(classes, "classes")
+    verdicts = join_hot_keys(classed, classes, "label", sizes=classes.select("label", "class_size")).select(
         "set_digest", F.col("first.doc_id").alias("class_id"), "class_size", "n_links"
     )
-    return sketches.join(verdicts, "set_digest").select("row.doc_id", "class_id", "class_size", "n_links")
+    rows = sketches.select("row.doc_id", "set_digest")
+    return join_hot_keys(rows, verdicts, "set_digest", sizes=sets.select("set_digest", "copies")).drop("set_digest")
 
 
 def drop_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -131,7 +134,7 @@ def _links(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     if large.isEmpty():
         return materialize(_compare_exactly(candidates, join, _count_links, counted), "links")
 
-    variants = find_variants(candidates.join(large, "label", "left_semi"), join.shingle_words)
+    variants = find_variants(_with_block_counts(candidates, large, join), join.shingle_words)
     distinct = (
         candidates.join(variants.select("node", "model", "n_rows"), "node", "left")
         .where(F.col("node") == F.coalesce("model", "node"))
@@ -143,7 +146,7 @@ def _links(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     inherited = found.groupBy(F.col("node").alias("model")).agg(F.sum("n_links").alias("n_inherited"))
     n_fellows = F.when(F.col("similarity") >= join.search.threshold, F.col("n_rows") - F.col("copies"))
     n_links = or_zero(n_fellows) + or_zero(F.when(F.col("node") != F.col("model"), F.col("n_inherited")))
-    linked = variants.join(keep_summary(inherited, "model-links"), "model", "left")
+    linked = join_hot_keys(variants, keep_summary(inherited, "model-links"), "model", "left")
     linked = linked.where(F.isnotnull("n_inherited") | n_fellows.isNotNull())
     return found.unionByName(linked.select("node", F.col("model").alias("label"), n_links.alias("n_links")))
 
@@ -153,12 +156,16 @@ def _block_counts(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     return keep_summary(candidates.groupBy("label").agg(F.ceil(F.sum(weight)).alias("n_blocks")), "candidate-blocks")
 
 
+def _with_block_counts(candidates: DataFrame, counts: DataFrame, join: JaccardJoin) -> DataFrame:
+    return join_hot_keys(candidates, counts, "label", sizes=counts.select("label", F.col("n_blocks") * join.block_sets))
+
+
 def _compare_exactly(
     candidates: DataFrame, join: JaccardJoin, report: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
     """What ``report`` makes of the members of each pair of blocks, both ends of its links and their similarities."""
     addressed = (
-        candidates.join(_block_counts(candidates, join), "label")
+        _with_block_counts(candidates, _block_counts(candidates, join), join)
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

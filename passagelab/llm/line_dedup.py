@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from passagelab.functions.scalars import let, or_zero
 from passagelab.llm.documents import row_key, unused_name, whole_text, with_findings
 from passagelab.operators.grouping import first_n_per_key
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 
@@ -121,7 +122,8 @@ def _suspects(texts: DataFrame, chunking: LineChunking) -> DataFrame:
     chunks = texts.select("row", F.inline(line_chunks(chunking))).withColumn("fingerprint", fingerprint)
     stored = materialize(chunks.drop("content"), "line-chunks")
     repeated = materialize(stored.groupBy("fingerprint").count().where(F.col("count") > 1), "repeated-chunks")
-    return materialize(stored.join(repeated, "fingerprint", "left_semi").drop("fingerprint"), "suspect-chunks")
+    suspects = join_hot_keys(stored, repeated, "fingerprint", "left_semi", sizes=repeated)
+    return materialize(suspects.drop("fingerprint"), "suspect-chunks")
 
 
 def _originals(texts: DataFrame, suspects: DataFrame) -> DataFrame:

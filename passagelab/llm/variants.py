@@ -15,6 +15,7 @@ from passagelab.functions.scalars import or_empty
 from passagelab.llm.batches import map_texts
 from passagelab.llm.documents import keep_summary
 from passagelab.llm.shingle_sets import shingle_sets
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 
@@ -51,4 +52,6 @@ def find_variants(members: DataFrame, shingle_words: int) -> DataFrame:
     )
     kinds = keep_summary(described, "variant-kinds")
     models = kinds.groupBy("kind").agg(F.min("node").alias("model"), F.sum("copies").alias("n_rows"))
-    return materialize(kinds.join(keep_summary(models, "models"), "kind").drop("kind"), "variants")
+    models = keep_summary(models, "models")
+    variants = join_hot_keys(kinds, models, "kind", sizes=models.select("kind", "n_rows"))
+    return materialize(variants.drop("kind"), "variants")
