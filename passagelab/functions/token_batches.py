@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,15 @@ class TokenBatch(NamedTuple):
     word_of: np.ndarray
 
 
+def once_per_text(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``compute(texts)`` for a function of each text alone, which sees a repeated text, or null, only once.
+
+    Chunkings that share a scan cut most short documents alike, so such a batch is full of repeats.
+    """
+    encoded = texts.dictionary_encode(null_encoding="encode")
+    return compute(encoded.dictionary).take(encoded.indices)
+
+
 def tokenize_batch(texts: pa.Array) -> TokenBatch:
     """The tokens of all texts; null has none.
 

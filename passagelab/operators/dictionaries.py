@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from passagelab.functions.matrices import run_starts, to_matrix, to_vectors
 from passagelab.functions.scalars import let, or_empty, or_zero
 from passagelab.functions.text import text_digest, tokens
-from passagelab.functions.token_batches import TokenBatch, tokenize_batch
+from passagelab.functions.token_batches import TokenBatch, once_per_text, tokenize_batch
 from passagelab.functions.vectors import DEFAULT_DIMENSION, is_finite_vector, weighted_vector_sum
 from passagelab.operators.blocks import SizeLimits, row_bytes
 from passagelab.operators.embedding import Embedder, distinct_texts, hashed_position, hashed_sign
@@ -85,8 +85,7 @@ class DictionaryEmbedder(Embedder):
     def _look_up_in_task(self, text: str) -> Column:
         shared, combine, dimension = self._shared_entries, self._combine_in_task, self.dimension
 
-        @F.arrow_udf(f"n_tokens int, n_known int, embedding array<{self.element_type}>")
-        def look_up_tokens(texts: pa.Array) -> pa.Array:
+        def describe(texts: pa.Array) -> pa.Array:
             batch = tokenize_batch(texts)
             entries, text_of, entry_of, counts = _count_entries(batch, shared.value)
             vectors = to_vectors(combine(entries, text_of, entry_of, counts, (len(texts), dimension)), texts.is_null())
@@ -94,6 +93,10 @@ class DictionaryEmbedder(Embedder):
             n_known = np.bincount(text_of, counts, len(texts)).astype(np.int32)
             return pa.StructArray.from_arrays([n_tokens, n_known, vectors], ["n_tokens", "n_known", "embedding"])
 
+        @F.arrow_udf(f"n_tokens int, n_known int, embedding array<{self.element_type}>")
+        def look_up_tokens(texts: pa.Array) -> pa.Array:
+            return once_per_text(texts, describe)
+
         return look_up_tokens(text)
 
     def _look_up_by_join(self, rows: DataFrame, text: str) -> DataFrame:

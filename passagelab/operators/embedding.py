@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from passagelab.functions.matrices import to_vectors
 from passagelab.functions.text import text_digest
-from passagelab.functions.token_batches import tokenize_batch
+from passagelab.functions.token_batches import once_per_text, tokenize_batch
 from passagelab.functions.vectors import DEFAULT_DIMENSION
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
@@ -48,9 +48,12 @@ class HashedEmbedder(Embedder):
     def embed(self, rows: DataFrame, text: str = "text", output: str = "embedding") -> DataFrame:
         dimension = self.dimension
 
+        def vectors_of(texts: pa.Array) -> pa.Array:
+            return to_vectors(hashed_counts(texts, dimension).astype(np.float32), texts.is_null())
+
         @F.arrow_udf(VECTOR_TYPE)
         def hash_tokens(texts: pa.Array) -> pa.Array:
-            return to_vectors(hashed_counts(texts, dimension).astype(np.float32), texts.is_null())
+            return once_per_text(texts, vectors_of)
 
         return rows.withColumn(output, hash_tokens(text))
 

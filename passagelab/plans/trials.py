@@ -66,10 +66,14 @@ class Trials:
         contexts = retrieved.join(F.broadcast(literal_rows(spark, settings, distinct.schema)), INDEX_PARAMETERS)
         return contexts.withColumn("retrieved_chunks", F.slice("retrieved_chunks", 1, F.col("top_k")))
 
+    def means(self, configs: DataFrame, depth: int = 1) -> DataFrame:
+        """The mean of each metric per distinct parameter set of valid ``configs``. Every use judges anew."""
+        return self.judge.score(self.contexts(configs, depth)).groupBy(*PARAMETERS).agg(*metric_means())
+
     def score(self, configs: DataFrame, depth: int = 1) -> DataFrame:
-        """Valid ``configs`` with the mean of each metric over all questions."""
-        means = self.judge.score(self.contexts(configs, depth)).groupBy(*PARAMETERS).agg(*metric_means())
-        return materialize(configs.join(means, PARAMETERS, "left").select(*configs.columns, *METRICS), "trials")
+        """A stored table of valid ``configs`` with the mean of each metric over all questions."""
+        scored = configs.join(self.means(configs, depth), PARAMETERS, "left")
+        return materialize(scored.select(*configs.columns, *METRICS), "trials")
 
     def chunk_counts(self) -> DataFrame:
         """``n_chunks`` of every index that has been searched and has any, as counted during the search."""

@@ -25,10 +25,10 @@ def search_grid(trials: Trials, grid: DataFrame, results_path: str) -> DataFrame
     An invalid config is reported with null figures and does not stop the search.
     """
     checked = grid.withColumn("is_valid", is_valid_config(trials.embedders))
-    scored = trials.score(checked.where("is_valid"))
-    scored = scored.join(trials.chunk_counts(), INDEX_PARAMETERS, "left").fillna(0, ["n_chunks"])
-    results = checked.join(scored.select("config_id", "n_chunks", *METRICS), "config_id", "left")
-    return write_results(results, results_path)
+    means = trials.means(checked.where("is_valid"))
+    scored = checked.join(means, PARAMETERS, "left").join(trials.chunk_counts(), INDEX_PARAMETERS, "left")
+    n_chunks = F.when(F.col("is_valid"), or_zero("n_chunks")).alias("n_chunks")
+    return write_results(scored.select(*checked.columns, n_chunks, *METRICS), results_path)
 
 
 def publish_winner(trials: Trials, grid: DataFrame, collection: Collection, ranking_path: str) -> DataFrame:

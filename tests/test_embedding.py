@@ -4,12 +4,14 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from passagelab.functions.text import sentence_count, sentence_tokens, tokenize, tokens
+from passagelab.functions.token_batches import once_per_text
 from passagelab.operators.blocks import SizeLimits
 from passagelab.operators.dictionaries import CentroidEmbedder, WeightedHashedEmbedder, fit_rarity_weights
 from passagelab.operators.embedding import HashedEmbedder, ModelEmbedder, embed_new_texts, hashed_counts
@@ -36,6 +38,20 @@ def test_batch_hashing_equals_hashing_token_by_token(texts):
     assert (hashed_counts(pa.array(texts, pa.string()), 10) == expected).all()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([None, "", "a", "A", "語"])))
+def test_a_text_that_repeats_in_a_batch_is_computed_once(texts):
+    seen = []
+
+    def lengths(distinct):
+        seen.extend(distinct.to_pylist())
+        return pc.binary_length(distinct).fill_null(-1)
+
+    found = once_per_text(pa.array(texts, pa.string()), lengths)
+    assert found.to_pylist() == [-1 if text is None else len(text.encode()) for text in texts]
+    assert len(seen) == len(set(texts))
+
+
 def test_spark_and_python_agree_on_tokens_and_sentences(spark):
     texts = [*filter(None, ODD_TEXTS + ODD_QUESTIONS), "ΟΔΟΣ İstanbul ẞ x² Ⅻ 𠀡ウピ。ダ"]
     found = texts_frame(spark, texts).select("id", tokens("text"), sentence_count("text"), sentence_tokens("text"))
