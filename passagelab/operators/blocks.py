@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, IntegerType, StringType, StructField, StructType
 
 from passagelab.functions.scalars import or_zero
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.literals import literal_rows
-from passagelab.sources.scratch import materialize, scratch_folder
+from passagelab.sources.scratch import materialize, rereadable, scratch_folder
 
 # Both sides carry this non-null column. Only rows with equal values need to meet.
 GROUP = "_group"
@@ -94,8 +95,7 @@ def measure(rows: DataFrame, limits: SizeLimits, result_bytes: Column | int = 0)
     ``result_bytes`` is what a task may have to hold for a row besides the row itself.
     """
     weight = row_bytes(rows) + result_bytes
-    size = rows.agg(or_zero(F.sum(weight))).first()[0]
-    return MeasuredSide(rows, weight, rows.toArrow() if size <= limits.broadcast_bytes else None, limits)
+    return MeasuredSide(rows, weight, rows.toArrow() if _fits_broadcast(rows, weight, limits) else None, limits)
 
 
 def compare_blocks(left: MeasuredSide, right: DataFrame, comparison: BlockComparison) -> DataFrame:
@@ -122,6 +122,17 @@ def _field_bytes(field: StructField) -> str:
     return "8L"
 
 
+def _fits_broadcast(rows: DataFrame, weight: Column, limits: SizeLimits) -> bool:
+    return rows.agg(or_zero(F.sum(weight))).first()[0] <= limits.broadcast_bytes
+
+
+def _with_group_facts(sides: Iterable[DataFrame], facts: DataFrame, limits: SizeLimits) -> list[DataFrame]:
+    """Join each side to a stored table of one row per group, without sending a large group to one task."""
+    if _fits_broadcast(facts, row_bytes(facts), limits):
+        return [side.join(F.broadcast(facts), GROUP) for side in sides]
+    return [join_hot_keys(rereadable(side, "grouped-side"), facts, GROUP) for side in sides]
+
+
 def _compare_with_broadcast(
     left: Broadcast, right: DataFrame, comparison: BlockComparison, limits: SizeLimits
 ) -> DataFrame:
@@ -169,7 +180,8 @@ def _compare_large(left: MeasuredSide, right: DataFrame, comparison: BlockCompar
     groups = rows.groupBy(GROUP).agg(F.sum("_bytes").alias("_left_bytes")).withColumn("_shelf", shelf)
     groups = materialize(groups, "group-sizes")
 
-    sides = rows.join(groups, GROUP), materialize(right.join(groups, GROUP), "right-side", partition_by=["_shelf"])
+    shelved_left, shelved_right = _with_group_facts([rows, right], groups, left.limits)
+    sides = shelved_left, materialize(shelved_right, "right-side", partition_by=["_shelf"])
     is_common = F.col("_shelf") == _COMMON_SHELF
     shuffled = _compare_with_shuffle(*(side.where(is_common) for side in sides), comparison, left.limits)
     if groups.where(~is_common).isEmpty():
@@ -182,8 +194,9 @@ def _compare_with_shuffle(
 ) -> DataFrame:
     n_blocks = F.ceil(F.sum(row_bytes(right) / F.greatest("_left_bytes", F.lit(limits.block_bytes))))
     layout = materialize(right.groupBy(GROUP).agg(n_blocks.alias("_n_blocks")), "block-layout")
-    copies = left.join(layout, GROUP).withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)))
-    blocks = right.join(layout, GROUP).withColumn("_block", F.pmod(F.xxhash64(*right.columns), F.col("_n_blocks")))
+    counted_left, counted_right = _with_group_facts([left, right], layout, limits)
+    copies = counted_left.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)))
+    blocks = counted_right.withColumn("_block", F.pmod(F.xxhash64(*right.columns), F.col("_n_blocks")))
 
     def compare_pair(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
         return pa.concat_tables(comparison.compare(comparison.prepare(left_block), right_block))

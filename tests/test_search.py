@@ -26,7 +26,7 @@ from passagelab.queries.sql_parts import (
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.results import read_results
 from passagelab.sources.tables import Tables
-from tests.support import counting, data_dir, plan_of, rows_of, run_sql, settings
+from tests.support import counting, data_dir, plan_of, rows_of, run_sql, settings, sliced_joins
 
 COLUMNS = SearchColumns(query_key=["query"], object_id="id", within=["scope"], carry=["text"])
 STRATEGIES = {
@@ -106,6 +106,13 @@ def test_every_strategy_equals_brute_force(spark, strategy, one_per):
     assert rows_of(hits, "query", "hit_rank", "id", "text", "distance") == brute_force(queries, objects, bool(one_per))
 
 
+def test_a_large_collection_is_sliced_when_there_are_too_many_to_broadcast(spark):
+    queries, objects = clustered_rows()
+    with sliced_joins(spark, 100):
+        hits = nearest_neighbours(*frames(spark, queries, objects), F.col("k"), COLUMNS, SizeLimits(0, 1 << 30))
+    assert rows_of(hits, "query", "hit_rank", "id", "text", "distance") == brute_force(queries, objects)
+
+
 def test_merging_hits_in_two_levels_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(search, "_LISTS_PER_MERGE", 0)
     hits = nearest_neighbours(*frames(spark, *clustered_rows()), F.col("k"), COLUMNS)
