@@ -10,16 +10,23 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from passagelab.llm.decontamination import mark_contamination
 from passagelab.llm.encoding import tokenizer_path
 from passagelab.llm.exact_dedup import find_copies
 from passagelab.llm.jaccard_join import JaccardJoin, link_near_copies
+from passagelab.llm.language_id import identify_languages, train_language_model
 from passagelab.llm.line_dedup import remove_repeated_chunks
 from passagelab.llm.packing import Packing, pack_documents
-from passagelab.llm.queries import PACKING_TOKENIZER
+from passagelab.llm.personal_data import bootstrap_tagger, mask_personal_data
+from passagelab.llm.quality import score_quality, train_quality_model
+from passagelab.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
+from passagelab.llm.sharding import ShardTable, write_shards
+from passagelab.llm.token_counts import count_tokens
 from passagelab.session import build_session
 from passagelab.sources.literals import literal_rows
+from passagelab.sources.scratch import scratch_folder
 from tests.llm.corpora import documents, prose
 from tests.support import rows_of, sliced_joins
 
@@ -37,7 +44,34 @@ def packed(docs):
     return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), Packing(capacity=256, pool_pieces=25))
 
 
-RETRIED = [find_copies, remove_repeated_chunks, leaks, packed]
+def sharded(docs):
+    return write_shards(docs, ShardTable.numbered(3, 307), f"{scratch_folder(docs.sparkSession, 'shards')}/rows")
+
+
+def counted(docs):
+    return count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER))
+
+
+def scored(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 == 2).cast("int").alias("quality"))
+    return score_quality(docs, train_quality_model(docs, labels))
+
+
+def masked(docs):
+    # The addresses are made up for the test.
+    signed = docs.withColumn("text", F.format_string("%s user%d@example.org", "text", "doc_id"))
+    return mask_personal_data(signed, bootstrap_tagger(signed))
+
+
+def identified(docs):
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") % 3 == 2, "en").otherwise("de"))
+    return identify_languages(docs, train_language_model(labelled))
+
+
+RETRIED = [
+    *(sharded, packed, link_near_copies, find_copies, scored),
+    *(remove_repeated_chunks, leaks, counted, masked, identified),
+]
 
 
 def test_near_copies_are_linked_across_slices(spark):
