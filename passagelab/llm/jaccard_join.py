@@ -5,7 +5,7 @@
 3. Only the texts of these groups are fetched, and every link is established on their whole sets of shingles.
    In a large group, texts that differ only in shingles of their own, such as one template with many dates,
    are compared as one. What is still large is cut into blocks, and each pair of blocks is a task that counts
-   links instead of listing them.
+   links instead of listing them. Where the blocks are many, a text goes only to those that can hold a link of it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from passagelab.llm.batches import map_texts
 from passagelab.llm.chosen_path import ChosenPath, candidate_groups
 from passagelab.llm.components import LABELS, label_locally, merge_labels
 from passagelab.llm.documents import first_per_key, join_few, keep_summary, row_key, unused_name
+from passagelab.llm.partner_blocks import find_partner_blocks
 from passagelab.llm.shingle_sets import SKETCH, jaccard_matrix, shingle_sets, sketch
 from passagelab.llm.variants import find_variants
 from passagelab.operators.hot_keys import join_hot_keys
@@ -37,13 +38,16 @@ class JaccardJoin:
         shingle_words: the words in a shingle. They are lower-cased and end at white space.
         search: the similarity from which texts are linked, and how surely links are found.
         block_shingles: about how many shingles a block of the exact comparison holds.
-        block_sets: about how many sets it holds at most. Neither bound changes the result.
+        block_sets: about how many sets it holds at most.
+        unfiltered_blocks: in a group of up to this many blocks, sending each text to all of them is cheaper than
+            finding out which it needs. None of the three bounds changes the result.
     """
 
     shingle_words: int = 5
     search: ChosenPath = ChosenPath()
     block_shingles: int = 1 << 20
     block_sets: int = 1024
+    unfiltered_blocks: int = 16
 
 
 def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -160,16 +164,23 @@ def _with_block_counts(candidates: DataFrame, counts: DataFrame, join: JaccardJo
     return join_hot_keys(candidates, counts, "label", sizes=counts.select("label", F.col("n_blocks") * join.block_sets))
 
 
+def _addressed(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each candidate with its ``block``, once for every pair of blocks, ``low`` and ``high``, that needs it."""
+    counts = _block_counts(candidates, join)
+    dealt = _with_block_counts(candidates, counts, join).withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
+    has_many = F.col("n_blocks") > join.unfiltered_blocks
+    sent = dealt.where(~has_many).withColumn("partners", F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    if not counts.where(has_many).isEmpty():
+        partners = find_partner_blocks(dealt.where(has_many), join.shingle_words, join.search.threshold)
+        sent = sent.unionByName(dealt.where(has_many).join(partners, "node"))
+    copies = sent.withColumn("partner", F.explode("partners")).drop("partners")
+    return copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+
+
 def _compare_exactly(
     candidates: DataFrame, join: JaccardJoin, report: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
     """What ``report`` makes of the members of each pair of blocks, both ends of its links and their similarities."""
-    addressed = (
-        _with_block_counts(candidates, _block_counts(candidates, join), join)
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    )
 
     def compare(pair: pa.Table) -> pa.Table:
         pair = pair.sort_by("block")
@@ -181,7 +192,7 @@ def _compare_exactly(
         left, right = np.nonzero(np.triu(is_link, 1) if is_one_block else is_link)
         return report(pair, left, second + right, similarities[left, right])
 
-    return addressed.groupBy("label", "low", "high").applyInArrow(compare, schema)
+    return _addressed(candidates, join).groupBy("label", "low", "high").applyInArrow(compare, schema)
 
 
 def _count_links(members: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:

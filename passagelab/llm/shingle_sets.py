@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from passagelab.functions.matrices import run_starts
 from passagelab.llm.batches import (
@@ -14,6 +15,7 @@ from passagelab.llm.batches import (
     batch_bounds,
     combine,
     hash_spans,
+    map_texts,
     mix,
     offsets_of,
     owners,
@@ -39,6 +41,15 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     return [shingles for bounds in batch_bounds(texts) for shingles in _shingle_batch(texts[bounds], n_words)]
 
 
+def shingle_column(n_words: int) -> Column:
+    """The :func:`shingle_sets` of the column ``text``, as arrays."""
+
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        return pa.array([own.view("int64") for own in shingle_sets(texts, n_words)], pa.list_(pa.int64()))
+
+    return map_texts(shingles_of, "array<bigint>")
+
+
 def sketch(texts: pa.Array, n_words: int) -> pa.StructArray:
     """For each text, a digest of its set of shingles, the size of the set, and its signature."""
     sets = shingle_sets(texts, n_words)

@@ -7,14 +7,12 @@ variants of one model, as the pages that a template makes with different dates o
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import or_empty
-from passagelab.llm.batches import map_texts
 from passagelab.llm.documents import keep_summary
-from passagelab.llm.shingle_sets import shingle_sets
+from passagelab.llm.shingle_sets import shingle_column
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
@@ -25,11 +23,7 @@ def find_variants(members: DataFrame, shingle_words: int) -> DataFrame:
     Returns ``node``, ``copies``, the lowest node among its fellow variants as ``model``, the copies of them all as
     ``n_rows``, and the ``similarity`` of any two of them. Common shingles are counted in each task and never joined.
     """
-
-    def shingles_of(texts: pa.Array) -> pa.Array:
-        return pa.array([own.view("int64") for own in shingle_sets(texts, shingle_words)], pa.list_(pa.int64()))
-
-    shingled = members.select("label", "node", "copies", map_texts(shingles_of, "array<bigint>").alias("shingles"))
+    shingled = members.select("label", "node", "copies", shingle_column(shingle_words).alias("shingles"))
     sets = materialize(shingled, "shingles")
     private = (
         sets.select("label", "node", F.explode("shingles").alias("shingle"))
