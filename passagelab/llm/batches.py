@@ -53,12 +53,19 @@ def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str) -> Col
     """The result of ``function`` on the column ``text``, which it gets in batches of bounded size."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[bounds]) for bounds in batch_bounds(texts)])
+        results = pa.concat_arrays([function(texts[bounds]) for bounds in batch_bounds(texts)])
+        release_memory()
+        return results
 
     # The mark keeps Spark from running the function once more for a filter on its result.
     return F.arrow_udf(apply, return_type).asNondeterministic()("text")
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed buffers back to the system. A worker outlives its task, and would hold them while idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def owners(counts: np.ndarray) -> np.ndarray:
     """For groups of the given sizes laid end to end, the group of every element."""
     return np.repeat(np.arange(len(counts)), counts)

@@ -22,7 +22,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from passagelab.llm.batches import TextBytes, batch_bounds, offsets_of, owners
+from passagelab.llm.batches import TextBytes, batch_bounds, offsets_of, owners, release_memory
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -135,7 +135,7 @@ class Encoder:
 
     def __init__(self, file_name: str, content: bytes) -> None:
         self._library = (_SentencePiece if file_name.endswith(".model") else _TokenizerJson)(content)
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.list_(pa.uint32()))
         cuttings = _Cutting(True, False), _Cutting(False, False), _Cutting(False, True)
         self._cutting = None if self._library.may_join_words() else next(filter(self._keeps_ids, cuttings), None)
 
@@ -160,12 +160,17 @@ class Encoder:
         return self._library.encode(words).flatten().equals(self._library.encode([_PROBE]).flatten())
 
     def _balanced_batches(self, texts: pa.Array, batch_bytes: int) -> Iterator[tuple[np.ndarray, pa.Array]]:
-        parts, rows = texts.cast(pa.string()).fill_null(""), np.arange(len(texts))
-        part_bytes = max(1, batch_bytes // 8)
-        if self._cutting and (pc.max(pc.binary_length(parts)).as_py() or 0) > part_bytes:
-            cut = [list(self._cutting.parts(text, part_bytes)) for text in parts.cast(pa.binary()).to_pylist()]
-            parts, rows = pa.array(chain.from_iterable(cut), pa.string()), owners(np.array([*map(len, cut)]))
-        return ((rows[bounds], parts[bounds]) for bounds in batch_bounds(parts, batch_bytes))
+        # Cutting copies the texts, so it takes one batch at a time.
+        for some in batch_bounds(texts, batch_bytes):
+            rows, parts = self._cut_long_texts(texts[some].cast(pa.string()).fill_null(""), max(1, batch_bytes // 8))
+            yield from ((some.start + rows[bounds], parts[bounds]) for bounds in batch_bounds(parts, batch_bytes))
+            release_memory()
+
+    def _cut_long_texts(self, texts: pa.Array, part_bytes: int) -> tuple[np.ndarray, pa.Array]:
+        if self._cutting is None or pc.max(pc.binary_length(texts)).as_py() <= part_bytes:
+            return np.arange(len(texts)), texts
+        cut = [list(self._cutting.parts(text, part_bytes)) for text in texts.cast(pa.binary()).to_pylist()]
+        return owners(np.array([*map(len, cut)])), pa.array(chain.from_iterable(cut), pa.string())
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """Where each text's words start, which distinct word each is, and the ids of the distinct words."""
@@ -176,18 +181,21 @@ class Encoder:
         return words.offsets.to_numpy(), coded.indices.to_numpy(), self._look_up(coded.dictionary)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. New ones are remembered as a further chunk, so the others are never copied."""
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             # Frequent words were met early, so the older half is the one worth keeping.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        asked_as = pc.index_in(self._words, value_set=words)
+        known, found = asked_as.drop_null().to_numpy(), self._ids.filter(asked_as.is_valid()).chunks
         entries = np.full(len(words), -1)
-        entries[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        entries[known] = np.arange(len(known))
         new_words = words.filter(entries < 0)
         if len(new_words):
-            entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-            new_ids = self._call_library(new_words)
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(entries)
+            entries[entries < 0] = len(known) + np.arange(len(new_words))
+            found.append(self._call_library(new_words))
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, found[-1]])
+        return pa.chunked_array(found, self._ids.type).combine_chunks().take(entries)
 
     def _call_library(self, texts: pa.Array) -> pa.ListArray:
         return pa.concat_arrays([self._library.encode(texts[bounds].to_pylist()) for bounds in batch_bounds(texts)])
