@@ -2,7 +2,9 @@
 
 A rolling hash over the hashes of the last few lines marks some lines as anchors, and a chunk runs from one
 anchor to the next, both included. Anchors depend on nearby content and not on line numbers, so a repeated
-block falls into the same chunks wherever it stands; only at its edges may a few lines stay.
+block falls into the same chunks wherever it stands, except at its edges. A short block may hold no such chunk.
+So the shortest passages of over ``paragraph_words`` words that start and that end at each line are chunks too.
+They cover every line of a repeated block of that many words, whatever surrounds it.
 
 Chunks are counted by fingerprint. Only those whose fingerprint repeats are spelled out and compared byte for
 byte, so a hash collision never costs a line. One shuffle of the texts serves both that and the removal.
@@ -10,6 +12,7 @@ byte, so a hash collision never costs a line. One shuffle of the texts serves bo
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,8 +34,8 @@ class LineChunking:
         window: how many lines the rolling hash covers.
         anchor_spacing: on average, one line in this many is an anchor.
         min_bytes: shorter chunks, such as two closing braces, are left alone.
-        paragraph_words: a line of more words is a paragraph that was not wrapped, and also counts as a chunk
-            by itself. With ``None``, only chunks of several lines are removed.
+        paragraph_words: a repeated run of one or more lines that has more words is removed whole, wherever the
+            anchors fall. With ``None``, only chunks between anchors are removed.
         fingerprint_bits: fewer bits send more chunks to the byte comparison, and never change the result.
     """
 
@@ -75,13 +78,14 @@ def line_chunks(chunking: LineChunking = LineChunking()) -> Column:
     """The chunks of the column ``text``, each with its ``first`` and ``last`` line, from 0, and its ``content``."""
 
     def chunks_of(lines: Column) -> Column:
+        def spans_of(filled: Column) -> Column:
+            anchored = let(_anchors(lines, filled, chunking), _between)
+            if chunking.paragraph_words is None:
+                return anchored
+            return _distinct(F.concat(anchored, _passages(lines, filled, chunking.paragraph_words)))
+
         filled = F.filter(_numbers(lines), lambda number: lines[number].rlike(r"\S"))
-        spans = let(filled, lambda numbers: let(_anchors(lines, numbers, chunking), _between))
-        if chunking.paragraph_words is not None:
-            too_many_words = rf"^\s*+(?:\S++\s++){{{chunking.paragraph_words}}}\S"
-            paragraphs = F.filter(_numbers(lines), lambda number: lines[number].rlike(too_many_words))
-            spans = F.concat(spans, F.transform(paragraphs, lambda number: _span(number, number)))
-        return _with_content(lines, spans)
+        return _with_content(lines, let(filled, spans_of))
 
     return F.filter(let(_lines(), chunks_of), lambda chunk: F.octet_length(chunk["content"]) >= chunking.min_bytes)
 
@@ -97,6 +101,36 @@ def _anchors(lines: Column, filled: Column, chunking: LineChunking) -> Column:
     return let(line_hashes, lambda hashes: F.filter(filled, lambda _, place: is_anchor(hashes, place)))
 
 
+def _passages(lines: Column, filled: Column, n_words: int) -> Column:
+    """The shortest run of over ``n_words`` words from each filled line on, and the shortest up to it."""
+
+    def runs(numbers: Column, counts: Column, span: Callable[[Column, Column], Column]) -> Column:
+        def far_end(place: Column) -> Column:
+            # A filled line has at least one word, so no run is longer than this slice.
+            return F.get(numbers, place + _place_exceeding(F.slice(counts, place + 1, n_words + 1), n_words))
+
+        return F.transform(numbers, lambda number, place: span(number, far_end(place)))
+
+    def backward(counts: Column) -> Column:
+        return let(F.reverse(filled), lambda numbers: runs(numbers, counts, lambda last, first: _span(first, last)))
+
+    word_counts = F.transform(filled, lambda number: F.regexp_count(lines[number], F.lit(r"\S+")))
+    spans = let(word_counts, lambda counts: F.concat(runs(filled, counts, _span), let(F.reverse(counts), backward)))
+    return F.filter(spans, lambda span: span["first"].isNotNull() & span["last"].isNotNull())
+
+
+def _place_exceeding(counts: Column, limit: int) -> Column:
+    """The place, from 0, at which the running total of ``counts`` exceeds ``limit``, or null if it never does."""
+
+    def state(total: Column, place: Column) -> Column:
+        return F.struct(total.alias("total"), place.alias("place"))
+
+    def add(run: Column, count: Column) -> Column:
+        return F.when(run["total"] > limit, run).otherwise(state(run["total"] + count, run["place"] + 1))
+
+    return F.aggregate(counts, state(F.lit(0), F.lit(-1)), add, lambda run: F.when(run["total"] > limit, run["place"]))
+
+
 def _cleaned_texts(docs: DataFrame, chunking: LineChunking) -> DataFrame:
     """For each distinct ``row``, what is left of its ``text`` and how much was removed."""
     keyed = docs.select(row_key().alias("row"), "text")
@@ -155,6 +189,18 @@ def _between(anchors: Column) -> Column:
     return F.filter(spans, lambda span: span["last"].isNotNull())
 
 
+def _distinct(spans: Column) -> Column:
+    # Spark hashes numbers but compares structs pair by pair, which takes quadratic time in a long text.
+    def packed(span: Column) -> Column:
+        return F.shiftleft((span["last"] - span["first"]).cast("bigint"), 32) + span["first"]
+
+    def unpacked(number: Column) -> Column:
+        first = number.bitwiseAND(2**32 - 1).cast("int")
+        return _span(first, first + F.shiftright(number, 32).cast("int"))
+
+    return F.transform(F.array_distinct(F.transform(spans, packed)), unpacked)
+
+
 def _with_content(lines: Column, spans: Column) -> Column:
     return F.transform(
         spans, lambda span: span.withField("content", _join(lines, F.sequence(span["first"], span["last"])))

@@ -39,6 +39,15 @@ def brute_force(spark, rows, chunking=LineChunking()):
             rolling = ((rolling << 1 | rolling >> 63) ^ hashes[line]) % 2**64
         return (rolling - (rolling >> 63 << 64)) % chunking.anchor_spacing == 0
 
+    def runs(lines, numbers):
+        for place, start in enumerate(numbers):
+            n_words = 0
+            for end in numbers[place:]:
+                n_words += len(lines[end].encode().split())
+                if n_words > (chunking.paragraph_words or 1e9):
+                    yield min(start, end), max(start, end)
+                    break
+
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         lines = (text or "").split("\n")
@@ -48,9 +57,8 @@ def brute_force(spark, rows, chunking=LineChunking()):
             for place, number in enumerate(filled)
             if place in (0, len(filled) - 1) or is_picked([lines[n] for n in filled[max(0, place - 63) : place + 1]])
         ]
-        paragraphs = [(n, n) for n in filled if len(lines[n].encode().split()) > (chunking.paragraph_words or 1e9)]
         repeats = []
-        for first, last in [*zip(anchors, anchors[1:]), *paragraphs]:
+        for first, last in sorted({*zip(anchors, anchors[1:]), *runs(lines, filled), *runs(lines, filled[::-1])}):
             content = "\n".join(lines[first : last + 1]).encode()
             if content in seen and len(content) >= chunking.min_bytes:
                 repeats.append(range(first, last + 1))
@@ -73,6 +81,20 @@ def test_a_block_is_removed_at_any_shift_but_stays_where_it_came_first(spark):
     assert not any(word in plan_of(cleaned) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_a_passage_of_over_fifty_words_goes_whole_in_any_surroundings(spark):
+    shapes = [(25, 26), (17, 17, 17), (12, 13, 13, 13), (10, 10, 11, 10, 10), (8, 9, 8, 9, 8, 9)]
+    shapes += [(30, 30, 2, 1), (2, 60, 3), (25, 0, 26), (1,) * 51]
+    rows, expected = [], []
+    for shape in shapes:
+        passage = [prose(n_words, f"{shape} {line}") for line, n_words in enumerate(shape)]
+        for copy in range(8):
+            doc_id = len(rows)
+            head, tail = block(copy % 4, f"head {doc_id}"), block(copy % 3, f"tail {doc_id}")
+            rows.append((doc_id, "\n".join(head + passage + tail)))
+            expected.append((doc_id, "\n".join(head + tail)) if copy else rows[-1])
+    assert rows_of(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text") == expected
+
+
 def test_single_lines_and_tiny_chunks_stay_but_a_long_paragraph_goes(spark):
     footer, paragraph = prose(50, "footer"), prose(51, "paragraph")
     rows = [(n, "\n".join([prose(9, n), footer, prose(9, -n - 1), paragraph])) for n in (1, 5)]
