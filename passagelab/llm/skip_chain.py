@@ -2,7 +2,8 @@
 
 Besides the chain between neighbours, each distinctive token is tied to its next occurrence in the same text,
 however far away. All such ties share one potential, so a mention with a clear context lends its label to
-mentions without one. The ties close loops, so beliefs come from loopy sum-product message passing.
+mentions without one. The ties close loops, so beliefs come from loopy sum-product message passing, which
+goes on in each text until its own messages have settled.
 
 Arrays of beliefs and messages have one row per label and one column per token or tie.
 """
@@ -15,14 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The number of sweeps is fixed, so the labels of a text do not depend on which others share its batch.
-_SWEEPS = 8
+# So many sweeps cover all tokens, which is cheapest while most messages still change. Later ones cover only the rest.
+_FULL_SWEEPS = 8
+# A message has settled when sending it again would change none of its values by more than this share.
+_TOLERANCE = 1e-4
+# Messages in a loop may swing for ever. A text is left as it is only when they could have crossed it many times.
+_SWEEPS_PER_TOKEN = 20
 # Before any training, tied tokens are taken to agree by this much in log space.
 _PRIOR_AGREEMENT = 3.0
 _LEARNING_RATE = 0.3
 _WEIGHT_DECAY = 0.01
 # Evidence is floored here, so that products of messages cannot vanish in single precision.
 _LEAST_LOG_EVIDENCE = -30.0
+_NOBODY = -1
 
 UNKNOWN = -1
 
@@ -74,14 +80,26 @@ class SkipChain:
 
     def _propagate(self, graph: TokenGraph, known: np.ndarray | None = None) -> _Beliefs:
         evidence = self._evidence(graph, known)
+        messages = self._first_messages(graph, evidence.copy())
+        self._settle(graph, evidence, messages)
+        from_left, from_right, from_earlier, from_later = messages
+        tokens = _normalised(evidence * messages.prod(axis=0))
+        link_ends = (tokens / from_right)[:, :-1], (tokens / from_left)[:, 1:]
+        earlier, later = graph.earlier, graph.later
+        tie_ends = tokens[:, earlier] / from_later[:, earlier], tokens[:, later] / from_earlier[:, later]
+        return _Beliefs(tokens, link_ends, tie_ends)
+
+    def _first_messages(self, graph: TokenGraph, evidence: np.ndarray) -> np.ndarray:
+        """What each token hears from its left, its right, its earlier and its later mention. Uses up ``evidence``."""
         link, tie = np.exp(self.transitions), np.exp(self.ties)
-        from_left, from_right = np.ones_like(evidence), np.ones_like(evidence)
+        messages = np.ones((4, *evidence.shape), evidence.dtype)
+        from_left, from_right = messages[:2]
         tied, ends = np.unique(np.concatenate([graph.earlier, graph.later]), return_inverse=True)
         earlier, later = ends.reshape(2, -1)
         own = evidence[:, tied]
         from_earlier, from_later = np.ones_like(own), np.ones_like(own)
 
-        for _ in range(_SWEEPS):
+        for _ in range(_FULL_SWEEPS):
             link_ends = (evidence * from_left)[:, :-1], (evidence * from_right)[:, 1:]
             from_left[:, 1:] = _normalised(link.T @ link_ends[0])
             from_right[:, :-1] = _normalised(link @ link_ends[1])
@@ -92,7 +110,32 @@ class SkipChain:
             from_earlier[:, later] = _normalised(tie.T @ tie_ends[0])
             from_later[:, earlier] = _normalised(tie @ tie_ends[1])
             evidence[:, tied] = _normalised(own * from_earlier * from_later)
-        return _Beliefs(_normalised(evidence * from_left * from_right), link_ends, tie_ends)
+        messages[2:, :, tied] = from_earlier, from_later
+        return messages
+
+    def _settle(self, graph: TokenGraph, evidence: np.ndarray, messages: np.ndarray) -> None:
+        """Send ``messages`` again wherever they still change, so a text does not depend on others in its batch."""
+        link, tie = np.exp(self.transitions), np.exp(self.ties)
+        active = np.arange(evidence.shape[1])
+        partners = _partners(graph)
+        sizes = np.diff(graph.text_starts, prepend=0, append=len(active))
+        last_sweep, sweep = np.repeat(_SWEEPS_PER_TOKEN * sizes, sizes), 0
+        while len(active):
+            heard = messages.take(active, axis=2)
+            beliefs = evidence.take(active, axis=1) * heard.prod(axis=0)
+            unsettled = []
+            for way, potential in enumerate((link.T, link, tie.T, tie)):
+                senders = np.flatnonzero(partners[way, active] != _NOBODY)
+                receivers = partners[way, active[senders]]
+                # A sender leaves out what it heard from the receiver, which came the opposite way.
+                new = _normalised(potential @ (beliefs.take(senders, axis=1) / heard[way ^ 1].take(senders, axis=1)))
+                old = messages[way].take(receivers, axis=1)
+                changed = np.flatnonzero((np.abs(new - old) > _TOLERANCE * old).any(axis=0))
+                # Going only half the way calms the loops.
+                messages[way][:, receivers[changed]] = (old[:, changed] + new[:, changed]) / 2
+                unsettled += [active[senders[changed]], receivers[changed]]
+            active, sweep = np.unique(np.concatenate(unsettled)), sweep + 1
+            active = active[sweep < last_sweep[active]]
 
     def _gradients(self, graph: TokenGraph, labels: np.ndarray) -> list[np.ndarray]:
         """Of the log likelihood: how often each potential applies under ``labels``, less its expected count."""
@@ -130,6 +173,16 @@ def fit_skip_chain(
     return model
 
 
+def _partners(graph: TokenGraph) -> np.ndarray:
+    """Each token's right and left neighbour, and its later and earlier mention."""
+    tokens = np.arange(graph.features.shape[1])
+    partners = np.full((4, len(tokens)), _NOBODY)
+    partners[0, :-1], partners[1, 1:] = tokens[1:], tokens[:-1]
+    partners[0, graph.text_starts - 1] = partners[1, graph.text_starts] = _NOBODY
+    partners[2, graph.earlier], partners[3, graph.later] = graph.later, graph.earlier
+    return partners
+
+
 def _normalised(columns: np.ndarray) -> np.ndarray:
     return columns * (1 / columns.sum(axis=0))
 

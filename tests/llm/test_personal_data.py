@@ -94,6 +94,30 @@ def test_message_passing_is_exact_on_chains_and_close_on_loops(ties, tolerance):
     assert marginals == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
+def cue_and_mentions(n_mentions, by_ties):
+    """Only the first token has evidence. The others follow it as neighbours, or are tied to the one before."""
+    agreeing, neutral = 6 * np.eye(2, dtype=np.float32), np.zeros((2, 2), np.float32)
+    emissions, tokens = np.array([[0, 8], [0, 0]], np.float32), np.arange(1 + n_mentions)
+    field = SkipChain(emissions, *((neutral, agreeing) if by_ties else (agreeing, neutral)))
+    tied = tokens if by_ties else tokens[:0]
+    return field, TokenGraph(np.minimum(tokens, 1)[None], tokens[:0], tied[:-1], tied[1:])
+
+
+@pytest.mark.parametrize("by_ties", [True, False])
+@pytest.mark.parametrize("n_mentions", [50, 500])
+def test_one_cue_reaches_every_later_mention(n_mentions, by_ties):
+    field, graph = cue_and_mentions(n_mentions, by_ties)
+    exact = (1 + np.tanh(4) * np.tanh(3) ** np.arange(1 + n_mentions)) / 2
+    assert field.marginals(graph)[1] == pytest.approx(exact, abs=0.01)
+
+
+def test_a_text_settles_alike_beside_one_that_takes_longer():
+    (field, short), (_, long) = cue_and_mentions(50, True), cue_and_mentions(500, True)
+    ties = np.append(short.earlier, long.earlier + 51), np.append(short.later, long.later + 51)
+    both = TokenGraph(np.hstack([short.features, long.features]), np.array([51]), *ties)
+    assert field.marginals(both)[:, :51] == pytest.approx(field.marginals(short), abs=1e-5)
+
+
 def test_ties_carry_a_name_to_mentions_that_a_plain_chain_cannot_tell_from_places():
     training, held_out = letters(300, "training"), letters(100, "held out")
     tagger = fit_tagger(pa.array(training), [loose_spans(text) for text in training])
