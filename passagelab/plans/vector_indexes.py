@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagelab.functions.vectors import cosine_distance
 from passagelab.learning.cells import Cells, fit_cells
 from passagelab.learning.codes import Codebook, fit_codebook
 from passagelab.learning.projection import fit_projection
-from passagelab.operators.approximate import CellIndex, Probing, fit_cell_index
+from passagelab.operators.approximate import CellIndex, Probing, fit_cell_index, with_needed_shares
 from passagelab.operators.code_search import nearest_codes
 from passagelab.operators.search import SearchColumns, attach_carried, rank_hits, searchable
 from passagelab.sources.collections import Collection
 from passagelab.sources.scratch import materialize
-from passagelab.sources.versioned import VersionedTable, keep
+from passagelab.sources.versioned import Properties, VersionedTable, keep
 
 _MAX_INT = 2**31 - 1
 
@@ -51,25 +53,42 @@ def add_to_cell_index(vectors: DataFrame, index_dir: str, key: str = "object_id"
     return members.append(cells.admit(missing).hint("rebalance", "cell"))
 
 
+def calibrate_cell_index(spark: SparkSession, index_dir: str, within: Sequence[str]) -> None:
+    """Write the ``calibration`` of a cell index: how widely each collection, named by ``within``, must be probed."""
+    keep(_calibrated_cells(spark, index_dir, within), f"{index_dir}/calibration", _state(spark, index_dir, within))
+
+
 def search_cells(
     queries: DataFrame, index_dir: str, top_k: int | Column, columns: SearchColumns, probing: Probing = Probing()
 ) -> DataFrame:
     """Each query's nearest members among the nearest cells of a written cell index, as many as an exact search has.
 
-    Vectors are read only from the folders of cells that some query probes.
+    Vectors are read only from the folders of cells that some query probes. But if :func:`calibrate_cell_index` has
+    not run since the members last changed, the search first reads them all to calibrate itself.
     """
-    spark = queries.sparkSession
+    spark, within = queries.sparkSession, columns.within
     members = VersionedTable(spark, f"{index_dir}/members").read().withColumn("bucket", F.col("cell"))
-    sizes = members.groupBy(*columns.within, "cell", "bucket").agg(F.count("*").alias("n_members"))
+    calibration = VersionedTable(spark, f"{index_dir}/calibration")
+    is_current = calibration.properties == _state(spark, index_dir, within)
+    centroids = calibration.read() if is_current else materialize(_calibrated_cells(spark, index_dir, within), "cells")
+    cells = CellIndex(centroids, searchable(members, within), columns)
+    return attach_carried(cells.search(cells.route(queries, top_k, probing)), members, columns)
+
+
+def _state(spark: SparkSession, index_dir: str, within: Sequence[str]) -> Properties:
+    return {"members": VersionedTable(spark, f"{index_dir}/members").version, "within": list(within)}
+
+
+def _calibrated_cells(spark: SparkSession, index_dir: str, within: Sequence[str]) -> DataFrame:
+    members = VersionedTable(spark, f"{index_dir}/members").read()
+    sizes = members.groupBy(*within, "cell").agg(F.count("*").alias("n_members"))
     centroids = sizes.join(VersionedTable(spark, f"{index_dir}/centroids").read(), "cell").select(
         *sizes.columns,
+        F.col("cell").alias("bucket"),
         F.col("n_members").alias("n_vectors"),
-        F.lit(0.0).alias("needed_share"),
         F.col("centroid").alias("embedding"),
     )
-    sides = materialize(searchable(centroids, columns.within), "cells"), searchable(members, columns.within)
-    cells = CellIndex(*sides, columns)
-    return attach_carried(cells.search(cells.route(queries, top_k, probing)), members, columns)
+    return with_needed_shares(materialize(searchable(centroids, within), "cell-sizes"), searchable(members, within))
 
 
 def write_codes(vectors: DataFrame, output_dir: str, code_bytes: int = 16) -> DataFrame:

@@ -14,6 +14,7 @@ from passagelab.operators.blocks import SizeLimits
 from passagelab.operators.containment import with_source_counts
 from passagelab.operators.search import SearchColumns, nearest_neighbours, retrieve_and_count, retrieve_contexts
 from passagelab.operators.stored import REQUEST_SEARCH, distinct_requests, fold_collection_names, requested_top_k
+from passagelab.plans import vector_indexes
 from passagelab.queries import approximate, evaluation, evaluation_sql, retrieval
 from passagelab.queries.sql_parts import (
     CORPUS_INDEX,
@@ -192,6 +193,24 @@ def test_shapeless_vectors_get_the_wider_search_that_they_need(spark):
     assert 360 <= len(set(found) & {(query, number) for query, _, number, *_ in brute_force(queries, objects)}) < 400
 
 
+def test_a_written_cell_index_probes_as_widely_as_its_current_members_need(spark, folder):
+    vectors = np.random.default_rng(3).normal(size=(2200, 64)).astype(np.float32).tolist()
+    objects = [(i, "s", i, f"text {i}", vector) for i, vector in enumerate(vectors[200:])]
+    queries = [(i, "s", 2, vector) for i, vector in enumerate(vectors[:200])]
+    asked, stored = frames(spark, queries, objects)
+    exact = {(query, number) for query, _, number, *_ in brute_force(queries, objects)}
+
+    def n_right(scope):
+        hits = vector_indexes.search_cells(asked.withColumn("scope", F.lit(scope)), folder, 2, COLUMNS)
+        return len(exact & set(rows_of(hits, "query", "id")))
+
+    vector_indexes.write_cell_index(stored, folder)
+    vector_indexes.calibrate_cell_index(spark, folder, COLUMNS.within)
+    assert 360 <= n_right("s") < 400
+    vector_indexes.add_to_cell_index(stored.withColumn("scope", F.lit("added")), folder, key="scope")
+    assert 360 <= n_right("added") < 400
+
+
 def test_probing_every_cell_is_exact(spark):
     queries, objects = clustered_rows()
     hits = approximate_neighbours(*frames(spark, queries, objects), F.col("k"), COLUMNS, Probing(share=1))
