@@ -21,6 +21,9 @@ JOBS = [
     queries.token_counts,
     queries.personal_data_spans,
     queries.document_languages,
+    queries.spelling_variants,
+    queries.simhash_components,
+    queries.tokenizer_alignment,
 ]
 
 

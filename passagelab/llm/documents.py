@@ -65,18 +65,38 @@ def keep_summary(rows: DataFrame, label: str) -> DataFrame:
     return materialize(rows.coalesce(max(n_files, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)), label)
 
 
-def join_few(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """An inner join in which few of the ``rows`` have a partner among the stored ``others``.
+def split_by_partner(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner among the stored ``others``, and those that surely have none.
 
-    A Bloom filter of bounded size stops most of the rest before the shuffle. With too many keys it fills up and
-    lets all rows through, which costs time but changes nothing.
+    A Bloom filter of bounded size tells them apart without a shuffle. With too many keys it fills up and
+    suspects all rows, which costs time but changes nothing.
     """
     hashed = f"xxhash64({_quoted(key)})"
     word = F.expr(f"{hashed} >>> {64 - _FILTER_WORD_BITS}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
-    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), may_match, "left_semi").join(others, key)
+    word_name, bits_name = unused_name(rows, "word"), unused_name(rows, "bits")
+    words = F.broadcast(others.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name)))
+    may_match = (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)
+    return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
+
+
+def join_few(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An inner join in which few of the ``rows`` have a partner. Most of the rest are not shuffled."""
+    return split_by_partner(rows, others, key)[0].join(others, key)
+
+
+def only_winners(docs: DataFrame, keys: DataFrame, winners: DataFrame) -> DataFrame:
+    """One document for each ``row`` of ``winners``, given the stored ``keys``, which have the ``row`` of each.
+
+    Only the documents that lose, or that share their key with another, need to be shuffled.
+    """
+    key = unused_name(docs, "row")
+    marked = keys.groupBy("row").count().join(winners.select("row", F.lit(True).alias("wins")), "row", "left")
+    doubtful = marked.where(F.isnull("wins") | (F.col("count") > 1)).select(F.col("row").alias(key), "wins")
+    doubtful = keep_summary(doubtful, "doubtful-rows")
+    suspects, others = split_by_partner(docs.withColumn(key, row_key()), doubtful, key)
+    spared = first_per_key(suspects, key).join(doubtful.where(F.isnull("wins")), key, "left_anti")
+    return others.unionByName(spared).drop(key)
 
 
 def first_per_key(docs: DataFrame, key: str) -> DataFrame:

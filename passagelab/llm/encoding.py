@@ -30,7 +30,12 @@ _REMEMBERED_BYTES = 64 << 20
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
 _LONG_WORD = 40
 # A single space between two visible characters. Byte 0x81 ends "▁", which SentencePiece reads as a space.
-_PLAIN_GAP = re.compile(rb"(?<=[^\x00-\x20\x81]) (?=[^\x00-\x20])")
+# The last byte before it and the first after it must not both be those of white space outside ASCII.
+_WIDE_SPACES = [space.encode() for space in map(chr, range(0x80, 0x3001)) if space.isspace()]
+_WIDE_SPACE_STARTS, _WIDE_SPACE_ENDS = (sorted({space[end] for space in _WIDE_SPACES}) for end in (0, -1))
+_PLAIN_GAP = re.compile(
+    rb"(?<=[^\x00-\x20\x81]) (?=[^\x00-\x20])(?!(?<=[%b] )[%b])" % (bytes(_WIDE_SPACE_ENDS), bytes(_WIDE_SPACE_STARTS))
+)
 # A vocabulary entry in which a space, in any of its usual spellings, follows a visible character.
 _SPANS_A_GAP = re.compile(r"[^\s▁Ā-Ġ][ ▁Ġ]")
 _PROBE = " It's 3.50 of the  day's\tpay:\n\n Éa, ΑΣ 語 語 (x) 'll á ́b ▁ 1 2\r\nend "
@@ -51,13 +56,19 @@ class _SentencePiece:
     def encode(self, texts: list[str]) -> pa.ListArray:
         return pa.array(self._model.encode(texts, num_threads=1), pa.list_(pa.uint32()))
 
+    def spellings(self) -> Iterator[bytes]:
+        for number, piece in enumerate(self._model.id_to_piece(list(range(len(self._model))))):
+            is_byte = piece.startswith("<0x") and self._model.is_byte(number)
+            yield bytes.fromhex(piece[3:5]) if is_byte else piece.replace("▁", " ").encode()
+
 
 class _TokenizerJson:
     """Normalising and splitting take the library three times as long as its model does. So a word of letters
     that both steps handle one by one, with or without marks after it, is handed straight to the model."""
 
-    def __init__(self, content: bytes) -> None:
+    def __init__(self, content: bytes, specials_are_text: bool) -> None:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        self._tokenizer.encode_special_tokens = specials_are_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = self._tokenizer.get_added_tokens_decoder().values()
@@ -65,18 +76,33 @@ class _TokenizerJson:
         marks = "".join(mark for mark in string.punctuation if self._pieces(f"aa{mark}") == ["aa", mark])
         self._marks = marks if self._spellings else ""
         self._letters = "".join(map(chr, self._spellings))
+        # A byte-level vocabulary keeps the space before a word as the word's first letter.
+        self._lead = " " if self._spellings and self._pieces(" aa") == ["Ġaa"] else ""
+        self._spellings[ord(" ")] = "Ġ"
 
     def may_join_words(self) -> bool:
         is_kept_whole = len(self._pieces("of the")) < 2
         return is_kept_whole or any(token.rstrip or re.search(r"\s", token.content) for token in self._added)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        words = [word if not (word := text.rstrip(self._marks)).strip(self._letters) else "" for text in texts]
+        words = [word if self._is_plain(word := text.rstrip(self._marks)) else "" for text in texts]
         rests = [text[len(word) :] for text, word in zip(texts, words)]
         ids_of_rest, tokenize = self._encode_fully(list(set(rests))), self._tokenizer.model.tokenize
         ids = ([token.id for token in tokenize(word.translate(self._spellings))] if word else [] for word in words)
         return pa.array([own + ids_of_rest[rest] for own, rest in zip(ids, rests)], pa.list_(pa.uint32()))
 
+    def spellings(self) -> Iterator[bytes]:
+        if not isinstance(self._tokenizer.decoder, tokenizers.decoders.ByteLevel):
+            raise ValueError("Only the entries of a byte-level vocabulary stand for bytes of the text")
+        # A visible byte stands for itself. The others follow in their order from code point 256 on.
+        alphabet = set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        moved = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+        for number in range(self._tokenizer.get_vocab_size()):
+            yield self._tokenizer.id_to_token(number).translate(moved).encode("latin-1", "replace")
+
+    def _is_plain(self, word: str) -> bool:
+        return word != self._lead and not word.removeprefix(self._lead).strip(self._letters)
+
     def _encode_fully(self, texts: list[str]) -> dict[str, list[int]]:
         # Passed as the words of one sequence, the texts are still encoded one by one, and on a single thread.
         encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
@@ -110,6 +136,8 @@ class _Cutting:
             return pc.ascii_split_whitespace(texts)
         data, offsets = TextBytes.of(texts)
         is_gap = (data[1:-1] == 0x20) & (data[:-2] > 0x20) & (data[:-2] != 0x81) & (data[2:] > 0x20)
+        doubtful = np.flatnonzero(is_gap & (data[2:] >= 0x80))
+        is_gap[doubtful] = ~(np.isin(data[doubtful], _WIDE_SPACE_ENDS) & np.isin(data[doubtful + 2], _WIDE_SPACE_STARTS))
         is_cut = np.pad(is_gap, 1)[: len(data)]
         is_cut[offsets[1:] - 1] = True
         is_dropped = is_cut & (data != 0x20) if self.keeps_space else is_cut
@@ -133,8 +161,10 @@ class Encoder:
     A tokenizer for which there is none gets its texts whole.
     """
 
-    def __init__(self, file_name: str, content: bytes) -> None:
-        self._library = (_SentencePiece if file_name.endswith(".model") else _TokenizerJson)(content)
+    def __init__(self, file_name: str, content: bytes, specials_are_text: bool = False) -> None:
+        is_json = not file_name.endswith(".model")
+        self._library = _TokenizerJson(content, specials_are_text) if is_json else _SentencePiece(content)
+        self._spellings: pa.Array | None = None
         self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], pa.list_(pa.uint32()))
         cuttings = _Cutting(True, False), _Cutting(False, False), _Cutting(False, True)
         self._cutting = None if self._library.may_join_words() else next(filter(self._keeps_ids, cuttings), None)
@@ -155,6 +185,12 @@ class Encoder:
             cuts = spelled_out.offsets.to_numpy()[bounds[1:-1]]
             yield from zip(rows.tolist(), np.split(spelled_out.values.to_numpy(), cuts))
 
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        if self._spellings is None:
+            self._spellings = pa.array(self._library.spellings(), pa.binary())
+        return self._spellings
+
     def _keeps_ids(self, cutting: _Cutting) -> bool:
         words = cutting.words(pa.array([_PROBE])).flatten().to_pylist()
         return self._library.encode(words).flatten().equals(self._library.encode([_PROBE]).flatten())
@@ -201,17 +237,18 @@ class Encoder:
         return pa.concat_arrays([self._library.encode(texts[bounds].to_pylist()) for bounds in batch_bounds(texts)])
 
 
-def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+def share_encoder(spark: SparkSession, path: str, specials_are_text: bool = False) -> Callable[[], Encoder]:
     """Send a SentencePiece ``.model`` or a ``tokenizers`` JSON file from this machine to the executors.
 
     In a task, the result gives the worker's encoder, which keeps its words from one task to the next.
+    SentencePiece always reads the strings of special tokens as plain text, the other library only on request.
     """
     shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
 
     def worker_encoder() -> Encoder:
         held = shared.value
         if "encoder" not in held:
-            held["encoder"] = Encoder(path, held["content"])
+            held["encoder"] = Encoder(path, held["content"], specials_are_text)
         return held["encoder"]
 
     return worker_encoder

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagelab.llm.alignment import align_tokenizers
 from passagelab.llm.decontamination import mark_contamination
 from passagelab.llm.encoding import tokenizer_path
 from passagelab.llm.exact_dedup import find_copies
@@ -16,6 +17,8 @@ from passagelab.llm.personal_data import bootstrap_tagger, find_personal_data
 from passagelab.llm.personal_patterns import CHECKED_KINDS
 from passagelab.llm.quality import QualityModel, score_quality, train_quality_model
 from passagelab.llm.sharding import ShardTable, write_shards
+from passagelab.llm.simhash import link_fingerprints
+from passagelab.llm.spelling import group_spellings, word_occurrences
 from passagelab.llm.token_counts import count_tokens
 from passagelab.sources.parquet import read_parquet
 from passagelab.sources.scratch import output_folder
@@ -28,6 +31,7 @@ SCHEMAS = {
 }
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 N_SHARDS = 32
 
 
@@ -121,3 +125,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     identified = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long word of the documents with the far more frequent word, one letter away, that it is a variant of."""
+    return group_spellings(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hex, and the first document that steps of at most three bits lead to."""
+    linked = link_fingerprints(read_table(spark, data_dir, "documents"))
+    return linked.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+
+    files = (tokenizer_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    alignment = align_tokenizers(read_table(spark, data_dir, "documents"), *files, shorten_groups=digest)
+    return alignment.documents.withColumnRenamed("groups", "groups_sha256")

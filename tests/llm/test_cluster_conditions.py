@@ -12,6 +12,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from passagelab.llm.alignment import align_tokenizers
 from passagelab.llm.decontamination import mark_contamination
 from passagelab.llm.encoding import tokenizer_path
 from passagelab.llm.exact_dedup import find_copies
@@ -21,8 +22,10 @@ from passagelab.llm.line_dedup import remove_repeated_chunks
 from passagelab.llm.packing import Packing, pack_documents
 from passagelab.llm.personal_data import bootstrap_tagger, mask_personal_data
 from passagelab.llm.quality import score_quality, train_quality_model
-from passagelab.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
+from passagelab.llm.queries import ALIGNED_TOKENIZERS, COUNTING_TOKENIZER, PACKING_TOKENIZER
 from passagelab.llm.sharding import ShardTable, write_shards
+from passagelab.llm.simhash import link_fingerprints
+from passagelab.llm.spelling import Spelling, group_spellings, word_occurrences
 from passagelab.llm.token_counts import count_tokens
 from passagelab.session import build_session
 from passagelab.sources.literals import literal_rows
@@ -68,9 +71,19 @@ def identified(docs):
     return identify_languages(docs, train_language_model(labelled))
 
 
+def spellings(docs):
+    short_words = Spelling(min_length=3)
+    return group_spellings(word_occurrences(docs, short_words), short_words)
+
+
+def aligned(docs):
+    return align_tokenizers(docs, *map(tokenizer_path, ALIGNED_TOKENIZERS)).documents
+
+
 RETRIED = [
     *(sharded, packed, link_near_copies, find_copies, scored),
     *(remove_repeated_chunks, leaks, counted, masked, identified),
+    *(spellings, link_fingerprints, aligned),
 ]
 
 

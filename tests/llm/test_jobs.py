@@ -8,6 +8,7 @@ from passagelab.llm.__main__ import main
 from passagelab.sources.scratch import materialize
 from tests.llm.corpora import cluttered, odd_rows, prose, results_beside_clutter, write_corpus
 from tests.llm.test_packing import PIECE, expected_pieces, fill_levels
+from tests.llm.test_spelling import GROUPED
 from tests.support import rows_of
 
 PACKED = "doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,sequence_id:bigint,offset:bigint"
@@ -26,6 +27,12 @@ SCHEMAS = {
         "doc_id:bigint,n_email:bigint,n_ip:bigint,n_card:bigint,n_phone:bigint,base_sha256:string,spans:string"
     ),
     queries.document_languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
+    queries.spelling_variants: GROUPED,
+    queries.simhash_components: "doc_id:bigint,fingerprint:string,component_id:bigint",
+    queries.tokenizer_alignment: (
+        "doc_id:bigint,n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_best:bigint,count_sum:bigint,"
+        "groups_sha256:string"
+    ),
     corpus_pipeline.run: PACKED,
 }
 
