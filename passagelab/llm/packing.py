@@ -143,9 +143,10 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
     """The sequence and offset of each piece, placed in the given order. Ties go to the tightest fit."""
     open_by_gap: defaultdict[int, list[int]] = defaultdict(list)
     # By how much the sum of squares changes when a sequence ceases to have a gap, and when it comes to have it.
-    # Empty sequences are always at hand and full ones are closed, so neither is counted.
+    # Empty sequences are always at hand, and those that no piece fits into are closed, so neither is counted.
+    shortest = min(lengths, default=1)
     leaving, arriving = np.full(capacity + 1, _NO_SUCH_GAP, np.int32), np.ones(capacity + 1, np.int32)
-    leaving[capacity] = arriving[0] = 0
+    leaving[capacity] = arriving[:shortest] = 0
 
     sequences, offsets, n_sequences = [], [], 0
     for length in lengths:
@@ -157,7 +158,7 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
         sequences.append(open_by_gap[gap].pop())
         offsets.append(capacity - gap)
         open_by_gap[rest].append(sequences[-1])
-        for changed in {gap, rest} - {0, capacity}:
+        for changed in (size for size in (gap, rest) if shortest <= size < capacity):
             count = len(open_by_gap[changed])
             leaving[changed] = 1 - 2 * count if count else _NO_SUCH_GAP
             arriving[changed] = 1 + 2 * count

@@ -6,6 +6,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,7 +50,7 @@ def fill_levels(packed, capacity):
 @given(st.lists(st.integers(1, 12), max_size=60))
 def test_each_piece_goes_where_the_sum_of_squares_is_smallest(lengths):
     def potential(gaps):
-        return sum(count**2 for gap, count in Counter(gaps.values()).items() if gap)
+        return sum(count**2 for gap, count in Counter(gaps.values()).items() if gap >= min(lengths))
 
     gaps = {}
     for length, sequence, offset in zip(lengths, *sum_of_squares(lengths, 12)):
@@ -59,6 +60,11 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest(lengths):
         assert gaps in choices and potential(gaps) == min(map(potential, choices))
 
 
+@pytest.mark.parametrize(("n_pieces", "length", "n_sequences"), [(1000, 700, 200), (5000, 100, 125)])
+def test_no_sequence_is_opened_for_the_sake_of_gaps_that_nothing_fits(n_pieces, length, n_sequences):
+    assert len(set(sum_of_squares([length] * n_pieces, 4096)[0])) == n_sequences
+
+
 def test_the_job_cuts_as_the_library_encodes_and_is_close_to_the_fewest_sequences(spark):
     packed = queries.pack_sequences(spark, data_dir("sf0.01"))
     assert rows_of(packed, *PIECE) == expected_pieces(generated_rows("sf0.01"), 4096)
