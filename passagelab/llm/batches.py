@@ -17,6 +17,8 @@ from passagelab.functions.matrices import run_starts
 BATCH_BYTES = 128 << 10
 # What a row weighs besides its text, which bounds a batch of empty texts too.
 _ROW_BYTES = 64
+# Of a long text, so many tokens or bytes are worked on at a time.
+_WINDOW = 1 << 17
 
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -49,6 +51,13 @@ def batch_bounds(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slic
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def windows(size: int, margin: int = 0) -> Iterator[tuple[slice, slice]]:
+    """Cut a sequence into bounded windows: each with a ``margin`` on both sides, and where in that the window lies."""
+    for start in range(0, size, _WINDOW):
+        before = min(start, margin)
+        yield slice(start - before, start + _WINDOW + margin), slice(before, before + _WINDOW)
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
     """The result of ``function`` on the column ``text``, which it gets in batches of bounded size."""
 

@@ -7,7 +7,7 @@ its weight on their differences. A text meets only the machines of its family. L
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagelab.llm.batches import TextBytes, map_texts
+from passagelab.llm.batches import TextBytes, map_texts, windows
 from passagelab.llm.documents import with_results
 from passagelab.llm.linear_models import (
     Hyperplane,
@@ -151,7 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability as ``score``; they are ``und`` and 0 for a text without a letter.
 
     Both depend on the whole text and on nothing else, so repeated rows get the same. Null and empty texts
-    have no letter. Other columns pass through unless they have one of these two names.
+    have no letter. Other columns pass through unless they have one of these two names. A task needs about
+    10 times the size of the longest text.
     """
     prediction = map_texts(model.predict, "lang_pred string, score double")
     return with_results(docs, prediction, lambda value: {name: value[name] for name in ("lang_pred", "score")})
@@ -161,17 +162,22 @@ def ngrams_of(texts: pa.Array) -> SparseRows:
     """The square roots of the shares of each text's byte n-grams, in lower case and with one space around words."""
     encoded = TextBytes.of(pc.utf8_lower(texts))
     letters = np.frombuffer(encoded.data.tobytes().translate(_LETTERS_ONLY), np.uint8)
-    kept = np.flatnonzero((letters != _SPACE) | (np.roll(letters, 1) != _SPACE))
-    rows, current = encoded.text_at(kept).astype(np.uint32), letters[kept].astype(np.uint32)
-
-    ngram, ngrams = current, []
-    for back in range(1, max(_NGRAM_BYTES)):
-        earlier = np.full_like(current, _SPACE)
-        np.copyto(earlier[back:], current[:-back], where=rows[back:] == rows[:-back])
-        ngram = ngram | earlier << np.uint32(8 * back)
-        if back + 1 in _NGRAM_BYTES:
-            ngrams.append((rows, ngram * _HASH_FACTOR))
-    counts = count_features(ngrams, len(texts), _FEATURE_BITS)
+    is_kept = (letters != _SPACE) | (np.roll(letters, 1) != _SPACE)
+    numbers = np.arange(len(texts), dtype=np.min_scalar_type(len(texts)))
+    owners, letters = np.repeat(numbers, np.diff(encoded.offsets))[is_kept], letters[is_kept]
+
+    def ngrams_in(around: slice, own: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows, current = owners[around], letters[around].astype(np.uint32)
+        ngram = current
+        for back in range(1, max(_NGRAM_BYTES)):
+            earlier = np.full_like(current, _SPACE)
+            np.copyto(earlier[back:], current[:-back], where=rows[back:] == rows[:-back])
+            ngram = ngram | earlier << np.uint32(8 * back)
+            if back + 1 in _NGRAM_BYTES:
+                yield rows[own], ngram[own] * _HASH_FACTOR
+
+    pieces = (ngrams_in(*window) for window in windows(len(letters), max(_NGRAM_BYTES)))
+    counts = count_features(pieces, len(texts), _FEATURE_BITS)
     return counts._replace(values=np.sqrt(counts.values)).normalised()
 
 

@@ -8,7 +8,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from passagelab.functions.matrices import run_starts
 from passagelab.llm.batches import batch_bounds, offsets_of
 
 # Beside rows of length 1, a larger constant would tie all steps together and slow the descent down.
@@ -48,23 +47,28 @@ class SparseRows(NamedTuple):
         return sums
 
 
-def count_features(occurrences: Iterable[tuple[np.ndarray, np.ndarray]], n_rows: int, bits: int) -> SparseRows:
-    """How often each row has each column, from pairs of row numbers and hashes. The top bits name the column."""
+def count_features(pieces: Iterable[Iterable[tuple[np.ndarray, np.ndarray]]], n_rows: int, bits: int) -> SparseRows:
+    """How often each row has each column, from pairs of row numbers and hashes. The top bits name the column.
+
+    The pairs come in pieces, each of which is counted before the next is made.
+    """
     key_type = np.uint32 if n_rows << bits < 1 << 32 else np.uint64
     shift = key_type(bits)
-    keys = np.concatenate(
-        [
+    distinct, counts = np.empty(0, key_type), np.empty(0)
+    for piece in pieces:
+        keys = [
             rows.astype(key_type) << shift | (hashes >> hashes.dtype.type(8 * hashes.itemsize - bits)).astype(key_type)
-            for rows, hashes in occurrences
+            for rows, hashes in piece
         ]
-    )
-    keys.sort()
-    firsts = run_starts(keys)
-    distinct = keys[firsts]
+        found, n_found = np.unique(np.concatenate(keys), return_counts=True)
+        if len(distinct):
+            found, codes = np.unique(np.concatenate([distinct, found]), return_inverse=True)
+            n_found = np.bincount(codes, np.concatenate([counts, n_found]))
+        distinct, counts = found, n_found
     return SparseRows(
         np.searchsorted(distinct, np.arange(n_rows + 1, dtype=key_type) << shift),
         (distinct & key_type((1 << bits) - 1)).astype(np.int32),
-        np.diff(firsts, append=len(keys)).astype(np.float32),
+        counts.astype(np.float32),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.functions.matrices import run_starts
-from passagelab.llm.batches import TextBytes, batch_bounds, combine, map_texts
+from passagelab.llm.batches import TextBytes, batch_bounds, combine, map_texts, windows
 from passagelab.llm.documents import whole_text, with_results
 from passagelab.llm.personal_patterns import (
     MAY_HAVE_CHECKED_SPAN,
@@ -29,7 +29,7 @@ from passagelab.llm.personal_patterns import (
 )
 from passagelab.llm.sampling import SampleBound, draw_sample
 from passagelab.llm.skip_chain import UNKNOWN, SkipChain, TokenGraph, fit_skip_chain
-from passagelab.llm.surface_tokens import DIGIT, MARK, UPPER, surface_tokens
+from passagelab.llm.surface_tokens import DIGIT, MARK, UPPER, SurfaceTokens, surface_tokens
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 TAGGER_SAMPLE = SampleBound(800, 2 << 20)
@@ -42,6 +42,7 @@ _TRAINING_PASSES = 3
 _MIN_TRAINING_STEPS = 100
 _LONGEST_TOLD_APART = 24
 _SHORTEST_TIED = 3
+_CONTEXT_TOKENS = 3
 
 
 class _Batch:
@@ -57,39 +58,29 @@ class _Batch:
     def graph(self) -> TokenGraph:
         """Each token's features, and ties between the capitalised words and numbers that are alike but for case."""
         tokens, near = self.tokens, self.tokens.neighbours
-        lengths = (tokens.ends - tokens.starts).astype(np.uint64)
-        is_word = tokens.shapes < MARK
         is_attached = (near(tokens.ends, -1) == tokens.starts) & (near(tokens.shapes, -1) > 0)
-        has_digit = is_word & (tokens.shapes & DIGIT > 0)
-        # The length of a number says much about it, that of a word nothing.
-        form = combine(tokens.shapes, np.minimum(lengths, _LONGEST_TOLD_APART) * has_digit, is_attached)
-
         is_line_end = tokens.shapes == MARK + ord("\n")
-        stretch = np.cumsum(~is_attached | is_line_end | near(is_line_end, -1))
-        in_address = np.isin(stretch, stretch[tokens.shapes == MARK + ord("@")])
-        before, after = near(form, -1), near(form, 1)
-        templates = [
-            (in_address,),
-            (before,),
-            (after,),
-            (before, near(form, -2)),
-            (after, near(form, 2)),
-            (before, after, in_address),
-            *((near(tokens.hashes, distance),) for distance in (-3, -2, -1)),
-        ]
-        hashes = np.array([combine(form, *parts, number) for number, parts in enumerate(templates)])
-
-        is_distinctive = is_word & (lengths >= _SHORTEST_TIED) & ((tokens.shapes & (UPPER | DIGIT) > 0) | in_address)
-        mentions = np.flatnonzero(is_distinctive)
+        stretch = np.cumsum(~is_attached | is_line_end | near(is_line_end, -1), dtype=np.int32)
+        has_at_sign = np.zeros(stretch[-1] + 1, bool)
+        has_at_sign[stretch[tokens.shapes == MARK + ord("@")]] = True
+        in_address = has_at_sign[stretch]
+        features = np.hstack(
+            [
+                _features(tokens.part(around), is_attached[around], in_address[around])[:, own]
+                for around, own in windows(len(stretch), _CONTEXT_TOKENS)
+            ]
+        )
+
+        is_long_word = (tokens.shapes < MARK) & (tokens.ends - tokens.starts >= _SHORTEST_TIED)
+        mentions = np.flatnonzero(is_long_word & ((tokens.shapes & (UPPER | DIGIT) > 0) | in_address))
         mentions = mentions[np.argsort(tokens.hashes[mentions], kind="stable")]
         earlier, later = mentions[:-1], mentions[1:]
         is_tie = (tokens.hashes[earlier] == tokens.hashes[later]) & (tokens.texts[earlier] == tokens.texts[later])
-        features = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
         return TokenGraph(features, self._bounds[1:-1], earlier[is_tie], later[is_tie])
 
     def labels(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str], elsewhere: int) -> np.ndarray:
         """For each token in a span, the number of its kind from 1, or the outside label if that is not listed."""
-        labels = np.full(len(self.tokens.starts), elsewhere)
+        labels = np.full(len(self.tokens.starts), elsewhere, np.int16)
         for text in (number for number, found in enumerate(spans) if found):
             own = slice(self._bounds[text], self._bounds[text + 1])
             starts, ends = (self._code_points(text, edge[own]) for edge in (self.tokens.starts, self.tokens.ends))
@@ -118,6 +109,25 @@ class _Batch:
         return in_batch[:-1] - in_batch[-1]
 
 
+def _features(tokens: SurfaceTokens, is_attached: np.ndarray, in_address: np.ndarray) -> np.ndarray:
+    near = tokens.neighbours
+    has_digit = (tokens.shapes < MARK) & (tokens.shapes & DIGIT > 0)
+    # The length of a number says much about it, that of a word nothing.
+    form = combine(tokens.shapes, np.minimum(tokens.ends - tokens.starts, _LONGEST_TOLD_APART) * has_digit, is_attached)
+    before, after = near(form, -1), near(form, 1)
+    templates = [
+        (in_address,),
+        (before,),
+        (after,),
+        (before, near(form, -2)),
+        (after, near(form, 2)),
+        (before, after, in_address),
+        *((near(tokens.hashes, distance),) for distance in range(-_CONTEXT_TOKENS, 0)),
+    ]
+    hashes = (combine(form, *parts, number) for number, parts in enumerate(templates))
+    return np.array([(values >> np.uint64(64 - _FEATURE_BITS)).astype(np.uint16) for values in hashes])
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A fitted tagger for some ``kinds`` of personal data; see :func:`train_tagger`."""
@@ -134,7 +144,7 @@ class Tagger:
         chances = self.field.marginals(batch.graph(), known)
         is_added = (known == UNKNOWN) & (chances[_OUTSIDE] < 0.5)
         chances[_OUTSIDE] = 0
-        labels = np.full(len(known), _OUTSIDE)
+        labels = np.full_like(known, _OUTSIDE)
         labels[is_added] = chances[:, is_added].argmax(axis=0)
         return checked, [in_order(sure + added) for sure, added in zip(checked, batch.spans(labels, self.kinds))]
 
@@ -181,7 +191,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     A span has a ``kind`` and runs from ``start`` up to ``end`` in code points. Both lists are ordered by start
     and then by kind. The tagger's spans never overlap a checked one. They depend on the whole text and on
     nothing else, so repeated rows get the same. Null and empty texts have empty lists. Other columns pass
-    through unless they have one of these two names.
+    through unless they have one of these two names. A task needs about 25 times the size of the longest text.
     """
     names = ["checked_spans", "spans"]
 

@@ -7,6 +7,7 @@ fixed size, so scoring is one narrow pass that shuffles nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagelab.llm.batches import TextBytes, combine, map_texts
+from passagelab.llm.batches import TextBytes, combine, map_texts, windows
 from passagelab.llm.documents import whole_text, with_results
 from passagelab.llm.linear_models import (
     Hyperplane,
@@ -27,7 +28,7 @@ from passagelab.llm.linear_models import (
     fit_svm,
 )
 from passagelab.llm.sampling import SampleBound, draw_sample
-from passagelab.llm.surface_tokens import surface_tokens
+from passagelab.llm.surface_tokens import SurfaceTokens, surface_tokens
 
 # Losing a good document costs more than keeping a doubtful one.
 MIN_SCORE = 0.3
@@ -71,6 +72,7 @@ def train_quality_model(
         labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg((F.avg("quality") >= 0.5).alias("is_good"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample.rows)
     )
@@ -102,7 +104,8 @@ def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     """Add the ``score`` from 0 to 1 and ``predicted``, which is 1 from ``min_score`` on and else 0.
 
     The score depends on the whole text and on nothing else, so repeated rows score alike. A null text is
-    scored like an empty one. Other columns pass through unless they have one of these two names.
+    scored like an empty one. Other columns pass through unless they have one of these two names. A task needs
+    about 20 times the size of the longest text.
     """
     score = map_texts(model.probabilities, "double")
     return with_results(docs, score, lambda value: {"score": value, "predicted": (value >= min_score).cast("int")})
@@ -119,16 +122,24 @@ def ngrams_of(texts: pa.Array) -> SparseRows:
     Indicators cannot count, so the shape of a token also tells whether its pair stood in the text before.
     """
     tokens = surface_tokens(TextBytes.of(texts))
-    pairs = combine(tokens.hashes, tokens.neighbours(tokens.hashes, 1))
-    is_echo = np.ones(len(pairs), bool)
-    is_echo[np.unique(combine(pairs, tokens.texts), return_index=True)[1]] = False
-    shapes = combine(tokens.shapes, is_echo, tokens.hashes == tokens.neighbours(tokens.hashes, -1))
-
-    ngrams, shape_ngrams = [tokens.hashes, pairs], shapes
-    for distance in range(1, _LONGEST_SHAPE_NGRAM):
-        shape_ngrams = combine(shape_ngrams, tokens.neighbours(shapes, distance))
-        ngrams.append(shape_ngrams)
-    return count_features(((tokens.texts, hashes) for hashes in ngrams), len(texts), _FEATURE_BITS)
+    is_echo = np.ones(len(tokens.hashes), bool)
+    is_echo[np.unique(combine(_pairs(tokens), tokens.texts), return_index=True)[1]] = False
+
+    def ngrams_in(around: slice, own: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        some = tokens.part(around)
+        shapes = combine(some.shapes, is_echo[around], some.hashes == some.neighbours(some.hashes, -1))
+        ngrams, shape_ngrams = [some.hashes, _pairs(some)], shapes
+        for distance in range(1, _LONGEST_SHAPE_NGRAM):
+            shape_ngrams = combine(shape_ngrams, some.neighbours(shapes, distance))
+            ngrams.append(shape_ngrams)
+        return ((some.texts[own], hashes[own]) for hashes in ngrams)
+
+    pieces = (ngrams_in(*window) for window in windows(len(is_echo), _LONGEST_SHAPE_NGRAM))
+    return count_features(pieces, len(texts), _FEATURE_BITS)
+
+
+def _pairs(tokens: SurfaceTokens) -> np.ndarray:
+    return combine(tokens.hashes, tokens.neighbours(tokens.hashes, 1))
 
 
 def log_count_ratios(ngrams: SparseRows, is_good: np.ndarray) -> np.ndarray:

@@ -3,7 +3,8 @@
 Besides the chain between neighbours, each distinctive token is tied to its next occurrence in the same text,
 however far away. All such ties share one potential, so a mention with a clear context lends its label to
 mentions without one. The ties close loops, so beliefs come from loopy sum-product message passing, which
-goes on in each text until its own messages have settled.
+goes on in each text until its own messages have settled. A long text is settled one segment after another, and
+only the messages between its segments are kept throughout.
 
 Arrays of beliefs and messages have one row per label and one column per token or tie.
 """
@@ -22,6 +23,9 @@ _FULL_SWEEPS = 8
 _TOLERANCE = 1e-4
 # Messages in a loop may swing for ever. A text is left as it is only when they could have crossed it many times.
 _SWEEPS_PER_TOKEN = 20
+_SEGMENT_TOKENS = 1 << 16
+# Messages between segments carry the error of settling a whole segment, so they are held to a wider tolerance.
+_SEGMENT_TOLERANCE = 1e-2
 # Before any training, tied tokens are taken to agree by this much in log space.
 _PRIOR_AGREEMENT = 3.0
 _LEARNING_RATE = 0.3
@@ -48,6 +52,13 @@ class TokenGraph(NamedTuple):
     earlier: np.ndarray
     later: np.ndarray
 
+    def part(self, start: int, stop: int) -> TokenGraph:
+        """Some consecutive tokens with the ties among them."""
+        text_starts = self.text_starts[(self.text_starts > start) & (self.text_starts < stop)]
+        inside = (self.earlier >= start) & (self.later < stop)
+        tokens = text_starts, self.earlier[inside], self.later[inside]
+        return TokenGraph(self.features[:, start:stop], *(numbers - start for numbers in tokens))
+
 
 class _Beliefs(NamedTuple):
     """Each token's belief, and for each link and tie what its two ends believe without hearing from each other."""
@@ -67,7 +78,29 @@ class SkipChain:
 
     def marginals(self, graph: TokenGraph, known: np.ndarray | None = None) -> np.ndarray:
         """The probability of each label for each token, given the labels in ``known`` that are not UNKNOWN."""
-        return self._propagate(graph, known).tokens
+        n_tokens, size = graph.features.shape[1], _SEGMENT_TOKENS
+        link, tie = np.exp(self.transitions), np.exp(self.ties)
+        potentials, (receivers, ways) = np.array([link.T, link, tie.T, tie]), _crossings(graph, size)
+        messages = np.full((len(link), len(receivers)), 1 / len(link), np.float32)
+        beliefs = np.empty((len(link), n_tokens), np.float32)
+
+        starts = range(0, n_tokens, size)
+        is_stale = np.ones(len(starts), bool)
+        for start in [*starts, *reversed(starts)] * (_SWEEPS_PER_TOKEN // 2):
+            if not is_stale[start // size]:
+                continue
+            part, own = graph.part(start, start + size), slice(start, start + size)
+            heard = np.flatnonzero(receivers // size == start // size)
+            evidence = self._evidence(part, None if known is None else known[own])
+            np.multiply.at(evidence.T, receivers[heard] - start, messages[:, heard].T)
+            beliefs[:, own] = self._propagate(part, evidence).tokens
+
+            replies, unswayed = heard ^ 1, beliefs[:, receivers[heard]] / messages[:, heard]
+            new, old = _normalised(np.einsum("kij,jk->ik", potentials[ways[replies]], unswayed)), messages[:, replies]
+            is_changed = (np.abs(new - old) > _SEGMENT_TOLERANCE * old).any(axis=0)
+            messages[:, replies[is_changed]] = new[:, is_changed]
+            is_stale[receivers[replies[is_changed]] // size], is_stale[start // size] = True, False
+        return beliefs
 
     def _evidence(self, graph: TokenGraph, known: np.ndarray | None) -> np.ndarray:
         scores = np.ascontiguousarray(sum(self.emissions.take(numbers, axis=0) for numbers in graph.features).T)
@@ -78,8 +111,7 @@ class SkipChain:
             scores[known[fixed], fixed] = 0
         return np.exp(np.maximum(scores, _LEAST_LOG_EVIDENCE))
 
-    def _propagate(self, graph: TokenGraph, known: np.ndarray | None = None) -> _Beliefs:
-        evidence = self._evidence(graph, known)
+    def _propagate(self, graph: TokenGraph, evidence: np.ndarray) -> _Beliefs:
         messages = self._first_messages(graph, evidence.copy())
         self._settle(graph, evidence, messages)
         from_left, from_right, from_earlier, from_later = messages
@@ -139,7 +171,7 @@ class SkipChain:
 
     def _gradients(self, graph: TokenGraph, labels: np.ndarray) -> list[np.ndarray]:
         """Of the log likelihood: how often each potential applies under ``labels``, less its expected count."""
-        beliefs = self._propagate(graph)
+        beliefs = self._propagate(graph, self._evidence(graph, None))
         n_features, n_labels = self.emissions.shape
         truth = np.eye(n_labels, dtype=np.float32)[:, labels]
         numbers = graph.features.ravel()
@@ -173,6 +205,14 @@ def fit_skip_chain(
     return model
 
 
+def _crossings(graph: TokenGraph, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Who receives each message between segments, and along which way. Messages 2n and 2n + 1 answer each other."""
+    rights = np.setdiff1d(np.arange(size, graph.features.shape[1], size), graph.text_starts)
+    is_apart = graph.earlier // size != graph.later // size
+    ends = np.concatenate([[rights, rights - 1], [graph.later[is_apart], graph.earlier[is_apart]]], axis=1)
+    return ends.T.ravel(), np.repeat([[0, 1], [2, 3]], [len(rights), is_apart.sum()], axis=0).ravel()
+
+
 def _partners(graph: TokenGraph) -> np.ndarray:
     """Each token's right and left neighbour, and its later and earlier mention."""
     tokens = np.arange(graph.features.shape[1])

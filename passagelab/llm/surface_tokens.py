@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from passagelab.llm.batches import TextBytes, hash_spans
+from passagelab.llm.batches import TextBytes, hash_spans, windows
 
 # The shape of a word has a bit for each kind of byte in it. That of a mark is MARK plus the mark's byte.
 LOWER, UPPER, DIGIT, NON_ASCII, MARK = 1, 2, 4, 8, 128
@@ -31,25 +31,34 @@ class SurfaceTokens(NamedTuple):
     shapes: np.ndarray
     hashes: np.ndarray
 
+    def part(self, span: slice) -> SurfaceTokens:
+        """Some consecutive tokens."""
+        return SurfaceTokens(*(column[span] for column in self))
+
     def neighbours(self, values: np.ndarray, distance: int) -> np.ndarray:
         """The value of the token ``distance`` places further on in the same text, or 0 where there is none."""
-        targets = np.arange(distance, len(values) + distance)
-        exists = (targets >= 0) & (targets < len(values)) & (np.roll(self.texts, -distance) == self.texts)
-        return np.roll(values, -distance) * exists
+        front, back = slice(-abs(distance)), slice(abs(distance), None)
+        own, other = (front, back) if distance > 0 else (back, front)
+        found = np.zeros_like(values)
+        np.copyto(found[own], values[other], where=self.texts[own] == self.texts[other])
+        return found
 
 
 def surface_tokens(encoded: TextBytes) -> SurfaceTokens:
     """Runs of letters and digits, and each punctuation mark or line feed by itself. Every text ends in a line feed."""
-    raw = encoded.data.tobytes()
-    shapes = np.frombuffer(raw.translate(_SHAPES), np.uint8)
+    starts, ends, shapes = _spans_and_shapes(encoded.data)
+    hashes = np.empty(len(starts), np.uint64)
+    for some, _ in windows(len(starts)):
+        first = starts[some.start]
+        lowered = np.frombuffer(encoded.data[first : ends[some][-1]].tobytes().lower(), np.uint8)
+        hashes[some] = hash_spans(lowered, starts[some] - first, ends[some] - first)
+    return SurfaceTokens(encoded.text_at(starts).astype(np.int32), starts, ends, shapes, hashes)
+
+
+def _spans_and_shapes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shapes = np.frombuffer(data.tobytes().translate(_SHAPES), np.uint8)
     in_word = (shapes > 0) & (shapes < MARK)
     is_joined = np.concatenate([[False], in_word[1:] & in_word[:-1], [False]])
-    starts = np.flatnonzero((shapes > 0) & ~is_joined[:-1])
-    ends = np.flatnonzero((shapes > 0) & ~is_joined[1:]) + 1
-    return SurfaceTokens(
-        texts=encoded.text_at(starts),
-        starts=starts,
-        ends=ends,
-        shapes=np.bitwise_or.reduceat(shapes, starts).astype(np.uint64),
-        hashes=hash_spans(np.frombuffer(raw.lower(), np.uint8), starts, ends),
-    )
+    starts = np.flatnonzero((shapes > 0) & ~is_joined[:-1]).astype(np.int32)
+    ends = np.flatnonzero((shapes > 0) & ~is_joined[1:]).astype(np.int32) + 1
+    return starts, ends, np.bitwise_or.reduceat(shapes, starts)

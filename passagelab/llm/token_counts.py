@@ -18,6 +18,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, batch_bytes: int = ENCODI
     This is one narrow pass. An Arrow function cuts long texts where that cannot change their tokens, encodes
     batches of about ``batch_bytes`` and returns only the lengths. Null and empty texts have 0 of both, and
     repeated rows are each counted. Other columns pass through unless they have one of these two names.
+
+    A stretch without a plain space cannot be cut, and takes the library about 50 times its size in memory.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
 

@@ -106,6 +106,16 @@ def test_odd_rows_and_odd_labels_get_scores_that_depend_on_the_text_alone(spark)
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
 
 
+def test_labels_of_absent_documents_change_no_score(spark):
+    docs, labels = (queries.read_table(spark, data_dir("sf0.001"), name) for name in ("documents", "labels"))
+    absent = spark.range(1_000_000, 2_000_000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
+    plain, flooded = (
+        rows_of(score_quality(docs, train_quality_model(docs, given)), "doc_id", "score")
+        for given in (labels, labels.unionByName(absent))
+    )
+    assert plain == flooded and len({score for _, score in plain}) > 100
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0)], 1 / 3)])
 def test_without_two_classes_every_text_gets_the_smoothed_share(spark, labels, score):
     docs = documents(spark, [(1, "one"), (2, "two"), (3, None)])

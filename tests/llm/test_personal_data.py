@@ -146,7 +146,7 @@ def test_a_tagger_learns_new_kinds_from_given_spans_and_masks_them(spark):
 def test_odd_rows_keep_their_checked_spans_in_one_narrow_pass(spark):
     rows = [*odd_rows(), (9, "😀 a@b.c 1.2.3.4"), (9, "😀 a@b.c 1.2.3.4"), (10, "a@b.c " * 20_000)]
     docs = cluttered(spark, rows, "spans", "is_promising")
-    found = find_personal_data(docs, bootstrap_tagger(docs.where("length(text) < 1000")))
+    found = find_personal_data(docs, bootstrap_tagger(docs))
     results = results_beside_clutter(found, "text", "checked_spans", "spans")
     assert len(results) == len(rows)
     assert all(checked == spans == checked_spans(text or "") for text, checked, spans in results)
