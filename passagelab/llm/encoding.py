@@ -136,8 +136,8 @@ class _Cutting:
             return pc.ascii_split_whitespace(texts)
         data, offsets = TextBytes.of(texts)
         is_gap = (data[1:-1] == 0x20) & (data[:-2] > 0x20) & (data[:-2] != 0x81) & (data[2:] > 0x20)
-        doubtful = np.flatnonzero(is_gap & (data[2:] >= 0x80))
-        is_gap[doubtful] = ~(np.isin(data[doubtful], _WIDE_SPACE_ENDS) & np.isin(data[doubtful + 2], _WIDE_SPACE_STARTS))
+        unsure = np.flatnonzero(is_gap & (data[2:] >= 0x80))
+        is_gap[unsure] = ~(np.isin(data[unsure], _WIDE_SPACE_ENDS) & np.isin(data[unsure + 2], _WIDE_SPACE_STARTS))
         is_cut = np.pad(is_gap, 1)[: len(data)]
         is_cut[offsets[1:] - 1] = True
         is_dropped = is_cut & (data != 0x20) if self.keeps_space else is_cut

@@ -55,7 +55,7 @@ def _links_by_level(fingerprints: DataFrame, radius: int, bucket_size: int) -> I
 
 def _into_halves(rows: DataFrame, bits: int, radius: int) -> DataFrame:
     """Each row once per half of its free bits and per point of its Hamming ball there, with that ``bucket``."""
-    ball = [sum(1 << bit for bit in some) for size in range(radius // 2 + 1) for some in combinations(range(bits), size)]
+    ball = [sum(1 << bit for bit in some) for n in range(radius // 2 + 1) for some in combinations(range(bits), n)]
     is_in_reach = f"2 * bit_count(flips) + bit_count(variant ^ fingerprint) <= {radius}"
     # The same flips lead from either of two fingerprints to the other, so the first ones need only go downwards.
     goes_down = "variant <> fingerprint OR variant ^ shiftleft(flips, start) <= fingerprint"

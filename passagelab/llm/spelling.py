@@ -62,12 +62,13 @@ def word_occurrences(docs: DataFrame, spelling: Spelling = Spelling()) -> DataFr
     """
     runs = F.regexp_extract_all("text", F.lit(f"[{spelling.letters}]{{{spelling.min_length},}}"), 0)
     is_ascii = F.octet_length("run") == F.char_length("run")
-    word = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    word = F.when(is_ascii, F.lower("run")).otherwise(translated)
     return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", word.alias("word"))
 
 
 def group_spellings(occurrences: DataFrame, spelling: Spelling = Spelling()) -> DataFrame:
-    """One row per distinct ``word`` that is long and frequent enough: ``form``, ``root``, ``n``, ``n_near``, ``form_n``.
+    """Each ``word`` that is long and frequent enough, once, with ``form``, ``root``, ``n``, ``n_near``, ``form_n``.
 
     ``n`` counts the word and ``n_near`` the words that one inserted, deleted or replaced code point turns it into.
     ``form`` is the most frequent of those, the first in code-point order among equals, provided that it dominates

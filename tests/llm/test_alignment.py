@@ -59,12 +59,12 @@ def brute_force(rows):
     counts, highest = Counter(pair for _, _, links, _ in alignments for pair in set(links)), Counter()
     for (a_id, _), count in counts.items():
         highest[a_id] = max(highest[a_id], count)
-    best = {pair for pair, count in counts.items() if count == highest[pair[0]]}
+    best = {pair: count == highest[pair[0]] for pair, count in counts.items()}
     measures = [
-        (n, *map(len, (a, b, groups, links)), sum(x in best for x in links), sum(map(counts.get, links)), ";".join(groups))
+        (n, *map(len, (a, b, groups, links)), sum(map(best.get, links)), sum(map(counts.get, links)), ";".join(groups))
         for (n, _), (a, b, links, groups) in zip(rows, alignments)
     ]
-    return sorted((*pair, count, pair in best) for pair, count in counts.items()), in_order(measures)
+    return sorted((*pair, count, best[pair]) for pair, count in counts.items()), in_order(measures)
 
 
 def test_the_job_matches_brute_force(spark):
