@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passagelab.operators.columns import as_documents
 from passagelab.operators.grouping import latest_per_key
 
 # When a change was made decides, not when it arrived.
@@ -15,3 +16,9 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     """The last change of each ``doc_id``, with the ``text`` that the document then has: null if deleted."""
     text = F.when(~F.col("is_delete"), F.col("text")).alias("text")
     return latest_per_key(changes.select("doc_id", *CHANGE_ORDER, text), ["doc_id"], CHANGE_ORDER)
+
+
+def apply_changes(documents: DataFrame, changes: DataFrame) -> DataFrame:
+    """The documents, as ``id`` and ``text``, once all changes are made. A deleted one stays with a null text."""
+    changed = as_documents(deciding_changes(changes))
+    return documents.join(changed, "id", "left_anti").unionByName(changed)

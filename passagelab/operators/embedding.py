@@ -18,6 +18,7 @@ from passagelab.functions.matrices import to_vectors
 from passagelab.functions.text import text_digest
 from passagelab.functions.token_batches import once_per_text, tokenize_batch
 from passagelab.functions.vectors import DEFAULT_DIMENSION
+from passagelab.operators.bloom import likely_partners
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
@@ -125,12 +126,12 @@ def embed_new_texts(chunks: DataFrame, known: DataFrame, embedder: Embedder) ->
     """Embed ``chunks``, taking the vector from ``known`` wherever that has exactly the same text.
 
     Adds ``embedding`` and ``reused``. Every other distinct text is embedded once. ``chunks`` is read
-    twice and ``known`` once; ``known`` is shuffled only if the wanted digests are too many to broadcast.
+    twice and ``known`` once; of ``known``, little more than the wanted vectors is shuffled.
     """
     keyed = chunks.withColumn("_digest", text_digest("text"))
     wanted = distinct_texts(keyed, "text")
     found = materialize(
-        known.select(text_digest("text").alias("_digest"), "embedding")
+        likely_partners(known.select(text_digest("text").alias("_digest"), "embedding"), wanted, "_digest")
         .dropDuplicates(["_digest"])
         .join(wanted.select("_digest"), "_digest", "left_semi"),
         "reused-vectors",

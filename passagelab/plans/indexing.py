@@ -12,6 +12,7 @@ from passagelab.operators.chunking import Chunking, split_documents
 from passagelab.operators.columns import as_documents
 from passagelab.operators.dictionaries import WeightedHashedEmbedder, fit_rarity_weights
 from passagelab.operators.embedding import Embedder, HashedEmbedder, embed_new_texts
+from passagelab.sources.buckets import Buckets
 from passagelab.sources.collections import Collection
 from passagelab.sources.parquet import fingerprint_files, read_documents
 from passagelab.sources.scratch import materialize
@@ -55,6 +56,22 @@ def build_collection(
     return collection.write(embedded_chunks(documents, chunking, embedder), embedder, recorded)
 
 
+def build_refreshable_collection(
+    documents: DataFrame,
+    collection: Collection,
+    expected_bytes: int,
+    chunking: Chunking = Chunking(),
+    embedder: Embedder = HashedEmbedder(),
+) -> DataFrame:
+    """:func:`build_collection` into buckets by document, which spares the first refresh from rewriting it.
+
+    The documents are shuffled, before they are chunked, instead of their vectors afterwards.
+    """
+    buckets = Buckets.for_size(documents.sparkSession, collection.by_document.key, expected_bytes)
+    chunks = embedded_chunks(buckets._replace(key=["id"]).deal(documents), chunking, embedder)
+    return collection.write(chunks, embedder, {"chunking": asdict(chunking)}, buckets=buckets)
+
+
 def build_rarity_weighted_collection(
     documents: DataFrame, collection: Collection, chunking: Chunking = Chunking()
 ) -> WeightedHashedEmbedder:
@@ -115,8 +132,12 @@ def refresh_collection(collection: Collection, changes: DataFrame, embedder: Emb
 
     Only the changed documents are chunked and written, and only texts that the collection lacks are
     embedded. Returns the refreshed collection with ``reused``, which is false where a vector is new.
+
+    The collection is never shuffled to meet the changes, as it is bucketed by document; the first refresh does that.
     """
-    before = collection.read(embedder)
+    collection.check(embedder)
+    collection.by_document.ensure_buckets()
+    before = collection.read()
     chunking = Chunking(**collection.properties["chunking"])
     changed = materialize(as_documents(deciding_changes(changes)), "changed-documents")
     chunks = embed_new_texts(materialize(_chunks(changed, chunking), "changed-chunks"), before, embedder)

@@ -13,12 +13,20 @@ from passagelab.plans.indexing import (
     DocumentSource,
     build_collection,
     build_collection_in_stages,
+    build_refreshable_collection,
     refresh_collection,
 )
-from passagelab.reports.corpus import document_footprints, embedding_load, profile_chunkings, profile_stages
-from passagelab.sources.collections import DEFAULT_COLLECTION, Collection
+from passagelab.reports.corpus import (
+    compare_lengths,
+    document_footprints,
+    embedding_load,
+    profile_chunkings,
+    profile_stages,
+)
+from passagelab.sources.collections import Collection
+from passagelab.sources.files import count_and_size
 from passagelab.sources.scratch import output_folder
-from passagelab.sources.stages import Stages
+from passagelab.sources.stages import LENGTH_BIN_WIDTH, Stages
 from passagelab.sources.tables import Tables
 
 
@@ -55,7 +63,9 @@ def index_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def index_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The passages of the collection, found by name in any case, with the embedder that it records."""
-    collection = _existing_collection(spark, data_dir, output_dir, "Index")
+    collection = Collection(spark, output_folder(spark, output_dir), "Index")
+    if not collection.exists():
+        index_corpus(spark, data_dir, collection.root)
     recorded = collection.properties
     return collection.read().select(
         "id", F.col("text").alias("passage"), *(F.lit(recorded[key]).alias(key) for key in ("embedder", "dimension"))
@@ -64,8 +74,11 @@ def index_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def refresh_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change log into the corpus's collection, which is built first if it is not there yet."""
-    collection = _existing_collection(spark, data_dir, output_dir, DEFAULT_COLLECTION)
-    return refresh_collection(collection, Tables(spark, data_dir).read("corpus_changes"))
+    tables, collection = Tables(spark, data_dir), Collection(spark, output_folder(spark, output_dir))
+    if not collection.exists():
+        _, corpus_bytes = count_and_size(spark, tables.path("corpus"))
+        build_refreshable_collection(tables.documents(), collection, corpus_bytes)
+    return refresh_collection(collection, tables.read("corpus_changes"))
 
 
 def resume_indexing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,8 +99,12 @@ def profile_index_stages(spark: SparkSession, data_dir: str, output_dir: str | N
     return profile_stages({stage: stages.read(stage) for stage in INDEX_STAGES}).withColumnsRenamed(as_lengths)
 
 
-def _existing_collection(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> Collection:
-    collection = Collection(spark, output_folder(spark, output_dir), name)
-    if not collection.exists():
-        index_corpus(spark, data_dir, collection.root)
-    return collection
+def compare_stage_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bin_width: int = LENGTH_BIN_WIDTH
+) -> DataFrame:
+    """How chunks of 256 instead of 512 shift the lengths after each indexing step, as counted during the writes."""
+    folder, source = output_folder(spark, output_dir), DocumentSource(Tables(spark, data_dir).path("corpus"))
+    before, after = (Stages(spark, folder, run, bin_width=bin_width) for run in ("before", "after"))
+    for stages, chunking in ((before, Chunking(512, 32)), (after, Chunking(256, 32))):
+        build_collection_in_stages(source, stages, Collection(spark, stages.path), chunking)
+    return compare_lengths(before, after, INDEX_STAGES)

@@ -70,3 +70,26 @@ PROFILE_INDEX_STAGES = f"""
 WITH loaded AS (SELECT doc_id::VARCHAR AS id, text FROM corpus), indexed AS MATERIALIZED {CORPUS_INDEX}
 {_COLUMN_PROFILES}
 """
+
+_BOTH_CHUNKINGS = "(SELECT unnest([512, 256]) AS chunk_size, 32 AS chunk_overlap)"
+_BINNED_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, '{column}' AS column_name, coalesce(length({column}) // 16 * 16, -1)::INT AS bin_start,
+           chunk_size
+    FROM {table}"""
+    for stage, (table, columns) in _STAGE_COLUMNS.items()
+    for column in columns
+)
+
+COMPARE_STAGE_PROFILES = f"""
+WITH loaded AS (SELECT doc_id::VARCHAR AS id, text, chunk_size FROM corpus, {_BOTH_CHUNKINGS}),
+indexed AS MATERIALIZED {hashed(chunks(chunkings=_BOTH_CHUNKINGS))}
+SELECT *, sum(n_before) OVER so_far / nullif(sum(n_before) OVER whole, 0) AS share_before,
+       sum(n_after) OVER so_far / nullif(sum(n_after) OVER whole, 0) AS share_after
+FROM (
+    SELECT stage, column_name, bin_start, count(*) FILTER (chunk_size = 512) AS n_before,
+           count(*) FILTER (chunk_size = 256) AS n_after
+    FROM ({_BINNED_VALUES}) GROUP BY ALL
+)
+WINDOW whole AS (PARTITION BY stage, column_name), so_far AS (PARTITION BY stage, column_name ORDER BY bin_start)
+"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StructField
 
@@ -17,6 +17,7 @@ from passagelab.operators.dictionaries import with_occurrence_weights
 from passagelab.operators.grouping import aggregate_to_rows
 from passagelab.sources.literals import collect_settings
 from passagelab.sources.scratch import materialize
+from passagelab.sources.stages import Stages
 
 # 2**14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -94,6 +95,21 @@ def profile_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+def compare_lengths(before: Stages, after: Stages, stages: Sequence[str]) -> DataFrame:
+    """Both runs' counts per stage, column and bin of length, and their cumulative shares, from the kept histograms."""
+    runs, column = {"before": before, "after": after}, Window.partitionBy("stage", "column_name")
+    kept = (
+        own.lengths(stage).withColumns({"run": F.lit(run), "stage": F.lit(stage)})
+        for run, own in runs.items()
+        for stage in stages
+    )
+    counts = (or_zero(F.sum(F.when(F.col("run") == run, F.col("n")))).alias(f"n_{run}") for run in runs)
+    totals, so_far = {run: F.sum(f"n_{run}") for run in runs}, column.orderBy("bin_start")
+    shares = {f"share_{run}": F.try_divide(total.over(so_far), total.over(column)) for run, total in totals.items()}
+    both = reduce(DataFrame.unionByName, kept)
+    return both.groupBy("stage", "column_name", "bin_start").agg(*counts).withColumns(shares)
+
+
 def _profile_column(stage: str, field: StructField) -> list[Column]:
     values = F.col(field.name)
     if isinstance(field.dataType, NumericType):

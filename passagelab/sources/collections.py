@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagelab.operators.embedding import Embedder
+from passagelab.sources.buckets import Buckets
+from passagelab.sources.keyed import KeyedTable
 from passagelab.sources.versioned import Properties, VersionedTable
 
 DEFAULT_COLLECTION = "index"
@@ -30,11 +32,17 @@ class Collection:
         self.root = root
         self.name = name.lower()
         self.table = VersionedTable(spark, f"{root}/collection-{quote(self.name, safe='')}")
+        self.by_document = KeyedTable(self.table, ["original_document_id"])
 
     @property
     def properties(self) -> dict[str, Any]:
         """The ``embedder``, its ``dimension`` and whatever else was recorded with the chunks."""
-        return self.table.properties
+        return self.by_document.properties
+
+    @property
+    def state(self) -> str:
+        """A value that changes whenever the chunks do, by which an index over them knows that it is stale."""
+        return f"{self.table.version}.{self.by_document.log.version}"
 
     def exists(self) -> bool:
         """Whether a complete version has been written."""
@@ -42,11 +50,8 @@ class Collection:
 
     def read(self, embedder: Embedder | None = None) -> DataFrame:
         """The chunks. Pass the ``embedder`` whose vectors will meet them to have it checked."""
-        if not self.exists():
-            raise UnknownCollectionError(f"No collection named {self.name!r} under {self.root}")
-        if embedder is not None:
-            self._check(embedder)
-        return self.table.read()
+        self.check(embedder)
+        return self.by_document.read()
 
     def write(
         self,
@@ -54,22 +59,26 @@ class Collection:
         embedder: Embedder,
         properties: Properties | None = None,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """Replace the collection and return it as stored. The old one is served until the new one is whole."""
-        return self.table.replace(chunks, self._describe(embedder, properties), partition_by)
+        return self.table.replace(chunks, self._describe(embedder, properties), partition_by, buckets)
 
     def replace_documents(
         self, documents: DataFrame, chunks: DataFrame, embedder: Embedder, properties: Properties | None = None
     ) -> DataFrame:
         """Drop every chunk of the documents listed by ``id``, add ``chunks`` and return the collection."""
         if self.exists():
-            self._check(embedder)
+            self.check(embedder)
         keys = documents.select(F.col("id").alias("original_document_id"))
-        return self.table.upsert(chunks, keys, self._describe(embedder, properties))
+        return self.by_document.upsert(chunks, keys, self._describe(embedder, properties))
 
-    def _check(self, embedder: Embedder) -> None:
-        stored = self.properties
-        if (stored["embedder"], stored["dimension"]) != (embedder.name, embedder.dimension):
+    def check(self, embedder: Embedder | None = None) -> None:
+        """Fail unless the collection exists and, if one is given, was embedded by that ``embedder``."""
+        if not self.exists():
+            raise UnknownCollectionError(f"No collection named {self.name!r} under {self.root}")
+        stored = self.table.properties
+        if embedder and (stored["embedder"], stored["dimension"]) != (embedder.name, embedder.dimension):
             raise EmbedderMismatchError(
                 f"Collection {self.name!r} was embedded by {stored['embedder']} in {stored['dimension']} "
                 f"dimensions, not by {embedder.name} in {embedder.dimension}"

@@ -28,6 +28,12 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, for code that would resolve a relative one differently."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files under a path or glob pattern, and their bytes."""
     file_system, location = _locate(spark, path)

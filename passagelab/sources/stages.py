@@ -8,7 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passagelab.sources.versioned import VersionedTable
+from passagelab.sources.histograms import LengthObserver, count_lengths
+from passagelab.sources.versioned import Properties, VersionedTable
+
+LENGTH_BIN_WIDTH = 16
 
 
 class Stages:
@@ -16,18 +19,27 @@ class Stages:
 
     Attributes:
         no_reuse: the stages that are computed again even if they could be reused.
+        bin_width: if set, a histogram of lengths with bins of this width is kept beside each stage.
         computed: the stages that this object had to compute so far.
     """
 
-    def __init__(self, spark: SparkSession, base_path: str, run: str, no_reuse: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, base_path: str, run: str, no_reuse: Sequence[str] = (), bin_width: int | None = None
+    ) -> None:
+        if bin_width is not None and bin_width < 1:
+            raise ValueError(f"bin_width must be at least 1, not {bin_width}")
         self.spark = spark
         self.path = f"{base_path}/{run}"
         self.no_reuse = no_reuse
+        self.bin_width = bin_width
         self.computed: list[str] = []
 
     def keep(self, stage: str, rows: DataFrame, inputs: Mapping[str, Any] | None = None) -> DataFrame:
         """Write a stage and return it as stored, so later steps do not compute it again."""
-        stored = self._table(stage).replace(rows, {"inputs": inputs})
+        observer = LengthObserver(rows, self.bin_width) if self.bin_width else None
+        stored = self._table(stage).replace(observer.rows if observer else rows, {"inputs": inputs})
+        if observer:
+            self._table(f"{stage}/lengths").replace(observer.histogram(stored), self._counted(stage))
         self.computed.append(stage)
         return stored
 
@@ -45,9 +57,19 @@ class Stages:
         """A finished stage."""
         return self._table(stage).read()
 
+    def lengths(self, stage: str) -> DataFrame:
+        """The histogram of a finished stage. Its rows are read, once, only if none was kept with this bin width."""
+        kept, counted = self._table(f"{stage}/lengths"), self._counted(stage)
+        if kept.properties == counted:
+            return kept.read()
+        return kept.replace(count_lengths(self.read(stage), counted["bin_width"]), counted)
+
     def identity(self, stage: str) -> str:
         """A value for the next step's inputs that changes whenever this stage is written again."""
         return ",".join(sorted(self._table(stage).folders_in_use()))
 
+    def _counted(self, stage: str) -> Properties:
+        return {"version": self._table(stage).version, "bin_width": self.bin_width or LENGTH_BIN_WIDTH}
+
     def _table(self, stage: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{stage}")

@@ -17,16 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from passagelab.sources.buckets import Buckets, read_buckets, write_buckets
 from passagelab.sources.files import count_and_size, create_text, last_number, numbered, read_text
 
-# A table has at most this many layers of upserts on top of its base, which keeps reading cheap.
-MAX_UPSERTS = 8
-
 Properties = Mapping[str, Any]
 
 
 class VersionedTable:
-    """A Parquet table with JSON properties that can be replaced, appended to and upserted."""
+    """A Parquet table with JSON properties that can be replaced and appended to."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -43,6 +41,17 @@ class VersionedTable:
         """What the writers recorded with the rows; empty before the first write."""
         return self._manifest()["properties"] if self.exists() else {}
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the current rows are bucketed, if they are."""
+        recorded = self._manifest()["buckets"]
+        return recorded and Buckets(*recorded)
+
+    @property
+    def size(self) -> int:
+        """The bytes in the files of the current version."""
+        return self._manifest()["size"]
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self.version > 0
@@ -53,53 +62,31 @@ class VersionedTable:
 
     def folders_in_use(self) -> set[str]:
         """The data folders of the current version. Housekeeping may expire all others."""
-        layers = self._manifest()["layers"]
-        return {f"{self.path}/{name}" for layer in layers for name in layer["rows"] + layer["keys"]}
+        return {f"{self.path}/{name}" for name in self._manifest()["folders"]}
 
     def replace(
-        self, rows: DataFrame, properties: Properties | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        properties: Properties | None = None,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        layers = [{"rows": [self._write(rows, partition_by)], "keys": []}]
-        manifest = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "layers": layers}
-        return self._commit({**manifest, "properties": {}}, properties)
+        """Make ``rows`` the whole table, in subfolders or in buckets if asked to, and return them as stored."""
+        if partition_by and buckets:
+            raise ValueError("A table has either subfolders or buckets")
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "buckets": buckets}
+        return self._add(rows, {**layout, "folders": [], "size": 0, "properties": {}}, properties)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> DataFrame:
         """Add ``rows``, in subfolders if the table has them, and return the whole table."""
         if not self.exists():
             return self.replace(rows, properties)
         manifest = self._manifest()
-        manifest["layers"][-1]["rows"].append(self._write_rows(rows, manifest))
-        return self._commit(manifest, properties)
-
-    def upsert(self, rows: DataFrame, keys: DataFrame, properties: Properties | None = None) -> DataFrame:
-        """Drop the stored rows that match a row of ``keys``, add ``rows`` and return the whole table.
-
-        The change is written as a layer of its own. Layers are merged only with others of their size, so a
-        row is rewritten a logarithmic number of times, and small changes leave a large table alone.
-        """
-        if not self.exists():
-            return self.replace(rows, properties)
-        manifest = self._manifest()
-        if manifest.setdefault("key", keys.columns) != keys.columns:
-            raise ValueError(f"{self.path} is keyed by {manifest['key']}, not by {keys.columns}")
-        manifest["layers"].append({"rows": [self._write_rows(rows, manifest)], "keys": [self._write(keys)]})
-        if len(manifest["layers"]) > MAX_UPSERTS + 1:
-            self._merge_newest_layers(manifest)
-        return self._commit(manifest, properties)
+        return self._add(conforming(rows, StructType.fromJson(manifest["schema"]), self.path), manifest, properties)
 
     def compact(self) -> DataFrame:
         """Rewrite the table as one folder with the same rows and properties, as after many appends."""
-        return self.replace(self.read(), self.properties, self._manifest().get("partition_by", ()))
-
-    def _merge_newest_layers(self, manifest: dict[str, Any]) -> None:
-        layers = manifest["layers"]
-        folders = ([f"{self.path}/{name}" for name in layer["rows"]] for layer in layers)
-        sizes = [sum(count_and_size(self.spark, folder)[1] for folder in own) for own in folders]
-        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(layers) - 2)
-        newest = {**manifest, "layers": layers[first:]}
-        keys = [self._write(self._stack(newest, "keys").drop("_layer").distinct())] if first else []
-        layers[first:] = [{"rows": [self._write_rows(self._scan(newest), manifest)], "keys": keys}]
+        return self.replace(self.read(), self.properties, self._manifest()["partition_by"], self.buckets)
 
     def _manifest(self) -> dict[str, Any]:
         version = self.version
@@ -107,42 +94,36 @@ class VersionedTable:
             raise FileNotFoundError(f"No finished table at {self.path}")
         return json.loads(read_text(self.spark, numbered(self._manifest_prefix, version, ".json")))
 
-    def _commit(self, manifest: dict[str, Any], properties: Properties | None) -> DataFrame:
+    def _add(self, rows: DataFrame, manifest: dict[str, Any], properties: Properties | None) -> DataFrame:
+        name = f"data-{uuid.uuid4().hex}"
+        if manifest["buckets"]:
+            write_buckets(rows, f"{self.path}/{name}", Buckets(*manifest["buckets"]))
+        else:
+            rows.write.parquet(f"{self.path}/{name}", partitionBy=manifest["partition_by"] or None)
+        manifest["folders"].append(name)
+        manifest["size"] += count_and_size(self.spark, f"{self.path}/{name}")[1]
         manifest["properties"].update(properties or {})
         path = numbered(self._manifest_prefix, self.version + 1, ".json")
         create_text(self.spark, path, json.dumps(manifest, indent=1))
         return self._scan(manifest)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
-        return name
-
-    def _write_rows(self, rows: DataFrame, manifest: dict[str, Any]) -> str:
-        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(manifest["schema"])}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        return self._write(rows.select(*stored), manifest.get("partition_by", ()))
-
     def _scan(self, manifest: dict[str, Any]) -> DataFrame:
-        rows = self._stack(manifest, "rows")
-        if len(manifest["layers"]) > 1:
-            keys = self._stack(manifest, "keys")
-            same_key = [rows[column] == keys[column] for column in manifest["key"]]
-            rows = rows.join(keys, [*same_key, rows["_layer"] < keys["_layer"]], "left_anti")
-        return rows.select(*StructType.fromJson(manifest["schema"]).names)
-
-    def _stack(self, manifest: dict[str, Any], part: str) -> DataFrame:
-        """The ``rows`` or the ``keys`` of all layers, each with the number of its ``_layer``."""
-        schema = StructType.fromJson(manifest["schema"])
-        reader = self.spark.read.schema(schema if part == "rows" else StructType([schema[c] for c in manifest["key"]]))
-        scans = []
-        for number, layer in enumerate(manifest["layers"]):
-            folders = [f"{self.path}/{name}" for name in layer[part]]
+        schema, folders = StructType.fromJson(manifest["schema"]), [f"{self.path}/{x}" for x in manifest["folders"]]
+        if manifest["buckets"]:
+            scans = [read_buckets(self.spark, folder, schema, Buckets(*manifest["buckets"])) for folder in folders]
+        else:
             # One scan cannot discover the subfolders of several folders.
-            together = [[folder] for folder in folders] if manifest.get("partition_by") else filter(None, [folders])
-            scans += [reader.parquet(*paths).withColumn("_layer", F.lit(number)) for paths in together]
-        return reduce(DataFrame.unionByName, scans)
+            together = [[folder] for folder in folders] if manifest["partition_by"] else [folders]
+            scans = [self.spark.read.schema(schema).parquet(*paths) for paths in together]
+        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+
+
+def conforming(rows: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """The rows with their columns in the order of a table's ``schema``. Other names or types are an error."""
+    stored = {field.name: field.dataType.simpleString() for field in schema}
+    if dict(rows.dtypes) != stored:
+        raise ValueError(f"{path} has the columns {stored}, not {dict(rows.dtypes)}")
+    return rows.select(*stored)
 
 
 def keep(rows: DataFrame, path: str, properties: Properties | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from passagelab.functions.scalars import utc_day
 from passagelab.operators.judging import LexicalJudge, count_without_chunks, metric_means
 from passagelab.operators.parameters import with_logged_places
 from passagelab.reports.runs import SCORE_KEY, current_scores
+from passagelab.sources.keyed import KeyedTable
 from passagelab.sources.scratch import materialize
 from passagelab.sources.versioned import Properties, VersionedTable
 from passagelab.streaming.runner import once_per_batch
@@ -41,7 +42,7 @@ def track_leaderboard(scores: DataFrame, ranking: VersionedTable) -> DataStreamW
         changed = materialize(batch, "changed-scores")
         touched = changed.select("config_id").distinct()
         standings = (
-            VersionedTable(batch.sparkSession, f"{ranking.path}/current-scores")
+            KeyedTable(VersionedTable(batch.sparkSession, f"{ranking.path}/current-scores"), SCORE_KEY)
             .upsert(changed, changed.select(*SCORE_KEY))
             .join(touched, "config_id", "left_semi")
             .groupBy("config_id")

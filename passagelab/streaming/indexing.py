@@ -15,6 +15,7 @@ from passagelab.operators.embedding import Embedder, HashedEmbedder
 from passagelab.operators.grouping import in_range_of
 from passagelab.plans.indexing import embedded_chunks
 from passagelab.sources.collections import Collection
+from passagelab.sources.keyed import KeyedTable
 from passagelab.sources.scratch import materialize, scratch_scope
 from passagelab.sources.versioned import VersionedTable
 
@@ -35,11 +36,12 @@ def index_changes(
     if collection.exists():
         carry = [column for column in carry if column in collection.read(embedder).columns]
         chunking = Chunking(**collection.properties["chunking"])
+        collection.by_document.ensure_buckets()
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = VersionedTable(batch.sparkSession, f"{collection.table.path}/applied-changes")
+        applied = KeyedTable(VersionedTable(batch.sparkSession, f"{collection.table.path}/applied-changes"), ["doc_id"])
         newest = deciding_changes(batch)
-        if applied.exists():
+        if applied.base.exists():
             touched = in_range_of(applied.read(), batch, "doc_id").join(newest.select("doc_id"), "doc_id", "left_semi")
             stamps = touched.select("doc_id", F.struct(*CHANGE_ORDER).alias("stamp"))
             is_newer = F.isnull("stamp") | (F.struct(*CHANGE_ORDER) > F.col("stamp"))

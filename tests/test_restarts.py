@@ -1,9 +1,11 @@
 """Jobs that are stopped, restarted, repeated or refreshed."""
 
+import re
 from pathlib import Path
 
 import pytest
 
+from passagelab.operators.changes import apply_changes
 from passagelab.operators.chunking import Chunking
 from passagelab.operators.embedding import HashedEmbedder, ModelEmbedder
 from passagelab.plans.evaluation import judge_resumably
@@ -12,6 +14,8 @@ from passagelab.plans.indexing import (
     build_collection,
     build_collection_in_stages,
     build_rarity_weighted_collection,
+    build_refreshable_collection,
+    embedded_chunks,
     refresh_collection,
     stored_rarity_embedder,
 )
@@ -22,7 +26,7 @@ from passagelab.sources.literals import literal_rows
 from passagelab.sources.stages import Stages
 from passagelab.sources.tables import Tables
 from tests.awkward_tables import write_table
-from tests.support import RecordingJudge, assert_same_rows, at, rows_of, run_sql, table
+from tests.support import RecordingJudge, assert_same_rows, at, data_dir, plan_of, rows_of, run_sql, settings, table
 
 
 @pytest.fixture
@@ -78,6 +82,28 @@ def test_a_refresh_keeps_the_chunking_and_can_be_repeated(spark, folder):
         refresh_collection(collection, changes, HashedEmbedder(32))
 
 
+def shuffled_paths(plan) -> set[str]:
+    """The folders that a physical plan scans below any exchange."""
+    if "Exchange" in plan.nodeName():
+        return set(re.findall(r"data-\w+", plan.toString()))
+    return set().union(*(shuffled_paths(plan.children().apply(n)) for n in range(plan.children().size())))
+
+
+def test_a_refresh_equals_a_rebuild_and_shuffles_only_the_changes(spark, folder):
+    tables, collection = Tables(spark, data_dir("sf0.01")), Collection(spark, folder)
+    changes = tables.read("corpus_changes")
+    build_refreshable_collection(tables.documents(), collection, expected_bytes=0)
+    base = {Path(path).name for path in collection.table.folders_in_use()}
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, {**as_if_large, "spark.sql.maxMetadataStringLength": "1000"}):
+        refreshed, reopened = refresh_collection(collection, changes), Collection(spark, folder).read()
+        shuffled = [shuffled_paths(rows._jdf.queryExecution().executedPlan()) for rows in (refreshed, reopened)]
+        assert shuffled[1] and not base & (shuffled[0] | shuffled[1]) and "SortMergeJoin" in plan_of(reopened)
+        assert_same_rows(reopened, embedded_chunks(apply_changes(tables.documents(), changes)))
+        assert_same_rows(collection.by_document.merge(), refreshed.drop("reused"))
+    assert not spark.catalog.listTables(pattern="passagelab*")
+
+
 def test_fitted_weights_are_found_again_with_their_collection(spark, awkward_dir, folder):
     fitted = build_rarity_weighted_collection(Tables(spark, awkward_dir).documents(), Collection(spark, folder))
     assert stored_rarity_embedder(Collection(spark, folder)).name == fitted.name

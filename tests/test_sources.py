@@ -11,12 +11,13 @@ from passagelab.operators.embedding import HashedEmbedder
 from passagelab.sources.collections import Collection, EmbedderMismatchError, UnknownCollectionError
 from passagelab.sources.datasets import UnknownDatasetError, export_datasets, read_datasets
 from passagelab.sources.files import exists
+from passagelab.sources.keyed import KeyedTable
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.parquet import read_documents
 from passagelab.sources.questions import parse_question_files, read_questions, write_questions
 from passagelab.sources.results import read_results, write_results
 from passagelab.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder, scratch_scope
-from passagelab.sources.versioned import MAX_UPSERTS, VersionedTable, keep_with_quarantine
+from passagelab.sources.versioned import VersionedTable, keep_with_quarantine
 from tests.awkward_tables import DATASETS, ODD_QUESTIONS, write_table
 from tests.support import at, rows_of, table
 
@@ -39,33 +40,31 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
     assert rows_of(first) == [(1, "old")]
 
 
-def test_upserts_and_appends_add_up_and_are_eventually_compacted(spark, folder):
-    stored, expected = VersionedTable(spark, folder), [(9, "kept"), (0, "start")]
-    stored.append(pairs(spark, expected))
-    for step in range(MAX_UPSERTS + 1):
+def test_upserts_add_up_whenever_their_log_is_merged(spark, tmp_path):
+    stored = KeyedTable(VersionedTable(spark, f"{tmp_path}/it's 100% odd"), ["key"])
+    expected = [(9, "kept"), (0, "start"), *((key, f"{key**5:x}") for key in range(10, 1000))]
+    stored.base.append(pairs(spark, expected))
+    for step in range(9):
         new = [(step % 3, f"step {step}")] * (step % 4)
-        stored.upsert(pairs(spark, new), pairs(spark, [(step % 3, None)]).select("key"))
         expected = [row for row in expected if row[0] != step % 3] + new
-        if step == 4:
-            expected.append((1, "appended"))
-            assert rows_of(stored.append(pairs(spark, expected[-1:]))) == sorted(expected)
-    assert rows_of(stored.read()) == sorted(expected)
-    assert len(stored.folders_in_use()) == 1
-    with pytest.raises(ValueError, match="columns"):
-        stored.append(spark.range(1))
+        current = stored.upsert(pairs(spark, new), pairs(spark, [(step % 3, None)]), {"step": step})
+        assert rows_of(current) == sorted(expected)
+    assert 1 < stored.base.version < 9 and stored.properties == {"step": 8}
+    assert rows_of(stored.merge()) == sorted(expected) and not stored.log.exists() and stored.properties == {"step": 8}
+    for write in (stored.base.append, lambda rows: stored.upsert(rows, rows)):
+        with pytest.raises(ValueError, match="columns"):
+            write(spark.range(1))
 
 
 def test_many_small_upserts_do_not_rewrite_a_large_table(spark, folder):
-    stored, expected = VersionedTable(spark, folder), {key: f"{key**3:x}" for key in range(20_000)}
-    stored.replace(pairs(spark, expected.items()))
-    base = stored.folders_in_use()
+    stored, expected = KeyedTable(VersionedTable(spark, folder), ["key"]), {n: f"{n**3:x}" for n in range(20_000)}
+    stored.base.replace(pairs(spark, expected.items()))
     for batch in range(20):
         keys = pairs(spark, [(batch % 7, None), (100 + batch, None)]).select("key")
         stored.upsert(pairs(spark, [(batch % 7, str(batch))]), keys)
         expected[batch % 7] = str(batch)
         del expected[100 + batch]
-    assert base < stored.folders_in_use() and len(stored.folders_in_use()) <= 2 * MAX_UPSERTS + 1
-    assert rows_of(stored.read()) == sorted(expected.items())
+    assert stored.base.version == 1 and rows_of(stored.read()) == sorted(expected.items())
 
 
 def test_compaction_keeps_rows_and_properties(spark, folder):
