@@ -1,42 +1,35 @@
 """Compare two tables block by block, keeping only a summary of each comparison.
 
-Nearest-neighbour search, substring search and dominance counting all relate every row of one table to
-every row of another. None of them has to produce those pairs: a task takes one bounded block from each
-side and returns the few rows that matter. How the blocks meet depends on the measured size of the left side:
+Nearest-neighbour search relates every row of one table to every row of another, but it does not have to produce
+those pairs: a task takes one bounded block from each side and returns the few rows that matter. How the blocks
+meet depends on the measured size of the left side:
 
 - If all of it is small, it is broadcast and the right side is never shuffled.
-- Otherwise a group whose left rows are few is shuffled, and they are copied to each block of its right rows.
-  These blocks are at least as large as the copy, so the shuffle stays in proportion to the data.
-- The right rows of any other group are written once and stay in place. Its left rows pass them in waves
-  that are small enough to broadcast.
+- Otherwise both sides of each group are cut into blocks that meet by one shuffle, and no row reaches the driver.
+  Where either side of a group fits a task, the shuffle stays in proportion to the data. A search first divides any
+  other group into cells, so that this holds for each of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, IntegerType, StringType, StructField, StructType
 
 from passagelab.functions.scalars import or_zero
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.literals import literal_rows
-from passagelab.sources.scratch import materialize, rereadable, scratch_folder
+from passagelab.sources.scratch import materialize, rereadable
 
 # Both sides carry this non-null column. Only rows with equal values need to meet.
 GROUP = "_group"
 
-_SLICES_PER_WAVE = 16
-# The shelf, which is a folder of the written right side, that all shuffled groups share.
-_COMMON_SHELF = 0
-
 
 @dataclass(frozen=True)
 class SizeLimits:
@@ -54,7 +47,7 @@ class SizeLimits:
     inline_hits: int = 50_000
 
     @property
-    def wave_bytes(self) -> int:
+    def task_bytes(self) -> int:
         """The most of the left side that a task holds."""
         return max(self.broadcast_bytes, self.block_bytes)
 
@@ -126,7 +119,7 @@ def _fits_broadcast(rows: DataFrame, weight: Column, limits: SizeLimits) -> bool
     return rows.agg(or_zero(F.sum(weight))).first()[0] <= limits.broadcast_bytes
 
 
-def _with_group_facts(sides: Iterable[DataFrame], facts: DataFrame, limits: SizeLimits) -> list[DataFrame]:
+def with_group_facts(sides: Iterable[DataFrame], facts: DataFrame, limits: SizeLimits) -> list[DataFrame]:
     """Join each side to a stored table of one row per group, without sending a large group to one task."""
     if _fits_broadcast(facts, row_bytes(facts), limits):
         return [side.join(F.broadcast(facts), GROUP) for side in sides]
@@ -140,7 +133,7 @@ def _compare_with_broadcast(
         prepared = comparison.prepare(left.value)
         blocks = _gather(batches, limits.block_bytes)
         pieces = (piece for block in blocks for piece in comparison.compare(prepared, block))
-        for piece in _fold(pieces, comparison.merge, limits.wave_bytes) if comparison.merge else pieces:
+        for piece in _fold(pieces, comparison.merge, limits.task_bytes) if comparison.merge else pieces:
             yield from piece.to_batches()
 
     return right.mapInArrow(compare_partition, comparison.schema)
@@ -174,61 +167,22 @@ def _fold(pieces: Iterable[pa.Table], merge: Callable[[pa.Table], pa.Table], max
 
 
 def _compare_large(left: MeasuredSide, right: DataFrame, comparison: BlockComparison) -> DataFrame:
-    rows = materialize(left.rows.withColumn("_bytes", left.weight), "left-side")
-    needs_waves = (F.col("_left_bytes") > left.limits.wave_bytes) & F.lit(comparison.splits_left)
-    shelf = F.when(needs_waves, F.xxhash64(GROUP).bitwiseOR(1)).otherwise(_COMMON_SHELF)
-    groups = rows.groupBy(GROUP).agg(F.sum("_bytes").alias("_left_bytes")).withColumn("_shelf", shelf)
-    groups = materialize(groups, "group-sizes")
-
-    shelved_left, shelved_right = _with_group_facts([rows, right], groups, left.limits)
-    sides = shelved_left, materialize(shelved_right, "right-side", partition_by=["_shelf"])
-    is_common = F.col("_shelf") == _COMMON_SHELF
-    shuffled = _compare_with_shuffle(*(side.where(is_common) for side in sides), comparison, left.limits)
-    if groups.where(~is_common).isEmpty():
-        return shuffled
-    return shuffled.unionByName(_compare_in_waves(*(side.where(~is_common) for side in sides), comparison, left.limits))
-
-
-def _compare_with_shuffle(
-    left: DataFrame, right: DataFrame, comparison: BlockComparison, limits: SizeLimits
-) -> DataFrame:
-    n_blocks = F.ceil(F.sum(row_bytes(right) / F.greatest("_left_bytes", F.lit(limits.block_bytes))))
-    layout = materialize(right.groupBy(GROUP).agg(n_blocks.alias("_n_blocks")), "block-layout")
-    counted_left, counted_right = _with_group_facts([left, right], layout, limits)
-    copies = counted_left.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)))
-    blocks = counted_right.withColumn("_block", F.pmod(F.xxhash64(*right.columns), F.col("_n_blocks")))
+    rows, right, limits = materialize(left.rows, "left-side"), rereadable(right, "right-side"), left.limits
+    sizes = rows.groupBy(GROUP).agg(F.sum(left.weight).alias("left"))
+    sizes = sizes.join(right.groupBy(GROUP).agg(F.sum(row_bytes(right)).alias("right")), GROUP)
+    n_left = F.ceil(F.col("left") / limits.task_bytes) if comparison.splits_left else F.lit(1).cast("bigint")
+    # A right block is at least as large as the left block that is copied to it.
+    n_right = F.ceil(F.col("right") / F.greatest(F.col("left") / n_left, F.lit(limits.block_bytes)))
+    layout = materialize(sizes.select(GROUP, n_left.alias("_left"), n_right.alias("_right")), "block-layout")
+
+    def in_blocks(counted: DataFrame, own: str, other: str) -> GroupedData:
+        numbered = counted.withColumn(own, F.pmod(F.xxhash64(*counted.columns), F.col(own)))
+        copies = numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return copies.groupBy(GROUP, "_left", "_right")
 
     def compare_pair(left_block: pa.Table, right_block: pa.Table) -> pa.Table:
         return pa.concat_tables(comparison.compare(comparison.prepare(left_block), right_block))
 
-    left_groups, right_groups = (side.drop("_n_blocks").groupBy(GROUP, "_block") for side in (copies, blocks))
-    return left_groups.cogroup(right_groups).applyInArrow(compare_pair, comparison.schema)
-
-
-def _compare_in_waves(left: DataFrame, right: DataFrame, comparison: BlockComparison, limits: SizeLimits) -> DataFrame:
-    spark, order = right.sparkSession, ["_shelf", "_slice"]
-    n_slices = F.ceil(F.col("_left_bytes") * _SLICES_PER_WAVE / limits.wave_bytes)
-    sliced = left.withColumn("_slice", F.pmod(F.xxhash64(*left.columns), n_slices))
-    # In this order, the scan for a wave skips the files of all others.
-    sliced = materialize(sliced.orderBy(*order), "left-slices")
-    sizes = sliced.groupBy(*order).agg(F.sum("_bytes")).orderBy(*order).collect()
-
-    folder = scratch_folder(spark, "wave-results")
-    for shelf, first, last in _plan_waves(sizes, limits.wave_bytes):
-        on_shelf = F.col("_shelf") == shelf
-        wave = spark.sparkContext.broadcast(sliced.where(on_shelf & F.col("_slice").between(first, last)).toArrow())
-        _compare_with_broadcast(wave, right.where(on_shelf), comparison, limits).write.parquet(folder, mode="append")
-        wave.destroy()
-    return spark.read.schema(comparison.schema).parquet(folder)
-
-
-def _plan_waves(sizes: Iterable[tuple[int, int, int]], wave_bytes: int) -> Iterator[tuple[int, int, int]]:
-    """From the shelf, number and size of each slice, the shelf and the first and last slice of each wave."""
-    for shelf, slices in groupby(sizes, itemgetter(0)):
-        first, load = 0, 0
-        for _, number, size in slices:
-            if load and load + size > wave_bytes:
-                yield shelf, first, number - 1
-                first, load = number, 0
-            load += size
-        yield shelf, first, number
+    counted_left, counted_right = with_group_facts([rows, right], layout, limits)
+    pairs = in_blocks(counted_left, "_left", "_right").cogroup(in_blocks(counted_right, "_right", "_left"))
+    return pairs.applyInArrow(compare_pair, comparison.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from passagelab.learning.codes import Codebook
 from passagelab.learning.kmeans import on_grid
 from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, compare_blocks
-from passagelab.operators.search import (
+from passagelab.operators.hits import (
     SearchColumns,
     hit_schema,
     measure_queries,

@@ -1,52 +1,67 @@
-"""Count the documents that contain each of many passages, in one automaton pass per block of passages."""
+"""Count the documents that contain each of many passages, by an equi-join on winnowed fingerprints.
 
-from __future__ import annotations
+A document that contains a passage has all its fingerprints, so looking for the rarest is enough. One scan collects
+the fingerprints that any passage has, which also tells how rare each is. Only the documents that have a passage's
+rarest are fetched and searched for it, and copies only once. Nothing is compared with every document.
+"""
 
-from collections import Counter
-from collections.abc import Iterator
+from __future__ import annotations
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from passagelab.functions.scalars import or_zero
-from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, compare_blocks, measure
+from passagelab.functions.text import text_digest
+from passagelab.functions.winnowing import EXACT_BYTES, SCALES, fingerprints
+from passagelab.operators.bloom import likely_partners
+from passagelab.operators.hot_keys import join_hot_keys
+from passagelab.sources.scratch import materialize, rereadable
 
-# An automaton takes some forty times the memory of its passages, hence the small blocks.
-AUTOMATON_LIMITS = SizeLimits(broadcast_bytes=4 << 20, block_bytes=4 << 20)
 
+def with_source_counts(passages: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add ``n_sources``: the number of documents whose ``text`` holds the passage's whole ``text``.
 
-def with_source_counts(passages: DataFrame, documents: DataFrame, limits: SizeLimits = AUTOMATON_LIMITS) -> DataFrame:
-    """Add ``n_sources``: the number of documents whose ``text`` holds the passage's whole ``text``."""
+    An empty passage is in every text. Null is in none and holds nothing.
+    """
+    scale = F.array_max(F.filter(F.lit(SCALES), lambda shortest: shortest <= F.octet_length("text")))
+    wanted = passages.select("text").dropna().distinct().select("text", text_digest("text").alias("passage"))
+    wanted = materialize(wanted.withColumn("scale", scale), "passages")
+    marks = wanted.select("passage", _fingerprints(F.array("scale")))
+    marks, texts = materialize(marks, "passage-fingerprints"), rereadable(documents.select("text").dropna(), "texts")
 
-    def texts_of(rows: DataFrame) -> DataFrame:
-        return rows.select("text", F.lit("all").alias(GROUP)).dropna()
+    scales = F.lit(sorted(wanted.agg(F.collect_set("scale")).first()[0])).cast("array<int>")
+    found = texts.withColumn("document", text_digest("text")).select("document", _fingerprints(scales))
+    found = materialize(likely_partners(found, marks, "fingerprint"), "document-fingerprints")
+    frequencies = materialize(found.groupBy("fingerprint").agg(F.count("*").alias("n")), "fingerprint-counts")
+    rarest = (
+        join_hot_keys(marks, frequencies, "fingerprint", "left")
+        .groupBy("passage")
+        .agg(F.min(F.struct(or_zero("n").alias("n"), "fingerprint")).alias("rarest"))
+    )
+    probes = materialize(wanted.join(rarest.select("passage", "rarest.*"), "passage").where("n > 0"), "probes")
 
-    schema = StructType.fromDDL("text string, n bigint")
-    comparison = BlockComparison(_PassageFinder, _PassageFinder.count, schema, merge=_add_counts)
-    found = compare_blocks(measure(texts_of(passages).distinct(), limits), texts_of(documents), comparison)
-    counts = found.groupBy("text").agg(F.sum("n").alias("n"))
-    return passages.join(counts, "text", "left").select(*passages.columns, or_zero("n").alias("n_sources"))
+    is_proven = F.col("scale") <= EXACT_BYTES
+    suspects = join_hot_keys(found, probes.where(~is_proven)["fingerprint", "text"], "fingerprint", sizes=frequencies)
+    counts = probes.where(is_proven).select("text", "n").unionByName(_verified_counts(suspects, texts))
+    counted = join_hot_keys(passages, counts.withColumnRenamed("n", "_n"), "text", "left")
+    return counted.select(*passages.columns, or_zero("_n").alias("n_sources"))
 
 
-def _add_counts(counts: pa.Table) -> pa.Table:
-    return counts.group_by("text").aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+def _fingerprints(scales: Column) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def winnow(texts: pa.Array, scales: pa.Array) -> pa.Array:
+        found = [fingerprints(text.as_py(), own) for text, own in zip(texts.cast(pa.binary()), scales.to_pylist())]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), np.concatenate(found))
 
+    # With the plain form of explode, Spark might winnow each text once more to skip those without a fingerprint.
+    return F.explode_outer(winnow("text", scales)).alias("fingerprint")
 
-class _PassageFinder:
-    def __init__(self, passages: pa.Table) -> None:
-        texts = passages["text"].to_pylist()
-        self._always_found = {""}.intersection(texts)
-        self._automaton = ahocorasick.Automaton()
-        for text in filter(None, texts):
-            self._automaton.add_word(text, text)
-        self._automaton.make_automaton()
 
-    def count(self, documents: pa.Table) -> Iterator[pa.Table]:
-        counts: Counter[str] = Counter()
-        for document in documents["text"].to_pylist():
-            matches = self._automaton.iter(document) if len(self._automaton) else ()
-            counts.update(self._always_found.union(text for _, text in matches))
-        yield pa.table({"text": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+def _verified_counts(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    pairs = materialize(suspects.groupBy("document", "text").agg(F.count("*").alias("copies")), "suspected-sources")
+    keyed = texts.select(text_digest("text").alias("document"), F.col("text").alias("whole"))
+    fetched = likely_partners(keyed, pairs, "document").dropDuplicates(["document"])
+    sources = join_hot_keys(pairs, fetched, "document").where(F.contains("whole", "text"))
+    return sources.groupBy("text").agg(F.sum("copies").alias("n"))

@@ -1,61 +1,47 @@
-"""Exact nearest-neighbour search by cosine distance."""
+"""Exact nearest-neighbour search by cosine distance.
+
+Few queries are broadcast and meet the index where it lies. Many are shuffled to their collections. A collection
+with more queries than a task can hold is divided into cells, and a query goes only to those that can hold a hit.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-
-from passagelab.functions.scalars import or_empty
-from passagelab.operators.blocks import GROUP, BlockComparison, MeasuredSide, SizeLimits, compare_blocks, measure
-from passagelab.operators.grouping import earliest_per_key, ordered_list, salt
-from passagelab.operators.vector_blocks import VectorBlock, best_hits, nearest_in_block, spell_out
+from pyspark.sql.types import LongType, StructField, StructType
+
+from passagelab.operators.blocks import (
+    GROUP,
+    BlockComparison,
+    MeasuredSide,
+    SizeLimits,
+    compare_blocks,
+    with_group_facts,
+)
+from passagelab.operators.cell_index import CellIndex
+from passagelab.operators.hits import (
+    SearchColumns,
+    as_contexts,
+    attach_carried,
+    hit_comparison,
+    measure_queries,
+    rank_hits,
+    search_groups,
+    searchable,
+    searchable_queries,
+)
+from passagelab.operators.vector_blocks import VectorBlock
 from passagelab.sources.scratch import materialize, rereadable
 
 # The number of hits when a request does not ask for one, and the number that an evaluation retrieves.
 STORE_TOP_K = 25
 EVALUATION_TOP_K = 2
 
-# About what a task holds for each hit that a query asks for.
-_HIT_BYTES = 48
-# Every task may send a query a list of hits. A cluster with more cores than this merges them in two levels.
-_LISTS_PER_MERGE = 1024
-
-
-@dataclass(frozen=True)
-class SearchColumns:
-    """The columns that a search works with, besides the ``embedding`` on both sides.
-
-    Attributes:
-        query_key: together with ``within``, identifies a query.
-        object_id: together with ``within``, identifies an object. The lowest wins a tie.
-        within: columns of both sides on which a query and its candidates must agree.
-        carry: further columns of the objects to return with the hits.
-        one_per: a column of the objects of which each value gives at most one hit, and null none.
-    """
-
-    query_key: Sequence[str] = ("question_id",)
-    object_id: str = "id"
-    within: Sequence[str] = ()
-    carry: Sequence[str] = ()
-    one_per: str | None = None
-
-    @property
-    def query(self) -> list[str]:
-        """Everything that identifies a query."""
-        return [*self.query_key, *self.within]
-
-    @property
-    def tie_break(self) -> list[str]:
-        """What orders hits of equal distance."""
-        return [self.one_per, self.object_id] if self.one_per else [self.object_id]
-
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -73,73 +59,6 @@ def nearest_neighbours(
     return _search(measure_queries(searchable_queries(queries, top_k, columns), limits), index, top_k, columns)
 
 
-def searchable(rows: DataFrame, within: Sequence[str], dimension: str = "array_size(embedding)") -> DataFrame:
-    """The rows with the group in which each looks for matches.
-
-    Unusable vectors are dropped later, by the task that has them as a matrix. A filter here would make
-    Spark compute a vector that comes straight from an embedder twice.
-    """
-    names = [f"`{column}`" for column in within]
-    parts = ", ".join(f"string({part})" for part in [*names, dimension])
-    scoped = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names)) if within else rows
-    return scoped.withColumn(GROUP, F.expr(f"to_json(array({parts}))"))
-
-
-def searchable_queries(queries: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
-    """The queries that ask for hits, reduced to their key, group, ``embedding`` and ``top_k``."""
-    wanted = F.lit(top_k).cast("int").alias("top_k")
-    return searchable(queries, columns.within).select(GROUP, *columns.query, "embedding", wanted).where("top_k > 0")
-
-
-def measure_queries(queries: DataFrame, limits: SizeLimits) -> MeasuredSide:
-    """Measure searchable queries together with the hits that one block can give them."""
-    return measure(queries, limits, F.expr(f"least({_HIT_BYTES}L * top_k, {limits.block_bytes}L)"))
-
-
-def search_groups(queries: MeasuredSide, objects: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
-    """The ranked hits of searchable queries, each with all columns of its object but the vector."""
-    return rank_hits(compare_blocks(queries, objects, _comparison(queries, objects, columns)), top_k, columns)
-
-
-def rank_hits(hits: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
-    """Each query's ``top_k`` nearest of some candidate hits, with their ``hit_rank``."""
-    if columns.one_per:
-        hits = earliest_per_key(hits, [*columns.query, columns.one_per], ["distance", columns.object_id])
-    bound = top_k if isinstance(top_k, int) else F.col("top_k")
-
-    def cut(rows: DataFrame, *part: Column) -> DataFrame:
-        ranking = Window.partitionBy(*columns.query, *part).orderBy("distance", *columns.tie_break)
-        return rows.withColumn("hit_rank", F.row_number().over(ranking)).where(F.col("hit_rank") <= bound)
-
-    if hits.sparkSession.sparkContext.defaultParallelism > _LISTS_PER_MERGE:
-        hits = cut(hits, salt(columns.object_id))
-    return cut(hits)
-
-
-def hit_schema(queries: DataFrame, objects: DataFrame) -> StructType:
-    """The columns of both sides and the ``distance``."""
-    return StructType([*queries.schema, *objects.schema, StructField("distance", DoubleType())]).toNullable()
-
-
-def attach_carried(hits: DataFrame, index: DataFrame, columns: SearchColumns) -> DataFrame:
-    """The columns of a search result, fetching from the index those that the hits do not have yet."""
-    missing = [column for column in columns.carry if column not in hits.columns]
-    if missing:
-        key = [*columns.within, columns.object_id]
-        hits = materialize(hits, "hits").join(index.select(*key, *missing), key)
-    return hits.select(*columns.query, "hit_rank", *columns.tie_break, *columns.carry, "distance")
-
-
-def as_contexts(queries: DataFrame, hits: DataFrame, columns: SearchColumns) -> DataFrame:
-    """Replace each query's ``embedding`` by the lists of its hits in rank order, which are empty if it has none."""
-    lists = {"retrieved_chunks": "text", "chunk_ids": columns.object_id, "distances": "distance"}
-    gathered = hits.groupBy(*columns.query).agg(ordered_list(["hit_rank"], *lists.values()).alias("_hits"))
-    kept = queries.drop("embedding")
-    return kept.join(gathered, columns.query, "left").select(
-        *kept.columns, *(or_empty(F.col("_hits")[source]).alias(name) for name, source in lists.items())
-    )
-
-
 def retrieve_contexts(
     queries: DataFrame,
     index: DataFrame,
@@ -160,7 +79,7 @@ def retrieve_and_count(
     asked = measure_queries(searchable_queries(queries, top_k, columns), limits)
     if _carries_inline(asked) and asked.local.num_rows:
         objects = _objects(index, columns, [*columns.carry, *within])
-        comparison = _with_tallies(_comparison(asked, objects, columns), within)
+        comparison = _with_tallies(hit_comparison(asked, objects, columns), within)
         found = materialize(compare_blocks(asked, objects, comparison), "hits-and-tallies")
         hits = rank_hits(found.where(F.isnull("n_objects")), top_k, columns)
         tallies = found.where(F.isnotnull("n_objects"))
@@ -174,7 +93,23 @@ def _search(queries: MeasuredSide, index: DataFrame, top_k: int | Column, column
     inline = columns.carry if _carries_inline(queries) else ()
     if columns.carry and not inline:
         index = rereadable(index.select(*columns.within, "embedding", *columns.tie_break, *columns.carry), "index")
-    return attach_carried(search_groups(queries, _objects(index, columns, inline), top_k, columns), index, columns)
+    search = _search_many if queries.local is None else search_groups
+    return attach_carried(search(queries, _objects(index, columns, inline), top_k, columns), index, columns)
+
+
+def _search_many(queries: MeasuredSide, objects: DataFrame, top_k: int | Column, columns: SearchColumns) -> DataFrame:
+    queries, limits = replace(queries, rows=rereadable(queries.rows, "queries")), queries.limits
+    loads = queries.rows.groupBy(GROUP).agg((F.sum(queries.weight) > limits.task_bytes).alias("_is_busy"))
+    loads = materialize(loads, "query-loads")
+    if loads.where("_is_busy").isEmpty():
+        return search_groups(queries, objects, top_k, columns)
+
+    sides = with_group_facts([queries.rows, rereadable(objects, "objects")], loads, limits)
+    calm_queries, calm_objects = (side.where("NOT _is_busy").drop("_is_busy") for side in sides)
+    busy_queries, busy_objects = (side.where("_is_busy").drop("_is_busy") for side in sides)
+    cells = CellIndex.fit(busy_objects, columns, limits)
+    calm_hits = search_groups(replace(queries, rows=calm_queries), calm_objects, top_k, columns)
+    return calm_hits.unionByName(cells.search(cells.exact_routes(busy_queries)))
 
 
 def _carries_inline(queries: MeasuredSide) -> bool:
@@ -186,23 +121,6 @@ def _objects(index: DataFrame, columns: SearchColumns, further: Sequence[str]) -
     return searchable(eligible, columns.within).select(GROUP, "embedding", *columns.tie_break, *further)
 
 
-def _comparison(queries: MeasuredSide, objects: DataFrame, columns: SearchColumns) -> BlockComparison:
-    query_columns = [*columns.query, "top_k"]
-    object_columns = [column for column in objects.columns if column not in (GROUP, "embedding", *query_columns)]
-
-    def compare(asking: VectorBlock, block: pa.Table) -> Iterator[pa.Table]:
-        stored = VectorBlock(block, columns.tie_break)
-        found = nearest_in_block(asking, stored, columns.one_per)
-        return spell_out(found, asking.rows.select(query_columns), stored.rows.select(object_columns))
-
-    return BlockComparison(
-        prepare=partial(VectorBlock, order=["top_k"]),
-        compare=compare,
-        schema=hit_schema(queries.rows.select(*query_columns), objects.select(*object_columns)),
-        merge=partial(best_hits, query=columns.query, tie_break=columns.tie_break, one_per=columns.one_per),
-    )
-
-
 def _with_tallies(search: BlockComparison, within: list[str]) -> BlockComparison:
     """Besides its hits, have each block report its ``n_objects``, in rows that have nothing else but ``within``."""
 

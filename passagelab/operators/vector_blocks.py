@@ -17,6 +17,8 @@ from passagelab.operators.blocks import GROUP
 # A query that has a list of cells meets only the objects whose cell is on it.
 CELL = "cell"
 PROBED_CELLS = "probed_cells"
+# Such a query also has a distance that none of its hits exceeds.
+BOUND = "_bound"
 
 _QUERIES_PER_PRODUCT = 128
 _QUERIES_PER_PROBING = 8192
@@ -65,25 +67,38 @@ def exact_hits(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray,
 
 
 def probed_hits(
-    queries: np.ndarray, wanted: np.ndarray, probes: pa.ChunkedArray, candidates: np.ndarray, cells: np.ndarray
+    queries: np.ndarray, wishes: pa.Table, candidates: np.ndarray, cells: np.ndarray, owners: np.ndarray
 ) -> Iterator[Hits]:
-    """The nearest candidates of each query among those whose cell is on its list of ``probes``."""
-    members = dict(_positions_by_value(cells))
+    """The nearest candidates of each query, one per owner, in the cells that its ``wishes`` list."""
+    members, wanted = dict(_positions_by_value(cells)), wishes["top_k"].to_numpy()
+    floors = least_similarities(wishes)
     for start in range(0, len(queries), _QUERIES_PER_PROBING):
-        lists = probes[start : start + _QUERIES_PER_PROBING].combine_chunks()
+        lists = wishes[PROBED_CELLS][start : start + _QUERIES_PER_PROBING].combine_chunks()
         probers = start + np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
         found = []
         for cell, visits in _positions_by_value(lists.flatten().to_numpy()):
             if (stored := members.get(cell)) is not None:
                 vectors = candidates[stored].T
                 for asking in np.array_split(probers[visits], 1 + len(visits) // _QUERIES_PER_PRODUCT):
-                    hits = rank_similarities(queries[asking] @ vectors, wanted[asking], stored)
-                    found.append(Hits(asking[hits.queries], stored[hits.objects], hits.distances))
-        hits = concatenate_hits(found)
-        order = np.lexsort((hits.objects, hits.queries << 32 | hits.distances))
-        ranked = hits.queries[order]
-        kept = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < wanted[ranked]]
-        yield Hits(*(column[kept] for column in hits))
+                    similarities = queries[asking] @ vectors
+                    near = np.flatnonzero(similarities.max(axis=1) >= floors[asking])
+                    if len(near):
+                        hits = rank_similarities(similarities[near], wanted[asking[near]], owners[stored])
+                        found.append(Hits(asking[near][hits.queries], stored[hits.objects], hits.distances))
+        yield _best_of(concatenate_hits(found), wanted, owners)
+
+
+def least_similarities(queries: pa.Table) -> np.ndarray:
+    """Below which similarity nothing is within each query's ``BOUND``, however its distance is rounded."""
+    return 1 - queries[BOUND].to_numpy() - 2 / _DISTANCE_UNITS
+
+
+def _best_of(hits: Hits, wanted: np.ndarray, owners: np.ndarray) -> Hits:
+    order = np.lexsort((hits.objects, hits.queries << 32 | hits.distances))
+    order = order[np.sort(np.unique(hits.queries[order] << 32 | owners[hits.objects[order]], return_index=True)[1])]
+    ranked = hits.queries[order]
+    kept = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < wanted[ranked]]
+    return Hits(*(column[kept] for column in hits))
 
 
 def nearest_in_block(queries: VectorBlock, objects: VectorBlock, one_per: str | None = None) -> Iterator[Hits]:
@@ -102,7 +117,7 @@ def nearest_in_block(queries: VectorBlock, objects: VectorBlock, one_per: str |
             rows, candidates = rows[kept], candidates[kept]
         if PROBED_CELLS in queries.rows.column_names:
             cells = objects.rows[CELL].take(rows).to_numpy()
-            found = probed_hits(vectors, wanted, queries.rows[PROBED_CELLS][asking], candidates, cells)
+            found = probed_hits(vectors, queries.rows[asking], candidates, cells, owners[rows])
         else:
             found = exact_hits(vectors, wanted, candidates, owners[rows])
         yield from (Hits(asking.start + hits.queries, rows[hits.objects], hits.distances) for hits in found)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +13,58 @@ from passagelab.functions.vectors import cosine_distance
 from passagelab.learning.cells import Cells, fit_cells
 from passagelab.learning.codes import Codebook, fit_codebook
 from passagelab.learning.projection import fit_projection
-from passagelab.operators.approximate import CellIndex, Probing, fit_cell_index, with_needed_shares
+from passagelab.operators.approximate import ApproximateIndex, Probing, fit_approximate_index, measure_needs
+from passagelab.operators.blocks import GROUP, SizeLimits, with_group_facts
+from passagelab.operators.cell_index import CellIndex
 from passagelab.operators.code_search import nearest_codes
-from passagelab.operators.search import SearchColumns, attach_carried, rank_hits, searchable
+from passagelab.operators.hits import SearchColumns, attach_carried, rank_hits, searchable, searchable_queries
+from passagelab.operators.quantiser import is_held_out, vector_draw
+from passagelab.operators.search import nearest_neighbours
 from passagelab.sources.collections import Collection
+from passagelab.sources.results import write_results
 from passagelab.sources.scratch import materialize
 from passagelab.sources.versioned import Properties, VersionedTable, keep
 
 _MAX_INT = 2**31 - 1
+# So many queries are searched both ways, with at most so long a shortlist per hit, to measure what all others need.
+_MEASURED_QUERIES, _MAX_SURPLUS = 256, 64
 
 
-def collection_cells(collection: Collection, columns: SearchColumns = SearchColumns()) -> CellIndex:
-    """The approximate index that is stored with a collection. It is built if the current version has none."""
-    spark, folder = collection.table.spark, f"{collection.table.path}/cells"
-    centroids, members = (VersionedTable(spark, f"{folder}/{part}") for part in ("centroids", "members"))
-    built_for = {"version": collection.table.version, "within": list(columns.within)}
-    if centroids.properties != built_for | {"members": members.version}:
-        fitted = fit_cell_index(collection.read(), columns)
-        members.replace(fitted.members.hint("rebalance", "bucket"), partition_by=["bucket"])
-        centroids.replace(fitted.centroids, built_for | {"members": members.version})
-    return CellIndex(centroids.read(), members.read(), columns)
+def stored_index(
+    spark: SparkSession, folder: str, source: Properties, objects: Callable[[], DataFrame], columns: SearchColumns
+) -> ApproximateIndex:
+    """The index in ``folder``. It is fitted to the ``objects`` first, unless it was built from the same ``source``."""
+    centroids, members, needs = (VersionedTable(spark, f"{folder}/{x}") for x in ("centroids", "members", "needs"))
+
+    def state() -> Properties:
+        keys = {"within": list(columns.within), "object_id": columns.object_id}
+        return {**source, **keys, "centroids": centroids.version, "members": members.version}
+
+    if needs.properties != state():
+        fitted = fit_approximate_index(objects(), columns)
+        members.replace(fitted.cells.members.hint("rebalance", "bucket"), partition_by=["bucket"])
+        centroids.replace(fitted.cells.centroids)
+        needs.replace(fitted.needs, state())
+    return ApproximateIndex(CellIndex(centroids.read(), members.read(), columns), needs.read())
+
+
+def collection_cells(collection: Collection, columns: SearchColumns = SearchColumns()) -> ApproximateIndex:
+    """The approximate index that is stored with a collection. It is built if the current chunks have none."""
+    table = collection.table
+    return stored_index(table.spark, f"{table.path}/cells", {"chunks": collection.state}, collection.read, columns)
+
+
+def search_cells_exactly(queries: DataFrame, cells: CellIndex, top_k: int | Column, results_path: str) -> DataFrame:
+    """The true nearest members of every query. Writes as CSV how many pairs were compared and how many there are."""
+    routes = cells.exact_routes(searchable_queries(queries, top_k, cells.columns))
+    asked = routes.groupBy(GROUP).agg(
+        F.count_distinct(*cells.columns.query).alias("n_queries"), F.sum("n_compared").alias("n_compared")
+    )
+    costs = asked.join(cells.centroids.groupBy(GROUP).agg(F.sum("n_members").alias("n_members")), GROUP).agg(
+        F.sum("n_compared").alias("n_compared"), F.sum(F.col("n_queries") * F.col("n_members")).alias("n_pairs")
+    )
+    write_results(costs.withColumn("compared_share", F.try_divide("n_compared", "n_pairs")), results_path)
+    return cells.search(routes)
 
 
 def write_cell_index(vectors: DataFrame, output_dir: str, n_cells: int = 64) -> DataFrame:
@@ -53,9 +87,11 @@ def add_to_cell_index(vectors: DataFrame, index_dir: str, key: str = "object_id"
     return members.append(cells.admit(missing).hint("rebalance", "cell"))
 
 
-def calibrate_cell_index(spark: SparkSession, index_dir: str, within: Sequence[str]) -> None:
-    """Write the ``calibration`` of a cell index: how widely each collection, named by ``within``, must be probed."""
-    keep(_calibrated_cells(spark, index_dir, within), f"{index_dir}/calibration", _state(spark, index_dir, within))
+def calibrate_cell_index(spark: SparkSession, index_dir: str, columns: SearchColumns) -> None:
+    """Write the ``calibration`` of a cell index: the size of each collection's cells, and how many must be probed."""
+    cells = _written_cells(spark, index_dir, columns)
+    keep(cells.centroids, f"{index_dir}/cell-sizes")
+    keep(measure_needs(_with_held_out(cells)), f"{index_dir}/calibration", _state(spark, index_dir, columns.within))
 
 
 def search_cells(
@@ -66,29 +102,40 @@ def search_cells(
     Vectors are read only from the folders of cells that some query probes. But if :func:`calibrate_cell_index` has
     not run since the members last changed, the search first reads them all to calibrate itself.
     """
-    spark, within = queries.sparkSession, columns.within
-    members = VersionedTable(spark, f"{index_dir}/members").read().withColumn("bucket", F.col("cell"))
+    spark = queries.sparkSession
     calibration = VersionedTable(spark, f"{index_dir}/calibration")
-    is_current = calibration.properties == _state(spark, index_dir, within)
-    centroids = calibration.read() if is_current else materialize(_calibrated_cells(spark, index_dir, within), "cells")
-    cells = CellIndex(centroids, searchable(members, within), columns)
-    return attach_carried(cells.search(cells.route(queries, top_k, probing)), members, columns)
+    if calibration.properties == _state(spark, index_dir, columns.within):
+        cells = _written_cells(spark, index_dir, columns, VersionedTable(spark, f"{index_dir}/cell-sizes").read())
+        index = ApproximateIndex(cells, calibration.read())
+    else:
+        cells = _written_cells(spark, index_dir, columns)
+        index = ApproximateIndex(cells, materialize(measure_needs(_with_held_out(cells)), "needs"))
+    return attach_carried(index.search(index.route(queries, top_k, probing)), cells.members, columns)
 
 
 def _state(spark: SparkSession, index_dir: str, within: Sequence[str]) -> Properties:
     return {"members": VersionedTable(spark, f"{index_dir}/members").version, "within": list(within)}
 
 
-def _calibrated_cells(spark: SparkSession, index_dir: str, within: Sequence[str]) -> DataFrame:
-    members = VersionedTable(spark, f"{index_dir}/members").read()
-    sizes = members.groupBy(*within, "cell").agg(F.count("*").alias("n_members"))
-    centroids = sizes.join(VersionedTable(spark, f"{index_dir}/centroids").read(), "cell").select(
-        *sizes.columns,
-        F.col("cell").alias("bucket"),
-        F.col("n_members").alias("n_vectors"),
-        F.col("centroid").alias("embedding"),
-    )
-    return with_needed_shares(materialize(searchable(centroids, within), "cell-sizes"), searchable(members, within))
+def _written_cells(
+    spark: SparkSession, index_dir: str, columns: SearchColumns, centroids: DataFrame | None = None
+) -> CellIndex:
+    members = VersionedTable(spark, f"{index_dir}/members").read().withColumn("bucket", F.col("cell"))
+    members = searchable(members, columns.within)
+    if centroids is None:
+        directions = VersionedTable(spark, f"{index_dir}/centroids").read().selectExpr("cell", "centroid AS embedding")
+        sizes = members.groupBy(GROUP, "cell", "bucket").agg(
+            F.count("*").alias("n_members"), F.count_distinct(vector_draw()).alias("n_vectors")
+        )
+        centroids = materialize(sizes.join(directions, "cell"), "cell-sizes")
+    return CellIndex(centroids, members, columns)
+
+
+def _with_held_out(cells: CellIndex) -> CellIndex:
+    """Let some members stand in for queries. The cells are large, so it hardly matters that they helped fit them."""
+    sizes = cells.centroids.groupBy(GROUP).agg(F.sum("n_vectors").alias("_size"))
+    [sized] = with_group_facts([cells.members], materialize(sizes, "collection-sizes"), SizeLimits())
+    return replace(cells, members=sized.withColumn("is_held_out", is_held_out(F.col("_size"))).drop("_size"))
 
 
 def write_codes(vectors: DataFrame, output_dir: str, code_bytes: int = 16) -> DataFrame:
@@ -105,14 +152,31 @@ def search_codes(
     vectors: DataFrame,
     top_k: int | Column,
     columns: SearchColumns,
-    surplus: int = 5,
+    recall: float = 0.98,
 ) -> DataFrame:
-    """Shortlist ``surplus`` times ``top_k`` objects by their written codes, then rank those by their true vectors."""
+    """Shortlist objects by their written codes, then rank those by their true vectors.
+
+    The shortlist is as many times ``top_k`` as a sample of the queries needs for the ``recall``. Where the codes
+    are too coarse to reach it, the search is exact.
+    """
     spark, key = queries.sparkSession, [*columns.within, columns.object_id]
     codebook = Codebook.from_frame(VersionedTable(spark, f"{index_dir}/codebook").read())
     asked = queries.select(*columns.query, "embedding", F.lit(top_k).alias("top_k")).where("top_k > 0")
-    n_listed = F.least(F.col("top_k").cast("bigint") * surplus, F.lit(_MAX_INT))
-    shortlist = nearest_codes(asked, VersionedTable(spark, f"{index_dir}/codes").read(), codebook, n_listed, columns)
+    asked = materialize(asked.where(F.array_size("embedding") == codebook.dimension), "queries")
+
+    def shortlisted(some: DataFrame, surplus: int) -> DataFrame:
+        n_listed = F.least(F.col("top_k").cast("bigint") * surplus, F.lit(_MAX_INT))
+        return nearest_codes(some, VersionedTable(spark, f"{index_dir}/codes").read(), codebook, n_listed, columns)
+
+    sample = materialize(asked.orderBy(F.xxhash64(*columns.query)).limit(_MEASURED_QUERIES), "measured-queries")
+    true_hits = nearest_neighbours(sample, vectors, F.col("top_k"), replace(columns, carry=())).drop("hit_rank")
+    places = true_hits.join(shortlisted(sample, _MAX_SURPLUS), [*columns.query, columns.object_id], "left")
+    needed = F.coalesce(_MAX_SURPLUS * (F.col("hit_rank") / F.col("top_k")), F.lit(math.inf))
+    surplus = places.agg(F.percentile_approx(needed, recall)).first()[0] or math.inf
+    if surplus == math.inf:
+        return nearest_neighbours(asked, vectors, F.col("top_k"), columns)
+
+    shortlist = shortlisted(asked, math.ceil(surplus))
     remeasured = (
         materialize(shortlist.select(*columns.query, columns.object_id), "shortlist")
         .join(vectors.select(*key, F.col("embedding").alias("stored")), key)

@@ -170,10 +170,11 @@ def recall_by_probes(
     def in_probe_order(counts: str) -> Column:
         return F.transform("probe_order", lambda cell: or_zero(F.try_element_at(counts, cell))).alias(counts)
 
+    key, sizes = REQUEST_SEARCH.query, requests.groupBy("collection_name").count()
+    answered = cells.with_probe_order(requests).join(cell_counts(hits, key, "hits"), key)
+    candidates = materialize(cell_counts(members, ["collection_name"], "candidates"), "cell-sizes")
     per_position = (
-        cells.with_probe_order(requests)
-        .join(cell_counts(hits, REQUEST_SEARCH.query, "hits"), REQUEST_SEARCH.query)
-        .join(materialize(cell_counts(members, ["collection_name"], "candidates"), "cell-sizes"), "collection_name")
+        join_hot_keys(answered, candidates, "collection_name", sizes=sizes)
         .select(F.posexplode(F.arrays_zip(in_probe_order("hits"), in_probe_order("candidates"))))
         .groupBy("pos")
         .agg(F.sum("col.hits").alias("hits"), F.sum("col.candidates").alias("candidates"))

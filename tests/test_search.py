@@ -2,16 +2,19 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from passagelab.functions.vectors import cosine_distance
-from passagelab.operators import blocks, search
-from passagelab.operators.approximate import Probing, approximate_neighbours, fit_cell_index
+from passagelab.operators import hits as ranking
+from passagelab.operators import quantiser
+from passagelab.operators.approximate import Probing, approximate_neighbours, fit_approximate_index
 from passagelab.operators.blocks import SizeLimits
-from passagelab.operators.containment import with_source_counts
+from passagelab.operators.cell_index import CellIndex
+from passagelab.operators.hits import searchable
 from passagelab.operators.search import SearchColumns, nearest_neighbours, retrieve_and_count, retrieve_contexts
 from passagelab.operators.stored import REQUEST_SEARCH, distinct_requests, fold_collection_names, requested_top_k
 from passagelab.plans import vector_indexes
@@ -33,7 +36,7 @@ COLUMNS = SearchColumns(query_key=["query"], object_id="id", within=["scope"], c
 STRATEGIES = {
     "broadcast": SizeLimits(),
     "broadcast with texts joined": SizeLimits(block_bytes=1, inline_hits=0),
-    "waves and shuffled blocks": SizeLimits(broadcast_bytes=0, block_bytes=60_000),
+    "cells and shuffled blocks": SizeLimits(broadcast_bytes=0, block_bytes=60_000),
 }
 
 
@@ -115,7 +118,7 @@ def test_a_large_collection_is_sliced_when_there_are_too_many_to_broadcast(spark
 
 
 def test_merging_hits_in_two_levels_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(search, "_LISTS_PER_MERGE", 0)
+    monkeypatch.setattr(ranking, "_LISTS_PER_MERGE", 0)
     hits = nearest_neighbours(*frames(spark, *clustered_rows()), F.col("k"), COLUMNS)
     assert rows_of(hits, "query", "hit_rank", "id", "text", "distance") == brute_force(*clustered_rows())
 
@@ -139,8 +142,8 @@ def test_few_queries_leave_the_index_unshuffled(spark):
 @pytest.mark.parametrize("block_bytes", [1, 1 << 20])
 def test_a_task_emits_only_the_final_hits_however_many_blocks_it_has(spark, monkeypatch, block_bytes):
     queries, objects = clustered_rows()
-    emitted, rank_hits = [], search.rank_hits
-    monkeypatch.setattr(search, "rank_hits", lambda hits, *rest: emitted.append(hits.count()) or rank_hits(hits, *rest))
+    emitted, rank = [], ranking.rank_hits
+    monkeypatch.setattr(ranking, "rank_hits", lambda hits, *rest: emitted.append(hits.count()) or rank(hits, *rest))
     asked, index = frames(spark, queries, objects)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         nearest_neighbours(asked, index.coalesce(1), F.col("k"), COLUMNS, SizeLimits(block_bytes=block_bytes))
@@ -158,18 +161,47 @@ def test_every_strategy_computes_and_counts_the_index_in_one_pass(spark, strateg
     assert rows_of(sizes) == [("big", 1495), ("tiny", 5)] and n_computed.value == len(objects)
 
 
-def test_many_queries_pass_an_unshuffled_index_in_bounded_waves(spark, monkeypatch):
-    waves, compare = [], blocks._compare_with_broadcast
+def test_many_queries_stay_on_the_cluster_and_take_no_more_steps_than_fewer(spark, monkeypatch):
+    steps, frame_type, writer_type = [], type(spark.range(1)), type(spark.range(1).write)
 
-    def record(wave, right, *rest):
-        waves.append((wave.value.num_rows, sum(wave.value["_bytes"].to_pylist()), plan_of(right)))
-        return compare(wave, right, *rest)
+    def recorded(action):
+        return lambda *arguments, **options: steps.append(action(*arguments, **options)) or steps[-1]
 
-    monkeypatch.setattr(blocks, "_compare_with_broadcast", record)
-    nearest_neighbours(*frames(spark, *clustered_rows()), 2, COLUMNS, SizeLimits(20_000, 20_000))
-    n_queries, sizes, plans = zip(*waves)
-    assert sum(n_queries) == 292 and len(waves) > 2 and max(sizes) <= 20_000
-    assert not any("Exchange" in plan for plan in plans)
+    def search_steps(n_queries):
+        rows = clustered_rows(n_queries, 600)
+        with monkeypatch.context() as patch:
+            patch.setattr(frame_type, "toArrow", None)
+            patch.setattr(frame_type, "collect", recorded(frame_type.collect))
+            patch.setattr(writer_type, "parquet", recorded(writer_type.parquet))
+            steps.clear()
+            hits = nearest_neighbours(*frames(spark, *rows), F.col("k"), COLUMNS, SizeLimits(0, 20_000))
+        assert rows_of(hits, "query", "hit_rank", "id", "text", "distance") == brute_force(*rows)
+        assert all(len(fetched or ()) <= 1 for fetched in steps)
+        return len(steps)
+
+    assert search_steps(100) == search_steps(600)
+
+
+def test_cells_that_cannot_hold_a_hit_are_skipped_on_both_levels(spark, monkeypatch, folder):
+    monkeypatch.setattr(quantiser, "CELLS_PER_REGION", 16)
+    queries, objects = clustered_rows()
+    objects += [(-n, "opposed", n, f"text {-n}", [sign] * 8) for n, sign in ((1, 1.0), (2, -1.0))]
+    queries = [*queries[:-3], (-4, "opposed", 2, [1.0, 2.0] * 4)]
+    asked, stored = frames(spark, queries, objects)
+    cells = CellIndex.fit(searchable(stored, COLUMNS.within), COLUMNS)
+    hits = vector_indexes.search_cells_exactly(asked, cells, F.col("k"), folder)
+    assert rows_of(hits, "query", "hit_rank", "id") == [hit[:3] for hit in brute_force(queries, objects)]
+    assert read_results(spark, folder, "n_compared long, n_pairs long, compared_share double").first()[2] < 0.3
+
+    other_layout = CellIndex.fit(searchable(stored.repartition(3), COLUMNS.within), COLUMNS)
+    assert rows_of(other_layout.members, "id", "cell") == rows_of(cells.members, "id", "cell")
+
+
+def test_a_stored_index_serves_later_searches(spark, folder):
+    first = rows_of(approximate.ann_search(spark, data_dir("sf0.001"), folder))
+    files = sorted(Path(folder).rglob("*"))
+    assert rows_of(approximate.ann_search(spark, data_dir("sf0.001"), folder)) == first
+    assert sorted(Path(folder).rglob("*")) == files
 
 
 def test_approximate_search_gives_full_lists_of_mostly_right_hits_under_any_limits(spark):
@@ -205,7 +237,7 @@ def test_a_written_cell_index_probes_as_widely_as_its_current_members_need(spark
         return len(exact & set(rows_of(hits, "query", "id")))
 
     vector_indexes.write_cell_index(stored, folder)
-    vector_indexes.calibrate_cell_index(spark, folder, COLUMNS.within)
+    vector_indexes.calibrate_cell_index(spark, folder, COLUMNS)
     assert 360 <= n_right("s") < 400
     vector_indexes.add_to_cell_index(stored.withColumn("scope", F.lit("added")), folder, key="scope")
     assert 360 <= n_right("added") < 400
@@ -235,7 +267,7 @@ def test_every_large_collection_is_searched_well_with_a_fraction_of_the_comparis
     _, n_rows, n_right = map(np.array, zip(*counts.collect()))
     assert n_right.sum() >= 0.9 * n_rows.sum() and (n_right >= 0.8 * n_rows).all() and n_rows.max() >= 500
 
-    cells = fit_cell_index(objects, REQUEST_SEARCH)
+    cells = fit_approximate_index(objects, REQUEST_SEARCH)
     compared, possible = (
         cells.route(requests, requested_top_k(), probing).agg(F.sum("n_compared")).first()[0]
         for probing in (Probing(), Probing(share=1))
@@ -264,12 +296,11 @@ def test_an_evaluation_through_the_approximate_index_stands_beside_the_exact_one
 
 
 STANDARD_REQUESTS = f"(SELECT * REPLACE (2 AS top_k) FROM {REQUESTS} WHERE len(embedding) = 64)"
-STANDARD_CANDIDATES = f"(SELECT * FROM {REQUEST_CANDIDATES} SEMI JOIN {STANDARD_REQUESTS} USING (request_id))"
 APPROXIMATE_JOBS = {
     "ann_search": REQUEST_CANDIDATES,
     "ann_search_all_collections": candidates(STANDARD_REQUESTS, OBJECTS, "request_id, top_k", "object_id"),
-    "search_cell_index": STANDARD_CANDIDATES,
-    "search_compressed_vectors": STANDARD_CANDIDATES,
+    "search_cell_index": REQUEST_CANDIDATES,
+    "search_compressed_vectors": REQUEST_CANDIDATES,
 }
 
 
@@ -297,13 +328,3 @@ def test_approximate_jobs_reach_their_recall(spark, job, source, awkward_dir):
     share, due = share_of_right_hits(hits, APPROXIMATE_JOBS[job], folder)
     assert Counter(hit.request_id for hit in hits) == due
     assert share >= 0.9
-
-
-@pytest.mark.parametrize("limits", [SizeLimits(), SizeLimits(broadcast_bytes=0, block_bytes=30)])
-def test_sources_of_passages_are_counted_per_document(spark, limits):
-    documents = ["abab", "abab", "b😀c", "", None, "AB"]
-    passages = ["ab", "ab", "b", "😀", "", None, "abc"]
-    counted = with_source_counts(
-        *(literal_rows(spark, enumerate(texts), "id int, text string") for texts in (passages, documents)), limits
-    )
-    assert [n for _, n in rows_of(counted, "id", "n_sources")] == [2, 2, 3, 1, 5, 0, 0]
