@@ -6,10 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, Protocol
 
-from passagelab.clients.endpoint import JsonEndpoint
+from passagelab.clients.endpoint import HTTP_TOO_MANY_REQUESTS, JsonEndpoint, ThrottledError
 
 HTTP_OK = 200
-HTTP_TOO_MANY_REQUESTS = 429
 
 
 @dataclass(frozen=True)
@@ -24,7 +23,7 @@ class ChatClient(Protocol):
     """Sends prompts to a chat model."""
 
     def complete(self, request: ChatRequest) -> str | None:
-        """The model's reply. Raising, or returning None, counts as a failed call."""
+        """The model's reply. Raising, or returning None, counts as a failed call, but for ``ThrottledError``."""
 
     def close(self) -> None:
         """Release the connection."""
@@ -57,6 +56,8 @@ class RecordedChatClient:
         call = request.metadata["recorded"].pop(0)
         if call["http_status"] is None:
             raise TimeoutError("the model did not answer")
+        if call["http_status"] == HTTP_TOO_MANY_REQUESTS:
+            raise ThrottledError()
         if call["http_status"] != HTTP_OK:
             raise ConnectionError(f"HTTP status {call['http_status']}")
         return call["reply"]

@@ -4,12 +4,25 @@ from __future__ import annotations
 
 import json
 import os
+import urllib.error
 import urllib.request
 from typing import Any
 
 # Set on the executors. A key is never a job argument, so it stays out of plans and logs.
 API_KEY_VARIABLE = "PASSAGELAB_API_KEY"
 
+HTTP_TOO_MANY_REQUESTS = 429
+# How long to wait if a service throttles a call without saying for how long.
+_DEFAULT_WAIT_MS = 2000
+
+
+class ThrottledError(ConnectionError):
+    """The service is over its rate limit, and asks to be called again after ``wait_ms`` at the earliest."""
+
+    def __init__(self, wait_ms: int = _DEFAULT_WAIT_MS) -> None:
+        super().__init__(f"HTTP status {HTTP_TOO_MANY_REQUESTS}")
+        self.wait_ms = wait_ms
+
 
 class JsonEndpoint:
     """Posts JSON with a bearer token from the environment of the process that creates it."""
@@ -24,5 +37,11 @@ class JsonEndpoint:
         """The decoded answer. An error status raises."""
         request = urllib.request.Request(self.url, json.dumps(payload).encode(), {"Content-Type": "application/json"})
         request.add_unredirected_header("Authorization", f"Bearer {os.environ[API_KEY_VARIABLE]}")
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                return json.load(response)
+        except urllib.error.HTTPError as error:
+            if error.code != HTTP_TOO_MANY_REQUESTS:
+                raise
+            seconds = error.headers.get("Retry-After", "").strip()
+            raise ThrottledError(1000 * int(seconds) if seconds.isdecimal() else _DEFAULT_WAIT_MS) from error

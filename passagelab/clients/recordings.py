@@ -4,16 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from passagelab.operators.calls import RetryPolicy
 from passagelab.operators.grouping import first_n_per_key, ordered_list
+from passagelab.operators.hot_keys import join_hot_keys
 
+# A replayed call does not get better by waiting.
+REPLAY_RETRIES = RetryPolicy(max_calls=3, backoff_seconds=0)
 
-def with_recordings(rows: DataFrame, log: DataFrame, key: str, order: Sequence[str], max_calls: int) -> DataFrame:
+
+def with_recordings(
+    rows: DataFrame, log: DataFrame, key: str, order: Sequence[str], max_calls: int, is_free: Column | None = None
+) -> DataFrame:
     """Add ``recorded``: the distinct log rows of the row's ``key`` that ``max_calls`` calls can reach.
 
-    ``order`` must identify a call. The list is null for a row that the log does not mention.
+    ``order`` must identify a call. One that ``is_free`` uses up none of the calls. The list is null for a row that the
+    log does not mention.
     """
-    payload = [column for column in log.columns if column != key and column not in order]
-    reachable = first_n_per_key(log.distinct(), [key], order, max_calls)
+    payload, calls = [column for column in log.columns if column != key and column not in order], log.distinct()
+    reachable = first_n_per_key(calls if is_free is None else calls.where(~is_free), [key], order, max_calls)
+    if is_free is not None:
+        ends = reachable.groupBy(key).agg(F.when(F.count("*") == max_calls, F.max(F.struct(*order))).alias("_end"))
+        free = join_hot_keys(calls.where(is_free), ends, key, "left")
+        reachable = reachable.unionByName(free.where(F.isnull("_end") | (F.struct(*order) < free["_end"])).drop("_end"))
     return rows.join(reachable.groupBy(key).agg(ordered_list(order, *payload).alias("recorded")), key, "left")

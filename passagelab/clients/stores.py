@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 from typing import Any, Protocol
 
@@ -44,7 +44,7 @@ class SearchClient(Protocol):
         """Whether the collection exists. ``metadata`` holds the columns that the job was asked to pass along."""
 
     def search(self, request: SearchRequest) -> str | None:
-        """The raw response body. Raising counts as a failed call."""
+        """The raw response body. Raising counts as a failed call; ``ConnectionRefusedError`` means an outage."""
 
     def close(self) -> None:
         """Release the connection."""
@@ -83,6 +83,21 @@ class RecordedSearchClient:
         """There is nothing to release."""
 
 
+class InterruptedSearchClient(RecordedSearchClient):
+    """Replays a response log like a store that goes down in the first pass, once it has taken ``n_calls``."""
+
+    def __init__(self, n_calls: int) -> None:
+        self._calls_left = n_calls
+
+    def search(self, request: SearchRequest) -> str | None:
+        """The recorded body after those that the request's earlier ``n_calls`` got, in whichever pass."""
+        self._calls_left -= 1
+        if self._calls_left < 0 and request.metadata["pass_number"] == 1:
+            raise ConnectionRefusedError("the store is down")
+        rest = (request.metadata["recorded"] or [])[request.metadata["n_calls"] :]
+        return super().search(replace(request, metadata={"recorded": rest}))
+
+
 class FolderStoreClient:
     """A dry-run target for exports: each batch lands as a file in a folder that all executors share.
 
@@ -151,4 +166,4 @@ def read_folder_store(spark: SparkSession, folder: str) -> DataFrame:
     objects = spark.read.schema(f"{OBJECT_SCHEMA}, generation bigint").parquet(f"{folder}/objects")
     if exists(spark, f"{folder}/dropped"):
         objects = objects.join(spark.read.parquet(f"{folder}/dropped"), ["collection_name", "generation"], "left_anti")
-    return latest_per_key(objects.drop("generation"), OBJECT_KEY, OBJECT_VERSION)
+    return latest_per_key(objects.drop("generation"), OBJECT_KEY, OBJECT_VERSION).where("embedding IS NOT NULL")

@@ -23,6 +23,7 @@ from passagelab.functions.scalars import let, or_empty
 from passagelab.functions.text import sentence_tokens
 from passagelab.operators.calls import RetryPolicy, call_per_row
 from passagelab.operators.judging import Judge
+from passagelab.operators.pacing import CallBudget, call_within_budget
 
 DEFAULT_PROMPT = (
     "Below are a question and some passages. Copy out, unchanged and one per line, only those sentences of "
@@ -44,6 +45,7 @@ class ChatJudge(Judge):
         retries: how often a failing context is sent.
         concurrency: the number of calls that a task has in flight.
         pass_along: further columns for the client to see as request metadata.
+        budget: if set, it paces the calls of all tasks instead, and adds ``n_throttled`` and ``call_times``.
     """
 
     open_client: Callable[[], ChatClient]
@@ -51,6 +53,7 @@ class ChatJudge(Judge):
     retries: RetryPolicy = RetryPolicy()
     concurrency: int = 1
     pass_along: Sequence[str] = ()
+    budget: CallBudget | None = None
 
     def __post_init__(self) -> None:
         try:
@@ -68,9 +71,12 @@ class ChatJudge(Judge):
                 or_empty("retrieved_chunks"), lambda chunk: F.arrays_overlap(sentence_tokens(chunk), picked)
             ),
         )
+        if self.budget:
+            answered = call_within_budget(contexts, self.open_client, ask, inputs, reply, self.retries, self.budget)
+        else:
+            answered = call_per_row(contexts, self.open_client, ask, inputs, reply, self.retries, self.concurrency)
         return (
-            call_per_row(contexts, self.open_client, ask, inputs, reply, self.retries, self.concurrency)
-            .withColumn("n_sentences", context_sentence_count("retrieved_chunks"))
+            answered.withColumn("n_sentences", context_sentence_count("retrieved_chunks"))
             .withColumn("n_extracted", extracted_sentence_count("reply"))
             .withColumn("context_relevancy", extraction_relevancy("n_extracted", "n_sentences"))
             .withColumn("context_precision", F.when(F.isnotnull("reply"), average_precision(is_quoted)))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -20,17 +21,17 @@ from passagelab.clients.stores import (
     SearchRequest,
     UpsertClient,
 )
-from passagelab.functions.scalars import or_zero
 from passagelab.functions.vectors import DEFAULT_DIMENSION
-from passagelab.operators.calls import RetryPolicy, call_per_row
+from passagelab.operators.breaker import call_until_outage
+from passagelab.operators.calls import RetryPolicy, call_per_row, send_batches
 from passagelab.operators.columns import project
 from passagelab.operators.grouping import latest_per_key
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.operators.responses import passages_of
 from passagelab.operators.search import STORE_TOP_K
 
-
-class ExportError(RuntimeError):
-    """The store kept refusing a call."""
+_REQUEST_COLUMNS = ["collection_name", "embedding", "top_k"]
+_PASSAGES = StructField("retrieved_chunks", ArrayType(StringType()))
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ class StoreAccess:
         request_columns: further columns that the client gets with each search.
         collection_columns: further columns, equal for all requests of a collection, that it gets with the
             question whether that collection exists.
+        max_refusals: where lookups can be deferred, a client gives up after so many refused calls in a row.
     """
 
     open_client: Callable[[], SearchClient]
@@ -50,6 +52,7 @@ class StoreAccess:
     concurrency: int = 1
     request_columns: Sequence[str] = ()
     collection_columns: Sequence[str] = ()
+    max_refusals: int = 3
 
 
 def upsert_objects(
@@ -67,9 +70,9 @@ def upsert_objects(
     def declare(client: UpsertClient, names: pa.Table) -> None:
         client.declare(names["collection_name"][0].as_py(), dimension)
 
-    _send(objects.select("collection_name").distinct(), open_client, declare, 1, retries)
+    send_batches(objects.select("collection_name").distinct(), open_client, declare, 1, retries)
     latest = latest_per_key(project(objects, OBJECT_SCHEMA), OBJECT_KEY, OBJECT_VERSION)
-    return _send(latest, open_client, _upsert, batch_size, retries)
+    return send_batches(latest, open_client, _upsert, batch_size, retries)
 
 
 def replace_collection(
@@ -82,38 +85,15 @@ def replace_collection(
 ) -> int:
     """Empty a collection, declare it anew and send objects with distinct keys, without a shuffle. Returns how many."""
     with closing(open_client()) as client:
-        _insist(retries, client.drop, name)
-        _insist(retries, client.declare, name, dimension)
-    return _send(project(objects, OBJECT_SCHEMA), open_client, _upsert, batch_size, retries)
+        retries.insist(client.drop, name)
+        retries.insist(client.declare, name, dimension)
+    return send_batches(project(objects, OBJECT_SCHEMA), open_client, _upsert, batch_size, retries)
 
 
 def _upsert(client: UpsertClient, batch: pa.Table) -> None:
     client.upsert(batch)
 
 
-def _insist(retries: RetryPolicy, call: Callable[..., None], *arguments: Any) -> None:
-    outcome = retries.run(call, *arguments)
-    if outcome.error_text:
-        raise ExportError(f"The store refused a call {outcome.n_calls} times: {outcome.error_text}")
-
-
-def _send(
-    rows: DataFrame,
-    open_client: Callable[[], UpsertClient],
-    call: Callable[[UpsertClient, pa.Table], None],
-    batch_size: int,
-    retries: RetryPolicy,
-) -> int:
-    def send_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(open_client()) as client:
-            for batch in batches:
-                for start in range(0, batch.num_rows, batch_size):
-                    _insist(retries, call, client, pa.Table.from_batches([batch.slice(start, batch_size)]))
-                yield pa.record_batch({"n_sent": [batch.num_rows]})
-
-    return rows.mapInArrow(send_partition, "n_sent bigint").agg(or_zero(F.sum("n_sent"))).first()[0]
-
-
 def look_up_passages(
     requests: DataFrame,
     open_client: Callable[[], SearchClient],
@@ -126,18 +106,25 @@ def look_up_passages(
     Adds ``n_calls``, ``succeeded``, ``retrieved_chunks`` and ``error_text``. A bad response is retried like
     a failed call. A failed request has a null list, which sets it apart from one without hits.
     """
+    inputs, search = [*_REQUEST_COLUMNS, *pass_along], partial(_search, pass_along)
+    answered = call_per_row(requests, open_client, search, inputs, _PASSAGES, retries, concurrency)
+    return answered.withColumn("succeeded", F.isnull("error_text"))
 
-    def search(client: SearchClient, row: dict[str, Any]) -> list[str | None]:
-        top_k = STORE_TOP_K if row["top_k"] is None else row["top_k"]
-        metadata = {column: row[column] for column in pass_along}
-        return passages_of(client.search(SearchRequest(row["collection_name"], row["embedding"], top_k, metadata)))
 
-    inputs = ["collection_name", "embedding", "top_k", *pass_along]
-    passages = StructField("retrieved_chunks", ArrayType(StringType()))
-    answered = call_per_row(requests, open_client, search, inputs, passages, retries, concurrency)
+def look_up_until_outage(requests: DataFrame, store: StoreAccess) -> DataFrame:
+    """:func:`look_up_passages` behind a circuit breaker; see :func:`call_until_outage`."""
+    inputs, search = [*_REQUEST_COLUMNS, *store.request_columns], partial(_search, store.request_columns)
+    limits = store.retries, store.concurrency, store.max_refusals
+    answered = call_until_outage(requests, store.open_client, search, inputs, _PASSAGES, *limits)
     return answered.withColumn("succeeded", F.isnull("error_text"))
 
 
+def _search(pass_along: Sequence[str], client: SearchClient, row: dict[str, Any]) -> list[str | None]:
+    top_k = STORE_TOP_K if row["top_k"] is None else row["top_k"]
+    metadata = {column: row[column] for column in pass_along}
+    return passages_of(client.search(SearchRequest(row["collection_name"], row["embedding"], top_k, metadata)))
+
+
 def look_up_if_present(requests: DataFrame, store: StoreAccess) -> DataFrame:
     """:func:`look_up_passages` after asking the store once per collection whether it exists. Adds ``is_present``.
 
@@ -151,7 +138,7 @@ def look_up_if_present(requests: DataFrame, store: StoreAccess) -> DataFrame:
     names = requests.select("collection_name", *store.collection_columns).dropDuplicates(["collection_name"])
     answer = StructField("is_present", BooleanType())
     checks = call_per_row(names, store.open_client, ask, names.columns, answer, store.retries, store.concurrency)
-    checked = requests.join(checks.select("collection_name", "is_present", "error_text"), "collection_name")
+    checked = join_hot_keys(requests, checks.select("collection_name", "is_present", "error_text"), "collection_name")
 
     present = checked.where("is_present").drop("error_text")
     reason = F.coalesce("error_text", F.lit("the collection does not exist"))

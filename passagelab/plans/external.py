@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.clients.stores import UpsertClient
+from passagelab.clients.sync import SyncClient
 from passagelab.operators.calls import RetryPolicy
 from passagelab.operators.chunking import Chunking
 from passagelab.operators.embedding import Embedder, HashedEmbedder
 from passagelab.operators.external_store import StoreAccess, look_up_if_present, replace_collection
 from passagelab.operators.judging import Judge, LexicalJudge, metric_means
+from passagelab.operators.store_sync import sync_collection
 from passagelab.operators.stored import with_object_faults
 from passagelab.plans.evaluation import Evaluation
 from passagelab.plans.indexing import embedded_chunks
@@ -38,6 +40,33 @@ def index_to_store(
     The chunks are kept under ``<output_dir>/chunks`` first, those that a store cannot take apart and with their
     ``fault``. So a model that fails leaves the store as it was, and a retried task embeds nothing again.
     """
+    accepted = _keep_objects(documents, output_dir, collection_name, chunking, embedder)
+    replace_collection(collection_name.lower(), accepted, open_client, embedder.dimension, batch_size, retries)
+    return accepted
+
+
+def sync_to_store(
+    documents: DataFrame,
+    open_client: Callable[[], SyncClient],
+    output_dir: str,
+    collection_name: str = DEFAULT_COLLECTION,
+    chunking: Chunking = Chunking(),
+    embedder: Embedder = HashedEmbedder(),
+    batch_size: int = 1000,
+    retries: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """Leave the store as :func:`index_to_store` would, but keep the collection live and send only what differs.
+
+    Returns each ``chunk_id`` that was touched with its ``action``, as kept under ``<output_dir>/actions``.
+    """
+    accepted = _keep_objects(documents, output_dir, collection_name, chunking, embedder)
+    actions = sync_collection(collection_name.lower(), accepted, open_client, embedder.dimension, batch_size, retries)
+    return keep(actions, f"{output_dir}/actions")
+
+
+def _keep_objects(
+    documents: DataFrame, output_dir: str, collection_name: str, chunking: Chunking, embedder: Embedder
+) -> DataFrame:
     objects = embedded_chunks(documents, chunking, embedder).select(
         F.lit(collection_name).alias("collection_name"),
         F.col("id").alias("chunk_id"),
@@ -47,7 +76,6 @@ def index_to_store(
         F.lit(datetime.now(timezone.utc)).alias("written_at"),
     )
     accepted, _ = keep_with_quarantine(with_object_faults(objects, embedder.dimension), f"{output_dir}/chunks", "fault")
-    replace_collection(collection_name.lower(), accepted, open_client, embedder.dimension, batch_size, retries)
     return accepted
 
 

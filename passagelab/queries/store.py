@@ -7,21 +7,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagelab.clients.recordings import with_recordings
-from passagelab.clients.stores import FolderStoreClient, RecordedSearchClient, read_folder_store
-from passagelab.operators.calls import RetryPolicy
+from passagelab.clients.recordings import REPLAY_RETRIES, with_recordings
+from passagelab.clients.stores import (
+    OBJECT_KEY,
+    FolderStoreClient,
+    InterruptedSearchClient,
+    RecordedSearchClient,
+    read_folder_store,
+)
+from passagelab.clients.sync import open_folder_for_sync
+from passagelab.operators.changes import apply_changes
 from passagelab.operators.external_store import StoreAccess, look_up_passages
+from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.operators.stored import distinct_requests, fold_collection_names, with_object_faults
-from passagelab.plans.external import evaluate_store_requests, index_to_store
+from passagelab.plans.external import evaluate_store_requests, index_to_store, sync_to_store
+from passagelab.plans.lookups import look_up_in_passes
 from passagelab.plans.migration import export_objects
 from passagelab.reports.store import audit_recall, catalog, coverage, daily_health, reconcile, rewrite_drift
+from passagelab.sources.collections import DEFAULT_COLLECTION
 from passagelab.sources.files import to_uri
 from passagelab.sources.scratch import materialize, output_folder
 from passagelab.sources.tables import Tables
-from passagelab.sources.versioned import keep, keep_with_quarantine
+from passagelab.sources.versioned import VersionedTable, keep, keep_with_quarantine
 
-# A replayed call does not get better by waiting.
-_REPLAY_RETRIES = RetryPolicy(max_calls=3, backoff_seconds=0)
+_CALLS_BEFORE_OUTAGE = 32
 
 
 def validate_stored_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,28 +59,53 @@ def index_into_store(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_folder_store(spark, f"{folder}/store").drop("object_id", "written_at")
 
 
+def sync_live_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Send a live store only what the change log has altered, and show what became of each of its objects.
+
+    The store is the one that :func:`index_into_store` fills, which is done first if it has not been yet.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    if not VersionedTable(spark, f"{folder}/chunks").exists():
+        index_into_store(spark, data_dir, folder)
+    documents = apply_changes(tables.documents(), tables.read("corpus_changes"))
+    actions = sync_to_store(documents, open_folder_for_sync(spark, f"{folder}/store"), folder)
+    touched = actions.withColumn("collection_name", F.lit(DEFAULT_COLLECTION))
+    objects = read_folder_store(spark, f"{folder}/store").join(touched, OBJECT_KEY, "full")
+    return objects.select(*OBJECT_KEY, F.coalesce("action", F.lit("kept")).alias("action"), "text", "embedding")
+
+
 def store_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fetch every request's passages through a store client with retries, here replaying the response log.
 
     The requests that failed are also written with their last error.
     """
     replayed = _requests_with_responses(Tables(spark, data_dir)).drop("question")
-    answered = look_up_passages(replayed, RecordedSearchClient, _REPLAY_RETRIES, pass_along=["recorded"])
+    answered = look_up_passages(replayed, RecordedSearchClient, REPLAY_RETRIES, pass_along=["recorded"])
     failures = answered.where("NOT succeeded").select("request_id", "collection_name", "n_calls", "error_text")
     keep(failures, f"{output_folder(spark, output_dir)}/failed-requests")
     return answered.select("request_id", "n_calls", "succeeded", "retrieved_chunks")
 
 
+def lookup_through_outage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fetch every request's passages from a store that goes down early in the first pass and is back for the second."""
+    open_client = partial(InterruptedSearchClient, _CALLS_BEFORE_OUTAGE)
+    store = StoreAccess(open_client, REPLAY_RETRIES, request_columns=["recorded", "pass_number", "n_calls"])
+    replayed = _requests_with_responses(Tables(spark, data_dir)).drop("question")
+    answered = look_up_in_passes(replayed, store, output_folder(spark, output_dir), pause_seconds=0)
+    return answered.select("request_id", "pass_number", "n_refused", "n_calls", "succeeded", "retrieved_chunks")
+
+
 def evaluate_through_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The mean scores of every collection of a store, here replayed from its dump and log, with its failed lookups."""
     tables = Tables(spark, data_dir)
     objects = fold_collection_names(tables.read("stored_chunks"))
     dumped = objects.groupBy("collection_name").agg(F.count("*").alias("n_dumped"))
-    requests = materialize(_requests_with_responses(tables).join(dumped, "collection_name", "left"), "requests")
+    sizes = fold_collection_names(tables.read("search_requests")).groupBy("collection_name").count()
+    requests = join_hot_keys(_requests_with_responses(tables), dumped, "collection_name", "left", sizes)
     store = StoreAccess(
-        RecordedSearchClient, _REPLAY_RETRIES, request_columns=["recorded"], collection_columns=["n_dumped"]
+        RecordedSearchClient, REPLAY_RETRIES, request_columns=["recorded"], collection_columns=["n_dumped"]
     )
-    return evaluate_store_requests(requests, store, output_folder(spark, output_dir))
+    return evaluate_store_requests(materialize(requests, "requests"), store, output_folder(spark, output_dir))
 
 
 def collection_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +150,5 @@ def _requests_with_responses(tables: Tables) -> DataFrame:
         tables.read("store_responses"),
         key="request_id",
         order=["answered_at", "response_id"],
-        max_calls=_REPLAY_RETRIES.max_calls,
+        max_calls=REPLAY_RETRIES.max_calls,
     )

@@ -9,7 +9,9 @@ from passagelab.queries.sql_parts import (
     OBJECTS,
     REQUESTS,
     all_finite,
+    chunks,
     distance,
+    hashed,
     judged,
     request_contexts,
     request_hits,
@@ -40,6 +42,19 @@ SELECT collection_name, chunk_id, text, embedding FROM ({EXPORT_TO_STORE}) WHERE
 UNION ALL SELECT 'index', id, text, embedding FROM {CORPUS_INDEX} WHERE {usable("embedding")}
 """
 
+SYNC_LIVE_STORE = f"""
+SELECT collection_name, chunk_id, CASE
+    WHEN old.text IS NULL THEN 'inserted'
+    WHEN new.text IS NULL THEN 'deleted'
+    WHEN old.text <> new.text OR old.embedding <> new.embedding THEN 'updated'
+    ELSE 'kept'
+END AS action, new.text, new.embedding
+FROM ({INDEX_INTO_STORE}) AS old FULL JOIN (
+    SELECT collection_name, chunk_id, text, embedding FROM ({EXPORT_TO_STORE}) WHERE collection_name <> 'index'
+    UNION ALL SELECT 'index', id, text, embedding FROM {hashed(chunks(CHANGED_CORPUS))} WHERE {usable("embedding")}
+) AS new USING (collection_name, chunk_id)
+"""
+
 STORE_LOOKUP = f"""
 WITH calls AS (
     SELECT response_id, row_number() OVER (PARTITION BY request_id ORDER BY answered_at, response_id) AS n

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from passagelab.clients.chat import HTTP_TOO_MANY_REQUESTS
+from passagelab.clients.endpoint import HTTP_TOO_MANY_REQUESTS
 from passagelab.functions.metrics import average_precision, reciprocal_rank, shared_token_counts
 from passagelab.functions.scalars import or_zero, ratio_or_zero, utc_day
 from passagelab.operators.chat_judging import is_successful_call, score_logged_replies

@@ -2,6 +2,7 @@
 
 import io
 import json
+import urllib.error
 import urllib.request
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from passagelab.clients.chat import ChatRequest, HostedChatClient
-from passagelab.clients.endpoint import API_KEY_VARIABLE
+from passagelab.clients.endpoint import API_KEY_VARIABLE, ThrottledError
 from passagelab.clients.models import PROVIDERS, UnknownModelError, parse_model, select_model
 from passagelab.clients.sentence_model import SentenceModel, execution_providers
 from passagelab.functions.matrices import unit_rows
@@ -124,3 +125,14 @@ def test_unknown_models_are_errors(specification):
 def test_users_can_add_a_provider():
     embedder = select_model("mine", "tiny", 4, {**PROVIDERS, "mine": lambda name, dimension: lambda: name * dimension})
     assert (embedder.name, embedder.dimension, embedder.load()) == ("mine:tiny", 4, "tiny" * 4)
+
+
+@pytest.mark.parametrize(("headers", "wait_ms"), [({"Retry-After": "7"}, 7000), ({}, 2000)])
+def test_a_throttled_call_tells_how_long_to_wait(hosted, monkeypatch, headers, wait_ms):
+    def refuse(request, timeout):
+        raise urllib.error.HTTPError(URL, 429, "Too Many Requests", headers, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    with pytest.raises(ThrottledError) as raised:
+        HostedChatClient(URL, "judge").complete(ChatRequest("prompt", {}))
+    assert raised.value.wait_ms == wait_ms
