@@ -23,10 +23,12 @@ from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.operators.embedding import Embedder, HashedEmbedder
 from passagelab.operators.external_store import StoreAccess
 from passagelab.operators.judging import Judge, LexicalJudge
+from passagelab.operators.pacing import CallBudget
 from passagelab.operators.search import EVALUATION_TOP_K
-from passagelab.plans.evaluation import EVALUATION_PROBING, Evaluation, evaluate_collection
-from passagelab.plans.external import evaluate_store, index_to_store
+from passagelab.plans.evaluation import Evaluation, evaluate_collection, judge_contexts
+from passagelab.plans.external import evaluate_store, index_to_store, sync_to_store
 from passagelab.plans.guided_tuning import TRIALS_PER_STEP, search_with_model
+from passagelab.plans.hybrid import METHODS
 from passagelab.plans.indexing import (
     INDEX_STAGES,
     STORE_STEP,
@@ -37,6 +39,7 @@ from passagelab.plans.indexing import (
 )
 from passagelab.plans.trials import Trials
 from passagelab.plans.tuning import publish_winner, search_by_halving, search_greedily, search_grid
+from passagelab.reports.corpus import compare_lengths
 from passagelab.session import build_session
 from passagelab.sources.collections import DEFAULT_COLLECTION, Collection
 from passagelab.sources.datasets import dataset_path
@@ -44,7 +47,7 @@ from passagelab.sources.parquet import read_parquet
 from passagelab.sources.questions import DEFAULT_SEPARATOR, read_questions
 from passagelab.sources.results import write_results
 from passagelab.sources.scratch import materialize
-from passagelab.sources.stages import Stages
+from passagelab.sources.stages import LENGTH_BIN_WIDTH, Stages
 from passagelab.sources.tables import SCHEMAS
 from passagelab.sources.versioned import keep
 
@@ -76,7 +79,7 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     collection = Collection(spark, options.root, options.collection)
     if options.stages is None:
         return build_collection(source.read(spark), collection, chunking, embedder)
-    stages = Stages(spark, options.stages, options.run, options.no_reuse)
+    stages = Stages(spark, options.stages, options.run, options.no_reuse, options.bin_width)
     return build_collection_in_stages(source, stages, collection, chunking, embedder)
 
 
@@ -87,17 +90,27 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    probing = Probing(max_share=options.max_share) if options.search == "approximate" else None
-    evaluation = Evaluation(_embedder(spark, options, options.model), options.top_k, _judge(options), probing=probing)
+    probing = Probing(options.recall, max_share=options.max_share) if options.search == "approximate" else None
+    embedder = _embedder(spark, options, options.model)
+    evaluation = Evaluation(embedder, options.top_k, _judge(options), probing=probing, method=options.method)
     questions = read_questions(spark, options.questions, options.separator)
     collection = Collection(spark, options.root, options.collection)
     return evaluate_collection(questions, collection, options.results, evaluation)
 
 
-def _store_index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _compare_runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    before, after = (Stages(spark, options.stages, run, bin_width=options.bin_width) for run in options.runs)
+    return compare_lengths(before, after, INDEX_STAGES)
+
+
+def _judge_contexts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return judge_contexts(spark.read.parquet(options.contexts), options.results, _judge(options))
+
+
+def _send(job: Callable[..., DataFrame], spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     chunking = Chunking(options.chunk_size, options.chunk_overlap)
     documents, embedder = _source(spark, options).read(spark), _embedder(spark, options, options.model)
-    return index_to_store(documents, _client(options), options.output_dir, options.collection, chunking, embedder)
+    return job(documents, _client(options), options.output_dir, options.collection, chunking, embedder)
 
 
 def _store_evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -153,7 +166,9 @@ def _judge(options: argparse.Namespace) -> Judge:
     if options.chat_model is None:
         return LexicalJudge()
     prompt = Path(options.prompt_file).read_text(encoding="utf-8") if options.prompt_file else DEFAULT_PROMPT
-    return ChatJudge(partial(HostedChatClient, *split_hosted_name(options.chat_model)), prompt, concurrency=8)
+    open_client = partial(HostedChatClient, *split_hosted_name(options.chat_model))
+    budget = None if options.calls_per_minute is None else CallBudget(options.calls_per_minute)
+    return ChatJudge(open_client, prompt, concurrency=8, budget=budget)
 
 
 def _trials(spark: SparkSession, options: argparse.Namespace) -> Trials:
@@ -165,7 +180,7 @@ def _trials(spark: SparkSession, options: argparse.Namespace) -> Trials:
 
 def _parser() -> argparse.ArgumentParser:
     shared = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
-    source, collection, store, dictionary, questions, tuning = shared
+    source, collection, store, dictionary, judging, tuning = shared
     source.add_argument("--source", required=True, help="Parquet files of documents, or the root of named datasets")
     source.add_argument("--dataset", help="the name of a dataset under --source")
     source.add_argument("--id-column", default="doc_id", help="pass '' to derive ids from the texts")
@@ -178,11 +193,13 @@ def _parser() -> argparse.ArgumentParser:
         target.add_argument("--collection", default=DEFAULT_COLLECTION)
     dictionary.add_argument("--word-vectors", help="Parquet dictionary for the centroid model")
     dictionary.add_argument("--word-dimension", type=int, default=DEFAULT_DIMENSION, help="the length of its vectors")
+    judging.add_argument("--results", required=True, help="where the results are written")
+    judging.add_argument("--chat-model", help="judge with <model>@<url> instead of the lexical judge")
+    judging.add_argument("--prompt-file", help="template for the chat model, with {question} and {context}")
+    judging.add_argument("--calls-per-minute", type=int, help="the chat model's rate limit for the whole cluster")
+    questions = argparse.ArgumentParser(add_help=False, parents=[judging])
     questions.add_argument("--questions", required=True, help="delimited file with a question column")
     questions.add_argument("--separator", default=DEFAULT_SEPARATOR)
-    questions.add_argument("--results", required=True, help="where the results are written")
-    questions.add_argument("--chat-model", help="judge with <model>@<url> instead of the lexical judge")
-    questions.add_argument("--prompt-file", help="template for the chat model, with {question} and {context}")
     tuning.add_argument("--extra-model", action="append", default=[], help="<provider>:<dimension>:<name>")
 
     parser = argparse.ArgumentParser(prog="passagelab", description=__doc__)
@@ -203,16 +220,28 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--changes", required=True, help="Parquet change log")
     evaluate = add("evaluate", _evaluate, "score a collection on a question file", collection, questions, dictionary)
     evaluate.add_argument("--search", choices=["exact", "approximate"], default="exact")
-    evaluate.add_argument("--max-share", type=float, default=EVALUATION_PROBING.max_share, help="of chunks compared")
-    store_index = add("store-index", _store_index, "index into an external store", source, store, dictionary)
-    store_index.add_argument("--output-dir", required=True, help="where sent and refused chunks are kept")
+    evaluate.add_argument("--recall", type=float, default=Probing.recall, help="that an approximate search aims at")
+    evaluate.add_argument("--max-share", type=float, default=Probing.max_share, help="of the chunks that it compares")
+    evaluate.add_argument("--method", choices=METHODS, default=Evaluation.method)
+    judge = add("judge", _judge_contexts, "score contexts that were retrieved elsewhere", judging)
+    judge.add_argument("--contexts", required=True, help="Parquet files with question and retrieved_chunks")
+    compare_runs = add("compare-runs", _compare_runs, "show how the lengths differ between two indexing runs")
+    compare_runs.add_argument("--stages", required=True, help="the folder that both were kept under")
+    compare_runs.add_argument("runs", nargs=2, metavar="run")
+    sending = source, store, dictionary
+    store_index = add("store-index", partial(_send, index_to_store), "index into an external store", *sending)
+    store_sync = add("store-sync", partial(_send, sync_to_store), "send a live store only what differs", *sending)
     store_evaluate = add("store-evaluate", _store_evaluate, "score an external store", store, questions, dictionary)
-    for subparser in (index, store_index):
+    for subparser in (index, compare_runs):
+        subparser.add_argument("--bin-width", type=int, default=LENGTH_BIN_WIDTH, help="of the kept length histograms")
+    for subparser in (store_index, store_sync):
+        subparser.add_argument("--output-dir", required=True, help="where sent and refused chunks are kept")
+    for subparser in (index, store_index, store_sync):
         subparser.add_argument("--chunk-size", type=int, default=Chunking.chunk_size)
         subparser.add_argument("--chunk-overlap", type=int, default=Chunking.chunk_overlap)
     for subparser in (evaluate, store_evaluate):
         subparser.add_argument("--top-k", type=int, default=EVALUATION_TOP_K)
-    for subparser in (index, refresh, evaluate, store_index, store_evaluate):
+    for subparser in (index, refresh, evaluate, store_index, store_sync, store_evaluate):
         subparser.add_argument("--model", default=HashedEmbedder.name, help=_MODEL_HELP)
 
     tune = add("tune", _tune, "score parameter sets", source, questions, dictionary, tuning)

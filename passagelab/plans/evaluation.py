@@ -17,6 +17,7 @@ from passagelab.operators.embedding import Embedder, HashedEmbedder
 from passagelab.operators.judging import Judge, LexicalJudge, metric_means, summarize_scores
 from passagelab.operators.search import EVALUATION_TOP_K, SearchColumns, retrieve_contexts
 from passagelab.operators.stored import distinct_requests, stored_contexts
+from passagelab.plans.hybrid import METHODS, VECTOR, retrieve_each_way
 from passagelab.plans.indexing import build_collection
 from passagelab.plans.vector_indexes import collection_cells
 from passagelab.sources.collections import Collection
@@ -33,7 +34,8 @@ EVALUATION_PROBING = Probing(max_share=0.3)
 class Evaluation:
     """How questions are embedded, how many chunks each keeps, who reorders and who judges them.
 
-    With ``probing``, a collection is searched through its approximate index instead of exactly.
+    Chunks are found by one of the ``METHODS``: by keywords, by vectors or by both. With ``probing``, the vectors are
+    searched through the collection's approximate index instead of exactly.
     """
 
     embedder: Embedder = HashedEmbedder()
@@ -41,10 +43,13 @@ class Evaluation:
     judge: Judge = LexicalJudge()
     reranker: Reranker | None = None
     probing: Probing | None = None
+    method: str = VECTOR
 
     def __post_init__(self) -> None:
         if self.top_k < 1:
             raise ValueError(f"top_k must be at least 1, not {self.top_k}")
+        if self.method not in ((VECTOR,) if self.probing else METHODS):
+            raise ValueError(f"method must be one of {METHODS}, and {VECTOR!r} for an approximate search")
 
 
 def score_questions(
@@ -65,8 +70,10 @@ def score_questions(
     asked = embedded.withColumn("_vector", F.col("embedding"))
     if evaluation.probing:
         contexts = collection_cells(collection, columns).retrieve_contexts(asked, index, depth, evaluation.probing)
-    else:
+    elif evaluation.method == VECTOR:
         contexts = retrieve_contexts(asked, index, depth, columns)
+    else:
+        contexts = retrieve_each_way(asked, collection, depth, [evaluation.method], columns)
     retrieved = stages.keep("retrieve", contexts.withColumnRenamed("_vector", "embedding"))
     if reranker:
         lists = ["retrieved_chunks", "chunk_ids", "distances"]
@@ -112,6 +119,26 @@ def compare_searches(
     return both
 
 
+def compare_methods(
+    questions: DataFrame, collection: Collection, results_path: str, evaluation: Evaluation = Evaluation()
+) -> DataFrame:
+    """Score each question under keyword, vector and hybrid retrieval, and write the means of each ``method`` as CSV."""
+    collection.check(evaluation.embedder)
+    stages = Stages(questions.sparkSession, results_path, "stages")
+    embedded = stages.keep("embed", evaluation.embedder.embed(questions, text="question"))
+    retrieved = stages.keep("retrieve", retrieve_each_way(embedded, collection, evaluation.top_k))
+    scored = stages.keep("score", evaluation.judge.score(retrieved))
+    write_results(summarize_scores(scored, ["method"]), f"{results_path}/means")
+    return scored
+
+
+def judge_contexts(contexts: DataFrame, results_path: str, judge: Judge = LexicalJudge()) -> DataFrame:
+    """Keep every context's scores, or its last error, under ``<results_path>/scores``, and write the means as CSV."""
+    scored = keep(judge.score(contexts), f"{results_path}/scores")
+    write_results(summarize_scores(scored), f"{results_path}/means")
+    return scored
+
+
 def evaluate_uploads(
     files: DataFrame,
     corpus: DataFrame,

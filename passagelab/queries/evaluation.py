@@ -12,6 +12,7 @@ from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.plans.evaluation import (
     Evaluation,
     compare_chunkings,
+    compare_methods,
     compare_searches,
     evaluate_collection,
     evaluate_request_log,
@@ -46,6 +47,15 @@ def evaluate_approximate_retrieval(spark: SparkSession, data_dir: str, output_di
     return compare_searches(tables.read("eval_questions"), collection, folder)
 
 
+def evaluate_hybrid_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each question's scores under keyword, vector and fused retrieval, which shows what the embeddings add."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    collection = Collection(spark, folder)
+    build_collection(tables.documents(), collection)
+    scored = compare_methods(tables.read("eval_questions"), collection, folder)
+    return scored.select("question_id", "method", "chunk_ids", *METRICS)
+
+
 def profile_evaluation_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the data after each evaluation step and summarise its questions, vectors, chunks and scores."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)

@@ -5,11 +5,13 @@ from passagelab.queries.sql_parts import (
     CORPUS_INDEX,
     EMBEDDED_QUESTIONS,
     METRIC_MEANS,
+    candidates,
     chunks,
     contexts,
     hashed,
     judged,
     request_contexts,
+    tokens,
 )
 
 _CONTEXTS = contexts(EMBEDDED_QUESTIONS, CORPUS_INDEX)
@@ -82,3 +84,45 @@ FROM {judged("single_hits")} JOIN corpus ON doc_id = split_part(chunk_id, '_', 1
 
 # All columns of resume_evaluation but the pass in which a row was kept.
 UNINTERRUPTED_SCORES = f"SELECT context_id, context_relevancy, context_precision FROM {judged('retrieved_contexts')}"
+
+# The first 25 chunks of every question by BM25, from scoring all that share a token with it.
+KEYWORD_HITS = f"""
+WITH sized AS MATERIALIZED (SELECT id, {tokens("text")} AS words FROM {chunks()}),
+postings AS (
+    SELECT *, count(*) OVER (PARTITION BY token) AS n
+    FROM (SELECT *, count(*) AS f FROM (SELECT id, len(words) AS size, unnest(words) AS token FROM sized) GROUP BY ALL)
+)
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, id)::INT AS hit_rank, id, score
+FROM (
+    SELECT question_id, id, round(fsum(
+        ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean_size))
+    ), 9) AS score
+    FROM (SELECT DISTINCT question_id, unnest({tokens("question")}) AS token FROM eval_questions)
+    JOIN postings USING (token), (SELECT count(*) AS total, avg(len(words)) AS mean_size FROM sized)
+    GROUP BY ALL
+)
+QUALIFY hit_rank <= 25
+"""
+
+EVALUATE_HYBRID_RETRIEVAL = f"""
+WITH listed AS MATERIALIZED (
+    SELECT question_id, 'keyword' AS method, id, hit_rank FROM ({KEYWORD_HITS})
+    UNION ALL
+    SELECT question_id, 'vector', id, row_number() OVER (PARTITION BY question_id ORDER BY distance, id) AS hit_rank
+    FROM {candidates(EMBEDDED_QUESTIONS, CORPUS_INDEX, "question_id", "id")} QUALIFY hit_rank <= 25
+),
+fused AS (
+    SELECT question_id, 'hybrid', id,
+           row_number() OVER (PARTITION BY question_id ORDER BY round(sum(1 / (60 + hit_rank)), 9) DESC, id)
+    FROM listed GROUP BY question_id, id
+),
+retrieved AS (
+    SELECT question_id, question, method, coalesce(ids, []) AS chunk_ids, coalesce(texts, []) AS retrieved_chunks
+    FROM (SELECT *, unnest(['keyword', 'vector', 'hybrid']) AS method FROM eval_questions) LEFT JOIN (
+        SELECT question_id, method, list(id ORDER BY hit_rank) AS ids, list(text ORDER BY hit_rank) AS texts
+        FROM (SELECT * FROM listed UNION ALL SELECT * FROM fused) JOIN {chunks()} USING (id)
+        WHERE hit_rank <= 2 GROUP BY ALL
+    ) USING (question_id, method)
+)
+SELECT question_id, method, chunk_ids, context_relevancy, context_precision FROM {judged("retrieved")}
+"""

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagelab.clients.chat import HostedChatClient, RecordedChatClient
+from passagelab.clients.endpoint import HTTP_TOO_MANY_REQUESTS
 from passagelab.clients.models import split_hosted_name
-from passagelab.clients.recordings import with_recordings
+from passagelab.clients.recordings import REPLAY_RETRIES, with_recordings
 from passagelab.functions.metrics import METRICS
-from passagelab.operators.calls import RetryPolicy
 from passagelab.operators.chat_judging import DEFAULT_PROMPT, ChatJudge, score_logged_replies
 from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.operators.judging import LexicalJudge, summarize_scores
+from passagelab.operators.pacing import CallBudget, SimulatedClock
+from passagelab.plans.evaluation import judge_contexts
 from passagelab.plans.training import train_judge, train_ranker
 from passagelab.reports.judges import (
     agreement,
@@ -63,18 +65,26 @@ def judge_with_chat_model(spark: SparkSession, data_dir: str, prompt: str = DEFA
 
 def judge_with_retries(spark: SparkSession, data_dir: str, model: str = "arbiter_large") -> DataFrame:
     """Judge every context through a client with retries, here replaying the logged calls to ``model``."""
-    tables, retries = Tables(spark, data_dir), RetryPolicy(max_calls=3, backoff_seconds=0)
-    replayed = with_recordings(
-        _contexts(spark, data_dir).select("context_id", "question", "retrieved_chunks"),
-        tables.read("judge_replies").where(F.col("judge") == model).drop("judge", "billed_tokens"),
-        key="context_id",
-        order=["replied_at", "reply_id"],
-        max_calls=retries.max_calls,
-    )
-    scored = ChatJudge(RecordedChatClient, retries=retries, pass_along=["recorded"]).score(replayed)
+    judge = ChatJudge(RecordedChatClient, retries=REPLAY_RETRIES, pass_along=["recorded"])
+    scored = judge.score(_contexts_with_replies(spark, data_dir, model))
     return scored.select("context_id", "n_calls", "context_relevancy", "error_text")
 
 
+def judge_within_rate_limit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: str = "arbiter_large",
+    calls_per_minute: int = 600,
+) -> DataFrame:
+    """Judge every context within one call budget, here replaying the logged calls to ``model`` in simulated time."""
+    budget = CallBudget(calls_per_minute, patience_ms=None, open_clock=SimulatedClock)
+    judge = ChatJudge(RecordedChatClient, retries=REPLAY_RETRIES, pass_along=["recorded"], budget=budget)
+    replayed = _contexts_with_replies(spark, data_dir, model, F.col("http_status").eqNullSafe(HTTP_TOO_MANY_REQUESTS))
+    scored = judge_contexts(replayed, output_folder(spark, output_dir), judge)
+    return scored.select("context_id", "n_calls", "n_throttled", "context_relevancy", "call_times")
+
+
 def score_judge_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """A relevancy score per context and chat model, from the models' logged replies."""
     replies = Tables(spark, data_dir).read("judge_replies", spread=True)
@@ -121,3 +131,14 @@ def train_reranker(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("retrieved_contexts", spread=True)
+
+
+def _contexts_with_replies(spark: SparkSession, data_dir: str, model: str, is_free: Column | None = None) -> DataFrame:
+    return with_recordings(
+        _contexts(spark, data_dir).select("context_id", "question", "retrieved_chunks"),
+        Tables(spark, data_dir).read("judge_replies").where(F.col("judge") == model).drop("judge", "billed_tokens"),
+        key="context_id",
+        order=["replied_at", "reply_id"],
+        max_calls=REPLAY_RETRIES.max_calls,
+        is_free=is_free,
+    )

@@ -34,6 +34,24 @@ FROM retrieved_contexts LEFT JOIN (
 ) USING (context_id)
 """
 
+# All columns of judge_within_rate_limit but the times of its calls.
+THROTTLED_JUDGEMENTS = f"""
+WITH made AS (
+    SELECT *, {_SUCCEEDED} AS succeeded, http_status IS NOT DISTINCT FROM 429 AS throttled
+    FROM (SELECT DISTINCT * FROM judge_replies WHERE judge = 'arbiter_large')
+    WINDOW earlier AS (
+        PARTITION BY context_id ORDER BY replied_at, reply_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+    QUALIFY count(*) FILTER (succeeded) OVER earlier = 0 AND count(*) FILTER (NOT throttled) OVER earlier < 3
+)
+SELECT context_id, if(reply IS NULL, coalesce(waits, 0) + 3, calls)::INT AS n_calls,
+       coalesce(waits, 0)::INT AS n_throttled, {_REPLY_SCORE} AS context_relevancy
+FROM retrieved_contexts LEFT JOIN (
+    SELECT context_id, count(*) AS calls, count(*) FILTER (throttled) AS waits, max(reply) FILTER (succeeded) AS reply
+    FROM made GROUP BY context_id
+) USING (context_id)
+"""
+
 SCORE_JUDGE_REPLIES = f"""
 SELECT context_id, judge, reply_id, {_N_EXTRACTED} AS n_extracted, {_N_SENTENCES} AS n_sentences,
        {_REPLY_SCORE} AS context_relevancy

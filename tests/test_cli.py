@@ -94,3 +94,24 @@ def test_a_ready_made_job_is_shown_and_kept(spark, run, tmp_path, awkward_dir, c
     run(f"run run_means {awkward_dir} --output-dir @/out")
     assert "finished_at" in capsys.readouterr().out
     assert VersionedTable(spark, f"{tmp_path}/out/run_means").read().count() == len(written(tmp_path / "out")) > 0
+
+
+def test_a_keyword_evaluation_stores_its_index_and_renews_it_after_a_refresh(spark, run, tmp_path):
+    evaluate = "evaluate --root @ --questions @/questions.csv --results @/results --top-k 1 --method"
+    index, refresh = "index --source @/datasets/animals --root @", "refresh --root @ --changes @/changes.parquet"
+    terms, versions = VersionedTable(spark, f"{tmp_path}/collection-index/keywords/terms"), []
+    for line in (index, f"{evaluate} keyword", f"{evaluate} hybrid", refresh, f"{evaluate} keyword"):
+        run(line)
+        versions.append(terms.version)
+    assert versions == [0, 1, 1, 1, 2] and ("cats",) not in rows_of(terms.read(), "token")
+    assert [means["n_without_hits"] for means in written(tmp_path / "results")] == ["1"] * 3
+
+
+def test_two_indexing_runs_are_compared_and_outside_contexts_judged(run, tmp_path, capsys):
+    for name, size in (("wide", 512), ("narrow", 8)):
+        run(f"index --source @/datasets/animals --root @ --chunk-size {size} --chunk-overlap 0 --stages @ --run {name}")
+    run("compare-runs --stages @ wide narrow")
+    assert "share_after" in capsys.readouterr().out
+    write_table([(1, 1, "red fox", ["Red fox. Rain."], None, at(0))], "retrieved_contexts", tmp_path / "found.parquet")
+    run("judge --contexts @/found.parquet --results @/judged")
+    assert [means["context_relevancy"] for means in written(tmp_path / "judged")] == ["0.5"]
