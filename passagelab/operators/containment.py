@@ -7,11 +7,15 @@ rarest are fetched and searched for it, and copies only once. Nothing is compare
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passagelab.functions.matrices import run_starts
 from passagelab.functions.scalars import or_zero
 from passagelab.functions.text import text_digest
 from passagelab.functions.winnowing import EXACT_BYTES, SCALES, fingerprints
@@ -19,6 +23,9 @@ from passagelab.operators.bloom import likely_partners
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize, rereadable
 
+# At the scales of short passages, the fingerprints of a text are many times its size.
+_BYTES_AT_ONCE = 1 << 20
+
 
 def with_source_counts(passages: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``n_sources``: the number of documents whose ``text`` holds the passage's whole ``text``.
@@ -28,12 +35,11 @@ def with_source_counts(passages: DataFrame, documents: DataFrame) -> DataFrame:
     scale = F.array_max(F.filter(F.lit(SCALES), lambda shortest: shortest <= F.octet_length("text")))
     wanted = passages.select("text").dropna().distinct().select("text", text_digest("text").alias("passage"))
     wanted = materialize(wanted.withColumn("scale", scale), "passages")
-    marks = wanted.select("passage", _fingerprints(F.array("scale")))
-    marks, texts = materialize(marks, "passage-fingerprints"), rereadable(documents.select("text").dropna(), "texts")
+    marks = materialize(_fingerprints(wanted, "passage", F.array("scale")), "passage-fingerprints")
 
+    texts = rereadable(documents.select("text").dropna(), "texts")
     scales = F.lit(sorted(wanted.agg(F.collect_set("scale")).first()[0])).cast("array<int>")
-    found = texts.withColumn("document", text_digest("text")).select("document", _fingerprints(scales))
-    found = materialize(likely_partners(found, marks, "fingerprint"), "document-fingerprints")
+    found = materialize(likely_partners(_fingerprints(texts, "document", scales), marks, "fingerprint"), "fingerprints")
     frequencies = materialize(found.groupBy("fingerprint").agg(F.count("*").alias("n")), "fingerprint-counts")
     rarest = (
         join_hot_keys(marks, frequencies, "fingerprint", "left")
@@ -49,14 +55,20 @@ def with_source_counts(passages: DataFrame, documents: DataFrame) -> DataFrame:
     return counted.select(*passages.columns, or_zero("_n").alias("n_sources"))
 
 
-def _fingerprints(scales: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def winnow(texts: pa.Array, scales: pa.Array) -> pa.Array:
-        found = [fingerprints(text.as_py(), own) for text, own in zip(texts.cast(pa.binary()), scales.to_pylist())]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), np.concatenate(found))
+def _fingerprints(rows: DataFrame, key: str, scales: Column) -> DataFrame:
+    """The digest of each ``text`` as ``key``, once for every ``fingerprint`` that it has at the ``scales``."""
+
+    def winnow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = run_starts(np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BYTES_AT_ONCE).tolist()
+            for some in (batch[start:end] for start, end in zip(starts, [*starts[1:], None])):
+                found = [*map(fingerprints, some["text"].cast(pa.binary()).to_pylist(), some["scales"].to_pylist())]
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), np.concatenate(found))
+                yield pa.record_batch([some[key], lists], [key, "fingerprints"])
 
-    # With the plain form of explode, Spark might winnow each text once more to skip those without a fingerprint.
-    return F.explode_outer(winnow("text", scales)).alias("fingerprint")
+    keyed = rows.select(text_digest("text").alias(key), "text", scales.alias("scales"))
+    listed = keyed.mapInArrow(winnow, f"{key} binary, fingerprints array<bigint>")
+    return listed.select(key, F.explode("fingerprints").alias("fingerprint"))
 
 
 def _verified_counts(suspects: DataFrame, texts: DataFrame) -> DataFrame:

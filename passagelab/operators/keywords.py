@@ -71,31 +71,30 @@ class KeywordIndex:
 
         A token counts once however often it is asked. Scores are compared at 9 decimals, and the lower id wins a tie.
         """
-        key, chunk = list(key), [*key, "id"]
-        asked = self._asked_tokens(questions, top_k, key)
-        found = self._matches(asked.where("NOT is_common")).groupBy(*chunk, "floor", "headroom")
+        words = F.explode(F.array_distinct(tokens("question"))).alias("token")
+        asked = self._weigh_tokens(questions.select(F.struct(*key).alias("asker"), words), top_k)
+        found = self._matches(asked.where("NOT is_common")).groupBy("asker", "id", "floor", "headroom")
         found = found.agg(F.sum(_score()).alias("score")).where("score + headroom >= floor")
-        found = materialize(found.select(*chunk, "score"), "keyword-candidates")
+        found = materialize(found.select("asker", "id", "score"), "keyword-candidates")
 
         common = asked.where("is_common")
         held = likely_partners(likely_partners(self.postings, common, "token"), found, "id")
-        added = found.join(common, key).join(held, ["token", "id"]).select(*chunk, _score().alias("score"))
-        return _best(found.unionByName(added), top_k, key)
+        added = join_hot_keys(found, common, "asker").join(held, ["token", "id"]).withColumn("score", _score())
+        ranked = _best(found.unionByName(added.select(*found.columns)), top_k, ["asker"])
+        return ranked.select("asker.*", "hit_rank", "id", "score")
 
-    def _asked_tokens(self, questions: DataFrame, top_k: int, key: list[str]) -> DataFrame:
+    def _weigh_tokens(self, asked: DataFrame, top_k: int) -> DataFrame:
         """Each question's known tokens, its ``floor``, and as ``headroom`` the most that its common ones can add."""
-        asked = questions.select(*key, F.explode(F.array_distinct(tokens("question"))).alias("token"))
-        known = materialize(join_hot_keys(asked, self.terms, "token"), "question-tokens")
-        question = Window.partitionBy(*key)
+        known, question = materialize(join_hot_keys(asked, self.terms, "token"), "tokens"), Window.partitionBy("asker")
         rarer = question.orderBy("n_holders", "token").rowsBetween(Window.unboundedPreceding, -1)
         rarest = known.withColumn("n_found", or_zero(F.max("n_holders").over(rarer))).where(F.col("n_found") < top_k)
-        last_hits = _best(self._matches(rarest).withColumn("score", _score()), top_k, key).where(f"hit_rank = {top_k}")
-        floored = known.join(last_hits.select(*key, (F.col("score") - _SLACK).alias("floor")), key, "left")
+        first_hits = _best(self._matches(rarest).withColumn("score", _score()), top_k, ["asker"])
+        floors = first_hits.where(F.col("hit_rank") == top_k).select("asker", (F.col("score") - _SLACK).alias("floor"))
 
         is_common = F.sum("ceiling").over(question.orderBy(F.desc("n_holders"), "token")) < F.col("floor")
-        marked = floored.fillna(0, ["floor"]).withColumn("is_common", is_common)
+        marked = known.join(floors, "asker", "left").fillna(0, ["floor"]).withColumn("is_common", is_common)
         headroom = or_zero(F.sum(F.when(F.col("is_common"), F.col("ceiling"))).over(question))
-        return materialize(marked.withColumn("headroom", headroom), "question-tokens")
+        return materialize(marked.withColumn("headroom", headroom), "weighed-tokens")
 
     def _matches(self, asked: DataFrame) -> DataFrame:
         sizes = asked.select("token", "n_holders").distinct()

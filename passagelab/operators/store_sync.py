@@ -23,10 +23,10 @@ from passagelab.operators.columns import project
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.scratch import materialize
 
-# A range is split into 256 as long as it has more objects than this, which are cheaper to list.
+# A range is split into 16 as long as it has more objects than this, which are cheaper to list.
 LEAF_OBJECTS = 256
 
-_DIGITS_PER_LEVEL = 2
+_TOP_RANGES = [(f"{number:02x}",) for number in range(256)]
 _RANGES_PER_CALL = 256
 
 
@@ -63,6 +63,7 @@ def find_differences(
     name: str, objects: DataFrame, open_client: Callable[[], SyncClient], retries: RetryPolicy = RetryPolicy()
 ) -> DataFrame:
     """Each ``chunk_id`` that has to be inserted, updated or deleted, with that ``action``. Changes nothing."""
+    spark, n_tasks = objects.sparkSession, objects.sparkSession.sparkContext.defaultParallelism
     wanted = objects.select("chunk_id", key_place().alias("place"), object_digest().alias("own"))
     wanted = materialize(wanted, "digests")
 
@@ -70,7 +71,7 @@ def find_differences(
         def call(client: SyncClient, batch: pa.Table) -> pa.Table:
             return question(client, batch["prefix"].to_pylist())
 
-        in_order = ranges.select("prefix").sort("prefix")
+        in_order = ranges.select("prefix").repartitionByRange(n_tasks, "prefix").sortWithinPartitions("prefix")
         return call_per_batch(in_order, open_client, call, schema, _RANGES_PER_CALL, retries)
 
     def within(ranges: DataFrame, length: int) -> DataFrame:
@@ -79,10 +80,10 @@ def find_differences(
     def summarize(length: int, client: SyncClient, prefixes: list[str]) -> pa.Table:
         return client.summarize(name, prefixes, length)
 
-    ranges, length = literal_rows(objects.sparkSession, "0123456789abcdef", "prefix string"), 1
+    ranges, length = literal_rows(spark, _TOP_RANGES, "prefix string"), 2
     is_coarse = True
     while is_coarse:
-        finer = length + _DIGITS_PER_LEVEL
+        finer = length + 1
         ours = within(ranges, length).groupBy(F.left("place", F.lit(finer)).alias("prefix"))
         ours = ours.agg(F.count("*").alias("n_own"), F.bit_xor("own").alias("own"))
         both = ours.join(ask(ranges, partial(summarize, finer), SUMMARY_SCHEMA), "prefix", "full")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.vectors import DEFAULT_DIMENSION, is_finite_vector, is_zero_vector
 from passagelab.operators.embedding import Embedder
-from passagelab.operators.search import STORE_TOP_K, SearchColumns, nearest_neighbours, retrieve_contexts
+from passagelab.operators.hits import SearchColumns
+from passagelab.operators.search import STORE_TOP_K, nearest_neighbours, retrieve_contexts
 
 # A request is answered from the objects of its own collection.
 REQUEST_SEARCH = SearchColumns(query_key=["request_id"], object_id="object_id", within=["collection_name"])

@@ -14,8 +14,9 @@ from passagelab.operators.approximate import Probing
 from passagelab.operators.chunking import Chunking, document_of
 from passagelab.operators.columns import as_documents
 from passagelab.operators.embedding import Embedder, HashedEmbedder
+from passagelab.operators.hits import SearchColumns
 from passagelab.operators.judging import Judge, LexicalJudge, metric_means, summarize_scores
-from passagelab.operators.search import EVALUATION_TOP_K, SearchColumns, retrieve_contexts
+from passagelab.operators.search import EVALUATION_TOP_K, retrieve_contexts
 from passagelab.operators.stored import distinct_requests, stored_contexts
 from passagelab.plans.hybrid import METHODS, VECTOR, retrieve_each_way
 from passagelab.plans.indexing import build_collection
@@ -26,9 +27,6 @@ from passagelab.sources.results import has_results, write_results
 from passagelab.sources.stages import Stages
 from passagelab.sources.versioned import VersionedTable, keep, keep_with_quarantine
 
-# An index that needs more comparisons than this is not worth having, so an evaluation shows what it misses instead.
-EVALUATION_PROBING = Probing(max_share=0.3)
-
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -95,7 +93,7 @@ def compare_searches(
     collection: Collection,
     results_path: str,
     evaluation: Evaluation = Evaluation(),
-    probing: Probing = EVALUATION_PROBING,
+    probing: Probing = Probing(),
 ) -> DataFrame:
     """Score each question through the approximate index and exactly, and write both means side by side as CSV.
 

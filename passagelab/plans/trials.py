@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from passagelab.functions.metrics import METRICS
 from passagelab.operators.chunking import Chunking, in_passes, split_documents_each_way
 from passagelab.operators.embedding import Embedder, embed_each_way
+from passagelab.operators.hits import SearchColumns
 from passagelab.operators.judging import Judge, LexicalJudge, metric_means
 from passagelab.operators.parameters import PARAMETERS, Parameters
-from passagelab.operators.search import SearchColumns, retrieve_and_count
+from passagelab.operators.search import retrieve_and_count
 from passagelab.sources.literals import collect_settings, literal_rows
 from passagelab.sources.scratch import materialize
 

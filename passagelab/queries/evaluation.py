@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.metrics import METRICS
 from passagelab.learning.relevance import RANKING_FEATURES, Reranker, chunk_examples, fit_usefulness
+from passagelab.operators.approximate import Probing
 from passagelab.operators.chunking import Chunking
 from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.plans.evaluation import (
@@ -39,12 +40,18 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, output_dir: str | Non
     return evaluate_collection(read_questions(spark, question_file), collection, folder).drop("n_scored")
 
 
-def evaluate_approximate_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each question's scores through the approximate index beside the exact ones: what the saved comparisons cost."""
+def evaluate_approximate_retrieval(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_share: float = 0.3
+) -> DataFrame:
+    """Each question's scores through the approximate index beside the exact ones: what the saved comparisons cost.
+
+    An index that needs more than ``max_share`` of the comparisons is hardly worth having, so the job shows what it
+    misses at that cost instead.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     collection = Collection(spark, folder)
     build_collection(tables.documents(), collection)
-    return compare_searches(tables.read("eval_questions"), collection, folder)
+    return compare_searches(tables.read("eval_questions"), collection, folder, probing=Probing(max_share=max_share))
 
 
 def evaluate_hybrid_retrieval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,15 +16,10 @@ from passagelab.operators.chunking import document_of
 from passagelab.operators.containment import with_source_counts
 from passagelab.operators.embedding import Embedder, embed_each_way
 from passagelab.operators.grouping import aggregate_to_rows
+from passagelab.operators.hits import SearchColumns
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.operators.judging import Judge, LexicalJudge
-from passagelab.operators.search import (
-    EVALUATION_TOP_K,
-    STORE_TOP_K,
-    SearchColumns,
-    nearest_neighbours,
-    retrieve_contexts,
-)
+from passagelab.operators.search import EVALUATION_TOP_K, STORE_TOP_K, nearest_neighbours, retrieve_contexts
 from passagelab.operators.stored import (
     REQUEST_SEARCH,
     distinct_requests,

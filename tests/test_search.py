@@ -14,8 +14,8 @@ from passagelab.operators import quantiser
 from passagelab.operators.approximate import Probing, approximate_neighbours, fit_approximate_index
 from passagelab.operators.blocks import SizeLimits
 from passagelab.operators.cell_index import CellIndex
-from passagelab.operators.hits import searchable
-from passagelab.operators.search import SearchColumns, nearest_neighbours, retrieve_and_count, retrieve_contexts
+from passagelab.operators.hits import SearchColumns, searchable
+from passagelab.operators.search import nearest_neighbours, retrieve_and_count, retrieve_contexts
 from passagelab.operators.stored import REQUEST_SEARCH, distinct_requests, fold_collection_names, requested_top_k
 from passagelab.plans import vector_indexes
 from passagelab.queries import approximate, evaluation, evaluation_sql, retrieval

@@ -19,6 +19,8 @@ from passagelab.plans.migration import export_objects
 from passagelab.queries import indexing_sql, store_sql
 from passagelab.session import build_session
 from passagelab.sources.collections import Collection
+from passagelab.sources.histograms import count_lengths
+from passagelab.sources.stages import Stages
 from passagelab.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql
 
@@ -42,6 +44,13 @@ def run_with_dying_workers(tables_dir: str, folder: str) -> None:
     spark = build_session("local[2, 3]", {"spark.sql.shuffle.partitions": "8"})
     tables = Tables(spark, tables_dir)
     build_collection(tables.documents(), Collection(spark, folder), embedder=ModelEmbedder("dying", 64, lambda: model))
+
+    def die_at_the_end(batches):
+        yield from batches
+        die_on_first_attempt(f"{folder}/writer-died")
+
+    documents = tables.documents()
+    Stages(spark, folder, "run", bin_width=4).keep("load", documents.mapInArrow(die_at_the_end, documents.schema))
     open_client = partial(DyingClient, f"{folder}/store")
     export_objects(tables.read("stored_chunks"), open_client, f"{folder}/refused", batch_size=5)
 
@@ -50,11 +59,13 @@ def test_indexing_and_export_survive_dying_workers(spark, awkward_dir, tmp_path)
     command = [sys.executable, "-m", __name__, awkward_dir, str(tmp_path)]
     finished = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=600)
     assert finished.returncode == 0, finished.stderr[-3000:]
-    assert sorted(path.name for path in tmp_path.glob("*-died")) == ["client-died", "model-died"]
+    assert sorted(path.name for path in tmp_path.glob("*-died")) == ["client-died", "model-died", "writer-died"]
 
     assert_same_rows(Collection(spark, str(tmp_path)).read(), run_sql(indexing_sql.INDEX_CORPUS, awkward_dir))
     held = read_folder_store(spark, f"{tmp_path}/store").drop("written_at")
     assert_same_rows(held, run_sql(store_sql.EXPORT_TO_STORE, awkward_dir))
+    stages = Stages(spark, str(tmp_path), "run", bin_width=4)
+    assert_same_rows(stages.lengths("load"), count_lengths(stages.read("load"), 4))
 
 
 if __name__ == "__main__":
