@@ -7,12 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from passagelab.operators.bloom import likely_partners, split_by_partner
 from passagelab.sources.scratch import materialize
 
-# A Bloom filter has 2²¹ words of 64 bits at most, and a key sets three bits of one word.
-_FILTER_WORD_BITS = 21
-_BITS_PER_KEY = 3
-
 _PARTITIONS_PER_SUMMARY_FILE = 8
 _TASKS_PER_CORE = 4
 
@@ -65,24 +62,9 @@ def keep_summary(rows: DataFrame, label: str) -> DataFrame:
     return materialize(rows.coalesce(max(n_files, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)), label)
 
 
-def split_by_partner(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have a partner among the stored ``others``, and those that surely have none.
-
-    A Bloom filter of bounded size tells them apart without a shuffle. With too many keys it fills up and
-    suspects all rows, which costs time but changes nothing.
-    """
-    hashed = f"xxhash64({_quoted(key)})"
-    word = F.expr(f"{hashed} >>> {64 - _FILTER_WORD_BITS}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
-    word_name, bits_name = unused_name(rows, "word"), unused_name(rows, "bits")
-    words = F.broadcast(others.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name)))
-    may_match = (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)
-    return rows.join(words, may_match, "left_semi"), rows.join(words, may_match, "left_anti")
-
-
 def join_few(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """An inner join in which few of the ``rows`` have a partner. Most of the rest are not shuffled."""
-    return split_by_partner(rows, others, key)[0].join(others, key)
+    return likely_partners(rows, others, key).join(others, key)
 
 
 def only_winners(docs: DataFrame, keys: DataFrame, winners: DataFrame) -> DataFrame:

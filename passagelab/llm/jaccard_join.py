@@ -22,7 +22,7 @@ from passagelab.functions.scalars import or_zero
 from passagelab.llm.batches import map_texts
 from passagelab.llm.chosen_path import ChosenPath, candidate_groups
 from passagelab.llm.components import LABELS, label_locally, merge_labels
-from passagelab.llm.documents import first_per_key, join_few, keep_summary, row_key, unused_name
+from passagelab.llm.documents import join_few, keep_summary, only_winners, row_key
 from passagelab.llm.partner_blocks import find_partner_blocks
 from passagelab.llm.shingle_sets import SKETCH, jaccard_matrix, shingle_sets, sketch
 from passagelab.llm.variants import find_variants
@@ -74,10 +74,8 @@ def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
 
 def drop_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Exactly one row of each class of :func:`link_near_copies`, the one that names it, with all its columns."""
-    key = unused_name(docs, "row")
-    _, sets = _distinct_sets(docs, join)
-    firsts = _classify(docs, sets, join).groupBy("label").agg(F.min("row").alias(key))
-    return first_per_key(docs.withColumn(key, row_key()), key).join(firsts, key, "left_semi").drop(key)
+    sketches, sets = _distinct_sets(docs, join)
+    return only_winners(docs, sketches, _classify(docs, sets, join).groupBy("label").agg(F.min("row").alias("row")))
 
 
 def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:

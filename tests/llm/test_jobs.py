@@ -6,7 +6,7 @@ import corpus_pipeline
 from passagelab.llm import queries
 from passagelab.llm.__main__ import main
 from passagelab.sources.scratch import materialize
-from tests.llm.corpora import cluttered, odd_rows, prose, results_beside_clutter, write_corpus
+from tests.llm.corpora import cluttered, documents, odd_rows, prose, results_beside_clutter, write_corpus
 from tests.llm.test_packing import PIECE, expected_pieces, fill_levels
 from tests.llm.test_spelling import GROUPED
 from tests.support import rows_of
@@ -84,3 +84,12 @@ def test_each_stage_catches_its_planted_cases_and_keeps_the_rest(spark, tmp_path
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert rows_of(packed, *PIECE) == expected_pieces(states[-1], 4096)
     fill_levels(packed, 4096)
+
+
+def test_of_a_near_copy_with_many_lines_only_its_own_line_outlives_both_dedups(spark, tmp_path):
+    lines = [prose(60, line) for line in range(12)]
+    edited = [*lines[:5], f"{lines[5]} edited", *lines[6:]]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(edited))])
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+    assert rows_of(docs, "doc_id", "text") == [(1, "\n".join(lines)), (2, edited[5])]
