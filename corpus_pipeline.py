@@ -17,7 +17,7 @@ from passagelab.llm.line_dedup import drop_repeated_chunks
 from passagelab.llm.packing import pack_documents
 from passagelab.llm.quality import drop_low_quality
 from passagelab.llm.queries import PACKING_TOKENIZER, learn_quality, read_table
-from passagelab.sources.scratch import materialize
+from passagelab.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,10 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies."""
+    """Keep the document with the lowest id of each group of copies and near copies.
+
+    A near copy that lost its shared lines to the stage before is no longer like its original, so its own lines stay.
+    """
     return drop_near_copies(docs)
 
 
@@ -55,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next."""
+    """Apply the stages to ``documents``. Each writes its result to the shared folder and frees its working tables."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
