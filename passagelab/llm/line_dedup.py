@@ -6,21 +6,23 @@ block falls into the same chunks wherever it stands, except at its edges. A shor
 So the shortest passages of over ``paragraph_words`` words that start and that end at each line are chunks too.
 They cover every line of a repeated block of that many words, whatever surrounds it.
 
-Chunks are counted by fingerprint. Only those whose fingerprint repeats are spelled out and compared byte for
-byte, so a hash collision never costs a line. One shuffle of the texts serves both that and the removal.
+Chunks are counted by a fingerprint of their line hashes. Only those whose fingerprint repeats are spelled out, one
+at a time, and compared byte for byte, so a hash collision never costs a line. One shuffle of their texts serves both
+that and the removal, and other texts are not shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagelab.functions.scalars import let, or_zero
+from passagelab.functions.scalars import array_total, let, or_zero
 from passagelab.llm.documents import row_key, unused_name, whole_text, with_findings
+from passagelab.operators.bloom import split_by_partner
 from passagelab.operators.grouping import first_n_per_key
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
@@ -58,10 +60,11 @@ def remove_repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunkin
 
     No row is dropped: a text that loses all its lines becomes empty, and one that loses none stays as it is,
     also if it is null. Rows with the same id and text count as one document and get the same result. Null ids
-    come last. Other columns pass through unless they have the name of one of the two counts.
+    come last. Other columns pass through unless they have the name of one of the two counts. A task holds a few
+    copies of the longest text, however many chunks overlap in it.
     """
     names = "text", "n_chunks_removed", "n_lines_removed"
-    return with_findings(docs, _cleaned_texts(docs, chunking), lambda cleaned: {name: cleaned[name] for name in names})
+    return _with_cleaned_texts(docs, chunking, lambda cleaned: {name: cleaned[name] for name in names})
 
 
 def drop_repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
@@ -71,34 +74,44 @@ def drop_repeated_chunks(docs: DataFrame, chunking: LineChunking = LineChunking(
     def results(cleaned: Column) -> dict[str, Column]:
         return {"text": cleaned["text"], is_kept: (cleaned["n_lines_removed"] == 0) | cleaned["text"].rlike(r"\S")}
 
-    return with_findings(docs, _cleaned_texts(docs, chunking), results).where(is_kept).drop(is_kept)
+    return _with_cleaned_texts(docs, chunking, results).where(is_kept).drop(is_kept)
 
 
 def line_chunks(chunking: LineChunking = LineChunking()) -> Column:
-    """The chunks of the column ``text``, each with its ``first`` and ``last`` line, from 0, and its ``content``."""
+    """The chunks of the column ``text``, each with its ``first`` and ``last`` line, from 0, and a ``fingerprint``."""
 
-    def chunks_of(lines: Column) -> Column:
+    def chunks_of(lines: Column, hashes: Column) -> Column:
         def spans_of(filled: Column) -> Column:
-            anchored = let(_anchors(lines, filled, chunking), _between)
+            anchored = let(_anchors(hashes, filled, chunking), _between)
             if chunking.paragraph_words is None:
                 return anchored
             return _distinct(F.concat(anchored, _passages(lines, filled, chunking.paragraph_words)))
 
-        filled = F.filter(_numbers(lines), lambda number: lines[number].rlike(r"\S"))
-        return _with_content(lines, let(filled, spans_of))
+        def long_spans(sizes: Column) -> Column:
+            filled = F.filter(_numbers(lines), lambda number: lines[number].rlike(r"\S"))
+            return F.filter(let(filled, spans_of), lambda span: array_total(_within(sizes, span)) > chunking.min_bytes)
 
-    return F.filter(let(_lines(), chunks_of), lambda chunk: F.octet_length(chunk["content"]) >= chunking.min_bytes)
+        def fingerprinted(span: Column) -> Column:
+            fingerprint = F.shiftrightunsigned(F.xxhash64(_within(hashes, span)), 64 - chunking.fingerprint_bits)
+            return span.withField("fingerprint", fingerprint)
 
+        return F.transform(let(F.transform(lines, lambda line: F.octet_length(line) + 1), long_spans), fingerprinted)
 
-def _anchors(lines: Column, filled: Column, chunking: LineChunking) -> Column:
+    def hashed(lines: Column) -> Column:
+        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: chunks_of(lines, hashes))
+
+    return let(_lines(), hashed)
+
+
+def _anchors(line_hashes: Column, filled: Column, chunking: LineChunking) -> Column:
     def is_anchor(hashes: Column, place: Column) -> Column:
         # A cyclic polynomial: each line's hash is rotated by its age, and all are combined by exclusive or.
         aged = (_rotate(or_zero(F.get(hashes, place - age)), age) for age in range(chunking.window))
         is_picked = F.pmod(reduce(lambda a, b: a.bitwiseXOR(b), aged), F.lit(chunking.anchor_spacing)) == 0
         return is_picked | (place == 0) | (place == F.array_size(filled) - 1)
 
-    line_hashes = F.transform(filled, lambda number: F.xxhash64(lines[number]))
-    return let(line_hashes, lambda hashes: F.filter(filled, lambda _, place: is_anchor(hashes, place)))
+    filled_hashes = F.transform(filled, lambda number: line_hashes[number])
+    return let(filled_hashes, lambda hashes: F.filter(filled, lambda _, place: is_anchor(hashes, place)))
 
 
 def _passages(lines: Column, filled: Column, n_words: int) -> Column:
@@ -131,15 +144,26 @@ def _place_exceeding(counts: Column, limit: int) -> Column:
     return F.aggregate(counts, state(F.lit(0), F.lit(-1)), add, lambda run: F.when(run["total"] > limit, run["place"]))
 
 
-def _cleaned_texts(docs: DataFrame, chunking: LineChunking) -> DataFrame:
+def _with_cleaned_texts(
+    docs: DataFrame, chunking: LineChunking, results: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Add the columns that ``results`` derives from what is left of each text and how much was removed."""
+    key, none = unused_name(docs, "row"), F.lit(0).cast("bigint")
+    suspects = _suspects(docs.select(row_key().alias("row"), "text"), chunking)
+    sides = split_by_partner(docs.withColumn(key, row_key()), suspects.select(F.col("row").alias(key)), key)
+    touched, untouched = (side.drop(key) for side in sides)
+    cleaned = _cleaned_texts(touched.select(row_key().alias("row"), "text"), suspects)
+    intact = F.struct("text", none.alias("n_chunks_removed"), none.alias("n_lines_removed"))
+    return with_findings(touched, cleaned, results).unionByName(untouched.withColumns(dict(results(intact))))
+
+
+def _cleaned_texts(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
     """For each distinct ``row``, what is left of its ``text`` and how much was removed."""
-    keyed = docs.select(row_key().alias("row"), "text")
-    suspects = _suspects(keyed, chunking)
     # Both uses of the texts stand in one plan, where Spark shuffles them once and reads that twice.
     texts = first_n_per_key(keyed, ["row"], ["row"], 1)
-    lines = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    repeats = suspects.subtract(_originals(texts, suspects))
-    removals = repeats.groupBy("row").agg(F.count("*").alias("n_chunks"), lines.alias("gone"))
+    repeats = _spans_by_row(suspects.subtract(_originals(texts, suspects)))
+    n_chunks = F.array_size("spans").cast("bigint")
+    removals = repeats.select("row", n_chunks.alias("n_chunks"), let(F.sort_array("spans"), _covered).alias("gone"))
     rest = let(_lines(), lambda lines: _join(lines, F.array_except(_numbers(lines), "gone")))
     cleaned = F.struct(
         F.when(F.isnull("gone"), F.col("text")).otherwise(rest).alias("text"),
@@ -152,9 +176,7 @@ def _cleaned_texts(docs: DataFrame, chunking: LineChunking) -> DataFrame:
 
 def _suspects(texts: DataFrame, chunking: LineChunking) -> DataFrame:
     """The ``row`` and the ``first`` and ``last`` line of each chunk whose fingerprint occurs more than once."""
-    fingerprint = F.shiftrightunsigned(F.xxhash64("content"), 64 - chunking.fingerprint_bits)
-    chunks = texts.select("row", F.inline(line_chunks(chunking))).withColumn("fingerprint", fingerprint)
-    stored = materialize(chunks.drop("content"), "line-chunks")
+    stored = materialize(texts.select("row", F.inline(line_chunks(chunking))), "line-chunks")
     repeated = materialize(stored.groupBy("fingerprint").count().where(F.col("count") > 1), "repeated-chunks")
     suspects = join_hot_keys(stored, repeated, "fingerprint", "left_semi", sizes=repeated)
     return materialize(suspects.drop("fingerprint"), "suspect-chunks")
@@ -162,10 +184,26 @@ def _suspects(texts: DataFrame, chunking: LineChunking) -> DataFrame:
 
 def _originals(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """The suspects whose very bytes stood nowhere before. Each task reduces a common chunk before the shuffle."""
-    spans = suspects.groupBy("row").agg(F.collect_set(_span(F.col("first"), F.col("last"))).alias("spans"))
-    chunks = let(_lines(), lambda lines: _with_content(lines, F.col("spans")))
-    spelled_out = texts.join(spans, "row").select("row", F.inline(chunks))
-    return spelled_out.groupBy("content").agg(F.min(F.struct("row", "first", "last")).alias("place")).select("place.*")
+    # With the plain form of explode, Spark would add a filter and might split each text into lines twice.
+    split = texts.join(_spans_by_row(suspects), "row").select("row", "spans", _lines().alias("lines"))
+    chunks = split.select("row", "lines", F.explode_outer("spans").alias("span"))
+    content, place = F.array_join(_within(F.col("lines"), F.col("span")), "\n"), F.struct("row", "span.*")
+    spelled_out = chunks.select(content.alias("content"), place.alias("place"))
+    return spelled_out.groupBy("content").agg(F.min("place").alias("place")).select("place.*")
+
+
+def _spans_by_row(chunks: DataFrame) -> DataFrame:
+    return chunks.groupBy("row").agg(F.collect_set(_span(F.col("first"), F.col("last"))).alias("spans"))
+
+
+def _covered(sorted_spans: Column) -> Column:
+    """The lines in any of the spans. Those that a span shares with the one before it are not listed twice."""
+
+    def new_lines(span: Column, place: Column) -> Column:
+        start = F.greatest(span["first"], F.get(sorted_spans, place - 1)["last"] + 1)
+        return F.sequence(F.least(start, span["last"]), span["last"])
+
+    return F.array_distinct(F.flatten(F.transform(sorted_spans, new_lines)))
 
 
 def _lines() -> Column:
@@ -201,10 +239,8 @@ def _distinct(spans: Column) -> Column:
     return F.transform(F.array_distinct(F.transform(spans, packed)), unpacked)
 
 
-def _with_content(lines: Column, spans: Column) -> Column:
-    return F.transform(
-        spans, lambda span: span.withField("content", _join(lines, F.sequence(span["first"], span["last"])))
-    )
+def _within(per_line: Column, span: Column) -> Column:
+    return F.slice(per_line, span["first"] + 1, span["last"] - span["first"] + 1)
 
 
 def _rotate(value: Column, bits: int) -> Column:

@@ -1,12 +1,16 @@
 """Repeated blocks of lines go wherever they stand, and nothing else does."""
 
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from passagelab.llm import queries
 from passagelab.llm.line_dedup import LineChunking, drop_repeated_chunks, remove_repeated_chunks
+from passagelab.session import build_session
 from passagelab.sources.literals import literal_rows
 from tests.llm.corpora import (
     cluttered,
@@ -18,6 +22,7 @@ from tests.llm.corpora import (
     plan_without_broadcasts,
     prose,
     results_beside_clutter,
+    write_corpus,
 )
 from tests.support import data_dir, plan_of, rows_of
 
@@ -131,3 +136,17 @@ def test_the_job_matches_brute_force_and_loses_no_distinct_line(spark):
     assert cleaned == brute_force(spark, rows)
     before, after = ({line for row in side for line in row[1].split("\n") if line.strip()} for side in (rows, cleaned))
     assert before == after and sum(row[3] for row in cleaned) > 100
+
+
+def test_copies_of_a_page_with_a_huge_line_between_menus_fit_a_small_heap(spark, tmp_path):
+    page = "\n".join([*prose(50, "menu").split(), "x" * (8 << 20), *prose(50, "footer").split()])
+    rows = [(1, page), (2, page), (3, page)]
+    command = [sys.executable, "-m", __name__, write_corpus(tmp_path, rows)]
+    finished = subprocess.run(command, cwd=Path(__file__).parents[2], capture_output=True, text=True, timeout=600)
+    assert finished.returncode == 0, finished.stderr[-3000:]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/cleaned")) == brute_force(spark, rows)
+
+
+if __name__ == "__main__":
+    session = build_session("local[2]", {"spark.driver.memory": "1800m", "spark.sql.shuffle.partitions": "4"})
+    queries.deduplicated_lines(session, sys.argv[1]).write.parquet(f"{sys.argv[1]}/cleaned")
