@@ -7,6 +7,7 @@ announces. The model has a fixed size, so tagging is one narrow pass that shuffl
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,6 +39,7 @@ _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 _OUTSIDE = 0
 _FEATURE_BITS = 16
 _TRAINING_BATCH_BYTES = 32 << 10
+_TRAINING_STEP_TOKENS = 8192
 _TRAINING_PASSES = 3
 _MIN_TRAINING_STEPS = 100
 _LONGEST_TOLD_APART = 24
@@ -180,7 +182,11 @@ def fit_tagger(texts: pa.Array, spans: Sequence[Sequence[Span]]) -> Tagger:
     examples = []
     for bounds in batch_bounds(texts, _TRAINING_BATCH_BYTES):
         batch = _Batch(texts[bounds])
-        examples.append((batch.graph(), batch.labels(spans[bounds], kinds, _OUTSIDE)))
+        graph, labels = batch.graph(), batch.labels(spans[bounds], kinds, _OUTSIDE)
+        # A long text is learned in several steps, which bounds the time and memory of each.
+        cuts = np.linspace(0, len(labels), max(1, len(labels) // _TRAINING_STEP_TOKENS) + 1).astype(int)
+        examples += [(graph.part(start, stop), labels[start:stop]) for start, stop in zip(cuts, cuts[1:])]
+    random.Random(0).shuffle(examples)
     n_steps = max(_MIN_TRAINING_STEPS, _TRAINING_PASSES * len(examples)) if kinds else 0
     return Tagger(kinds, fit_skip_chain(examples, 1 << _FEATURE_BITS, 1 + len(kinds), n_steps))
 

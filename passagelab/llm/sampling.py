@@ -13,14 +13,13 @@ from passagelab.sources.scratch import materialize
 
 # So many places more than needed are looked at, in case few rows drew an early one.
 _SLACK = 100
-_LEAST_TEXTS = 8
 
 
 @dataclass(frozen=True)
 class SampleBound:
     """The most rows, and the most bytes of text, that are brought to one machine to fit a model.
 
-    A text of over an eighth of these bytes would crowd out the others, so it is not learned from.
+    A text of over half of these bytes would crowd out the others, so it is not learned from.
     """
 
     rows: int
@@ -43,7 +42,7 @@ def draw_sample(examples: DataFrame, bound: SampleBound, balance: str | None = N
 
     chosen, room = [], bound.text_bytes
     for draw, size in first.select("_draw", "size").collect():
-        if size <= min(room, bound.text_bytes // _LEAST_TEXTS):
+        if size <= min(room, bound.text_bytes // 2):
             chosen.append((draw,))
             room -= size
     wanted = F.broadcast(literal_rows(examples.sparkSession, chosen, "_draw bigint"))
