@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No session has jars of its own, and isolating them slows down the compiling of every stage.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Searches and streams run the same few hundred steps again and again, of which Spark would keep only 100 compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

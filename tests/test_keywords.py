@@ -30,7 +30,7 @@ def test_a_word_of_every_chunk_finds_no_candidates_unless_it_is_all_there_is(spa
     with sliced_joins(spark, 100):
         hits = KeywordIndex(postings, terms_of(postings, 1002)).search(questions, 2, ["n"])
     assert rows_of(hits, "n", "hit_rank", "id") == [(0, 1, "0000"), (0, 2, "0100"), (1, 1, "0900"), (1, 2, "0000")]
-    assert kept["keyword-candidates"].where("n = 0").count() <= 10
+    assert kept["keyword-candidates"].where("asker.n = 0").count() <= 10
 
 
 def test_two_good_ranks_beat_one_first_place_and_ties_go_to_the_lower_id(spark):
