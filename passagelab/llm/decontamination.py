@@ -6,6 +6,7 @@ m of them must hold one of any m + 1, so only the m + 1 rarest need to be looked
 
 The corpus is scanned but its words are not shuffled. Only the places that carry a prefix shingle go on, with
 the few words around them, to the bounds on length and position and then to the comparison of the words.
+Many items may share a window, so an occurrence names their set, which is spelled out once per document.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import or_empty, or_zero
 from passagelab.llm.documents import row_key, unused_name, whole_text, with_findings
+from passagelab.operators.bloom import split_by_partner
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
@@ -50,6 +53,21 @@ class WindowMatching:
             raise ValueError("Windows and shingles need at least one word, and containment must be in (0, 1]")
 
 
+class Matches(NamedTuple):
+    """What a search of the corpus found.
+
+    Attributes:
+        occurrences: of each window, the document's ``row`` key, its ``start`` and ``end`` in words, and the
+            ``item_set`` that has the window. A row's size does not depend on how many items these are.
+        item_sets: the ``item_ids`` of each ``item_set``.
+        lengths: the ``n_words`` of each ``row``.
+    """
+
+    occurrences: DataFrame
+    item_sets: DataFrame
+    lengths: DataFrame
+
+
 def mark_contamination(docs: DataFrame, items: DataFrame, matching: WindowMatching = WindowMatching()) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``, given ``items`` with ``item_id`` and ``text``.
 
@@ -58,66 +76,83 @@ def mark_contamination(docs: DataFrame, items: DataFrame, matching: WindowMatchi
     have no words, on either side. Repeated rows each get the result of their own text, and repeated items
     change nothing. Other columns pass through unless they have one of the four names.
     """
-    hits = (
-        find_occurrences(docs, items, matching)
+    matches = find_matches(docs, items, matching)
+    leaks = matches.occurrences.groupBy("row").agg(
+        _words_covered(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
+        F.collect_set("item_set").alias("item_sets"),
+    )
+    leaks = materialize(leaks, "leaks")
+    named = (
+        join_hot_keys(leaks.select("row", F.explode("item_sets").alias("item_set")), matches.item_sets, "item_set")
+        .select("row", F.explode("item_ids").alias("item_id"))
         .groupBy("row")
-        .agg(
-            _words_covered(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        )
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
 
-    def results(hit: Column) -> dict[str, Column]:
-        return {"n_hit": or_zero(hit["n_hit"]), "item_ids": or_empty(hit["item_ids"]), "contaminated": hit.isNotNull()}
+    def results(found: Column) -> dict[str, Column]:
+        n_hit, item_ids = or_zero(found["n_hit"]), or_empty(found["item_ids"])
+        return {"n_words": found["n_words"], "n_hit": n_hit, "item_ids": item_ids, "contaminated": n_hit > 0}
 
-    counted = docs.withColumn("n_words", F.array_size(_words()).cast("bigint"))
-    return with_findings(counted, materialize(hits, "leaks"), results)
+    findings = matches.lengths.join(leaks.drop("item_sets"), "row", "left").join(named, "row", "left")
+    return with_findings(docs, findings, results)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: WindowMatching = WindowMatching()) -> DataFrame:
     """The rows, unchanged, in which no window of any item occurs."""
-    key = unused_name(docs, "row")
-    leaks = materialize(find_occurrences(docs, items, matching).select(F.col("row").alias(key)).distinct(), "leaks")
-    return docs.withColumn(key, row_key()).join(leaks, key, "left_anti").drop(key)
-
-
-def find_occurrences(docs: DataFrame, items: DataFrame, matching: WindowMatching = WindowMatching()) -> DataFrame:
-    """Each occurrence of a window: its document's ``row`` key, its ``start`` and ``end`` in words, ``item_ids``."""
-    wanted = materialize(_window_shingles(items, matching), "item-shingles")
-    widths = wanted.agg(F.collect_set("width")).first()[0]
+    key, occurrences = unused_name(docs, "row"), find_matches(docs, items, matching).occurrences
+    leaks = materialize(occurrences.select(F.col("row").alias(key)).distinct(), "leaks")
+    suspects, clean = split_by_partner(docs.withColumn(key, row_key()), leaks, key)
+    return clean.unionByName(suspects.join(leaks, key, "left_anti")).drop(key)
+
+
+def find_matches(docs: DataFrame, items: DataFrame, matching: WindowMatching = WindowMatching()) -> Matches:
+    """Search the corpus in two scans: one counts the shingles of the items, one looks for the rarest."""
+    windows = materialize(_windows(items, matching), "item-windows")
+    widths = windows.agg(F.collect_set("width")).first()[0]
+    wanted = windows.drop("item_ids").withColumn("offset", F.explode(_offsets()))
+    wanted = wanted.withColumn("shingle", _shingle("window", "offset"))
     places = _document_shingles(docs, sorted(widths) or [matching.shingle_words])
 
     frequencies = _scan_for(wanted, places, _count_shingles, matching)
     prefixes = materialize(_prefixes(wanted, frequencies, matching), "item-prefixes")
-    return _scan_for(prefixes, places, lambda found: _verify(found, prefixes, matching), matching)
+    probes = _scan_for(prefixes, places, lambda marked: _probes(marked, matching), matching)
+    return Matches(
+        occurrences=_verify(probes.where(F.isnotnull("context")), prefixes),
+        item_sets=windows.select("item_set", "item_ids").dropDuplicates(["item_set"]),
+        lengths=probes.select("row", F.col("n_words").cast("bigint")).distinct(),
+    )
 
 
 def _scan_for(
     shingles: DataFrame, places: DataFrame, digest: Callable[[DataFrame], DataFrame], matching: WindowMatching
 ) -> DataFrame:
-    """What ``digest`` makes of the places that have one of the shingles, which are broadcast in bounded blocks."""
-    hashes = shingles.select("shingle").distinct()
+    """What ``digest`` makes of the places, where ``is_wanted`` marks the shingles, which are broadcast in blocks."""
+    hashes = shingles.select("shingle", F.lit(True).alias("is_wanted")).distinct()
     n_blocks = max(1, math.ceil(hashes.count() / matching.broadcast_shingles))
     blocks = (hashes.where(F.pmod("shingle", F.lit(n_blocks)) == block) for block in range(n_blocks))
-    found = (places.join(F.broadcast(block), "shingle", "left_semi") for block in blocks)
-    return reduce(DataFrame.unionByName, (materialize(digest(some), "found-shingles") for some in found))
+    marked = (places.join(F.broadcast(block), "shingle", "left") for block in blocks)
+    return reduce(DataFrame.unionByName, (materialize(digest(some), "found-shingles") for some in marked))
 
 
 def _count_shingles(places: DataFrame) -> DataFrame:
-    return places.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    return places.where("is_wanted").groupBy("shingle").agg(F.count("*").alias("frequency"))
 
 
-def _verify(places: DataFrame, prefixes: DataFrame, matching: WindowMatching) -> DataFrame:
+def _probes(places: DataFrame, matching: WindowMatching) -> DataFrame:
+    """The wanted places with the words around them as ``context``, and each text's first place for its length."""
     reach = matching.window_words - 1
     context_start = F.greatest(F.col("position") - reach, F.lit(0))
-    probes = places.select(
+    return places.where(F.col("is_wanted") | (or_zero("position") == 0)).select(
         "row",
         "shingle",
         "position",
         F.array_size("words").alias("n_words"),
         context_start.alias("context_start"),
-        F.slice("words", context_start + 1, 2 * reach + 1).alias("context"),
+        F.when(F.col("is_wanted"), F.slice("words", context_start + 1, 2 * reach + 1)).alias("context"),
     )
+
+
+def _verify(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     start, length = F.col("position") - F.col("offset"), F.array_size("window")
     is_long_enough = F.col("n_words") >= length
     has_room = (start >= 0) & (start + length <= F.col("n_words"))
@@ -125,7 +160,7 @@ def _verify(places: DataFrame, prefixes: DataFrame, matching: WindowMatching) ->
     return (
         join_hot_keys(probes, prefixes, "shingle", sizes=prefixes.select("shingle", "frequency").distinct())
         .where(F.when(is_long_enough & has_room, is_contained))
-        .select("row", start.alias("start"), (start + length).alias("end"), "item_ids")
+        .select("row", start.alias("start"), (start + length).alias("end"), "item_set")
     )
 
 
@@ -140,18 +175,18 @@ def _shingle(words: str, position: str) -> Column:
     return F.xxhash64(F.slice(words, F.col(position) + 1, F.col("width")))
 
 
-def _window_shingles(items: DataFrame, matching: WindowMatching) -> DataFrame:
-    """Each distinct ``window`` with its ``item_ids``, once per ``shingle``, with its ``offset`` and ``width``."""
+def _windows(items: DataFrame, matching: WindowMatching) -> DataFrame:
+    """Each distinct ``window`` with its ``item_ids``, their digest as ``item_set``, and its shingles' ``width``."""
     last_start = F.greatest(F.array_size("words") - matching.window_words, F.lit(0))
-    windows = (
+    return (
         items.select(F.col("item_id").cast("string"), _words().alias("words"))
         .where(F.array_size("words") > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .groupBy(F.slice("words", F.col("start") + 1, matching.window_words).alias("window"))
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
         .withColumn("width", F.least(F.array_size("window"), F.lit(matching.shingle_words)))
     )
-    return windows.withColumn("offset", F.explode(_offsets())).withColumn("shingle", _shingle("window", "offset"))
 
 
 def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:

@@ -1,13 +1,27 @@
 """The prefix filter loses no occurrence that comparing every window with every place finds."""
 
+import hashlib
 import random
+import re
+import string
+from collections import defaultdict
 
 import pytest
 
 from passagelab.llm import queries, queries_sql
-from passagelab.llm.decontamination import WindowMatching, drop_contaminated, mark_contamination
+from passagelab.llm.decontamination import WindowMatching, drop_contaminated, find_matches, mark_contamination
 from passagelab.sources.literals import literal_rows
-from tests.llm.corpora import cluttered, documents, odd_rows, prose, results_beside_clutter, write_corpus
+from tests.llm.corpora import (
+    cluttered,
+    documents,
+    generated,
+    generated_rows,
+    in_order,
+    odd_rows,
+    prose,
+    results_beside_clutter,
+    write_corpus,
+)
 from tests.support import assert_same_rows, data_dir, plan_of, rows_of, run_sql
 
 ITEMS = "item_id bigint, text string"
@@ -66,3 +80,38 @@ def test_a_tiny_vocabulary_matches_brute_force(spark, matching):
     marked = mark_contamination(docs, literal_rows(spark, enumerate(map(" ".join, items)), ITEMS), matching)
     expected = [(doc_id, *brute_force(words, items, matching)) for doc_id, words in enumerate(texts)]
     assert rows_of(marked, "doc_id", "n_hit", "item_ids") == expected
+
+
+def plain_overlap(rows, items):
+    """What the job returns, from looking up every stretch of every text among all windows."""
+
+    def words_of(text):
+        lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
+
+    owners = defaultdict(set)
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        for start in range(max(len(words) - 9, bool(words))):
+            owners[words[start : start + 10]].add(str(item_id))
+    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in rows):
+        stretches = ((start, end) for end in range(len(words) + 1) for start in range(max(0, end - 10), end))
+        found = [(start, end) for start, end in stretches if words[start:end] in owners]
+        hit = {place for span in found for place in range(*span)}
+        ids = sorted(set().union(*(owners[words[start:end]] for start, end in found)))
+        yield doc_id, len(words), len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit)
+
+
+def test_the_job_matches_a_plain_search(spark):
+    items = zip(*generated("sf0.001", "benchmark").select(["item_id", "text"]).to_pydict().values())
+    expected = in_order(plain_overlap(generated_rows("sf0.001"), items))
+    assert rows_of(queries.benchmark_overlap(spark, data_dir("sf0.001"))) == expected
+
+
+def test_a_prompt_that_many_items_share_is_not_copied_onto_its_occurrences(spark, tmp_path):
+    prompt = prose(60, "prompt")
+    items = [(n, f"{prompt} question{n} {prose(12, n)}") for n in range(1000)]
+    rows = [(n, f"{prose(5, -n)} {items[n][1] if n % 10 == 0 else prompt}") for n in range(200)]
+    overlap = queries.benchmark_overlap(spark, write_corpus(tmp_path, rows, items=items))
+    assert rows_of(overlap) == in_order(plain_overlap(rows, items))
+    occurrences = find_matches(documents(spark, rows), literal_rows(spark, items, ITEMS)).occurrences.toArrow()
+    assert occurrences.nbytes < 100 * occurrences.num_rows
