@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from passagelab.functions.scalars import array_total, let, or_zero
 from passagelab.llm.documents import row_key, unused_name, whole_text, with_findings
-from passagelab.operators.bloom import split_by_partner
+from passagelab.operators.bloom import likely_partners, split_by_partner
 from passagelab.operators.grouping import first_n_per_key
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
@@ -178,7 +178,8 @@ def _suspects(texts: DataFrame, chunking: LineChunking) -> DataFrame:
     """The ``row`` and the ``first`` and ``last`` line of each chunk whose fingerprint occurs more than once."""
     stored = materialize(texts.select("row", F.inline(line_chunks(chunking))), "line-chunks")
     repeated = materialize(stored.groupBy("fingerprint").count().where(F.col("count") > 1), "repeated-chunks")
-    suspects = join_hot_keys(stored, repeated, "fingerprint", "left_semi", sizes=repeated)
+    likely = likely_partners(stored, repeated, "fingerprint")
+    suspects = join_hot_keys(likely, repeated, "fingerprint", "left_semi", sizes=repeated)
     return materialize(suspects.drop("fingerprint"), "suspect-chunks")
 
 
