@@ -19,7 +19,7 @@ N_COUNTERS = 30_000
 
 # A run of ASCII white space, other than a single space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-_SUMMARIES_PER_MERGE = 512
+_SUMMARIES_PER_MERGE = 32
 
 
 def text_digest() -> Column:
@@ -69,7 +69,7 @@ def frequent_values(rows: DataFrame, column: str, n_counters: int) -> DataFrame:
     """At most ``n_counters`` values of a column, among them all that fill more than ``8 / n_counters`` of the rows.
 
     Spark's ``approx_top_k`` is the mergeable Misra-Gries summary of Anderson et al. (IMC 2017): when all counters
-    are taken, all are lowered and those at zero are freed. Each task sends one summary. Some hundreds are merged
+    are taken, all are lowered and those at zero are freed. Each task sends one summary. Some dozens are merged
     at a time, and then the surviving counters are added up.
     """
     summary = F.call_function("approx_top_k", F.col(column), F.lit(n_counters), F.lit(n_counters))
