@@ -126,7 +126,7 @@ def _alphabet(vocabulary: DataFrame) -> str:
     return "".join(letter for letter, _ in sorted(counts.collect(), key=lambda row: (-row["count"], row["letter"])))
 
 
-def _build_filters(words: DataFrame, layout: Layout, blocks: range) -> Filters:
+def _fill_blocks(words: DataFrame, layout: Layout, blocks: range) -> np.ndarray:
     lanes = [f"lane_{number}" for number in range(N_LANES)]
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,24 +140,25 @@ def _build_filters(words: DataFrame, layout: Layout, blocks: range) -> Filters:
     content = np.zeros((len(blocks), N_LANES), np.int64)
     for number, lane in enumerate(lanes):
         content[filled["block"].to_numpy() - blocks.start, number] = filled[lane].to_numpy()
-    return Filters(layout, blocks.start, content.view(np.uint64))
+    return content.view(np.uint64)
 
 
 def _probe(vocabulary: DataFrame, layout: Layout, blocks: range, alphabet: str) -> DataFrame:
     """The edits that pass one part of the filters, each as its word, a ``place`` and the ``letter`` to put there."""
     shortest, longest = layout.lengths_in(blocks)
     concerned = vocabulary.select("word", "n").where(F.char_length("word").between(shortest, longest + 1))
-    filters = vocabulary.sparkSession.sparkContext.broadcast(_build_filters(concerned, layout, blocks))
+    content = vocabulary.sparkSession.sparkContext.broadcast(_fill_blocks(concerned, layout, blocks))
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = Filters(layout, blocks.start, content.value)
         for batch in _bounded(batches):
             words = Words(batch["word"])
-            found, letters = zip(*filters.value.passing_edits(words, alphabet))
+            found, letters = zip(*filters.passing_edits(words, alphabet))
             at, letter = np.concatenate(found), pa.array(letters).take(owners(np.array([*map(len, found)])))
             yield batch.take(words.owner[at]).append_column("place", words.place[at]).append_column("letter", letter)
 
     passed = materialize(concerned.mapInArrow(probe, _EDITS), "passing-edits")
-    filters.destroy()
+    content.destroy()
     return passed
 
 
