@@ -41,8 +41,9 @@ class CellIndex:
 
     Attributes:
         centroids: per group and ``cell``, its ``bucket``, its direction as ``embedding``, ``n_members``,
-            ``n_vectors``, which counts equal vectors once, and the widest angle to a member as ``radius``.
-        members: every object with a usable vector, with its group, ``cell``, ``bucket`` and ``is_held_out``.
+            ``n_vectors``, which counts equal vectors once, and as ``radius`` an angle that no member exceeds.
+        members: every object with a usable vector, with its group, ``cell``, ``bucket``, ``is_held_out``, and
+            ``is_added`` if it came after the cells were fitted.
     """
 
     centroids: DataFrame

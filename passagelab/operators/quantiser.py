@@ -11,7 +11,7 @@ Samples go by content and all sums are exact, so the cells do not depend on how
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -34,7 +34,7 @@ from passagelab.operators.blocks import (
     row_bytes,
     with_group_facts,
 )
-from passagelab.operators.grouping import ordered_list
+from passagelab.operators.grouping import latest_per_key, ordered_list
 from passagelab.operators.vector_blocks import CELL, VectorBlock
 from passagelab.sources.scratch import materialize, rereadable
 
@@ -46,6 +46,7 @@ _REGION_PASSES = 2
 _CELL_ITERATIONS = 6
 _HELD_OUT, _LEAST_VECTORS_PER_HELD_OUT = 256, 6
 _SIMILARITIES_AT_ONCE = 1 << 21
+_PLACE = f"{CELL} int, bucket int, _similarity double"
 
 # Gets some centroids of one group and their directions, and some rows of that group and their unit vectors.
 Work = Callable[[pa.Table, np.ndarray, pa.Table, np.ndarray], pa.Table]
@@ -74,16 +75,26 @@ def quantise(objects: DataFrame, limits: SizeLimits = SizeLimits()) -> tuple[Dat
     centroids = _fit_cells(_by_region(sample), limits)
     centroids = _move(centroids, _by_region(rows.where("NOT is_held_out")), limits)
 
-    added = f"{CELL} int, bucket int, _similarity double"
-    placed = _with_nearest(centroids, _by_region(rows), added, limits).drop(GROUP).withColumnRenamed("_whole", GROUP)
+    placed = _with_nearest(centroids, _by_region(rows), _PLACE, limits).drop(GROUP).withColumnRenamed("_whole", GROUP)
     members = materialize(placed, "cell-members")
-    extents = members.groupBy(GROUP, CELL).agg(
+    cells = centroids.drop(GROUP).withColumnRenamed("_whole", GROUP).join(cell_extents(members), [GROUP, CELL])
+    return materialize(cells, "cells"), members.drop("_region", "_similarity").withColumn("is_added", F.lit(False))
+
+
+def cell_extents(members: DataFrame) -> DataFrame:
+    """The sizes of each cell, and the ``radius`` that covers those members that have a ``_similarity`` to it."""
+    return members.groupBy(GROUP, CELL).agg(
         F.count("*").alias("n_members"),
         F.count_distinct(vector_draw()).alias("n_vectors"),
         F.acos(F.min("_similarity")).alias("radius"),
     )
-    cells = centroids.drop(GROUP).withColumnRenamed("_whole", GROUP).join(extents, [GROUP, CELL])
-    return materialize(cells, "cells"), members.drop("_region", "_similarity")
+
+
+def in_nearest_cells(centroids: DataFrame, rows: DataFrame, key: Sequence[str], limits: SizeLimits) -> DataFrame:
+    """Each row, which its ``key`` identifies, with the nearest fitted ``cell``, its ``bucket`` and ``_similarity``."""
+    cells, work = measure(centroids, limits), partial(_place, StructType.fromDDL(_PLACE).names)
+    offers = against_centroids(cells, rows, work, rows.schema, _PLACE, in_slices=True)
+    return latest_per_key(offers, key, ["_similarity", CELL]) if cells.local is None else offers
 
 
 def vector_draw() -> Column:

@@ -31,27 +31,39 @@ _MEASURED_QUERIES, _MAX_SURPLUS = 256, 64
 
 
 def stored_index(
-    spark: SparkSession, folder: str, source: Properties, objects: Callable[[], DataFrame], columns: SearchColumns
+    spark: SparkSession,
+    folder: str,
+    source: Properties,
+    objects: Callable[[], DataFrame],
+    columns: SearchColumns,
+    model: str | None = None,
 ) -> ApproximateIndex:
-    """The index in ``folder``. It is fitted to the ``objects`` first, unless it was built from the same ``source``."""
+    """The index in ``folder``. It is fitted to the ``objects`` first, unless it was built from the same ``source``.
+
+    An index of another source is only updated, not fitted again, if its vectors came from the same named ``model``.
+    """
     centroids, members, needs = (VersionedTable(spark, f"{folder}/{x}") for x in ("centroids", "members", "needs"))
 
     def state() -> Properties:
-        keys = {"within": list(columns.within), "object_id": columns.object_id}
+        keys = {"within": list(columns.within), "object_id": columns.object_id, "model": model}
         return {**source, **keys, "centroids": centroids.version, "members": members.version}
 
+    def stored() -> ApproximateIndex:
+        return ApproximateIndex(CellIndex(centroids.read(), members.read(), columns), needs.read())
+
     if needs.properties != state():
-        fitted = fit_approximate_index(objects(), columns)
+        can_update = model is not None and {**needs.properties, **source} == state()
+        fitted = stored().updated(objects()) if can_update else fit_approximate_index(objects(), columns)
         members.replace(fitted.cells.members.hint("rebalance", "bucket"), partition_by=["bucket"])
         centroids.replace(fitted.cells.centroids)
         needs.replace(fitted.needs, state())
-    return ApproximateIndex(CellIndex(centroids.read(), members.read(), columns), needs.read())
+    return stored()
 
 
 def collection_cells(collection: Collection, columns: SearchColumns = SearchColumns()) -> ApproximateIndex:
-    """The approximate index that is stored with a collection. It is built if the current chunks have none."""
-    table = collection.table
-    return stored_index(table.spark, f"{table.path}/cells", {"chunks": collection.state}, collection.read, columns)
+    """The approximate index that is stored with a collection. It is built on first use and follows every refresh."""
+    table, source, model = collection.table, {"chunks": collection.state}, collection.properties.get("embedder")
+    return stored_index(table.spark, f"{table.path}/cells", source, collection.read, columns, model)
 
 
 def search_cells_exactly(queries: DataFrame, cells: CellIndex, top_k: int | Column, results_path: str) -> DataFrame:

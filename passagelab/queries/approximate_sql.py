@@ -1,6 +1,21 @@
-"""What the exact one of the jobs that search through cells returns, in DuckDB SQL."""
+"""What the exact ones of the jobs that search through cells return, in DuckDB SQL."""
 
-from passagelab.queries.sql_parts import OBJECTS, REQUESTS, candidates
+from passagelab.queries.sql_parts import (
+    CHANGED_CORPUS,
+    EMBEDDED_QUESTIONS,
+    OBJECTS,
+    REQUESTS,
+    candidates,
+    chunks,
+    hashed,
+)
+
+SEARCH_REFRESHED_INDEX = f"""
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY distance, id)::INT AS hit_rank,
+       id AS chunk_id, distance
+FROM {candidates(EMBEDDED_QUESTIONS, hashed(chunks(CHANGED_CORPUS)), "question_id", "id")}
+QUALIFY hit_rank <= 2
+"""
 
 KNN_SEARCH_ALL_COLLECTIONS = f"""
 SELECT request_id, hit_rank, object_id, collection_name, distance
