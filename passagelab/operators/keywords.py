@@ -4,6 +4,9 @@ Nearly every chunk shares some common word with a question, so joining on all it
 all chunks. MaxScore (Turtle and Flood, 1995) avoids that and loses no hit. The question's rarest tokens give a score
 that its last hit must reach. The most common tokens, as far as they together cannot give that much, find no chunks
 of their own: they only add to those that the other tokens found.
+
+An index follows changes without reading its postings. New chunks add theirs, chunks that are gone retract theirs,
+and the counts of both are added to and taken from those of the terms.
 """
 
 from __future__ import annotations
@@ -48,23 +51,38 @@ def postings_of(chunks: DataFrame) -> DataFrame:
 
 
 def terms_of(postings: DataFrame, n_chunks: int) -> DataFrame:
-    """Each ``token`` with ``n_holders``, ``rarity``, its best score as ``ceiling``, and the ``mean_length``."""
-    mean_length = postings.agg(or_zero(F.sum("frequency"))).first()[0] / max(1, n_chunks)
-    counted = (
-        postings.withColumn("mean_length", F.lit(mean_length))
-        .groupBy("token", "mean_length")
-        .agg(F.count("*").alias("n_holders"), F.max(_saturated_frequency()).alias("ceiling"))
-    )
-    rarity = F.log(1 + (n_chunks - F.col("n_holders") + 0.5) / (F.col("n_holders") + 0.5))
-    return counted.withColumns({"rarity": rarity, "ceiling": rarity * F.col("ceiling")})
+    """Each ``token`` with ``n_holders``, ``n_uses``, ``rarity``, its best score as ``ceiling``, and ``mean_length``."""
+    mean_length = _mean_length(postings.select(*_counts(1)), n_chunks)
+    measured = postings.withColumn("mean_length", F.lit(mean_length))
+    return _sum_terms(measured.select(*_counts(1), _saturated_frequency().alias("peak")), n_chunks, mean_length)
+
+
+def updated_terms(terms: DataFrame, added: DataFrame, retracted: DataFrame, n_chunks: int) -> DataFrame:
+    """The terms of the ``n_chunks`` that there are after some postings were ``added`` and others ``retracted``.
+
+    All columns are those of :func:`terms_of` but the ``ceiling``, which may be higher than any score that is left.
+    A search then prunes less and finds the same.
+    """
+    lost = retracted.select(*_counts(-1))
+    mean_length = _mean_length(terms.select(*lost.columns).union(added.select(*_counts(1))).union(lost), n_chunks)
+    # When the mean length grows by some factor, no saturated frequency grows by more.
+    growth = F.greatest(F.lit(1.0), F.try_divide(F.lit(mean_length), "mean_length"))
+    peak = F.least(F.lit(SATURATION + 1), growth * F.col("ceiling") / F.col("rarity"))
+    measured = added.withColumn("mean_length", F.lit(mean_length))
+    held = terms.select(*lost.columns, peak.alias("peak")).union(measured.select(*_counts(1), _saturated_frequency()))
+    return _sum_terms(held.unionByName(lost, allowMissingColumns=True), n_chunks, mean_length)
 
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """The stored results of :func:`postings_of` and :func:`terms_of`."""
+    """The stored results of :func:`postings_of` and :func:`terms_of`.
+
+    Each ``retracted`` row cancels one equal posting, so a chunk that goes and comes back is there once.
+    """
 
     postings: DataFrame
     terms: DataFrame
+    retracted: DataFrame | None = None
 
     def search(self, questions: DataFrame, top_k: int, key: Sequence[str] = ("question_id",)) -> DataFrame:
         """The ``hit_rank``, ``id`` and ``score`` of the best chunks that share a token with each ``question``.
@@ -78,7 +96,7 @@ class KeywordIndex:
         found = materialize(found.select("asker", "id", "score"), "keyword-candidates")
 
         common = asked.where("is_common")
-        held = likely_partners(likely_partners(self.postings, common, "token"), found, "id")
+        held = self._likely_postings(token=common, id=found)
         added = join_hot_keys(found, common, "asker").join(held, ["token", "id"]).withColumn("score", _score())
         ranked = _best(found.unionByName(added.select(*found.columns)), top_k, ["asker"])
         return ranked.select("asker.*", "hit_rank", "id", "score")
@@ -98,7 +116,18 @@ class KeywordIndex:
 
     def _matches(self, asked: DataFrame) -> DataFrame:
         sizes = asked.select("token", "n_holders").distinct()
-        return join_hot_keys(likely_partners(self.postings, asked, "token"), asked, "token", sizes=sizes)
+        return join_hot_keys(self._likely_postings(token=asked), asked, "token", sizes=sizes)
+
+    def _likely_postings(self, **partners: DataFrame) -> DataFrame:
+        """The postings in force that may have a partner on each key. Only these are shuffled to meet retractions."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            for key, others in partners.items():
+                rows = likely_partners(rows, others, key)
+            return rows
+
+        postings = narrowed(self.postings)
+        return postings if self.retracted is None else postings.exceptAll(narrowed(self.retracted))
 
 
 def fuse_rankings(rankings: Iterable[DataFrame], top_k: int, key: Sequence[str] = ("question_id",)) -> DataFrame:
@@ -107,6 +136,23 @@ def fuse_rankings(rankings: Iterable[DataFrame], top_k: int, key: Sequence[str]
     return _best(reduce(DataFrame.unionByName, votes), top_k, key)
 
 
+def _counts(sign: int) -> list[Column]:
+    """What a posting adds to the counts of its token, or takes from them."""
+    return [F.col("token"), F.lit(sign).alias("n_holders"), (sign * F.col("frequency")).alias("n_uses")]
+
+
+def _mean_length(counts: DataFrame, n_chunks: int) -> float:
+    return counts.agg(or_zero(F.sum("n_uses"))).first()[0] / max(1, n_chunks)
+
+
+def _sum_terms(parts: DataFrame, n_chunks: int, mean_length: float) -> DataFrame:
+    sums = (F.sum(count).alias(count) for count in ("n_holders", "n_uses"))
+    counted = parts.groupBy("token").agg(*sums, F.max("peak").alias("peak")).where("n_holders > 0")
+    rarity = F.log(1 + (n_chunks - F.col("n_holders") + 0.5) / (F.col("n_holders") + 0.5))
+    weights = {"rarity": rarity, "ceiling": rarity * F.col("peak"), "mean_length": F.lit(mean_length)}
+    return counted.withColumns(weights).drop("peak")
+
+
 def _saturated_frequency() -> Column:
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.col("mean_length"))
     return (SATURATION + 1) * F.col("frequency") / (F.col("frequency") + damping)

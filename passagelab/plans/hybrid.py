@@ -10,26 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.operators.hits import SearchColumns, as_contexts, attach_carried
-from passagelab.operators.keywords import KeywordIndex, fuse_rankings, postings_of, terms_of
+from passagelab.operators.keywords import fuse_rankings
 from passagelab.operators.search import STORE_TOP_K, nearest_neighbours
+from passagelab.plans.keyword_indexes import collection_keywords
 from passagelab.sources.collections import Collection
 from passagelab.sources.scratch import materialize
-from passagelab.sources.versioned import VersionedTable
 
 KEYWORD, VECTOR, HYBRID = METHODS = "keyword", "vector", "hybrid"
 
 
-def collection_keywords(collection: Collection) -> KeywordIndex:
-    """The keyword index that is stored with a collection. It is built if the current chunks have none."""
-    table = collection.table
-    postings, terms = (VersionedTable(table.spark, f"{table.path}/keywords/{part}") for part in ("postings", "terms"))
-    if terms.properties != {"chunks": collection.state, "postings": postings.version}:
-        chunks = collection.read()
-        counted = terms_of(postings.replace(postings_of(chunks)), chunks.count())
-        terms.replace(counted, {"chunks": collection.state, "postings": postings.version})
-    return KeywordIndex(postings.read(), terms.read())
-
-
 def retrieve_each_way(
     questions: DataFrame,
     collection: Collection,

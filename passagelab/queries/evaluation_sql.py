@@ -10,8 +10,8 @@ from passagelab.queries.sql_parts import (
     contexts,
     hashed,
     judged,
+    keyword_hits,
     request_contexts,
-    tokens,
 )
 
 _CONTEXTS = contexts(EMBEDDED_QUESTIONS, CORPUS_INDEX)
@@ -85,24 +85,7 @@ FROM {judged("single_hits")} JOIN corpus ON doc_id = split_part(chunk_id, '_', 1
 # All columns of resume_evaluation but the pass in which a row was kept.
 UNINTERRUPTED_SCORES = f"SELECT context_id, context_relevancy, context_precision FROM {judged('retrieved_contexts')}"
 
-# The first 25 chunks of every question by BM25, from scoring all that share a token with it.
-KEYWORD_HITS = f"""
-WITH sized AS MATERIALIZED (SELECT id, {tokens("text")} AS words FROM {chunks()}),
-postings AS (
-    SELECT *, count(*) OVER (PARTITION BY token) AS n
-    FROM (SELECT *, count(*) AS f FROM (SELECT id, len(words) AS size, unnest(words) AS token FROM sized) GROUP BY ALL)
-)
-SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, id)::INT AS hit_rank, id, score
-FROM (
-    SELECT question_id, id, round(fsum(
-        ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean_size))
-    ), 9) AS score
-    FROM (SELECT DISTINCT question_id, unnest({tokens("question")}) AS token FROM eval_questions)
-    JOIN postings USING (token), (SELECT count(*) AS total, avg(len(words)) AS mean_size FROM sized)
-    GROUP BY ALL
-)
-QUALIFY hit_rank <= 25
-"""
+KEYWORD_HITS = f"SELECT * FROM {keyword_hits()}"
 
 EVALUATE_HYBRID_RETRIEVAL = f"""
 WITH listed AS MATERIALIZED (

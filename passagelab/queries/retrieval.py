@@ -9,9 +9,15 @@ from passagelab.operators.chunking import split_documents
 from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.operators.embedding import HashedEmbedder
 from passagelab.operators.parameters import offline_embedders
-from passagelab.operators.search import EVALUATION_TOP_K, nearest_neighbours, retrieve_contexts
+from passagelab.operators.search import EVALUATION_TOP_K, STORE_TOP_K, nearest_neighbours, retrieve_contexts
 from passagelab.operators.stored import search_stored, search_stored_documents
-from passagelab.plans.indexing import build_rarity_weighted_collection, embedded_chunks
+from passagelab.plans.indexing import (
+    build_rarity_weighted_collection,
+    build_refreshable_collection,
+    embedded_chunks,
+    refresh_collection,
+)
+from passagelab.plans.keyword_indexes import collection_keywords
 from passagelab.queries.embedding import embed_questions, train_word_vectors
 from passagelab.reports.retrieval import (
     compare_two_embedders,
@@ -21,6 +27,7 @@ from passagelab.reports.retrieval import (
     sweep_top_k,
 )
 from passagelab.sources.collections import Collection
+from passagelab.sources.files import count_and_size
 from passagelab.sources.scratch import output_folder
 from passagelab.sources.tables import Tables
 
@@ -44,6 +51,21 @@ def retrieve_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("request_id", "hit_rank", "original_document_id", "object_id", "distance")
 
 
+def search_refreshed_keywords(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each question's 25 best chunks by BM25 after the change log, from a keyword index that is updated, not rebuilt.
+
+    The collection and its keyword index are built from the corpus first if they are not there yet.
+    """
+    tables, collection = Tables(spark, data_dir), Collection(spark, output_folder(spark, output_dir))
+    if not collection.exists():
+        _, corpus_bytes = count_and_size(spark, tables.path("corpus"))
+        build_refreshable_collection(tables.documents(), collection, corpus_bytes)
+        collection_keywords(collection)
+    refresh_collection(collection, tables.read("corpus_changes"))
+    hits = collection_keywords(collection).search(tables.read("eval_questions"), STORE_TOP_K)
+    return hits.withColumnRenamed("id", "chunk_id")
+
+
 def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each chunk of the retrieved contexts lies from its question under the default embedder."""
     return context_distances(Tables(spark, data_dir).read("retrieved_contexts", spread=True), HashedEmbedder())

@@ -1,6 +1,7 @@
 """What the exact retrieval jobs return, in DuckDB SQL."""
 
 from passagelab.queries.sql_parts import (
+    CHANGED_CORPUS,
     CORPUS_INDEX,
     EMBEDDED_QUESTIONS,
     METRIC_MEANS,
@@ -12,6 +13,7 @@ from passagelab.queries.sql_parts import (
     distance,
     hashed,
     judged,
+    keyword_hits,
     request_contexts,
     request_hits,
     tokens,
@@ -24,6 +26,8 @@ SELECT question_id, question, retrieved_chunks, chunk_ids, distances FROM {conte
 
 KNN_SEARCH = f"SELECT * FROM {request_hits()}"
 
+SEARCH_REFRESHED_KEYWORDS = f"SELECT question_id, hit_rank, id AS chunk_id, score FROM {keyword_hits(CHANGED_CORPUS)}"
+
 RETRIEVE_DOCUMENTS = f"""
 SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance, original_document_id)::INT AS hit_rank,
        original_document_id, object_id, distance

@@ -113,6 +113,27 @@ def chunks(rows: str = "corpus", chunkings: str = DEFAULT_CHUNKING) -> str:
     )"""
 
 
+def keyword_hits(rows: str = "corpus") -> str:
+    """Every question's first 25 chunks of some documents by BM25, from scoring all that share a token with it."""
+    return f"""(
+    WITH sized AS MATERIALIZED (SELECT id, {tokens("text")} AS words FROM {chunks(rows)}),
+    postings AS (
+        SELECT *, count(*) OVER (PARTITION BY token) AS n
+        FROM (SELECT *, count(*) AS f FROM (SELECT id, len(words) AS size, unnest(words) AS token FROM sized) GROUP BY ALL)
+    )
+    SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, id)::INT AS hit_rank, id, score
+    FROM (
+        SELECT question_id, id, round(fsum(
+            ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean_size))
+        ), 9) AS score
+        FROM (SELECT DISTINCT question_id, unnest({tokens("question")}) AS token FROM eval_questions)
+        JOIN postings USING (token), (SELECT count(*) AS total, avg(len(words)) AS mean_size FROM sized)
+        GROUP BY ALL
+    )
+    QUALIFY hit_rank <= 25
+    )"""
+
+
 def hashed(rows: str, text: str = "text", dimension: int = 64, weights: str | None = None) -> str:
     """``rows`` with the hashed ``embedding`` of a column; with ``weights``, weighted and in doubles."""
     return f"""(

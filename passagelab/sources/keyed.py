@@ -41,6 +41,20 @@ class KeyedTable:
         kept, changed = self._kept_and_changed()
         return kept.unionByName(changed)
 
+    def changes_after(self, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that the log has changed since a ``batch``: as they were then, and as they are now.
+
+        Batch 0 is the base. With both, whatever was derived from the table can follow it by the changes alone.
+        """
+        base = self.base.read()
+        if batch >= self.log.version:
+            return base.limit(0), base.limit(0)
+        log, is_later = self.log.read(), F.col("_batch") > batch
+        (earlier_keys, earlier), (keys, now) = self._resolve(log.where(~is_later)), self._resolve(log.where(is_later))
+        from_base = base.join(keys.join(earlier_keys, self.key, "left_anti"), self.key, "left_semi")
+        then = from_base.unionByName(earlier.join(keys, self.key, "left_semi"))
+        return then.select(*base.columns), now.select(*base.columns)
+
     def upsert(self, rows: DataFrame, keys: DataFrame, properties: Properties | None = None) -> DataFrame:
         """Make ``rows`` all that the table has under the ``keys``, and return the whole table.
 
@@ -71,7 +85,11 @@ class KeyedTable:
             self.merge()
 
     def _kept_and_changed(self) -> tuple[DataFrame, DataFrame]:
-        base, log = self.base.read(), self.log.read()
+        base, (keys, changed) = self.base.read(), self._resolve(self.log.read())
+        return base.join(keys, self.key, "left_anti").select(*base.columns), changed.select(*base.columns)
+
+    def _resolve(self, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The keys that some batches change, and the rows that they leave under these keys."""
         highest = log.groupBy(*self.key).agg(F.max("_batch").alias("_batch"))
-        changed = log.where("NOT _is_delete").join(highest, [*self.key, "_batch"], "left_semi")
-        return base.join(highest, self.key, "left_anti").select(*base.columns), changed.select(*base.columns)
+        left = log.where("NOT _is_delete").join(highest, [*self.key, "_batch"], "left_semi")
+        return highest, left.drop("_is_delete", "_batch")

@@ -5,8 +5,8 @@ import pytest
 from passagelab.operators import keywords
 from passagelab.operators.keywords import KeywordIndex, fuse_rankings, postings_of, terms_of
 from passagelab.plans.evaluation import Evaluation
-from passagelab.plans.hybrid import collection_keywords
 from passagelab.plans.indexing import build_collection
+from passagelab.plans.keyword_indexes import collection_keywords
 from passagelab.queries.evaluation_sql import KEYWORD_HITS
 from passagelab.sources.collections import Collection
 from passagelab.sources.literals import literal_rows
