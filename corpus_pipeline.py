@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``labels`` and ``benchmark``. All
 but the last return the documents that they keep, with the columns that they were given. A null text counts
 as empty, rows may be repeated or lack an id, and no documents give no rows.
+
+The stages that hand texts to Python lower the session's Arrow batch size; see :func:`use_small_transfers`.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagelab.llm.batches import use_small_transfers
 from passagelab.llm.decontamination import drop_contaminated
 from passagelab.llm.encoding import tokenizer_path
 from passagelab.llm.jaccard_join import drop_near_copies
@@ -22,6 +25,7 @@ from passagelab.sources.scratch import scratch_folder, scratch_scope
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on their labels, rejects. Without labels all stay."""
+    use_small_transfers(spark)
     return drop_low_quality(docs, learn_quality(spark, docs, sf_dir))
 
 
@@ -35,6 +39,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A near copy that lost its shared lines to the stage before is no longer like its original, so its own lines stay.
     """
+    use_small_transfers(spark)
     return drop_near_copies(docs)
 
 
@@ -45,6 +50,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document, or every piece of a long one, in a sequence of 4096 tokens."""
+    use_small_transfers(spark)
     return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
 
 

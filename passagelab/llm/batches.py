@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from passagelab.functions.matrices import run_starts
@@ -20,6 +20,9 @@ _ROW_BYTES = 64
 # Of a long text, so many tokens or bytes are worked on at a time.
 _WINDOW = 1 << 17
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_SIZE = "4m"
+
 # The increment and the multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -70,6 +73,15 @@ def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str) -> Col
     return F.arrow_udf(apply, return_type).asNondeterministic()("text")
 
 
+def use_small_transfers(spark: SparkSession) -> None:
+    """From now on, send Python 4 MB of rows at a time instead of 64, unless the session has chosen a size itself.
+
+    A task holds several copies of such a batch outside the heap. The size changes no result.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, _TRANSFER_SIZE)
+
+
 def release_memory() -> None:
     """Hand Arrow's freed buffers back to the system. A worker outlives its task, and would hold them while idle."""
     pa.default_memory_pool().release_unused()
