@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagelab.operators.chunk_vectors import chunk_vectors
 from passagelab.operators.chunking import split_documents
 from passagelab.operators.dictionaries import CentroidEmbedder
 from passagelab.operators.embedding import HashedEmbedder
@@ -28,7 +29,7 @@ from passagelab.reports.retrieval import (
 )
 from passagelab.sources.collections import Collection
 from passagelab.sources.files import count_and_size
-from passagelab.sources.scratch import output_folder
+from passagelab.sources.scratch import materialize, output_folder
 from passagelab.sources.tables import Tables
 
 
@@ -84,7 +85,8 @@ def known_passage_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether searching for a known passage finds a document that contains it: a test without a judge."""
     tables = Tables(spark, data_dir)
     documents = tables.documents("documents")
-    found = find_known_passages(tables.read("benchmark"), documents, embedded_chunks(documents), HashedEmbedder())
+    index = materialize(chunk_vectors(documents), "chunk-vectors")
+    found = find_known_passages(tables.read("benchmark"), documents, index, HashedEmbedder())
     in_top_2 = (F.col("first_source_rank") <= 2).eqNullSafe(True).alias("found_in_top_2")
     return found.select("item_id", "n_sources", "first_source_rank", in_top_2)
 
