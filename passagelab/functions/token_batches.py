@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from passagelab.functions.memory import in_text_slices
 from passagelab.functions.text import tokenize
 
 
@@ -26,7 +27,13 @@ def once_per_text(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> p
     Chunkings that share a scan cut most short documents alike, so such a batch is full of repeats.
     """
     encoded = texts.dictionary_encode(null_encoding="encode")
-    return compute(encoded.dictionary).take(encoded.indices)
+    distinct = encoded.dictionary
+    return in_text_slices(distinct, lambda some: compute(distinct[some])).take(encoded.indices)
+
+
+def distinct_words(texts: pa.Array) -> pa.Array:
+    """Every token of the texts once."""
+    return in_text_slices(texts, lambda some: tokenize_batch(texts[some]).words).unique()
 
 
 def tokenize_batch(texts: pa.Array) -> TokenBatch:

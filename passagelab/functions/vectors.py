@@ -40,9 +40,3 @@ def cosine_distance(left: Column | str, right: Column | str) -> Column:
     """1 minus the cosine similarity, rounded; null unless both are usable and equally long."""
     comparable = is_usable_vector(left) & is_usable_vector(right) & (F.size(left) == F.size(right))
     return F.when(comparable, rounded(1 - dot(left, right) / F.sqrt(dot(left, left) * dot(right, right))))
-
-
-def weighted_vector_sum(vector: str, weight: str, dimension: int) -> Column:
-    """Aggregate: the element-wise sum of ``weight * vector``, combined on the map side."""
-    sums = ", ".join(f"sum(`{weight}` * `{vector}`[{position}])" for position in range(dimension))
-    return F.expr(f"array({sums})")

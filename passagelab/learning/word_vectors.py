@@ -15,15 +15,22 @@ from pyspark.sql import functions as F
 from passagelab.functions.scalars import let
 from passagelab.functions.text import tokens
 from passagelab.functions.vectors import DEFAULT_DIMENSION, dot, is_usable_vector
+from passagelab.operators.blocks import SizeLimits
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.scratch import materialize
 
 # Flattening the distribution of neighbours keeps rare ones from dominating the mutual information.
 _NEIGHBOUR_SMOOTHING = 0.75
+# About what a word's code and chance take in the hash table of a broadcast join.
+_BROADCAST_BYTES_PER_WORD = 64
 
 
 def fit_word_vectors(
-    documents: DataFrame, dimension: int = DEFAULT_DIMENSION, window: int = 4, min_occurrences: int = 1
+    documents: DataFrame,
+    dimension: int = DEFAULT_DIMENSION,
+    window: int = 4,
+    min_occurrences: int = 1,
+    limits: SizeLimits = SizeLimits(),
 ) -> DataFrame:
     """A dictionary for the centroid embedder: ``word``, a unit ``vector`` and ``occurrences``.
 
@@ -43,14 +50,21 @@ def fit_word_vectors(
     # The signs with which a neighbour counts in each position are the bits of hashes of its code.
     signs = {f"signs_{block}": F.xxhash64("neighbour", F.lit(block)) for block in range(math.ceil(dimension / 64))}
     signed_sums = ", ".join(f"sum(information * (2 * getbit(signs_{i // 64}, {i % 64}) - 1))" for i in range(dimension))
-    sizes = vocabulary.select("code", "occurrences")
-    pairs = join_hot_keys(_neighbour_counts(documents, window), vocabulary, "code", sizes=sizes)
+    counted = _neighbour_counts(documents, window)
+    if vocabulary.count() * _BROADCAST_BYTES_PER_WORD <= limits.broadcast_bytes:
+        pairs = counted.join(F.broadcast(neighbours), "neighbour")
+    else:
+        pairs = join_hot_keys(counted, neighbours, "neighbour", sizes=vocabulary.select("code", "occurrences"))
+    # A word's pairs, at most one per other word, meet before they are summed. Otherwise every task would send
+    # a whole vector of partial sums for nearly each of its pairs with a rare word.
     sums = (
-        join_hot_keys(pairs, neighbours, "neighbour", sizes=sizes)
+        pairs.repartition("code")
+        .join(vocabulary, "code")
         .withColumns({"information": F.log(F.col("together") / expected), **signs})
         .where(F.col("information") > 0)
-        .groupBy("word")
+        .groupBy("code", "word")
         .agg(F.expr(f"array({signed_sums})").cast("array<float>").alias("total"))
+        .drop("code")
     )
     own = ", ".join(f"2 * getbit(xxhash64(code, {i // 64}), {i % 64}) - 1" for i in range(dimension))
     total = F.when(is_usable_vector("total"), F.col("total")).otherwise(F.expr(f"array({own})").cast("array<float>"))

@@ -20,7 +20,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, FloatType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    FloatType,
+    IntegerType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from passagelab.functions.scalars import or_zero
 from passagelab.operators.hot_keys import join_hot_keys
@@ -102,16 +112,18 @@ def compare_blocks(left: MeasuredSide, right: DataFrame, comparison: BlockCompar
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The size of a row of scalars, strings and numeric vectors in Arrow form."""
+    """The size of a row of scalars, strings and numeric vectors in Arrow form. Other nested values count as text."""
     return F.expr(" + ".join(map(_field_bytes, rows.schema)))
 
 
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"4L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
         element_bytes = 4 if isinstance(field.dataType.elementType, (FloatType, IntegerType)) else 8
         return f"4L + {element_bytes}L * coalesce(array_size(`{field.name}`), 0)"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return f"4L + coalesce(octet_length(string(`{field.name}`)), 0)"
     return "8L"
 
 

@@ -1,13 +1,15 @@
 """Embedders that look tokens up in a table: word centroids and rarity-weighted hashing.
 
 A dictionary that measures no more than the broadcast limit is sent to the tasks and nothing is shuffled.
-A larger one is joined to the tokens of the distinct texts. Both ways give the same vectors.
+With a larger one, the rows are dealt into blocks, and each block is joined to the entries of its distinct words.
+So an entry travels once per block that uses it, not once per token. Both ways give the same vectors.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +17,23 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from passagelab.functions.matrices import run_starts, to_matrix, to_vectors
-from passagelab.functions.scalars import let, or_empty, or_zero
-from passagelab.functions.text import text_digest, tokens
-from passagelab.functions.token_batches import TokenBatch, once_per_text, tokenize_batch
-from passagelab.functions.vectors import DEFAULT_DIMENSION, is_finite_vector, weighted_vector_sum
+from passagelab.functions.scalars import or_empty, or_zero
+from passagelab.functions.text import tokens
+from passagelab.functions.token_batches import TokenBatch, distinct_words, once_per_text, tokenize_batch
+from passagelab.functions.vectors import DEFAULT_DIMENSION, is_finite_vector
 from passagelab.operators.blocks import SizeLimits, row_bytes
-from passagelab.operators.embedding import Embedder, distinct_texts, hashed_position, hashed_sign
-from passagelab.operators.hot_keys import join_hot_keys
+from passagelab.operators.embedding import Embedder, hashed_position, hashed_sign
 from passagelab.sources.scratch import materialize
 
 # The most frequent word weighs this much less than the rarest one.
 OCCURRENCE_DISCOUNT = 0.75
 
 _WORDS_PER_STACK = 2048
+_ELEMENT_BYTES = {"float": 4, "double": 8}
 
 
 class DictionaryEmbedder(Embedder):
@@ -48,6 +52,11 @@ class DictionaryEmbedder(Embedder):
         """The kind of embedder and a checksum of its dictionary, since vectors depend on both."""
         return f"{self.kind}-{self._measures.checksum % (1 << 64):016x}"
 
+    @property
+    def moves_rows(self) -> bool:
+        """Whether the dictionary is too large to be sent to the tasks."""
+        return self._measures.size > self.limits.broadcast_bytes
+
     def embed(self, rows: DataFrame, text: str = "text", output: str = "embedding") -> DataFrame:
         return self._look_up(rows, text).withColumn(output, F.col("_found.embedding")).drop("_found")
 
@@ -62,10 +71,6 @@ class DictionaryEmbedder(Embedder):
     ) -> np.ndarray:
         """A vector per text, given how often each text holds each entry, sorted by text and entry."""
 
-    @abstractmethod
-    def _combine_by_group(self, matches: DataFrame) -> DataFrame:
-        """``n_known`` and ``embedding`` per ``_digest``, given an entry for each token occurrence."""
-
     @cached_property
     def _measures(self) -> Row:
         return self.entries.agg(
@@ -77,42 +82,53 @@ class DictionaryEmbedder(Embedder):
     def _shared_entries(self) -> Broadcast:
         return self.entries.sparkSession.sparkContext.broadcast(self.entries.toArrow().sort_by("word"))
 
+    @property
+    def _found_type(self) -> StructType:
+        return StructType.fromDDL(f"n_tokens int, n_known int, embedding array<{self.element_type}>")
+
     def _look_up(self, rows: DataFrame, text: str) -> DataFrame:
-        if self._measures.size <= self.limits.broadcast_bytes:
-            return rows.withColumn("_found", self._look_up_in_task(text))
-        return self._look_up_by_join(rows, text)
+        if self.moves_rows:
+            return self._look_up_by_join(rows, text)
+        return rows.withColumn("_found", self._look_up_in_task(text))
 
     def _look_up_in_task(self, text: str) -> Column:
-        shared, combine, dimension = self._shared_entries, self._combine_in_task, self.dimension
-
-        def describe(texts: pa.Array) -> pa.Array:
-            batch = tokenize_batch(texts)
-            entries, text_of, entry_of, counts = _count_entries(batch, shared.value)
-            vectors = to_vectors(combine(entries, text_of, entry_of, counts, (len(texts), dimension)), texts.is_null())
-            n_tokens = np.bincount(batch.text_of, minlength=len(texts)).astype(np.int32)
-            n_known = np.bincount(text_of, counts, len(texts)).astype(np.int32)
-            return pa.StructArray.from_arrays([n_tokens, n_known, vectors], ["n_tokens", "n_known", "embedding"])
+        shared, describe = self._shared_entries, partial(_describe, self._combine_in_task, self.dimension)
 
-        @F.arrow_udf(f"n_tokens int, n_known int, embedding array<{self.element_type}>")
+        @F.arrow_udf(self._found_type)
         def look_up_tokens(texts: pa.Array) -> pa.Array:
-            return once_per_text(texts, describe)
+            return once_per_text(texts, partial(describe, shared.value))
 
         return look_up_tokens(text)
 
     def _look_up_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        keyed = rows.withColumn("_digest", text_digest(text))
-        texts = distinct_texts(keyed, text)
-        matches = join_hot_keys(texts.select("_digest", F.explode(tokens(text)).alias("word")), self.entries, "word")
-        combined = self._combine_by_group(matches).select("_digest", F.struct("n_known", "embedding").alias("_sum"))
-        vector = F.coalesce("_sum.embedding", F.array_repeat(F.lit(0.0), self.dimension))
-        found = F.struct(
-            or_zero(F.array_size(tokens(text))).alias("n_tokens"),
-            or_zero("_sum.n_known").cast("int").alias("n_known"),
-            F.when(F.col(text).isNotNull(), vector).cast(f"array<{self.element_type}>").alias("embedding"),
-        )
-        sizes = texts.select("_digest", "_copies")
-        joined = join_hot_keys(keyed, materialize(combined, "text-vectors"), "_digest", "left", sizes)
-        return joined.select(*rows.columns, found.alias("_found"))
+        schema = StructType([*rows.schema, StructField("_found", self._found_type)]).toNullable()
+        arrow_schema, describe = to_arrow_schema(schema), partial(_describe, self._combine_in_task, self.dimension)
+
+        def list_words(block: pa.Table) -> pa.Table:
+            words = distinct_words(block[text].combine_chunks())
+            return pa.table({"_block": pa.repeat(block["_block"][0], len(words)), "word": words})
+
+        def look_up_block(block: pa.Table, entries: pa.Table) -> pa.Table:
+            found = once_per_text(block[text].combine_chunks(), partial(describe, entries.sort_by("word")))
+            return block.drop_columns("_block").append_column("_found", found).cast(arrow_schema)
+
+        # Each row's lot is stored, so both passes find it in the same block. Copies of a row draw different lots.
+        stored = materialize(rows.withColumn("_block", F.xxhash64(F.monotonically_increasing_id())), "texts")
+        weight = row_bytes(stored) + self.dimension * _ELEMENT_BYTES[self.element_type]
+        n_blocks = 1 + stored.agg(or_zero(F.sum(weight))).first()[0] // self.limits.block_bytes
+        blocks = stored.withColumn("_block", F.pmod("_block", F.lit(n_blocks))).groupBy("_block")
+        needed = blocks.applyInArrow(list_words, "_block bigint, word string").join(self.entries, "word")
+        return materialize(blocks.cogroup(needed.groupBy("_block")).applyInArrow(look_up_block, schema), "text-vectors")
+
+
+def _describe(combine: Callable[..., np.ndarray], dimension: int, dictionary: pa.Table, texts: pa.Array) -> pa.Array:
+    """``n_tokens``, ``n_known`` and ``embedding`` of each text, given at least the entries of its words, sorted."""
+    batch = tokenize_batch(texts)
+    entries, text_of, entry_of, counts = _count_entries(batch, dictionary)
+    vectors = to_vectors(combine(entries, text_of, entry_of, counts, (len(texts), dimension)), texts.is_null())
+    n_tokens = np.bincount(batch.text_of, minlength=len(texts)).astype(np.int32)
+    n_known = np.bincount(text_of, counts, len(texts)).astype(np.int32)
+    return pa.StructArray.from_arrays([n_tokens, n_known, vectors], ["n_tokens", "n_known", "embedding"])
 
 
 def _count_entries(batch: TokenBatch, entries: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
@@ -170,14 +186,6 @@ class CentroidEmbedder(DictionaryEmbedder):
                     vectors[text_of[stack]] = sums / weights[spans].sum(axis=1, keepdims=True)
         return vectors
 
-    def _combine_by_group(self, matches: DataFrame) -> DataFrame:
-        sums = matches.groupBy("_digest").agg(
-            F.count("*").alias("n_known"),
-            F.sum("weight").alias("total_weight"),
-            weighted_vector_sum("vector", "weight", self.dimension).alias("total"),
-        )
-        return sums.withColumn("embedding", F.transform("total", lambda value: value / F.col("total_weight")))
-
 
 def fit_rarity_weights(chunks: DataFrame) -> DataFrame:
     """``word`` and its smoothed inverse document frequency as ``weight``, with each chunk a document."""
@@ -210,19 +218,3 @@ class WeightedHashedEmbedder(DictionaryEmbedder):
         cells = text_of * shape[1] + entries["position"].to_numpy()[entry_of]
         np.add.at(vectors.ravel(), cells, counts * entries["weight"].to_numpy()[entry_of])
         return vectors
-
-    def _combine_by_group(self, matches: DataFrame) -> DataFrame:
-        # Decimal sums let opposite weights cancel exactly, in whatever order they arrive.
-        cells = matches.groupBy("_digest", "position").agg(
-            F.count("*").alias("n_known"),
-            F.sum(F.col("weight").cast("decimal(28, 22)")).cast("double").alias("value"),
-        )
-        sparse = cells.groupBy("_digest").agg(
-            F.sum("n_known").alias("n_known"), F.collect_list(F.struct("position", "value")).alias("cells")
-        )
-        positions = F.sequence(F.lit(0), F.lit(self.dimension - 1))
-        dense = let(
-            F.map_from_entries("cells"),
-            lambda values: F.transform(positions, lambda position: or_zero(F.try_element_at(values, position))),
-        )
-        return sparse.withColumn("embedding", dense)

@@ -34,6 +34,11 @@ class Embedder(ABC):
     name: str
     dimension: int
 
+    @property
+    def moves_rows(self) -> bool:
+        """Whether :meth:`embed` shuffles the rows, with all their columns."""
+        return False
+
     @abstractmethod
     def embed(self, rows: DataFrame, text: str = "text", output: str = "embedding") -> DataFrame:
         """``rows`` with the vector of the column ``text`` in the column ``output``; null for null."""
@@ -116,7 +121,8 @@ class ModelEmbedder(Embedder):
 def embed_each_way(rows: DataFrame, embedders: Mapping[str, Embedder], text: str = "text") -> DataFrame:
     """Each row once per embedder, with its key as ``embed_model`` and its ``embedding``, from one scan."""
     embedded, variants = rows, []
-    for number, (model, embedder) in enumerate(embedders.items()):
+    # Embedders that shuffle go first, so that the vectors of the others need not travel.
+    for number, (model, embedder) in enumerate(sorted(embedders.items(), key=lambda item: not item[1].moves_rows)):
         embedded = embedder.embed(embedded, text, f"_vector_{number}")
         variants.append(F.struct(F.lit(model).alias("embed_model"), F.col(f"_vector_{number}").alias("embedding")))
     return embedded.select(*rows.columns, F.inline(F.array(*variants)))

@@ -50,6 +50,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark) -> int:
+    """How much the session's tasks have written to shuffles so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
 def counting(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The same rows, and a counter of how many of them have been computed."""
     n_rows = frame.sparkSession.sparkContext.accumulator(0)
