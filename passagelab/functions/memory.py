@@ -25,4 +25,15 @@ def text_slices(texts: pa.Array) -> list[slice]:
 
 def in_text_slices(texts: pa.Array, compute: Callable[[slice], pa.Array]) -> pa.Array:
     """What ``compute`` makes of each of the :func:`text_slices`, laid end to end."""
-    return pa.concat_arrays([compute(some) for some in text_slices(texts)])
+    results = pa.concat_arrays([compute(some) for some in text_slices(texts)])
+    release_memory()
+    return results
+
+
+def release_memory() -> None:
+    """Hand what Arrow and NumPy have freed back to the system.
+
+    Workers outlive their tasks and take turns at every step, so each would otherwise keep the peak of the largest.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from passagelab.functions.memory import release_memory
 from passagelab.functions.scalars import or_zero
 from passagelab.operators.hot_keys import join_hot_keys
 from passagelab.sources.literals import literal_rows
@@ -40,6 +41,9 @@ from passagelab.sources.scratch import materialize, rereadable
 # Both sides carry this non-null column. Only rows with equal values need to meet.
 GROUP = "_group"
 
+# The working arrays of a comparison are some ten times the size of its vectors, so it gets about so many at once.
+_ROWS_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class SizeLimits:
@@ -73,6 +77,7 @@ class BlockComparison:
         schema: the columns that ``compare`` yields.
         splits_left: turn this off if each left group is small by construction and has to stay whole.
         merge: shrinks the results of several blocks, so that a task emits no more for many blocks than for one.
+        right_rows: about how many right rows ``compare`` should get at once.
     """
 
     prepare: Callable[[pa.Table], Any]
@@ -80,6 +85,7 @@ class BlockComparison:
     schema: StructType
     splits_left: bool = True
     merge: Callable[[pa.Table], pa.Table] | None = None
+    right_rows: int = _ROWS_AT_ONCE
 
 
 @dataclass(frozen=True)
@@ -143,22 +149,28 @@ def _compare_with_broadcast(
 ) -> DataFrame:
     def compare_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prepared = comparison.prepare(left.value)
-        blocks = _gather(batches, limits.block_bytes)
+        # Every block costs some work for each left row, so a long left side gets blocks as long as itself.
+        blocks = _gather(batches, limits.block_bytes, max(comparison.right_rows, left.value.num_rows))
         pieces = (piece for block in blocks for piece in comparison.compare(prepared, block))
         for piece in _fold(pieces, comparison.merge, limits.task_bytes) if comparison.merge else pieces:
             yield from piece.to_batches()
 
-    return right.mapInArrow(compare_partition, comparison.schema)
+    def compare_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compare_partition(batches)
+        release_memory()
+
+    return right.mapInArrow(compare_and_release, comparison.schema)
 
 
-def _gather(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
-    pending, size = [], 0
+def _gather(batches: Iterable[pa.RecordBatch], block_bytes: int, block_rows: int) -> Iterator[pa.Table]:
+    pending, size, n_rows = [], 0, 0
     for batch in batches:
         pending.append(batch)
-        size += batch.nbytes
-        if size >= block_bytes:
+        size, n_rows = size + batch.nbytes, n_rows + batch.num_rows
+        if size >= block_bytes or n_rows >= block_rows:
             yield pa.Table.from_batches(pending)
-            pending, size = [], 0
+            pending, size, n_rows = [], 0, 0
+            release_memory()
     if pending:
         yield pa.Table.from_batches(pending)
 
