@@ -78,6 +78,8 @@ class BlockComparison:
         splits_left: turn this off if each left group is small by construction and has to stay whole.
         merge: shrinks the results of several blocks, so that a task emits no more for many blocks than for one.
         right_rows: about how many right rows ``compare`` should get at once.
+        bounds_pairs: also cut shuffled blocks by their number of rows. Turn this on if the rows are so small that
+            a block of the usual size would keep one task busy for long.
     """
 
     prepare: Callable[[pa.Table], Any]
@@ -86,6 +88,7 @@ class BlockComparison:
     splits_left: bool = True
     merge: Callable[[pa.Table], pa.Table] | None = None
     right_rows: int = _ROWS_AT_ONCE
+    bounds_pairs: bool = False
 
 
 @dataclass(frozen=True)
@@ -192,11 +195,15 @@ def _fold(pieces: Iterable[pa.Table], merge: Callable[[pa.Table], pa.Table], max
 
 def _compare_large(left: MeasuredSide, right: DataFrame, comparison: BlockComparison) -> DataFrame:
     rows, right, limits = materialize(left.rows, "left-side"), rereadable(right, "right-side"), left.limits
-    sizes = rows.groupBy(GROUP).agg(F.sum(left.weight).alias("left"))
-    sizes = sizes.join(right.groupBy(GROUP).agg(F.sum(row_bytes(right)).alias("right")), GROUP)
+    left_sizes = rows.groupBy(GROUP).agg(F.sum(left.weight).alias("left"), F.count("*").alias("left_rows"))
+    right_sizes = right.groupBy(GROUP).agg(F.sum(row_bytes(right)).alias("right"), F.count("*").alias("right_rows"))
+    sizes = left_sizes.join(right_sizes, GROUP)
     n_left = F.ceil(F.col("left") / limits.task_bytes) if comparison.splits_left else F.lit(1).cast("bigint")
     # A right block is at least as large as the left block that is copied to it.
     n_right = F.ceil(F.col("right") / F.greatest(F.col("left") / n_left, F.lit(limits.block_bytes)))
+    if comparison.bounds_pairs:
+        n_left = F.greatest(n_left, F.ceil(F.col("left_rows") / _ROWS_AT_ONCE))
+        n_right = F.greatest(n_right, F.ceil(F.col("right_rows") / comparison.right_rows))
     layout = materialize(sizes.select(GROUP, n_left.alias("_left"), n_right.alias("_right")), "block-layout")
 
     def in_blocks(counted: DataFrame, own: str, other: str) -> GroupedData:

@@ -1,7 +1,7 @@
 """Shortlist objects by their product codes, which stay a few bytes each until a task has scored them.
 
-A query's similarity to every word of the codebook is computed once. That to an object is then the sum of one
-table entry per byte of its code.
+A task decodes a bounded number of codes at a time. A product in single precision rules out those that are too far
+from a query even after the worst rounding, and the others are scored in whole numbers, the same in any task.
 """
 
 from __future__ import annotations
@@ -25,9 +25,20 @@ from passagelab.operators.hits import (
     searchable,
     searchable_queries,
 )
-from passagelab.operators.vector_blocks import Hits, VectorBlock, best_hits, group_spans, rank_similarities, spell_out
+from passagelab.operators.vector_blocks import (
+    Hits,
+    VectorBlock,
+    best_hits,
+    group_spans,
+    possible_hits,
+    rank_similarities,
+    spell_out,
+)
 
-_SIMILARITIES_AT_ONCE = 1 << 20
+_SIMILARITIES_AT_ONCE = 1 << 21
+_CODES_PER_BLOCK = 1 << 16
+# The queries of one product are all scored against the codes that are near any of them.
+_QUERIES_PER_PRODUCT = 32
 
 
 def nearest_codes(
@@ -59,17 +70,21 @@ def nearest_codes(
         compare=compare,
         schema=hit_schema(asked.rows.select(*query_columns), objects.select(columns.object_id)),
         merge=partial(best_hits, query=columns.query, tie_break=columns.tie_break),
+        right_rows=_CODES_PER_BLOCK,
+        bounds_pairs=True,
     )
     return rank_hits(compare_blocks(asked, objects, comparison), F.col("top_k"), columns)
 
 
 def _look_up(queries: np.ndarray, wanted: np.ndarray, codes: np.ndarray, words: np.ndarray) -> Iterator[Hits]:
     lengths = np.sqrt(np.square(words).sum(axis=2)[np.arange(len(words)), codes].sum(axis=1)).clip(min=1)
-    step = max(1, _SIMILARITIES_AT_ONCE // len(codes))
+    # Single precision holds the whole numbers of the grid exactly.
+    decoded = words.astype(np.float32)[np.arange(len(words)), codes].reshape(len(codes), -1)
+    directions, positions = decoded / np.float32(lengths)[:, None], np.arange(len(codes))
+    step = max(1, min(_QUERIES_PER_PRODUCT, _SIMILARITIES_AT_ONCE // len(codes)))
     for start in range(0, len(queries), step):
-        some = on_grid(queries[start : start + step])
-        tables = (segment @ part.T for segment, part in zip(words, np.hsplit(some, len(words))))
-        products = sum(table.take(chosen, axis=0) for table, chosen in zip(tables, codes.T))
-        similarities = products.T / lengths / np.sqrt(np.square(some).sum(axis=1, keepdims=True))
-        hits = rank_similarities(similarities, wanted[start : start + step], np.arange(len(codes)))
-        yield hits._replace(queries=start + hits.queries)
+        some, asked = on_grid(queries[start : start + step]), wanted[start : start + step]
+        own_lengths = np.sqrt(np.square(some).sum(axis=1, keepdims=True))
+        near = possible_hits(np.float32(some / own_lengths), directions, positions, min(int(asked.max()), len(codes)))
+        hits = rank_similarities(some @ decoded[near].astype(np.float64).T / lengths[near] / own_lengths, asked, near)
+        yield Hits(start + hits.queries, near[hits.objects], hits.distances)

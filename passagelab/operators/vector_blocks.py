@@ -61,7 +61,7 @@ def exact_hits(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray,
     for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
         span = slice(start, start + _QUERIES_PER_PRODUCT)
         k = min(int(wanted[span].max()), len(owner_starts))
-        shortlist = _shortlist(queries[span].astype(np.float32), coarse, owner_starts, k)
+        shortlist = possible_hits(queries[span].astype(np.float32), coarse, owner_starts, k)
         hits = rank_similarities(queries[span] @ candidates[shortlist].T, wanted[span], owners[shortlist])
         yield Hits(start + hits.queries, shortlist[hits.objects], hits.distances)
 
@@ -182,7 +182,7 @@ def _positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(values[order][starts].tolist(), np.split(order, starts[1:]))
 
 
-def _shortlist(queries: np.ndarray, candidates: np.ndarray, owner_starts: np.ndarray, k: int) -> np.ndarray:
+def possible_hits(queries: np.ndarray, candidates: np.ndarray, owner_starts: np.ndarray, k: int) -> np.ndarray:
     """The candidates that can be among the ``k`` nearest of any query, found in single precision.
 
     The best candidates of k different segments are k different hits, so the k-th best segment maximum is
