@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from passagelab.functions.memory import release_memory, text_slices
 from passagelab.functions.scalars import or_zero, rounded
 from passagelab.functions.text import tokens
 from passagelab.functions.token_batches import tokenize_batch
@@ -40,12 +41,13 @@ def postings_of(chunks: DataFrame) -> DataFrame:
     """For each ``token`` of each chunk ``id``, its ``frequency`` there and the chunk's ``length``. No shuffle."""
 
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[some] for whole in batches for some in text_slices(whole["text"])):
             words, text_of, word_of = tokenize_batch(batch["text"])
             pairs, frequencies = np.unique(word_of.astype(np.int64) << 32 | text_of, return_counts=True)
             texts, names = pairs & 0xFFFFFFFF, ["token", "id", "frequency", "length"]
             lengths = np.bincount(text_of)[texts]
             yield pa.record_batch([words.take(pairs >> 32), batch["id"].take(texts), frequencies, lengths], names)
+            release_memory()
 
     return chunks.select("id", "text").mapInArrow(invert, "token string, id string, frequency bigint, length bigint")
 

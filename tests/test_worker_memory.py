@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql.types import StructType
 
 from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, compare_blocks, measure
+from passagelab.operators.keywords import postings_of
 
 
 def compared_sizes(spark, n_left, n_right, limits):
@@ -19,5 +20,19 @@ def compared_sizes(spark, n_left, n_right, limits):
     return sizes
 
 
+def task_function(monkeypatch, rows, operator):
+    """The function that an operator would have Spark run on each partition of the rows."""
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "mapInArrow", lambda _, function, schema: function)
+        return operator(rows)
+
+
 def test_a_broadcast_side_meets_a_long_partition_a_few_batches_at_a_time(spark):
     assert max(size.right for size in compared_sizes(spark, 10, 100_000, SizeLimits())) <= 20_000
+
+
+def test_postings_are_made_from_a_bounded_amount_of_text_at_a_time(spark, monkeypatch):
+    invert = task_function(monkeypatch, spark.sql("SELECT '' AS id, '' AS text"), postings_of)
+    batch = pa.record_batch({"id": [str(n) for n in range(1000)], "text": ["some words " * 1000] * 1000})
+    sizes = [postings.num_rows for postings in invert([batch])]
+    assert sum(sizes) == 2000 and max(sizes) <= 400
