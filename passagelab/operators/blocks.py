@@ -43,6 +43,8 @@ GROUP = "_group"
 
 # The working arrays of a comparison are some ten times the size of its vectors, so it gets about so many at once.
 _ROWS_AT_ONCE = 1 << 14
+# Results that are smaller than this are not worth merging yet.
+_LEAST_MERGED_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -179,16 +181,19 @@ def _gather(batches: Iterable[pa.RecordBatch], block_bytes: int, block_rows: int
 
 
 def _fold(pieces: Iterable[pa.Table], merge: Callable[[pa.Table], pa.Table], max_bytes: int) -> Iterator[pa.Table]:
-    """Merge the pieces into a running result, which is let go early only if it outgrows ``max_bytes``."""
-    held, size = [], 0
+    """Merge the pieces into a running result, which is let go early only if it outgrows ``max_bytes``.
+
+    A merge is due whenever what is held has doubled, so memory follows the size of the result and not of the pieces.
+    """
+    held, size, merged_size = [], 0, 0
     for piece in pieces:
         held.append(piece)
         size += piece.nbytes
-        if size > 2 * max_bytes:
+        if size > 2 * min(max(merged_size, _LEAST_MERGED_BYTES), max_bytes):
             held = [merge(pa.concat_tables(held))]
             if held[0].nbytes > max_bytes:
                 yield held.pop()
-            size = sum(part.nbytes for part in held)
+            size = merged_size = sum(part.nbytes for part in held)
     if held:
         yield merge(pa.concat_tables(held))
 

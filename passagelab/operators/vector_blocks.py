@@ -138,12 +138,17 @@ def spell_out(found: Iterable[Hits], queries: pa.Table, objects: pa.Table) -> It
 
 def best_hits(hits: pa.Table, query: Sequence[str], tie_break: Sequence[str], one_per: str | None = None) -> pa.Table:
     """Each query's ``top_k`` nearest among the spelled-out hits of several blocks."""
-    hits = hits.sort_by([(column, "ascending") for column in (*query, "distance", *tie_break)])
+    # Hits may carry long texts, so only what decides their order is sorted.
+    order = list(dict.fromkeys([*query, "distance", *tie_break]))
+    keys = hits.select([*order, "top_k"]).append_column("_position", [np.arange(hits.num_rows)]).combine_chunks()
+    keys = keys.sort_by([(column, "ascending") for column in order])
     if one_per:
-        hits = hits.take(_first_rows(hits, [*query, one_per]))
-    starts = _first_rows(hits, query)
-    ranks = np.arange(hits.num_rows) - np.repeat(starts, np.diff(starts, append=hits.num_rows))
-    return hits.filter(ranks < hits["top_k"].to_numpy())
+        keys = keys.take(_first_rows(keys, [*query, one_per]))
+    starts = _first_rows(keys, query)
+    ranks = np.arange(keys.num_rows) - np.repeat(starts, np.diff(starts, append=keys.num_rows))
+    is_best = np.zeros(hits.num_rows, bool)
+    is_best[keys["_position"].to_numpy()] = ranks < keys["top_k"].to_numpy()
+    return hits.filter(is_best).combine_chunks()
 
 
 def concatenate_hits(parts: Iterable[Hits]) -> Hits:

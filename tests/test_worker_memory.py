@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql.types import StructType
 
-from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, compare_blocks, measure
+from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, _fold, compare_blocks, measure
 from passagelab.operators.keywords import postings_of
 
 
@@ -36,3 +36,15 @@ def test_postings_are_made_from_a_bounded_amount_of_text_at_a_time(spark, monkey
     batch = pa.record_batch({"id": [str(n) for n in range(1000)], "text": ["some words " * 1000] * 1000})
     sizes = [postings.num_rows for postings in invert([batch])]
     assert sum(sizes) == 2000 and max(sizes) <= 400
+
+
+def test_the_hits_of_many_blocks_are_merged_before_they_pile_up():
+    merged = []
+
+    def merge(hits):
+        merged.append(hits.num_rows)
+        return hits.sort_by("distance")[:1]
+
+    pieces = (pa.table({"distance": [abs(n - 30)], "text": ["a" * (1 << 20)]}) for n in range(100))
+    [best] = _fold(pieces, merge, SizeLimits().task_bytes)
+    assert best["distance"].to_pylist() == [0] and max(merged) <= 5
