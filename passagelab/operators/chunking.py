@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from passagelab.functions.memory import in_text_slices
 from passagelab.functions.text import WHITE_SPACE
 
 # Boundaries from the most to the least natural: paragraphs, lines, words. Single characters come last.
@@ -82,8 +83,12 @@ def document_of(chunk_id: Column | str) -> Column:
 @F.arrow_udf(ArrayType(StringType()))
 def split_text(texts: pa.Array, sizes: pa.Array, overlaps: pa.Array) -> pa.Array:
     """Column function: the chunks of a text, in order."""
-    rows = zip(texts.to_pylist(), sizes.to_numpy().tolist(), overlaps.to_numpy().tolist())
-    return pa.array([chunks_of(text, size, overlap) for text, size, overlap in rows], pa.list_(pa.string()))
+
+    def split(some: slice) -> pa.Array:
+        rows = zip(texts[some].to_pylist(), sizes[some].to_numpy().tolist(), overlaps[some].to_numpy().tolist())
+        return pa.array([chunks_of(text, size, overlap) for text, size, overlap in rows], pa.list_(pa.string()))
+
+    return in_text_slices(texts, split)
 
 
 def chunks_of(text: str | None, size: int, overlap: int) -> list[str]:

@@ -1,9 +1,12 @@
 """What a Python worker holds at once does not grow with the rows that pass through it."""
 
+import tracemalloc
+
 import pyarrow as pa
 from pyspark.sql.types import StructType
 
 from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, _fold, compare_blocks, measure
+from passagelab.operators.chunking import chunks_of, split_text
 from passagelab.operators.keywords import postings_of
 
 
@@ -48,3 +51,15 @@ def test_the_hits_of_many_blocks_are_merged_before_they_pile_up():
     pieces = (pa.table({"distance": [abs(n - 30)], "text": ["a" * (1 << 20)]}) for n in range(100))
     [best] = _fold(pieces, merge, SizeLimits().task_bytes)
     assert best["distance"].to_pylist() == [0] and max(merged) <= 5
+
+
+def test_a_batch_of_documents_is_never_held_whole_as_python_strings():
+    text = ("a" * 400 + "\n\n") * 25
+    texts, sizes, overlaps = (pa.array([value] * 3000) for value in (text, 512, 32))
+    tracemalloc.start()
+    try:
+        chunks = split_text.func(texts, sizes, overlaps)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < texts.nbytes / 2 and chunks.to_pylist() == [chunks_of(text, 512, 32)] * 3000
