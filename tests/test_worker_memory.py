@@ -5,6 +5,7 @@ import tracemalloc
 import pyarrow as pa
 from pyspark.sql.types import StructType
 
+from passagelab.functions.token_batches import once_per_text
 from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, _fold, compare_blocks, measure
 from passagelab.operators.chunking import chunks_of, split_text
 from passagelab.operators.keywords import postings_of
@@ -63,3 +64,9 @@ def test_a_batch_of_documents_is_never_held_whole_as_python_strings():
     finally:
         tracemalloc.stop()
     assert peak < texts.nbytes / 2 and chunks.to_pylist() == [chunks_of(text, 512, 32)] * 3000
+
+
+def test_an_embedder_gets_a_bounded_amount_of_text_at_a_time():
+    texts, sizes = pa.array([None, *(f"{n:010d}" * 1000 for n in range(1000))]), []
+    assert once_per_text(texts, lambda some: sizes.append(len(some)) or some) == texts
+    assert max(sizes) <= 250
