@@ -70,3 +70,7 @@ def test_an_embedder_gets_a_bounded_amount_of_text_at_a_time():
     texts, sizes = pa.array([None, *(f"{n:010d}" * 1000 for n in range(1000))]), []
     assert once_per_text(texts, lambda some: sizes.append(len(some)) or some) == texts
     assert max(sizes) <= 250
+
+
+def test_shuffled_blocks_are_compared_a_slice_of_each_at_a_time(spark):
+    assert max(map(max, compared_sizes(spark, 70_000, 100_000, SizeLimits(0)))) <= 20_000
