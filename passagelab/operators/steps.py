@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
@@ -13,8 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from passagelab.functions.memory import release_memory
 from passagelab.operators.columns import SchemaError, project, require_columns
 
+# Rows take several times their size as pandas objects, so a step gets about this much at once.
+_BATCH_BYTES = 4 << 20
+
 
 class BatchStep(ABC):
     """A transformation of pandas batches. Its arguments go to its constructor.
@@ -92,7 +98,12 @@ def apply_step(
     def run_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step.setup()
         try:
-            yield from (run_batch(batch) for batch in batches if batch.num_rows)
+            for batch in filter(len, batches):
+                n_rows = math.ceil(batch.num_rows / (1 + batch.nbytes // _BATCH_BYTES))
+                yield from (run_batch(batch.slice(start, n_rows)) for start in range(0, batch.num_rows, n_rows))
+                # Accessors such as Series.str tie a batch into a reference cycle, which Python is slow to collect.
+                gc.collect()
+                release_memory()
         finally:
             step.teardown()
 

@@ -1,6 +1,8 @@
 """What a Python worker holds at once does not grow with the rows that pass through it."""
 
+import gc
 import tracemalloc
+import weakref
 
 import pyarrow as pa
 from pyspark.sql.types import StructType
@@ -9,6 +11,7 @@ from passagelab.functions.token_batches import once_per_text
 from passagelab.operators.blocks import GROUP, BlockComparison, SizeLimits, _fold, compare_blocks, measure
 from passagelab.operators.chunking import chunks_of, split_text
 from passagelab.operators.keywords import postings_of
+from passagelab.operators.steps import DerivedColumn, apply_step
 
 
 def compared_sizes(spark, n_left, n_right, limits):
@@ -74,3 +77,24 @@ def test_an_embedder_gets_a_bounded_amount_of_text_at_a_time():
 
 def test_shuffled_blocks_are_compared_a_slice_of_each_at_a_time(spark):
     assert max(map(max, compared_sizes(spark, 70_000, 100_000, SizeLimits(0)))) <= 20_000
+
+
+def test_a_step_gets_bounded_batches_and_earlier_ones_are_let_go(spark, monkeypatch):
+    seen, sizes = [], []
+
+    def shout(texts):
+        seen.append(weakref.ref(texts))
+        sizes.append(len(texts))
+        return texts.str.upper()
+
+    step = DerivedColumn(shout, "text string", "loud string")
+    run = task_function(monkeypatch, spark.sql("SELECT 0L AS id, '' AS text"), lambda rows: apply_step(rows, step))
+    batch = pa.record_batch({"id": range(1000), "text": ["a" * 5000] * 1000, "_input_text": ["a" * 5000] * 1000})
+    gc.disable()
+    try:
+        results = pa.Table.from_batches(run([batch] * 3))
+        assert all(texts() is None for texts in seen)
+    finally:
+        gc.enable()
+    assert results["id"].to_pylist() == [*range(1000)] * 3 and results["loud"].unique().to_pylist() == ["A" * 5000]
+    assert max(sizes) <= 500
