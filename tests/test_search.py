@@ -328,3 +328,12 @@ def test_approximate_jobs_reach_their_recall(spark, job, source, awkward_dir):
     share, due = share_of_right_hits(hits, APPROXIMATE_JOBS[job], folder)
     assert Counter(hit.request_id for hit in hits) == due
     assert share >= 0.9
+
+
+@pytest.mark.parametrize("one_per", [None, "owner"])
+def test_a_shuffled_collection_that_is_compared_in_slices_equals_brute_force(spark, one_per):
+    queries, objects = clustered_rows(14, 40_000)
+    columns = replace(COLUMNS, one_per=one_per)
+    hits = nearest_neighbours(*frames(spark, queries[:-1], objects), F.col("k"), columns, SizeLimits(0))
+    expected = brute_force(queries[:-1], objects, bool(one_per))
+    assert rows_of(hits, "query", "hit_rank", "id", "text", "distance") == expected
