@@ -104,6 +104,9 @@ def _split(text: str, size: int, overlap: int, separators: Sequence[str]) -> Ite
     if not separators:
         yield from _pack(text, range(len(text) + 1), size, overlap)
         return
+    if separators == (" ",) and (stretches := _pack_words(text, size, overlap)) is not None:
+        yield from stretches
+        return
     first, *others = text.split(separators[0])
     width = len(separators[0])
     lengths = ([len(first)] if first else []) + [len(part) + width for part in others]
@@ -126,6 +129,19 @@ def _pack(text: str, cuts: Sequence[int], size: int, overlap: int) -> Iterator[s
             start = bisect_left(cuts, max(cuts[end] - overlap, cuts[end + 1] - size))
 
 
+def _pack_words(text: str, size: int, overlap: int) -> list[str] | None:
+    """:func:`_pack` with a cut before every space, without listing the cuts. None if a word may be too long for it."""
+    # A word that fills a chunk would cover one of these windows.
+    window = (size - 1) // 2
+    if not window or any(text.find(" ", at, at + window) < 0 for at in range(0, len(text) - window + 1, window)):
+        return None
+    stretches, start, ended = [], 0, text + " "
+    while (end := ended.rfind(" ", start, start + size + 1)) < len(text):
+        stretches.append(text[start:end])
+        start = ended.find(" ", max(end - overlap, ended.find(" ", end + 1) - size))
+    return [*stretches, text[start:]]
+
+
 def _one_row_per_chunk(documents: DataFrame, pieces: Column) -> DataFrame:
     carried = [column for column in documents.columns if column not in ("id", "text")]
     return documents.select("id", *carried, F.posexplode(pieces).alias("chunk_index", "text")).select(
