@@ -124,13 +124,22 @@ def _objects(index: DataFrame, columns: SearchColumns, further: Sequence[str]) -
 def _with_tallies(search: BlockComparison, within: list[str]) -> BlockComparison:
     """Besides its hits, have each block report its ``n_objects``, in rows that have nothing else but ``within``."""
 
+    def with_counts(hits: pa.Table, rows: pa.Table, aggregate: tuple[str | list[str], str]) -> pa.Table:
+        # Each of Arrow's threads would keep a heap of its own for as long as the worker lives.
+        tallies = rows.group_by(within, use_threads=False).aggregate([aggregate])
+        names = [column if column in within else "n_objects" for column in tallies.column_names]
+        counted = tallies.rename_columns(names)[: rows.num_rows]
+        return pa.concat_tables([hits, counted], promote_options="default")
+
     def compare(asking: VectorBlock, block: pa.Table) -> Iterator[pa.Table]:
-        tallies = block.group_by(within).aggregate([([], "count_all")]).rename_columns({"count_all": "n_objects"})
-        yield pa.concat_tables([*search.compare(asking, block), tallies], promote_options="default")
+        for hits in search.compare(asking, block):
+            yield with_counts(hits, block, ([], "count_all"))
+            # Only the first piece counts the block.
+            block = block[:0]
 
     def merge(rows: pa.Table) -> pa.Table:
         is_hit = rows["n_objects"].is_null()
-        return pa.concat_tables([search.merge(rows.filter(is_hit)), rows.filter(pc.invert(is_hit))])
+        return with_counts(search.merge(rows.filter(is_hit)), rows.filter(pc.invert(is_hit)), ("n_objects", "sum"))
 
     schema = StructType([*search.schema, StructField("n_objects", LongType())])
     return replace(search, compare=compare, schema=schema, merge=merge)
