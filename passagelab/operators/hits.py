@@ -14,7 +14,15 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from passagelab.functions.scalars import or_empty
 from passagelab.operators.blocks import GROUP, BlockComparison, MeasuredSide, SizeLimits, compare_blocks, measure
 from passagelab.operators.grouping import earliest_per_key, ordered_list, salt
-from passagelab.operators.vector_blocks import CELL, VectorBlock, best_hits, nearest_in_block, spell_out
+from passagelab.operators.vector_blocks import (
+    CELL,
+    QueryBlock,
+    VectorBlock,
+    best_hits,
+    concatenate_hits,
+    nearest_in_block,
+    spell_out,
+)
 from passagelab.sources.scratch import materialize
 
 # About what a task holds for each hit that a query asks for.
@@ -124,13 +132,15 @@ def hit_comparison(queries: MeasuredSide, objects: DataFrame, columns: SearchCol
     query_columns = [*columns.query, "top_k"]
     object_columns = [column for column in objects.columns if column not in (GROUP, "embedding", *query_columns)]
 
-    def compare(asking: VectorBlock, block: pa.Table) -> Iterator[pa.Table]:
+    def compare(asking: QueryBlock, block: pa.Table) -> Iterator[pa.Table]:
         stored = VectorBlock(block, columns.tie_break)
-        found = nearest_in_block(asking, stored, columns.one_per)
-        return spell_out(found, asking.rows.select(query_columns), stored.rows.select(object_columns))
+        found = concatenate_hits(nearest_in_block(asking, stored, columns.one_per))
+        # Hits of different blocks may share a value of ``one_per``, and then do not add up to ``top_k``.
+        hits = found if columns.one_per else asking.contenders(found)
+        return spell_out([hits], asking.rows.select(query_columns), stored.rows.select(object_columns))
 
     return BlockComparison(
-        prepare=partial(VectorBlock, order=["top_k"]),
+        prepare=QueryBlock,
         compare=compare,
         schema=hit_schema(queries.rows.select(*query_columns), objects.select(*object_columns)),
         merge=partial(best_hits, query=columns.query, tie_break=columns.tie_break, one_per=columns.one_per),

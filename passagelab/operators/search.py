@@ -35,7 +35,7 @@ from passagelab.operators.hits import (
     searchable,
     searchable_queries,
 )
-from passagelab.operators.vector_blocks import VectorBlock
+from passagelab.operators.vector_blocks import QueryBlock
 from passagelab.sources.scratch import materialize, rereadable
 
 # The number of hits when a request does not ask for one, and the number that an evaluation retrieves.
@@ -131,7 +131,7 @@ def _with_tallies(search: BlockComparison, within: list[str]) -> BlockComparison
         counted = tallies.rename_columns(names)[: rows.num_rows]
         return pa.concat_tables([hits, counted], promote_options="default")
 
-    def compare(asking: VectorBlock, block: pa.Table) -> Iterator[pa.Table]:
+    def compare(asking: QueryBlock, block: pa.Table) -> Iterator[pa.Table]:
         for hits in search.compare(asking, block):
             yield with_counts(hits, block, ([], "count_all"))
             # Only the first piece counts the block.

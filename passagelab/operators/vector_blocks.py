@@ -49,6 +49,25 @@ class VectorBlock:
         return unit_rows(to_matrix(self.rows["embedding"][span]))
 
 
+class QueryBlock(VectorBlock):
+    """Queries that meet one block of objects after another, and remember how near their best hits have been."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        super().__init__(rows, ["top_k"])
+        # For each of the best hits, its query and its distance in one integer, sorted.
+        self._best = np.empty(0, np.int64)
+
+    def contenders(self, hits: Hits) -> Hits:
+        """The hits of a block, less those that ``top_k`` hits of earlier blocks beat. A tie beats nothing."""
+        wanted, keys = self.rows["top_k"].to_numpy(), hits.queries << 32 | hits.distances
+        n_nearer = np.searchsorted(self._best, keys) - np.searchsorted(self._best, hits.queries << 32)
+        can_win = n_nearer < wanted[hits.queries]
+        ranked = np.sort(np.concatenate([self._best, keys[can_win]]))
+        queries = ranked >> 32
+        self._best = ranked[np.arange(len(ranked)) - np.searchsorted(queries, queries) < wanted[queries]]
+        return Hits(*(column[can_win] for column in hits))
+
+
 def group_spans(rows: pa.Table) -> dict[str, slice]:
     """Where each group lies in rows that are sorted by it."""
     bounds = [*run_starts(_codes(rows[GROUP])).tolist(), rows.num_rows]

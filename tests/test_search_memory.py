@@ -39,3 +39,20 @@ def test_a_counting_search_hands_on_its_hits_in_pieces_and_keeps_one_count(searc
     merged = counting.merge(pa.concat_tables(pieces))
     assert max(map(len, pieces)) <= 5000
     assert merged["n_objects"].drop_null().to_pylist() == [500] and merged.num_rows == 20_001
+
+
+def test_later_blocks_give_only_hits_that_can_still_win(search):
+    queries, blocks = query_rows(50, 10), [object_rows(200, number) for number in range(40)]
+    asking = search.prepare(queries)
+    found = pa.concat_tables(piece for block in blocks for piece in search.compare(asking, block))
+    at_once = pa.concat_tables(search.compare(search.prepare(queries), pa.concat_tables(blocks)))
+    order = [("question_id", "ascending"), ("id", "ascending")]
+    assert search.merge(found).sort_by(order) == at_once.sort_by(order)
+    assert found.num_rows <= 6 * at_once.num_rows
+
+
+def test_a_lower_id_in_a_later_block_still_wins_a_tie(search):
+    asking = search.prepare(query_rows(1, 2))
+    blocks = [vector_rows(1, 0, id=[number], text=["copy"]) for number in (9, 8, 7, 1)]
+    found = pa.concat_tables(piece for block in blocks for piece in search.compare(asking, block))
+    assert sorted(search.merge(found)["id"].to_pylist()) == [1, 7]
