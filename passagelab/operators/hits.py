@@ -21,6 +21,7 @@ from passagelab.operators.vector_blocks import (
     best_hits,
     concatenate_hits,
     nearest_in_block,
+    pick_rows,
     spell_out,
 )
 from passagelab.sources.scratch import materialize
@@ -131,13 +132,16 @@ def hit_comparison(queries: MeasuredSide, objects: DataFrame, columns: SearchCol
     """Finds the nearest objects of a block for the queries of another."""
     query_columns = [*columns.query, "top_k"]
     object_columns = [column for column in objects.columns if column not in (GROUP, "embedding", *query_columns)]
+    compared = [column for column in objects.columns if column in (GROUP, "embedding", CELL, *columns.tie_break)]
 
     def compare(asking: QueryBlock, block: pa.Table) -> Iterator[pa.Table]:
-        stored = VectorBlock(block, columns.tie_break)
+        stored = VectorBlock(block.select(compared), columns.tie_break)
         found = concatenate_hits(nearest_in_block(asking, stored, columns.one_per))
         # Hits of different blocks may share a value of ``one_per``, and then do not add up to ``top_k``.
         hits = found if columns.one_per else asking.contenders(found)
-        return spell_out([hits], asking.rows.select(query_columns), stored.rows.select(object_columns))
+        # Objects may carry long texts, so only those that are hit are copied out of the block.
+        hit_objects, places = pick_rows(block.select(object_columns), stored.positions[hits.objects])
+        return spell_out([hits._replace(objects=places)], asking.rows.select(query_columns), hit_objects)
 
     return BlockComparison(
         prepare=QueryBlock,

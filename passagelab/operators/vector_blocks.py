@@ -37,11 +37,15 @@ class Hits(NamedTuple):
 
 
 class VectorBlock:
-    """The rows of a block whose ``embedding`` is usable, by group and ``order``. A group has one vector length."""
+    """The rows of a block whose ``embedding`` is usable, by group and ``order``. A group has one vector length.
+
+    ``positions`` tells where each of the ``rows`` was in the block.
+    """
 
     def __init__(self, rows: pa.Table, order: Sequence[str]) -> None:
         positions = pc.sort_indices(rows, [(column, "ascending") for column in (GROUP, *order)]).to_numpy()
-        self.rows = rows.take(positions[usable_rows(rows["embedding"])[positions]])
+        self.positions = positions[usable_rows(rows["embedding"])[positions]]
+        self.rows = rows.take(self.positions)
         self.groups = group_spans(self.rows)
 
     def unit_vectors(self, span: slice) -> np.ndarray:
@@ -142,6 +146,13 @@ def nearest_in_block(queries: VectorBlock, objects: VectorBlock, one_per: str |
         yield from (Hits(asking.start + hits.queries, rows[hits.objects], hits.distances) for hits in found)
 
 
+def pick_rows(rows: pa.Table, positions: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The rows at some positions, each once, and where each position is among them. No other row is copied."""
+    is_picked = np.zeros(rows.num_rows, bool)
+    is_picked[positions] = True
+    return rows.filter(is_picked).combine_chunks(), np.cumsum(is_picked)[positions] - 1
+
+
 def spell_out(found: Iterable[Hits], queries: pa.Table, objects: pa.Table) -> Iterator[pa.Table]:
     """Hits as one or more tables with the columns of both sides and ``distance``.
 

@@ -26,6 +26,13 @@ def object_rows(n, number=0, text="text"):
     return vector_rows(n, number, id=number * n + np.arange(n), text=[text] * n)
 
 
+def arrow_bytes_of(make):
+    """What ``make`` returns, and how much of Arrow's memory that keeps."""
+    before = pa.total_allocated_bytes()
+    made = make()
+    return made, pa.total_allocated_bytes() - before
+
+
 @pytest.fixture
 def search(spark):
     queries, objects = map(spark.createDataFrame, (query_rows(1, 1), object_rows(1)))
@@ -56,3 +63,12 @@ def test_a_lower_id_in_a_later_block_still_wins_a_tie(search):
     blocks = [vector_rows(1, 0, id=[number], text=["copy"]) for number in (9, 8, 7, 1)]
     found = pa.concat_tables(piece for block in blocks for piece in search.compare(asking, block))
     assert sorted(search.merge(found)["id"].to_pylist()) == [1, 7]
+
+
+def test_only_the_texts_of_hits_are_copied(search):
+    block = pa.concat_tables(object_rows(1000, number, str(number) * 5000) for number in (1, 0))
+    asking = search.prepare(query_rows(10, 2))
+    pieces, held = arrow_bytes_of(lambda: search.compare(asking, block))
+    hits = pa.concat_tables(pieces).to_pylist()
+    assert len(hits) == 20 and all(hit["text"] == str(hit["id"] // 1000) * 5000 for hit in hits)
+    assert held < block.nbytes / 10
