@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Work that makes several passing copies of its vectors takes so many at once.
+VECTORS_AT_ONCE = 2048
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more non-null vectors of equal length as the rows of a matrix of doubles."""
@@ -26,6 +29,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
+def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The :func:`unit_rows` of :func:`to_matrix`, without a second matrix of that size on the way."""
+    matrix = to_matrix(vectors)
+    for start in range(0, len(matrix), VECTORS_AT_ONCE):
+        matrix[start : start + VECTORS_AT_ONCE] = unit_rows(matrix[start : start + VECTORS_AT_ONCE])
+    return matrix
+
+
 def usable_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Which vectors have elements that are all finite and not all zero. A null element counts as NaN."""
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()

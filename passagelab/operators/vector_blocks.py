@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from passagelab.functions.matrices import run_starts, to_matrix, unit_rows, usable_rows
+from passagelab.functions.matrices import run_starts, unit_matrix, usable_rows
 from passagelab.functions.scalars import COMPARED_DECIMALS
 from passagelab.operators.blocks import GROUP
 
@@ -21,6 +21,7 @@ PROBED_CELLS = "probed_cells"
 BOUND = "_bound"
 
 _QUERIES_PER_PRODUCT = 128
+_SIMILARITIES_PER_PRODUCT = 1 << 20
 _QUERIES_PER_PROBING = 8192
 _HITS_PER_PIECE = 4096
 # With more queries than this, looking for copies among the objects costs next to nothing.
@@ -50,7 +51,7 @@ class VectorBlock:
 
     def unit_vectors(self, span: slice) -> np.ndarray:
         """The vectors of one group, scaled to length 1."""
-        return unit_rows(to_matrix(self.rows["embedding"][span]))
+        return unit_matrix(self.rows["embedding"][span])
 
 
 class QueryBlock(VectorBlock):
@@ -81,8 +82,9 @@ def group_spans(rows: pa.Table) -> dict[str, slice]:
 def exact_hits(queries: np.ndarray, wanted: np.ndarray, candidates: np.ndarray, owners: np.ndarray) -> Iterator[Hits]:
     """The true nearest candidates, one per owner. Candidates of an owner are adjacent; the first wins a tie."""
     coarse, owner_starts = candidates.astype(np.float32), run_starts(owners)
-    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-        span = slice(start, start + _QUERIES_PER_PRODUCT)
+    step = max(1, min(_QUERIES_PER_PRODUCT, _SIMILARITIES_PER_PRODUCT // len(candidates)))
+    for start in range(0, len(queries), step):
+        span = slice(start, start + step)
         k = min(int(wanted[span].max()), len(owner_starts))
         shortlist = possible_hits(queries[span].astype(np.float32), coarse, owner_starts, k)
         hits = rank_similarities(queries[span] @ candidates[shortlist].T, wanted[span], owners[shortlist])

@@ -1,5 +1,6 @@
 """A search task holds one block and its best hits so far, however many blocks pass through it."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -33,6 +34,15 @@ def arrow_bytes_of(make):
     return made, pa.total_allocated_bytes() - before
 
 
+def numpy_peak_of(make):
+    """What ``make`` returns, and the most that NumPy and Python held meanwhile."""
+    tracemalloc.start()
+    try:
+        return make(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture
 def search(spark):
     queries, objects = map(spark.createDataFrame, (query_rows(1, 1), object_rows(1)))
@@ -72,3 +82,9 @@ def test_only_the_texts_of_hits_are_copied(search):
     hits = pa.concat_tables(pieces).to_pylist()
     assert len(hits) == 20 and all(hit["text"] == str(hit["id"] // 1000) * 5000 for hit in hits)
     assert held < block.nbytes / 10
+
+
+def test_a_deep_search_of_a_full_block_takes_a_few_times_the_size_of_its_vectors(search):
+    asking, block = search.prepare(query_rows(200, 25)), object_rows(20_000)
+    hits, peak = numpy_peak_of(lambda: pa.concat_tables(search.compare(asking, block)))
+    assert hits.num_rows == 5000 and peak < 4.5 * block["embedding"].nbytes
