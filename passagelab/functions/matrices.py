@@ -39,10 +39,12 @@ def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def usable_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Which vectors have elements that are all finite and not all zero. A null element counts as NaN."""
-    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
-    magnitudes = np.abs(pc.list_flatten(vectors).to_numpy(zero_copy_only=False))
-    largest = np.zeros(len(lengths))
-    largest[lengths > 0] = np.maximum.reduceat(magnitudes, (np.cumsum(lengths) - lengths)[lengths > 0])
+    largest = np.zeros(len(vectors))
+    for start in range(0, len(vectors), VECTORS_AT_ONCE):
+        some = vectors[start : start + VECTORS_AT_ONCE]
+        lengths = pc.list_value_length(some).fill_null(0).to_numpy()
+        magnitudes, filled = np.abs(pc.list_flatten(some).to_numpy(zero_copy_only=False)), np.flatnonzero(lengths)
+        largest[start + filled] = np.maximum.reduceat(magnitudes, (np.cumsum(lengths) - lengths)[filled])
     return np.isfinite(largest) & (largest > 0)
 
 

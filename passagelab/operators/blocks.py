@@ -122,7 +122,9 @@ def compare_blocks(left: MeasuredSide, right: DataFrame, comparison: BlockCompar
         return _compare_large(left, right, comparison)
     if not left.local.num_rows:
         return literal_rows(spark, [], comparison.schema)
-    return _compare_with_broadcast(spark.sparkContext.broadcast(left.local), right, comparison, left.limits)
+    # Sent in one piece, the rows need not be put together again by every worker.
+    shared = spark.sparkContext.broadcast(left.local.combine_chunks())
+    return _compare_with_broadcast(shared, right, comparison, left.limits)
 
 
 def row_bytes(rows: DataFrame) -> Column:

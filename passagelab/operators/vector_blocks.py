@@ -22,7 +22,7 @@ BOUND = "_bound"
 
 _QUERIES_PER_PRODUCT = 128
 _SIMILARITIES_PER_PRODUCT = 1 << 20
-_QUERIES_PER_PROBING = 8192
+_QUERIES_AT_ONCE = 8192
 _HITS_PER_PIECE = 4096
 # With more queries than this, looking for copies among the objects costs next to nothing.
 _QUERIES_WORTH_THINNING = 256
@@ -40,25 +40,29 @@ class Hits(NamedTuple):
 class VectorBlock:
     """The rows of a block whose ``embedding`` is usable, by group and ``order``. A group has one vector length.
 
-    ``positions`` tells where each of the ``rows`` was in the block.
+    ``positions`` tells where each of the ``rows`` was in the block. Unless it ``sorts_vectors`` too, ``rows`` has no
+    ``embedding``: the vectors stay where they are, and only those that are asked for are copied.
     """
 
-    def __init__(self, rows: pa.Table, order: Sequence[str]) -> None:
+    def __init__(self, rows: pa.Table, order: Sequence[str], sorts_vectors: bool = True) -> None:
         positions = pc.sort_indices(rows, [(column, "ascending") for column in (GROUP, *order)]).to_numpy()
         self.positions = positions[usable_rows(rows["embedding"])[positions]]
-        self.rows = rows.take(self.positions)
+        self.rows = (rows if sorts_vectors else rows.drop_columns("embedding")).take(self.positions)
+        self._unsorted = None if sorts_vectors else rows.select(["embedding"]).combine_chunks()["embedding"]
         self.groups = group_spans(self.rows)
 
     def unit_vectors(self, span: slice) -> np.ndarray:
-        """The vectors of one group, scaled to length 1."""
-        return unit_matrix(self.rows["embedding"][span])
+        """Vectors of one group, scaled to length 1."""
+        if self._unsorted is None:
+            return unit_matrix(self.rows["embedding"][span])
+        return unit_matrix(self._unsorted.take(self.positions[span]))
 
 
 class QueryBlock(VectorBlock):
     """Queries that meet one block of objects after another, and remember how near their best hits have been."""
 
     def __init__(self, rows: pa.Table) -> None:
-        super().__init__(rows, ["top_k"])
+        super().__init__(rows, ["top_k"], sorts_vectors=False)
         # For each of the best hits, its query and its distance in one integer, sorted.
         self._best = np.empty(0, np.int64)
 
@@ -97,8 +101,8 @@ def probed_hits(
     """The nearest candidates of each query, one per owner, in the cells that its ``wishes`` list."""
     members, wanted = dict(_positions_by_value(cells)), wishes["top_k"].to_numpy()
     floors = least_similarities(wishes)
-    for start in range(0, len(queries), _QUERIES_PER_PROBING):
-        lists = wishes[PROBED_CELLS][start : start + _QUERIES_PER_PROBING].combine_chunks()
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        lists = wishes[PROBED_CELLS][start : start + _QUERIES_AT_ONCE].combine_chunks()
         probers = start + np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
         found = []
         for cell, visits in _positions_by_value(lists.flatten().to_numpy()):
@@ -133,19 +137,21 @@ def nearest_in_block(queries: VectorBlock, objects: VectorBlock, one_per: str |
     by, only the nearest object of each value competes.
     """
     owners = _codes(objects.rows[one_per]) if one_per else np.arange(objects.rows.num_rows)
+    wanted = queries.rows["top_k"].to_numpy()
     for group in objects.groups.keys() & queries.groups.keys():
         asking, stored = queries.groups[group], objects.groups[group]
-        vectors, wanted = queries.unit_vectors(asking), queries.rows["top_k"][asking].to_numpy()
         rows, candidates = np.arange(stored.start, stored.stop), objects.unit_vectors(stored)
-        if len(vectors) > _QUERIES_WORTH_THINNING:
-            kept = _first_copies(candidates, owners[stored], wanted.max())
+        if asking.stop - asking.start > _QUERIES_WORTH_THINNING:
+            kept = _first_copies(candidates, owners[stored], wanted[asking].max())
             rows, candidates = rows[kept], candidates[kept]
-        if PROBED_CELLS in queries.rows.column_names:
-            cells = objects.rows[CELL].take(rows).to_numpy()
-            found = probed_hits(vectors, queries.rows[asking], candidates, cells, owners[rows])
-        else:
-            found = exact_hits(vectors, wanted, candidates, owners[rows])
-        yield from (Hits(asking.start + hits.queries, rows[hits.objects], hits.distances) for hits in found)
+        for start in range(asking.start, asking.stop, _QUERIES_AT_ONCE):
+            some = slice(start, min(start + _QUERIES_AT_ONCE, asking.stop))
+            if PROBED_CELLS in queries.rows.column_names:
+                cells = objects.rows[CELL].take(rows).to_numpy()
+                found = probed_hits(queries.unit_vectors(some), queries.rows[some], candidates, cells, owners[rows])
+            else:
+                found = exact_hits(queries.unit_vectors(some), wanted[some], candidates, owners[rows])
+            yield from (Hits(start + hits.queries, rows[hits.objects], hits.distances) for hits in found)
 
 
 def pick_rows(rows: pa.Table, positions: np.ndarray) -> tuple[pa.Table, np.ndarray]:

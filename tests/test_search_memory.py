@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from passagelab.functions.matrices import to_vectors
+from passagelab.functions.matrices import to_matrix, to_vectors, unit_rows
 from passagelab.operators.blocks import GROUP
 from passagelab.operators.hits import SearchColumns, hit_comparison
 from passagelab.operators.search import _with_tallies
@@ -88,3 +88,12 @@ def test_a_deep_search_of_a_full_block_takes_a_few_times_the_size_of_its_vectors
     asking, block = search.prepare(query_rows(200, 25)), object_rows(20_000)
     hits, peak = numpy_peak_of(lambda: pa.concat_tables(search.compare(asking, block)))
     assert hits.num_rows == 5000 and peak < 4.5 * block["embedding"].nbytes
+
+
+def test_the_vectors_of_many_queries_are_neither_copied_nor_widened_whole(search):
+    queries = query_rows(100_000, 1)
+    (asking, held), preparing = numpy_peak_of(lambda: arrow_bytes_of(lambda: search.prepare(queries)))
+    hits, comparing = numpy_peak_of(lambda: pa.concat_tables(search.compare(asking, object_rows(10))))
+    similarities = to_matrix(queries["embedding"]) @ unit_rows(to_matrix(object_rows(10)["embedding"])).T
+    assert hits.sort_by("question_id")["id"].to_pylist() == similarities.argmax(axis=1).tolist()
+    assert max(held, preparing, comparing) < queries.nbytes / 2
