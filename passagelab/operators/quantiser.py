@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from passagelab.functions.matrices import run_starts, to_matrix, to_vectors, unit_rows
+from passagelab.functions.matrices import VECTORS_AT_ONCE, run_starts, to_matrix, to_vectors, unit_rows
 from passagelab.functions.vectors import is_usable_vector, is_zero_vector
 from passagelab.learning.kmeans import nearest_centroids, on_grid, refine_centroids
 from passagelab.operators.blocks import (
@@ -123,7 +123,7 @@ def against_centroids(
         members = VectorBlock(block, [])
         for group in members.groups.keys() & cells.groups.keys():
             span, directions = members.groups[group], cells.unit_vectors(cells.groups[group])
-            step = max(1, _SIMILARITIES_AT_ONCE // len(directions))
+            step = max(1, min(VECTORS_AT_ONCE, _SIMILARITIES_AT_ONCE // len(directions)))
             for some in (slice(start, min(start + step, span.stop)) for start in range(span.start, span.stop, step)):
                 done = work(cells.rows[cells.groups[group]], directions, members.rows[some], members.unit_vectors(some))
                 yield done.select(arrow_schema.names).cast(arrow_schema)

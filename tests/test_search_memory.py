@@ -6,10 +6,12 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from passagelab.functions.matrices import to_matrix, to_vectors, unit_rows
-from passagelab.operators.blocks import GROUP
+from passagelab.operators.blocks import GROUP, SizeLimits, measure
 from passagelab.operators.hits import SearchColumns, hit_comparison
+from passagelab.operators.quantiser import against_centroids
 from passagelab.operators.search import _with_tallies
 
 
@@ -97,3 +99,11 @@ def test_the_vectors_of_many_queries_are_neither_copied_nor_widened_whole(search
     similarities = to_matrix(queries["embedding"]) @ unit_rows(to_matrix(object_rows(10)["embedding"])).T
     assert hits.sort_by("question_id")["id"].to_pylist() == similarities.argmax(axis=1).tolist()
     assert max(held, preparing, comparing) < queries.nbytes / 2
+
+
+def test_a_few_centroids_meet_a_bounded_number_of_vectors_at_a_time(spark):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(f"'all' AS {GROUP}", "id AS cell", "array(1F, 2F) AS embedding")
+    centroids = measure(rows.where("cell < 3"), SizeLimits())
+    counted = against_centroids(centroids, rows, lambda *seen: pa.table({"n": [len(seen[-1])]}), StructType(), "n int")
+    sizes = [row.n for row in counted.collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 2500
