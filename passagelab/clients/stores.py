@@ -161,9 +161,15 @@ class FolderStoreClient:
 
 def read_folder_store(spark: SparkSession, folder: str) -> DataFrame:
     """What a store holds after all the batches that :class:`FolderStoreClient` was sent."""
+    versions = read_folder_versions(spark, folder)
+    return latest_per_key(versions, OBJECT_KEY, OBJECT_VERSION).where("embedding IS NOT NULL")
+
+
+def read_folder_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of an object that was sent since its collection was last dropped. A deletion has no vector."""
     if not exists(spark, f"{folder}/objects"):
         return literal_rows(spark, [], OBJECT_SCHEMA)
     objects = spark.read.schema(f"{OBJECT_SCHEMA}, generation bigint").parquet(f"{folder}/objects")
     if exists(spark, f"{folder}/dropped"):
         objects = objects.join(spark.read.parquet(f"{folder}/dropped"), ["collection_name", "generation"], "left_anti")
-    return latest_per_key(objects.drop("generation"), OBJECT_KEY, OBJECT_VERSION).where("embedding IS NOT NULL")
+    return objects.drop("generation")

@@ -14,16 +14,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagelab.clients.stores import FolderStoreClient, UpsertClient, read_folder_store
-from passagelab.sources.files import to_uri
-from passagelab.sources.scratch import materialize, scratch_folder
+from passagelab.clients.stores import OBJECT_VERSION, FolderStoreClient, UpsertClient, read_folder_versions
+from passagelab.operators.grouping import latest_per_key
+from passagelab.sources.files import count_and_size, exists, to_uri
+from passagelab.sources.scratch import scratch_folder
 
 SUMMARY_SCHEMA = "prefix string, n_objects bigint, digest bigint"
 LISTING_SCHEMA = "chunk_id string, digest bigint"
 
+# About how much of a folder's files one task lists.
+_BYTES_PER_TASK = 32 << 20
+
 
 def key_place() -> Column:
     """The MD5 of a ``chunk_id`` in hex. A key range is all places with one prefix, so ranges are evenly filled."""
@@ -62,11 +66,15 @@ class SyncClient(UpsertClient, Protocol):
 
 
 class FolderSyncClient(FolderStoreClient):
-    """The folder that stands in for a store, with a sorted ``listing`` of its digests in place of a key index."""
+    """The folder that stands in for a store, with a sorted ``listing`` of its digests in place of a key index.
+
+    If the listing covers ``only`` one collection, a question about another is an error.
+    """
 
-    def __init__(self, folder: str, listing: str) -> None:
+    def __init__(self, folder: str, listing: str, only: str | None = None) -> None:
         super().__init__(folder)
         self._listing = listing
+        self._only = only
 
     def summarize(self, collection_name: str, prefixes: list[str], length: int) -> pa.Table:
         """Add up the listing, a batch at a time."""
@@ -88,15 +96,37 @@ class FolderSyncClient(FolderStoreClient):
         self._put(pa.Table.from_pylist(versions), f"{self._folder}/objects/{uuid.uuid4().hex}.parquet")
 
     def _listed(self, collection_name: str, prefixes: list[str]) -> pa.RecordBatchReader:
+        if self._only not in (None, collection_name):
+            raise ValueError(f"The folder was opened for the collection {self._only!r}, not {collection_name!r}")
         name, place = ds.field("collection_name"), ds.field("place")
         in_span = (name == collection_name) & (place >= prefixes[0]) & (place < f"{prefixes[-1]}g")
         is_wanted = in_span & pc.utf8_slice_codeunits(place, 0, len(prefixes[0])).isin(prefixes)
         return ds.dataset(self._listing).scanner(filter=is_wanted, use_threads=False).to_reader()
 
 
-def open_folder_for_sync(spark: SparkSession, folder: str) -> Callable[[], SyncClient]:
-    """Opens clients that know what the folder holds now."""
-    listing, held = f"{scratch_folder(spark, 'listing')}/rows", read_folder_store(spark, folder)
-    digests = held.select("collection_name", key_place().alias("place"), "chunk_id", object_digest().alias("digest"))
-    materialize(digests, "held-digests").sort("collection_name", "place").write.parquet(listing)
-    return partial(FolderSyncClient, to_uri(spark, folder), to_uri(spark, listing))
+def open_folder_for_sync(spark: SparkSession, folder: str, only: str | None = None) -> Callable[[], SyncClient]:
+    """Opens clients that know what the folder holds now, in all its collections or ``only`` in the one named."""
+    listing, versions = f"{scratch_folder(spark, 'listing')}/rows", read_folder_versions(spark, folder)
+    if only is not None:
+        only = only.lower()
+        versions = versions.where(F.col("collection_name") == only)
+    size = count_and_size(spark, folder)[1] if exists(spark, folder) else 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    # Every batch is a small file, which is not worth a Python call of its own.
+    _sorted_digests(versions.coalesce(n_tasks), n_tasks).write.parquet(listing)
+    return partial(FolderSyncClient, to_uri(spark, folder), to_uri(spark, listing), only)
+
+
+def _sorted_digests(versions: DataFrame, n_ranges: int) -> DataFrame:
+    """The digest of each object's last version, in sorted ranges of places. No text or vector is shuffled.
+
+    Places are evenly spread, so the ranges are cut without a pass to sample them, and one shuffle serves both to
+    bring the versions of an object together and to sort.
+    """
+    key = ["range", "collection_name", "place", "chunk_id"]
+    share = F.conv(F.substring("place", 1, 8), 16, 10).cast("bigint") / 16**8
+    digest = F.when(F.isnotnull("embedding"), object_digest()).alias("digest")
+    digests = versions.select("collection_name", key_place().alias("place"), "chunk_id", *OBJECT_VERSION, digest)
+    in_ranges = digests.withColumn("range", (share * n_ranges).cast("int")).repartitionById(n_ranges, "range")
+    held = latest_per_key(in_ranges, key, OBJECT_VERSION).where("digest IS NOT NULL")
+    return held.sortWithinPartitions(*key).drop("range", *OBJECT_VERSION)

@@ -57,11 +57,13 @@ def sync_to_store(
 ) -> DataFrame:
     """Leave the store as :func:`index_to_store` would, but keep the collection live and send only what differs.
 
-    Returns each ``chunk_id`` that was touched with its ``action``, as kept under ``<output_dir>/actions``.
+    Returns each ``chunk_id`` that was touched with its ``action``. They are kept under ``<output_dir>/actions``,
+    together with their ``collection_name``.
     """
     accepted = _keep_objects(documents, output_dir, collection_name, chunking, embedder)
     actions = sync_collection(collection_name.lower(), accepted, open_client, embedder.dimension, batch_size, retries)
-    return keep(actions, f"{output_dir}/actions")
+    keyed = actions.withColumn("collection_name", F.lit(collection_name.lower()))
+    return keep(keyed, f"{output_dir}/actions").drop("collection_name")
 
 
 def _keep_objects(

@@ -68,8 +68,9 @@ def sync_live_store(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not VersionedTable(spark, f"{folder}/chunks").exists():
         index_into_store(spark, data_dir, folder)
     documents = apply_changes(tables.documents(), tables.read("corpus_changes"))
-    actions = sync_to_store(documents, open_folder_for_sync(spark, f"{folder}/store"), folder)
-    touched = actions.withColumn("collection_name", F.lit(DEFAULT_COLLECTION))
+    sync_to_store(documents, open_folder_for_sync(spark, f"{folder}/store", DEFAULT_COLLECTION), folder)
+    # The kept actions have the whole key, so they meet the objects in the shuffle that finds their last versions.
+    touched = VersionedTable(spark, f"{folder}/actions").read()
     objects = read_folder_store(spark, f"{folder}/store").join(touched, OBJECT_KEY, "full")
     return objects.select(*OBJECT_KEY, F.coalesce("action", F.lit("kept")).alias("action"), "text", "embedding")
 

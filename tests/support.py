@@ -52,8 +52,17 @@ def plan_of(frame: DataFrame) -> str:
 
 def shuffled_bytes(spark) -> int:
     """How much the session's tasks have written to shuffles so far."""
+    return _task_counter(spark, "shuffleBytesWritten")
+
+
+def rows_read(spark) -> int:
+    """How many rows the session's tasks have read from files so far."""
+    return _task_counter(spark, "recordsRead")
+
+
+def _task_counter(spark, name: str) -> int:
     executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
+    return executor.metricRegistry().counter(name).getCount()
 
 
 def counting(frame: DataFrame) -> tuple[DataFrame, Accumulator]:

@@ -1,19 +1,21 @@
 """A sync leaves what a rebuild would, sends only the differences and never empties the collection."""
 
+from contextlib import closing
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
-from passagelab.clients.stores import FolderStoreClient, read_folder_store
-from passagelab.clients.sync import open_folder_for_sync
+from passagelab.clients.stores import OBJECT_SCHEMA, FolderStoreClient, read_folder_store
+from passagelab.clients.sync import digest_of, open_folder_for_sync
 from passagelab.operators import store_sync
 from passagelab.operators.calls import RetryPolicy
 from passagelab.operators.embedding import ModelEmbedder
 from passagelab.plans.external import index_to_store, sync_to_store
+from passagelab.queries.store import sync_live_store
 from passagelab.sources.literals import literal_rows
-from tests.support import rows_of
+from tests.support import at, plan_of, rows_of, rows_read
 
 BEFORE = {str(n): f"the passage {n}" for n in range(3000)}
 AFTER = BEFORE | {"7": "the passage 7!", "8": None, "9": "?!", "new": "a new passage"}
@@ -84,3 +86,32 @@ def test_a_sync_fills_an_absent_collection_and_notices_a_new_vector_alone(spark,
     other_model = ModelEmbedder("ones", 64, lambda: lambda texts: [[1.0] * 64] * len(texts))
     assert sync(spark, folder, {"1": "red fox"}, embedder=other_model)[0] == [("1_0", "updated")]
     assert held(spark, folder) == [("index", "1_0", "red fox", [1.0] * 64)]
+
+
+def test_a_folder_is_listed_in_one_scan_that_skips_other_collections(spark, folder):
+    rebuild(spark, folder, BEFORE)
+    rebuild(spark, folder, {"8": "same key elsewhere"}, "other")
+    for only, n_objects in ((None, 3001), ("Other", 1)):
+        n_before = rows_read(spark)
+        open_client = open_folder_for_sync(spark, f"{folder}/store", only)
+        # The markers of the two dropped collections are read too.
+        assert n_objects <= rows_read(spark) - n_before <= n_objects + 2
+    with pytest.raises(ValueError, match="opened for the collection 'other'"):
+        open_client().list_digests("index", ["00"])
+
+
+def test_the_listing_has_the_last_version_of_each_object_that_is_still_there(spark, folder):
+    versions = [("a", 1, "old", 0), ("a", 2, "tied", 1), ("a", 3, "new", 1), ("blank", 4, None, 0), ("gone", 5, "x", 0)]
+    rows = [("index", key, number, text, [1.0], at(time)) for key, number, text, time in versions]
+    with closing(open_folder_for_sync(spark, folder)()) as client:
+        client.declare("index", 1)
+        client.upsert(literal_rows(spark, rows * 2, OBJECT_SCHEMA).toArrow())
+        client.delete("index", ["gone", "never there"])
+    listed = open_folder_for_sync(spark, folder)().list_digests("index", list("0123456789abcdef"))
+    digests = sorted(zip(listed["chunk_id"].to_pylist(), listed["digest"].to_pylist()))
+    assert digests == [("a", digest_of("a", "new", [1.0])), ("blank", digest_of("blank", "", [1.0]))]
+
+
+def test_the_report_of_a_sync_shuffles_the_objects_once(spark, awkward_dir, folder):
+    plan = plan_of(sync_live_store(spark, awkward_dir, folder))
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(collection_name") == 2
