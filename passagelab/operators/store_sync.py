sync_live_store: reread only the files that hold something to send

Symptom: After finding the differences, a sync read every chunk with its text and vector again to pick out the few it had to upsert.
Evidence: On 0.09 GB of input the query read 3,071,331 rows; this pass went over all 267,339 new chunks, although chunks of changed documents are written to files of their own.
Fix: Each difference remembers the file of its chunk, and the upsert scans only those files, or none if nothing differs. Changes spread over every file cost the same scan as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1466 -> 1387 s, shuffle 6.87 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 5.67 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 9486 -> 6038 s, shuffle 41.50 -> 21.09 GB, spill 0.00 -> 0.00 GB, read 43.90 -> 34.88 GB, longest task 334 -> 39 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 1781 -> 1201 s, shuffle 6.94 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 5.67 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 281 -> 281 MB.

@@ -7,11 +7,11 @@ collection costs one summary of its top ranges, however large it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagelab.clients.stores import OBJECT_SCHEMA
@@ -37,16 +37,21 @@ def sync_collection(
     dimension: int = DEFAULT_DIMENSION,
     batch_size: int = 1000,
     retries: RetryPolicy = RetryPolicy(),
+    file: Column | None = None,
 ) -> DataFrame:
     """Make stored ``objects`` with distinct keys all that the collection holds. Returns :func:`find_differences`.
 
     Nothing is deleted before every upsert has succeeded, so the collection stays searchable throughout. After a
-    failure, the next run finds what is still to do.
+    failure, the next run finds what is still to do. If ``file`` tells which file each object lies in, only the files
+    that hold something to send are read a second time.
     """
     call_once(open_client, lambda client: client.declare(name, dimension), retries)
-    differences = find_differences(name, objects, open_client, retries)
+    objects = objects.withColumn("_file", F.lit(0) if file is None else F.xxhash64(file))
+    differences = find_differences(name, objects, open_client, retries, carry=["_file"])
     outdated, surplus = differences.where("action <> 'deleted'"), differences.where("action = 'deleted'")
-    sent = likely_partners(objects, outdated, "chunk_id").join(outdated, "chunk_id", "left_semi")
+    files = [row["_file"] for row in outdated.select("_file").distinct().collect()]
+    candidates = likely_partners(objects.where(F.col("_file").isin(files)), outdated, "chunk_id")
+    sent = candidates.join(outdated, "chunk_id", "left_semi")
 
     def upsert(client: SyncClient, batch: pa.Table) -> None:
         client.upsert(batch)
@@ -55,16 +60,23 @@ def sync_collection(
         client.delete(name, batch["chunk_id"].to_pylist())
 
     send_batches(project(sent, OBJECT_SCHEMA), open_client, upsert, batch_size, retries)
-    send_batches(surplus, open_client, delete, batch_size, retries)
-    return differences
+    send_batches(surplus.select("chunk_id"), open_client, delete, batch_size, retries)
+    return differences.drop("_file")
 
 
 def find_differences(
-    name: str, objects: DataFrame, open_client: Callable[[], SyncClient], retries: RetryPolicy = RetryPolicy()
+    name: str,
+    objects: DataFrame,
+    open_client: Callable[[], SyncClient],
+    retries: RetryPolicy = RetryPolicy(),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Each ``chunk_id`` that has to be inserted, updated or deleted, with that ``action``. Changes nothing."""
+    """Each ``chunk_id`` that has to be inserted, updated or deleted, with that ``action``. Changes nothing.
+
+    The ``carry`` columns of the objects come along, and are null for a deletion.
+    """
     spark, n_tasks = objects.sparkSession, objects.sparkSession.sparkContext.defaultParallelism
-    wanted = objects.select("chunk_id", key_place().alias("place"), object_digest().alias("own"))
+    wanted = objects.select("chunk_id", key_place().alias("place"), object_digest().alias("own"), *carry)
     wanted = materialize(wanted, "digests")
 
     def ask(ranges: DataFrame, question: Callable[[SyncClient, list[str]], pa.Table], schema: str) -> DataFrame:
@@ -94,4 +106,4 @@ def find_differences(
     held = ask(ranges, lambda client, prefixes: client.list_digests(name, prefixes), LISTING_SCHEMA)
     action = F.when(F.isnull("digest"), "inserted").when(F.isnull("own"), "deleted").otherwise("updated")
     differing = within(ranges, length).join(held, "chunk_id", "full").where("NOT own <=> digest")
-    return materialize(differing.select("chunk_id", action.alias("action")), "differences")
+    return materialize(differing.select("chunk_id", action.alias("action"), *carry), "differences")

@@ -61,8 +61,9 @@ def sync_to_store(
     together with their ``collection_name``.
     """
     accepted = _keep_objects(documents, output_dir, collection_name, chunking, embedder)
-    actions = sync_collection(collection_name.lower(), accepted, open_client, embedder.dimension, batch_size, retries)
-    keyed = actions.withColumn("collection_name", F.lit(collection_name.lower()))
+    name, file = collection_name.lower(), F.col("_metadata.file_name")
+    actions = sync_collection(name, accepted, open_client, embedder.dimension, batch_size, retries, file)
+    keyed = actions.withColumn("collection_name", F.lit(name))
     return keep(keyed, f"{output_dir}/actions").drop("collection_name")
 
 

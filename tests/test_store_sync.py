@@ -88,6 +88,33 @@ def test_a_sync_fills_an_absent_collection_and_notices_a_new_vector_alone(spark,
     assert held(spark, folder) == [("index", "1_0", "red fox", [1.0] * 64)]
 
 
+def test_only_files_with_something_to_send_are_read_again(spark, folder, monkeypatch):
+    rebuild(spark, folder, BEFORE)
+    n_read, send = [], store_sync.send_batches
+
+    def counted_send(*arguments):
+        n_before = rows_read(spark)
+        send(*arguments)
+        n_read.append(rows_read(spark) - n_before)
+
+    monkeypatch.setattr(store_sync, "send_batches", counted_send)
+    changed = documents(spark, {"new": "a new passage", "blank": " ", "null": None}).coalesce(1)
+    for expected in ([("new_0", "inserted")], []):
+        open_client = open_folder_for_sync(spark, f"{folder}/store")
+        assert rows_of(sync_to_store(documents(spark, BEFORE).union(changed), open_client, folder)) == expected
+    assert max(n_read) < 10 and len(held(spark, folder)) == 3001
+
+
+def test_a_null_id_stops_a_sync_before_it_writes_and_a_repeated_one_is_sent_from_each_file(spark, folder):
+    rebuild(spark, folder, {"1": "red fox", "2": "old"})
+    texts, open_client = documents(spark, {"1": "red fox", "2": "new"}), open_folder_for_sync(spark, f"{folder}/store")
+    with pytest.raises(PythonException):
+        sync_to_store(texts.union(documents(spark, {None: "no id"})), open_client, folder)
+    assert [text for _, _, text, _ in held(spark, folder)] == ["red fox", "old"]
+    assert rows_of(sync_to_store(texts.union(texts), open_client, folder)) == [("2_0", "updated")] * 2
+    assert [text for _, _, text, _ in held(spark, folder)] == ["red fox", "new"]
+
+
 def test_a_folder_is_listed_in_one_scan_that_skips_other_collections(spark, folder):
     rebuild(spark, folder, BEFORE)
     rebuild(spark, folder, {"8": "same key elsewhere"}, "other")
