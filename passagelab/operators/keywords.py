@@ -52,9 +52,12 @@ def postings_of(chunks: DataFrame) -> DataFrame:
     return chunks.select("id", "text").mapInArrow(invert, "token string, id string, frequency bigint, length bigint")
 
 
-def terms_of(postings: DataFrame, n_chunks: int) -> DataFrame:
-    """Each ``token`` with ``n_holders``, ``n_uses``, ``rarity``, its best score as ``ceiling``, and ``mean_length``."""
-    mean_length = _mean_length(postings.select(*_counts(1)), n_chunks)
+def terms_of(postings: DataFrame, n_chunks: int, n_tokens: int | None = None) -> DataFrame:
+    """Each ``token`` with ``n_holders``, ``n_uses``, ``rarity``, its best score as ``ceiling``, and ``mean_length``.
+
+    ``n_tokens`` is the sum of all frequencies. Without it, the postings are read twice.
+    """
+    mean_length = _mean_length(postings.select(*_counts(1)), n_chunks, n_tokens)
     measured = postings.withColumn("mean_length", F.lit(mean_length))
     return _sum_terms(measured.select(*_counts(1), _saturated_frequency().alias("peak")), n_chunks, mean_length)
 
@@ -143,8 +146,10 @@ def _counts(sign: int) -> list[Column]:
     return [F.col("token"), F.lit(sign).alias("n_holders"), (sign * F.col("frequency")).alias("n_uses")]
 
 
-def _mean_length(counts: DataFrame, n_chunks: int) -> float:
-    return counts.agg(or_zero(F.sum("n_uses"))).first()[0] / max(1, n_chunks)
+def _mean_length(counts: DataFrame, n_chunks: int, n_tokens: int | None = None) -> float:
+    if n_tokens is None:
+        n_tokens = counts.agg(or_zero(F.sum("n_uses"))).first()[0]
+    return n_tokens / max(1, n_chunks)
 
 
 def _sum_terms(parts: DataFrame, n_chunks: int, mean_length: float) -> DataFrame:

@@ -7,8 +7,10 @@ whenever the collection itself has been written anew, the index is built again,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from passagelab.functions.scalars import or_zero
 from passagelab.operators.keywords import KeywordIndex, postings_of, terms_of, updated_terms
 from passagelab.sources.collections import Collection
 from passagelab.sources.scratch import materialize, scratch_scope
@@ -44,9 +46,12 @@ class _StoredKeywords:
         return KeywordIndex(self.postings.read(), self.terms.read(), retracted)
 
     def build(self) -> None:
-        chunks = self.collection.read()
-        n_chunks = chunks.count()
-        self._finish(terms_of(self.postings.replace(postings_of(chunks)), n_chunks), n_chunks, is_updated=False)
+        """Both totals behind the mean length are counted while the postings are written, not by scans of their own."""
+        chunk_total, token_total = Observation(), Observation()
+        chunks = self.collection.read().select("id", "text").observe(chunk_total, F.count("*").alias("n"))
+        postings = postings_of(chunks).observe(token_total, or_zero(F.sum("frequency")).alias("n"))
+        stored, n_chunks = self.postings.replace(postings), chunk_total.get["n"]
+        self._finish(terms_of(stored, n_chunks, token_total.get["n"]), n_chunks, is_updated=False)
 
     def update(self, batch: int, n_chunks: int) -> None:
         then, now = (side.select("id", "text") for side in self.collection.by_document.changes_after(batch))

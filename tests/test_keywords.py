@@ -3,6 +3,7 @@
 import pytest
 
 from passagelab.operators import keywords
+from passagelab.operators.embedding import HashedEmbedder
 from passagelab.operators.keywords import KeywordIndex, fuse_rankings, postings_of, terms_of
 from passagelab.plans.evaluation import Evaluation
 from passagelab.plans.indexing import build_collection
@@ -11,7 +12,7 @@ from passagelab.queries.evaluation_sql import KEYWORD_HITS
 from passagelab.sources.collections import Collection
 from passagelab.sources.literals import literal_rows
 from passagelab.sources.tables import Tables
-from tests.support import assert_same_rows, data_dir, rows_of, run_sql, sliced_joins
+from tests.support import assert_same_rows, data_dir, rows_of, rows_read, run_sql, sliced_joins
 
 
 def test_all_25_hits_of_every_question_equal_brute_force(spark, folder):
@@ -33,6 +34,18 @@ def test_a_word_of_every_chunk_finds_no_candidates_unless_it_is_all_there_is(spa
     assert kept["keyword-candidates"].where("asker.n = 0").count() <= 10
 
 
+@pytest.mark.parametrize(
+    "texts", [[], [("null", None)], [("a", "red red fox"), ("a", "red red fox"), (None, "fox"), ("b", "?"), ("c", None)]]
+)
+def test_a_build_reads_chunks_and_postings_once_and_counts_every_chunk(spark, folder, texts):
+    collection = Collection(spark, folder)
+    chunks = collection.write(literal_rows(spark, texts, "id string, text string"), HashedEmbedder())
+    n_before = rows_read(spark)
+    index = collection_keywords(collection)
+    assert rows_read(spark) - n_before == len(texts) + index.postings.count()
+    assert rows_of(index.terms) == rows_of(terms_of(postings_of(chunks), len(texts)))
+
+
 def test_two_good_ranks_beat_one_first_place_and_ties_go_to_the_lower_id(spark):
     schema = "question_id int, hit_rank int, id string"
     lists = [literal_rows(spark, [(1, *hit) for hit in enumerate(ids, 1)], schema) for ids in ("bcd", "aec")]
